@@ -141,3 +141,29 @@ class OfferAudiences(Audiences):
 def offer_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Build the target lists for promo offers, email mailings and renewal outreach."""
     return OfferAudiences().run(spark, data_dir, **options).select("segment", "user_id")
+
+
+@dataclass(frozen=True)
+class ActivityAudiences(Audiences):
+    """Active users who are new, were just here, have gone quiet, or have a live subscription that they never used."""
+
+    decisions_table = "activity_recipients"
+
+    def decide(self, shop: Shop) -> DataFrame:
+        settings, created, seen = shop.settings, F.col("created_at"), F.col("last_activity")
+        unused = is_live(settings) & (or_else("traffic_used_gb", 0) <= 0)
+        flags = {"paid_zero_traffic": unused & ~F.col("is_trial"), "trial_zero_traffic": unused & F.col("is_trial")}
+        segments = {
+            "new_today": created >= settings.midnight(),
+            "new_7d": created >= settings.ago(days=7),
+            "new_30d": created >= settings.ago(days=30),
+            "seen_today": seen >= settings.midnight(),
+            "inactive_7d": seen < settings.ago(days=7),
+            **{name: F.col(name) for name in flags},
+        }
+        return segment_members(shop.users.where("status = 'active'"), shop.subscriptions, flags, segments)
+
+
+def activity_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Build recipient lists by how recently users joined or were seen, and of those who never connected."""
+    return ActivityAudiences().run(spark, data_dir, **options).select("segment", "user_id")

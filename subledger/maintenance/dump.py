@@ -78,3 +78,14 @@ def backup_export(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
     dumped = publish_once(shop, output_dir or new_run_folder(spark, "dump"), "JSON dump", write)
     return dumped.table("dump_manifest")
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the core tables, the backup's tables and the predecessor's, to compare volumes."""
+    shop = Shop.open(spark, data_dir)
+    tables = [
+        *(shop.table(name).select(*named(origin=F.lit("shop"), table_name=F.lit(name))) for name in DUMPED_TABLES),
+        shop.table("backup_rows").selectExpr("'backup' AS origin", "table_name"),
+        shop.table("legacy_rows").selectExpr("'legacy' AS origin", "source_table AS table_name"),
+    ]
+    return stack(tables).groupBy("origin", "table_name").agg(F.count("*").alias("row_count"))

@@ -11,7 +11,7 @@ from subledger.functions.ledger import is_deposit, magnitude
 from subledger.functions.subscriptions import holds_tariff, just_changed_by_panel, with_daily_flags
 from subledger.functions.text import mentions, starts_with_any
 from subledger.operators.joins import lookup
-from subledger.operators.ordering import Order
+from subledger.operators.ordering import Order, last_per_key
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes
@@ -132,3 +132,23 @@ def subscription_repair(spark: SparkSession, data_dir: str, **options: Unpack[Ru
     """Check all subscriptions and repair the overdue, duplicate and out-of-range ones."""
     repaired = SubscriptionRepair().run(spark, data_dir, **options)
     return repaired.select("id", "status", "traffic_limit_gb", "traffic_used_gb", "device_limit", "issues")
+
+
+@dataclass(frozen=True)
+class SingleSubscriptionCleanup(Step):
+    """Drops all but the newest subscription of each user, whatever their status or tariff."""
+
+    decisions_table = "dropped_subscriptions"
+
+    def decide(self, shop: Shop) -> DataFrame:
+        newest = last_per_key(shop.subscriptions, ["user_id"], ["created_at", "id"], ["id"]).toDF("user_id", "kept_id")
+        older = lookup(shop.subscriptions, newest, "user_id", spread="id").where("id != kept_id")
+        return older.selectExpr("id AS subscription_id", "user_id", "kept_id")
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        return {"subscriptions": shop.subscriptions.join(decisions.selectExpr("subscription_id AS id"), "id", "anti")}
+
+
+def single_subscription_cleanup(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Keep only each user's newest subscription, for a shop that sells one per user."""
+    return SingleSubscriptionCleanup().run(spark, data_dir, **options)

@@ -6,18 +6,19 @@ from typing import Unpack
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import named, one_if
+from subledger.functions.columns import named, one_if, or_else
 from subledger.functions.ledger import is_deposit, is_purchase, magnitude, via_income_gateway
-from subledger.functions.numbers import percent
+from subledger.functions.numbers import floored_mean, percent, total
+from subledger.functions.subscriptions import live_users
 from subledger.functions.times import chart_dates, in_chart, utc_date
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.merging import added_up
 from subledger.operators.ordering import top_per_key
 from subledger.operators.series import zero_filled
 from subledger.plans.steps import RunOptions, Step
-from subledger.referrals.stats import earned_by_horizon
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
 
@@ -113,42 +114,50 @@ def campaign_revenue_series(
     return CampaignSeries(days, top_depositors).run(spark, data_dir, **options)
 
 
-PARTNERSHIP = ["campaign_id", "partner_user_id"]
-
-
-def partner_campaigns(shop: Shop) -> DataFrame:
-    return shop.catalog("campaign").where("partner_user_id IS NOT NULL").select(PARTNERSHIP)
+def summarise_campaign_networks(shop: Shop, top_inviters: int) -> DataFrame:
+    """Per campaign: its registrants, whom they invited, what they spent, and those who invited the most."""
+    per_user = added_up([
+        shop.users.selectExpr("referred_by_id AS user_id", "1 AS invited"),
+        shop.ledger.where(is_purchase()).select("user_id", magnitude().alias("spend_kopeks")),
+    ], "user_id")
+    members = materialize(registrants(shop.registrations).join(per_user, "user_id", "left"))
+    figures = members.groupBy("campaign_id").agg(*named(
+        direct_users=F.count("*"),
+        invited_users=total("invited"),
+        payers=F.count_if(F.col("spend_kopeks") > 0),
+        spend_kopeks=total("spend_kopeks"),
+    ))
+    leaders = (
+        top_per_key(members.where("invited > 0"), ["campaign_id"], [F.desc("invited"), "user_id"], top_inviters)
+        .groupBy("campaign_id").agg(F.expr("sort_array(collect_list(struct(place, user_id))).user_id AS leaders"))
+    )
+    return (
+        shop.catalog("campaign").select("campaign_id")
+        .join(figures, "campaign_id", "left").join(leaders, "campaign_id", "left").fillna(0)
+        .select(*figures.columns, *named(
+            payer_percent=percent("payers", "direct_users", 2),
+            mean_spend_kopeks=floored_mean("spend_kopeks", "payers"),
+            top_inviter_ids=or_else("leaders", F.array()),
+        ))
+    )
 
 
-def partner_earnings(shop: Shop) -> DataFrame:
-    """The earnings that a partner drew from one of their own campaigns."""
-    earnings = shop.earnings.withColumnRenamed("user_id", "partner_user_id")
-    return earnings.join(broadcast_if_small(partner_campaigns(shop)), PARTNERSHIP, "semi")
+def campaign_network(spark: SparkSession, data_dir: str, *, top_inviters: int = 5) -> DataFrame:
+    """Show how far each campaign spreads by word of mouth, and what its paying users spend."""
+    return summarise_campaign_networks(Shop.open(spark, data_dir), top_inviters)
 
 
-def partner_signups(shop: Shop) -> DataFrame:
-    """The registrations with partners' campaigns; ``is_referral`` if the partner is the user's inviter."""
-    signups = shop.registrations.join(broadcast_if_small(partner_campaigns(shop)), "campaign_id")
-    inviters = shop.users.selectExpr("id AS user_id", "referred_by_id")
-    return lookup(signups, inviters, "user_id", spread="id").withColumn(
-        "is_referral", F.expr("referred_by_id <=> partner_user_id")
+def describe_registrations(shop: Shop) -> DataFrame:
+    """Each registration of an existing user with its bonus, the user's balance, and whether they paid and stayed."""
+    users = shop.users.selectExpr("id AS user_id", "balance_kopeks", "has_had_paid_subscription").join(
+        live_users(shop.subscriptions, shop.settings), "user_id", "left"
     )
-
-
-def summarise_partner_campaigns(shop: Shop) -> DataFrame:
-    """One row per campaign that has a partner. Earnings outlive links, so the conversion can exceed 100%."""
-    earnings = partner_earnings(shop).select("campaign_id", "referral_id", *earned_by_horizon(shop.settings))
-    figures = added_up([
-        partner_signups(shop).selectExpr("campaign_id", "1 AS registrations", "int(is_referral) AS referrals"),
-        added_up([earnings], "campaign_id", "referral_id").drop("referral_id").withColumn("paid_referrals", F.lit(1)),
-    ], "campaign_id")
-    return partner_campaigns(shop).join(figures, "campaign_id", "left").fillna(0).select(
-        *PARTNERSHIP, "registrations", "referrals", "paid_referrals",
-        percent("paid_referrals", "referrals", 2).alias("conversion_percent"),
-        "earned_kopeks", "earned_30d", "earned_7d", "earned_previous_7d",
+    return lookup(shop.registrations, users, "user_id", spread="id", how="inner").selectExpr(
+        "id AS registration_id", "campaign_id", "user_id", "bonus_type", "balance_bonus_kopeks", "created_at",
+        "balance_kopeks", "has_had_paid_subscription", "is_live IS TRUE AS is_live",
     )
 
 
-def partner_campaign_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show partners what each of their campaigns brought and earned."""
-    return summarise_partner_campaigns(Shop.open(spark, data_dir, settings))
+def campaign_registrants(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """List everyone who came through each campaign, with their bonus and what became of them."""
+    return describe_registrations(Shop.open(spark, data_dir, settings))

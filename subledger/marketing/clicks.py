@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named
-from subledger.functions.times import utc_date, utc_hour
+from subledger.functions.numbers import percent, trend
+from subledger.functions.times import utc_date, utc_hour, whole_days
 from subledger.operators.ordering import top_per_key
 from subledger.operators.series import zero_filled
 from subledger.settings import DEFAULTS, Settings
@@ -64,3 +65,27 @@ def top_clickers(
 ) -> DataFrame:
     """Find the most active users and their latest sequence of clicks."""
     return rank_clickers(_recent_clicks(Shop.open(spark, data_dir, settings), days), count, sequence_length)
+
+
+def compare_click_periods(clicks: DataFrame, days: int, settings: Settings) -> DataFrame:
+    """Each button's clicks in the last ``days`` days against the ``days`` before. Growth from none counts as 0%.
+
+    ``daily_clicks`` runs over the last ``days`` UTC dates, today included, oldest first.
+    """
+    recent, day = F.col("ts") >= settings.ago(days=days), whole_days(settings.midnight(days - 1), "ts")
+    change = F.col("clicks") - F.col("previous_clicks")
+    return (
+        clicks.where(F.col("ts") >= settings.ago(days=2 * days))
+        .groupBy("button_id")
+        .agg(*named(
+            clicks=F.count_if(recent),
+            previous_clicks=F.count_if(~recent),
+            daily_clicks=F.array(*(F.count_if(day == offset) for offset in range(days))),
+        ))
+        .withColumns({"change_percent": percent(change, "previous_clicks", 2), "trend": trend(change)})
+    )
+
+
+def click_trends(spark: SparkSession, data_dir: str, *, days: int = 7, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which buttons are gaining and losing clicks from one week to the next."""
+    return compare_click_periods(button_clicks(Shop.open(spark, data_dir).table("events")), days, settings)

@@ -56,6 +56,30 @@ def wheel_odds_audit(
     return audit_wheel(shop.table("wheel_spins"), shop.catalog("prize"), spin_kopeks * target_return_percent / 100)
 
 
+def summarise_spins(spins: DataFrame) -> DataFrame:
+    """Spins, takings, payouts and the return to players per way of paying, and over ``all`` of them."""
+    return (
+        spins.fillna("(none)", ["payment_type"]).rollup("payment_type")
+        .agg(*named(
+            spins=F.count("*"), takings_kopeks=total("payment_value_kopeks"), payout_kopeks=total("prize_value_kopeks")
+        ))
+        .fillna("all")
+        .withColumn("return_percent", percent("payout_kopeks", "takings_kopeks", 2))
+    )
+
+
+def wheel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what the prize wheel takes and pays out, by how the spin was paid for."""
+    return summarise_spins(Shop.open(spark, data_dir).table("wheel_spins"))
+
+
+def wheel_top_wins(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
+    """List the most valuable prizes ever won on the wheel, earlier spins first among equals."""
+    wins = Shop.open(spark, data_dir).table("wheel_spins").where("prize_value_kopeks > 0")
+    best = wins.orderBy(F.desc("prize_value_kopeks"), "id").limit(count)
+    return best.selectExpr("id AS spin_id", "user_id", "prize_id", "prize_value_kopeks", "created_at")
+
+
 def tally_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
     """Votes for every option of every poll, with the poll's own figures repeated on each of its rows."""
     # A response counts once under each option that it names, and once under null, which stands for the poll.

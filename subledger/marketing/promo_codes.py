@@ -19,6 +19,7 @@ from subledger.functions.times import DAY, micros
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.merging import added_up
 from subledger.operators.ordering import numbered, top_per_key
+from subledger.operators.series import trailing_sum
 from subledger.payments.books import wallet_totals
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
@@ -164,3 +165,28 @@ def promo_code_redemption(
 ) -> DataFrame:
     """Accept or refuse each promo-code attempt under the code's capacity and the user's limits."""
     return PromoRedemption(daily_limit).run(spark, data_dir, **options).drop("attempted_at")
+
+
+def find_guessers(outcomes: DataFrame, least_failures: int, window_seconds: int) -> DataFrame:
+    """The users who had ``least_failures`` attempts refused within ``window_seconds``, with their worst run."""
+    failures = (
+        outcomes.where("outcome != 'accepted' AND user_id IS NOT NULL")
+        .groupBy("user_id", F.timestamp_seconds(F.unix_seconds("attempted_at")).alias("failed_at")).count()
+    )
+    return (
+        trailing_sum(failures, ["user_id"], "failed_at", "count", window_seconds, "run")
+        .groupBy("user_id")
+        .agg(*named(
+            first_flagged_at=F.min(F.when(F.col("run") >= least_failures, F.col("failed_at"))),
+            peak_failures=F.max("run"),
+            failures=F.sum("count"),
+        ))
+        .where("first_flagged_at IS NOT NULL")
+    )
+
+
+def promo_guessing_flags(
+    spark: SparkSession, data_dir: str, *, least_failures: int = 5, window_seconds: int = 300, daily_limit: int = 5
+) -> DataFrame:
+    """Flag users who seem to be guessing promo codes."""
+    return find_guessers(PromoRedemption(daily_limit).decide(Shop.open(spark, data_dir)), least_failures, window_seconds)

@@ -12,7 +12,7 @@ from subledger.storage.scratch import materialize
 BLOCK_ROWS = 1024
 
 # (state, row) -> the state after that row
-Step = Callable[[Column, Column], Column]
+Transition = Callable[[Column, Column], Column]
 # (start, entered, left, the window of earlier blocks) -> the state in which a block is entered
 Carry = Callable[[Column, Column, Column, WindowSpec], Column]
 
@@ -25,7 +25,7 @@ def last_change(start: Column, entered: Column, left: Column, earlier: WindowSpe
 
 
 def fold_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Step, carry: Carry = last_change
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Transition, carry: Carry = last_change
 ) -> DataFrame:
     """Run a state through each key's rows in ascending ``order``, adding its value ``before`` and ``after`` each.
 
@@ -54,7 +54,7 @@ def fold_in_order(
     return _unpacked(packed(short).unionByName(_settled(blocks, keys, step, carry)), step)
 
 
-def _settled(blocks: DataFrame, keys: Sequence[str], step: Step, carry: Carry) -> DataFrame:
+def _settled(blocks: DataFrame, keys: Sequence[str], step: Transition, carry: Carry) -> DataFrame:
     """The blocks with ``_entered`` changed from the key's start to the state that really reaches them."""
     block_key = [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,7 +69,7 @@ def _settled(blocks: DataFrame, keys: Sequence[str], step: Step, carry: Carry) -
             return guessed.select(*keys, "_rows", "_entered")
 
 
-def _unpacked(blocks: DataFrame, step: Step) -> DataFrame:
+def _unpacked(blocks: DataFrame, step: Transition) -> DataFrame:
     def remember(states: Column, row: Column) -> Column:
         return F.concat(states, F.array(step(F.element_at(states, -1), row)))
 

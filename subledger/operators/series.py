@@ -1,11 +1,15 @@
-"""Series without gaps, for charts."""
+"""Series over time: without gaps for charts, and with sliding totals for rate limits."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import or_else
+from subledger.functions.numbers import floor_div
+
+# One task sees at most this many windows' worth of one key's seconds.
+WINDOWS_PER_STRETCH = 16
 
 
 def zero_filled(
@@ -24,3 +28,20 @@ def zero_filled(
     cell = F.col("_by_slot")[F.col(slot)]
     filled = sparse.withColumn(slot, F.explode(slots)).withColumns({name: or_else(cell[name], 0) for name in measures})
     return filled.drop("_by_slot")
+
+
+def trailing_sum(rows: DataFrame, keys: Sequence[str], instant: str, value: str, seconds: int, name: str) -> DataFrame:
+    """Add ``name``: the key's total of ``value`` over the ``seconds`` seconds that end with the row's own.
+
+    ``rows`` has at most one row per key and second. Time is cut into stretches that are summed side by side,
+    and the seconds just before a stretch are lent to it so that its windows are whole.
+    """
+    second, length = F.unix_seconds(instant), WINDOWS_PER_STRETCH * seconds
+    own = floor_div(second, length)
+    window = Window.partitionBy(*keys, "_stretch").orderBy(second).rangeBetween(1 - seconds, 0)
+    return (
+        rows.withColumn("_stretch", F.explode(F.sequence(own, floor_div(second + seconds - 1, length))))
+        .withColumn(name, F.sum(value).over(window))
+        .where(F.col("_stretch") == own)
+        .drop("_stretch")
+    )

@@ -1,17 +1,22 @@
 """Where the shop and the panel disagree."""
 
+from dataclasses import dataclass
+from typing import Unpack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, labels, named, or_else
 from subledger.functions.numbers import GIB
-from subledger.functions.subscriptions import is_running
+from subledger.functions.subscriptions import is_running, owned_by, updated_subscriptions
 from subledger.functions.times import HOUR, MINUTE, elapsed
 from subledger.operators.joins import lookup
 from subledger.operators.ordering import first_per_key
+from subledger.plans.steps import RunOptions, Step
 from subledger.sources.feeds import panel_listing
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
+from subledger.storage.snapshots import Changes
 
 END_TOLERANCE = HOUR
 LIMIT_TOLERANCE_GB = 1
@@ -72,3 +77,31 @@ def panel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit subscriptions against the panel: missing accounts, and differing status, dates, limits or squads."""
     shop = Shop.open(spark, data_dir)
     return find_drift(shop.subscriptions, shop.users, panel_listing(shop.table("panel_feed")))
+
+
+@dataclass(frozen=True)
+class OrphanedSubscriptions(Step):
+    """Disables the subscriptions of users whose chat id has no account in the panel.
+
+    A listing without any chat id is taken for a failed download, and disables nothing.
+    """
+
+    decisions_table = "orphaned_subscriptions"
+
+    def decide(self, shop: Shop) -> DataFrame:
+        listed = materialize(panel_listing(shop.table("panel_feed")).select("telegram_id").dropna().distinct())
+        chats = shop.users.where(F.col("telegram_id").isNotNull() & F.lit(not listed.isEmpty()))
+        unlisted = lookup(chats, listed, "telegram_id", spread="id", how="anti")
+        expected = shop.subscriptions.where(~is_true(F.col("status").isin(*SWITCHED_OFF)))
+        return owned_by(expected, unlisted, "telegram_id").selectExpr(
+            "id AS subscription_id", "user_id", "telegram_id", "status AS previous_status"
+        )
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        disabled = decisions.selectExpr("subscription_id", "'disabled' AS status")
+        return {"subscriptions": updated_subscriptions(shop.subscriptions, disabled, shop.settings)}
+
+
+def panel_orphans(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Disable the subscriptions of users who have vanished from the panel."""
+    return OrphanedSubscriptions().run(spark, data_dir, **options)

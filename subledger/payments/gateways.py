@@ -1,14 +1,16 @@
 """One view of all gateways' payments, and its comparison with the ledger."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import is_true, named, or_else
+from subledger.functions.columns import is_true, labels, named, or_else
 from subledger.functions.numbers import percent, total
-from subledger.operators.joins import flagged_keys
+from subledger.functions.text import mentions
+from subledger.operators.joins import flagged_keys, lookup
 from subledger.operators.ordering import last_per_key
 from subledger.plans.steps import RunOptions, Step
 from subledger.settings import DEFAULTS, Settings
@@ -32,7 +34,9 @@ OPEN_STATUSES = {
 # Gateways at which a pending payment is open in any status but these.
 CLOSED_STATUSES = {"heleket": (), "wata": ("closed",)}
 
+DETAILS = ["user_id", "amount_kopeks", "status", "event_at", "is_paid"]
 CALLBACK_ORDER = ["event_at", "callback_id"]
+EXAMPLE_SEARCHES = ("@vinki", "9002654435761", "b@post.example", "ab1")
 
 
 def _is_open() -> Column:
@@ -47,7 +51,7 @@ def _is_open() -> Column:
 
 def current_payments(callbacks: DataFrame, recheck_hours: int, settings: Settings) -> DataFrame:
     """Each payment as its latest callback describes it. ``needs_check`` marks recent ones that are still open."""
-    latest = F.max_by(F.struct("user_id", "amount_kopeks", "status", "event_at", "is_paid"), F.struct(*CALLBACK_ORDER))
+    latest = F.max_by(F.struct(*DETAILS), F.struct(*CALLBACK_ORDER))
     recent = F.col("event_at") >= settings.ago(hours=recheck_hours)
     return (
         callbacks.where("external_id != ''")
@@ -67,6 +71,10 @@ def unified_payments(
     return current_payments(Shop.open(spark, data_dir).callbacks, recheck_hours, settings)
 
 
+def _latest_callbacks(callbacks: DataFrame, *more_columns: str) -> DataFrame:
+    return last_per_key(callbacks.where("external_id != ''"), PAYMENT_KEY, CALLBACK_ORDER, [*DETAILS, *more_columns])
+
+
 @dataclass(frozen=True)
 class GatewayReconciliation(Step):
     """Marks the paid top-ups that are on no ledger row. Guest purchases never pass through a wallet."""
@@ -74,10 +82,8 @@ class GatewayReconciliation(Step):
     decisions_table = "reconciled_payments"
 
     def decide(self, shop: Shop) -> DataFrame:
-        described = ["user_id", "amount_kopeks", "status", "is_paid", "metadata_json", "event_at"]
-        payments = last_per_key(shop.callbacks.where("external_id != ''"), PAYMENT_KEY, CALLBACK_ORDER, described)
         return (
-            with_purpose(payments)
+            with_purpose(_latest_callbacks(shop.callbacks, "metadata_json"))
             .join(flagged_keys(shop.ledger, "booked", *PAYMENT_KEY), PAYMENT_KEY, "left")
             .withColumn("state", payment_state())
             .selectExpr(
@@ -101,3 +107,28 @@ def gateway_reconciliation(spark: SparkSession, data_dir: str, **options: Unpack
         unbooked=F.count_if("is_unbooked"),
         unbooked_kopeks=total("amount_kopeks", F.col("is_unbooked")),
     ))
+
+
+def _search_test(text: str) -> Column:
+    """Read a search text by its look: ``@handle``, a chat id, part of an email, or part of an invoice id."""
+    text = text.strip()
+    if text.startswith("@"):
+        return mentions("username", [text.lstrip("@")])
+    if text.isdecimal():
+        return F.col("telegram_id") == F.lit(text).try_cast("bigint")
+    return mentions("email" if "@" in text else "external_id", [text])
+
+
+def search_payments(callbacks: DataFrame, users: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """One row per search text and payment that it finds, in the payment's current state."""
+    payers = users.selectExpr("id AS user_id", "username", "telegram_id", "email")
+    return lookup(_latest_callbacks(callbacks), payers, "user_id", spread="external_id").select(
+        F.explode(labels({text: _search_test(text) for text in texts})).alias("search_text"),
+        *PAYMENT_KEY, "user_id", "amount_kopeks", payment_state().alias("state"), "event_at",
+    )
+
+
+def payment_search(spark: SparkSession, data_dir: str, *, texts: tuple[str, ...] = EXAMPLE_SEARCHES) -> DataFrame:
+    """Run a batch of searches over all gateways' payments by the payer's handle, chat id or email, or by invoice."""
+    shop = Shop.open(spark, data_dir)
+    return search_payments(shop.callbacks, shop.users, texts)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import named, or_else
 from subledger.functions.numbers import at_least, discounted
+from subledger.functions.subscriptions import is_live
 from subledger.operators.ordering import first_per_key
 from subledger.pricing.terms import billed_months, period_discount, with_buyer
 from subledger.settings import DEFAULTS, Settings
@@ -70,3 +71,15 @@ def quote_classic_plans(shop: Shop) -> DataFrame:
 def classic_quotes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Price the renewal of every classic plan for each period on the price list."""
     return quote_classic_plans(Shop.open(spark, data_dir, settings))
+
+
+def traffic_reset_quotes(
+    spark: SparkSession, data_dir: str, *, base_kopeks: int = PERIOD_KOPEKS[30], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Price zeroing the used traffic of each live paid subscription: a month of its quota, but at least the base."""
+    metered = Shop.open(spark, data_dir).subscriptions.where(is_live(settings)).where("NOT is_trial AND traffic_limit_gb > 0")
+    return metered.select(*named(
+        subscription_id="id",
+        quota_kopeks=monthly_traffic_price().cast("bigint"),
+        reset_kopeks=at_least(monthly_traffic_price(), base_kopeks).cast("bigint"),
+    ))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import named, or_else
 from subledger.functions.ledger import spend_per_user
 from subledger.operators.joins import broadcast_if_small, lookup
-from subledger.operators.merging import conform, stack, update
+from subledger.operators.merging import added_up, conform, stack, update
 from subledger.operators.ordering import first_per_key
 from subledger.operators.ranges import as_steps, join_ranges
 from subledger.plans.steps import RunOptions, Step
@@ -93,6 +93,16 @@ def promo_group_assignment(spark: SparkSession, data_dir: str, **options: Unpack
     return GroupAssignment().run(spark, data_dir, **options)
 
 
+def promo_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each promo group's distinct members, and the users whose primary group it is."""
+    shop = Shop.open(spark, data_dir)
+    sizes = added_up([
+        shop.table("group_members").select(MEMBERSHIP).dropna().distinct().selectExpr("promo_group_id", "1 AS members"),
+        shop.users.selectExpr("promo_group_id", "1 AS primary_users"),
+    ], "promo_group_id")
+    return shop.catalog("promo_group").select("promo_group_id", "title").join(sizes, "promo_group_id", "left").fillna(0)
+
+
 def list_purchasables(users: DataFrame, tariffs: DataFrame, squads: DataFrame) -> DataFrame:
     """The active tariffs and squads that each user's promo group admits, in one pass without a shuffle.
 

@@ -1,4 +1,4 @@
-"""Referrals that the bot's log shows but the user table lost."""
+"""Referrals that the bot's log or past earnings show but the user table lost."""
 
 from dataclasses import dataclass
 from typing import Unpack
@@ -11,6 +11,7 @@ from subledger.operators.joins import lookup
 from subledger.operators.merging import added_up, update
 from subledger.operators.ordering import first_per_key, last_per_key
 from subledger.plans.steps import RunOptions, Step
+from subledger.referrals.network import MAX_DEPTH, with_loop_flag
 from subledger.sources.logs import of_kind, referral_clicks
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes
@@ -64,3 +65,12 @@ class LinkRepair(Step):
 def referral_log_diagnostics(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Search the bot's logs for clicks on referral links, find the referrals that were lost, and restore them."""
     return LinkRepair().run(spark, data_dir, **options)
+
+
+def referral_link_check(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """List the invitations that earnings attest but users no longer show, and whether restoring one closes a loop."""
+    shop = Shop.open(spark, data_dir)
+    attested = shop.earnings.selectExpr("referral_id AS user_id", "user_id AS referrer_id").distinct()
+    current = shop.users.selectExpr("id AS user_id", "referred_by_id AS current_referrer_id")
+    compared = lookup(attested, current, "user_id", spread="referrer_id", how="inner")
+    return with_loop_flag(compared.where("NOT referrer_id <=> current_referrer_id"), shop.users, max_depth)

@@ -167,3 +167,10 @@ def scoped_network(
         seeds=one_if(F.col("depth") == 0), members=1, edges=one_if("inviter_is_member"), spend_kopeks="spend_kopeks"
     ))
     return added_up([members, _scopes(Shop.open(spark, data_dir))], *SCOPE)
+
+
+def with_loop_flag(proposed: DataFrame, users: DataFrame, max_depth: int) -> DataFrame:
+    """Add ``closes_loop`` to links from ``user_id`` to ``referrer_id``: the user is that inviter or above them."""
+    above = inviter_paths(users, max_depth).selectExpr("user_id AS referrer_id", "path")
+    closes_loop = F.expr("(user_id = referrer_id OR array_contains(path, user_id)) IS TRUE")
+    return lookup(proposed, above, "referrer_id", spread="user_id").select(*proposed.columns, closes_loop.alias("closes_loop"))

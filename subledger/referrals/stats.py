@@ -7,7 +7,7 @@ from subledger.functions.columns import named, one_if
 from subledger.functions.numbers import percent, trend
 from subledger.functions.subscriptions import live_users
 from subledger.functions.times import chart_dates, in_chart, utc_date
-from subledger.operators.merging import added_up
+from subledger.operators.merging import added_up, stack
 from subledger.operators.series import zero_filled
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
@@ -60,20 +60,24 @@ def referrer_stats(spark: SparkSession, data_dir: str, *, settings: Settings = D
     return summarise_referrers(shop.users, shop.subscriptions, shop.earnings, settings)
 
 
-def daily_activity(users: DataFrame, earnings: DataFrame, days: int, settings: Settings) -> DataFrame:
-    """Invitations and earnings of every inviter, past or present, on each of the ``days`` dates before today."""
-    activity = [
+def _activity(users: DataFrame, earnings: DataFrame) -> DataFrame:
+    return stack([
         invitations(users).selectExpr("referrer_id", "created_at", "1 AS invited"),
         earnings.selectExpr("user_id AS referrer_id", "created_at", "amount_kopeks AS earned_kopeks"),
-    ]
-    charted = [
-        rows.where(in_chart("created_at", days, settings)).withColumn("series_date", utc_date("created_at"))
-        for rows in activity
-    ]
-    figures = added_up((rows.drop("created_at") for rows in charted), "referrer_id", "series_date")
-    inviters = activity[0].select("referrer_id").union(activity[1].select("referrer_id")).distinct()
-    owners = of_existing_referrers(inviters, users)
-    return zero_filled(figures, ["referrer_id"], "series_date", chart_dates(days, settings), owners)
+    ])
+
+
+def _charted(activity: DataFrame, days: int, settings: Settings) -> DataFrame:
+    recent = activity.where(in_chart("created_at", days, settings))
+    return recent.withColumn("series_date", utc_date("created_at")).drop("created_at")
+
+
+def daily_activity(users: DataFrame, earnings: DataFrame, days: int, settings: Settings) -> DataFrame:
+    """Invitations and earnings of every inviter, past or present, on each of the ``days`` dates before today."""
+    activity = _activity(users, earnings)
+    figures = added_up([_charted(activity, days, settings)], "referrer_id", "series_date")
+    inviters = of_existing_referrers(activity.select("referrer_id").distinct(), users)
+    return zero_filled(figures, ["referrer_id"], "series_date", chart_dates(days, settings), inviters)
 
 
 def referral_daily_series(
@@ -111,3 +115,28 @@ def referral_program_stats(spark: SparkSession, data_dir: str, *, settings: Sett
     """Summarise the referral programme, comparing partners with ordinary inviters."""
     shop = Shop.open(spark, data_dir)
     return summarise_program(shop.users, shop.earnings, settings)
+
+
+def program_by_day(users: DataFrame, earnings: DataFrame, days: int, settings: Settings) -> DataFrame:
+    """All invitations and earnings on each of the ``days`` dates before today, whether or not the inviter exists."""
+    calendar = users.sparkSession.tvf.explode(chart_dates(days, settings)).toDF("series_date")
+    return added_up([_charted(_activity(users, earnings), days, settings).drop("referrer_id"), calendar], "series_date")
+
+
+def referral_program_series(
+    spark: SparkSession, data_dir: str, *, days: int = 30, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Chart the whole programme's daily invitations and payouts, with zeros on quiet days."""
+    shop = Shop.open(spark, data_dir)
+    return program_by_day(shop.users, shop.earnings, days, settings)
+
+
+def split_earnings(earnings: DataFrame, settings: Settings) -> DataFrame:
+    """The number and signed sums of each earner's rewards per reason."""
+    rewards = earnings.select(*named(referrer_id="user_id", reason="reason", rewards=1), *earned_by_horizon(settings))
+    return added_up([rewards], "referrer_id", "reason")
+
+
+def earnings_by_reason(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show each inviter how much came from first top-ups and how much from commissions."""
+    return split_earnings(Shop.open(spark, data_dir).earnings, settings)

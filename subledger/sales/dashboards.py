@@ -1,12 +1,14 @@
-"""Headline figures in a single row. Each table is scanned once and reduced before the results are put together."""
+"""Headline figures. Each table is reduced before the results are put together."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import named
+from subledger.functions.columns import named, or_else
 from subledger.functions.ledger import is_completed, is_deposit, is_income, is_purchase, magnitude
 from subledger.functions.numbers import percent, ratio, total
+from subledger.functions.subscriptions import is_running, owned_by
 from subledger.functions.text import mentions
+from subledger.operators.joins import flagged_keys
 from subledger.operators.merging import added_up
 from subledger.sales.revenue import ADDON_WORDS, in_period
 from subledger.settings import DEFAULTS, Settings
@@ -97,3 +99,59 @@ def business_overview(spark: SparkSession, data_dir: str, *, settings: Settings
     """Give the dashboard's key figures on users, subscriptions, conversion and income in one row."""
     shop = Shop.open(spark, data_dir)
     return key_figures(shop.users, shop.subscriptions, shop.ledger, settings)
+
+
+def summarise_subscriptions(shop: Shop) -> DataFrame:
+    """Trials, purchases since recent midnights, and what conversions look like.
+
+    A trial is resettable once it has ended if its user never paid.
+    """
+    settings, trial = shop.settings, F.col("is_trial")
+    ended = F.col("end_date") <= settings.as_of
+    never_paid = shop.users.where("NOT has_had_paid_subscription")
+    horizons = {"purchases_today": 0, "purchases_7d": 7, "purchases_30d": 30}
+    return added_up([
+        shop.subscriptions.agg(*named(
+            total_subscriptions=F.count("*"),
+            used_trials=F.count_if(trial),
+            running_trials=F.count_if(trial & is_running() & ~ended),
+        )),
+        owned_by(shop.subscriptions.where(trial & ended), never_paid).selectExpr("1 AS resettable_trials"),
+        shop.ledger.where(is_purchase()).agg(*(
+            F.count_if(F.col("created_at") >= settings.midnight(days)).alias(name) for name, days in horizons.items()
+        )),
+        shop.table("conversions").agg(*named(
+            conversions=F.count("*"),
+            conversions_30d=F.count_if(F.col("converted_at") >= settings.ago(days=30)),
+            mean_trial_days=F.avg("trial_duration_days"),
+            mean_first_payment_kopeks=F.avg("first_payment_amount_kopeks"),
+        )),
+    ])
+
+
+def subscription_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the figures on trials, recent purchases and trial conversions in one row."""
+    return summarise_subscriptions(Shop.open(spark, data_dir, settings))
+
+
+def summarise_users(users: DataFrame, subscriptions: DataFrame, settings: Settings) -> DataFrame:
+    """Per account status: how many users there are, are new, were seen and ever subscribed, and their money."""
+    horizons = {"today": settings.midnight(), "7d": settings.ago(days=7), "30d": settings.ago(days=30)}
+    subscribers = flagged_keys(subscriptions, "subscribed", F.col("user_id").alias("id"))
+    return users.join(subscribers, "id", "left").groupBy(or_else("status", "(none)").alias("status")).agg(*named(
+        user_count=F.count("*"),
+        **{
+            f"{event}_{horizon}": F.count_if(F.col(instant) >= since)
+            for event, instant in (("new", "created_at"), ("seen", "last_activity"))
+            for horizon, since in horizons.items()
+        },
+        with_subscription=F.count("subscribed"),
+        balance_kopeks=total("balance_kopeks"),
+        mean_balance_kopeks=or_else(F.avg("balance_kopeks"), 0.0),
+    ))
+
+
+def user_base_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count users by status, with signups, activity, subscribers and wallet totals."""
+    shop = Shop.open(spark, data_dir)
+    return summarise_users(shop.users, shop.subscriptions, settings)

@@ -143,3 +143,17 @@ def addon_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily sales of extra traffic and extra devices."""
     shop = Shop.open(spark, data_dir)
     return addons_by_day(shop.ledger, shop.table("traffic_packs"))
+
+
+def latest_income(ledger: DataFrame, count: int, settings: Settings) -> DataFrame:
+    """The ``count`` newest payments through income gateways, with their absolute amounts."""
+    newest = ledger.where(is_income(settings)).orderBy(F.desc_nulls_last("created_at"), F.desc("id")).limit(count)
+    return newest.select(
+        F.col("id").alias("ledger_id"), "user_id", "entry_type", "payment_method", magnitude().alias("amount_kopeks"),
+        "created_at",
+    )
+
+
+def recent_payments(spark: SparkSession, data_dir: str, *, count: int = 50, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the newest real payments for the dashboard's ticker."""
+    return latest_income(Shop.open(spark, data_dir).ledger, count, settings)

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named
-from subledger.functions.numbers import floor_div
 from subledger.functions.times import SECOND
 from subledger.operators.merging import added_up, stack
+from subledger.operators.series import trailing_sum
 from subledger.sources.logs import start_commands
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
@@ -20,25 +20,6 @@ CHAT_STARTS = KeyedTable(
     "chat_starts", ["telegram_id"], "telegram_id bigint, first_flagged_at timestamp, peak_burst bigint, starts bigint"
 )
 
-# One task sees at most this many windows' worth of one chat's seconds.
-WINDOWS_PER_STRETCH = 60
-
-
-def _with_burst(counts: DataFrame, window_seconds: int) -> DataFrame:
-    """Add to each chat's per-second ``count`` the ``burst``: its total over the window that ends with that second.
-
-    Time is cut into stretches, and the seconds just before a stretch are lent to it so that its windows are whole.
-    """
-    second = F.unix_seconds("started_at")
-    length = WINDOWS_PER_STRETCH * window_seconds
-    own = floor_div(second, length)
-    trailing = Window.partitionBy("telegram_id", "stretch").orderBy(second).rangeBetween(1 - window_seconds, 0)
-    return (
-        counts.withColumn("stretch", F.explode(F.sequence(own, floor_div(second + window_seconds - 1, length))))
-        .withColumn("burst", F.sum("count").over(trailing))
-        .where(F.col("stretch") == own)
-    )
-
 
 @dataclass(frozen=True)
 class BurstStream(StreamJob):
@@ -55,7 +36,8 @@ class BurstStream(StreamJob):
         new = materialize(batch.groupBy("telegram_id", "started_at").count())
         earlier = history_near(shop, "start_log", new, "telegram_id", "started_at", self.window_seconds * SECOND)
         counts = added_up([new.withColumn("starts", F.col("count")), earlier], "telegram_id", "started_at")
-        seen = _with_burst(counts, self.window_seconds).select("telegram_id", "starts", *named(
+        bursts = trailing_sum(counts, ["telegram_id"], "started_at", "count", self.window_seconds, "burst")
+        seen = bursts.select("telegram_id", "starts", *named(
             peak_burst="burst", first_flagged_at=F.when(F.col("burst") >= self.least_burst, F.col("started_at"))
         ))
         stored = CHAT_STARTS.read(shop).join(new.select("telegram_id").distinct(), "telegram_id", "semi")

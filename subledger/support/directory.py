@@ -1,23 +1,18 @@
-"""Lists of users and of their payments."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+"""Ranked lists of all users."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import equal_to, is_true, labels, named, within
-from subledger.functions.ledger import spend_per_user
+from subledger.functions.columns import named, one_if
+from subledger.functions.ledger import is_purchase, magnitude, spend_per_user
 from subledger.functions.subscriptions import current_subscriptions, is_running
 from subledger.functions.times import whole_days
-from subledger.operators.ordering import numbered, top_per_key
-from subledger.referrals.network import network_members
+from subledger.operators.merging import added_up
+from subledger.operators.ordering import numbered
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
 
-SEARCHED_FIELDS = ("first_name", "last_name", "username", "email")
-EXAMPLE_SEARCHES = ("vinki", "ЗЕНТОР", "@UNI.example", "x_", "100%", "9002654435761")
+ACTIVITY_FIGURES = ("traffic_used_gb", "spend_kopeks", "purchases", "ledger_entries", "balance_kopeks", "last_activity")
 
 
 def list_users(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
@@ -45,93 +40,25 @@ def user_directory(spark: SparkSession, data_dir: str, *, settings: Settings = D
     return list_users(shop.users, shop.subscriptions, shop.ledger, settings)
 
 
-@dataclass(frozen=True)
-class UserFilter:
-    """Narrows a list of users. A field that is None lets everyone through; bounds are inclusive."""
-
-    status: str | None = None
-    promo_group_id: int | None = None
-    campaign_id: int | None = None
-    tariff_id: int | None = None
-    min_balance_kopeks: int | None = None
-    max_balance_kopeks: int | None = None
-    created_from: datetime | None = None
-    created_until: datetime | None = None
-    min_idle_days: int | None = None
-
-    def apply(self, shop: Shop) -> DataFrame:
-        users = shop.users.where(
-            equal_to(status=self.status, promo_group_id=self.promo_group_id)
-            & within("balance_kopeks", self.min_balance_kopeks, self.max_balance_kopeks)
-            & within("created_at", self.created_from, self.created_until)
-            & within(whole_days("last_activity", shop.settings.as_of), self.min_idle_days, None)
-        )
-        for table, column in (("campaign_registrations", "campaign_id"), ("subscriptions", "tariff_id")):
-            if (wanted := getattr(self, column)) is not None:
-                having = shop.table(table).where(F.col(column) == wanted).selectExpr("user_id AS id").distinct()
-                users = users.join(having, "id", "semi")
-        return users
-
-
-def search_users(users: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """``search_text`` and ``user_id`` wherever a field holds the text, literally and in any case, or it is the chat id.
-
-    All the texts are answered in one pass over the users.
-    """
-    # No text can span two fields, because none holds the character that joins them.
-    if any("\0" in text for text in texts):
-        raise ValueError("A search text cannot hold a NUL character")
-    haystack = F.lower(F.concat_ws("\0", *SEARCHED_FIELDS))
-    tests = {text: haystack.contains(F.lower(F.lit(text))) for text in texts}
-    for text in filter(str.isdecimal, texts):
-        tests[text] |= F.col("telegram_id") == F.lit(text).try_cast("bigint")
-    return users.select(*named(user_id="id", hits=labels(tests))).select(F.explode("hits").alias("search_text"), "user_id")
-
-
-def user_search(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    texts: tuple[str, ...] = EXAMPLE_SEARCHES,
-    only: UserFilter = UserFilter(),
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Run a batch of searches by name, handle, email or chat id, and say who is part of the referral network."""
-    shop = Shop.open(spark, data_dir, settings)
-    hits = search_users(only.apply(shop), texts).join(network_members(shop.users, shop.registrations), "user_id", "left")
-    return hits.select("search_text", "user_id", is_true("in_network").alias("in_network"))
-
-
-@dataclass(frozen=True)
-class LedgerFilter:
-    """Narrows the ledger. A field that is None lets every row through; bounds are inclusive."""
-
-    user_id: int | None = None
-    entry_type: str | None = None
-    payment_method: str | None = None
-    is_completed: bool | None = None
-    created_from: datetime | None = None
-    created_until: datetime | None = None
-
-    def apply(self, ledger: DataFrame) -> DataFrame:
-        same = equal_to(
-            user_id=self.user_id, entry_type=self.entry_type, payment_method=self.payment_method,
-            is_completed=self.is_completed,
-        )
-        return ledger.where(same & within("created_at", self.created_from, self.created_until))
-
-
-def newest_entries(ledger: DataFrame, count: int) -> DataFrame:
-    """Each user's ``count`` newest ledger rows, undated ones last, with the number of all their rows."""
-    totals = ledger.groupBy("user_id").agg(F.count("*").alias("total_entries"))
-    newest = top_per_key(ledger, ["user_id"], [F.desc_nulls_last("created_at"), F.desc("id")], count)
-    return newest.join(totals, "user_id").selectExpr(
-        "user_id", "place", "id AS ledger_id", "entry_type", "amount_kopeks", "created_at", "total_entries"
+def rank_by_activity(shop: Shop, by: str) -> DataFrame:
+    """All users with their activity figures, placed by the figure ``by``; unknown last, newer first among equals."""
+    if by not in ACTIVITY_FIGURES:
+        raise ValueError(f"Cannot rank by {by!r}; choose one of {', '.join(ACTIVITY_FIGURES)}")
+    activity = added_up([
+        shop.ledger.select("user_id", *named(
+            ledger_entries=1, purchases=one_if(is_purchase()), spend_kopeks=F.when(is_purchase(), magnitude())
+        )),
+        shop.subscriptions.groupBy("user_id").agg(F.max("traffic_used_gb").alias("traffic_used_gb")),
+    ], "user_id")
+    users = (
+        shop.users.withColumnRenamed("id", "user_id").join(activity, "user_id", "left").fillna(0, activity.columns)
+        .select("user_id", *ACTIVITY_FIGURES, "created_at", whole_days("created_at", shop.settings.as_of).alias("age_days"))
     )
+    return numbered(users, [], [F.desc_nulls_last(by), F.desc_nulls_last("created_at"), "user_id"], "place")
 
 
-def account_statements(
-    spark: SparkSession, data_dir: str, *, count: int = 50, only: LedgerFilter = LedgerFilter()
+def user_activity_ranking(
+    spark: SparkSession, data_dir: str, *, by: str = "traffic_used_gb", settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each user's newest ledger rows with their total count."""
-    return newest_entries(only.apply(Shop.open(spark, data_dir).ledger), count)
+    """Rank all users by traffic, spend, purchases, balance or last activity; a page is a range of ``place``."""
+    return rank_by_activity(Shop.open(spark, data_dir, settings), by)

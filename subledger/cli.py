@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+import logging
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from subledger.jobs import Job, all_jobs, summary
 from subledger.session import build_session
 from subledger.settings import DEFAULTS
@@ -69,13 +71,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def run_command(spark: SparkSession, command: argparse.Namespace) -> None:
+    options = dict(vars(command))
     name, data_dir, save_dir = options.pop("job"), options.pop("data_dir"), options.pop("save")
     if as_of := options.pop("as_of", None):
         options["settings"] = replace(options.get("settings", DEFAULTS), as_of=as_of)
-    result = all_jobs()[name](build_session(f"subledger {name}"), data_dir, **options)
+    result = all_jobs()[name](spark, data_dir, **options)
     if save_dir:
         result.write.parquet(save_dir)
     else:
         result.show(truncate=60)
+
+
+def main() -> None:
+    command = build_parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("subledger").setLevel(logging.INFO)
+    with build_session(f"subledger {command.job}") as spark:
+        run_command(spark, command)

@@ -1,10 +1,10 @@
-"""The argument convention of this package's column functions."""
+"""Small builders of columns, and the argument convention of this package's functions."""
 
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A column, the name of one, or a constant.
@@ -49,6 +49,15 @@ def named(**columns: Value) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    After a plain projection, every later filter is pushed down with its own copy of the expression. Nothing is
+    pushed through a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+
+
 def equal_to(**wanted: object) -> Column:
     """Whether each named column has the given value. None asks for nothing."""
     return reduce(and_, (F.col(name) == value for name, value in wanted.items() if value is not None), F.lit(True))

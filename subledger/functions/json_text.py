@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import Value, as_column
+from subledger.functions.columns import Value, as_column, computed_once
 from subledger.functions.times import iso_time
 
 _STRICT = {"allowSingleQuotes": "false"}
@@ -28,9 +28,7 @@ def unpack_json(rows: DataFrame, column: str, fields: Mapping[str, str], readabl
     """
     as_text = ", ".join(f"`{name}` string" for name in [*fields, "_broken"])
     record = F.from_json(column, as_text, {**_STRICT, "columnNameOfCorruptRecord": "_broken"})
-    # Exploding a one-element array parses each text once. After a plain projection, every later filter
-    # would be pushed down with a copy of the parser.
-    parsed = rows.select("*", F.explode(F.array(record)).alias("_record"))
+    parsed = computed_once(rows, _record=record)
     values = {name: _typed(F.col(f"_record.`{name}`"), data_type) for name, data_type in fields.items()}
     if readable_as:
         values[readable_as] = F.expr("_record IS NOT NULL AND _record._broken IS NULL")

@@ -1,5 +1,6 @@
 """Cleaning and testing text."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -19,8 +20,7 @@ def stripped(text: Value) -> Column:
 
 def non_empty(text: Value) -> Column:
     """The text, or null if it is empty."""
-    text = as_column(text)
-    return F.when(text != "", text)
+    return F.nullif(as_column(text), F.lit(""))
 
 
 def non_blank(text: Value) -> Column:
@@ -30,8 +30,8 @@ def non_blank(text: Value) -> Column:
 
 def mentions(text: Value, words: Iterable[str]) -> Column:
     """Whether the text contains any of the words, in any case."""
-    lowered = F.lower(as_column(text))
-    return reduce(or_, (lowered.contains(word.lower()) for word in words), F.lit(False))
+    alternatives = "|".join(map(re.escape, words))
+    return as_column(text).rlike(f"(?iu){alternatives}") if alternatives else F.lit(False)
 
 
 def starts_with_any(text: Value, prefixes: Iterable[str]) -> Column:

@@ -15,8 +15,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_CLOCK = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_TIME = rf"^\s*(\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)({_ZONE})?(?:{_ZONE})?\s*$"
+_ANY_ISO_TIME = rf"^\s*(\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)({_ZONE})?(?:{_ZONE})?\s*$"
 
 
 def micros(instant: Value) -> Column:
@@ -76,6 +77,12 @@ def in_chart(instant: Value, days: int, settings: Settings) -> Column:
 def iso_time(text: Value) -> Column:
     """Read ISO 8601 text; null if it is anything else. No zone means UTC, and of two zones the first holds."""
     text = as_column(text)
-    clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz").cast("string")
-    zone = F.regexp_replace(F.regexp_extract(text, _ISO_TIME, 2), "^$", "Z")
-    return F.concat(clock, zone).try_cast("timestamp_ltz")
+    clock = F.regexp_extract(text, _ANY_ISO_TIME, 1).try_cast("timestamp_ntz").cast("string")
+    zone = F.regexp_replace(F.regexp_extract(text, _ANY_ISO_TIME, 2), "^$", "Z")
+    # The two usual shapes skip the taking apart, which costs four times as much.
+    return (
+        F.when(text.rlike(rf"\A{_CLOCK}(?:Z|[+-]\d\d:\d\d)\z"), text)
+        .when(text.rlike(rf"\A{_CLOCK}\z"), F.concat(text, F.lit("Z")))
+        .otherwise(F.concat(clock, zone))
+        .try_cast("timestamp_ltz")
+    )

@@ -19,6 +19,8 @@ from subledger.storage.snapshots import SnapshotWriter
 HOLD_OUT_EVERY = 5
 REGULARISATION = 0.01
 MAX_ITERATIONS = 20
+# Further digits of a probability depend on the order in which partitions were added up.
+DIGITS = 8
 
 
 def fit_and_score(
@@ -45,7 +47,7 @@ def fit_and_score(
             model = Pipeline(stages=[*featurizers, learner]).fit(rows.where("NOT held_out AND label IS NOT NULL"))
             model_path = writer.path_for(f"{name}_model")
             model.save(model_path)
-            scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+            scored = model.transform(rows).withColumn("probability", F.round(vector_to_array("probability")[1], DIGITS))
         else:
             scored = rows.withColumn("probability", F.lit((positives + 1) / (positives + negatives + 2)))
         writer.write(f"{name}_scores", scored.select("user_id", "label", "held_out", "probability"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from subledger.operators.joins import lookup
-from subledger.operators.ordering import numbered
+from subledger.operators.merging import stack
+from subledger.operators.ordering import last_per_key, numbered
 from subledger.storage.scratch import materialize
 
 BLOCK_ROWS = 1024
@@ -36,45 +37,65 @@ def fold_in_order(
     earlier blocks did, and must be right when they were. This repeats until no guess changes, at which point
     the result is exactly the sequential one.
     """
-    own_columns = rows.columns
-    rows = materialize(rows.withColumn("_start", start))
-    long_keys = rows.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS).select(*keys)
+    def remember(states: Column, row: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), row)))
+
+    blocks = stack(_blocks(rows, keys, order, start, step, carry))
+    traced = blocks.select("_rows", F.aggregate("_rows", F.array("_entered"), remember).alias("_states"))
+    aligned = traced.selectExpr(
+        "_rows AS row", "slice(_states, 1, size(_rows)) AS before", "slice(_states, 2, size(_rows)) AS after"
+    )
+    return aligned.select(F.inline(F.arrays_zip("row", "before", "after"))).select("row.*", "before", "after")
+
+
+def fold_to_end(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Transition, carry: Carry
+) -> DataFrame:
+    """Like ``fold_in_order``, but only each key's last row, with the state ``after`` it and the ``row_count``."""
+    short, *long = _blocks(rows, keys, order, start, step, carry)
+    last_blocks = stack([short, *(last_per_key(blocks, keys, ["_block"]) for blocks in long)])
+    return last_blocks.select(
+        F.inline(F.slice("_rows", -1, 1)),
+        _state_after_block(step).alias("after"),
+        (F.col("_block") * BLOCK_ROWS + F.size("_rows")).alias("row_count"),
+    )
+
 
-    def packed(part: DataFrame, *block: Column) -> DataFrame:
-        row = F.struct(*order, *(name for name in own_columns if name not in order))
-        return part.groupBy(*keys, *block).agg(
+def _state_after_block(step: Transition) -> Column:
+    return F.aggregate("_rows", "_entered", lambda state, row: step(state, row))
+
+
+def _blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Transition, carry: Carry
+) -> list[DataFrame]:
+    """Sorted ``_rows`` per key and ``_block``, with the state ``_entered``: of the short keys, then of any long."""
+    row = F.struct(*order, *(name for name in rows.columns if name not in order))
+
+    def packed(part: DataFrame, block: str) -> DataFrame:
+        return part.withColumn("_block", F.expr(block)).groupBy(*keys, "_block").agg(
             F.sort_array(F.collect_list(row)).alias("_rows"), F.first("_start").alias("_entered")
         )
 
+    started = materialize(rows.withColumn("_start", start))
+    long_keys = started.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS).select(*keys)
     if long_keys.isEmpty():
-        return _unpacked(packed(rows), step)
-    short = lookup(rows, long_keys, keys, spread=F.struct(*order), how="anti")
-    long = numbered(lookup(rows, long_keys, keys, spread=F.struct(*order), how="semi"), keys, order, "_number")
-    blocks = materialize(packed(long, F.expr(f"(_number - 1) div {BLOCK_ROWS}").alias("_block")))
-    return _unpacked(packed(short).unionByName(_settled(blocks, keys, step, carry)), step)
+        return [packed(started, "0L")]
+    long_keys = materialize(long_keys)
+    short, long = (lookup(started, long_keys, keys, spread=F.struct(*order), how=how) for how in ("anti", "semi"))
+    cut = materialize(packed(numbered(long, keys, order, "_number"), f"(_number - 1) div {BLOCK_ROWS}"))
+    return [packed(short, "0L"), _settled(cut, keys, step, carry)]
 
 
 def _settled(blocks: DataFrame, keys: Sequence[str], step: Transition, carry: Carry) -> DataFrame:
     """The blocks with ``_entered`` changed from the key's start to the state that really reaches them."""
     block_key = [*keys, "_block"]
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    better = carry(F.col("_start"), F.col("_entered"), F.col("_left"), earlier)
     contents = blocks.withColumnRenamed("_entered", "_start")
     guessed = contents.withColumn("_entered", F.col("_start"))
     while True:
-        folded = guessed.withColumn("_left", F.aggregate("_rows", "_entered", step)).drop("_rows")
-        better = carry(F.col("_start"), F.col("_entered"), F.col("_left"), earlier)
+        folded = guessed.withColumn("_left", _state_after_block(step)).drop("_rows")
         guesses = materialize(folded.select(*block_key, F.col("_entered").alias("_guess"), better.alias("_better")))
         guessed = contents.join(guesses.select(*block_key, F.col("_better").alias("_entered")), block_key)
         if guesses.where("NOT _guess <=> _better").isEmpty():
-            return guessed.select(*keys, "_rows", "_entered")
-
-
-def _unpacked(blocks: DataFrame, step: Transition) -> DataFrame:
-    def remember(states: Column, row: Column) -> Column:
-        return F.concat(states, F.array(step(F.element_at(states, -1), row)))
-
-    traced = blocks.select("_rows", F.aggregate("_rows", F.array("_entered"), remember).alias("_states"))
-    aligned = traced.selectExpr(
-        "_rows AS row", "slice(_states, 1, size(_rows)) AS before", "slice(_states, 2, size(_rows)) AS after"
-    )
-    return aligned.select(F.inline(F.arrays_zip("row", "before", "after"))).select("row.*", "before", "after")
+            return guessed.drop("_start")

@@ -1,7 +1,7 @@
-"""Joins that check sizes before they broadcast and spread hot keys when they shuffle."""
+"""Joins and groupings that check sizes before they broadcast, and spread hot keys when they shuffle."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 TINY_BYTES = 2**20
 MAX_HOT_KEYS = 100
+# More salts than partitions, because salts are hashed to partitions unevenly.
+SALTS_PER_PARTITION = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,14 +34,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would each fill half a shuffle partition, from one pass with a fixed-size sketch."""
     frequent, count = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"), F.count("*"))
         .first()
     )
-    return [key_hash for key_hash, uses in frequent if 2 * uses * partitions >= count]
+    half_partition = count / _shuffle_partitions(rows) / 2
+    return [key_hash for key_hash, uses in frequent if uses >= half_partition]
 
 
 def lookup(
@@ -59,12 +66,11 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if estimated_bytes(table) <= _auto_broadcast_bytes(table) or is_tiny(rows):
         return rows.join(table, keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_hashes(rows, keys, partitions)
+    hot = _hot_hashes(rows, keys)
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = 4 * partitions
+    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
     one_salt = F.when(is_hot, F.pmod(F.hash(spread), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -72,6 +78,18 @@ def lookup(
     return joined.drop("_salt")
 
 
+def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregations that all group by ``key`` and more, with one shuffle instead of one each.
+
+    The rows of hot keys are not brought together like that. They take the usual way, shuffled by each
+    aggregation's full grouping and reduced before the next.
+    """
+    if is_tiny(rows) or not (hot := _hot_hashes(rows, [key])):
+        return aggregate(rows.repartition(key))
+    is_hot = F.xxhash64(key).isin(hot)
+    return aggregate(rows.where(~is_hot).repartition(key)).unionByName(aggregate(rows.where(is_hot)))
+
+
 def flagged_keys(rows: DataFrame, flag: str, *keys: str | Column) -> DataFrame:
     """The distinct keys with a true column ``flag``: the right side of a left join that tests for existence."""
     return rows.select(*keys).distinct().withColumn(flag, F.lit(True))

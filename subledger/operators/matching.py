@@ -38,7 +38,7 @@ def least_in_reach(probes: DataFrame, points: DataFrame, reach: int) -> DataFram
     The axis is cut into buckets as wide as a probe's range, so that every range is the end of one bucket
     plus the start of the next. A running minimum from each side of a bucket then answers all its probes.
     """
-    width = 2 * reach
+    width = max(2 * reach, 1)
 
     def side(rows: DataFrame, direction: int, offset: int) -> DataFrame:
         edge = F.col("at") + direction * offset

@@ -1,5 +1,6 @@
 """The shape of every job that writes: decide, record the decisions, apply them, publish."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import ClassVar, TypedDict
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
-from subledger.storage.scratch import new_run_folder, new_scratch_folder
+from subledger.storage.scratch import new_run_folder, new_scratch_folder, scratch_scope
 from subledger.storage.snapshots import Changes, Export, Snapshot, SnapshotWriter
 
+_logger = logging.getLogger(__name__)
+
 
 class RunOptions(TypedDict, total=False):
     """The keyword arguments that every table-changing job takes; see ``Step.run``."""
@@ -26,10 +29,12 @@ def publish_once(shop: Shop, output_dir: str, job: str, write: Callable[[Snapsho
     finished = Snapshot.published_in(shop.spark, output_dir)
     if finished is None:
         writer = SnapshotWriter(shop.spark, shop.snapshot, output_dir)
-        write(writer)
+        with scratch_scope():
+            write(writer)
         finished = writer.publish(run)
     elif finished.run != run:
         raise FileExistsError(f"{output_dir} holds the output of another run: {finished.run}")
+    _logger.info("%s is published in %s", job, finished.folder)
     return shop.at(finished)
 
 

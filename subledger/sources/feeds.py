@@ -7,6 +7,7 @@ from subledger.functions.columns import first_label, is_true
 from subledger.functions.json_text import unpack_json
 from subledger.functions.text import non_blank
 from subledger.functions.times import iso_time
+from subledger.operators.joins import per_key
 
 PANEL_FIELDS = {
     "uuid": "string", "telegramId": "bigint", "email": "string", "status": "string", "expireAt": "string",
@@ -49,6 +50,14 @@ def usage_reports(samples: DataFrame) -> DataFrame:
     return samples.where("metric = 'usage' AND byte_count > 0").drop("metric")
 
 
+def bytes_per_account(usage: DataFrame, by: str | Column) -> DataFrame:
+    """``panel_uuid``, ``by`` and the ``bytes`` of the distinct usage reports that have an account."""
+    def add_up(reports: DataFrame) -> DataFrame:
+        return reports.distinct().groupBy("panel_uuid", by).agg(F.sum("byte_count").alias("bytes"))
+
+    return per_key(usage.where("panel_uuid IS NOT NULL"), "panel_uuid", add_up)
+
+
 def payment_state() -> Column:
     """``paid``, ``cancelled`` or ``pending``, from a callback's flag and its gateway's own status word."""
     status = F.lower("status")

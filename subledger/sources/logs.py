@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import or_else
+from subledger.functions.columns import computed_once, or_else
 from subledger.functions.json_text import unpack_json
 from subledger.functions.text import non_empty, stripped
 
@@ -33,19 +33,17 @@ def _utc(clock_text: Column) -> Column:
 def _bot_messages(lines: DataFrame, containing: str) -> DataFrame:
     """The bot's log lines that hold a phrase and start with a valid time, without their container prefix."""
     prefix = rf"(?s)\A.{{0,{PREFIX_MAX_LENGTH - len(PREFIX_SEPARATOR)}}}?\Q{PREFIX_SEPARATOR}\E"
-    return (
-        of_kind(lines, "bot").where(F.col("line_text").contains(containing))
-        .select("line_no", F.regexp_replace(stripped("line_text"), prefix, "").alias("message"))
-        .withColumn("logged_at", _utc(F.regexp_extract("message", f"^{LOG_TIME}", 1)))
-        .where("logged_at IS NOT NULL")
-    )
+    wanted = of_kind(lines, "bot").where(F.col("line_text").contains(containing))
+    messages = computed_once(wanted, message=F.regexp_replace(stripped("line_text"), prefix, ""))
+    timed = computed_once(messages, logged_at=_utc(F.regexp_extract("message", f"^{LOG_TIME}", 1)))
+    return timed.where("logged_at IS NOT NULL")
 
 
 def start_commands(lines: DataFrame) -> DataFrame:
     """``telegram_id`` and ``started_at`` (in whole seconds) of every start command."""
-    chat = F.regexp_extract("message", rf"{START_COMMAND}(?U:\s|\z)", 1).try_cast("bigint")
-    starts = _bot_messages(lines, "/start").select(chat.alias("telegram_id"), F.col("logged_at").alias("started_at"))
-    return starts.where("telegram_id IS NOT NULL")
+    chat = non_empty(F.regexp_extract("message", rf"{START_COMMAND}(?U:\s|\z)", 1))
+    starts = computed_once(_bot_messages(lines, "/start"), telegram_id=chat.try_cast("bigint"))
+    return starts.where("telegram_id IS NOT NULL").selectExpr("telegram_id", "logged_at AS started_at")
 
 
 def referral_clicks(lines: DataFrame) -> DataFrame:
@@ -53,23 +51,25 @@ def referral_clicks(lines: DataFrame) -> DataFrame:
     def part(command_group: int, payload_group: int) -> Column:
         return F.coalesce(
             non_empty(F.regexp_extract("message", f"{START_COMMAND} {REFERRAL_CODE}", command_group)),
-            F.regexp_extract("message", SAVED_PAYLOAD, payload_group),
+            non_empty(F.regexp_extract("message", SAVED_PAYLOAD, payload_group)),
         )
 
-    clicks = _bot_messages(lines, "ref").select(
-        "line_no",
-        part(1, 2).try_cast("bigint").alias("telegram_id"),
-        F.col("logged_at").alias("clicked_at"),
-        F.regexp_replace(part(2, 1), "^ref_ref", "ref").alias("referral_code"),
+    clicks = computed_once(
+        _bot_messages(lines, "ref"),
+        telegram_id=part(1, 2).try_cast("bigint"),
+        referral_code=F.regexp_replace(part(2, 1), "^ref_ref", "ref"),
+    )
+    return clicks.where("telegram_id IS NOT NULL").selectExpr(
+        "line_no", "telegram_id", "logged_at AS clicked_at", "referral_code"
     )
-    return clicks.where("telegram_id IS NOT NULL")
 
 
 def _payment_messages(lines: DataFrame, message: str, *group_names: str) -> DataFrame:
     pattern = f"{LOG_TIME}.*?{message}"
-    groups = [F.regexp_extract("line_text", pattern, index).alias(name) for index, name in enumerate(group_names, 2)]
-    logged_at = _utc(F.regexp_extract("line_text", pattern, 1)).alias("logged_at")
-    return of_kind(lines, "payments").select("line_no", logged_at, *groups).where("logged_at IS NOT NULL")
+    groups = {name: F.regexp_extract("line_text", pattern, index) for index, name in enumerate(group_names, 2)}
+    wanted = of_kind(lines, "payments").where(F.col("line_text").rlike(message))
+    parsed = computed_once(wanted, logged_at=_utc(F.regexp_extract("line_text", pattern, 1)), **groups)
+    return parsed.where("logged_at IS NOT NULL").select("line_no", "logged_at", *group_names)
 
 
 def logged_payments(lines: DataFrame) -> DataFrame:

@@ -56,10 +56,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was published by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name under ``parent``. It is removed when this application exits."""
-    folder = f"{parent}/subledger-scratch-{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A newly made folder under ``parent``. It is removed by ``remove``, or else when this application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/subledger-scratch-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subledger.storage import files
 
+_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -29,9 +34,24 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/subledger-runs/{name}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that a long-lived stream piles up none."""
+    made: list[files.TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def new_scratch_folder(spark: SparkSession) -> str:
-    """An empty shared folder that lasts until the application exits."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """An empty shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder.path
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

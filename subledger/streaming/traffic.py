@@ -10,6 +10,7 @@ from subledger.functions.columns import named
 from subledger.functions.numbers import GIB
 from subledger.functions.times import DAY, MINUTE, elapsed, shifted, utc_date
 from subledger.operators.folds import fold_in_order
+from subledger.operators.joins import per_key
 from subledger.operators.merging import stack
 from subledger.sources.feeds import usage_reports
 from subledger.sources.shop import Shop
@@ -90,6 +91,22 @@ def traffic_spike_stream(
     return after.table_or_empty("traffic_spikes", SPIKE_SCHEMA)
 
 
+def _daily_totals(reports: DataFrame) -> DataFrame:
+    """Each account's days from its distinct reports; a day ``is_new`` if any of its reports is."""
+    is_new = F.bool_or("is_new").alias("is_new")
+    return (
+        reports.groupBy("panel_uuid", "ts", "node_uuid", "byte_count").agg(is_new)
+        .groupBy("panel_uuid", utc_date("ts").alias("usage_date"), "node_uuid")
+        .agg(is_new, *named(bytes=F.sum("byte_count"), last_ts=F.max("ts")))
+        .groupBy("panel_uuid", "usage_date")
+        .agg(is_new, *named(
+            total_bytes=F.sum("bytes"),
+            node_count=F.count("node_uuid"),
+            last_node_uuid=F.expr("max_by(node_uuid, struct(node_uuid IS NOT NULL, last_ts, node_uuid))"),
+        ))
+    )
+
+
 @dataclass(frozen=True)
 class DailyTrafficStream(StreamJob):
     """Recounts each account's day that a batch touches from all its distinct reports. Totals only ever grow."""
@@ -104,20 +121,8 @@ class DailyTrafficStream(StreamJob):
         reports = stack([
             batch.withColumn("is_new", F.lit(True)), history_near(shop, "usage_log", batch, "panel_uuid", "ts", DAY)
         ])
-        is_new = F.bool_or("is_new").alias("is_new")
-        violations = (
-            reports.groupBy(batch.columns).agg(is_new)
-            .groupBy("panel_uuid", utc_date("ts").alias("usage_date"), "node_uuid")
-            .agg(is_new, *named(bytes=F.sum("byte_count"), last_ts=F.max("ts")))
-            .groupBy("panel_uuid", "usage_date")
-            .agg(is_new, *named(
-                total_bytes=F.sum("bytes"),
-                node_count=F.count("node_uuid"),
-                last_node_uuid=F.expr("max_by(node_uuid, struct(node_uuid IS NOT NULL, last_ts, node_uuid))"),
-            ))
-            .where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB)))
-            .drop("is_new")
-        )
+        days = per_key(reports, "panel_uuid", _daily_totals)
+        violations = days.where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB))).drop("is_new")
         return {"usage_log": Append(batch), **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
 
 

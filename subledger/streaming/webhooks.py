@@ -11,7 +11,7 @@ from subledger.functions.columns import first_label, is_true, named
 from subledger.functions.numbers import GIB, floor_div
 from subledger.functions.subscriptions import with_daily_flags
 from subledger.functions.times import SECOND, elapsed
-from subledger.operators.folds import fold_in_order, last_change
+from subledger.operators.folds import fold_to_end, last_change
 from subledger.operators.joins import flagged_keys, lookup
 from subledger.operators.merging import stack
 from subledger.settings import Settings
@@ -60,7 +60,7 @@ def _carry(start: Column, entered: Column, left: Column, earlier: WindowSpec) ->
 
 def replay(events: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
     """The states that have any event, after all the events of their account in the order they were sent."""
-    folded = fold_in_order(
+    folded = fold_to_end(
         lookup(events, states, "panel_uuid", spread="seq", how="inner"),
         ["subscription_id"],
         ["sent_at", "seq"],
@@ -68,10 +68,8 @@ def replay(events: DataFrame, states: DataFrame, settings: Settings) -> DataFram
         step=partial(_after_event, echo_micros=settings.webhook_guard_seconds * SECOND),
         carry=_carry,
     )
-    return (
-        folded.groupBy("subscription_id", "panel_uuid", "billed_daily")
-        .agg(F.expr("max_by(after, struct(sent_at, seq)) AS state"), F.expr("max(event_count) + count(*) AS event_count"))
-        .select("subscription_id", "state.*", "event_count", "panel_uuid", "billed_daily")
+    return folded.selectExpr(
+        "subscription_id", "after.*", "event_count + row_count AS event_count", "panel_uuid", "billed_daily"
     )
 
 

@@ -13,7 +13,7 @@ from subledger.functions.subscriptions import current_subscriptions, owned_by
 from subledger.functions.text import non_empty
 from subledger.operators.joins import broadcast_if_small, flagged_keys
 from subledger.plans.steps import RunOptions, Step
-from subledger.sources.feeds import usage_reports
+from subledger.sources.feeds import bytes_per_account, usage_reports
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
@@ -45,9 +45,9 @@ class TrafficExport(Step):
         owners = materialize(account_owners(shop.users, shop.subscriptions))
         in_period = (F.col("ts") >= shop.settings.midnight(self.days - 1)) & (F.col("ts") < shop.settings.midnight(-1))
         catalogued = flagged_keys(shop.catalog("node"), "catalogued", F.col("uuid").alias("node_uuid"))
+        usage = usage_reports(shop.table("traffic_samples")).where(in_period & F.col("node_uuid").isNotNull())
         traffic = (
-            usage_reports(shop.table("traffic_samples")).where(in_period).dropna().distinct()
-            .groupBy("panel_uuid", "node_uuid").agg(F.sum("byte_count").alias("bytes"))
+            bytes_per_account(usage, "node_uuid")
             .join(owners, "panel_uuid")
             .groupBy("user_id", "node_uuid").agg(F.sum("bytes").alias("bytes"))
             .join(broadcast_if_small(catalogued), "node_uuid", "left")

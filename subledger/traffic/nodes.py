@@ -8,7 +8,7 @@ from subledger.functions.numbers import total
 from subledger.functions.times import utc_date, whole_days
 from subledger.operators.joins import broadcast_if_small
 from subledger.settings import DEFAULTS, Settings
-from subledger.sources.feeds import usage_reports
+from subledger.sources.feeds import bytes_per_account, usage_reports
 from subledger.sources.shop import Shop
 
 # A sketch of 2^14 registers takes 8 KB and is off by about 0.8%.
@@ -75,8 +75,7 @@ def estimate_daily_percentiles(usage: DataFrame) -> DataFrame:
     """Per UTC date, the exact number and maximum of the accounts' totals, and estimates of their percentiles."""
     estimates = F.percentile_approx("bytes", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        usage.where("panel_uuid IS NOT NULL").distinct()
-        .groupBy("panel_uuid", utc_date("ts").alias("usage_date")).agg(F.sum("byte_count").alias("bytes"))
+        bytes_per_account(usage, utc_date("ts").alias("usage_date"))
         .groupBy("usage_date")
         .agg(*named(
             accounts=F.count("*"),

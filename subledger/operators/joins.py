@@ -11,6 +11,7 @@ TINY_BYTES = 2**20
 MAX_HOT_KEYS = 100
 # More salts than partitions, because salts are hashed to partitions unevenly.
 SALTS_PER_PARTITION = 4
+LEAST_SALTS = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -70,7 +71,7 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = max(SALTS_PER_PARTITION * _shuffle_partitions(rows), LEAST_SALTS)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
     one_salt = F.when(is_hot, F.pmod(F.hash(spread), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -24,9 +24,9 @@ def segment_members(
 
     The tests read the user's columns and the ``flags``, each true if any of their subscriptions passes its test.
     """
-    per_user = subscriptions.groupBy(F.col("user_id").alias("id")).agg(
-        *(F.bool_or(test).alias(flag) for flag, test in flags.items())
-    )
+    per_user = subscriptions.groupBy(F.col("user_id").alias("id")).agg(*(
+        F.bool_or(test).alias(flag) for flag, test in flags.items()
+    ))
     flagged = users.join(per_user, "id", "left").fillna(False, list(flags))
     return flagged.select(*named(segment=F.explode(labels(segments)), user_id="id"))
 
@@ -84,7 +84,8 @@ class BroadcastAudiences(Audiences):
         users = shop.users.where("status = 'active'")
         by_tariff = (
             shop.subscriptions.where(live & F.col("tariff_id").isNotNull())
-            .selectExpr("'tariff_' || tariff_id AS segment", "user_id").distinct()
+            .selectExpr("'tariff_' || tariff_id AS segment", "user_id")
+            .distinct()
             .join(users.selectExpr("id AS user_id"), "user_id", "semi")
         )
         subscriptions = with_daily_flags(shop.subscriptions, shop.catalog("tariff"))

@@ -10,4 +10,5 @@ FROM bad
 UNION ALL
 SELECT id, 'bad_username', NULL FROM app_users WHERE NOT regexp_full_match(ltrim(username, '@'), '[A-Za-z0-9_]{5,32}')
 UNION ALL
-SELECT id, 'markup_in_name', NULL FROM app_users WHERE regexp_matches(first_name, '[<>]') OR regexp_matches(last_name, '[<>]')
+SELECT id, 'markup_in_name', NULL FROM app_users
+WHERE regexp_matches(first_name, '[<>]') OR regexp_matches(last_name, '[<>]')

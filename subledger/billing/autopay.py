@@ -32,7 +32,9 @@ def _priced_renewals(shop: Shop, ending_soon: Column, grace_hours: int) -> DataF
     """Paid autopay subscriptions that end soon or have just expired, priced for their tariff's shortest period."""
     status = F.col("status")
     just_expired = (status == "expired") & (F.col("end_date") >= shop.settings.ago(hours=grace_hours))
-    due = shop.subscriptions.where("autopay_enabled AND NOT is_trial").where((status == "active") & ending_soon | just_expired)
+    due = shop.subscriptions.where("autopay_enabled AND NOT is_trial").where(
+        (status == "active") & ending_soon | just_expired
+    )
     periodic = with_tariff(with_buyer(due, shop), shop.catalog("tariff").where("is_daily IS NOT TRUE"))
     shortest = or_else(F.array_min(F.map_keys("tariff.period_prices")), DAYS_PER_MONTH)
     return with_period_price(periodic.withColumn("period_days", shortest), shop.settings)
@@ -54,20 +56,26 @@ class Autopay(Step):
         now = shop.settings.as_of
         ending_soon = whole_days(now, "end_date") <= _lead_days(self.max_lead_days)
         charges = (
-            _priced_renewals(shop, ending_soon, self.grace_hours).where(~just_changed_by_panel(shop.settings))
+            _priced_renewals(shop, ending_soon, self.grace_hours)
+            .where(~just_changed_by_panel(shop.settings))
             .selectExpr(
-                "id AS subscription_id", "user_id", "end_date", "period_days", "balance_kopeks", "offer_percent",
-                "final_kopeks AS first_kopeks", "final_kopeks + offer_discount_kopeks AS later_kopeks",
+                "id AS subscription_id",
+                "user_id", "end_date", "period_days", "balance_kopeks", "offer_percent",
+                "final_kopeks AS first_kopeks",
+                "final_kopeks + offer_discount_kopeks AS later_kopeks",
             )
         )
         paid = F.col("is_paid")
-        return pay_in_turn(charges, ["end_date", "subscription_id"]).select("subscription_id", "user_id", *named(
-            outcome=first_label({"renewed": paid, "no_price": F.col("price_kopeks") <= 0}, "unfunded"),
-            price_kopeks="price_kopeks",
-            end_date=F.when(paid, plus_days(at_least("end_date", now), "period_days")).otherwise(F.col("end_date")),
-            balance_after="balance_after",
-            had_offer=F.col("offer_percent") > 0,
-        ))
+        return pay_in_turn(charges, ["end_date", "subscription_id"]).select(
+            "subscription_id", "user_id",
+            *named(
+                outcome=first_label({"renewed": paid, "no_price": F.col("price_kopeks") <= 0}, "unfunded"),
+                price_kopeks="price_kopeks",
+                end_date=F.when(paid, plus_days(at_least("end_date", now), "period_days")).otherwise(F.col("end_date")),
+                balance_after="balance_after",
+                had_offer=F.col("offer_percent") > 0,
+            ),
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         renewed = decisions.where("outcome = 'renewed'")
@@ -106,17 +114,21 @@ class CardTopups(Step):
     def decide(self, shop: Shop) -> DataFrame:
         ending_soon = F.col("end_date") <= plus_days(shop.settings.as_of, _lead_days(self.max_lead_days))
         short = (
-            _priced_renewals(shop, ending_soon, self.grace_hours).where("final_kopeks > greatest(balance_kopeks, 0)")
+            _priced_renewals(shop, ending_soon, self.grace_hours)
+            .where("final_kopeks > greatest(balance_kopeks, 0)")
             .selectExpr("id AS subscription_id", "user_id", "final_kopeks - balance_kopeks AS shortfall_kopeks")
         )
         cards = shop.table("saved_cards").where("is_active").groupBy("user_id").agg(F.max("id").alias("card_id"))
         has_card = F.col("card_id").isNotNull()
-        return lookup(short, cards, "user_id", spread="subscription_id").select("subscription_id", "user_id", *named(
-            outcome=F.when(has_card, "charge").otherwise("no_card"),
-            shortfall_kopeks="shortfall_kopeks",
-            topup_kopeks=F.when(has_card, at_least("shortfall_kopeks", self.least_topup_kopeks)),
-            card_id="card_id",
-        ))
+        return lookup(short, cards, "user_id", spread="subscription_id").select(
+            "subscription_id", "user_id",
+            *named(
+                outcome=F.when(has_card, "charge").otherwise("no_card"),
+                shortfall_kopeks="shortfall_kopeks",
+                topup_kopeks=F.when(has_card, at_least("shortfall_kopeks", self.least_topup_kopeks)),
+                card_id="card_id",
+            ),
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         earlier = shop.table_or_empty("charge_requests", "subscription_id bigint, card_id bigint, charge_date date")

@@ -43,28 +43,41 @@ class DailyBilling(Step):
         day_price = or_else("tariff.daily_price_kopeks", 0)
         price = discounted(day_price, period_discount(1))
         charges = (
-            with_tariff(unpaused.where("user_status = 'active'"), shop.catalog("tariff").where("is_active AND is_daily"))
-            .select("user_id", "status", "end_date", "last_daily_charge_at", "balance_kopeks", *named(
-                subscription_id="id", stage=_stage(shop.settings), is_priced=day_price > 0,
-                first_kopeks=price, later_kopeks=price,
-            ))
+            with_tariff(
+                unpaused.where("user_status = 'active'"), shop.catalog("tariff").where("is_active AND is_daily")
+            )
+            .select(
+                "user_id", "status", "end_date", "last_daily_charge_at", "balance_kopeks",
+                *named(
+                    subscription_id="id",
+                    stage=_stage(shop.settings),
+                    is_priced=day_price > 0,
+                    first_kopeks=price,
+                    later_kopeks=price,
+                ),
+            )
             .where("stage IS NOT NULL")
         )
         charged = F.expr("is_priced AND (is_paid OR price_kopeks = 0)")
         suspended = F.col("is_priced") & ~charged
         paid_until = at_least("end_date", shop.settings.ahead(days=1))
-        return pay_in_turn(charges, ["stage", "end_date", "subscription_id"]).select("subscription_id", "user_id", *named(
-            outcome=first_label({"charged": charged, "suspended": suspended}, "error"),
-            price_kopeks="price_kopeks",
-            status=first_label({"active": charged, "disabled": suspended}, F.col("status")),
-            end_date=F.when(charged, paid_until).otherwise(F.col("end_date")),
-            balance_after="balance_after",
-            last_daily_charge_at=F.when(charged, shop.settings.as_of).otherwise(F.col("last_daily_charge_at")),
-        ))
+        return pay_in_turn(charges, ["stage", "end_date", "subscription_id"]).select(
+            "subscription_id", "user_id",
+            *named(
+                outcome=first_label({"charged": charged, "suspended": suspended}, "error"),
+                price_kopeks="price_kopeks",
+                status=first_label({"active": charged, "disabled": suspended}, F.col("status")),
+                end_date=F.when(charged, paid_until).otherwise(F.col("end_date")),
+                balance_after="balance_after",
+                last_daily_charge_at=F.when(charged, shop.settings.as_of).otherwise(F.col("last_daily_charge_at")),
+            ),
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         debits = wallet_debits(decisions.where("outcome = 'charged'"), "Daily charge")
-        changed = decisions.where("outcome != 'error'").select("subscription_id", "status", "end_date", "last_daily_charge_at")
+        changed = decisions.where("outcome != 'error'").select(
+            "subscription_id", "status", "end_date", "last_daily_charge_at"
+        )
         return {
             **book(shop, debits, ["subscription_id"]),
             "subscriptions": updated_subscriptions(shop.subscriptions, changed, shop.settings),

@@ -1,6 +1,7 @@
 WITH RECURSIVE clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT u.id AS user_id, u.status AS user_status, coalesce(u.balance_kopeks, 0) AS balance,
-        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100)) AS offer,
+        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100))
+            AS offer,
         try_cast(g.promo_group.period_discounts AS JSON) AS period_discounts,
         least(greatest(g.promo_group.device_percent, 0), 100) AS device_percent,
         least(greatest(g.promo_group.traffic_percent, 0), 100) AS traffic_percent,
@@ -22,7 +23,8 @@ WITH RECURSIVE clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), bu
     FROM clock, subscriptions JOIN buyers USING (user_id) JOIN tariffs USING (tariff_id)
     WHERE autopay_enabled AND NOT is_trial AND NOT is_daily
         AND (status = 'active' OR status = 'expired' AND end_date >= now - INTERVAL 2 HOUR)
-        AND floor((epoch_us(end_date) - epoch_us(now)) / 86400e6) <= least(coalesce(nullif(autopay_days_before, 0), 3), 3)
+        AND floor((epoch_us(end_date) - epoch_us(now)) / 86400e6) <= least(coalesce(nullif(autopay_days_before, 0), 3),
+            3)
         AND (last_webhook_update_at > now - INTERVAL 60 SECOND) IS NOT TRUE
 ), turns(user_id, turn, price, renewed, balance, offer) AS (
     SELECT user_id, 0::BIGINT, 0::BIGINT, false, balance, offer FROM due WHERE turn = 1
@@ -32,6 +34,7 @@ WITH RECURSIVE clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), bu
     FROM turns w JOIN due d ON d.user_id = w.user_id AND d.turn = w.turn + 1
 )
 SELECT id AS subscription_id, user_id,
-    CASE WHEN price <= 0 THEN 'no_price' WHEN renewed THEN 'renewed' ELSE 'unfunded' END AS outcome, price AS price_kopeks,
+    CASE WHEN price <= 0 THEN 'no_price' WHEN renewed THEN 'renewed' ELSE 'unfunded' END AS outcome,
+        price AS price_kopeks,
     if(renewed, greatest(end_date, now) + to_days(span), end_date) AS end_date, turns.balance AS balance_after
 FROM clock, due JOIN turns USING (user_id, turn)

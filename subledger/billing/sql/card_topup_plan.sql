@@ -1,6 +1,7 @@
 WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT u.id AS user_id, u.status AS user_status, coalesce(u.balance_kopeks, 0) AS balance,
-        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100)) AS offer,
+        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100))
+            AS offer,
         try_cast(g.promo_group.period_discounts AS JSON) AS period_discounts,
         least(greatest(g.promo_group.device_percent, 0), 100) AS device_percent,
         least(greatest(g.promo_group.traffic_percent, 0), 100) AS traffic_percent,
@@ -29,6 +30,7 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
         status = 'active' AND end_date <= now + to_days(least(coalesce(nullif(autopay_days_before, 0), 3), 4))
         OR status = 'expired' AND end_date >= now - INTERVAL 48 HOUR)
 )
-SELECT id AS subscription_id, user_id, if(has_card, 'charge', 'no_card') AS outcome, price - balance AS shortfall_kopeks,
+SELECT id AS subscription_id, user_id, if(has_card, 'charge', 'no_card') AS outcome,
+    price - balance AS shortfall_kopeks,
     if(has_card, greatest(shortfall_kopeks, 5000), NULL) AS topup_kopeks
 FROM due WHERE price > 0 AND shortfall_kopeks > 0

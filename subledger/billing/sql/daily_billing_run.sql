@@ -1,6 +1,7 @@
 WITH RECURSIVE clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT u.id AS user_id, u.status AS user_status, coalesce(u.balance_kopeks, 0) AS balance,
-        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100)) AS offer,
+        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100))
+            AS offer,
         try_cast(g.promo_group.period_discounts AS JSON) AS period_discounts,
         least(greatest(g.promo_group.device_percent, 0), 100) AS device_percent,
         least(greatest(g.promo_group.traffic_percent, 0), 100) AS traffic_percent,
@@ -25,11 +26,13 @@ WITH RECURSIVE clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), bu
     SELECT user_id, 0::BIGINT, '', balance FROM due WHERE turn = 1
     UNION ALL
     SELECT w.user_id, d.turn,
-        CASE WHEN listed <= 0 THEN 'error' WHEN price > 0 AND price > w.balance THEN 'suspended' ELSE 'charged' END AS result,
+        CASE WHEN listed <= 0 THEN 'error' WHEN price > 0 AND price > w.balance THEN 'suspended'
+            ELSE 'charged' END AS result,
         w.balance - if(result = 'charged', price, 0)
     FROM turns w JOIN due d ON d.user_id = w.user_id AND d.turn = w.turn + 1
 )
 SELECT id AS subscription_id, user_id, outcome, price AS price_kopeks,
     CASE outcome WHEN 'charged' THEN 'active' WHEN 'suspended' THEN 'disabled' ELSE status END AS status,
-    if(outcome = 'charged', greatest(end_date, now + INTERVAL 1 DAY), end_date) AS end_date, turns.balance AS balance_after
+    if(outcome = 'charged', greatest(end_date, now + INTERVAL 1 DAY), end_date) AS end_date,
+        turns.balance AS balance_after
 FROM clock, due JOIN turns USING (user_id, turn)

@@ -37,18 +37,24 @@ def pay_in_turn(charges: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     opening = F.expr("struct(balance_kopeks AS balance, 0L AS payments)")
     folded = fold_in_order(charges, ["user_id"], order, opening, _pay, _after_earlier_blocks)
-    return folded.select(*charges.columns, *named(
-        price_kopeks=_price(F.col("before"), F.struct("first_kopeks", "later_kopeks")),
-        is_paid=F.expr("after.payments > before.payments"),
-        balance_after="after.balance",
-    ))
+    return folded.select(
+        *charges.columns,
+        *named(
+            price_kopeks=_price(F.col("before"), F.struct("first_kopeks", "later_kopeks")),
+            is_paid=F.expr("after.payments > before.payments"),
+            balance_after="after.balance",
+        ),
+    )
 
 
 def wallet_debits(charges: DataFrame, purpose: str) -> DataFrame:
     """The ledger movements for charges that have ``subscription_id``, ``user_id`` and ``price_kopeks``."""
-    return charges.select("subscription_id", "user_id", *named(
-        entry_type=F.lit("subscription_payment"),
-        amount_kopeks=-F.col("price_kopeks"),
-        payment_method=F.lit("balance"),
-        description=F.concat(F.lit(f"{purpose} of subscription "), "subscription_id"),
-    ))
+    return charges.select(
+        "subscription_id", "user_id",
+        *named(
+            entry_type=F.lit("subscription_payment"),
+            amount_kopeks=-F.col("price_kopeks"),
+            payment_method=F.lit("balance"),
+            description=F.concat(F.lit(f"{purpose} of subscription "), "subscription_id"),
+        ),
+    )

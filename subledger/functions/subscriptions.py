@@ -58,12 +58,23 @@ def current_subscriptions(subscriptions: DataFrame, *columns: str) -> DataFrame:
 
 def new_subscriptions(rows: DataFrame, settings: Settings) -> DataFrame:
     """The rows with the values of a subscription that starts now in the columns that they lack."""
-    return with_defaults(rows, {
-        "status": "active", "is_trial": False, "traffic_limit_gb": 0, "traffic_used_gb": 0.0,
-        "purchased_traffic_gb": 0, "device_limit": 1, "connected_squads": [], "autopay_enabled": False,
-        "is_daily_paused": False, "start_date": settings.as_of, "created_at": settings.as_of,
-        "updated_at": settings.as_of,
-    })
+    return with_defaults(
+        rows,
+        {
+            "status": "active",
+            "is_trial": False,
+            "traffic_limit_gb": 0,
+            "traffic_used_gb": 0.0,
+            "purchased_traffic_gb": 0,
+            "device_limit": 1,
+            "connected_squads": [],
+            "autopay_enabled": False,
+            "is_daily_paused": False,
+            "start_date": settings.as_of,
+            "created_at": settings.as_of,
+            "updated_at": settings.as_of,
+        },
+    )
 
 
 def updated_subscriptions(subscriptions: DataFrame, changes: DataFrame, settings: Settings) -> DataFrame:

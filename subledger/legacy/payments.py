@@ -27,16 +27,19 @@ UNKNOWN_PROVIDER = "legacy"
 def _payments(shop: Shop) -> DataFrame:
     """The source payments in the ledger's terms. ``user_id`` is null if the client is missing."""
     now = shop.settings.as_of
-    payments = source_rows(shop, "payments").select("source_pk", "client_id", *named(
-        turn=import_turn(F.coalesce("created_at", "paid_at")),
-        payment_method=or_else(F.lower(non_empty("provider")), UNKNOWN_PROVIDER),
-        external_id=F.coalesce(non_empty("external_id"), non_empty("order_id"), "source_pk"),
-        is_completed=is_true(F.lower("status").isin(*COMPLETED_STATUSES)),
-        for_tariff=non_empty("tariff_id").isNotNull(),
-        amount_kopeks=kopeks("amount"),
-        created_at=or_else(F.coalesce("created_at", "paid_at"), now),
-        completed_at=or_else(F.coalesce("paid_at", "created_at"), now),
-    ))
+    payments = source_rows(shop, "payments").select(
+        "source_pk", "client_id",
+        *named(
+            turn=import_turn(F.coalesce("created_at", "paid_at")),
+            payment_method=or_else(F.lower(non_empty("provider")), UNKNOWN_PROVIDER),
+            external_id=F.coalesce(non_empty("external_id"), non_empty("order_id"), "source_pk"),
+            is_completed=is_true(F.lower("status").isin(*COMPLETED_STATUSES)),
+            for_tariff=non_empty("tariff_id").isNotNull(),
+            amount_kopeks=kopeks("amount"),
+            created_at=or_else(F.coalesce("created_at", "paid_at"), now),
+            completed_at=or_else(F.coalesce("paid_at", "created_at"), now),
+        ),
+    )
     users = id_map(shop, "clients").selectExpr("source_pk AS client_id", "target_id AS user_id")
     return lookup(payments, users, "client_id", spread="source_pk")
 
@@ -54,16 +57,25 @@ class PaymentImport(Step):
         return (UserImport(),)
 
     def decide(self, shop: Shop) -> DataFrame:
-        grouped = _payments(shop).where("user_id IS NOT NULL").groupBy(PAYMENT_KEY).agg(
-            F.expr("min_by(struct(is_completed AND for_tariff AS is_purchase, created_at), turn) AS first"),
-            F.expr("max_by(struct(client_id, is_completed, amount_kopeks, user_id, completed_at), turn) AS last"),
-            F.count("*").alias("source_rows"),
+        grouped = (
+            _payments(shop)
+            .where("user_id IS NOT NULL")
+            .groupBy(PAYMENT_KEY)
+            .agg(
+                F.expr("min_by(struct(is_completed AND for_tariff AS is_purchase, created_at), turn) AS first"),
+                F.expr("max_by(struct(client_id, is_completed, amount_kopeks, user_id, completed_at), turn) AS last"),
+                F.count("*").alias("source_rows"),
+            )
         )
-        booked = shop.ledger.dropna(subset=PAYMENT_KEY).groupBy(PAYMENT_KEY).agg(
-            *named(ledger_id=F.min("id"), booked_type=F.min_by("entry_type", "id"))
+        booked = (
+            shop.ledger.dropna(subset=PAYMENT_KEY)
+            .groupBy(PAYMENT_KEY)
+            .agg(*named(ledger_id=F.min("id"), booked_type=F.min_by("entry_type", "id")))
         )
         return grouped.join(booked, PAYMENT_KEY, "left").selectExpr(
-            *PAYMENT_KEY, "IF(ledger_id IS NULL, 'insert', 'update') AS action", "ledger_id",
+            *PAYMENT_KEY,
+            "IF(ledger_id IS NULL, 'insert', 'update') AS action",
+            "ledger_id",
             "coalesce(booked_type, IF(first.is_purchase, 'subscription_payment', 'deposit')) AS entry_type",
             "last.*", "source_rows", "first.created_at",
         )
@@ -80,7 +92,9 @@ class PaymentImport(Step):
         return {
             "ledger_entries": ledger.union(conform(described, ledger.schema)),
             map_name("payments"): mapped.select("source_pk", "target_id"),
-            "legacy_payment_counts": payments.selectExpr("count(*) AS payments", "count_if(user_id IS NULL) AS orphans"),
+            "legacy_payment_counts": payments.selectExpr(
+                "count(*) AS payments", "count_if(user_id IS NULL) AS orphans"
+            ),
         }
 
 

@@ -44,7 +44,9 @@ class TariffImport(Step):
     def decide(self, shop: Shop) -> DataFrame:
         tariffs = source_rows(shop, "tariffs").join(standing_map(shop, "tariffs"), "source_pk", "left")
         added = shop.new_rows("shop_catalog", tariffs.where("target_id IS NULL"), ["source_pk"])
-        return stack([added, tariffs.where("target_id IS NOT NULL")]).withColumn("target_id", F.coalesce("target_id", "id"))
+        return stack([added, tariffs.where("target_id IS NOT NULL")]).withColumn(
+            "target_id", F.coalesce("target_id", "id")
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         terms = _terms()
@@ -55,12 +57,15 @@ class TariffImport(Step):
             "is_daily": F.lit(False),
         }
         fields = table_schema("shop_catalog")["tariff"].dataType.names
-        entries = decisions.where("id IS NOT NULL").select("id", *named(
-            kind=F.lit("tariff"),
-            title=F.coalesce(non_empty(stripped("name")), F.concat(F.lit("Imported tariff "), "source_pk")),
-            is_active=False,
-            tariff=F.struct(*(details.get(name, F.lit(None)).alias(name) for name in fields)),
-        ))
+        entries = decisions.where("id IS NOT NULL").select(
+            "id",
+            *named(
+                kind=F.lit("tariff"),
+                title=F.coalesce(non_empty(stripped("name")), F.concat(F.lit("Imported tariff "), "source_pk")),
+                is_active=False,
+                tariff=F.struct(*(details.get(name, F.lit(None)).alias(name) for name in fields)),
+            ),
+        )
         catalog = shop.table("shop_catalog")
         return {
             "shop_catalog": catalog.union(conform(entries, catalog.schema)),
@@ -84,22 +89,33 @@ class SubscriptionImport(Step):
         sources = materialize(self._with_parents(shop))
         new = sources.where("user_id IS NOT NULL AND known_id IS NULL")
         first_of_account = new.groupBy("panel_uuid").agg(F.min("turn")["source_pk"].alias("first_pk"))
-        acted = lookup(sources, first_of_account, "panel_uuid", spread="source_pk").withColumn("action", first_label({
-            "skipped": F.col("user_id").isNull(),
-            "linked": F.expr("known_id IS NOT NULL OR first_pk != source_pk"),
-        }, "inserted"))
+        acted = lookup(sources, first_of_account, "panel_uuid", spread="source_pk").withColumn(
+            "action",
+            first_label(
+                {
+                    "skipped": F.col("user_id").isNull(),
+                    "linked": F.expr("known_id IS NOT NULL OR first_pk != source_pk"),
+                },
+                "inserted",
+            ),
+        )
         holding = ["owner_id", "tariff_id"]
         first_of_tariff = (
             acted.where("action = 'inserted' AND panel_uuid IS NOT NULL")
-            .groupBy(holding).agg(F.min("turn").alias("held_since"))
+            .groupBy(holding)
+            .agg(F.min("turn").alias("held_since"))
+        )
+        status = first_label(
+            {"pending": F.col("panel_uuid").isNull(), "expired": F.expr("held_since < turn")}, "active"
         )
-        status = first_label({"pending": F.col("panel_uuid").isNull(), "expired": F.expr("held_since < turn")}, "active")
         end = plus_days("start_date", "duration_days")
         return (
             lookup(acted, first_of_tariff, holding, spread="source_pk")
             .withColumns({
                 "status": status,
-                "end_date": F.when(status == "expired", F.least(end, F.lit(shop.settings.ago(seconds=1)))).otherwise(end),
+                "end_date": (
+                    F.when(status == "expired", F.least(end, F.lit(shop.settings.ago(seconds=1)))).otherwise(end)
+                ),
             })
             .withColumns({name: F.expr(f"IF(action = 'inserted', {name}, NULL)") for name in TERM_COLUMNS})
             .drop("held_since", "duration_days")
@@ -119,13 +135,18 @@ class SubscriptionImport(Step):
     def _with_parents(shop: Shop) -> DataFrame:
         """The source rows with their user, their tariff and its terms, and the subscription they already are."""
         start = or_else(F.coalesce("created_at", "updated_at"), shop.settings.as_of)
-        rows = source_rows(shop, "subscriptions").select("source_pk", "owner_id", *named(
-            tariff_pk="tariff_id", panel_uuid=non_empty("panel_uuid"), start_date=start, turn=import_turn(start)
-        ))
+        rows = source_rows(shop, "subscriptions").select(
+            "source_pk", "owner_id",
+            *named(
+                tariff_pk="tariff_id", panel_uuid=non_empty("panel_uuid"), start_date=start, turn=import_turn(start)
+            ),
+        )
         parents = {
             "owner_id": id_map(shop, "clients").selectExpr("source_pk AS owner_id", "target_id AS user_id"),
             "tariff_pk": shop.table(TariffImport.decisions_table).selectExpr(
-                "source_pk AS tariff_pk", "target_id AS tariff_id", "duration_days", "traffic_limit_bytes", "device_limit"
+                "source_pk AS tariff_pk",
+                "target_id AS tariff_id",
+                "duration_days", "traffic_limit_bytes", "device_limit",
             ),
             "panel_uuid": shop.subscriptions.groupBy("panel_uuid").agg(F.min("id").alias("known_id")),
         }

@@ -33,23 +33,28 @@ def _clients_with_candidates(shop: Shop) -> DataFrame:
     """
     created = F.coalesce("created_at", "updated_at")
     chat = F.when(matches_whole("telegram_id", "-?[0-9]+"), F.col("telegram_id").try_cast("bigint"))
-    clients = source_rows(shop, "clients").select("source_pk", "referrer_id", *named(
-        turn=import_turn(created),
-        telegram_id=chat,
-        identity=F.coalesce(chat.cast("string"), F.concat(F.lit("client "), "source_pk")),
-        email=F.lower(non_blank("email")),
-        username=non_empty("telegram_username"),
-        own_kopeks=kopeks("balance"),
-        own_block=is_true("is_blocked"),
-        created_at=or_else(created, shop.settings.as_of),
-        last_activity=or_else(F.coalesce("updated_at", "created_at"), shop.settings.as_of),
-    ))
+    clients = source_rows(shop, "clients").select(
+        "source_pk", "referrer_id",
+        *named(
+            turn=import_turn(created),
+            telegram_id=chat,
+            identity=F.coalesce(chat.cast("string"), F.concat(F.lit("client "), "source_pk")),
+            email=F.lower(non_blank("email")),
+            username=non_empty("telegram_username"),
+            own_kopeks=kopeks("balance"),
+            own_block=is_true("is_blocked"),
+            created_at=or_else(created, shop.settings.as_of),
+            last_activity=or_else(F.coalesce("updated_at", "created_at"), shop.settings.as_of),
+        ),
+    )
     by_chat = first_per_key(shop.users, ["telegram_id"], ["id"], ["id", "email"]).selectExpr(
         "telegram_id", "id AS chat_user", "email AS chat_user_email"
     )
     by_email = shop.users.groupBy(F.lower("email").alias("email")).agg(F.min("id").alias("email_user"))
     matched = lookup(lookup(clients, by_chat, "telegram_id", spread="source_pk"), by_email, "email", spread="source_pk")
-    return matched.join(standing_map(shop, "clients").withColumnRenamed("target_id", "mapped_user"), "source_pk", "left")
+    return matched.join(
+        standing_map(shop, "clients").withColumnRenamed("target_id", "mapped_user"), "source_pk", "left"
+    )
 
 
 def resolve_clients(shop: Shop) -> DataFrame:
@@ -61,7 +66,8 @@ def resolve_clients(shop: Shop) -> DataFrame:
     # A user is founded by the first client of an identity whose email leads nowhere: it has none, or takes it.
     foundings = (
         stack([taken, unmapped.where("email IS NULL").select("identity", "turn")])
-        .groupBy("identity").agg(F.min("turn").alias("founded"))
+        .groupBy("identity")
+        .agg(F.min("turn").alias("founded"))
     )
     placed = lookup(clients, foundings, "identity", spread="source_pk").withColumns({
         "matched_by": F.expr("""
@@ -77,7 +83,8 @@ def resolve_clients(shop: Shop) -> DataFrame:
         "email", "source_pk AS taker_pk", "target AS taker"
     )
     return lookup(placed, takers, "email", spread="source_pk").withColumns({
-        "target": F.coalesce("target", "taker"), "email": F.expr("IF(source_pk = taker_pk, email, NULL)")
+        "target": F.coalesce("target", "taker"),
+        "email": F.expr("IF(source_pk = taker_pk, email, NULL)"),
     })
 
 
@@ -96,14 +103,20 @@ class UserImport(Step):
     decisions_table = "imported_clients"
 
     def decide(self, shop: Shop) -> DataFrame:
-        clients = materialize(resolve_clients(shop).select(
-            "source_pk", "target", "matched_by", "turn", "telegram_id", "email", "username", "referrer_id",
-            "own_kopeks", "own_block", "created_at", "last_activity",
-        ))
+        clients = materialize(
+            resolve_clients(shop).select(
+                "source_pk", "target", "matched_by", "turn", "telegram_id", "email", "username", "referrer_id",
+                "own_kopeks", "own_block", "created_at", "last_activity",
+            )
+        )
         founders = shop.new_rows("app_users", clients.where("matched_by = 'new'").select("target", "turn"), ["turn"])
-        accounts = stack([founders.select("target", "id"), shop.users.selectExpr("string(id) AS target", "id", "status")])
+        accounts = stack([
+            founders.select("target", "id"),
+            shop.users.selectExpr("string(id) AS target", "id", "status"),
+        ])
         targets = (
-            clients.groupBy("target").agg(*named(balance_kopeks=F.max("own_kopeks"), blocked=F.bool_or("own_block")))
+            clients.groupBy("target")
+            .agg(*named(balance_kopeks=F.max("own_kopeks"), blocked=F.bool_or("own_block")))
             .join(accounts, "target")
             .selectExpr("target", "id AS user_id", "balance_kopeks", "blocked OR status <=> 'blocked' AS is_blocked")
         )

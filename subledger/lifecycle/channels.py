@@ -39,11 +39,15 @@ class ChannelCompliance(Step):
         channels = shop.catalog("channel").where("is_active")
         joined = (
             last_per_key(shop.table("channel_members"), ["user_id", "channel_id"], ["id"], ["is_member"])
-            .where("is_member").join(broadcast_if_small(channels), "channel_id")
-            .groupBy(F.col("user_id").alias("id")).agg(_channel_counts().alias("joined"))
+            .where("is_member")
+            .join(broadcast_if_small(channels), "channel_id")
+            .groupBy(F.col("user_id").alias("id"))
+            .agg(_channel_counts().alias("joined"))
         )
         users = shop.users.where("status = 'active' AND telegram_id IS NOT NULL").join(joined, "id", "left")
-        unended = shop.subscriptions.where((F.col("end_date") > shop.settings.as_of) & ~just_changed_by_panel(shop.settings))
+        unended = shop.subscriptions.where(
+            (F.col("end_date") > shop.settings.as_of) & ~just_changed_by_panel(shop.settings)
+        )
 
         def left(kind: str) -> Column:
             return F.col(f"required.{kind}") - or_else(f"joined.{kind}", 0)
@@ -54,12 +58,19 @@ class ChannelCompliance(Step):
             | (elapsed("last_webhook_update_at", "updated_at") <= WEBHOOK_WRITE_DELAY)
         )
         action = first_label({
-            "disable": (status == "active") & (F.when(F.col("is_trial"), left("for_trials")).otherwise(left("for_paid")) > 0),
-            "restore": (status == "disabled") & (F.col("required.all") > 0) & (left("all") == 0) & ~off_for_another_reason,
+            "disable": (
+                (status == "active") & (F.when(F.col("is_trial"), left("for_trials")).otherwise(left("for_paid")) > 0)
+            ),
+            "restore": (
+                (status == "disabled") & (F.col("required.all") > 0) & (left("all") == 0) & ~off_for_another_reason
+            ),
         })
         return (
-            owned_by(unended, users, "joined").withColumn("required", channels.agg(_channel_counts()).scalar())
-            .select(*named(subscription_id="id", user_id="user_id", action=action, channels_left=left("all").cast("int")))
+            owned_by(unended, users, "joined")
+            .withColumn("required", channels.agg(_channel_counts()).scalar())
+            .select(*named(
+                subscription_id="id", user_id="user_id", action=action, channels_left=left("all").cast("int")
+            ))
             .where("action IS NOT NULL")
         )
 

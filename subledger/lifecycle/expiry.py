@@ -48,11 +48,15 @@ class ExpirySweep(Step):
         statuses = expired.select("subscription_id", "status")
         return {
             "subscriptions": updated_subscriptions(shop.subscriptions, statuses, shop.settings),
-            "expiry_notices": Append(expired.select("subscription_id", "user_id", *named(expired_at=shop.settings.as_of))),
+            "expiry_notices": Append(
+                expired.select("subscription_id", "user_id", *named(expired_at=shop.settings.as_of))
+            ),
         }
 
 
-def expiry_sweep(spark: SparkSession, data_dir: str, *, days_ahead: int = 3, **options: Unpack[RunOptions]) -> DataFrame:
+def expiry_sweep(
+    spark: SparkSession, data_dir: str, *, days_ahead: int = 3, **options: Unpack[RunOptions]
+) -> DataFrame:
     """Expire the subscriptions that have ended, and list those about to end."""
     return ExpirySweep(days_ahead).run(spark, data_dir, **options)
 
@@ -68,22 +72,30 @@ class PackExpiry(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         expired = F.col("expires_at") <= shop.settings.as_of
-        packs = shop.table("traffic_packs").groupBy("subscription_id").agg(*named(
-            has_expired=F.bool_or(expired),
-            expired_gb=total("traffic_gb", expired),
-            next_reset_at=F.min(F.when(~expired, F.col("expires_at"))),
-        ))
+        packs = (
+            shop.table("traffic_packs")
+            .groupBy("subscription_id")
+            .agg(*named(
+                has_expired=F.bool_or(expired),
+                expired_gb=total("traffic_gb", expired),
+                next_reset_at=F.min(F.when(~expired, F.col("expires_at"))),
+            ))
+        )
         quotas = shop.subscriptions.selectExpr(
-            "id AS subscription_id", "tariff_id", "coalesce(purchased_traffic_gb, 0L) AS bought_gb",
+            "id AS subscription_id",
+            "tariff_id",
+            "coalesce(purchased_traffic_gb, 0L) AS bought_gb",
             "coalesce(traffic_limit_gb, 0L) - coalesce(purchased_traffic_gb, 0L) AS base_gb",
         )
         tariffs = shop.catalog("tariff").selectExpr("tariff_id", "traffic_limit_gb AS tariff_gb")
         return (
-            packs.where("has_expired").join(quotas, "subscription_id")
+            packs.where("has_expired")
+            .join(quotas, "subscription_id")
             .join(broadcast_if_small(tariffs), "tariff_id", "left")
             .withColumn("removed_gb", F.least("expired_gb", "bought_gb"))
             .selectExpr(
-                "subscription_id", "removed_gb", "bought_gb - removed_gb AS purchased_traffic_gb",
+                "subscription_id", "removed_gb",
+                "bought_gb - removed_gb AS purchased_traffic_gb",
                 "greatest(IF(base_gb < 0, tariff_gb, base_gb), 0) + bought_gb - removed_gb AS traffic_limit_gb",
                 "next_reset_at",
             )
@@ -126,7 +138,10 @@ class OfferCleanup(Step):
         cleared = decisions.where("action = 'clear_discount'").selectExpr(
             "record_id AS id", "0 AS promo_offer_discount_percent", "NULL AS promo_offer_discount_expires_at"
         )
-        return {"discount_offers": update(shop.table("discount_offers"), ended), "app_users": update(shop.users, cleared)}
+        return {
+            "discount_offers": update(shop.table("discount_offers"), ended),
+            "app_users": update(shop.users, cleared),
+        }
 
 
 @dataclass(frozen=True)

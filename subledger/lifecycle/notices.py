@@ -66,14 +66,21 @@ class ExpiryReminders(Step):
             "expiring": ~trial & ~F.col("is_daily") & wanted,
             f"trial_{self.trial_hours}h": trial & (F.col("user_status") == "active") & (end <= trial_horizon),
         })
-        known = with_daily_flags(owned_by(ending, users, "user_status", "notification_settings"), shop.catalog("tariff"))
+        known = with_daily_flags(
+            owned_by(ending, users, "user_status", "notification_settings"), shop.catalog("tariff")
+        )
         due = _with_preferences(known).select(*named(
             subscription_id="id", user_id="user_id", notification_type=kind, days_before=F.when(~trial, tightest)
         ))
         # Inside a struct, a null number of days equals another.
         notice = F.struct(*NOTICE_KEY, "days_before").alias("notice")
         sent = shop.table("sent_notifications").select(notice).distinct()
-        return due.where("notification_type IS NOT NULL").select("*", notice).join(sent, "notice", "anti").drop("notice")
+        return (
+            due.where("notification_type IS NOT NULL")
+            .select("*", notice)
+            .join(sent, "notice", "anti")
+            .drop("notice")
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         return {"sent_notifications": shop.inserted("sent_notifications", decisions, ["subscription_id"])}
@@ -103,26 +110,36 @@ class Winback(Step):
             for name, (since, until, percent) in WINBACK_WAVES.items()
         ))
         open_offers = (
-            shop.table("discount_offers").where("is_active AND claimed_at IS NULL")
-            .groupBy(NOTICE_KEY).agg(F.max("id").alias("offer_id"))
+            shop.table("discount_offers")
+            .where("is_active AND claimed_at IS NULL")
+            .groupBy(NOTICE_KEY)
+            .agg(F.max("id").alias("offer_id"))
         )
         is_offer = F.col("discount_percent").isNotNull()
         return (
-            with_daily_flags(owned_by(lapsed, shop.users), shop.catalog("tariff")).where("NOT is_daily")
-            .withColumn("wave", wave).where("wave IS NOT NULL").selectExpr("id AS subscription_id", "user_id", "wave.*")
+            with_daily_flags(owned_by(lapsed, shop.users), shop.catalog("tariff"))
+            .where("NOT is_daily")
+            .withColumn("wave", wave)
+            .where("wave IS NOT NULL")
+            .selectExpr("id AS subscription_id", "user_id", "wave.*")
             .join(shop.table("sent_notifications").select(NOTICE_KEY).distinct(), NOTICE_KEY, "anti")
             .join(open_offers, NOTICE_KEY, "left")
-            .select("subscription_id", "user_id", "notification_type", "discount_percent", *named(
-                offer_expires_at=F.when(is_offer, settings.ahead(hours=self.offer_hours)),
-                offer_action=F.when(is_offer, F.expr("IF(offer_id IS NULL, 'created', 'refreshed')")),
-                offer_id="offer_id",
-            ))
+            .select(
+                "subscription_id", "user_id", "notification_type", "discount_percent",
+                *named(
+                    offer_expires_at=F.when(is_offer, settings.ahead(hours=self.offer_hours)),
+                    offer_action=F.when(is_offer, F.expr("IF(offer_id IS NULL, 'created', 'refreshed')")),
+                    offer_id="offer_id",
+                ),
+            )
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         offers = shop.table("discount_offers")
         made = decisions.withColumnRenamed("offer_expires_at", "expires_at").withColumn("is_active", F.lit(True))
-        refreshed = made.where("offer_action = 'refreshed'").selectExpr("offer_id AS id", "discount_percent", "expires_at")
+        refreshed = made.where("offer_action = 'refreshed'").selectExpr(
+            "offer_id AS id", "discount_percent", "expires_at"
+        )
         created = shop.new_rows("discount_offers", made.where("offer_action = 'created'"), ["subscription_id"])
         return {
             "discount_offers": update(offers, refreshed).union(conform(created, offers.schema)),
@@ -156,7 +173,10 @@ class UsageWarnings(Step):
         low_balance = F.when(
             F.col("balance_low_enabled") & renews_soon & (balance < balance_limit),
             F.struct(*named(
-                warning=F.lit("low_balance"), subject_id="user_id", observed=balance.cast("double"), threshold=balance_limit
+                warning=F.lit("low_balance"),
+                subject_id="user_id",
+                observed=balance.cast("double"),
+                threshold=balance_limit,
             )),
         )
         warnings = _with_preferences(running).select("user_id", F.inline(F.array_compact(F.array(quota, low_balance))))

@@ -17,9 +17,11 @@ SELECT s.id AS subscription_id, s.user_id, wave AS notification_type, discount A
     if(discount > 0, now + INTERVAL 24 HOUR, NULL) AS offer_expires_at,
     CASE WHEN discount IS NULL THEN NULL
         WHEN EXISTS (FROM discount_offers o
-            WHERE o.subscription_id = s.id AND o.notification_type = wave AND is_active AND claimed_at IS NULL) THEN 'refreshed'
+            WHERE o.subscription_id = s.id AND o.notification_type = wave AND is_active AND claimed_at IS NULL)
+                THEN 'refreshed'
         ELSE 'created' END AS offer_action
 FROM clock, waves, subscriptions s
-WHERE NOT is_trial AND NOT coalesce(s.tariff_id IN (FROM daily_tariffs), false) AND s.user_id IN (SELECT id FROM app_users)
+WHERE NOT is_trial AND NOT coalesce(s.tariff_id IN (FROM daily_tariffs), false)
+    AND s.user_id IN (SELECT id FROM app_users)
     AND now >= end_date + to_days(first_day) AND now < end_date + to_days(day_after)
     AND NOT EXISTS (FROM sent_notifications n WHERE n.subscription_id = s.id AND n.notification_type = wave)

@@ -51,7 +51,8 @@ def read_dump(spark: SparkSession, dump_dir: str, name: str) -> DataFrame:
     """A table from a finished dump, with its declared types again."""
     nested = {
         field.name: F.from_json(field.name, field.dataType, JSON_OPTIONS)
-        for field in table_schema(name) if isinstance(field.dataType, _NESTED)
+        for field in table_schema(name)
+        if isinstance(field.dataType, _NESTED)
     }
     return Shop.open(spark, dump_dir).table(f"{name}_json").withColumns(nested)
 
@@ -64,15 +65,25 @@ def backup_export(spark: SparkSession, data_dir: str, *, output_dir: str | None
     shop = Shop.open(spark, data_dir)
 
     def write(writer: SnapshotWriter) -> None:
-        writer.write_all({f"{name}_json": Export(_flattened(shop.table(name)), "json", JSON_OPTIONS) for name in DUMPED_TABLES})
-        writer.write("dump_manifest", stack(
-            writer.read(f"{name}_json").agg(*named(
-                table_name=F.lit(name), row_count=F.count("*"), min_id=F.min("id"), max_id=F.max("id"),
-                amount_total=total(amount or 0),
-            ))
-            for name, amount in DUMPED_TABLES.items()
-        ))
-        expected = stack(shop.table(name).agg(*named(table_name=F.lit(name), row_count=F.count("*"))) for name in DUMPED_TABLES)
+        writer.write_all({
+            f"{name}_json": Export(_flattened(shop.table(name)), "json", JSON_OPTIONS) for name in DUMPED_TABLES
+        })
+        writer.write(
+            "dump_manifest",
+            stack(
+                writer.read(f"{name}_json").agg(*named(
+                    table_name=F.lit(name),
+                    row_count=F.count("*"),
+                    min_id=F.min("id"),
+                    max_id=F.max("id"),
+                    amount_total=total(amount or 0),
+                ))
+                for name, amount in DUMPED_TABLES.items()
+            ),
+        )
+        expected = stack(
+            shop.table(name).agg(*named(table_name=F.lit(name), row_count=F.count("*"))) for name in DUMPED_TABLES
+        )
         if short := expected.join(writer.read("dump_manifest"), expected.columns, "anti").collect():
             raise OSError(f"The dump is incomplete; expected {short}")
 

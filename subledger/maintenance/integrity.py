@@ -48,8 +48,14 @@ class OrphanRepair(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         links = [
-            shop.table(name).where(F.col(column).isNotNull()).select(*named(
-                table_name=F.lit(name), column_name=F.lit(column), missing_user_id=column, action=F.lit(action), row_count=1
+            shop.table(name)
+            .where(F.col(column).isNotNull())
+            .select(*named(
+                table_name=F.lit(name),
+                column_name=F.lit(column),
+                missing_user_id=column,
+                action=F.lit(action),
+                row_count=1,
             ))
             for name, column, action in USER_LINKS
         ]
@@ -77,14 +83,21 @@ class Erasure(Step):
         subscribed = shop.subscriptions.where(F.col("end_date") >= cutoff).selectExpr("user_id AS id").distinct()
         idle = shop.users.where((F.col("status") == "active") & (F.col("last_activity") < cutoff))
         erased = materialize(idle.select("id").join(subscribed, "id", "anti"))
-        counts = added_up([
-            shop.subscriptions.selectExpr("user_id", "1 AS subscriptions_removed"),
-            shop.ledger.selectExpr("user_id", "1 AS ledger_removed"),
-            shop.callbacks.selectExpr("user_id", "1 AS callbacks_removed"),
-            shop.registrations.selectExpr("user_id", "1 AS registrations_removed"),
-            shop.earnings.selectExpr("explode(array_distinct(array(user_id, referral_id))) AS user_id", "1 AS earnings_removed"),
-            shop.users.join(erased, "id", "anti").selectExpr("referred_by_id AS user_id", "1 AS referrals_unlinked"),
-        ], "user_id")
+        counts = added_up(
+            [
+                shop.subscriptions.selectExpr("user_id", "1 AS subscriptions_removed"),
+                shop.ledger.selectExpr("user_id", "1 AS ledger_removed"),
+                shop.callbacks.selectExpr("user_id", "1 AS callbacks_removed"),
+                shop.registrations.selectExpr("user_id", "1 AS registrations_removed"),
+                shop.earnings.selectExpr(
+                    "explode(array_distinct(array(user_id, referral_id))) AS user_id", "1 AS earnings_removed"
+                ),
+                shop.users.join(erased, "id", "anti").selectExpr(
+                    "referred_by_id AS user_id", "1 AS referrals_unlinked"
+                ),
+            ],
+            "user_id",
+        )
         return erased.selectExpr("id AS user_id").join(counts, "user_id", "left").fillna(0)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:

@@ -52,17 +52,20 @@ def _rekeyed(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
 def _merged_accounts(members: DataFrame) -> DataFrame:
     """One row per keeper. Balances add up, debts too; the keeper's email stays, or the first placeholder's fills in."""
     standing = at_least(F.array_position(F.lit(PARTNER_STATUSES), F.col("partner_status")), 1).cast("int")
-    return members.groupBy(F.col("keeper_id").alias("user_id")).agg(*named(
-        merged_accounts=F.count("*") - 1,
-        balance_kopeks=total("balance_kopeks"),
-        has_had_paid_subscription=F.bool_or("has_had_paid_subscription"),
-        has_made_first_topup=F.bool_or("has_made_first_topup"),
-        partner_status=F.element_at(F.lit(PARTNER_STATUSES), F.max(standing)),
-        contact=F.expr(
-            "min_by(struct(email, email_verified), IF(email IS NULL, NULL, struct(member_id != keeper_id, member_id)))"
-        ),
-        **{figure: total(figure) for figure in HISTORY_FIGURES},
-    )).select("*", "contact.*")
+    keeper_first = F.expr("IF(email IS NULL, NULL, struct(member_id != keeper_id, member_id))")
+    return (
+        members.groupBy(F.col("keeper_id").alias("user_id"))
+        .agg(*named(
+            merged_accounts=F.count("*") - 1,
+            balance_kopeks=total("balance_kopeks"),
+            has_had_paid_subscription=F.bool_or("has_had_paid_subscription"),
+            has_made_first_topup=F.bool_or("has_made_first_topup"),
+            partner_status=F.element_at(F.lit(PARTNER_STATUSES), F.max(standing)),
+            contact=F.min_by(F.struct("email", "email_verified"), keeper_first),
+            **{figure: total(figure) for figure in HISTORY_FIGURES},
+        ))
+        .select("*", "contact.*")
+    )
 
 
 @dataclass(frozen=True)
@@ -78,14 +81,23 @@ class AccountMerge(Step):
         groups = materialize(merge_groups(shop.users))
         invited = _with_keeper(shop.users.where("referred_by_id IS NOT NULL"), groups, "referred_by_id", "id")
         earnings = _with_keeper(shop.earnings, groups, "user_id", "referral_id")
-        history = added_up([
-            shop.subscriptions.selectExpr("user_id", "1 AS subscription_count"),
-            shop.ledger.selectExpr("user_id", "1 AS ledger_count"),
-            invited.where("NOT referred_by_id_keeper <=> id_keeper").selectExpr("referred_by_id AS user_id", "1 AS referral_count"),
-            earnings.where("NOT user_id_keeper <=> referral_id_keeper").selectExpr("user_id", "amount_kopeks AS earned_kopeks"),
-        ], "user_id")
+        history = added_up(
+            [
+                shop.subscriptions.selectExpr("user_id", "1 AS subscription_count"),
+                shop.ledger.selectExpr("user_id", "1 AS ledger_count"),
+                invited.where("NOT referred_by_id_keeper <=> id_keeper").selectExpr(
+                    "referred_by_id AS user_id", "1 AS referral_count"
+                ),
+                earnings.where("NOT user_id_keeper <=> referral_id_keeper").selectExpr(
+                    "user_id", "amount_kopeks AS earned_kopeks"
+                ),
+            ],
+            "user_id",
+        )
         profiles = shop.users.selectExpr("id AS member_id", "has_made_first_topup", "email_verified", *MERGED_FIELDS)
-        return groups.join(profiles, "member_id").join(history.withColumnRenamed("user_id", "member_id"), "member_id", "left")
+        return groups.join(profiles, "member_id").join(
+            history.withColumnRenamed("user_id", "member_id"), "member_id", "left"
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         groups = decisions.select("member_id", "keeper_id")
@@ -102,14 +114,18 @@ class AccountMerge(Step):
                 "(user_id_keeper = referral_id_keeper) IS NOT TRUE"
             ),
             "campaign_registrations": registrations.where(~in_group).unionByName(
-                first_per_key(registrations.where(in_group), ["campaign_id", "user_id"], [nulls_last("created_at"), "id"])
+                first_per_key(
+                    registrations.where(in_group), ["campaign_id", "user_id"], [nulls_last("created_at"), "id"]
+                )
             ),
         }
         return {name: rows.select(shop.table(name).columns) for name, rows in tables.items()}
 
     @staticmethod
     def _users(users: DataFrame, members: DataFrame) -> DataFrame:
-        keepers = _merged_accounts(members).selectExpr("user_id AS id", "has_made_first_topup", "email_verified", *MERGED_FIELDS)
+        keepers = _merged_accounts(members).selectExpr(
+            "user_id AS id", "has_made_first_topup", "email_verified", *MERGED_FIELDS
+        )
         tombstones = members.where("member_id != keeper_id").selectExpr(
             "member_id AS id", "'deleted' AS status", "0 AS balance_kopeks", "NULL AS email", "false AS email_verified"
         )

@@ -39,7 +39,9 @@ def normalised(ledger: DataFrame) -> DataFrame:
 
 def _reclassified(ledger: DataFrame) -> DataFrame:
     """Deposits without a method become referral rewards if worded so, else manual unless the system made them."""
-    reward = is_true(F.expr("entry_type = 'deposit' AND payment_method IS NULL") & mentions("description", REFERRAL_WORDS))
+    reward = is_true(
+        F.expr("entry_type = 'deposit' AND payment_method IS NULL") & mentions("description", REFERRAL_WORDS)
+    )
     manual = is_deposit() & ~reward & ~is_true(starts_with_any("description", SYSTEM_DEPOSIT_PREFIXES))
     return ledger.withColumns({
         "entry_type": first_label({"referral_reward": reward}, F.col("entry_type")),
@@ -51,8 +53,11 @@ def _with_unique_external_ids(ledger: DataFrame) -> DataFrame:
     """The first booking of a gateway payment keeps its id; later ones get ``_dup_`` and their own id appended."""
     keyed = ledger.withColumn("payment", F.expr("IF(external_id IS NULL, NULL, struct(payment_method, external_id))"))
     repeated = (
-        keyed.where("external_id IS NOT NULL").groupBy("payment")
-        .agg(*named(first_id=F.min("id"), bookings=F.count("*"))).where("bookings > 1").drop("bookings")
+        keyed.where("external_id IS NOT NULL")
+        .groupBy("payment")
+        .agg(*named(first_id=F.min("id"), bookings=F.count("*")))
+        .where("bookings > 1")
+        .drop("bookings")
     )
     return (
         lookup(keyed, repeated, "payment", spread="id")
@@ -68,7 +73,9 @@ class LedgerCleanup(Step):
     decisions_table = "cleaned_ledger"
 
     def decide(self, shop: Shop) -> DataFrame:
-        cleaned = _with_unique_external_ids(normalised(_reclassified(shop.ledger.withColumn("was", F.struct(CLEANED_COLUMNS)))))
+        cleaned = _with_unique_external_ids(
+            normalised(_reclassified(shop.ledger.withColumn("was", F.struct(CLEANED_COLUMNS))))
+        )
         return cleaned.withColumn("changed", F.struct(CLEANED_COLUMNS) != F.col("was")).drop("was")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
@@ -84,8 +91,11 @@ def with_surplus_flag(subscriptions: DataFrame, merit: Order) -> DataFrame:
     """Add ``is_surplus``: the user holds this tariff on another subscription that is greater by ``merit``."""
     key = ["user_id", "tariff_id"]
     contested = (
-        subscriptions.where(holds_tariff()).groupBy(key)
-        .agg(*named(kept_id=F.max_by("id", F.struct(*merit)), holders=F.count("*"))).where("holders > 1").drop("holders")
+        subscriptions.where(holds_tariff())
+        .groupBy(key)
+        .agg(*named(kept_id=F.max_by("id", F.struct(*merit)), holders=F.count("*")))
+        .where("holders > 1")
+        .drop("holders")
     )
     flagged = lookup(subscriptions, contested, key, spread="id")
     return flagged.select(*subscriptions.columns, is_true(holds_tariff() & F.expr("id != kept_id")).alias("is_surplus"))
@@ -104,11 +114,14 @@ class SubscriptionRepair(Step):
     def decide(self, shop: Shop) -> DataFrame:
         settings, status = shop.settings, F.col("status")
         overdue = is_true(
-            (status == "active") & (F.col("end_date") <= settings.ago(minutes=self.overdue_minutes))
-            & ~just_changed_by_panel(settings) & ~F.col("billed_daily")
+            (status == "active")
+            & (F.col("end_date") <= settings.ago(minutes=self.overdue_minutes))
+            & ~just_changed_by_panel(settings)
+            & ~F.col("billed_daily")
         )
         timely = with_daily_flags(shop.subscriptions, shop.catalog("tariff")).withColumns({
-            "is_overdue": overdue, "status": first_label({"expired": overdue}, status)
+            "is_overdue": overdue,
+            "status": first_label({"expired": overdue}, status),
         })
         # Each issue with its test, the column that it spoils and the value that mends it.
         mends = {

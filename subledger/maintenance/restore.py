@@ -42,16 +42,20 @@ def _judged_records(backup_rows: DataFrame, users: DataFrame, settings: Settings
     owned = backup_rows.where("table_name = 'users' AND user_id IS NOT NULL")
     records = (
         last_per_key(owned, ["user_id"], ["row_id"], ["row_id", "row_json"])
-        .withColumn("fields", text_map("row_json")).withColumn("chat", _coerced("telegram_id", settings))
+        .withColumn("fields", text_map("row_json"))
+        .withColumn("chat", _coerced("telegram_id", settings))
     )
     holders = users.groupBy(F.col("telegram_id").alias("chat")).agg(*named(first_id=F.min("id"), last_id=F.max("id")))
-    screened = materialize(lookup(records, holders, "chat", spread="row_id").select(
-        "user_id", "row_id", "fields", "chat",
-        first_label({
-            "invalid_json": F.col("fields").isNull(),
-            "chat_id_taken": F.expr("first_id != user_id OR last_id != user_id"),
-        }).alias("rejection"),
-    ))
+    screened = materialize(
+        lookup(records, holders, "chat", spread="row_id").select(
+            "user_id", "row_id", "fields", "chat",
+            first_label({
+                "invalid_json": F.col("fields").isNull(),
+                "chat_id_taken": F.expr("first_id != user_id OR last_id != user_id"),
+            })
+            .alias("rejection"),
+        )
+    )
     firsts = screened.where("rejection IS NULL").groupBy("chat").agg(F.min("row_id").alias("first_row_id"))
     return lookup(screened, firsts, "chat", spread="row_id").selectExpr(
         "user_id", "row_id", "fields",
@@ -73,16 +77,17 @@ class Restore(Step):
             return accepted & F.map_contains_key("fields", field)
 
         merged = (
-            shop.users.selectExpr("id AS user_id", "true AS existed", *RESTORED_FIELDS).join(records, "user_id", "full")
+            shop.users.selectExpr("id AS user_id", "true AS existed", *RESTORED_FIELDS)
+            .join(records, "user_id", "full")
             .withColumns({
                 field: F.when(supplies(field), _coerced(field, shop.settings)).otherwise(F.col(field))
                 for field in RESTORED_FIELDS
             })
         )
         everyone = shop.users.select("id").union(records.where(accepted).select("user_id"))
-        action = first_label({
-            "untouched": F.col("row_id").isNull(), "rejected": ~accepted, "updated": F.col("existed"),
-        }, "inserted")
+        action = first_label(
+            {"untouched": F.col("row_id").isNull(), "rejected": ~accepted, "updated": F.col("existed")}, "inserted"
+        )
         dangling = supplies("referred_by_id") & F.col("inviter_exists").isNull()
         inviters = flagged_keys(everyone, "inviter_exists", F.col("id").alias("referred_by_id"))
         return (

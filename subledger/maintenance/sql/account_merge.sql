@@ -7,7 +7,8 @@ WITH present AS (
 ), members AS (
     FROM pairs UNION SELECT keeper, keeper FROM pairs
 ), merged AS (
-    SELECT keeper AS user_id, count(*) - 1 AS merged_accounts, coalesce(sum(balance_kopeks), 0)::BIGINT AS balance_kopeks,
+    SELECT keeper AS user_id, count(*) - 1 AS merged_accounts,
+        coalesce(sum(balance_kopeks), 0)::BIGINT AS balance_kopeks,
         bool_or(has_had_paid_subscription) AS has_had_paid_subscription,
         coalesce(arg_max(partner_status, list_position(['rejected', 'pending', 'approved'], partner_status)), 'none')
             AS partner_status,
@@ -15,7 +16,8 @@ WITH present AS (
     FROM members JOIN app_users ON id = member GROUP BY keeper
 )
 SELECT *,
-    (SELECT count(*) FROM members JOIN subscriptions t ON t.user_id = member WHERE keeper = g.user_id) AS subscription_count,
+    (SELECT count(*) FROM members JOIN subscriptions t ON t.user_id = member WHERE keeper = g.user_id)
+        AS subscription_count,
     (SELECT count(*) FROM members JOIN ledger_entries t ON t.user_id = member WHERE keeper = g.user_id) AS ledger_count,
     (SELECT count(*) FROM members m JOIN app_users t ON t.referred_by_id = m.member
         ANTI JOIN members inside ON inside.keeper = m.keeper AND inside.member = t.id

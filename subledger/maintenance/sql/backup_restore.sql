@@ -15,11 +15,13 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), records AS (
     SELECT id FROM app_users UNION SELECT user_id FROM accepted
 )
 SELECT coalesce(u.id, r.user_id) AS user_id,
-    CASE WHEN r.user_id IS NULL THEN 'untouched' WHEN a.user_id IS NULL THEN 'rejected' WHEN u.id IS NULL THEN 'inserted'
+    CASE WHEN r.user_id IS NULL THEN 'untouched' WHEN a.user_id IS NULL THEN 'rejected'
+        WHEN u.id IS NULL THEN 'inserted'
         ELSE 'updated' END AS action,
     if(json_exists(a.j, 'telegram_id'), a.chat, u.telegram_id) AS telegram_id,
     if(json_exists(a.j, 'balance_kopeks'), a.balance, u.balance_kopeks) AS balance_kopeks,
     if(json_exists(a.j, 'email_verified'), a.verified, u.email_verified) AS email_verified,
-    if(json_exists(a.j, 'referred_by_id'), (SELECT id FROM everyone WHERE id = a.inviter), u.referred_by_id) AS referred_by_id,
+    if(json_exists(a.j, 'referred_by_id'), (SELECT id FROM everyone WHERE id = a.inviter), u.referred_by_id)
+        AS referred_by_id,
     if(json_exists(a.j, 'created_at'), a.created, u.created_at) AS created_at
 FROM app_users u FULL JOIN records r ON r.user_id = u.id LEFT JOIN accepted a ON a.user_id = r.user_id

@@ -9,6 +9,7 @@ SELECT e.id AS user_id,
     (SELECT count(*) FROM payment_callbacks t WHERE t.user_id = e.id) AS callbacks_removed,
     (SELECT count(*) FROM campaign_registrations t WHERE t.user_id = e.id) AS registrations_removed,
     (SELECT count(*) FROM referral_earnings t WHERE t.user_id = e.id)
-        + (SELECT count(*) FROM referral_earnings t WHERE t.referral_id = e.id AND t.referral_id != t.user_id) AS earnings_removed,
+        + (SELECT count(*) FROM referral_earnings t WHERE t.referral_id = e.id AND t.referral_id != t.user_id)
+            AS earnings_removed,
     (SELECT count(*) FROM app_users t WHERE t.referred_by_id = e.id AND t.id NOT IN (FROM erased)) AS referrals_unlinked
 FROM erased e

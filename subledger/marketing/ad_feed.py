@@ -44,12 +44,17 @@ class ConversionFeed(Step):
         exported = shop.table_or_empty("exported_conversions", "event_name string, source_id bigint")
         return (
             lookup(events, tracked, "user_id", spread="id", how="inner")
-            .selectExpr("event_name", "id AS source_id", "user_id", "client_id", "created_at AS occurred_at", "amount_kopeks")
+            .selectExpr(
+                "event_name", "id AS source_id", "user_id", "client_id", "created_at AS occurred_at", "amount_kopeks"
+            )
             .join(exported, EVENT_KEY, "anti")
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return {"ad_conversion_upload": csv_export(decisions), "exported_conversions": Append(decisions.select(EVENT_KEY))}
+        return {
+            "ad_conversion_upload": csv_export(decisions),
+            "exported_conversions": Append(decisions.select(EVENT_KEY)),
+        }
 
 
 def ad_conversion_feed(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

@@ -39,18 +39,23 @@ class Attribution(Step):
             bonus_kopeks=total("balance_bonus_kopeks"),
         ))
         unattributed = (
-            shop.earnings.where("campaign_id IS NULL").groupBy(F.col("referral_id").alias("user_id"))
+            shop.earnings.where("campaign_id IS NULL")
+            .groupBy(F.col("referral_id").alias("user_id"))
             .agg(*named(earnings=F.count("*"), kopeks=F.sum("amount_kopeks")))
         )
         return (
             touches.join(shop.users.selectExpr("id AS user_id", "has_had_paid_subscription"), "user_id")
             .join(live_users(shop.subscriptions, shop.settings), "user_id", "left")
             .join(unattributed, "user_id", "left")
-            .select(*touches.columns, "has_had_paid_subscription", *named(
-                is_live=is_true("is_live"),
-                backfilled_earnings=or_else("earnings", 0),
-                backfilled_kopeks=or_else("kopeks", 0),
-            ))
+            .select(
+                *touches.columns,
+                "has_had_paid_subscription",
+                *named(
+                    is_live=is_true("is_live"),
+                    backfilled_earnings=or_else("earnings", 0),
+                    backfilled_kopeks=or_else("kopeks", 0),
+                ),
+            )
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:

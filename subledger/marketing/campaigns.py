@@ -44,29 +44,47 @@ def rank_campaigns(shop: Shop) -> DataFrame:
     Payers are the larger of two incomplete counts: by payment or conversion record, and by the user's flag.
     """
     revenue = _is_revenue(shop.settings)
-    history = added_up([
-        shop.ledger.where(revenue | is_purchase()).select("user_id", *named(
-            revenue_kopeks=F.when(revenue, F.col("amount_kopeks")), payments=one_if(is_purchase())
-        )),
-        shop.table("conversions").selectExpr("user_id", "1 AS payments"),
-        shop.subscriptions.where("is_trial").selectExpr("user_id", "1 AS trials"),
-        shop.users.where("has_had_paid_subscription").selectExpr("id AS user_id", "1 AS flagged_payers"),
-    ], "user_id")
+    history = added_up(
+        [
+            shop.ledger.where(revenue | is_purchase()).select(
+                "user_id",
+                *named(revenue_kopeks=F.when(revenue, F.col("amount_kopeks")), payments=one_if(is_purchase())),
+            ),
+            shop.table("conversions").selectExpr("user_id", "1 AS payments"),
+            shop.subscriptions.where("is_trial").selectExpr("user_id", "1 AS trials"),
+            shop.users.where("has_had_paid_subscription").selectExpr("id AS user_id", "1 AS flagged_payers"),
+        ],
+        "user_id",
+    )
     members = registrants(shop.registrations)
-    figures = added_up([
-        shop.registrations.selectExpr("campaign_id", "1 AS registrations", "balance_bonus_kopeks AS bonus_kopeks"),
-        members.join(history, "user_id").selectExpr(
-            "campaign_id", "revenue_kopeks", "flagged_payers",
-            "int(payments > 0) AS seen_payers", "int(trials > 0) AS trial_users",
-        ),
-        _reach(members, shop.users).selectExpr("campaign_id", "1 AS network_users"),
-    ], "campaign_id")
+    figures = added_up(
+        [
+            shop.registrations.selectExpr("campaign_id", "1 AS registrations", "balance_bonus_kopeks AS bonus_kopeks"),
+            members.join(history, "user_id").selectExpr(
+                "campaign_id", "revenue_kopeks", "flagged_payers",
+                "int(payments > 0) AS seen_payers",
+                "int(trials > 0) AS trial_users",
+            ),
+            _reach(members, shop.users).selectExpr("campaign_id", "1 AS network_users"),
+        ],
+        "campaign_id",
+    )
     payers = F.greatest("seen_payers", "flagged_payers")
     place = F.row_number().over(Window.orderBy(F.desc("revenue_kopeks"), "campaign_id"))
-    return shop.catalog("campaign").select("campaign_id").join(figures, "campaign_id", "left").fillna(0).select(
-        "campaign_id", place.alias("place"), "registrations", "bonus_kopeks", "trial_users", payers.alias("payers"),
-        "network_users", "revenue_kopeks", percent(payers, "registrations", 1).alias("conversion_percent"),
-        F.expr("revenue_kopeks div greatest(registrations, 1) AS arpu_kopeks"),
+    return (
+        shop.catalog("campaign")
+        .select("campaign_id")
+        .join(figures, "campaign_id", "left")
+        .fillna(0)
+        .select(
+            "campaign_id",
+            place.alias("place"),
+            "registrations", "bonus_kopeks", "trial_users",
+            payers.alias("payers"),
+            "network_users", "revenue_kopeks",
+            percent(payers, "registrations", 1).alias("conversion_percent"),
+            F.expr("revenue_kopeks div greatest(registrations, 1) AS arpu_kopeks"),
+        )
     )
 
 
@@ -86,18 +104,28 @@ class CampaignSeries(Step):
     def decide(self, shop: Shop) -> DataFrame:
         charted, revenue = in_chart("created_at", self.days, shop.settings), _is_revenue(shop.settings)
         date = utc_date("created_at").alias("series_date")
-        money = shop.ledger.where(charted & (revenue | is_purchase())).select("user_id", date, *named(
-            revenue_kopeks=F.when(revenue, F.col("amount_kopeks")), spend_kopeks=F.when(is_purchase(), magnitude())
-        ))
-        figures = added_up([
-            shop.registrations.where(charted).select("campaign_id", date, F.lit(1).alias("registrations")),
-            added_up([money], "user_id", "series_date").join(registrants(shop.registrations), "user_id").drop("user_id"),
-        ], "campaign_id", "series_date")
+        money = shop.ledger.where(charted & (revenue | is_purchase())).select(
+            "user_id", date,
+            *named(
+                revenue_kopeks=F.when(revenue, F.col("amount_kopeks")), spend_kopeks=F.when(is_purchase(), magnitude())
+            ),
+        )
+        figures = added_up(
+            [
+                shop.registrations.where(charted).select("campaign_id", date, F.lit(1).alias("registrations")),
+                added_up([money], "user_id", "series_date")
+                .join(registrants(shop.registrations), "user_id")
+                .drop("user_id"),
+            ],
+            "campaign_id", "series_date",
+        )
         campaigns = shop.catalog("campaign").select("campaign_id")
         return zero_filled(figures, ["campaign_id"], "series_date", chart_dates(self.days, shop.settings), campaigns)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        deposits = shop.ledger.where(_is_revenue(shop.settings)).selectExpr("user_id", "amount_kopeks AS revenue_kopeks")
+        deposits = shop.ledger.where(_is_revenue(shop.settings)).selectExpr(
+            "user_id", "amount_kopeks AS revenue_kopeks"
+        )
         depositors = (
             registrants(shop.registrations)
             .join(broadcast_if_small(shop.catalog("campaign")), "campaign_id", "semi")
@@ -116,10 +144,13 @@ def campaign_revenue_series(
 
 def summarise_campaign_networks(shop: Shop, top_inviters: int) -> DataFrame:
     """Per campaign: its registrants, whom they invited, what they spent, and those who invited the most."""
-    per_user = added_up([
-        shop.users.selectExpr("referred_by_id AS user_id", "1 AS invited"),
-        shop.ledger.where(is_purchase()).select("user_id", magnitude().alias("spend_kopeks")),
-    ], "user_id")
+    per_user = added_up(
+        [
+            shop.users.selectExpr("referred_by_id AS user_id", "1 AS invited"),
+            shop.ledger.where(is_purchase()).select("user_id", magnitude().alias("spend_kopeks")),
+        ],
+        "user_id",
+    )
     members = materialize(registrants(shop.registrations).join(per_user, "user_id", "left"))
     figures = members.groupBy("campaign_id").agg(*named(
         direct_users=F.count("*"),
@@ -129,16 +160,23 @@ def summarise_campaign_networks(shop: Shop, top_inviters: int) -> DataFrame:
     ))
     leaders = (
         top_per_key(members.where("invited > 0"), ["campaign_id"], [F.desc("invited"), "user_id"], top_inviters)
-        .groupBy("campaign_id").agg(F.expr("sort_array(collect_list(struct(place, user_id))).user_id AS leaders"))
+        .groupBy("campaign_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, user_id))).user_id AS leaders"))
     )
     return (
-        shop.catalog("campaign").select("campaign_id")
-        .join(figures, "campaign_id", "left").join(leaders, "campaign_id", "left").fillna(0)
-        .select(*figures.columns, *named(
-            payer_percent=percent("payers", "direct_users", 2),
-            mean_spend_kopeks=floored_mean("spend_kopeks", "payers"),
-            top_inviter_ids=or_else("leaders", F.array()),
-        ))
+        shop.catalog("campaign")
+        .select("campaign_id")
+        .join(figures, "campaign_id", "left")
+        .join(leaders, "campaign_id", "left")
+        .fillna(0)
+        .select(
+            *figures.columns,
+            *named(
+                payer_percent=percent("payers", "direct_users", 2),
+                mean_spend_kopeks=floored_mean("spend_kopeks", "payers"),
+                top_inviter_ids=or_else("leaders", F.array()),
+            ),
+        )
     )
 
 
@@ -153,8 +191,10 @@ def describe_registrations(shop: Shop) -> DataFrame:
         live_users(shop.subscriptions, shop.settings), "user_id", "left"
     )
     return lookup(shop.registrations, users, "user_id", spread="id", how="inner").selectExpr(
-        "id AS registration_id", "campaign_id", "user_id", "bonus_type", "balance_bonus_kopeks", "created_at",
-        "balance_kopeks", "has_had_paid_subscription", "is_live IS TRUE AS is_live",
+        "id AS registration_id",
+        "campaign_id", "user_id", "bonus_type", "balance_bonus_kopeks", "created_at", "balance_kopeks",
+        "has_had_paid_subscription",
+        "is_live IS TRUE AS is_live",
     )
 
 

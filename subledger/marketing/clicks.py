@@ -20,7 +20,8 @@ def _recent_clicks(shop: Shop, days: int) -> DataFrame:
 def clicks_by_slot(clicks: DataFrame) -> DataFrame:
     """Each button's clicks in all 24 UTC hours and on all 7 weekdays, Monday being 0."""
     cells = (
-        clicks.groupBy("button_id", *named(hour=utc_hour("ts"), weekday=F.weekday(utc_date("ts")))).count()
+        clicks.groupBy("button_id", *named(hour=utc_hour("ts"), weekday=F.weekday(utc_date("ts"))))
+        .count()
         .unpivot(["button_id", "count"], ["hour", "weekday"], "grain", "slot")
         .groupBy("button_id", F.struct("grain", "slot").alias("cell"))
         .agg(F.sum("count").alias("click_count"))
@@ -41,8 +42,10 @@ def rank_clickers(clicks: DataFrame, count: int, sequence_length: int) -> DataFr
     clicks = clicks.where("user_id IS NOT NULL")
     busiest_first = [F.desc("click_count"), "user_id"]
     leaders = (
-        clicks.groupBy("user_id").agg(*named(click_count=F.count("*"), last_click_at=F.max("ts")))
-        .orderBy(*busiest_first).limit(count)
+        clicks.groupBy("user_id")
+        .agg(*named(click_count=F.count("*"), last_click_at=F.max("ts")))
+        .orderBy(*busiest_first)
+        .limit(count)
         .withColumn("standing", F.row_number().over(Window.orderBy(*busiest_first)))
     )
     newest_first = [F.desc("ts"), F.desc("event_id"), "button_id"]

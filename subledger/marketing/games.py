@@ -41,11 +41,14 @@ def audit_wheel(spins: DataFrame, prizes: DataFrame, target_payout_kopeks: float
     ))
     figures = results.columns[1:]
     observed = prizes.join(results, "prize_id", "left").fillna(0, figures)
-    return _with_expected_shares(observed, target_payout_kopeks).select("prize_id", *figures, *named(
-        observed_share=ratio("spins", _over_all_prizes("spins")),
-        expected_share="expected_share",
-        return_percent=percent(_over_all_prizes("payout_kopeks"), _over_all_prizes("takings_kopeks")),
-    ))
+    return _with_expected_shares(observed, target_payout_kopeks).select(
+        "prize_id", *figures,
+        *named(
+            observed_share=ratio("spins", _over_all_prizes("spins")),
+            expected_share="expected_share",
+            return_percent=percent(_over_all_prizes("payout_kopeks"), _over_all_prizes("takings_kopeks")),
+        ),
+    )
 
 
 def wheel_odds_audit(
@@ -59,7 +62,8 @@ def wheel_odds_audit(
 def summarise_spins(spins: DataFrame) -> DataFrame:
     """Spins, takings, payouts and the return to players per way of paying, and over ``all`` of them."""
     return (
-        spins.fillna("(none)", ["payment_type"]).rollup("payment_type")
+        spins.fillna("(none)", ["payment_type"])
+        .rollup("payment_type")
         .agg(*named(
             spins=F.count("*"), takings_kopeks=total("payment_value_kopeks"), payout_kopeks=total("prize_value_kopeks")
         ))
@@ -83,15 +87,21 @@ def wheel_top_wins(spark: SparkSession, data_dir: str, *, count: int = 10) -> Da
 def tally_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
     """Votes for every option of every poll, with the poll's own figures repeated on each of its rows."""
     # A response counts once under each option that it names, and once under null, which stands for the poll.
-    ballots = responses.select("poll_id", *named(
-        option_id=F.expr("explode(array_union(array(bigint(NULL)), coalesce(option_ids, array())))"),
-        votes=1,
-        completed=one_if(F.col("completed_at").isNotNull()),
-        rewarded=one_if("reward_given"),
-    ))
-    offered = polls.selectExpr(
-        "poll_id", "reward_kopeks", "explode(array_union(array(bigint(NULL)), option_ids)) AS option_id"
-    ).alias("offered")
+    ballots = responses.select(
+        "poll_id",
+        *named(
+            option_id=F.expr("explode(array_union(array(bigint(NULL)), coalesce(option_ids, array())))"),
+            votes=1,
+            completed=one_if(F.col("completed_at").isNotNull()),
+            rewarded=one_if("reward_given"),
+        ),
+    )
+    offered = (
+        polls.selectExpr(
+            "poll_id", "reward_kopeks", "explode(array_union(array(bigint(NULL)), option_ids)) AS option_id"
+        )
+        .alias("offered")
+    )
     tallies = added_up([ballots], "poll_id", "option_id").alias("tallies")
     same_option = F.expr("offered.poll_id = tallies.poll_id AND offered.option_id <=> tallies.option_id")
 
@@ -100,13 +110,17 @@ def tally_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
         return F.max(own).over(Window.partitionBy("poll_id"))
 
     return (
-        offered.join(tallies, same_option, "left").select("offered.*", "votes", "completed", "rewarded")
+        offered.join(tallies, same_option, "left")
+        .select("offered.*", "votes", "completed", "rewarded")
         .fillna(0, ["reward_kopeks", "votes", "completed", "rewarded"])
-        .select("poll_id", "option_id", "votes", *named(
-            responses=of_poll("votes"),
-            completed=of_poll("completed"),
-            reward_kopeks=F.col("reward_kopeks") * of_poll("rewarded"),
-        ))
+        .select(
+            "poll_id", "option_id", "votes",
+            *named(
+                responses=of_poll("votes"),
+                completed=of_poll("completed"),
+                reward_kopeks=F.col("reward_kopeks") * of_poll("rewarded"),
+            ),
+        )
         .where("option_id IS NOT NULL")
     )
 
@@ -130,7 +144,8 @@ def pick_winners(attempts: DataFrame, games: DataFrame) -> DataFrame:
         .drop("answer", "solution")
     )
     return (
-        numbered(right, ["round_id"], ["created_at", "id"], "place").where("place <= places")
+        numbered(right, ["round_id"], ["created_at", "id"], "place")
+        .where("place <= places")
         .selectExpr("round_id", "int(place) AS place", "user_id", "created_at AS attempted_at")
     )
 

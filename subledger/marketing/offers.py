@@ -9,12 +9,16 @@ from subledger.sources.shop import Shop
 
 def count_claims(offers: DataFrame) -> DataFrame:
     """Offers per user and kind. An offer is unclaimed until it is claimed, whether or not it has expired."""
-    return offers.dropna(subset=["user_id", "notification_type"]).groupBy("user_id", "notification_type").agg(*named(
-        sent=F.count("*"),
-        claimed=F.count("claimed_at"),
-        unclaimed=F.count("*") - F.count("claimed_at"),
-        last_claimed_at=F.max("claimed_at"),
-    ))
+    return (
+        offers.dropna(subset=["user_id", "notification_type"])
+        .groupBy("user_id", "notification_type")
+        .agg(*named(
+            sent=F.count("*"),
+            claimed=F.count("claimed_at"),
+            unclaimed=F.count("*") - F.count("claimed_at"),
+            last_claimed_at=F.max("claimed_at"),
+        ))
+    )
 
 
 def offer_uptake(spark: SparkSession, data_dir: str) -> DataFrame:

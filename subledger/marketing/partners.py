@@ -38,14 +38,24 @@ def partner_signups(shop: Shop) -> DataFrame:
 def summarise_partner_campaigns(shop: Shop) -> DataFrame:
     """One row per campaign that has a partner. Earnings outlive links, so the conversion can exceed 100%."""
     earnings = partner_earnings(shop).select("campaign_id", "referral_id", *earned_by_horizon(shop.settings))
-    figures = added_up([
-        partner_signups(shop).selectExpr("campaign_id", "1 AS registrations", "int(is_referral) AS referrals"),
-        added_up([earnings], "campaign_id", "referral_id").drop("referral_id").withColumn("paid_referrals", F.lit(1)),
-    ], "campaign_id")
-    return partner_campaigns(shop).join(figures, "campaign_id", "left").fillna(0).select(
-        *PARTNERSHIP, "registrations", "referrals", "paid_referrals",
-        percent("paid_referrals", "referrals", 2).alias("conversion_percent"),
-        "earned_kopeks", "earned_30d", "earned_7d", "earned_previous_7d",
+    figures = added_up(
+        [
+            partner_signups(shop).selectExpr("campaign_id", "1 AS registrations", "int(is_referral) AS referrals"),
+            added_up([earnings], "campaign_id", "referral_id")
+            .drop("referral_id")
+            .withColumn("paid_referrals", F.lit(1)),
+        ],
+        "campaign_id",
+    )
+    return (
+        partner_campaigns(shop)
+        .join(figures, "campaign_id", "left")
+        .fillna(0)
+        .select(
+            *PARTNERSHIP, "registrations", "referrals", "paid_referrals",
+            percent("paid_referrals", "referrals", 2).alias("conversion_percent"),
+            "earned_kopeks", "earned_30d", "earned_7d", "earned_previous_7d",
+        )
     )
 
 
@@ -60,9 +70,13 @@ def chart_partner_campaigns(shop: Shop, days: int) -> DataFrame:
         partner_signups(shop).where("is_referral").selectExpr("campaign_id", "created_at", "1 AS referrals"),
         partner_earnings(shop).selectExpr("campaign_id", "created_at", "amount_kopeks AS earned_kopeks"),
     ])
-    charted = activity.where(in_chart("created_at", days, shop.settings)).withColumn("series_date", utc_date("created_at"))
+    charted = activity.where(in_chart("created_at", days, shop.settings)).withColumn(
+        "series_date", utc_date("created_at")
+    )
     figures = added_up([charted.drop("created_at")], "campaign_id", "series_date")
-    return zero_filled(figures, ["campaign_id"], "series_date", chart_dates(days, shop.settings), partner_campaigns(shop))
+    return zero_filled(
+        figures, ["campaign_id"], "series_date", chart_dates(days, shop.settings), partner_campaigns(shop)
+    )
 
 
 def partner_campaign_series(

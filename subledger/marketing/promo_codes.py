@@ -40,16 +40,19 @@ def settle_attempts(attempts: DataFrame, codes: DataFrame, users: DataFrame, dai
 
     replayed = next_batch(screened.where("objection IS NULL"))
     while True:
-        histories = materialize(replayed.groupBy("user_id").agg(
-            F.sort_array(F.collect_list(F.struct("turn", "promocode_id", "max_uses"))).alias("attempts")
-        ))
+        histories = materialize(
+            replayed.groupBy("user_id").agg(
+                F.sort_array(F.collect_list(F.struct("turn", "promocode_id", "max_uses"))).alias("attempts")
+            )
+        )
         accepted = materialize(_accepted(histories, daily_limit))
         outcomes = _explain(screened, accepted, daily_limit)
         overlooked = outcomes.where("outcome = 'accepted' AND NOT was_accepted")
         if overlooked.isEmpty():
             return outcomes.selectExpr(
                 "turn.attempt_id", "user_id", "promocode_id", "outcome",
-                "IF(outcome = 'accepted', bonus_kopeks, 0) AS bonus_kopeks", "timestamp_micros(turn.at) AS attempted_at",
+                "IF(outcome = 'accepted', bonus_kopeks, 0) AS bonus_kopeks",
+                "timestamp_micros(turn.at) AS attempted_at",
             )
         replayed = histories.select("user_id", F.inline("attempts")).union(next_batch(overlooked))
 
@@ -70,12 +73,15 @@ def _screen(attempts: DataFrame, codes: DataFrame, users: DataFrame) -> DataFram
     return (
         lookup(attempts.where(at.isNotNull()), buyers, "user_id", spread="id")
         .join(broadcast_if_small(codes.withColumn("known_code", F.lit(True))), "promocode_id", "left")
-        .select("user_id", "promocode_id", *named(
-            turn=F.struct(*named(at=micros(at), attempt_id="id")),
-            max_uses=max_uses,
-            bonus_kopeks=or_else("bonus_kopeks", 0),
-            objection=objection,
-        ))
+        .select(
+            "user_id", "promocode_id",
+            *named(
+                turn=F.struct(*named(at=micros(at), attempt_id="id")),
+                max_uses=max_uses,
+                bonus_kopeks=or_else("bonus_kopeks", 0),
+                objection=objection,
+            ),
+        )
     )
 
 
@@ -116,8 +122,10 @@ def _accepted(histories: DataFrame, daily_limit: int) -> DataFrame:
 def _explain(screened: DataFrame, accepted: DataFrame, daily_limit: int) -> DataFrame:
     """The ``outcome`` that each attempt meets after the accepted ones before it. A user has one use per code."""
     closed = (
-        accepted.groupBy("promocode_id", "max_uses").agg(*named(uses=F.count("*"), last_turn=F.max("turn")))
-        .where("uses >= max_uses").select("promocode_id", "last_turn")
+        accepted.groupBy("promocode_id", "max_uses")
+        .agg(*named(uses=F.count("*"), last_turn=F.max("turn")))
+        .where("uses >= max_uses")
+        .select("promocode_id", "last_turn")
     )
     by_user = accepted.groupBy("user_id").agg(F.collect_list(F.struct("turn", "promocode_id")).alias("uses"))
     turn, objection = F.col("turn"), F.col("objection")
@@ -149,9 +157,9 @@ class PromoRedemption(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         uses = decisions.where("outcome = 'accepted'").drop("outcome")
-        counted = uses.select("promocode_id", *named(
-            uses=1, uses_today=(F.col("attempted_at") >= shop.settings.midnight()).cast("int")
-        ))
+        counted = uses.select(
+            "promocode_id", *named(uses=1, uses_today=(F.col("attempted_at") >= shop.settings.midnight()).cast("int"))
+        )
         credits = uses.where("bonus_kopeks != 0").withColumnRenamed("bonus_kopeks", "amount_kopeks")
         return {
             "promo_uses": uses,
@@ -171,7 +179,8 @@ def find_guessers(outcomes: DataFrame, least_failures: int, window_seconds: int)
     """The users who had ``least_failures`` attempts refused within ``window_seconds``, with their worst run."""
     failures = (
         outcomes.where("outcome != 'accepted' AND user_id IS NOT NULL")
-        .groupBy("user_id", F.timestamp_seconds(F.unix_seconds("attempted_at")).alias("failed_at")).count()
+        .groupBy("user_id", F.timestamp_seconds(F.unix_seconds("attempted_at")).alias("failed_at"))
+        .count()
     )
     return (
         trailing_sum(failures, ["user_id"], "failed_at", "count", window_seconds, "run")
@@ -189,4 +198,6 @@ def promo_guessing_flags(
     spark: SparkSession, data_dir: str, *, least_failures: int = 5, window_seconds: int = 300, daily_limit: int = 5
 ) -> DataFrame:
     """Flag users who seem to be guessing promo codes."""
-    return find_guessers(PromoRedemption(daily_limit).decide(Shop.open(spark, data_dir)), least_failures, window_seconds)
+    return find_guessers(
+        PromoRedemption(daily_limit).decide(Shop.open(spark, data_dir)), least_failures, window_seconds
+    )

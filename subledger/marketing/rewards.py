@@ -81,9 +81,11 @@ class RewardGrants(Step):
             "IF(source = 'poll', 'Poll reward', 'Бонус за регистрацию по кампании') AS description",
         )
         # A user whom several campaigns grant days gets them all on one subscription.
-        grants = decisions.where("outcome = 'granted'").groupBy("user_id").agg(*named(
-            end_date=plus_days(shop.settings.as_of, F.sum("bonus_days")), is_trial=F.bool_and("is_trial")
-        ))
+        grants = (
+            decisions.where("outcome = 'granted'")
+            .groupBy("user_id")
+            .agg(*named(end_date=plus_days(shop.settings.as_of, F.sum("bonus_days")), is_trial=F.bool_and("is_trial")))
+        )
         paid_polls = credits.where("source = 'poll'").selectExpr("source_id AS id", "true AS reward_given")
         return {
             **book(shop, credits, CLAIM_KEY),

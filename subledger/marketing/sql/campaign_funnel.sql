@@ -21,11 +21,13 @@ WITH gateways AS (
                 WHERE m.campaign_id = c.id AND has_had_paid_subscription)) AS payers,
         (SELECT count(*) FROM reached r WHERE r.campaign_id = c.id) AS network_users,
         (SELECT coalesce(sum(amount_kopeks), 0)::BIGINT FROM members m JOIN ledger_entries USING (user_id)
-            WHERE m.campaign_id = c.id AND is_completed AND entry_type = 'deposit' AND payment_method IN (FROM gateways))
+            WHERE m.campaign_id = c.id AND is_completed AND entry_type = 'deposit'
+                AND payment_method IN (FROM gateways))
             AS revenue_kopeks
     FROM shop_catalog c WHERE kind = 'campaign'
 )
-SELECT campaign_id, row_number() OVER (ORDER BY revenue_kopeks DESC, campaign_id)::INTEGER AS place, * EXCLUDE (campaign_id),
+SELECT campaign_id, row_number() OVER (ORDER BY revenue_kopeks DESC, campaign_id)::INTEGER AS place,
+    * EXCLUDE (campaign_id),
     if(registrations = 0, 0, round_even(1000 * payers / registrations, 0) / 10) AS conversion_percent,
     if(registrations = 0, 0, revenue_kopeks // registrations) AS arpu_kopeks
 FROM funnels

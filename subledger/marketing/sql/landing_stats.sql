@@ -23,6 +23,7 @@ WITH guest_purchases AS (
     FROM purchases, (SELECT DATE '2023-12-31' + unnest(range(31))::INTEGER AS d)
 )
 SELECT landing_id, grain, bucket, count(*) FILTER (made) AS created, count(*) FILTER (sold) AS successful,
-    count(*) FILTER (sold AND is_gift) AS gifts, coalesce(sum(amount_kopeks) FILTER (sold), 0)::BIGINT AS revenue_kopeks,
+    count(*) FILTER (sold AND is_gift) AS gifts,
+        coalesce(sum(amount_kopeks) FILTER (sold), 0)::BIGINT AS revenue_kopeks,
     if(successful = 0, 0, floor(revenue_kopeks / successful))::BIGINT AS mean_kopeks
 FROM cells GROUP BY landing_id, grain, bucket

@@ -9,7 +9,8 @@ WITH poll_responses AS (
     SELECT DISTINCT id, coalesce(poll.reward_kopeks, 0) AS reward, unnest(poll.option_ids) AS option_id
     FROM shop_catalog WHERE kind = 'poll'
 )
-SELECT id AS poll_id, option_id, count(*) FILTER (list_contains(option_ids, option_id)) AS votes, count(row_id) AS responses,
+SELECT id AS poll_id, option_id, count(*) FILTER (list_contains(option_ids, option_id)) AS votes,
+    count(row_id) AS responses,
     count(completed_at) AS completed, reward * count(*) FILTER (reward_given) AS reward_kopeks
 FROM options LEFT JOIN poll_responses r ON r.poll_id = id
 WHERE option_id IS NOT NULL

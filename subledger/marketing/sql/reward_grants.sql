@@ -5,7 +5,8 @@ WITH poll_responses AS (
         try_cast(j->>'reward_given' AS BOOLEAN) AS reward_given
     FROM (SELECT *, try_cast(row_json AS JSON) AS j FROM backup_rows WHERE table_name = 'poll_responses')
 ), judged AS (
-    SELECT 'campaign' AS source, r.id AS source_id, r.user_id, c.campaign.bonus_kopeks AS kopeks, c.campaign.bonus_days AS span,
+    SELECT 'campaign' AS source, r.id AS source_id, r.user_id, c.campaign.bonus_kopeks AS kopeks,
+        c.campaign.bonus_days AS span,
         CASE WHEN u.id IS NULL THEN 'unknown_user' WHEN c.is_active IS NOT TRUE THEN 'inactive'
             WHEN c.partner_user_id = u.id THEN 'own_campaign'
             WHEN c.campaign.bonus_type = 'balance' AND kopeks > 0 THEN 'credited'

@@ -27,27 +27,35 @@ def churn_examples(ledger: DataFrame, cutoff: datetime) -> DataFrame:
     def purchases_within(days: int) -> Column:
         return F.count_if(bought & (created >= cutoff - timedelta(days=days)))
 
-    habits = ledger.groupBy("user_id").agg(*named(
-        label=F.count_if(is_purchase() & (created >= cutoff)) == 0,
-        purchases=F.count_if(bought),
-        purchases_30d=purchases_within(30),
-        recent_purchases=purchases_within(RECENT_DAYS),
-        purchases_180d=purchases_within(180),
-        days_since_purchase=F.min(F.when(bought, age)),
-        days_as_buyer=F.max(F.when(bought, age)),
-        last_kopeks=F.max_by(magnitude(), F.when(bought, F.struct(created, "id"))),
-        largest_recent_kopeks=F.max(F.when(bought & (age <= RECENT_DAYS), magnitude())),
-        deposits=F.count_if(deposited),
-        days_since_deposit=or_else(F.min(F.when(deposited, age)), 365.0),
-        failed_payments=F.count_if(before & ~F.col("is_completed")),
-    )).where("recent_purchases > 0")
+    habits = (
+        ledger.groupBy("user_id")
+        .agg(*named(
+            label=F.count_if(is_purchase() & (created >= cutoff)) == 0,
+            purchases=F.count_if(bought),
+            purchases_30d=purchases_within(30),
+            recent_purchases=purchases_within(RECENT_DAYS),
+            purchases_180d=purchases_within(180),
+            days_since_purchase=F.min(F.when(bought, age)),
+            days_as_buyer=F.max(F.when(bought, age)),
+            last_kopeks=F.max_by(magnitude(), F.when(bought, F.struct(created, "id"))),
+            largest_recent_kopeks=F.max(F.when(bought & (age <= RECENT_DAYS), magnitude())),
+            deposits=F.count_if(deposited),
+            days_since_deposit=or_else(F.min(F.when(deposited, age)), 365.0),
+            failed_payments=F.count_if(before & ~F.col("is_completed")),
+        ))
+        .where("recent_purchases > 0")
+    )
     usual_gap = F.expr("IF(purchases > 1, (days_as_buyer - days_since_purchase) / (purchases - 1), 30)")
-    return habits.select("user_id", "label", *(F.log1p(name).alias(name) for name in habits.columns[2:]), *named(
-        usual_gap_days=F.log1p(usual_gap),
-        gaps_overdue=F.log1p(F.col("days_since_purchase") / (usual_gap + 1)),
-        missed_a_month=(F.col("days_since_purchase") > 31).cast("double"),
-        bought_once=(F.col("purchases") == 1).cast("double"),
-    ))
+    return habits.select(
+        "user_id", "label",
+        *(F.log1p(name).alias(name) for name in habits.columns[2:]),
+        *named(
+            usual_gap_days=F.log1p(usual_gap),
+            gaps_overdue=F.log1p(F.col("days_since_purchase") / (usual_gap + 1)),
+            missed_a_month=(F.col("days_since_purchase") > 31).cast("double"),
+            bought_once=(F.col("purchases") == 1).cast("double"),
+        ),
+    )
 
 
 def renewal_churn_model(

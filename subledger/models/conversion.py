@@ -28,14 +28,26 @@ def signup_examples(users: DataFrame, registrations: DataFrame, ledger: DataFram
     purchases = lookup(ledger.where(is_purchase()), signups, "user_id", spread="id", how="inner")
     payers = flagged_keys(purchases.where(after_signup.between(0, CONVERSION_DAYS * DAY)), "paid", "user_id")
     arrivals = lookup(registrations, signups, "user_id", spread="id", how="inner").where(after_signup <= SIGNUP_SPAN)
-    return users.join(payers, "user_id", "left").join(first_campaigns(arrivals), "user_id", "left").select("user_id", *named(
-        label=F.when(F.col("created_at") <= settings.ago(days=CONVERSION_DAYS), is_true("paid")),
-        auth_type="auth_type",
-        provider=login_provider(),
-        campaign=F.col("campaign_id").cast("string"),
-        channel=F.expr("concat(IF(referred_by_id IS NULL, 'alone', 'invited'), IF(campaign_id IS NULL, '', ' by ad'))"),
-        **{f"has_{field}": F.col(field).isNotNull() for field in ("email", "username", "first_name", "last_name")},
-    ))
+    return (
+        users.join(payers, "user_id", "left")
+        .join(first_campaigns(arrivals), "user_id", "left")
+        .select(
+            "user_id",
+            *named(
+                label=F.when(F.col("created_at") <= settings.ago(days=CONVERSION_DAYS), is_true("paid")),
+                auth_type="auth_type",
+                provider=login_provider(),
+                campaign=F.col("campaign_id").cast("string"),
+                channel=F.expr(
+                    "concat(IF(referred_by_id IS NULL, 'alone', 'invited'), IF(campaign_id IS NULL, '', ' by ad'))"
+                ),
+                **{
+                    f"has_{field}": F.col(field).isNotNull()
+                    for field in ("email", "username", "first_name", "last_name")
+                },
+            ),
+        )
+    )
 
 
 def signup_conversion_model(

@@ -34,9 +34,12 @@ def fit_and_score(
     gets the smoothed share of positives.
     """
     def write(writer: SnapshotWriter) -> None:
-        rows = materialize(examples.withColumns({
-            "held_out": F.col("user_id") % HOLD_OUT_EVERY == 0, "target": F.col("label").cast("double")
-        }))
+        rows = materialize(
+            examples.withColumns({
+                "held_out": F.col("user_id") % HOLD_OUT_EVERY == 0,
+                "target": F.col("label").cast("double"),
+            })
+        )
         sizes = rows.selectExpr(*(
             f"count_if({split} held_out AND {label} label)" for split in ("NOT", "") for label in ("", "NOT")
         ))
@@ -54,14 +57,21 @@ def fit_and_score(
 
         area = None
         if held_out_positives and held_out_negatives:
-            held_out = writer.read(f"{name}_scores").where("held_out").selectExpr("double(label) AS label", "probability")
+            held_out = (
+                writer.read(f"{name}_scores")
+                .where("held_out")
+                .selectExpr("double(label) AS label", "probability")
+            )
             area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out.dropna())
-        writer.write(f"{name}_quality", shop.spark.range(1, numPartitions=1).select(*named(
-            training_users=F.lit(positives + negatives).cast("bigint"),
-            held_out_users=F.lit(held_out_positives + held_out_negatives).cast("bigint"),
-            held_out_auc=F.lit(area).cast("double"),
-            model_path=F.lit(model_path).cast("string"),
-        )))
+        writer.write(
+            f"{name}_quality",
+            shop.spark.range(1, numPartitions=1).select(*named(
+                training_users=F.lit(positives + negatives).cast("bigint"),
+                held_out_users=F.lit(held_out_positives + held_out_negatives).cast("bigint"),
+                held_out_auc=F.lit(area).cast("double"),
+                model_path=F.lit(model_path).cast("string"),
+            )),
+        )
 
     return publish_once(shop, output_dir or new_run_folder(shop.spark, name), name, write).table(f"{name}_scores")
 

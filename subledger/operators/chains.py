@@ -18,9 +18,11 @@ def ancestor_paths(links: DataFrame, max_steps: int) -> DataFrame:
     paths drop out, and most do so early. Whole subtrees share their last node, hence the salted joins.
     """
     nodes = links.selectExpr("id AS parent_id", "true AS found")
-    walking = materialize(lookup(links, nodes, "parent_id", spread="id").selectExpr(
-        "id", "IF(found, array(parent_id), array()) AS path", "found IS NULL AS reaches_root"
-    ))
+    walking = materialize(
+        lookup(links, nodes, "parent_id", spread="id").selectExpr(
+            "id", "IF(found, array(parent_id), array()) AS path", "found IS NULL AS reaches_root"
+        )
+    )
     finished = []
     for _ in range(max_steps.bit_length()):
         unfinished = walking.where("NOT reaches_root").selectExpr("id", "path", "element_at(path, -1) AS tip")

@@ -26,7 +26,12 @@ def last_change(start: Column, entered: Column, left: Column, earlier: WindowSpe
 
 
 def fold_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Transition, carry: Carry = last_change
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    start: Column,
+    step: Transition,
+    carry: Carry = last_change,
 ) -> DataFrame:
     """Run a state through each key's rows in ascending ``order``, adding its value ``before`` and ``after`` each.
 
@@ -72,8 +77,10 @@ def _blocks(
     row = F.struct(*order, *(name for name in rows.columns if name not in order))
 
     def packed(part: DataFrame, block: str) -> DataFrame:
-        return part.withColumn("_block", F.expr(block)).groupBy(*keys, "_block").agg(
-            F.sort_array(F.collect_list(row)).alias("_rows"), F.first("_start").alias("_entered")
+        return (
+            part.withColumn("_block", F.expr(block))
+            .groupBy(*keys, "_block")
+            .agg(F.sort_array(F.collect_list(row)).alias("_rows"), F.first("_start").alias("_entered"))
         )
 
     started = materialize(rows.withColumn("_start", start))

@@ -42,8 +42,14 @@ def least_in_reach(probes: DataFrame, points: DataFrame, reach: int) -> DataFram
 
     def side(rows: DataFrame, direction: int, offset: int) -> DataFrame:
         edge = F.col("at") + direction * offset
-        return rows.withColumns({"direction": F.lit(direction), "bucket": floor_div(edge, width), "at": direction * edge})
-
-    both = stack(side(rows, direction, offset) for rows, offset in ((points, 0), (probes, reach)) for direction in (1, -1))
+        return rows.withColumns({
+            "direction": F.lit(direction),
+            "bucket": floor_div(edge, width),
+            "at": direction * edge,
+        })
+
+    both = stack(
+        side(rows, direction, offset) for rows, offset in ((points, 0), (probes, reach)) for direction in (1, -1)
+    )
     scanned = running_min(both, ["key", "bucket", "direction"], ["at", F.asc_nulls_first("probe_id")], "value")
     return scanned.where("probe_id IS NOT NULL").groupBy("probe_id").agg(F.min("value").alias("value"))

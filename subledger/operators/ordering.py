@@ -53,11 +53,13 @@ def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     The range bounds come from a sample, so the result is written down for all its readers to agree.
     """
     in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return materialize(in_order.withColumns({
-        "_group": F.struct(*keys) if keys else F.lit(0),
-        "_slice": F.spark_partition_id(),
-        "_position": F.monotonically_increasing_id(),
-    }))
+    return materialize(
+        in_order.withColumns({
+            "_group": F.struct(*keys) if keys else F.lit(0),
+            "_slice": F.spark_partition_id(),
+            "_position": F.monotonically_increasing_id(),
+        })
+    )
 
 
 def _earlier_slices() -> WindowSpec:
@@ -79,7 +81,8 @@ def running_min(rows: DataFrame, keys: Sequence[str], order: Order, column: str)
     """Replace ``column`` by its smallest non-null value among the key's rows up to and including this one."""
     sliced = _sorted_slices(rows, keys, order)
     carried = (
-        sliced.groupBy("_group", "_slice").agg(F.min(column).alias("least"))
+        sliced.groupBy("_group", "_slice")
+        .agg(F.min(column).alias("least"))
         .select("_group", "_slice", F.min("least").over(_earlier_slices()).alias("_carried"))
         .where("_carried IS NOT NULL")
     )

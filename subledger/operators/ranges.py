@@ -16,7 +16,8 @@ def as_steps(entries: DataFrame, start: Column, tie_break: Order) -> DataFrame:
     """Give each catalogue entry the range from its ``start`` up to the next one's. The last of a tie holds."""
     following = F.lead("range_start").over(Window.orderBy("range_start", *tie_break))
     return (
-        entries.withColumn("range_start", start).where("range_start IS NOT NULL")
+        entries.withColumn("range_start", start)
+        .where("range_start IS NOT NULL")
         .withColumn("range_end", or_else(following - 1, _OPEN_END))
     )
 

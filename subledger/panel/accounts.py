@@ -42,7 +42,8 @@ class ListingLoad(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         records = (
-            panel_listing(shop.table("panel_feed")).where("telegram_id IS NOT NULL")
+            panel_listing(shop.table("panel_feed"))
+            .where("telegram_id IS NOT NULL")
             .withColumn("expire_at", _assumed_expiry(shop.settings))
         )
         account = F.struct("panel_uuid", "status", "expire_at", "limit_bytes", "used_bytes", "device_limit", "squads")
@@ -51,11 +52,13 @@ class ListingLoad(Step):
         return best.select("telegram_id", "account.*", "records")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return {"panel_listing_counts": panel_listing(shop.table("panel_feed")).selectExpr(
-            "count(*) AS records",
-            "count_if(NOT is_readable) AS unreadable",
-            "count_if(is_readable AND telegram_id IS NULL) AS without_chat_id",
-        )}
+        return {
+            "panel_listing_counts": panel_listing(shop.table("panel_feed")).selectExpr(
+                "count(*) AS records",
+                "count_if(NOT is_readable) AS unreadable",
+                "count_if(is_readable AND telegram_id IS NULL) AS without_chat_id",
+            )
+        }
 
 
 def panel_snapshot_load(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
@@ -66,27 +69,34 @@ def panel_snapshot_load(spark: SparkSession, data_dir: str, **options: Unpack[Ru
 def _updates(subscriptions: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
     """The subscriptions that the panel lists, with its values. Only an active account moves the end date."""
     listed = accounts.selectExpr(
-        "panel_uuid", "expire_at", "has_expiry", "used_bytes", "squads", "status AS panel_status",
+        "panel_uuid", "expire_at", "has_expiry", "used_bytes", "squads",
+        "status AS panel_status",
         "device_limit AS panel_devices",
     )
     panel_status, own_end, panel_end = F.col("panel_status"), F.col("end_date"), _assumed_expiry(settings)
     moved = (panel_status == "ACTIVE") & F.col("has_expiry") & (F.abs(elapsed(own_end, panel_end)) > END_TOLERANCE)
     end = F.when(moved, panel_end).otherwise(own_end)
     own_gb, panel_gb = or_else("traffic_used_gb", 0.0), or_else("used_bytes", 0) / GIB
-    status = first_label({
-        "active": (panel_status == "ACTIVE") & (end > settings.as_of),
-        "limited": panel_status == "LIMITED",
-        "disabled": panel_status == "DISABLED",
-        "expired": end <= settings.as_of,
-    }, F.col("status"))
+    status = first_label(
+        {
+            "active": (panel_status == "ACTIVE") & (end > settings.as_of),
+            "limited": panel_status == "LIMITED",
+            "disabled": panel_status == "DISABLED",
+            "expired": end <= settings.as_of,
+        },
+        F.col("status"),
+    )
     matched = lookup(subscriptions, listed, "panel_uuid", spread="id", how="inner")
-    return matched.select("id", "user_id", "panel_uuid", "squads", *named(
-        action=F.lit("updated"),
-        status=status,
-        end_date=end,
-        traffic_used_gb=F.when(F.abs(panel_gb - own_gb) > USAGE_TOLERANCE_GB, panel_gb).otherwise(own_gb),
-        device_limit=F.greatest("device_limit", "panel_devices", F.lit(1)),
-    ))
+    return matched.select(
+        "id", "user_id", "panel_uuid", "squads",
+        *named(
+            action=F.lit("updated"),
+            status=status,
+            end_date=end,
+            traffic_used_gb=F.when(F.abs(panel_gb - own_gb) > USAGE_TOLERANCE_GB, panel_gb).otherwise(own_gb),
+            device_limit=F.greatest("device_limit", "panel_devices", F.lit(1)),
+        ),
+    )
 
 
 def _additions(accounts: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
@@ -96,21 +106,26 @@ def _additions(accounts: DataFrame, users: DataFrame, settings: Settings) -> Dat
     by_email = users.groupBy(address).agg(F.min("id").alias("email_owner"))
     owned = lookup(accounts.select("*", address), by_chat, "telegram_id", spread="panel_uuid")
     owner, end = F.coalesce("chat_owner", "email_owner"), _assumed_expiry(settings)
-    return lookup(owned, by_email, "address", spread="panel_uuid").select("panel_uuid", "squads", *named(
-        user_id=owner,
-        action=F.when(owner.isNull(), "dropped").otherwise("created"),
-        status=first_label({"expired": end <= settings.as_of, "active": F.col("status") == "ACTIVE"}, "disabled"),
-        end_date=end,
-        traffic_used_gb=or_else("used_bytes", 0) / GIB,
-        traffic_limit_gb=floor_div(or_else("limit_bytes", 0), GIB).try_cast("int"),
-        device_limit=F.greatest("device_limit", F.lit(1)),
-    ))
+    return lookup(owned, by_email, "address", spread="panel_uuid").select(
+        "panel_uuid", "squads",
+        *named(
+            user_id=owner,
+            action=F.when(owner.isNull(), "dropped").otherwise("created"),
+            status=first_label({"expired": end <= settings.as_of, "active": F.col("status") == "ACTIVE"}, "disabled"),
+            end_date=end,
+            traffic_used_gb=or_else("used_bytes", 0) / GIB,
+            traffic_limit_gb=floor_div(or_else("limit_bytes", 0), GIB).try_cast("int"),
+            device_limit=F.greatest("device_limit", F.lit(1)),
+        ),
+    )
 
 
 def _with_covering_tariff(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Add the first active ``tariff_id`` that allows all of a row's ``squads``; null if it has none or none does."""
     on_sale = tariffs.where("is_active").agg(F.collect_list(F.struct("tariff_id", "allowed_squads"))).scalar()
-    covering = F.filter("on_sale", lambda tariff: is_true(F.size(F.array_except("squads", tariff["allowed_squads"])) == 0))
+    covering = F.filter(
+        "on_sale", lambda tariff: is_true(F.size(F.array_except("squads", tariff["allowed_squads"])) == 0)
+    )
     first = F.when(F.size("squads") > 0, F.array_min(covering["tariff_id"]))
     return rows.withColumn("on_sale", on_sale).withColumn("tariff_id", first).drop("on_sale")
 
@@ -125,14 +140,18 @@ class PanelSync(Step):
         listing = panel_listing(shop.table("panel_feed")).where("panel_uuid IS NOT NULL")
         accounts = materialize(last_per_key(listing, ["panel_uuid"], ["seq"]))
         unknown = accounts.join(shop.subscriptions.select("panel_uuid").distinct(), "panel_uuid", "anti")
-        return stack([_updates(shop.subscriptions, accounts, shop.settings), _additions(unknown, shop.users, shop.settings)])
+        return stack([
+            _updates(shop.subscriptions, accounts, shop.settings),
+            _additions(unknown, shop.users, shop.settings),
+        ])
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         changes = decisions.where("action = 'updated'").selectExpr(
             "id", *SYNCED_COLUMNS, "IF(size(squads) > 0, squads, NULL) AS connected_squads"
         )
         created = _with_covering_tariff(
-            shop.new_rows("subscriptions", decisions.where("action = 'created'"), ["panel_uuid"]), shop.catalog("tariff")
+            shop.new_rows("subscriptions", decisions.where("action = 'created'"), ["panel_uuid"]),
+            shop.catalog("tariff"),
         )
         added = new_subscriptions(created.withColumnRenamed("squads", "connected_squads"), shop.settings)
         updated = update(shop.subscriptions, changes, policy="supplied")

@@ -21,14 +21,18 @@ def server_states(samples: DataFrame) -> DataFrame:
 
     flag = F.regexp_extract("server_name", LEADING_FLAG, 0)
     after_flag = F.when(flag != "", non_empty(stripped(F.expr("substring(server_name, 3)"))))
-    return samples.groupBy(SERVER_KEY).agg(*named(latency=last("latency_ms"), status=last("status"))).select(
-        *SERVER_KEY,
-        *named(
-            flag=flag,
-            display_name=F.coalesce(after_flag, "server_name"),
-            latency_ms=F.rint("latency").try_cast("int"),
-            is_online=is_true(F.col("status") >= 1),
-        ),
+    return (
+        samples.groupBy(SERVER_KEY)
+        .agg(*named(latency=last("latency_ms"), status=last("status")))
+        .select(
+            *SERVER_KEY,
+            *named(
+                flag=flag,
+                display_name=F.coalesce(after_flag, "server_name"),
+                latency_ms=F.rint("latency").try_cast("int"),
+                is_online=is_true(F.col("status") >= 1),
+            ),
+        )
     )
 
 

@@ -16,12 +16,14 @@ WITH panel AS (
     FROM subscriptions s LEFT JOIN app_users u ON u.id = s.user_id
 ), compared AS (
     SELECT s.id, seq, abs(epoch_us(end_date) - epoch_us(expire_at)) / 1e6 AS gap,
-        CASE seq WHEN by_uuid THEN 'uuid' WHEN by_chat THEN 'telegram_id' WHEN by_email THEN 'email' ELSE 'none' END AS matched_by,
+        CASE seq WHEN by_uuid THEN 'uuid' WHEN by_chat THEN 'telegram_id' WHEN by_email THEN 'email'
+            ELSE 'none' END AS matched_by,
         if(seq IS NULL, [if(s.status IN ('disabled', 'limited'), NULL, 'missing')], [
             if(coalesce(device_limit, 0) != coalesce(devices, 0), 'devices', NULL),
             if(gap > 3600 AND NOT abs(gap - 10800) < 300, 'end_date', NULL),
             if(abs(coalesce(traffic_limit_gb, 0) - coalesce(limit_bytes, 0) / 2 ** 30) > 1, 'limit', NULL),
-            if(list_sort(list_distinct(coalesce(connected_squads, []))) != list_sort(list_distinct(squads)), 'squads', NULL),
+            if(list_sort(list_distinct(coalesce(connected_squads, []))) != list_sort(list_distinct(squads)), 'squads',
+                NULL),
             if((s.status IN ('active', 'trial')) != (upper(p.status) = 'ACTIVE'), 'status', NULL),
             if(abs(coalesce(traffic_used_gb, 0) - coalesce(used_bytes, 0) / 2 ** 30) > 0.5, 'usage', NULL)]) AS tests
     FROM candidates s LEFT JOIN listed p ON seq = coalesce(by_uuid, by_chat, by_email)

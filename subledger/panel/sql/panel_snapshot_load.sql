@@ -8,10 +8,12 @@ WITH panel AS (
         coalesce(j->>'$.activeInternalSquads[*].uuid', []) AS squads
     FROM (SELECT *, try_cast(payload AS JSON) AS j FROM panel_feed)
 ), listed AS (
-    SELECT *, coalesce(expire_at, '2024-02-29 23:59:59+00') AS ends_at FROM panel WHERE event_name = 'listing' AND chat IS NOT NULL
+    SELECT *, coalesce(expire_at, '2024-02-29 23:59:59+00') AS ends_at FROM panel
+    WHERE event_name = 'listing' AND chat IS NOT NULL
 )
 SELECT chat AS telegram_id, uuid AS panel_uuid, status, ends_at AS expire_at, limit_bytes, used_bytes,
     devices AS device_limit, squads, count(*) OVER (PARTITION BY chat) AS records
 FROM listed
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY chat ORDER BY expire_text IS NULL, ends_at DESC, (upper(status) IN ('ACTIVE', 'TRIAL')) IS NOT TRUE, seq)
+    PARTITION BY chat
+        ORDER BY expire_text IS NULL, ends_at DESC, (upper(status) IN ('ACTIVE', 'TRIAL')) IS NOT TRUE, seq)

@@ -23,13 +23,15 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), panel AS (
     FROM records r WHERE NOT EXISTS (FROM subscriptions WHERE panel_uuid = r.uuid)
 )
 SELECT id::VARCHAR AS target, user_id,
-    CASE WHEN theirs = 'ACTIVE' AND new_end > now THEN 'active' WHEN theirs IN ('LIMITED', 'DISABLED') THEN lower(theirs)
+    CASE WHEN theirs = 'ACTIVE' AND new_end > now THEN 'active'
+        WHEN theirs IN ('LIMITED', 'DISABLED') THEN lower(theirs)
         WHEN new_end <= now THEN 'expired' ELSE status END AS status,
     new_end AS end_date,
     if(abs(used_gb - coalesce(traffic_used_gb, 0)) > 0.01, used_gb, coalesce(traffic_used_gb, 0)) AS traffic_used_gb,
     greatest(device_limit, devices, 1) AS device_limit
 FROM matched
 UNION ALL
-SELECT 'new:' || uuid, owner, CASE WHEN ends_at <= now THEN 'expired' WHEN status = 'ACTIVE' THEN 'active' ELSE 'disabled' END,
+SELECT 'new:' || uuid, owner, CASE WHEN ends_at <= now THEN 'expired' WHEN status = 'ACTIVE' THEN 'active'
+    ELSE 'disabled' END,
     ends_at, used_gb, greatest(devices, 1)
 FROM unmatched WHERE owner IS NOT NULL

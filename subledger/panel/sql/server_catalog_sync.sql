@@ -15,5 +15,6 @@ SELECT *,
     (SELECT count(*) FROM subscriptions WHERE action = 'removed' AND list_contains(connected_squads, squad_uuid))
         AS subscriptions_changed,
     (SELECT count(*) FROM shop_catalog
-        WHERE action = 'removed' AND kind = 'tariff' AND list_contains(tariff.allowed_squads, squad_uuid)) AS tariffs_changed
+        WHERE action = 'removed' AND kind = 'tariff' AND list_contains(tariff.allowed_squads, squad_uuid))
+            AS tariffs_changed
 FROM compared

@@ -7,4 +7,5 @@ WITH move AS (
     FROM subscriptions, move
     WHERE status IN ('active', 'trial') AND source != target AND list_contains(connected_squads, source)
 )
-SELECT id AS subscription_id, if(target_added, list_append(rest, target), rest) AS connected_squads, target_added FROM moved
+SELECT id AS subscription_id, if(target_added, list_append(rest, target), rest) AS connected_squads, target_added
+FROM moved

@@ -31,21 +31,30 @@ class CatalogSync(Step):
             return firsts.select("uuid", F.struct("title").alias(name))
 
         tariffs = shop.catalog("tariff")
-        uses = added_up([
-            shop.subscriptions.selectExpr("explode(array_distinct(connected_squads)) AS uuid", "1 AS subscriptions"),
-            tariffs.selectExpr("explode(array_distinct(allowed_squads)) AS uuid", "1 AS tariffs"),
-            tariffs.selectExpr("external_squad_uuid AS uuid", "1 AS as_external"),
-        ], "uuid")
+        uses = added_up(
+            [
+                shop.subscriptions.selectExpr(
+                    "explode(array_distinct(connected_squads)) AS uuid", "1 AS subscriptions"
+                ),
+                tariffs.selectExpr("explode(array_distinct(allowed_squads)) AS uuid", "1 AS tariffs"),
+                tariffs.selectExpr("external_squad_uuid AS uuid", "1 AS as_external"),
+            ],
+            "uuid",
+        )
         action = F.expr("""
             CASE WHEN own IS NULL THEN 'added'
                  WHEN panel IS NOT NULL THEN IF(own.title <=> panel.title, 'unchanged', 'renamed')
                  WHEN as_external > 0 THEN 'kept'
                  ELSE 'removed' END""")
         return (
-            entries("squad", "own").join(entries("panel_squad", "panel"), "uuid", "full").join(uses, "uuid", "left")
+            entries("squad", "own")
+            .join(entries("panel_squad", "panel"), "uuid", "full")
+            .join(uses, "uuid", "left")
             .withColumn("action", action)
             .selectExpr(
-                "uuid AS squad_uuid", "action", "coalesce(panel, own).title AS title",
+                "uuid AS squad_uuid",
+                "action",
+                "coalesce(panel, own).title AS title",
                 "IF(action = 'removed', coalesce(subscriptions, 0), 0) AS subscriptions_changed",
                 "IF(action = 'removed', coalesce(tariffs, 0), 0) AS tariffs_changed",
             )
@@ -68,13 +77,18 @@ class CatalogSync(Step):
             })
         )
         added = shop.new_rows("shop_catalog", decisions.where("action = 'added'"), ["squad_uuid"]).selectExpr(
-            "id", "'squad' AS kind", "title", "false AS is_active",
+            "id",
+            "'squad' AS kind",
+            "title",
+            "false AS is_active",
             "struct(squad_uuid AS uuid, 0 AS price_kopeks, NULL AS max_users, 0 AS current_users, array()) AS squad",
         )
         subscriptions = shop.subscriptions.withColumn("_removed", removed)
         return {
             "shop_catalog": conform(kept, catalog.schema).union(conform(added, catalog.schema)),
-            "subscriptions": subscriptions.withColumn("connected_squads", without_removed("connected_squads")).drop("_removed"),
+            "subscriptions": (
+                subscriptions.withColumn("connected_squads", without_removed("connected_squads")).drop("_removed")
+            ),
         }
 
 
@@ -98,7 +112,8 @@ class SquadMove(Step):
             target=F.coalesce(F.lit(self.target_uuid), F.get(oldest_first, 1)),
         ))
         return (
-            shop.subscriptions.where(is_running()).withColumn("move", shop.catalog("squad").agg(ends).scalar())
+            shop.subscriptions.where(is_running())
+            .withColumn("move", shop.catalog("squad").agg(ends).scalar())
             .where("move.source != move.target AND array_contains(connected_squads, move.source)")
             .withColumns({
                 "others": F.expr("array_remove(connected_squads, move.source)"),
@@ -112,7 +127,9 @@ class SquadMove(Step):
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return {"subscriptions": updated_subscriptions(shop.subscriptions, decisions.drop("target_added"), shop.settings)}
+        return {
+            "subscriptions": updated_subscriptions(shop.subscriptions, decisions.drop("target_added"), shop.settings)
+        }
 
 
 def server_move(
@@ -140,10 +157,17 @@ class Occupancy(Step):
             .groupBy("uuid")
             .agg(*named(running=F.count("*"), trials=F.count_if("is_trial"), running_users=F.count_distinct("user_id")))
         )
-        return shop.catalog("squad").join(load, "uuid", "left").select("squad_id", *named(
-            **{figure: or_else(figure, 0) for figure in ("running", "trials", "running_users")},
-            capacity_percent=F.when(F.col("max_users") > 0, percent(or_else("running", 0), "max_users", 1)),
-        ))
+        return (
+            shop.catalog("squad")
+            .join(load, "uuid", "left")
+            .select(
+                "squad_id",
+                *named(
+                    **{figure: or_else(figure, 0) for figure in ("running", "trials", "running_users")},
+                    capacity_percent=F.when(F.col("max_users") > 0, percent(or_else("running", 0), "max_users", 1)),
+                ),
+            )
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         catalog = shop.table("shop_catalog")

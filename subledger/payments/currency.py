@@ -14,7 +14,9 @@ PLAUSIBLE_DOLLAR_RATES = (50, 200)
 DOLLAR_CURRENCIES = ("USD", "USDT")
 
 
-def value_in_roubles(callbacks: DataFrame, rates: DataFrame, star_rate: float, fallback_dollar_rate: float) -> DataFrame:
+def value_in_roubles(
+    callbacks: DataFrame, rates: DataFrame, star_rate: float, fallback_dollar_rate: float
+) -> DataFrame:
     """The rate and value of each callback, at the last plausible dollar rate fetched by its time.
 
     Both are null for other currencies, and the value also where the amount is not a plain decimal number.

@@ -99,14 +99,19 @@ class GatewayReconciliation(Step):
 def gateway_reconciliation(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Report each gateway's success rate, and list the paid top-ups that never reached the ledger."""
     state = F.col("state")
-    return GatewayReconciliation().run(spark, data_dir, **options).groupBy("payment_method").agg(*named(
-        payments=F.count("*"),
-        **{name: F.count_if(state == name) for name in ("paid", "cancelled", "pending")},
-        paid_kopeks=total("amount_kopeks", state == "paid"),
-        success_percent=percent(F.count_if(state == "paid"), F.count("*")),
-        unbooked=F.count_if("is_unbooked"),
-        unbooked_kopeks=total("amount_kopeks", F.col("is_unbooked")),
-    ))
+    return (
+        GatewayReconciliation()
+        .run(spark, data_dir, **options)
+        .groupBy("payment_method")
+        .agg(*named(
+            payments=F.count("*"),
+            **{name: F.count_if(state == name) for name in ("paid", "cancelled", "pending")},
+            paid_kopeks=total("amount_kopeks", state == "paid"),
+            success_percent=percent(F.count_if(state == "paid"), F.count("*")),
+            unbooked=F.count_if("is_unbooked"),
+            unbooked_kopeks=total("amount_kopeks", F.col("is_unbooked")),
+        ))
+    )
 
 
 def _search_test(text: str) -> Column:
@@ -124,7 +129,9 @@ def search_payments(callbacks: DataFrame, users: DataFrame, texts: Sequence[str]
     payers = users.selectExpr("id AS user_id", "username", "telegram_id", "email")
     return lookup(_latest_callbacks(callbacks), payers, "user_id", spread="external_id").select(
         F.explode(labels({text: _search_test(text) for text in texts})).alias("search_text"),
-        *PAYMENT_KEY, "user_id", "amount_kopeks", payment_state().alias("state"), "event_at",
+        *PAYMENT_KEY, "user_id", "amount_kopeks",
+        payment_state().alias("state"),
+        "event_at",
     )
 
 

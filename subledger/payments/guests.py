@@ -45,11 +45,14 @@ class GuestRecovery(Step):
         settlement = F.expr("IF(amount_kopeks != paid_kopeks, 'amount_mismatch', 'mark_paid')")
         return (
             lookup(candidates, first_per_key(paid, key, ["callback_id"]), key, spread="id")
-            .select("retry_count", *named(
-                purchase_id="id",
-                action=F.when(confirmed, settlement).otherwise(F.col("nudge")),
-                callback_id=F.when(confirmed, F.col("callback_id")),
-            ))
+            .select(
+                "retry_count",
+                *named(
+                    purchase_id="id",
+                    action=F.when(confirmed, settlement).otherwise(F.col("nudge")),
+                    callback_id=F.when(confirmed, F.col("callback_id")),
+                ),
+            )
             .where("action IS NOT NULL")
         )
 
@@ -78,7 +81,9 @@ class GuestRecovery(Step):
         unaddressed_gift = is_true("is_gift") & F.col("gift_recipient_type").isNull()
         action = first_label({
             "fail": or_else("retry_count", 0) >= self.max_retries,
-            "retry": stuck_in("paid") & ~unaddressed_gift | stuck_in("pending_activation") & F.col("user_id").isNotNull(),
+            "retry": (
+                stuck_in("paid") & ~unaddressed_gift | stuck_in("pending_activation") & F.col("user_id").isNotNull()
+            ),
         })
         recent = or_else(paid_at > settings.ago(hours=self.max_age_hours), True)
         return F.when(status.isin("paid", "pending_activation") & recent, action)

@@ -65,16 +65,21 @@ def nearby_receipts(ledger: DataFrame, receipts: DataFrame, kopeks_apart: int, m
         F.floor(F.col("kopeks") - kopeks_apart).cast("bigint"), F.ceil(F.col("kopeks") + kopeks_apart).cast("bigint")
     )
     points = (
-        receipts.where("receipt_at IS NOT NULL").withColumn("key", F.explode(near_amounts))
+        receipts.where("receipt_at IS NOT NULL")
+        .withColumn("key", F.explode(near_amounts))
         .where(F.abs(F.col("key") - F.col("kopeks")) <= kopeks_apart)
         .select("key", *named(at=micros("receipt_at"), value=F.struct("line_no", "receipt_uuid", "receipt_at")))
     )
-    probes = _unlinked_deposits(ledger).select(*named(probe_id="ledger_id", key="amount_kopeks", at=micros("created_at")))
+    probes = _unlinked_deposits(ledger).select(*named(
+        probe_id="ledger_id", key="amount_kopeks", at=micros("created_at")
+    ))
     found = least_in_reach(probes, points, minutes_apart * MINUTE)
     return found.selectExpr("probe_id AS ledger_id", "value.receipt_uuid", "value.receipt_at")
 
 
-def receipt_matching(spark: SparkSession, data_dir: str, *, kopeks_apart: int = 1, minutes_apart: int = 10) -> DataFrame:
+def receipt_matching(
+    spark: SparkSession, data_dir: str, *, kopeks_apart: int = 1, minutes_apart: int = 10
+) -> DataFrame:
     """Find the receipt already issued for each unlinked deposit, so that none is issued twice."""
     shop = Shop.open(spark, data_dir)
     return nearby_receipts(shop.ledger, tax_receipts(shop.table("text_lines")), kopeks_apart, minutes_apart)

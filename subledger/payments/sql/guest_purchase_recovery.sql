@@ -15,7 +15,8 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), guest_purcha
     FROM payment_callbacks
     WHERE (is_paid OR lower(status) IN ('completed', 'confirmed', 'paid', 'paid_over', 'succeeded', 'success'))
 ), actions AS (
-    SELECT row_id AS purchase_id, if(p.amount_kopeks != c.amount_kopeks, 'amount_mismatch', 'mark_paid') AS action, callback_id
+    SELECT row_id AS purchase_id, if(p.amount_kopeks != c.amount_kopeks, 'amount_mismatch', 'mark_paid') AS action,
+        callback_id
     FROM clock, guest_purchases p JOIN paid c USING (payment_method, token)
     WHERE status = 'pending' AND created_at < now - INTERVAL 10 MINUTE AND created_at > now - INTERVAL 24 HOUR
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY callback_id) = 1

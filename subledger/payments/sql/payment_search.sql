@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT *, CASE WHEN (is_paid OR lower(status) IN ('completed', 'confirmed', 'paid', 'paid_over', 'succeeded', 'success')) THEN 'paid'
+    SELECT *, CASE WHEN (is_paid
+        OR lower(status) IN ('completed', 'confirmed', 'paid', 'paid_over', 'succeeded', 'success')) THEN 'paid'
             WHEN lower(status) IN ('cancel', 'canceled', 'cancelled', 'declined', 'error', 'expired', 'fail',
                 'failed', 'amount_mismatch') THEN 'cancelled'
             ELSE 'pending' END AS state

@@ -3,13 +3,15 @@ WITH lines AS (
         regexp_extract(line_text,
             '(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d).*?Успешно обработан платеж YooKassa ([a-f0-9-]+).*?на (\d+(?:\.\d+)?)₽',
             ['clock', 'id', 'roubles']) AS payment,
-        regexp_extract(line_text, '(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d).*?Чек NaloGO создан для платежа ([a-f0-9-]+): [\pL\pN_]',
+        regexp_extract(line_text,
+            '(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d).*?Чек NaloGO создан для платежа ([a-f0-9-]+): [\pL\pN_]',
             ['clock', 'id']) AS receipt
     FROM text_lines WHERE file_kind = 'payments'
 ), payments AS (
     SELECT try_cast(payment.clock AS TIMESTAMP)::DATE AS payment_date,
         trunc(try_cast(payment.roubles AS DECIMAL(30, 12)) * 100) AS kopeks,
-        payment.id NOT IN (SELECT receipt.id FROM lines WHERE try_cast(receipt.clock AS TIMESTAMP) IS NOT NULL) AS lacking
+        payment.id NOT IN (SELECT receipt.id FROM lines WHERE try_cast(receipt.clock AS TIMESTAMP) IS NOT NULL)
+            AS lacking
     FROM lines WHERE payment_date IS NOT NULL
     QUALIFY line_no = max(line_no) OVER (PARTITION BY payment.id)
 )

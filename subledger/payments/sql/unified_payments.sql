@@ -5,12 +5,14 @@ WITH open_statuses(gateway, statuses) AS (VALUES
     ('kassa_ai', ['pending', 'created', 'processing']), ('severpay', ['pending', 'processing']), ('riopay', ['pending'])
 ), latest AS (
     SELECT *, count(*) OVER (PARTITION BY payment_method, external_id) AS callbacks,
-        CASE WHEN (is_paid OR lower(status) IN ('completed', 'confirmed', 'paid', 'paid_over', 'succeeded', 'success')) THEN 'paid'
+        CASE WHEN (is_paid OR lower(status) IN ('completed', 'confirmed', 'paid', 'paid_over', 'succeeded', 'success'))
+            THEN 'paid'
             WHEN lower(status) IN ('cancel', 'canceled', 'cancelled', 'declined', 'error', 'expired', 'fail',
                 'failed', 'amount_mismatch') THEN 'cancelled'
             ELSE 'pending' END AS state
     FROM (SELECT DISTINCT * FROM payment_callbacks WHERE external_id != '')
-    QUALIFY row_number() OVER (PARTITION BY payment_method, external_id ORDER BY event_at DESC NULLS LAST, callback_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY payment_method, external_id
+        ORDER BY event_at DESC NULLS LAST, callback_id DESC) = 1
 )
 SELECT payment_method, external_id, user_id, amount_kopeks, status, event_at, callbacks, state,
     (state = 'pending' AND event_at >= '2024-01-29 23:59:59+00' AND (

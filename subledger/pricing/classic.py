@@ -49,16 +49,22 @@ def quote_classic_plans(shop: Shop) -> DataFrame:
                 "coalesce(aggregate(connected_squads, 0L, (sum, uuid) -> sum + coalesce(squad_prices[uuid], 0)), 0)"
             ),
             "traffic": monthly_traffic_price(),
-            "devices": at_least(F.col("device_limit").cast("bigint") - INCLUDED_DEVICES, 0)
-            * shop.settings.default_device_kopeks,
+            "devices": (
+                at_least(F.col("device_limit").cast("bigint") - INCLUDED_DEVICES, 0)
+                * shop.settings.default_device_kopeks
+            ),
         })
         .select("*", F.explode(periods).alias("period_days", "period_kopeks"))
     )
     months = billed_months("period_days")
-    after_group = discounted("period_kopeks", period_discount("period_days")) + months * (
-        discounted("squads", "server_percent")
-        + discounted("traffic", "traffic_percent")
-        + discounted("devices", "device_percent")
+    after_group = (
+        discounted("period_kopeks", period_discount("period_days"))
+        + months
+        * (
+            discounted("squads", "server_percent")
+            + discounted("traffic", "traffic_percent")
+            + discounted("devices", "device_percent")
+        )
     )
     return plans.withColumn("after_group", after_group).select(*named(
         subscription_id="id",
@@ -77,7 +83,9 @@ def traffic_reset_quotes(
     spark: SparkSession, data_dir: str, *, base_kopeks: int = PERIOD_KOPEKS[30], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Price zeroing the used traffic of each live paid subscription: a month of its quota, but at least the base."""
-    metered = Shop.open(spark, data_dir).subscriptions.where(is_live(settings)).where("NOT is_trial AND traffic_limit_gb > 0")
+    metered = Shop.open(spark, data_dir).subscriptions.where(is_live(settings)).where(
+        "NOT is_trial AND traffic_limit_gb > 0"
+    )
     return metered.select(*named(
         subscription_id="id",
         quota_kopeks=monthly_traffic_price().cast("bigint"),

@@ -50,9 +50,12 @@ class GroupAssignment(Step):
         automatic = F.expr("(assigned_by IN ('auto', 'promocode')) IS TRUE")
         # At most two entries per catalogue group, however many records a user has.
         held = (
-            shop.table("group_members").join(standings, "promo_group_id")
-            .groupBy("user_id", "standing", automatic.alias("automatic")).count()
-            .groupBy("user_id").agg(F.collect_list(F.struct("standing", "automatic", "count")).alias("held"))
+            shop.table("group_members")
+            .join(standings, "promo_group_id")
+            .groupBy("user_id", "standing", automatic.alias("automatic"))
+            .count()
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("standing", "automatic", "count")).alias("held"))
         )
         superseded = "(entry.automatic AND entry.standing != tier) IS TRUE"
         return (
@@ -75,16 +78,18 @@ class GroupAssignment(Step):
         records = shop.table("group_members").dropna(subset=MEMBERSHIP)
         tiers = decisions.where("tier_group_id IS NOT NULL").select("user_id", "tier_group_id")
         remaining = lookup(records, tiers, "user_id", spread="id").where(~_is_superseded())
-        earned = (
-            tiers.selectExpr("user_id", "tier_group_id AS promo_group_id", "'auto' AS assigned_by")
-            .join(records.select(MEMBERSHIP).distinct(), MEMBERSHIP, "anti")
+        earned = tiers.selectExpr("user_id", "tier_group_id AS promo_group_id", "'auto' AS assigned_by").join(
+            records.select(MEMBERSHIP).distinct(), MEMBERSHIP, "anti"
         )
         memberships = stack([
-            first_per_key(remaining, MEMBERSHIP, ["id"]), shop.new_rows("group_members", earned, ["user_id"])
+            first_per_key(remaining, MEMBERSHIP, ["id"]),
+            shop.new_rows("group_members", earned, ["user_id"]),
         ])
         return {
             "group_members": conform(memberships, records.schema),
-            "app_users": update(shop.users, decisions.selectExpr("user_id AS id", "primary_group_id AS promo_group_id")),
+            "app_users": update(
+                shop.users, decisions.selectExpr("user_id AS id", "primary_group_id AS promo_group_id")
+            ),
         }
 
 
@@ -96,10 +101,17 @@ def promo_group_assignment(spark: SparkSession, data_dir: str, **options: Unpack
 def promo_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each promo group's distinct members, and the users whose primary group it is."""
     shop = Shop.open(spark, data_dir)
-    sizes = added_up([
-        shop.table("group_members").select(MEMBERSHIP).dropna().distinct().selectExpr("promo_group_id", "1 AS members"),
-        shop.users.selectExpr("promo_group_id", "1 AS primary_users"),
-    ], "promo_group_id")
+    sizes = added_up(
+        [
+            shop.table("group_members")
+            .select(MEMBERSHIP)
+            .dropna()
+            .distinct()
+            .selectExpr("promo_group_id", "1 AS members"),
+            shop.users.selectExpr("promo_group_id", "1 AS primary_users"),
+        ],
+        "promo_group_id",
+    )
     return shop.catalog("promo_group").select("promo_group_id", "title").join(sizes, "promo_group_id", "left").fillna(0)
 
 
@@ -114,10 +126,13 @@ def list_purchasables(users: DataFrame, tariffs: DataFrame, squads: DataFrame) -
         return listed.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
 
     return (
-        users.select("id", "promo_group_id", *named(
-            tariffs=by_id(tariffs, "tariff_id", "coalesce(size(allowed_groups), 0) <= 0 AS unrestricted"),
-            squads=by_id(squads, "squad_id", "(coalesce(current_users, 0) >= max_users) IS NOT TRUE AS has_room"),
-        ))
+        users.select(
+            "id", "promo_group_id",
+            *named(
+                tariffs=by_id(tariffs, "tariff_id", "coalesce(size(allowed_groups), 0) <= 0 AS unrestricted"),
+                squads=by_id(squads, "squad_id", "(coalesce(current_users, 0) >= max_users) IS NOT TRUE AS has_room"),
+            ),
+        )
         .selectExpr(
             "id",
             "filter(tariffs, t -> t.unrestricted OR array_contains(t.allowed_groups, promo_group_id)) AS tariffs",

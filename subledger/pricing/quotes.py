@@ -19,8 +19,8 @@ def quote_renewals(shop: Shop) -> DataFrame:
     subscriptions = with_tariff(with_buyer(shop.subscriptions, shop), shop.catalog("tariff"))
     periods = F.expr("explode(IF(tariff.is_daily, array(1), map_keys(tariff.period_prices)))")
     return with_period_price(subscriptions.withColumn("period_days", periods), shop.settings).selectExpr(
-        "id AS subscription_id", "period_days", "list_kopeks", "group_discount_kopeks", "offer_discount_kopeks",
-        "final_kopeks",
+        "id AS subscription_id",
+        "period_days", "list_kopeks", "group_discount_kopeks", "offer_discount_kopeks", "final_kopeks",
     )
 
 
@@ -47,16 +47,21 @@ def quote_switches(shop: Shop) -> DataFrame:
     tariff's shortest period, and moving between two is free.
     """
     shortest = F.expr("array_min(filter(map_keys(period_prices), days -> days > 0))")
-    tariffs = shop.catalog("tariff").select("tariff_id", "is_active", *named(
-        is_daily=is_true("is_daily"),
-        day_price=or_else("daily_price_kopeks", 0),
-        periods=F.map_keys("period_prices"),
-        days=or_else(shortest, 1),
-        price=or_else(F.col("period_prices")[shortest], 0),
-    ))
+    tariffs = shop.catalog("tariff").select(
+        "tariff_id", "is_active",
+        *named(
+            is_daily=is_true("is_daily"),
+            day_price=or_else("daily_price_kopeks", 0),
+            periods=F.map_keys("period_prices"),
+            days=or_else(shortest, 1),
+            price=or_else(F.col("period_prices")[shortest], 0),
+        ),
+    )
     on_sale = tariffs.where("is_active").agg(F.collect_list(F.struct("*"))).scalar()
     moves = (
-        _paid_and_live(shop, tariffs).withColumn("on_sale", on_sale).withColumn("new", F.explode("on_sale"))
+        _paid_and_live(shop, tariffs)
+        .withColumn("on_sale", on_sale)
+        .withColumn("new", F.explode("on_sale"))
         .where("new.tariff_id != tariff_id")
     )
     old, new, days_left = F.col("tariff"), F.col("new"), F.col("days_left")
@@ -72,15 +77,12 @@ def quote_switches(shop: Shop) -> DataFrame:
         .when(old.is_daily, new.days)
         .otherwise(or_else(_nearest(old.periods, days_left), DAYS_PER_MONTH))
     )
-    return (
-        moves.withColumns({"raw_kopeks": raw, "group_percent": period_discount(discount_period)})
-        .select(*named(
-            subscription_id="id",
-            new_tariff_id=new.tariff_id,
-            raw_kopeks="raw_kopeks",
-            final_kopeks=discounted(discounted("raw_kopeks", "group_percent"), "offer_percent"),
-        ))
-    )
+    return moves.withColumns({"raw_kopeks": raw, "group_percent": period_discount(discount_period)}).select(*named(
+        subscription_id="id",
+        new_tariff_id=new.tariff_id,
+        raw_kopeks="raw_kopeks",
+        final_kopeks=discounted(discounted("raw_kopeks", "group_percent"), "offer_percent"),
+    ))
 
 
 def switch_quotes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +103,8 @@ def quote_addons(shop: Shop) -> DataFrame:
     prorated = floor_div(F.col("monthly_kopeks") * F.col("charged_days"), DAYS_PER_MONTH)
     final = F.when(F.col("monthly_kopeks") > 0, at_least(prorated, LEAST_ADDON_KOPEKS)).otherwise(prorated)
     return (
-        offered.select("*", F.inline("tariff.addons")).where("price IS NOT NULL")
+        offered.select("*", F.inline("tariff.addons"))
+        .where("price IS NOT NULL")
         .select(*named(
             subscription_id="id",
             addon="addon",

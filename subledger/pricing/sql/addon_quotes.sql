@@ -1,6 +1,7 @@
 WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT u.id AS user_id, u.status AS user_status, coalesce(u.balance_kopeks, 0) AS balance,
-        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100)) AS offer,
+        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100))
+            AS offer,
         try_cast(g.promo_group.period_discounts AS JSON) AS period_discounts,
         least(greatest(g.promo_group.device_percent, 0), 100) AS device_percent,
         least(greatest(g.promo_group.traffic_percent, 0), 100) AS traffic_percent,
@@ -11,7 +12,8 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT id, try_cast(tariff.pack_prices AS JSON) AS prices, unnest(json_keys(prices)) AS size
     FROM shop_catalog WHERE kind = 'tariff'
 ), addons AS (
-    SELECT id AS tariff_id, 'device' AS addon, tariff.device_price_kopeks AS price FROM shop_catalog WHERE kind = 'tariff'
+    SELECT id AS tariff_id, 'device' AS addon, tariff.device_price_kopeks AS price FROM shop_catalog
+    WHERE kind = 'tariff'
     UNION ALL SELECT id, 'pack_' || size, try_cast(prices->>size AS BIGINT) FROM packs
 )
 SELECT id AS subscription_id, addon,

@@ -14,15 +14,19 @@ WITH guest_purchases AS (
     SELECT row_id, amount_kopeks, (prices->>period_days::VARCHAR)::BIGINT AS price,
         CASE WHEN l.id IS NULL THEN 'unknown_landing'
             WHEN list_contains(l.landing.allowed_tariffs, p.tariff_id) IS NOT TRUE THEN 'tariff_not_offered'
-            WHEN t.is_active IS NOT TRUE THEN 'tariff_inactive' WHEN price IS NULL THEN 'period_not_offered' END AS refusal,
-        coalesce((try_cast(l.landing.discount_overrides AS JSON)->>p.tariff_id::VARCHAR)::INTEGER, l.landing.discount_percent)
+            WHEN t.is_active IS NOT TRUE THEN 'tariff_inactive'
+                WHEN price IS NULL THEN 'period_not_offered' END AS refusal,
+        coalesce((try_cast(l.landing.discount_overrides AS JSON)->>p.tariff_id::VARCHAR)::INTEGER,
+            l.landing.discount_percent)
             AS sale,
         CASE WHEN refusal IS NOT NULL THEN NULL
-            WHEN l.landing.discount_percent != 0 AND created_at >= l.landing.sale_from AND created_at < l.landing.sale_until
+            WHEN l.landing.discount_percent != 0 AND created_at >= l.landing.sale_from
+                AND created_at < l.landing.sale_until
                 THEN greatest(1, price - floor(price * least(greatest(sale, 0), 100) / 100)::BIGINT)
             ELSE price END AS expected_kopeks
     FROM guest_purchases p
-    LEFT JOIN shop_catalog l ON l.kind = 'landing' AND l.id = p.landing_id LEFT JOIN tariffs t ON t.tariff_id = p.tariff_id
+    LEFT JOIN shop_catalog l ON l.kind = 'landing' AND l.id = p.landing_id
+        LEFT JOIN tariffs t ON t.tariff_id = p.tariff_id
 )
 SELECT row_id AS purchase_id, coalesce(refusal, if(amount_kopeks = expected_kopeks, 'ok', 'price_differs')) AS verdict,
     expected_kopeks

@@ -14,7 +14,8 @@ WITH spend AS (
         (SELECT id FROM known WHERE threshold BETWEEN 1 AND kopeks ORDER BY threshold DESC, id DESC LIMIT 1) AS tier
     FROM app_users u LEFT JOIN spend ON spend.user_id = u.id
 ), memberships AS (
-    SELECT user_id, promo_group_id AS id, (tier != promo_group_id AND assigned_by IN ('auto', 'promocode')) IS TRUE AS lost
+    SELECT user_id, promo_group_id AS id,
+        (tier != promo_group_id AND assigned_by IN ('auto', 'promocode')) IS TRUE AS lost
     FROM group_members JOIN people USING (user_id)
     UNION ALL SELECT user_id, tier, false FROM people
 )

@@ -1,6 +1,7 @@
 WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT u.id AS user_id, u.status AS user_status, coalesce(u.balance_kopeks, 0) AS balance,
-        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100)) AS offer,
+        if(u.promo_offer_discount_expires_at <= now, 0, least(greatest(u.promo_offer_discount_percent, 0), 100))
+            AS offer,
         try_cast(g.promo_group.period_discounts AS JSON) AS period_discounts,
         least(greatest(g.promo_group.device_percent, 0), 100) AS device_percent,
         least(greatest(g.promo_group.traffic_percent, 0), 100) AS traffic_percent,
@@ -27,7 +28,8 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
             ELSE coalesce(list_min([[abs(p - n), p] FOR p IN a.periods])[2], 30) END AS span
     FROM running s JOIN rates a USING (tariff_id) JOIN rates b ON b.is_active AND b.tariff_id != a.tariff_id
 ), reduced AS (
-    SELECT *, raw - floor(raw * least(greatest((period_discounts->>span::VARCHAR)::INTEGER, 0), 100) / 100) AS rest FROM moves
+    SELECT *, raw - floor(raw * least(greatest((period_discounts->>span::VARCHAR)::INTEGER, 0), 100) / 100) AS rest
+    FROM moves
 )
 SELECT id AS subscription_id, tariff_id AS new_tariff_id, raw AS raw_kopeks,
     (rest - floor(rest * offer / 100))::BIGINT AS final_kopeks

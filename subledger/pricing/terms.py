@@ -28,14 +28,18 @@ def with_buyer(subscriptions: DataFrame, shop: Shop) -> DataFrame:
     Adds ``user_status``, ``balance_kopeks``, the unexpired ``offer_percent`` and the promo group's discounts.
     """
     expired = F.col("promo_offer_discount_expires_at") <= shop.settings.as_of
-    buyers = shop.users.select("promo_group_id", *named(
-        user_id="id",
-        user_status="status",
-        balance_kopeks=or_else("balance_kopeks", 0),
-        offer_percent=F.when(expired, 0).otherwise(F.col("promo_offer_discount_percent")),
-    ))
+    buyers = shop.users.select(
+        "promo_group_id",
+        *named(
+            user_id="id",
+            user_status="status",
+            balance_kopeks=or_else("balance_kopeks", 0),
+            offer_percent=F.when(expired, 0).otherwise(F.col("promo_offer_discount_percent")),
+        ),
+    )
     groups = shop.catalog("promo_group").select(
-        "promo_group_id", "period_discounts", "server_percent", "traffic_percent", "device_percent", "applies_to_addons"
+        "promo_group_id", "period_discounts", "server_percent", "traffic_percent", "device_percent",
+        "applies_to_addons",
     )
     owned = lookup(subscriptions, buyers, "user_id", spread="id", how="inner")
     return owned.join(broadcast_if_small(groups), "promo_group_id", "left")
@@ -64,7 +68,9 @@ def with_period_price(subscriptions: DataFrame, settings: Settings) -> DataFrame
     return (
         subscriptions.withColumns({
             "list_kopeks": base + devices,
-            "group_discount_kopeks": percent_of(base, period_discount("period_days")) + percent_of(devices, "device_percent"),
+            "group_discount_kopeks": (
+                percent_of(base, period_discount("period_days")) + percent_of(devices, "device_percent")
+            ),
         })
         .withColumn("offer_discount_kopeks", percent_of(after_group, "offer_percent"))
         .withColumn("final_kopeks", after_group - F.col("offer_discount_kopeks"))

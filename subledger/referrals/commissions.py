@@ -47,7 +47,8 @@ class Commissions(Step):
     def decide(self, shop: Shop) -> DataFrame:
         settings = shop.settings
         topups = (
-            shop.ledger.where(is_deposit()).where("amount_kopeks > 0 AND payment_method NOT IN ('manual', 'balance')")
+            shop.ledger.where(is_deposit())
+            .where("amount_kopeks > 0 AND payment_method NOT IN ('manual', 'balance')")
             .selectExpr("id AS ledger_id", "user_id", "amount_kopeks", "created_at")
         )
         qualifying = topups.where(F.col("amount_kopeks") >= settings.first_topup_minimum_kopeks)
@@ -61,11 +62,15 @@ class Commissions(Step):
         fixed_part = F.when(is_first, settings.inviter_bonus_kopeks).otherwise(0)
         return (
             lookup(topups, terms, "user_id", spread="ledger_id", how="inner")
-            .select("ledger_id", "user_id", "referrer_id", *named(
-                reason=F.when(is_first, FIRST_TOPUP).otherwise(LATER_TOPUP),
-                referrer_kopeks=percent_of("amount_kopeks", "percent") + fixed_part,
-                bonus_kopeks=F.when(is_first, settings.invitee_bonus_kopeks).otherwise(0).cast("bigint"),
-            ), "campaign_id", "created_at")
+            .select(
+                "ledger_id", "user_id", "referrer_id",
+                *named(
+                    reason=F.when(is_first, FIRST_TOPUP).otherwise(LATER_TOPUP),
+                    referrer_kopeks=percent_of("amount_kopeks", "percent") + fixed_part,
+                    bonus_kopeks=F.when(is_first, settings.invitee_bonus_kopeks).otherwise(0).cast("bigint"),
+                ),
+                "campaign_id", "created_at",
+            )
             .where("referrer_kopeks > 0")
         )
 
@@ -75,7 +80,10 @@ class Commissions(Step):
         )
         return {
             "commission_earnings": decisions.selectExpr(
-                "ledger_id", "referrer_id AS user_id", "user_id AS referral_id", "referrer_kopeks AS amount_kopeks",
+                "ledger_id",
+                "referrer_id AS user_id",
+                "user_id AS referral_id",
+                "referrer_kopeks AS amount_kopeks",
                 "reason", "campaign_id", "created_at",
             ),
             "commission_wallet_credits": wallet_totals(credits.where("amount_kopeks > 0")),
@@ -107,17 +115,25 @@ class BonusRepair(Step):
             commission_terms(shop.users, settings)
             .join(paid.distinct(), ["user_id", "referrer_id"], "anti")
             .join(firsts.where(F.col("amount_kopeks") >= settings.first_topup_minimum_kopeks), "user_id")
-            .select("user_id", "referrer_id", *named(
-                first_deposit_kopeks="amount_kopeks",
-                user_bonus_kopeks=F.lit(settings.invitee_bonus_kopeks).cast("bigint"),
-                referrer_bonus_kopeks=at_least(percent_of("amount_kopeks", "percent"), settings.inviter_bonus_kopeks),
-            ))
+            .select(
+                "user_id", "referrer_id",
+                *named(
+                    first_deposit_kopeks="amount_kopeks",
+                    user_bonus_kopeks=F.lit(settings.invitee_bonus_kopeks).cast("bigint"),
+                    referrer_bonus_kopeks=at_least(
+                        percent_of("amount_kopeks", "percent"), settings.inviter_bonus_kopeks
+                    ),
+                ),
+            )
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         earnings = decisions.select(*named(
-            user_id="referrer_id", referral_id="user_id", amount_kopeks="referrer_bonus_kopeks",
-            reason=F.lit(FIRST_TOPUP), created_at=shop.settings.as_of,
+            user_id="referrer_id",
+            referral_id="user_id",
+            amount_kopeks="referrer_bonus_kopeks",
+            reason=F.lit(FIRST_TOPUP),
+            created_at=shop.settings.as_of,
         ))
         rewards = decisions.withColumnRenamed("user_id", "referral_id").selectExpr(
             "referral_id", "'referral_reward' AS entry_type", """stack(2,
@@ -128,7 +144,9 @@ class BonusRepair(Step):
         booked = book(shop, rewards, ["referral_id", "description"])
         return {
             **booked,
-            "app_users": update(booked["app_users"], decisions.selectExpr("user_id AS id", "true AS has_made_first_topup")),
+            "app_users": update(
+                booked["app_users"], decisions.selectExpr("user_id AS id", "true AS has_made_first_topup")
+            ),
             "referral_earnings": shop.inserted("referral_earnings", earnings, ["referral_id"]),
         }
 

@@ -29,9 +29,10 @@ def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame)
     the first purchase, by the contest's type, and null if the referral does not score.
     """
     end = micros("end_at")
-    windows = contests.where("is_active").select("contest_id", "contest_type", *named(
-        range_start=micros("start_at"), range_end=F.when(end % DAY == 0, end + (DAY - 1)).otherwise(end)
-    ))
+    windows = contests.where("is_active").select(
+        "contest_id", "contest_type",
+        *named(range_start=micros("start_at"), range_end=F.when(end % DAY == 0, end + (DAY - 1)).otherwise(end)),
+    )
     deposit = is_deposit() & F.col("payment_method").isNotNull()
     payments = (
         join_ranges(ledger.where(is_purchase() | deposit), micros("created_at"), windows)
@@ -48,9 +49,14 @@ def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame)
     return (
         join_ranges(invitations(users), micros("created_at"), windows)
         .join(payments, EVENT_KEY, "left")
-        .select(*EVENT_KEY, "referrer_id", "first_paid_at", *named(
-            scored_at=scored_at, amount_kopeks=or_else("amount_kopeks", 0), deposit_kopeks=or_else("deposit_kopeks", 0)
-        ))
+        .select(
+            *EVENT_KEY, "referrer_id", "first_paid_at",
+            *named(
+                scored_at=scored_at,
+                amount_kopeks=or_else("amount_kopeks", 0),
+                deposit_kopeks=or_else("deposit_kopeks", 0),
+            ),
+        )
     )
 
 
@@ -107,6 +113,12 @@ class ContestStandings(Step):
 
 def contest_leaderboard(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Rank the inviters who scored in each referral contest, and write the contests' totals."""
-    return ContestStandings().run(spark, data_dir, **options).where("score > 0").select(
-        "contest_id", "referrer_id", "place", "score", "referrals", "paid_referrals", "amount_kopeks", "deposit_kopeks"
+    return (
+        ContestStandings()
+        .run(spark, data_dir, **options)
+        .where("score > 0")
+        .select(
+            "contest_id", "referrer_id", "place", "score", "referrals", "paid_referrals", "amount_kopeks",
+            "deposit_kopeks",
+        )
     )

@@ -34,9 +34,12 @@ def lost_referrals(clicks: DataFrame, users: DataFrame) -> DataFrame:
     return (
         lookup(last_clicks, owners, "referral_code", spread="telegram_id")
         .join(accounts, "telegram_id", "left")
-        .select("telegram_id", "clicked_at", "referral_code", *named(
-            user_id="id", referrer_id="referrer_id", reason=reason, repairable=is_true(F.expr("id != referrer_id"))
-        ))
+        .select(
+            "telegram_id", "clicked_at", "referral_code",
+            *named(
+                user_id="id", referrer_id="referrer_id", reason=reason, repairable=is_true(F.expr("id != referrer_id"))
+            ),
+        )
         .where("reason IS NOT NULL")
     )
 

@@ -35,15 +35,21 @@ def network_members(users: DataFrame, registrations: DataFrame) -> DataFrame:
 def trace_ancestry(users: DataFrame, max_depth: int) -> DataFrame:
     """Each user's number of distinct ancestors, their root, and why there is none if there is none."""
     path, user = F.col("path"), F.col("user_id")
-    return inviter_paths(users, max_depth).select("user_id", *named(
-        ancestors=F.size(F.array_except(path, F.array(user))),
-        root_id=F.when(F.col("reaches_root"), F.coalesce(F.try_element_at(path, F.lit(-1)), user)),
-        chain_state=first_label({
-            "rooted": F.col("reaches_root"),
-            "on_loop": F.array_contains(path, user),
-            "below_loop": F.size(F.array_distinct(path)) < F.size(path),
-        }, "too_deep"),
-    ))
+    return inviter_paths(users, max_depth).select(
+        "user_id",
+        *named(
+            ancestors=F.size(F.array_except(path, F.array(user))),
+            root_id=F.when(F.col("reaches_root"), F.coalesce(F.try_element_at(path, F.lit(-1)), user)),
+            chain_state=first_label(
+                {
+                    "rooted": F.col("reaches_root"),
+                    "on_loop": F.array_contains(path, user),
+                    "below_loop": F.size(F.array_distinct(path)) < F.size(path),
+                },
+                "too_deep",
+            ),
+        ),
+    )
 
 
 def referral_ancestry(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -58,11 +64,14 @@ def roll_up_branches(users: DataFrame, ledger: DataFrame, max_depth: int) -> Dat
     """
     # A path repeats only after going round a loop, so dropping repeats leaves each position as it was.
     branches = (
-        inviter_paths(users, max_depth).where("size(path) > 0")
+        inviter_paths(users, max_depth)
+        .where("size(path) > 0")
         .join(spend_per_user(ledger), "user_id", "left")
         .selectExpr("spend_kopeks", "posexplode(array_distinct(path)) AS (position, ancestor_id)")
         .groupBy(F.col("ancestor_id").alias("user_id"))
-        .agg(*named(branch_users=F.count("*"), branch_depth=F.max("position") + 1, branch_spend_kopeks=total("spend_kopeks")))
+        .agg(*named(
+            branch_users=F.count("*"), branch_depth=F.max("position") + 1, branch_spend_kopeks=total("spend_kopeks")
+        ))
     )
     return users.selectExpr("id AS user_id").join(branches, "user_id", "left").fillna(0)
 
@@ -80,24 +89,30 @@ class NetworkGraph(Step):
     decisions_table = "network_nodes"
 
     def decide(self, shop: Shop) -> DataFrame:
-        spenders = (
-            shop.users.selectExpr("id AS user_id", "referred_by_id AS referrer_id")
-            .join(spend_per_user(shop.ledger).drop("purchases"), "user_id", "left")
+        spenders = shop.users.selectExpr("id AS user_id", "referred_by_id AS referrer_id").join(
+            spend_per_user(shop.ledger).drop("purchases"), "user_id", "left"
+        )
+        as_inviter = added_up(
+            [
+                spenders.selectExpr("referrer_id AS user_id", "1 AS direct_referrals", "spend_kopeks AS direct_spend"),
+                shop.earnings.selectExpr("user_id", "amount_kopeks AS earned"),
+            ],
+            "user_id",
         )
-        as_inviter = added_up([
-            spenders.selectExpr("referrer_id AS user_id", "1 AS direct_referrals", "spend_kopeks AS direct_spend"),
-            shop.earnings.selectExpr("user_id", "amount_kopeks AS earned"),
-        ], "user_id")
         return (
-            spenders.join(as_inviter, "user_id", "left").join(first_campaigns(shop.registrations), "user_id", "left")
+            spenders.join(as_inviter, "user_id", "left")
+            .join(first_campaigns(shop.registrations), "user_id", "left")
             .where("referrer_id IS NOT NULL OR direct_referrals > 0 OR campaign_id IS NOT NULL")
-            .select("user_id", "referrer_id", *named(
-                direct_referrals=or_else("direct_referrals", 0),
-                earned_kopeks=or_else("earned", 0),
-                own_spend_kopeks=or_else("spend_kopeks", 0),
-                direct_spend_kopeks=or_else("direct_spend", 0),
-                campaign_id="campaign_id",
-            ))
+            .select(
+                "user_id", "referrer_id",
+                *named(
+                    direct_referrals=or_else("direct_referrals", 0),
+                    earned_kopeks=or_else("earned", 0),
+                    own_spend_kopeks=or_else("spend_kopeks", 0),
+                    direct_spend_kopeks=or_else("direct_spend", 0),
+                    campaign_id="campaign_id",
+                ),
+            )
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
@@ -152,7 +167,9 @@ class ScopeMembers(Step):
         partners = shop.users.where("partner_status = 'approved'").selectExpr("id AS partner_user_id")
         campaigns = shop.catalog("campaign")
         owners = campaigns.selectExpr("campaign_id", "'campaign' AS scope_kind", "campaign_id AS scope_id").union(
-            campaigns.join(partners, "partner_user_id", "semi").selectExpr("campaign_id", "'partner'", "partner_user_id")
+            campaigns.join(partners, "partner_user_id", "semi").selectExpr(
+                "campaign_id", "'partner'", "partner_user_id"
+            )
         )
         registrants = shop.registrations.join(broadcast_if_small(owners), "campaign_id")
         themselves = partners.selectExpr("'partner'", "partner_user_id", "partner_user_id")
@@ -163,9 +180,19 @@ def scoped_network(
     spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, **options: Unpack[RunOptions]
 ) -> DataFrame:
     """Write the members of each campaign's and partner's sub-network, and report its size and spend."""
-    members = ScopeMembers(max_depth).run(spark, data_dir, **options).select(*SCOPE, *named(
-        seeds=one_if(F.col("depth") == 0), members=1, edges=one_if("inviter_is_member"), spend_kopeks="spend_kopeks"
-    ))
+    members = (
+        ScopeMembers(max_depth)
+        .run(spark, data_dir, **options)
+        .select(
+            *SCOPE,
+            *named(
+                seeds=one_if(F.col("depth") == 0),
+                members=1,
+                edges=one_if("inviter_is_member"),
+                spend_kopeks="spend_kopeks",
+            ),
+        )
+    )
     return added_up([members, _scopes(Shop.open(spark, data_dir))], *SCOPE)
 
 
@@ -173,4 +200,6 @@ def with_loop_flag(proposed: DataFrame, users: DataFrame, max_depth: int) -> Dat
     """Add ``closes_loop`` to links from ``user_id`` to ``referrer_id``: the user is that inviter or above them."""
     above = inviter_paths(users, max_depth).selectExpr("user_id AS referrer_id", "path")
     closes_loop = F.expr("(user_id = referrer_id OR array_contains(path, user_id)) IS TRUE")
-    return lookup(proposed, above, "referrer_id", spread="user_id").select(*proposed.columns, closes_loop.alias("closes_loop"))
+    return lookup(proposed, above, "referrer_id", spread="user_id").select(
+        *proposed.columns, closes_loop.alias("closes_loop")
+    )

@@ -19,24 +19,29 @@ ACTIVE_WITHIN_DAYS = 30
 
 def describe_referrals(shop: Shop) -> DataFrame:
     """Every invited user with what they earned their inviter, what they deposited and whether they are still around."""
-    earned = (
-        shop.earnings.groupBy(F.col("user_id").alias("referrer_id"), "referral_id")
-        .agg(F.sum("amount_kopeks").alias("earned_kopeks"))
+    earned = shop.earnings.groupBy(F.col("user_id").alias("referrer_id"), "referral_id").agg(
+        F.sum("amount_kopeks").alias("earned_kopeks")
     )
     deposits = (
-        shop.ledger.where(is_deposit()).groupBy(F.col("user_id").alias("referral_id"))
+        shop.ledger.where(is_deposit())
+        .groupBy(F.col("user_id").alias("referral_id"))
         .agg(*named(deposits=F.count("*"), deposit_kopeks=F.sum("amount_kopeks")))
     )
     live = live_users(shop.subscriptions, shop.settings).withColumnRenamed("user_id", "referral_id")
     return (
         invitations(shop.users)
-        .join(deposits, "referral_id", "left").join(live, "referral_id", "left").join(earned, PAIR, "left")
-        .select(*PAIR, *named(
-            **{figure: or_else(figure, 0) for figure in ("earned_kopeks", "deposits", "deposit_kopeks")},
-            is_live=is_true("is_live"),
-            is_active=is_true(whole_days("last_activity", shop.settings.as_of) <= ACTIVE_WITHIN_DAYS),
-            age_days=whole_days("created_at", shop.settings.as_of),
-        ))
+        .join(deposits, "referral_id", "left")
+        .join(live, "referral_id", "left")
+        .join(earned, PAIR, "left")
+        .select(
+            *PAIR,
+            *named(
+                **{figure: or_else(figure, 0) for figure in ("earned_kopeks", "deposits", "deposit_kopeks")},
+                is_live=is_true("is_live"),
+                is_active=is_true(whole_days("last_activity", shop.settings.as_of) <= ACTIVE_WITHIN_DAYS),
+                age_days=whole_days("created_at", shop.settings.as_of),
+            ),
+        )
     )
 
 
@@ -57,10 +62,13 @@ def rank_referrers(users: DataFrame, earnings: DataFrame, count: int, settings:
     """Six top lists: by earnings and by invitations, over all time, 30 and 7 days. The other measure breaks ties."""
     recent = {f"{days}d": F.col("created_at") >= settings.ago(days=days) for days in (30, 7)}
     horizon = F.explode(labels({"all": F.lit(True), **recent})).alias("horizon")
-    scores = added_up([
-        invitations(users).select(horizon, "referrer_id", F.lit(1).alias("invited")),
-        earnings.select(horizon, *named(referrer_id="user_id", earned_kopeks="amount_kopeks")),
-    ], "horizon", "referrer_id")
+    scores = added_up(
+        [
+            invitations(users).select(horizon, "referrer_id", F.lit(1).alias("invited")),
+            earnings.select(horizon, *named(referrer_id="user_id", earned_kopeks="amount_kopeks")),
+        ],
+        "horizon", "referrer_id",
+    )
     entries = of_existing_referrers(scores, users).selectExpr("*", """stack(2,
         'earnings',    earned_kopeks, invited,
         'invitations', invited,       earned_kopeks

@@ -14,7 +14,8 @@ WITH contests AS (
     GROUP BY ALL
 ), entrants AS (
     SELECT contest_id, referrer_id,
-        CASE contest_type WHEN 'referral_registered' THEN count(*) WHEN 'referral_paid' THEN count(paid_at) END AS score,
+        CASE contest_type WHEN 'referral_registered' THEN count(*)
+            WHEN 'referral_paid' THEN count(paid_at) END AS score,
         count(*) AS referrals, count(paid_at) AS paid_referrals, sum(paid)::BIGINT AS amount_kopeks,
         sum(deposited)::BIGINT AS deposit_kopeks
     FROM entries GROUP BY contest_id, contest_type, referrer_id

@@ -3,7 +3,8 @@ WITH first_deposits AS (
     FROM ledger_entries WHERE entry_type = 'deposit' GROUP BY user_id
 )
 SELECT u.id AS user_id, r.id AS referrer_id, kopeks AS first_deposit_kopeks, 10000::BIGINT AS user_bonus_kopeks,
-    greatest(10000, kopeks * if(r.referral_commission_percent BETWEEN 0 AND 100, r.referral_commission_percent, 25) // 100)
+    greatest(10000,
+        kopeks * if(r.referral_commission_percent BETWEEN 0 AND 100, r.referral_commission_percent, 25) // 100)
         AS referrer_bonus_kopeks
 FROM app_users u JOIN app_users r ON r.id = u.referred_by_id JOIN first_deposits d ON d.user_id = u.id
 WHERE kopeks >= 10000 AND NOT EXISTS (

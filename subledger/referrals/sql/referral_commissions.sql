@@ -10,7 +10,8 @@ WITH first_campaigns AS (
     FROM ledger_entries l JOIN app_users u ON u.id = l.user_id JOIN app_users r ON r.id = u.referred_by_id
     WHERE is_completed AND entry_type = 'deposit' AND amount_kopeks > 0 AND payment_method NOT IN ('manual', 'balance')
 )
-SELECT id AS ledger_id, user_id, referrer_id, if(is_first, 'referral_first_topup', 'referral_commission_topup') AS reason,
+SELECT id AS ledger_id, user_id, referrer_id,
+    if(is_first, 'referral_first_topup', 'referral_commission_topup') AS reason,
     commission + if(is_first, 10000, 0) AS referrer_kopeks, if(is_first, 10000, 0)::BIGINT AS bonus_kopeks, campaign_id
 FROM topups LEFT JOIN first_campaigns USING (user_id)
 WHERE referrer_kopeks > 0

@@ -6,7 +6,8 @@ WITH bot_lines AS (
 ), found AS (
     SELECT line_no, logged_at,
         regexp_extract(line, '📩 Сообщение от ID:(\d+): /start (ref[\pL\pN_]+)', ['chat', 'code']) AS typed,
-        regexp_extract(line, '💾 Сохранен start payload ''(ref[\pL\pN_]+)'' для пользователя (\d+)', ['code', 'chat']) AS saved,
+        regexp_extract(line, '💾 Сохранен start payload ''(ref[\pL\pN_]+)'' для пользователя (\d+)', ['code', 'chat'])
+            AS saved,
         try_cast(if(typed['chat'] != '', typed['chat'], saved['chat']) AS BIGINT) AS chat,
         regexp_replace(if(typed['chat'] != '', typed['code'], saved['code']), '^ref_ref', 'ref') AS code
     FROM bot_lines WHERE logged_at IS NOT NULL
@@ -18,7 +19,8 @@ WITH bot_lines AS (
 )
 SELECT chat AS telegram_id, logged_at AS clicked_at, code AS referral_code, user_id, referrer_id,
     CASE WHEN user_id IS NULL THEN 'not_registered' WHEN created_at < logged_at THEN NULL
-        WHEN referred_by_id IS NULL THEN 'no_referrer' WHEN referred_by_id != referrer_id THEN 'wrong_referrer' END AS reason,
+        WHEN referred_by_id IS NULL THEN 'no_referrer'
+            WHEN referred_by_id != referrer_id THEN 'wrong_referrer' END AS reason,
     (user_id != referrer_id) IS TRUE AS repairable
 FROM last_clicks LEFT JOIN app_users ON id = user_id
 WHERE reason IS NOT NULL

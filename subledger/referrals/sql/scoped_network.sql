@@ -14,7 +14,8 @@ WITH RECURSIVE walks(user_id, reached, steps) AS (
     UNION ALL SELECT 'partner', id FROM app_users WHERE partner_status = 'approved'
 ), seeds AS (
     SELECT 'campaign' AS scope_kind, campaign_id AS scope_id, user_id AS seed FROM campaign_registrations
-    UNION SELECT 'partner', partner_user_id, user_id FROM campaign_registrations r JOIN campaigns c ON c.id = r.campaign_id
+    UNION SELECT 'partner', partner_user_id, user_id
+        FROM campaign_registrations r JOIN campaigns c ON c.id = r.campaign_id
     UNION SELECT 'partner', id, id FROM app_users WHERE partner_status = 'approved'
 ), members AS (
     SELECT scope_kind, scope_id, user_id, referred_by_id, bool_or(steps = 0) AS is_seed

@@ -35,15 +35,24 @@ def earned_by_horizon(settings: Settings) -> list[Column]:
     )
 
 
-def summarise_referrers(users: DataFrame, subscriptions: DataFrame, earnings: DataFrame, settings: Settings) -> DataFrame:
+def summarise_referrers(
+    users: DataFrame, subscriptions: DataFrame, earnings: DataFrame, settings: Settings
+) -> DataFrame:
     """One row per user who has invited someone or earned something."""
     live = live_users(subscriptions, settings).withColumnRenamed("user_id", "referral_id")
-    invited = invitations(users).join(live, "referral_id", "left").select("referrer_id", *named(
-        invited=1,
-        topped_up=one_if("has_made_first_topup"),
-        live=one_if("is_live"),
-        invited_30d=one_if(F.col("created_at") >= settings.ago(days=30)),
-    ))
+    invited = (
+        invitations(users)
+        .join(live, "referral_id", "left")
+        .select(
+            "referrer_id",
+            *named(
+                invited=1,
+                topped_up=one_if("has_made_first_topup"),
+                live=one_if("is_live"),
+                invited_30d=one_if(F.col("created_at") >= settings.ago(days=30)),
+            ),
+        )
+    )
     earned = earnings.select(F.col("user_id").alias("referrer_id"), *earned_by_horizon(settings))
     change = F.col("earned_7d") - F.col("earned_previous_7d")
     return of_existing_referrers(added_up([invited, earned], "referrer_id"), users).select(
@@ -91,15 +100,23 @@ def referral_daily_series(
 def summarise_program(users: DataFrame, earnings: DataFrame, settings: Settings) -> DataFrame:
     """Users, referrals and payouts by the inviter's partner status. The ``pending`` users are open applications."""
     amount = F.col("amount_kopeks")
-    horizons = {"paid_today": settings.midnight(), **{f"paid_{days}d": settings.ago(days=days) for days in (7, 30, 365)}}
-    per_referrer = added_up([
-        invitations(users).select("referrer_id", *named(referrals=1, paying_referrals=one_if("has_made_first_topup"))),
-        earnings.select(*named(
-            referrer_id="user_id",
-            paid_total=amount,
-            **{name: F.when(F.col("created_at") >= since, amount) for name, since in horizons.items()},
-        )),
-    ], "referrer_id")
+    horizons = {
+        "paid_today": settings.midnight(),
+        **{f"paid_{days}d": settings.ago(days=days) for days in (7, 30, 365)},
+    }
+    per_referrer = added_up(
+        [
+            invitations(users).select(
+                "referrer_id", *named(referrals=1, paying_referrals=one_if("has_made_first_topup"))
+            ),
+            earnings.select(*named(
+                referrer_id="user_id",
+                paid_total=amount,
+                **{name: F.when(F.col("created_at") >= since, amount) for name, since in horizons.items()},
+            )),
+        ],
+        "referrer_id",
+    )
     per_user = (
         users.selectExpr("id AS referrer_id", "partner_status", "1 AS user_count")
         .join(per_referrer, "referrer_id", "left")
@@ -107,7 +124,8 @@ def summarise_program(users: DataFrame, earnings: DataFrame, settings: Settings)
     )
     return added_up([per_user.drop("referrer_id")], "partner_status").select(
         "partner_status", "user_count", "referrers", "referrals", "paying_referrals",
-        percent("paying_referrals", "referrals", 2).alias("paying_percent"), "paid_total", *horizons,
+        percent("paying_referrals", "referrals", 2).alias("paying_percent"),
+        "paid_total", *horizons,
     )
 
 

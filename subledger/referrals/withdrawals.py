@@ -36,29 +36,40 @@ def withdrawable(shop: Shop, minimum_kopeks: int, cooldown_days: int) -> DataFra
     They may ask for it if it reaches the minimum and their last request is settled and old enough.
     """
     status = F.col("status")
-    earners = shop.earnings.groupBy("user_id").agg(*named(earned_kopeks=F.sum("amount_kopeks"), since=F.min("created_at")))
-    blocks_next = is_true(status == "pending") | (F.col("created_at") > shop.settings.ago(days=cooldown_days))
-    requests = shop.table("withdrawals").groupBy("user_id").agg(*named(
-        withdrawn_kopeks=total("amount_kopeks", status.isin("approved", "completed")),
-        pending_kopeks=total("amount_kopeks", status == "pending"),
-        must_wait=F.max_by(blocks_next, F.when(F.col("created_at").isNotNull(), F.struct("created_at", "id"))),
+    earners = shop.earnings.groupBy("user_id").agg(*named(
+        earned_kopeks=F.sum("amount_kopeks"), since=F.min("created_at")
     ))
+    blocks_next = is_true(status == "pending") | (F.col("created_at") > shop.settings.ago(days=cooldown_days))
+    requests = (
+        shop.table("withdrawals")
+        .groupBy("user_id")
+        .agg(*named(
+            withdrawn_kopeks=total("amount_kopeks", status.isin("approved", "completed")),
+            pending_kopeks=total("amount_kopeks", status == "pending"),
+            must_wait=F.max_by(blocks_next, F.when(F.col("created_at").isNotNull(), F.struct("created_at", "id"))),
+        ))
+    )
     debits = shop.ledger.where(is_completed(*SPENDING_TYPES))
     spending = (
         lookup(debits, earners.select("user_id", "since"), "user_id", spread="id", how="inner")
         .where("created_at >= since")
-        .groupBy("user_id").agg(F.abs(F.sum("amount_kopeks")).alias("spent_since_kopeks"))
+        .groupBy("user_id")
+        .agg(F.abs(F.sum("amount_kopeks")).alias("spent_since_kopeks"))
     )
     available = F.expr("least(balance_kopeks, greatest(0, earned_kopeks - withdrawn_kopeks - pending_kopeks))")
     return (
         earners.join(shop.users.selectExpr("id AS user_id", "balance_kopeks"), "user_id")
-        .join(requests, "user_id", "left").join(spending, "user_id", "left")
+        .join(requests, "user_id", "left")
+        .join(spending, "user_id", "left")
         .fillna(0)
-        .select("user_id", "earned_kopeks", "withdrawn_kopeks", "pending_kopeks", *named(
-            available_kopeks=available,
-            spent_since_kopeks="spent_since_kopeks",
-            eligible=(available >= minimum_kopeks) & ~is_true("must_wait"),
-        ))
+        .select(
+            "user_id", "earned_kopeks", "withdrawn_kopeks", "pending_kopeks",
+            *named(
+                available_kopeks=available,
+                spent_since_kopeks="spent_since_kopeks",
+                eligible=(available >= minimum_kopeks) & ~is_true("must_wait"),
+            ),
+        )
     )
 
 
@@ -78,25 +89,31 @@ def score_fraud_risk(users: DataFrame, ledger: DataFrame, earnings: DataFrame, s
     """Each user's sum of ``RISK_POINTS``, at most 100, and its level."""
     deposit = is_deposit() & F.col("payment_method").isNotNull()
     recent_deposit = deposit & (F.col("created_at") >= settings.ago(days=30))
-    wallets = ledger.where(deposit | is_completed(*SPENDING_TYPES)).groupBy(F.col("user_id").alias("id")).agg(*named(
-        deposited=total("amount_kopeks", deposit),
-        spent=F.abs(total("amount_kopeks", is_completed(*SPENDING_TYPES))),
-        pays=F.bool_or(deposit),
-        frequent=F.count_if(recent_deposit) > USUAL_MONTHLY_DEPOSITS,
-        heavy=total("amount_kopeks", recent_deposit) > USUAL_MONTHLY_KOPEKS,
-    ))
+    wallets = (
+        ledger.where(deposit | is_completed(*SPENDING_TYPES))
+        .groupBy(F.col("user_id").alias("id"))
+        .agg(*named(
+            deposited=total("amount_kopeks", deposit),
+            spent=F.abs(total("amount_kopeks", is_completed(*SPENDING_TYPES))),
+            pays=F.bool_or(deposit),
+            frequent=F.count_if(recent_deposit) > USUAL_MONTHLY_DEPOSITS,
+            heavy=total("amount_kopeks", recent_deposit) > USUAL_MONTHLY_KOPEKS,
+        ))
+    )
     # Each user gives evidence twice, about themself and about their inviter, from one pass over the ledger.
     evidence = users.join(wallets, "id", "left").selectExpr("""stack(2,
         id,             1, deposited, spent, 0, 0,         0,             0,
         referred_by_id, 0, 0L,        0L,    1, int(pays), int(frequent), int(heavy)
     ) AS (user_id, accounts, deposited, spent, referrals, paying_referrals, frequent_referrals, heavy_referrals)""")
-    earned = earnings.select("user_id", *named(
-        earned="amount_kopeks", earnings_this_week=(F.col("created_at") >= settings.ago(days=7)).cast("int")
-    ))
+    earned = earnings.select(
+        "user_id",
+        *named(earned="amount_kopeks", earnings_this_week=(F.col("created_at") >= settings.ago(days=7)).cast("int")),
+    )
     score = F.least(sum(map(F.expr, RISK_POINTS.values())), F.lit(100)).cast("int")
     level = first_label({name: F.col("risk_score") >= start for name, start in RISK_LEVELS.items()}, "low")
     return (
-        added_up([evidence, earned], "user_id").where("accounts > 0")
+        added_up([evidence, earned], "user_id")
+        .where("accounts > 0")
         .select("user_id", score.alias("risk_score"))
         .withColumn("risk_level", level)
     )

@@ -86,9 +86,10 @@ def key_figures(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, s
         )),
     ])
     return figures.select(
-        "total_users", "active_users", F.expr("total_users - active_users AS blocked_users"),
-        "new_users_30d", "seen_30d", "balance_kopeks",
-        "total_subscriptions", "active_subscriptions", "trial_subscriptions",
+        "total_users", "active_users",
+        F.expr("total_users - active_users AS blocked_users"),
+        "new_users_30d", "seen_30d", "balance_kopeks", "total_subscriptions", "active_subscriptions",
+        "trial_subscriptions",
         percent("payers", "subscribers").alias("conversion_percent"),
         "income_today", "income_month", "income_total",
         ratio("income_month", "active_users").alias("arpu_kopeks"),
@@ -138,17 +139,21 @@ def summarise_users(users: DataFrame, subscriptions: DataFrame, settings: Settin
     """Per account status: how many users there are, are new, were seen and ever subscribed, and their money."""
     horizons = {"today": settings.midnight(), "7d": settings.ago(days=7), "30d": settings.ago(days=30)}
     subscribers = flagged_keys(subscriptions, "subscribed", F.col("user_id").alias("id"))
-    return users.join(subscribers, "id", "left").groupBy(or_else("status", "(none)").alias("status")).agg(*named(
-        user_count=F.count("*"),
-        **{
-            f"{event}_{horizon}": F.count_if(F.col(instant) >= since)
-            for event, instant in (("new", "created_at"), ("seen", "last_activity"))
-            for horizon, since in horizons.items()
-        },
-        with_subscription=F.count("subscribed"),
-        balance_kopeks=total("balance_kopeks"),
-        mean_balance_kopeks=or_else(F.avg("balance_kopeks"), 0.0),
-    ))
+    return (
+        users.join(subscribers, "id", "left")
+        .groupBy(or_else("status", "(none)").alias("status"))
+        .agg(*named(
+            user_count=F.count("*"),
+            **{
+                f"{event}_{horizon}": F.count_if(F.col(instant) >= since)
+                for event, instant in (("new", "created_at"), ("seen", "last_activity"))
+                for horizon, since in horizons.items()
+            },
+            with_subscription=F.count("subscribed"),
+            balance_kopeks=total("balance_kopeks"),
+            mean_balance_kopeks=or_else(F.avg("balance_kopeks"), 0.0),
+        ))
+    )
 
 
 def user_base_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,16 +25,20 @@ def login_provider() -> Column:
 def funnel_by_day(users: DataFrame, subscriptions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Signups, trials and conversions per login provider, each on the UTC date on which it happened."""
     users = users.withColumn("provider", login_provider())
-    signups = users.select("provider", *named(
-        funnel_date=utc_date("created_at"), signups=1, paid_signups=one_if("has_had_paid_subscription")
-    ))
+    signups = users.select(
+        "provider",
+        *named(funnel_date=utc_date("created_at"), signups=1, paid_signups=one_if("has_had_paid_subscription")),
+    )
     trials = subscriptions.where("is_trial").select("user_id", *named(funnel_date=utc_date("created_at"), trials=1))
-    converted = conversions.select("user_id", *named(
-        funnel_date=utc_date("converted_at"),
-        conversions=1,
-        trial_days="trial_duration_days",
-        timed=one_if(F.col("trial_duration_days").isNotNull()),
-    ))
+    converted = conversions.select(
+        "user_id",
+        *named(
+            funnel_date=utc_date("converted_at"),
+            conversions=1,
+            trial_days="trial_duration_days",
+            timed=one_if(F.col("trial_duration_days").isNotNull()),
+        ),
+    )
     later_steps = added_up([trials, converted], "user_id", "funnel_date")
     attributed = later_steps.join(users.selectExpr("id AS user_id", "provider"), "user_id").drop("user_id")
     return (
@@ -80,7 +84,9 @@ def cohort_value(users: DataFrame, registrations: DataFrame, ledger: DataFrame,
     so_far = Window.partitionBy(*cohort).orderBy("month_offset")
     size = F.sum("joined").over(so_far)
     return zero_filled(figures, cohort, "month_offset", F.sequence(F.lit(0), age(this_month))).select(
-        *cohort, "month_offset", size.alias("cohort_users"), "payers", "income_kopeks",
+        *cohort, "month_offset",
+        size.alias("cohort_users"),
+        "payers", "income_kopeks",
         (F.sum("income_kopeks").over(so_far) / size).alias("cumulative_income_per_user"),
     )
 

@@ -36,13 +36,15 @@ class PeriodReport(Step):
     def decide(self, shop: Shop) -> DataFrame:
         spans = F.array(*(F.struct(*named(report_kind=F.lit(kind), days=days)) for kind, days in REPORT_DAYS.items()))
         contributions = (
-            self._daily_figures(shop).select("*", F.inline(spans))
+            self._daily_figures(shop)
+            .select("*", F.inline(spans))
             .withColumn("report_date", F.expr("explode(sequence(day, date_add(day, days - 1)))"))
             .withColumn("business", F.expr("IF(report_date = day, business, 0)"))
             .drop("day", "days")
         )
         return (
-            added_up([contributions], "report_date", "report_kind").where("business > 0")
+            added_up([contributions], "report_date", "report_kind")
+            .where("business > 0")
             .withColumns({
                 "new_paid": F.col("sold") + F.col("conversions"),
                 "conversion_percent": percent("conversions", "new_trials"),
@@ -59,17 +61,24 @@ class PeriodReport(Step):
 
         trial = F.col("is_trial")
         topup = is_deposit() & via_income_gateway(shop.settings) & ~mentions("description", REFERRAL_WORDS)
-        return added_up([
-            dated(shop.users, "created_at", business=1, new_users=1),
-            dated(shop.subscriptions, "created_at", business=1, new_trials=one_if(trial), sold=one_if(~trial)),
-            dated(
-                shop.ledger, "created_at", business=1,
-                purchases=one_if(is_purchase()), spend_kopeks=F.when(is_purchase(), magnitude()),
-                deposits=one_if(topup), deposit_kopeks=F.when(topup, magnitude()),
-            ),
-            dated(shop.table("conversions"), "converted_at", conversions=1),
-            dated(shop.table("tickets"), "created_at", new_tickets=1),
-        ], "day")
+        return added_up(
+            [
+                dated(shop.users, "created_at", business=1, new_users=1),
+                dated(shop.subscriptions, "created_at", business=1, new_trials=one_if(trial), sold=one_if(~trial)),
+                dated(
+                    shop.ledger,
+                    "created_at",
+                    business=1,
+                    purchases=one_if(is_purchase()),
+                    spend_kopeks=F.when(is_purchase(), magnitude()),
+                    deposits=one_if(topup),
+                    deposit_kopeks=F.when(topup, magnitude()),
+                ),
+                dated(shop.table("conversions"), "converted_at", conversions=1),
+                dated(shop.table("tickets"), "created_at", new_tickets=1),
+            ],
+            "day",
+        )
 
 
 def period_report(

@@ -47,7 +47,9 @@ def summarise_months(ledger: DataFrame, settings: Settings) -> DataFrame:
     """
     cells = (
         ledger.where("is_completed AND created_at IS NOT NULL")
-        .groupBy("entry_type", "payment_method", *named(month_start=utc_month("created_at"), income=is_income(settings)))
+        .groupBy(
+            "entry_type", "payment_method", *named(month_start=utc_month("created_at"), income=is_income(settings))
+        )
         .agg(*named(entries=F.count("*"), kopeks=F.sum(magnitude())))
     )
     weighted = cells.selectExpr("month_start", "entries", "kopeks", """stack(5,
@@ -73,7 +75,9 @@ def break_down_deposits(ledger: DataFrame, days: int | None, settings: Settings)
     """Gateway and manual payments by day, method, both and in total; ``all`` marks what a grain sums over."""
     counted = via_income_gateway(settings) | (F.col("payment_method") == "manual")
     cells = (
-        ledger.where(is_completed("deposit", "subscription_payment") & counted & in_period("created_at", days, settings))
+        ledger.where(
+            is_completed("deposit", "subscription_payment") & counted & in_period("created_at", days, settings)
+        )
         .groupBy(utc_date("created_at").alias("day"), "payment_method")
         .agg(*named(entries=F.count("*"), kopeks=F.sum(magnitude())))
     )
@@ -86,9 +90,10 @@ def break_down_deposits(ledger: DataFrame, days: int | None, settings: Settings)
         ))
         .select(
             "grain",
-            *named(day_label=or_else(F.col("day").cast("string"), "all"), payment_method=or_else("payment_method", "all")),
-            "entries",
-            "amount_kopeks",
+            *named(
+                day_label=or_else(F.col("day").cast("string"), "all"), payment_method=or_else("payment_method", "all")
+            ),
+            "entries", "amount_kopeks",
             floored_mean("amount_kopeks", "entries").alias("mean_kopeks"),
         )
     )
@@ -131,9 +136,12 @@ def addons_by_day(ledger: DataFrame, packs: DataFrame) -> DataFrame:
     """Daily money for ``traffic`` and ``devices``, told by the description, and daily gigabytes per pack size."""
     addons = labels({addon: mentions("description", [word]) for addon, word in ADDON_WORDS.items()})
     paid = ledger.where(is_purchase()).select("created_at", *named(addon=F.explode(addons), kopeks=magnitude()))
-    sized = packs.where("traffic_gb IS NOT NULL").selectExpr("created_at", "'pack_' || traffic_gb AS addon", "traffic_gb")
+    sized = packs.where("traffic_gb IS NOT NULL").selectExpr(
+        "created_at", "'pack_' || traffic_gb AS addon", "traffic_gb"
+    )
     return (
-        stack([paid, sized]).where("created_at IS NOT NULL")
+        stack([paid, sized])
+        .where("created_at IS NOT NULL")
         .groupBy(utc_date("created_at").alias("sale_date"), "addon")
         .agg(*named(purchases=F.count("*"), amount_kopeks=F.sum("kopeks"), traffic_gb=F.sum("traffic_gb")))
     )
@@ -149,7 +157,9 @@ def latest_income(ledger: DataFrame, count: int, settings: Settings) -> DataFram
     """The ``count`` newest payments through income gateways, with their absolute amounts."""
     newest = ledger.where(is_income(settings)).orderBy(F.desc_nulls_last("created_at"), F.desc("id")).limit(count)
     return newest.select(
-        F.col("id").alias("ledger_id"), "user_id", "entry_type", "payment_method", magnitude().alias("amount_kopeks"),
+        F.col("id").alias("ledger_id"),
+        "user_id", "entry_type", "payment_method",
+        magnitude().alias("amount_kopeks"),
         "created_at",
     )
 

@@ -2,13 +2,16 @@ WITH gateways AS (
     SELECT unnest(['telegram_stars', 'tribute', 'yookassa', 'cryptobot', 'heleket', 'mulenpay', 'pal24', 'wata',
         'platega', 'cloudpayments', 'freekassa', 'kassa_ai', 'riopay', 'severpay'])
 ), done AS (
-    SELECT date_trunc('month', created_at)::DATE AS month_start, entry_type, payment_method, abs(amount_kopeks) AS kopeks,
-        is_completed AND entry_type IN ('deposit', 'subscription_payment') AND payment_method IN (FROM gateways) AS income,
+    SELECT date_trunc('month', created_at)::DATE AS month_start, entry_type, payment_method,
+        abs(amount_kopeks) AS kopeks,
+        is_completed AND entry_type IN ('deposit', 'subscription_payment')
+            AND payment_method IN (FROM gateways) AS income,
         entry_type = 'withdrawal' AS expense
     FROM ledger_entries WHERE is_completed AND created_at IS NOT NULL
 ), totals AS (
     SELECT month_start, count(*) FILTER (income) AS incomes, count(*) FILTER (expense) AS expenses,
-        coalesce(sum(kopeks) FILTER (income), 0)::BIGINT AS gained, coalesce(sum(kopeks) FILTER (expense), 0)::BIGINT AS lost
+        coalesce(sum(kopeks) FILTER (income), 0)::BIGINT AS gained,
+            coalesce(sum(kopeks) FILTER (expense), 0)::BIGINT AS lost
     FROM done GROUP BY ALL
 )
 SELECT month_start, 'type' AS grain, entry_type AS bucket, count(*) AS entries, sum(kopeks)::BIGINT AS amount_kopeks

@@ -11,7 +11,8 @@ WITH gateways AS (
     FROM (SELECT *, try_cast(row_json AS JSON) AS j FROM backup_rows WHERE table_name = 'tickets')
 ), facts AS (
     SELECT 'user' AS fact, created_at, 0::BIGINT AS kopeks FROM app_users
-    UNION ALL SELECT CASE is_trial WHEN true THEN 'trial' WHEN false THEN 'paid' ELSE 'other' END, created_at, 0 FROM subscriptions
+    UNION ALL SELECT CASE is_trial WHEN true THEN 'trial' WHEN false THEN 'paid' ELSE 'other' END, created_at, 0
+        FROM subscriptions
     UNION ALL SELECT 'conversion', converted_at, 0 FROM conversions
     UNION ALL SELECT 'ticket', created_at, 0 FROM tickets
     UNION ALL
@@ -27,7 +28,8 @@ WITH gateways AS (
     FROM dated, (VALUES ('daily', 1), ('weekly', 7), ('monthly', 30)) kinds(report_kind, span)
     WHERE fact NOT IN ('conversion', 'ticket')
 )
-SELECT report_date, report_kind, count(*) FILTER (fact = 'user') AS new_users, count(*) FILTER (fact = 'trial') AS new_trials,
+SELECT report_date, report_kind, count(*) FILTER (fact = 'user') AS new_users,
+    count(*) FILTER (fact = 'trial') AS new_trials,
     count(*) FILTER (fact = 'conversion') AS conversions, count(*) FILTER (fact IN ('paid', 'conversion')) AS new_paid,
     if(new_trials = 0, 0, 100 * conversions / new_trials) AS conversion_percent,
     count(*) FILTER (fact = 'purchase') AS purchases, sum(if(fact = 'purchase', kopeks, 0))::BIGINT AS spend_kopeks,

@@ -8,12 +8,15 @@ WITH gateways AS (
 ), span AS (
     SELECT TIMESTAMPTZ '2023-12-31 00:00:00+00' AS since, TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now
 ), recent AS (
-    SELECT *, abs(amount_kopeks) AS kopeks FROM ledger_entries, span WHERE is_completed AND created_at BETWEEN since AND now
+    SELECT *, abs(amount_kopeks) AS kopeks FROM ledger_entries, span
+    WHERE is_completed AND created_at BETWEEN since AND now
 ), figures AS (
     SELECT
-        (SELECT coalesce(sum(kopeks), 0) FROM recent WHERE entry_type = 'deposit' AND payment_method = 'manual') AS manual,
+        (SELECT coalesce(sum(kopeks), 0) FROM recent WHERE entry_type = 'deposit' AND payment_method = 'manual')
+            AS manual,
         (SELECT coalesce(sum(kopeks), 0) FROM recent
-            WHERE is_completed AND entry_type IN ('deposit', 'subscription_payment') AND payment_method IN (FROM gateways)) AS income,
+            WHERE is_completed AND entry_type IN ('deposit', 'subscription_payment')
+                AND payment_method IN (FROM gateways)) AS income,
         (SELECT count(*) FROM recent WHERE entry_type = 'subscription_payment' AND user_id IN (
             SELECT user_id FROM ledger_entries, span
             WHERE is_completed AND entry_type = 'subscription_payment' AND created_at < since)) AS renewals,

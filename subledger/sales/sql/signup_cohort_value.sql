@@ -8,7 +8,8 @@ WITH gateways AS (
         unnest(generate_series(0, date_diff('month', cohort_month, DATE '2024-01-01')))::INTEGER AS month_offset
     FROM app_users WHERE created_at IS NOT NULL
 ), money AS (
-    SELECT user_id, date_trunc('month', created_at)::DATE AS paid_month, is_completed AND entry_type = 'subscription_payment' AS bought,
+    SELECT user_id, date_trunc('month', created_at)::DATE AS paid_month, is_completed
+        AND entry_type = 'subscription_payment' AS bought,
         if(is_completed AND entry_type IN ('deposit', 'subscription_payment') AND payment_method IN (FROM gateways),
             abs(amount_kopeks), 0) AS income
     FROM ledger_entries

@@ -46,13 +46,17 @@ def summarise_tariffs(tariffs: DataFrame, subscriptions: DataFrame, ledger: Data
     """One row per tariff, unused ones too. A subscriber's whole spend counts once for each of their tariffs."""
     active, trial = F.col("status") == "active", F.col("is_trial")
     horizons = {"sold_today": settings.midnight(), "sold_7d": settings.ago(days=7), "sold_30d": settings.ago(days=30)}
-    subscribers = subscriptions.where("tariff_id IS NOT NULL").groupBy("tariff_id", "user_id").agg(*named(
-        total_subscriptions=F.count("*"),
-        active_subscriptions=F.count_if(active),
-        trial_subscriptions=F.count_if(trial),
-        active_users=F.max(one_if(active)),
-        **{name: F.count_if(~trial & (F.col("created_at") >= since)) for name, since in horizons.items()},
-    ))
+    subscribers = (
+        subscriptions.where("tariff_id IS NOT NULL")
+        .groupBy("tariff_id", "user_id")
+        .agg(*named(
+            total_subscriptions=F.count("*"),
+            active_subscriptions=F.count_if(active),
+            trial_subscriptions=F.count_if(trial),
+            active_users=F.max(one_if(active)),
+            **{name: F.count_if(~trial & (F.col("created_at") >= since)) for name, since in horizons.items()},
+        ))
+    )
     spend = spend_per_user(ledger).selectExpr("user_id", "spend_kopeks AS subscriber_spend_kopeks")
     figures = added_up([subscribers.join(spend, "user_id", "left").drop("user_id")], "tariff_id")
     return tariffs.select("tariff_id").join(figures, "tariff_id", "left").fillna(0)

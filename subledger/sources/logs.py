@@ -90,18 +90,23 @@ def tax_receipts(lines: DataFrame) -> DataFrame:
     return (
         unpack_json(of_kind(lines, "receipts"), "line_text", fields)
         .where("receiptUuid != '' AND totalAmount IS NOT NULL")
-        .selectExpr("line_no", "receiptUuid AS receipt_uuid", "totalAmount * 100 AS kopeks", "operationTime AS receipt_at")
+        .selectExpr(
+            "line_no", "receiptUuid AS receipt_uuid", "totalAmount * 100 AS kopeks", "operationTime AS receipt_at"
+        )
     )
 
 
 def metric_samples(lines: DataFrame) -> DataFrame:
     """One row per readable sample: its file and line, ``metric``, ``value`` and the labels of its server."""
-    samples = of_kind(lines, "metrics").where(F.col("line_text").rlike(METRIC_SAMPLE)).select(
-        "file_name",
-        "line_no",
-        F.regexp_extract("line_text", METRIC_SAMPLE, 1).alias("metric"),
-        F.regexp_extract("line_text", METRIC_SAMPLE, 2).alias("labels"),
-        F.regexp_extract("line_text", METRIC_SAMPLE, 3).try_cast("double").alias("value"),
+    samples = (
+        of_kind(lines, "metrics")
+        .where(F.col("line_text").rlike(METRIC_SAMPLE))
+        .select(
+            "file_name", "line_no",
+            F.regexp_extract("line_text", METRIC_SAMPLE, 1).alias("metric"),
+            F.regexp_extract("line_text", METRIC_SAMPLE, 2).alias("labels"),
+            F.regexp_extract("line_text", METRIC_SAMPLE, 3).try_cast("double").alias("value"),
+        )
     )
     # Reversed, so that the last of a repeated label is the one found.
     split = samples.withColumns({
@@ -130,12 +135,13 @@ def blocklist_entries(lines: DataFrame) -> DataFrame:
     entry = F.col("entry")
     halves = F.when(entry.contains("#"), F.split(entry, "#", 2)).otherwise(F.split(entry, r"(?U)\s", 2))
     split = _list_entries(lines, "blocklist").select(
-        "line_no", stripped(halves[0]).try_cast("bigint").alias("telegram_id"), stripped(F.get(halves, 1)).alias("rest")
+        "line_no",
+        stripped(halves[0]).try_cast("bigint").alias("telegram_id"),
+        stripped(F.get(halves, 1)).alias("rest"),
     )
     handle_and_reason = r"(?sU)^(@\S*)?\s*(.*)"
     return split.select(
-        "line_no",
-        "telegram_id",
+        "line_no", "telegram_id",
         non_empty(F.regexp_extract("rest", handle_and_reason, 1)).alias("handle"),
         non_empty(F.regexp_extract("rest", handle_and_reason, 2)).alias("reason"),
     )

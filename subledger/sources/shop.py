@@ -37,9 +37,10 @@ class Shop:
         snapshot = Snapshot.published_in(spark, str(data_dir))
         if snapshot is None:
             folder = files.absolute(spark, str(data_dir))
-            snapshot = Snapshot(folder, {
-                name: StoredTable([f"{folder}/{name}.parquet"], table_schema(name).jsonValue()) for name in TABLES
-            })
+            snapshot = Snapshot(
+                folder,
+                {name: StoredTable([f"{folder}/{name}.parquet"], table_schema(name).jsonValue()) for name in TABLES},
+            )
         return cls(spark, snapshot, settings)
 
     def at(self, snapshot: Snapshot) -> Self:

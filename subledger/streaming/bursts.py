@@ -37,18 +37,30 @@ class BurstStream(StreamJob):
         earlier = history_near(shop, "start_log", new, "telegram_id", "started_at", self.window_seconds * SECOND)
         counts = added_up([new.withColumn("starts", F.col("count")), earlier], "telegram_id", "started_at")
         bursts = trailing_sum(counts, ["telegram_id"], "started_at", "count", self.window_seconds, "burst")
-        seen = bursts.select("telegram_id", "starts", *named(
-            peak_burst="burst", first_flagged_at=F.when(F.col("burst") >= self.least_burst, F.col("started_at"))
-        ))
+        seen = bursts.select(
+            "telegram_id", "starts",
+            *named(
+                peak_burst="burst", first_flagged_at=F.when(F.col("burst") >= self.least_burst, F.col("started_at"))
+            ),
+        )
         stored = CHAT_STARTS.read(shop).join(new.select("telegram_id").distinct(), "telegram_id", "semi")
-        chats = stack([seen, stored]).groupBy("telegram_id").agg(*named(
-            first_flagged_at=F.min("first_flagged_at"), peak_burst=F.max("peak_burst"), starts=F.sum("starts")
-        ))
+        chats = (
+            stack([seen, stored])
+            .groupBy("telegram_id")
+            .agg(*named(
+                first_flagged_at=F.min("first_flagged_at"), peak_burst=F.max("peak_burst"), starts=F.sum("starts")
+            ))
+        )
         return {"start_log": Append(new), **CHAT_STARTS.upsert(shop, chats, batch_id)}
 
 
 def start_burst_stream(
-    spark: SparkSession, data_dir: str, *, least_burst: int = 3, window_seconds: int = 60, **options: Unpack[StreamOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    least_burst: int = 3,
+    window_seconds: int = 60,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Flag the chats that send ``least_burst`` start commands within ``window_seconds``, from the bot's log."""
     after = BurstStream(least_burst, window_seconds).drain(spark, data_dir, **options)

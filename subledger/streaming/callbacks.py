@@ -15,9 +15,9 @@ from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes
 from subledger.streaming.runner import StreamJob, StreamOptions
 
-OUTCOME_SCHEMA = (
-    "payment_method string, external_id string, callback_id bigint, user_id bigint, amount_kopeks bigint, outcome string"
-)
+OUTCOME_SCHEMA = """
+    payment_method string, external_id string, callback_id bigint, user_id bigint, amount_kopeks bigint,
+    outcome string"""
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,8 @@ class CallbackStream(StreamJob):
         return topups.select(*PAYMENT_KEY, "callback_id", "user_id", "amount_kopeks")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        new = (
-            first_per_key(batch.where("external_id != ''"), PAYMENT_KEY, ["callback_id"])
-            .join(shop.table_or_empty("settled_payments", OUTCOME_SCHEMA), PAYMENT_KEY, "anti")
+        new = first_per_key(batch.where("external_id != ''"), PAYMENT_KEY, ["callback_id"]).join(
+            shop.table_or_empty("settled_payments", OUTCOME_SCHEMA), PAYMENT_KEY, "anti"
         )
         settled = materialize(
             lookup(new, shop.users.selectExpr("id AS user_id", "true AS known"), "user_id", spread="callback_id")
@@ -45,7 +44,9 @@ class CallbackStream(StreamJob):
                      ELSE 'bad_amount' END AS outcome""")
         )
         nameless = (
-            batch.where("coalesce(external_id, '') = ''").distinct().withColumn("outcome", F.lit("no_payment_id"))
+            batch.where("coalesce(external_id, '') = ''")
+            .distinct()
+            .withColumn("outcome", F.lit("no_payment_id"))
             .join(shop.table_or_empty("quarantined_callbacks", OUTCOME_SCHEMA), "callback_id", "anti")
         )
         deposits = settled.where("outcome = 'credited'").selectExpr(
@@ -54,7 +55,9 @@ class CallbackStream(StreamJob):
         return {
             **book(shop, deposits, ["callback_id"]),
             "settled_payments": Append(settled),
-            "quarantined_callbacks": Append(settled.where("outcome IN ('unknown_user', 'bad_amount')").unionByName(nameless)),
+            "quarantined_callbacks": Append(
+                settled.where("outcome IN ('unknown_user', 'bad_amount')").unionByName(nameless)
+            ),
         }
 
 

@@ -41,22 +41,31 @@ class ClickStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         clicks = materialize(resolve_clickers(batch, shop.users))
-        counts = clicks.groupBy("button_id", F.unix_seconds("ts").alias("second")).agg(
-            *named(clicks=F.count("*"), last_click_at=F.max("ts"))
-        )
+        counts = clicks.groupBy("button_id", F.unix_seconds("ts").alias("second")).agg(*named(
+            clicks=F.count("*"), last_click_at=F.max("ts")
+        ))
         clickers = clicks.select("button_id", "user_id").dropna().distinct()
         return {
             "click_log": Append(clicks),
             "click_counts": Append(counts.drop("second")),
-            "button_users": Append(clickers.join(shop.table_or_empty("button_users", CLICKER_SCHEMA), clickers.columns, "anti")),
+            "button_users": Append(
+                clickers.join(shop.table_or_empty("button_users", CLICKER_SCHEMA), clickers.columns, "anti")
+            ),
         }
 
 
 def button_stats(shop: Shop) -> DataFrame:
     """Each button's clicks by horizon, distinct known users and last click, from the tables of the click stream."""
     settings = shop.settings
-    horizons = {"clicks_today": settings.midnight(), "clicks_7d": settings.ago(days=7), "clicks_30d": settings.ago(days=30)}
-    rows = stack([shop.table_or_empty("click_counts", COUNT_SCHEMA), shop.table_or_empty("button_users", CLICKER_SCHEMA)])
+    horizons = {
+        "clicks_today": settings.midnight(),
+        "clicks_7d": settings.ago(days=7),
+        "clicks_30d": settings.ago(days=30),
+    }
+    rows = stack([
+        shop.table_or_empty("click_counts", COUNT_SCHEMA),
+        shop.table_or_empty("button_users", CLICKER_SCHEMA),
+    ])
     return rows.groupBy("button_id").agg(*named(
         clicks_total=total("clicks"),
         **{name: total("clicks", F.col("last_click_at") >= since) for name, since in horizons.items()},

@@ -26,10 +26,15 @@ class LedgerStream(StreamJob):
     source_table = "ledger_entries"
 
     def event_folders(self, stream: DataFrame) -> dict[str, DataFrame]:
-        return {"ledger_events": stream.selectExpr(
-            "IF(entry_type = 'deposit', 'payment.completed', 'transaction.created') AS event_name", "id AS ledger_id",
-            "user_id", "entry_type", "abs(amount_kopeks) AS amount_kopeks", "payment_method", "is_completed", "created_at",
-        )}
+        return {
+            "ledger_events": stream.selectExpr(
+                "IF(entry_type = 'deposit', 'payment.completed', 'transaction.created') AS event_name",
+                "id AS ledger_id",
+                "user_id", "entry_type",
+                "abs(amount_kopeks) AS amount_kopeks",
+                "payment_method", "is_completed", "created_at",
+            )
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deposit = F.col("entry_type") == "deposit"

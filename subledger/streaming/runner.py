@@ -122,7 +122,9 @@ class StreamJob(ABC):
             if previous is None:
                 raise FileNotFoundError(f"{folder(batch_id - 1)} is missing, so the stream cannot go on")
             before = Shop(spark, previous, shop.settings)
-            publish_once(before, folder(batch_id), repr(self), lambda out: out.write_all(self.absorb(before, batch, batch_id)))
+            publish_once(
+                before, folder(batch_id), repr(self), lambda out: out.write_all(self.absorb(before, batch, batch_id))
+            )
 
         writers = {"batches": self.prepare(stream).writeStream.outputMode("update").foreachBatch(publish)}
         for name, events in self.event_folders(stream).items():

@@ -5,6 +5,7 @@ WITH totals AS (
     FROM ledger_entries GROUP BY user_id
 )
 SELECT *,
-    (SELECT id FROM shop_catalog WHERE kind = 'promo_group' AND promo_group.spend_threshold_kopeks BETWEEN 1 AND spend_kopeks
+    (SELECT id FROM shop_catalog
+        WHERE kind = 'promo_group' AND promo_group.spend_threshold_kopeks BETWEEN 1 AND spend_kopeks
         ORDER BY promo_group.spend_threshold_kopeks DESC, id DESC LIMIT 1) AS promo_group_id
 FROM totals

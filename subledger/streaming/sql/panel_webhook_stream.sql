@@ -22,7 +22,8 @@ panel AS (
     UNION ALL
     SELECT s.id, s.uuid, daily, h.turn, if(modified AND expire_at IS NOT NULL, expire_at, end_date) AS new_end,
         CASE WHEN event_name = 'user.expired' AND NOT daily THEN 'expired'
-            WHEN event_name = 'user.disabled' AND NOT daily AND (echo AND s.status = 'active') IS NOT TRUE THEN 'disabled'
+            WHEN event_name = 'user.disabled' AND NOT daily
+                AND (echo AND s.status = 'active') IS NOT TRUE THEN 'disabled'
             WHEN event_name = 'user.limited' AND s.status IN ('active', 'trial') THEN 'limited'
             WHEN event_name IN ('user.enabled', 'user.traffic_reset') AND s.status IN ('disabled', 'limited')
                 AND new_end > sent_at THEN 'active'

@@ -57,15 +57,18 @@ class SpikeStream(StreamJob):
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         poll = self.poll_minutes * MINUTE
         readings = stack([
-            batch.withColumn("is_new", F.lit(True)), history_near(shop, "counter_log", batch, "panel_uuid", "ts", poll)
+            batch.withColumn("is_new", F.lit(True)),
+            history_near(shop, "counter_log", batch, "panel_uuid", "ts", poll),
         ])
         # A reading is the end of one interval and the start of the next. Only intervals with a new end change.
         ends = readings.withColumn("next_ts", shifted("ts", poll)).selectExpr(
-            "panel_uuid", "is_new", "stack(2, ts, byte_count, NULL, next_ts, NULL, byte_count) AS (ts, reading, previous)"
+            "panel_uuid", "is_new",
+            "stack(2, ts, byte_count, NULL, next_ts, NULL, byte_count) AS (ts, reading, previous)",
         )
         known = shop.table_or_empty("traffic_spikes", SPIKE_SCHEMA).drop("alerted")
         spikes = (
-            stack([ends, known]).groupBy("panel_uuid", "ts")
+            stack([ends, known])
+            .groupBy("panel_uuid", "ts")
             .agg(F.expr("IF(bool_or(is_new), max(reading) - max(previous), max(delta_bytes)) AS delta_bytes"))
             .where(F.col("delta_bytes") >= round(self.threshold_gb * GIB))
         )
@@ -95,15 +98,19 @@ def _daily_totals(reports: DataFrame) -> DataFrame:
     """Each account's days from its distinct reports; a day ``is_new`` if any of its reports is."""
     is_new = F.bool_or("is_new").alias("is_new")
     return (
-        reports.groupBy("panel_uuid", "ts", "node_uuid", "byte_count").agg(is_new)
+        reports.groupBy("panel_uuid", "ts", "node_uuid", "byte_count")
+        .agg(is_new)
         .groupBy("panel_uuid", utc_date("ts").alias("usage_date"), "node_uuid")
         .agg(is_new, *named(bytes=F.sum("byte_count"), last_ts=F.max("ts")))
         .groupBy("panel_uuid", "usage_date")
-        .agg(is_new, *named(
-            total_bytes=F.sum("bytes"),
-            node_count=F.count("node_uuid"),
-            last_node_uuid=F.expr("max_by(node_uuid, struct(node_uuid IS NOT NULL, last_ts, node_uuid))"),
-        ))
+        .agg(
+            is_new,
+            *named(
+                total_bytes=F.sum("bytes"),
+                node_count=F.count("node_uuid"),
+                last_node_uuid=F.expr("max_by(node_uuid, struct(node_uuid IS NOT NULL, last_ts, node_uuid))"),
+            ),
+        )
     )
 
 
@@ -119,10 +126,13 @@ class DailyTrafficStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         reports = stack([
-            batch.withColumn("is_new", F.lit(True)), history_near(shop, "usage_log", batch, "panel_uuid", "ts", DAY)
+            batch.withColumn("is_new", F.lit(True)),
+            history_near(shop, "usage_log", batch, "panel_uuid", "ts", DAY),
         ])
         days = per_key(reports, "panel_uuid", _daily_totals)
-        violations = days.where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB))).drop("is_new")
+        violations = (
+            days.where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB))).drop("is_new")
+        )
         return {"usage_log": Append(batch), **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
 
 

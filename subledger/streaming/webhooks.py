@@ -40,12 +40,15 @@ def _after_event(state: Column, event: Column, echo_micros: int) -> Column:
     echo = is_true((status == "active") & (elapsed(state["last_event_at"], event["sent_at"]) < echo_micros))
     revived = name.isin("user.enabled", "user.traffic_reset") & status.isin("disabled", "limited")
     return F.struct(*named(
-        status=first_label({
-            "expired": (name == "user.expired") & stoppable,
-            "disabled": (name == "user.disabled") & stoppable & ~echo | (event["new_status"] == "DISABLED"),
-            "limited": (name == "user.limited") & status.isin("active", "trial"),
-            "active": (revived | (event["new_status"] == "ACTIVE")) & (end > event["sent_at"]),
-        }, status),
+        status=first_label(
+            {
+                "expired": (name == "user.expired") & stoppable,
+                "disabled": (name == "user.disabled") & stoppable & ~echo | (event["new_status"] == "DISABLED"),
+                "limited": (name == "user.limited") & status.isin("active", "trial"),
+                "active": (revived | (event["new_status"] == "ACTIVE")) & (end > event["sent_at"]),
+            },
+            status,
+        ),
         end_date=end,
         traffic_limit_gb=F.coalesce(event["new_limit_gb"], state["traffic_limit_gb"]),
         traffic_used_gb=F.coalesce(event["new_used_gb"], state["traffic_used_gb"]),
@@ -82,16 +85,22 @@ class WebhookStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         name = F.col("event_name")
         modified = name == "user.modified"
-        return panel_records(stream.where(name.isin(*STATE_EVENTS))).select("panel_uuid", "seq", "sent_at", name, *named(
-            new_status=F.when(modified, F.col("status")),
-            new_end=F.when(modified, F.col("expire_at")),
-            new_limit_gb=F.when(modified, floor_div("limit_bytes", GIB).try_cast("int")),
-            new_used_gb=F.when(modified, F.bround(F.col("used_bytes") / GIB, 2)).when(name == "user.traffic_reset", 0.0),
-        ))
+        return panel_records(stream.where(name.isin(*STATE_EVENTS))).select(
+            "panel_uuid", "seq", "sent_at", name,
+            *named(
+                new_status=F.when(modified, F.col("status")),
+                new_end=F.when(modified, F.col("expire_at")),
+                new_limit_gb=F.when(modified, floor_div("limit_bytes", GIB).try_cast("int")),
+                new_used_gb=F.when(modified, F.bround(F.col("used_bytes") / GIB, 2)).when(
+                    name == "user.traffic_reset", 0.0
+                ),
+            ),
+        )
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         problem = first_label({
-            "unreadable": F.expr("panel_uuid IS NULL OR sent_at IS NULL"), "unknown_account": F.col("known").isNull()
+            "unreadable": F.expr("panel_uuid IS NULL OR sent_at IS NULL"),
+            "unknown_account": F.col("known").isNull(),
         })
         checked = lookup(batch, flagged_keys(shop.subscriptions, "known", "panel_uuid"), "panel_uuid", spread="seq")
         sorted_out = materialize(checked.withColumn("problem", problem).drop("known"))
@@ -105,13 +114,18 @@ class WebhookStream(StreamJob):
     @staticmethod
     def _advanced(shop: Shop, events: DataFrame) -> DataFrame:
         initial = with_daily_flags(shop.subscriptions, shop.catalog("tariff")).selectExpr(
-            "id AS subscription_id", *STATE_FIELDS, "0L AS event_count", "panel_uuid", "billed_daily",
+            "id AS subscription_id",
+            *STATE_FIELDS,
+            "0L AS event_count",
+            "panel_uuid", "billed_daily",
             "timestamp(NULL) AS last_event_at",
         )
         if not shop.has("webhook_log"):
             return replay(events, initial, shop.settings)
         arrivals = events.groupBy("panel_uuid").agg(F.min("sent_at").alias("earliest"))
-        stored = materialize(lookup(SUBSCRIPTION_STATES.read(shop), arrivals, "panel_uuid", spread="subscription_id", how="inner"))
+        stored = materialize(
+            lookup(SUBSCRIPTION_STATES.read(shop), arrivals, "panel_uuid", spread="subscription_id", how="inner")
+        )
         resumed = stored.where("last_event_at < earliest").drop("earliest")
         overtaken = stored.where("last_event_at >= earliest").select("panel_uuid").distinct()
         return replay(

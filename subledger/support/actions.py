@@ -42,7 +42,9 @@ def _tariff_terms(shop: Shop, tariff_id: int) -> dict[str, Column]:
 
 
 def _without_packs(shop: Shop, targets: DataFrame) -> DataFrame:
-    return lookup(shop.table("traffic_packs"), targets.select("subscription_id"), "subscription_id", spread="id", how="anti")
+    return lookup(
+        shop.table("traffic_packs"), targets.select("subscription_id"), "subscription_id", spread="id", how="anti"
+    )
 
 
 def _require_positive(**amounts: int) -> None:
@@ -93,7 +95,9 @@ class Cancel(SubscriptionAction):
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         paused = F.expr("is_daily OR is_daily_paused")
-        return self._set(shop, targets, status=F.lit("expired"), end_date=F.lit(shop.settings.as_of), is_daily_paused=paused)
+        return self._set(
+            shop, targets, status=F.lit("expired"), end_date=F.lit(shop.settings.as_of), is_daily_paused=paused
+        )
 
 
 @dataclass(frozen=True)
@@ -120,13 +124,21 @@ class ChangeTariff(SubscriptionAction):
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         converted = F.col("is_trial") & (F.col("end_date") > shop.settings.as_of)
-        entries = targets.select("user_id", *named(
-            entry_type=F.lit("subscription_payment"), amount_kopeks=0, payment_method=F.lit("balance"),
-            description=F.lit(f"Moved to tariff {self.tariff_id} by an administrator"),
-        ))
+        entries = targets.select(
+            "user_id",
+            *named(
+                entry_type=F.lit("subscription_payment"),
+                amount_kopeks=0,
+                payment_method=F.lit("balance"),
+                description=F.lit(f"Moved to tariff {self.tariff_id} by an administrator"),
+            ),
+        )
         return {
             **self._set(
-                shop, targets, **_tariff_terms(shop, self.tariff_id), purchased_traffic_gb=F.lit(0), is_trial=F.lit(False),
+                shop, targets,
+                **_tariff_terms(shop, self.tariff_id),
+                purchased_traffic_gb=F.lit(0),
+                is_trial=F.lit(False),
                 status=F.when(converted, "active").otherwise(F.col("status")),
             ),
             "traffic_packs": _without_packs(shop, targets),
@@ -160,9 +172,10 @@ class AddTraffic(SubscriptionAction):
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         settings, status = shop.settings, F.col("status")
         revived = status.isin("disabled", "expired", "limited") & (F.col("end_date") > settings.as_of)
-        packs = targets.select("user_id", "subscription_id", *named(
-            traffic_gb=self.traffic_gb, created_at=settings.as_of, expires_at=settings.ahead(days=PACK_DAYS)
-        ))
+        packs = targets.select(
+            "user_id", "subscription_id",
+            *named(traffic_gb=self.traffic_gb, created_at=settings.as_of, expires_at=settings.ahead(days=PACK_DAYS)),
+        )
         return {
             **self._set(
                 shop, targets,
@@ -213,10 +226,15 @@ class AddBalance(Action):
         _require_positive(amount_kopeks=self.amount_kopeks)
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
-        deposits = targets.select("user_id", *named(
-            entry_type=F.lit("deposit"), amount_kopeks=self.amount_kopeks, payment_method=F.lit("manual"),
-            description=F.lit(self.description),
-        ))
+        deposits = targets.select(
+            "user_id",
+            *named(
+                entry_type=F.lit("deposit"),
+                amount_kopeks=self.amount_kopeks,
+                payment_method=F.lit("manual"),
+                description=F.lit(self.description),
+            ),
+        )
         return book(shop, deposits, ["user_id"])
 
 
@@ -234,7 +252,9 @@ class AssignGroup(Action):
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         members = shop.table("group_members")
         assigned = targets.select("user_id", *named(promo_group_id=F.lit(self.promo_group_id).cast("bigint")))
-        joined = shop.new_rows("group_members", assigned.dropna().withColumn("assigned_by", F.lit("admin")), ["user_id"])
+        joined = shop.new_rows(
+            "group_members", assigned.dropna().withColumn("assigned_by", F.lit("admin")), ["user_id"]
+        )
         others = lookup(members, targets.select("user_id"), "user_id", spread="id", how="anti")
         return {
             "group_members": conform(joined, members.schema).unionByName(others),

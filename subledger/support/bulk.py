@@ -33,17 +33,23 @@ class BulkAction(Step):
         tariffs = shop.catalog("tariff")
         chosen = BroadcastAudiences().decide(shop).where(F.col("segment") == self.segment).select("user_id")
         held = (
-            shop.subscriptions.where(holds_tariff()).join(broadcast_if_small(tariffs), "tariff_id", "semi")
-            .groupBy("user_id", "tariff_id").count()
-            .groupBy("user_id").agg(F.collect_list(F.struct("tariff_id", "count")).alias("held"))
+            shop.subscriptions.where(holds_tariff())
+            .join(broadcast_if_small(tariffs), "tariff_id", "semi")
+            .groupBy("user_id", "tariff_id")
+            .count()
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("tariff_id", "count")).alias("held"))
         )
 
         def held_by_another(entry: Column) -> Column:
-            return entry["count"] > or_else(holds_tariff() & (entry["tariff_id"] == F.col("tariff_id")), False).cast("int")
+            return (
+                entry["count"] > or_else(holds_tariff() & (entry["tariff_id"] == F.col("tariff_id")), False).cast("int")
+            )
 
         main = with_daily_flags(current_subscriptions(shop.subscriptions, *SEEN_COLUMNS), tariffs)
         return (
-            chosen.join(main.withColumnRenamed("id", "subscription_id"), "user_id", "left").join(held, "user_id", "left")
+            chosen.join(main.withColumnRenamed("id", "subscription_id"), "user_id", "left")
+            .join(held, "user_id", "left")
             .withColumn("other_tariffs", F.filter("held", held_by_another)["tariff_id"])
             .withColumn("outcome", or_else(self.action.refusal(shop), "applied"))
             .drop("held", "other_tariffs", "billed_daily")

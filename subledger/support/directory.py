@@ -25,13 +25,18 @@ def list_users(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, se
     )
     ranked = numbered(spenders, [], [F.desc("spend_kopeks"), F.desc_nulls_last("created_at"), "user_id"], "spend_rank")
     main = current_subscriptions(subscriptions, "id", "status", "end_date", "traffic_used_gb", "traffic_limit_gb")
-    states = main.select("user_id", *named(
-        subscription_id="id",
-        effective_status=F.when(is_running() & (F.col("end_date") <= now), "expired").otherwise(F.col("status")),
-        days_left=F.greatest(whole_days(now, "end_date"), F.lit(0)),
-        quota_percent=F.expr("least(coalesce(try_divide(100 * traffic_used_gb, traffic_limit_gb), 0), 100)"),
-    ))
-    return ranked.select("user_id", "spend_rank", "purchases", "spend_kopeks", "idle_days").join(states, "user_id", "left")
+    states = main.select(
+        "user_id",
+        *named(
+            subscription_id="id",
+            effective_status=F.when(is_running() & (F.col("end_date") <= now), "expired").otherwise(F.col("status")),
+            days_left=F.greatest(whole_days(now, "end_date"), F.lit(0)),
+            quota_percent=F.expr("least(coalesce(try_divide(100 * traffic_used_gb, traffic_limit_gb), 0), 100)"),
+        ),
+    )
+    return (
+        ranked.select("user_id", "spend_rank", "purchases", "spend_kopeks", "idle_days").join(states, "user_id", "left")
+    )
 
 
 def user_directory(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,15 +49,25 @@ def rank_by_activity(shop: Shop, by: str) -> DataFrame:
     """All users with their activity figures, placed by the figure ``by``; unknown last, newer first among equals."""
     if by not in ACTIVITY_FIGURES:
         raise ValueError(f"Cannot rank by {by!r}; choose one of {', '.join(ACTIVITY_FIGURES)}")
-    activity = added_up([
-        shop.ledger.select("user_id", *named(
-            ledger_entries=1, purchases=one_if(is_purchase()), spend_kopeks=F.when(is_purchase(), magnitude())
-        )),
-        shop.subscriptions.groupBy("user_id").agg(F.max("traffic_used_gb").alias("traffic_used_gb")),
-    ], "user_id")
+    activity = added_up(
+        [
+            shop.ledger.select(
+                "user_id",
+                *named(
+                    ledger_entries=1, purchases=one_if(is_purchase()), spend_kopeks=F.when(is_purchase(), magnitude())
+                ),
+            ),
+            shop.subscriptions.groupBy("user_id").agg(F.max("traffic_used_gb").alias("traffic_used_gb")),
+        ],
+        "user_id",
+    )
     users = (
-        shop.users.withColumnRenamed("id", "user_id").join(activity, "user_id", "left").fillna(0, activity.columns)
-        .select("user_id", *ACTIVITY_FIGURES, "created_at", whole_days("created_at", shop.settings.as_of).alias("age_days"))
+        shop.users.withColumnRenamed("id", "user_id")
+        .join(activity, "user_id", "left")
+        .fillna(0, activity.columns)
+        .select(
+            "user_id", *ACTIVITY_FIGURES, "created_at", whole_days("created_at", shop.settings.as_of).alias("age_days")
+        )
     )
     return numbered(users, [], [F.desc_nulls_last(by), F.desc_nulls_last("created_at"), "user_id"], "place")
 

@@ -78,7 +78,9 @@ def user_search(
 ) -> DataFrame:
     """Run a batch of searches by name, handle, email or chat id, and say who is part of the referral network."""
     shop = Shop.open(spark, data_dir, settings)
-    hits = search_users(only.apply(shop), texts).join(network_members(shop.users, shop.registrations), "user_id", "left")
+    hits = search_users(only.apply(shop), texts).join(
+        network_members(shop.users, shop.registrations), "user_id", "left"
+    )
     return hits.select("search_text", "user_id", is_true("in_network").alias("in_network"))
 
 
@@ -86,10 +88,13 @@ def search_network(shop: Shop, texts: Sequence[str]) -> DataFrame:
     """The members and campaigns of the referral network that each text finds. Digits also match a node's id."""
     members = shop.users.join(network_members(shop.users, shop.registrations), F.expr("id = user_id"), "semi")
     campaigns = shop.catalog("campaign").withColumnRenamed("campaign_id", "id")
-    return stack([
-        _hits(members, texts, SEARCHED_FIELDS, ["id", "telegram_id"]).withColumn("node_kind", F.lit("user")),
-        _hits(campaigns, texts, ["title"], ["id"]).withColumn("node_kind", F.lit("campaign")),
-    ]).selectExpr("search_text", "node_kind", "id AS node_id")
+    return (
+        stack([
+            _hits(members, texts, SEARCHED_FIELDS, ["id", "telegram_id"]).withColumn("node_kind", F.lit("user")),
+            _hits(campaigns, texts, ["title"], ["id"]).withColumn("node_kind", F.lit("campaign")),
+        ])
+        .selectExpr("search_text", "node_kind", "id AS node_id")
+    )
 
 
 def network_search(spark: SparkSession, data_dir: str, *, texts: tuple[str, ...] = EXAMPLE_SEARCHES) -> DataFrame:

@@ -4,9 +4,11 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), spend AS (
 ), main AS (
     FROM subscriptions
     QUALIFY 1 = row_number() OVER (PARTITION BY user_id
-        ORDER BY list_position(['active', 'trial'], status) NULLS LAST, end_date DESC, created_at DESC NULLS LAST, id DESC)
+        ORDER BY list_position(['active', 'trial'], status) NULLS LAST, end_date DESC, created_at DESC NULLS LAST,
+            id DESC)
 )
-SELECT u.id AS user_id, row_number() OVER (ORDER BY coalesce(kopeks, 0) DESC, u.created_at DESC NULLS LAST, u.id) AS spend_rank,
+SELECT u.id AS user_id,
+    row_number() OVER (ORDER BY coalesce(kopeks, 0) DESC, u.created_at DESC NULLS LAST, u.id) AS spend_rank,
     coalesce(purchases, 0) AS purchases, coalesce(kopeks, 0)::BIGINT AS spend_kopeks,
     floor((epoch_us(now) - epoch_us(last_activity)) / 86400e6)::INTEGER AS idle_days, s.id AS subscription_id,
     if(s.status IN ('active', 'trial') AND end_date <= now, 'expired', s.status) AS effective_status,

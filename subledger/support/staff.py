@@ -23,9 +23,12 @@ USER_AGENT_LENGTH = 200
 
 def effective_access(assignments: DataFrame, roles: DataFrame, settings: Settings) -> DataFrame:
     """Per user, the sorted titles and permissions, and the top level, of the active roles that they hold now."""
-    in_force = assignments.where("is_active AND user_id IS NOT NULL").where(or_else(F.col("expires_at") > settings.as_of, True))
+    in_force = assignments.where("is_active AND user_id IS NOT NULL").where(
+        or_else(F.col("expires_at") > settings.as_of, True)
+    )
     return (
-        in_force.selectExpr("user_id", "role_id AS admin_role_id").distinct()
+        in_force.selectExpr("user_id", "role_id AS admin_role_id")
+        .distinct()
         .join(broadcast_if_small(roles.where("is_active")), "admin_role_id")
         .groupBy("user_id")
         .agg(*named(
@@ -65,11 +68,18 @@ class AuditExport(Step):
     decisions_table = "audit_export"
 
     def decide(self, shop: Shop) -> DataFrame:
-        return self.only.apply(shop.table("audit_log")).fillna("").select("id", "user_id", "action", "status", *named(
-            request_path=defused(F.col("request_path")),
-            user_agent=defused(F.substring("user_agent", 1, USER_AGENT_LENGTH)),
-            created_at="created_at",
-        ))
+        return (
+            self.only.apply(shop.table("audit_log"))
+            .fillna("")
+            .select(
+                "id", "user_id", "action", "status",
+                *named(
+                    request_path=defused(F.col("request_path")),
+                    user_agent=defused(F.substring("user_agent", 1, USER_AGENT_LENGTH)),
+                    created_at="created_at",
+                ),
+            )
+        )
 
     def layout(self, decisions: DataFrame) -> Export:
         return csv_export(decisions.orderBy(F.desc_nulls_last("created_at"), F.desc("id")))
@@ -104,23 +114,37 @@ class Backlog(Step):
         )
         return stack([
             shop.table("tickets").where(overdue).select(queued("ticket", "updated_at")),
-            shop.table("withdrawals").where("status = 'pending'").select(*queued("withdrawal", "created_at"), "amount_kopeks"),
+            shop.table("withdrawals")
+            .where("status = 'pending'")
+            .select(*queued("withdrawal", "created_at"), "amount_kopeks"),
         ])
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         tickets = shop.table("tickets")
-        reminded = decisions.where("queue = 'ticket'").select(*named(id="record_id", last_sla_reminder_at=shop.settings.as_of))
+        reminded = decisions.where("queue = 'ticket'").select(*named(
+            id="record_id", last_sla_reminder_at=shop.settings.as_of
+        ))
         return {
             "tickets": update(tickets, reminded),
-            "support_counts": added_up([
-                tickets.selectExpr("'ticket' AS queue", "status", "1 AS records"),
-                shop.table("withdrawals").selectExpr("'withdrawal' AS queue", "status", "1 AS records", "amount_kopeks"),
-            ], "queue", "status"),
+            "support_counts": added_up(
+                [
+                    tickets.selectExpr("'ticket' AS queue", "status", "1 AS records"),
+                    shop.table("withdrawals").selectExpr(
+                        "'withdrawal' AS queue", "status", "1 AS records", "amount_kopeks"
+                    ),
+                ],
+                "queue", "status",
+            ),
         }
 
 
 def support_backlog(
-    spark: SparkSession, data_dir: str, *, deadline_minutes: int = 5, reminder_minutes: int = 15, **options: Unpack[RunOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deadline_minutes: int = 5,
+    reminder_minutes: int = 15,
+    **options: Unpack[RunOptions],
 ) -> DataFrame:
     """Find tickets that breach the reply deadline, and withdrawal requests that await review."""
     return Backlog(deadline_minutes, reminder_minutes).run(spark, data_dir, **options)

@@ -24,7 +24,9 @@ class LedgerFilter:
 
     def apply(self, ledger: DataFrame) -> DataFrame:
         same = equal_to(
-            user_id=self.user_id, entry_type=self.entry_type, payment_method=self.payment_method,
+            user_id=self.user_id,
+            entry_type=self.entry_type,
+            payment_method=self.payment_method,
             is_completed=self.is_completed,
         )
         return ledger.where(same & within("created_at", self.created_from, self.created_until))

@@ -49,7 +49,8 @@ class TrafficExport(Step):
         traffic = (
             bytes_per_account(usage, "node_uuid")
             .join(owners, "panel_uuid")
-            .groupBy("user_id", "node_uuid").agg(F.sum("bytes").alias("bytes"))
+            .groupBy("user_id", "node_uuid")
+            .agg(F.sum("bytes").alias("bytes"))
             .join(broadcast_if_small(catalogued), "node_uuid", "left")
             .groupBy("user_id")
             .agg(*named(
@@ -66,9 +67,12 @@ class TrafficExport(Step):
         )
         level = first_label({name: risk < below for name, below in RISK_LEVELS.items()}, "critical")
         return (
-            owners.select("user_id").distinct()
-            .join(traffic, "user_id", "left").join(spend_per_user(shop.ledger).drop("purchases"), "user_id", "left")
-            .fillna(0).withColumns({"risk_ratio": risk, "risk_level": level})
+            owners.select("user_id")
+            .distinct()
+            .join(traffic, "user_id", "left")
+            .join(spend_per_user(shop.ledger).drop("purchases"), "user_id", "left")
+            .fillna(0)
+            .withColumns({"risk_ratio": risk, "risk_level": level})
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
@@ -80,11 +84,20 @@ class TrafficExport(Step):
             .join(current_subscriptions(shop.subscriptions, "tariff_id", "status"), "user_id", "left")
             .join(broadcast_if_small(shop.catalog("tariff").select("tariff_id", "title")), "tariff_id", "left")
         )
-        return {"traffic_report": csv_export(described.select(
-            "user_id", "name", *named(tariff=defused(F.col("title")), subscription_status="status"), *REPORT_COLUMNS[1:],
-            *(or_else(F.col("by_node")[uuid], 0).alias(f"node {number} {title or uuid}") for number, title, uuid in sorted(nodes)),
-            "other_nodes_bytes",
-        ))}
+        return {
+            "traffic_report": csv_export(
+                described.select(
+                    "user_id", "name",
+                    *named(tariff=defused(F.col("title")), subscription_status="status"),
+                    *REPORT_COLUMNS[1:],
+                    *(
+                        or_else(F.col("by_node")[uuid], 0).alias(f"node {number} {title or uuid}")
+                        for number, title, uuid in sorted(nodes)
+                    ),
+                    "other_nodes_bytes",
+                )
+            )
+        }
 
 
 def traffic_export(

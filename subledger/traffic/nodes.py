@@ -34,16 +34,21 @@ def rank_nodes(usage: DataFrame, nodes: DataFrame, days: int, settings: Settings
             accounts=F.count_distinct("panel_uuid"),
         ))
     )
-    return nodes.join(load, "uuid", "left").select("node_id", *named(
-        place=F.row_number().over(Window.orderBy(F.desc_nulls_last("bytes"), "node_id")),
-        state=first_label({"disabled": ~is_true("is_active"), "online": F.col("is_connected")}, "offline"),
-        total_bytes=or_else("bytes", 0),
-        daily_bytes=or_else("by_day", F.array_repeat(F.lit(0), days)),
-        accounts=or_else("accounts", 0),
-    ))
+    return nodes.join(load, "uuid", "left").select(
+        "node_id",
+        *named(
+            place=F.row_number().over(Window.orderBy(F.desc_nulls_last("bytes"), "node_id")),
+            state=first_label({"disabled": ~is_true("is_active"), "online": F.col("is_connected")}, "offline"),
+            total_bytes=or_else("bytes", 0),
+            daily_bytes=or_else("by_day", F.array_repeat(F.lit(0), days)),
+            accounts=or_else("accounts", 0),
+        ),
+    )
 
 
-def node_traffic_stats(spark: SparkSession, data_dir: str, *, days: int = 7, settings: Settings = DEFAULTS) -> DataFrame:
+def node_traffic_stats(
+    spark: SparkSession, data_dir: str, *, days: int = 7, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rank nodes by their recent traffic, with their daily series and state."""
     shop = Shop.open(spark, data_dir)
     return rank_nodes(usage_reports(shop.table("traffic_samples")), shop.catalog("node"), days, settings)
@@ -59,10 +64,13 @@ def estimate_node_accounts(usage: DataFrame) -> DataFrame:
         usage.dropna(subset=["panel_uuid", "node_uuid"])
         .groupBy("node_uuid", utc_date("ts").alias("usage_date"))
         .agg(F.hll_sketch_agg(F.xxhash64("panel_uuid"), SKETCH_SIZE_LOG2).alias("sketch"))
-        .select("node_uuid", "usage_date", *named(
-            daily_accounts=F.hll_sketch_estimate("sketch"),
-            weekly_accounts=F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)),
-        ))
+        .select(
+            "node_uuid", "usage_date",
+            *named(
+                daily_accounts=F.hll_sketch_estimate("sketch"),
+                weekly_accounts=F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)),
+            ),
+        )
     )
 
 

@@ -45,7 +45,14 @@ def subscription(subscription_id: int, user_id: int, **columns: Any) -> dict:
 
 def ledger_row(row_id: int, user_id: int, entry_type: str, amount_kopeks: int, **columns: Any) -> dict:
     defaults = {"payment_method": "yookassa", "is_completed": True, "created_at": ago(days=1)}
-    return {**defaults, "id": row_id, "user_id": user_id, "entry_type": entry_type, "amount_kopeks": amount_kopeks, **columns}
+    return {
+        **defaults,
+        "id": row_id,
+        "user_id": user_id,
+        "entry_type": entry_type,
+        "amount_kopeks": amount_kopeks,
+        **columns,
+    }
 
 
 def catalog_entry(kind: str, entry_id: int, *, is_active: bool | None = True, **fields: Any) -> dict:
@@ -53,7 +60,9 @@ def catalog_entry(kind: str, entry_id: int, *, is_active: bool | None = True, **
     return {"id": entry_id, "kind": kind, "title": f"{kind} {entry_id}", "is_active": is_active, kind: details}
 
 
-def record(row_id: int, table_name: str, user_id: int | None, subscription_id: int | None = None, **fields: Any) -> dict:
+def record(
+    row_id: int, table_name: str, user_id: int | None, subscription_id: int | None = None, **fields: Any
+) -> dict:
     owners = {"user_id": user_id, "subscription_id": subscription_id}
     return {"row_id": row_id, "table_name": table_name, **owners, "row_json": as_json(fields)}
 

@@ -23,7 +23,9 @@ BY_THE_DAY = catalog_entry("tariff", 3, is_daily=True, daily_price_kopeks=700)
 
 
 def due(subscription_id, user_id, tariff_id, hours_left):
-    return subscription(subscription_id, user_id, tariff_id=tariff_id, autopay_enabled=True, end_date=ahead(hours=hours_left))
+    return subscription(
+        subscription_id, user_id, tariff_id=tariff_id, autopay_enabled=True, end_date=ahead(hours=hours_left)
+    )
 
 
 def test_group_and_offer_discounts_stack(spark, shop_dir):
@@ -33,7 +35,10 @@ def test_group_and_offer_discounts_stack(spark, shop_dir):
             user(2, promo_group_id=1, promo_offer_discount_percent=5),
             user(3, promo_offer_discount_percent=50, promo_offer_discount_expires_at=NOW),
         ],
-        subscriptions=[subscription(1, 1, tariff_id=1, device_limit=4), *(subscription(n, n, tariff_id=1) for n in (2, 3))],
+        subscriptions=[
+            subscription(1, 1, tariff_id=1, device_limit=4),
+            *(subscription(n, n, tariff_id=1) for n in (2, 3)),
+        ],
         shop_catalog=[MONTHLY, catalog_entry("promo_group", 1, period_discounts={30: 10})],
     )
     quotes = tariff_quotes(spark, data_dir).where("period_days = 30")
@@ -41,9 +46,13 @@ def test_group_and_offer_discounts_stack(spark, shop_dir):
 
 
 def test_a_classic_plan_prices_base_and_bought_traffic_apart(spark, shop_dir):
-    plan = subscription(1, 1, traffic_limit_gb=125, purchased_traffic_gb=100, device_limit=2, connected_squads=["a", "gone", "a"])
+    plan = subscription(
+        1, 1, traffic_limit_gb=125, purchased_traffic_gb=100, device_limit=2, connected_squads=["a", "gone", "a"]
+    )
     data_dir = shop_dir(
-        app_users=[user(1)], subscriptions=[plan], shop_catalog=[catalog_entry("squad", 1, uuid="a", price_kopeks=3_000)]
+        app_users=[user(1)],
+        subscriptions=[plan],
+        shop_catalog=[catalog_entry("squad", 1, uuid="a", price_kopeks=3_000)],
     )
     prices = by_key(classic_quotes(spark, data_dir), "period_days", "final_kopeks")
     assert prices[90] == 269_000 + 3 * (2 * 3_000 + 7_000 + 15_000 + 5_000)
@@ -70,7 +79,10 @@ def test_a_failed_renewal_leaves_the_money_and_the_offer_to_a_cheaper_one(spark,
 def test_daily_billing_resumes_before_it_charges(spark, shop_dir, out):
     data_dir = shop_dir(
         app_users=[user(1, balance_kopeks=1_000)],
-        subscriptions=[subscription(1, 1, tariff_id=3, end_date=ago(days=2)), subscription(2, 1, tariff_id=3, status="disabled")],
+        subscriptions=[
+            subscription(1, 1, tariff_id=3, end_date=ago(days=2)),
+            subscription(2, 1, tariff_id=3, status="disabled"),
+        ],
         shop_catalog=[BY_THE_DAY],
     )
     daily_billing_run(spark, data_dir, output_dir=out)
@@ -112,7 +124,9 @@ def test_a_card_is_asked_once_a_day(spark, shop_dir, tmp_path):
 def test_the_hourly_sweep_renews_before_it_expires_and_resumes_after_a_failure(spark, shop_dir, out, monkeypatch):
     data_dir = shop_dir(
         app_users=[
-            user(1, balance_kopeks=5_000, promo_offer_discount_percent=90, promo_offer_discount_expires_at=ago(hours=1)),
+            user(
+                1, balance_kopeks=5_000, promo_offer_discount_percent=90, promo_offer_discount_expires_at=ago(hours=1)
+            ),
             user(2, telegram_id=22),
         ],
         subscriptions=[

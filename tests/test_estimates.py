@@ -62,7 +62,6 @@ def test_percentile_estimates_are_within_half_a_percent_of_their_rank(spark, lar
 def test_models_rank_held_out_users_and_are_saved(spark, large_dir, out, job, name, least_area):
     scores = job(spark, large_dir, output_dir=out)
     area = area_under_roc(scores)
-    print(name, area)
     assert area >= least_area
     assert figure(scores, f"count_if({scores.columns[-1]} BETWEEN 0 AND 1) = count(DISTINCT user_id)")
     assert figure(Shop.open(spark, out).table(f"{name}_quality"), "held_out_auc") == pytest.approx(area, abs=0.005)
@@ -90,6 +89,8 @@ def test_conversion_labels_wait_until_the_month_is_over(spark, shop_dir):
     signups = {1: ago(days=30), 2: ago(days=40), 3: ago(days=29), 4: None}
     data_dir = shop_dir(
         app_users=[user(user_id, created_at=created) for user_id, created in signups.items()],
-        ledger_entries=[ledger_row(user_id, user_id, "subscription_payment", -100, created_at=NOW) for user_id in signups],
+        ledger_entries=[
+            ledger_row(user_id, user_id, "subscription_payment", -100, created_at=NOW) for user_id in signups
+        ],
     )
     assert by_key(signup_conversion_model(spark, data_dir), "user_id", "converted") == {1: True, 2: False, 3: None}

@@ -51,7 +51,9 @@ def test_iso_time_reads_every_spelling_of_an_instant(spark, text):
     assert evaluate(spark, iso_time(F.lit(text))) == datetime(2024, 1, 5, 10, tzinfo=UTC)
 
 
-@pytest.mark.parametrize("text", ["", "never", "now", "2024", "2024-13-01T00:00:00", "2024-02-30T00:00:00Z", "10:00:00"])
+@pytest.mark.parametrize(
+    "text", ["", "never", "now", "2024", "2024-13-01T00:00:00", "2024-02-30T00:00:00Z", "10:00:00"]
+)
 def test_iso_time_reads_nothing_else(spark, text):
     assert evaluate(spark, iso_time(F.lit(text))) is None
 
@@ -74,7 +76,9 @@ def test_json_fields_fail_one_by_one_but_a_cut_off_text_fails_whole(spark):
     }
 
 
-@pytest.mark.parametrize(("text", "entries"), [('{"30": 149, "x": 1, "90": null}', ((30, 149), (90, None))), ('{"3', ())])
+@pytest.mark.parametrize(
+    ("text", "entries"), [('{"30": 149, "x": 1, "90": null}', ((30, 149), (90, None))), ('{"3', ())]
+)
 def test_number_map_keeps_only_whole_number_keys(spark, text, entries):
     assert evaluate(spark, number_map(F.lit(text))) == entries
 

@@ -17,13 +17,20 @@ from tests.tables import ago, bag, by_key, figure, legacy_row, user
 def resolve_one_by_one(data_dir: str) -> dict[str, tuple]:
     """The import rule, applied to one client at a time."""
     accounts = [
-        {"target": str(row["id"]), "chat": row["telegram_id"], "email": row["email"], "blocked": row["status"] == "blocked"}
+        {
+            "target": str(row["id"]),
+            "chat": row["telegram_id"],
+            "email": row["email"],
+            "blocked": row["status"] == "blocked",
+        }
         for row in pq.read_table(f"{data_dir}/app_users.parquet").sort_by("id").to_pylist()
     ]
     source = pq.read_table(f"{data_dir}/legacy_rows.parquet").to_pylist()
     clients = {row["source_pk"]: json.loads(row["row_data"]) for row in source if row["source_table"] == "clients"}
     joined = {}
-    for key in sorted(clients, key=lambda key: (clients[key].get("created_at") or clients[key].get("updated_at") or "~", key)):
+    for key in sorted(
+        clients, key=lambda key: (clients[key].get("created_at") or clients[key].get("updated_at") or "~", key)
+    ):
         client = clients[key]
         chat = int(client["telegram_id"]) if re.fullmatch("-?[0-9]+", client["telegram_id"] or "") else None
         email = client["email"].lower() if (client["email"] or "").strip() else None
@@ -55,12 +62,18 @@ def test_tangled_identities_resolve_as_if_one_by_one(as_if_large, shop_dir, out,
     emails = [None, "", " ", *["hot@x.test"] * 12, *(f"{name}{n}@x.test" for n in range(20) for name in ("ann", "ANN"))]
     chats = [None, None, "", "tg:5", "-3", *["1"] * 10, *map(str, range(25))]
     data_dir = shop_dir(
-        app_users=[user(n, telegram_id=n // 2, email=dice.choice([None, None, "", f"Ann{n}@x.test"])) for n in range(1, 11)],
+        app_users=[
+            user(n, telegram_id=n // 2, email=dice.choice([None, None, "", f"Ann{n}@x.test"])) for n in range(1, 11)
+        ],
         legacy_rows=[
             legacy_row(
-                "clients", f"c{n}", telegram_id=dice.choice(chats), email=dice.choice(emails),
-                balance=dice.choice([None, -1.5, 0.125, 4.35]), is_blocked=dice.random() < 0.05,
-                referrer_id=f"c{dice.randrange(130)}", created_at=dice.choice([None, ago(days=dice.randrange(30))]),
+                "clients", f"c{n}",
+                telegram_id=dice.choice(chats),
+                email=dice.choice(emails),
+                balance=dice.choice([None, -1.5, 0.125, 4.35]),
+                is_blocked=dice.random() < 0.05,
+                referrer_id=f"c{dice.randrange(130)}",
+                created_at=dice.choice([None, ago(days=dice.randrange(30))]),
             )
             for n in range(120)
         ],

@@ -27,7 +27,8 @@ def test_a_merge_moves_everything_to_the_keeper(spark, shop_dir, out):
         ledger_entries=[ledger_row(1, 2, "deposit", 7)],
         referral_earnings=[earning(1, 2, 1), earning(2, 2, 3)],
         campaign_registrations=[
-            {"id": n, "campaign_id": 1, "user_id": n, "bonus_type": "none", "created_at": ago(days=n)} for n in (1, 2, 3)
+            {"id": n, "campaign_id": 1, "user_id": n, "bonus_type": "none", "created_at": ago(days=n)}
+            for n in (1, 2, 3)
         ],
     )
     assert list(bag(account_merge(spark, data_dir, output_dir=out))) == [
@@ -45,7 +46,9 @@ def test_a_merge_moves_everything_to_the_keeper(spark, shop_dir, out):
 
 
 def test_a_dump_reads_back_as_its_tables(spark, sample_dir, out):
-    manifest = by_key(backup_export(spark, sample_dir, output_dir=out), "table_name", "row_count", "max_id", "amount_total")
+    manifest = by_key(
+        backup_export(spark, sample_dir, output_dir=out), "table_name", "row_count", "max_id", "amount_total"
+    )
     shop = Shop.open(spark, sample_dir)
     for name, amount in DUMPED_TABLES.items():
         assert bag(read_dump(spark, out, name)) == bag(shop.table(name))
@@ -60,7 +63,9 @@ def test_a_dump_keeps_odd_text_and_microseconds_and_lists_empty_tables(spark, sh
             subscription(2, 1, traffic_used_gb=float("-inf")),
         ],
     )
-    manifest = by_key(backup_export(spark, data_dir, output_dir=out), "table_name", "row_count", "min_id", "amount_total")
+    manifest = by_key(
+        backup_export(spark, data_dir, output_dir=out), "table_name", "row_count", "min_id", "amount_total"
+    )
     assert manifest["ledger_entries"] == (0, None, 0)
     assert bag(read_dump(spark, out, "app_users")) == bag(Shop.open(spark, data_dir).users)
     assert by_key(read_dump(spark, out, "subscriptions"), "id", "traffic_used_gb", "connected_squads") == {
@@ -70,7 +75,10 @@ def test_a_dump_keeps_odd_text_and_microseconds_and_lists_empty_tables(spark, sh
 
 def test_a_restore_tells_absent_from_null_and_refuses_clashing_chat_ids(spark, shop_dir, out):
     data_dir = shop_dir(
-        app_users=[user(1, telegram_id=11, balance_kopeks=5, referred_by_id=2, username="kept"), user(2, telegram_id=22)],
+        app_users=[
+            user(1, telegram_id=11, balance_kopeks=5, referred_by_id=2, username="kept"),
+            user(2, telegram_id=22),
+        ],
         backup_rows=[
             record(1, "users", 1, balance_kopeks=None, email_verified="YES"),
             record(2, "users", 3, telegram_id="22"),
@@ -81,10 +89,12 @@ def test_a_restore_tells_absent_from_null_and_refuses_clashing_chat_ids(spark, s
     )
     backup_restore(spark, data_dir, output_dir=out)
     after = Shop.open(spark, out)
-    assert by_key(after.users, "id", "telegram_id", "balance_kopeks", "email_verified", "referred_by_id", "username") == {
-        1: (11, None, True, 2, "kept"), 2: (22, None, False, None, None), 4: (44, 0, False, None, None),
+    assert by_key(
+        after.users, "id", "telegram_id", "balance_kopeks", "email_verified", "referred_by_id", "username"
+    ) == {1: (11, None, True, 2, "kept"), 2: (22, None, False, None, None), 4: (44, 0, False, None, None)}
+    assert by_key(after.table("rejected_user_records"), "user_id", "rejection") == {
+        3: "chat_id_taken", 5: "chat_id_repeated",
     }
-    assert by_key(after.table("rejected_user_records"), "user_id", "rejection") == {3: "chat_id_taken", 5: "chat_id_repeated"}
     assert after.has("saved_cards") and by_key(after.table("saved_cards"), "id", "is_active") == {5: True}
 
 
@@ -152,7 +162,9 @@ def test_deleted_users_take_their_subscriptions_along(act):
     assert list(bag(after.users, "id")) == [(4,)] and after.subscriptions.isEmpty()
 
 
-@pytest.mark.parametrize(("action", "arguments"), [("fly", {}), ("extend", {"days": 0}), ("change_tariff", {"tariff_id": 9})])
+@pytest.mark.parametrize(
+    ("action", "arguments"), [("fly", {}), ("extend", {"days": 0}), ("change_tariff", {"tariff_id": 9})]
+)
 def test_an_impossible_action_is_refused_before_anything_is_written(act, out, action, arguments):
     with pytest.raises(ValueError):
         act(action, **arguments)

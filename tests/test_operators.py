@@ -74,7 +74,9 @@ def test_top_per_key_on_both_sides_of_the_window_limit(spark, count):
 
 
 def test_first_per_key_orders_nulls_as_asked(spark):
-    facts = spark.createDataFrame([(1, None, "undated"), (1, 5, "late"), (1, 2, "early")], "key int, at int, name string")
+    facts = spark.createDataFrame(
+        [(1, None, "undated"), (1, 5, "late"), (1, 2, "early")], "key int, at int, name string"
+    )
     assert by_key(first_per_key(facts, ["key"], ["at"]), "key", "name") == {1: "undated"}
     assert by_key(first_per_key(facts, ["key"], [nulls_last("at")]), "key", "name") == {1: "early"}
 
@@ -101,14 +103,18 @@ def test_wallet_fold_over_many_blocks_equals_paying_one_by_one(as_if_large, monk
 
 def test_cooldown_over_many_blocks_counts_from_the_last_alert(spark, monkeypatch):
     monkeypatch.setattr(folds, "BLOCK_ROWS", 10)
-    spikes = spark.createDataFrame([("a", ahead(minutes=10 * n), n) for n in range(35)], "key string, ts timestamp, n int")
+    spikes = spark.createDataFrame(
+        [("a", ahead(minutes=10 * n), n) for n in range(35)], "key string, ts timestamp, n int"
+    )
     assert by_key(with_cooldown(spikes, "key", "ts", HOUR), "n", "alerted") == {n: n % 7 == 0 for n in range(35)}
 
 
 def test_first_come_matching_equals_serving_in_turn(as_if_large):
     dice = random.Random(3)
     conflict_chain = [(100 + (n + 1) // 2, 100 + n // 2) for n in range(6)]
-    requests = list(enumerate([(dice.choice([0, dice.randrange(25)]), dice.randrange(25)) for _ in range(90)] + conflict_chain))
+    requests = list(
+        enumerate([(dice.choice([0, dice.randrange(25)]), dice.randrange(25)) for _ in range(90)] + conflict_chain)
+    )
     lefts, rights, expected = set(), set(), {}
     for turn, (left, right) in requests:
         if left not in lefts and right not in rights:

@@ -25,7 +25,9 @@ def test_bot_lines_need_a_valid_time_after_any_short_prefix(spark, shop_dir):
 
 def test_logged_amounts_are_exact_and_cut_to_kopeks(spark, shop_dir):
     amounts = {"a1": "4.35", "b-2": "19.999", "c3": "7"}
-    lines = text_file("payments", (f"{STAMP}Успешно обработан платеж YooKassa {key} на {text}₽" for key, text in amounts.items()))
+    lines = text_file(
+        "payments", (f"{STAMP}Успешно обработан платеж YooKassa {key} на {text}₽" for key, text in amounts.items())
+    )
     payments = logged_payments(Shop.open(spark, shop_dir(text_lines=lines)).table("text_lines"))
     assert by_key(payments, "payment_id", "amount_kopeks") == {"a1": 435, "b-2": 1_999, "c3": 700}
 
@@ -39,9 +41,9 @@ def test_metric_labels_may_hold_quotes_commas_and_braces(spark, shop_dir):
         '# xray_proxy_status{address="e9"} 1',
         'xray_proxy_status{hostname="other",address="e2"} 1',
     ]))
-    assert by_key(server_status_scrapes(spark, data_dir), "address", "flag", "display_name", "latency_ms", "is_online") == {
-        "e1": ("🇽🇦", 'Gate "3", {east}', 52, False), "e2": ("", "e2", None, True),
-    }
+    assert by_key(
+        server_status_scrapes(spark, data_dir), "address", "flag", "display_name", "latency_ms", "is_online"
+    ) == {"e1": ("🇽🇦", 'Gate "3", {east}', 52, False), "e2": ("", "e2", None, True)}
 
 
 def test_the_blocklist_matches_by_id_before_handle_and_counts_bad_lines(spark, shop_dir, out):
@@ -73,7 +75,10 @@ def test_disguised_names(spark, shop_dir):
 
 def test_bad_emails_are_masked(spark, shop_dir):
     masks = {
-        "ann@post.example\n": "a***@p***.example\n", "ann@@x.test": "***", "@.test": "***@***", "ann@host": "a***@h***.",
+        "ann@post.example\n": "a***@p***.example\n",
+        "ann@@x.test": "***",
+        "@.test": "***@***",
+        "ann@host": "a***@h***.",
         "ann@post.example": None,
     }
     emails = list(masks)

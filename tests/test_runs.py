@@ -41,7 +41,10 @@ def two_users(shop_dir):
 
 def test_a_failed_run_publishes_nothing_and_its_restart_applies_once(spark, two_users, out, monkeypatch):
     def half_written(self, shop, decisions):
-        return {**book(shop, decisions, ["user_id"]), "app_users": shop.users.where(F.raise_error("disk full").isNull())}
+        return {
+            **book(shop, decisions, ["user_id"]),
+            "app_users": shop.users.where(F.raise_error("disk full").isNull()),
+        }
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
         patch.setattr(Gift, "apply", half_written)
@@ -107,7 +110,9 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, shop_dir, o
 
 
 def test_the_command_line_reads_filters_and_lists():
-    command = build_parser().parse_args(["user_search", "in", "--texts", "a", "b", "--only", as_json({"created_from": NOW})])
+    command = build_parser().parse_args([
+        "user_search", "in", "--texts", "a", "b", "--only", as_json({"created_from": NOW}),
+    ])
     assert (command.texts, command.only) == (["a", "b"], UserFilter(created_from=NOW))
 
 

@@ -49,7 +49,9 @@ class Feed:
             shutil.copyfile(f"{data_dir}/{other}.parquet", folder / f"{other}.parquet")
         table = pq.read_table(f"{data_dir}/{name}.parquet")
         order = range(table.num_rows)
-        table = table.take(random.Random(1).sample(order, len(order))) if shuffled else table.sort_by(table.column_names[0])
+        table = (
+            table.take(random.Random(1).sample(order, len(order))) if shuffled else table.sort_by(table.column_names[0])
+        )
         third = table.num_rows // 3 + 1
         self._parts = [table.slice(start, third) for start in order[::third]]
 
@@ -95,7 +97,9 @@ def test_arrival_order_batches_and_restarts_change_nothing(spark, sample_dir, tm
 def test_each_ledger_row_is_announced_and_counted_once(spark, sample_dir, tmp_path, out, monkeypatch):
     feed = Feed(sample_dir, "ledger_entries", tmp_path / "feed", shuffled=True)
     assert bag(in_pieces(spark, ledger_event_stream, feed, out, monkeypatch)) == whole(ledger_event_stream, sample_dir)
-    assert bag(spark.read.parquet(f"{out}/ledger_events"), "ledger_id") == bag(Shop.open(spark, sample_dir).ledger, "id")
+    assert bag(spark.read.parquet(f"{out}/ledger_events"), "ledger_id") == bag(
+        Shop.open(spark, sample_dir).ledger, "id"
+    )
 
 
 def test_each_payment_is_credited_once(spark, sample_dir, tmp_path, out, monkeypatch):
@@ -123,10 +127,17 @@ def test_a_busy_shared_account_is_replayed_across_blocks(spark, shop_dir, tmp_pa
         ],
         shop_catalog=[catalog_entry("tariff", 1, is_daily=True)],
         panel_feed=[
-            {"seq": n, "event_name": dice.choice(STATE_EVENTS), "sent_at": ago(seconds=40 * (75 - n // 2)), "payload": as_json({
-                "uuid": f"a{dice.choice([0, dice.randrange(13)])}", "status": dice.choice(["ACTIVE", "DISABLED", None]),
-                "expireAt": dice.choice([None, "never", ago(minutes=20)]), "usedTrafficBytes": dice.randrange(2**34),
-            })}
+            {
+                "seq": n,
+                "event_name": dice.choice(STATE_EVENTS),
+                "sent_at": ago(seconds=40 * (75 - n // 2)),
+                "payload": as_json({
+                    "uuid": f"a{dice.choice([0, dice.randrange(13)])}",
+                    "status": dice.choice(["ACTIVE", "DISABLED", None]),
+                    "expireAt": dice.choice([None, "never", ago(minutes=20)]),
+                    "usedTrafficBytes": dice.randrange(2**34),
+                }),
+            }
             for n in range(150)
         ],
     )
@@ -141,7 +152,10 @@ def test_a_late_reading_undoes_a_spike_and_frees_the_next_alert(spark, tmp_path,
     arrivals.mkdir()
 
     def after_readings(*readings):
-        samples = [{"panel_uuid": "a", "metric": "counter", "ts": ahead(minutes=m), "byte_count": gb * GIB} for m, gb in readings]
+        samples = [
+            {"panel_uuid": "a", "metric": "counter", "ts": ahead(minutes=m), "byte_count": gb * GIB}
+            for m, gb in readings
+        ]
         pq.write_table(arrow_table("traffic_samples", samples), arrivals / f"{len(readings)}.parquet")
         return by_key(traffic_spike_stream(spark, str(tmp_path), output_dir=out), "ts", "alerted")
 

@@ -132,7 +132,9 @@ def test_guest_recovery_writes_statuses_and_retry_counts(before, ran):
     expected = by_key(before.table("guest_purchases"), "id", "status", "retry_count")
     for purchase_id, action in by_key(report, "purchase_id", "action").items():
         status, retries = expected[purchase_id]
-        expected[purchase_id] = {"retry": (status, retries + 1), "mark_paid": ("paid", retries)}.get(action, ("failed", retries))
+        expected[purchase_id] = (
+            {"retry": (status, retries + 1), "mark_paid": ("paid", retries)}.get(action, ("failed", retries))
+        )
     assert by_key(after.table("guest_purchases"), "id", "status", "retry_count") == expected
 
 
@@ -170,10 +172,15 @@ def test_the_traffic_csv_adds_up_across_its_node_columns(ran):
 def test_the_audit_csv_is_newest_first_defused_and_loses_no_character(spark, shop_dir, out):
     # These paths are made up for the test.
     paths = ['a,"b"\\', " two\r\nlines ", "=1+2", "\tÜber 🦊", ""]
-    data_dir = shop_dir(backup_rows=[
-        *(record(n, "audit_log", 1, action="read", request_path=path, created_at=ago(hours=n)) for n, path in enumerate(paths)),
-        record(9, "audit_log", 1, action="write", created_at=NOW),
-    ])
+    data_dir = shop_dir(
+        backup_rows=[
+            *(
+                record(n, "audit_log", 1, action="read", request_path=path, created_at=ago(hours=n))
+                for n, path in enumerate(paths)
+            ),
+            record(9, "audit_log", 1, action="write", created_at=NOW),
+        ]
+    )
     exported = audit_log_export(spark, data_dir, only=AuditFilter(action="read"), output_dir=out)
     expected = ['a,"b"\\', " two\r\nlines ", "'=1+2", "'\tÜber 🦊", ""]
     assert by_key(exported, "id", "request_path") == dict(enumerate(expected))

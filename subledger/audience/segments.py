@@ -1,11 +1,11 @@
 """Recipient lists. Segments overlap, and a test on a missing value never admits anyone.
 
-However many segments there are, subscriptions are scanned once, into a few flags per user.
+Subscriptions are reduced to a few flags per user, so more segments need no more joins.
 """
 
-from abc import abstractmethod
+import re
 from dataclasses import dataclass
-from typing import Unpack
+from typing import NamedTuple, Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,31 +13,30 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import labels, named, or_else
 from subledger.functions.subscriptions import is_live, is_running, with_daily_flags
 from subledger.plans.steps import RunOptions, Step
+from subledger.settings import Settings
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes, Export
 
 
-def segment_members(
-    users: DataFrame, subscriptions: DataFrame, flags: dict[str, Column], segments: dict[str, Column]
-) -> DataFrame:
-    """``segment`` and ``user_id`` for each of the ``segments`` whose test a user passes.
+class Rules(NamedTuple):
+    """A user has each of the ``flags`` that any of their subscriptions passes; ``segments`` test users and flags."""
 
-    The tests read the user's columns and the ``flags``, each true if any of their subscriptions passes its test.
-    """
+    flags: dict[str, Column]
+    segments: dict[str, Column]
+
+
+def _members(users: DataFrame, subscriptions: DataFrame, rules: Rules) -> DataFrame:
+    """``segment`` and ``user_id`` for each segment whose test a user passes."""
     per_user = subscriptions.groupBy(F.col("user_id").alias("id")).agg(*(
-        F.bool_or(test).alias(flag) for flag, test in flags.items()
+        F.bool_or(test).alias(flag) for flag, test in rules.flags.items()
     ))
-    flagged = users.join(per_user, "id", "left").fillna(False, list(flags))
-    return flagged.select(*named(segment=F.explode(labels(segments)), user_id="id"))
+    flagged = users.join(per_user, "id", "left").fillna(False, list(rules.flags))
+    return flagged.select(*named(segment=F.explode(labels(rules.segments)), user_id="id"))
 
 
 class Audiences(Step):
     """Writes a folder of recipients per segment, and the segments' sizes as counted from those lists."""
 
-    @abstractmethod
-    def decide(self, shop: Shop) -> DataFrame:
-        """One row per ``segment`` and ``user_id``."""
-
     def layout(self, decisions: DataFrame) -> Export:
         return Export(decisions, partition_by=["segment"])
 
@@ -53,7 +52,33 @@ class BroadcastAudiences(Audiences):
     decisions_table = "broadcast_recipients"
 
     def decide(self, shop: Shop) -> DataFrame:
-        settings, status, end = shop.settings, F.col("status"), F.col("end_date")
+        return self._by_rules(shop, self._rules(shop.settings)).unionByName(self._by_tariff(shop))
+
+    def members_of(self, shop: Shop, segment: str) -> DataFrame:
+        """The ``user_id`` values of one segment, computed without the others."""
+        flags, segments = self._rules(shop.settings)
+        if segment in segments:
+            return self._by_rules(shop, Rules(flags, {segment: segments[segment]})).select("user_id")
+        if re.fullmatch(r"tariff_-?\d+", segment):
+            return self._by_tariff(shop).where(F.col("segment") == segment).select("user_id")
+        raise ValueError(f"Unknown segment {segment!r}; choose tariff_<id> or one of {', '.join(segments)}")
+
+    @staticmethod
+    def _by_rules(shop: Shop, rules: Rules) -> DataFrame:
+        subscriptions = with_daily_flags(shop.subscriptions, shop.catalog("tariff"))
+        return _members(shop.users.where("status = 'active'"), subscriptions, rules)
+
+    @staticmethod
+    def _by_tariff(shop: Shop) -> DataFrame:
+        return (
+            shop.subscriptions.where(is_live(shop.settings) & F.col("tariff_id").isNotNull())
+            .selectExpr("'tariff_' || tariff_id AS segment", "user_id")
+            .distinct()
+            .join(shop.users.where("status = 'active'").selectExpr("id AS user_id"), "user_id", "semi")
+        )
+
+    def _rules(self, settings: Settings) -> Rules:
+        status, end = F.col("status"), F.col("end_date")
         live, trial, ended = is_live(settings), F.col("is_trial"), end <= settings.as_of
         by_subscription = {
             "active": live & ~trial,
@@ -81,15 +106,7 @@ class BroadcastAudiences(Audiences):
             "referred": F.col("referred_by_id").isNotNull(),
             "direct": F.col("referred_by_id").isNull(),
         }
-        users = shop.users.where("status = 'active'")
-        by_tariff = (
-            shop.subscriptions.where(live & F.col("tariff_id").isNotNull())
-            .selectExpr("'tariff_' || tariff_id AS segment", "user_id")
-            .distinct()
-            .join(users.selectExpr("id AS user_id"), "user_id", "semi")
-        )
-        subscriptions = with_daily_flags(shop.subscriptions, shop.catalog("tariff"))
-        return segment_members(users, subscriptions, flags, segments).unionByName(by_tariff)
+        return Rules(flags, segments)
 
 
 def broadcast_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
@@ -136,7 +153,7 @@ class OfferAudiences(Audiences):
             "ready_to_renew": (balance >= self.renewal_kopeks) & F.col("has_ended"),
             "funded_prospect": (balance >= self.purchase_kopeks) & ~F.col("has_running"),
         }
-        return segment_members(shop.users, shop.subscriptions, flags, segments)
+        return _members(shop.users, shop.subscriptions, Rules(flags, segments))
 
 
 def offer_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
@@ -162,7 +179,7 @@ class ActivityAudiences(Audiences):
             "inactive_7d": seen < settings.ago(days=7),
             **{name: F.col(name) for name in flags},
         }
-        return segment_members(shop.users.where("status = 'active'"), shop.subscriptions, flags, segments)
+        return _members(shop.users.where("status = 'active'"), shop.subscriptions, Rules(flags, segments))
 
 
 def activity_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

@@ -56,14 +56,10 @@ def fold_in_order(
 def fold_to_end(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Transition, carry: Carry
 ) -> DataFrame:
-    """Like ``fold_in_order``, but only each key's last row, with the state ``after`` it and the ``row_count``."""
+    """Like ``fold_in_order``, but only each key's last row, with the state ``after`` it."""
     short, *long = _blocks(rows, keys, order, start, step, carry)
     last_blocks = stack([short, *(last_per_key(blocks, keys, ["_block"]) for blocks in long)])
-    return last_blocks.select(
-        F.inline(F.slice("_rows", -1, 1)),
-        _state_after_block(step).alias("after"),
-        (F.col("_block") * BLOCK_ROWS + F.size("_rows")).alias("row_count"),
-    )
+    return last_blocks.select(F.inline(F.slice("_rows", -1, 1)), _state_after_block(step).alias("after"))
 
 
 def _state_after_block(step: Transition) -> Column:

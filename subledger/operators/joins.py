@@ -55,18 +55,21 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` that has only a few rows for each key.
 
-    A table under the session's broadcast threshold needs no shuffle. Otherwise the rows of hot keys are
-    salted by a hash of ``spread``, a column that varies within a key, and the table's rows for those keys
-    are repeated once per salt. Adaptive execution cannot do this alone: it splits a skewed join only if
-    both sides come straight from a shuffle, and ``table`` is usually an aggregate.
+    A table under the session's broadcast threshold needs no shuffle, and of a large one that meets only a few
+    rows, just their keys are kept at the scan. Otherwise the rows of hot keys are salted by a hash of
+    ``spread``, a column that varies within a key, and the table's rows for those keys are repeated once per
+    salt. Adaptive execution cannot do this alone: it splits a skewed join only if both sides come straight
+    from a shuffle, and ``table`` is usually an aggregate.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; the result is always that of the plain join.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if estimated_bytes(table) <= _auto_broadcast_bytes(table) or is_tiny(rows):
+    if estimated_bytes(table) <= _auto_broadcast_bytes(table):
         return rows.join(table, keys, how)
+    if is_tiny(rows):
+        return rows.join(table.join(F.broadcast(rows.select(keys)), keys, "semi"), keys, how)
     hot = _hot_hashes(rows, keys)
     if not hot:
         return rows.join(table, keys, how)

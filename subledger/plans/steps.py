@@ -60,7 +60,7 @@ class Step(ABC):
         return Export(decisions)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        """The tables that follow from the decisions."""
+        """The tables that follow from the decisions. One given as ``decisions`` itself shares their files."""
         return {}
 
     def commit(self, shop: Shop, output_dir: str) -> Shop:

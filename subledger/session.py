@@ -1,25 +1,31 @@
 """A Spark session tuned for the jobs. They also run on any session that the caller already has."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF = {
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run of several steps generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Used only where neither the caller nor the cluster has set a value.
+DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip whole row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.parquet.compression.codec": "zstd",
     # Per-user streaming state outgrows the heap; RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "subledger", conf: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; ``conf`` adds to them or overrides them."""
-    settings = SparkConf().setAll(list({**RECOMMENDED_CONF, **(conf or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=settings).getOrCreate()
+    """Start a session with the settings above; ``conf`` adds to them or overrides them."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
+    for key, value in DEFAULT_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

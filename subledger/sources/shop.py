@@ -1,6 +1,6 @@
 """One consistent view of all the shop's tables."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,8 @@ class Shop:
     spark: SparkSession
     snapshot: Snapshot
     settings: Settings
+    # Listing a large table's files is slow, so each table is opened once.
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
@@ -56,6 +58,11 @@ class Shop:
         The smaller tables have ``id``, ``user_id`` and ``subscription_id`` before their own fields. They are
         parsed from the backup's records until a job first changes them.
         """
+        if name not in self._opened:
+            self._opened[name] = self._read(name)
+        return self._opened[name]
+
+    def _read(self, name: str) -> DataFrame:
         if self.has(name):
             return self.snapshot.tables[name].read(self.spark, table_schema(name) if name in TABLES else None)
         if name not in RECORD_TABLES:

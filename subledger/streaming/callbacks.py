@@ -6,7 +6,9 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators.joins import flagged_keys, lookup
+from subledger.functions.columns import first_label, named
+from subledger.operators.joins import lookup
+from subledger.operators.merging import stack
 from subledger.operators.ordering import first_per_key
 from subledger.payments.books import book
 from subledger.sources.feeds import PAYMENT_KEY, payment_state, with_purpose
@@ -20,6 +22,26 @@ OUTCOME_SCHEMA = """
     outcome string"""
 
 
+def _settle(callbacks: DataFrame, shop: Shop) -> DataFrame:
+    """The first callback of each payment that no earlier batch has settled, with its ``outcome``."""
+    history = stack([
+        shop.ledger.selectExpr(*PAYMENT_KEY, "true AS booked"),
+        shop.table_or_empty("settled_payments", OUTCOME_SCHEMA).selectExpr(*PAYMENT_KEY, "true AS settled"),
+    ])
+    seen = history.groupBy(PAYMENT_KEY).agg(*named(booked=F.bool_or("booked"), settled=F.bool_or("settled")))
+    firsts = first_per_key(callbacks, PAYMENT_KEY, ["callback_id"])
+    unsettled = materialize(lookup(firsts, seen, PAYMENT_KEY, spread="callback_id").where("settled IS NOT TRUE"))
+    outcome = first_label({
+        "already_booked": F.col("booked"),
+        "unknown_user": F.col("known").isNull(),
+        "credited": F.col("amount_kopeks") > 0,
+    }, "bad_amount")
+    users = shop.users.selectExpr("id AS user_id", "true AS known")
+    return lookup(unsettled, users, "user_id", spread="callback_id").select(
+        *callbacks.columns, outcome.alias("outcome")
+    )
+
+
 @dataclass(frozen=True)
 class CallbackStream(StreamJob):
     """Settles each top-up by its first paid callback. Any later one, however late, finds it settled."""
@@ -31,33 +53,21 @@ class CallbackStream(StreamJob):
         return topups.select(*PAYMENT_KEY, "callback_id", "user_id", "amount_kopeks")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        new = first_per_key(batch.where("external_id != ''"), PAYMENT_KEY, ["callback_id"]).join(
-            shop.table_or_empty("settled_payments", OUTCOME_SCHEMA), PAYMENT_KEY, "anti"
-        )
-        settled = materialize(
-            lookup(new, shop.users.selectExpr("id AS user_id", "true AS known"), "user_id", spread="callback_id")
-            .join(flagged_keys(shop.ledger, "booked", *PAYMENT_KEY), PAYMENT_KEY, "left")
-            .selectExpr(*batch.columns, """
-                CASE WHEN booked THEN 'already_booked'
-                     WHEN known IS NULL THEN 'unknown_user'
-                     WHEN amount_kopeks > 0 THEN 'credited'
-                     ELSE 'bad_amount' END AS outcome""")
+        settled = materialize(_settle(batch.where("external_id != ''"), shop))
+        deposits = settled.where("outcome = 'credited'").selectExpr(
+            "*", "'deposit' AS entry_type", "'Top-up through ' || payment_method AS description"
         )
+        refused = settled.where("outcome IN ('unknown_user', 'bad_amount')")
         nameless = (
             batch.where("coalesce(external_id, '') = ''")
             .distinct()
             .withColumn("outcome", F.lit("no_payment_id"))
             .join(shop.table_or_empty("quarantined_callbacks", OUTCOME_SCHEMA), "callback_id", "anti")
         )
-        deposits = settled.where("outcome = 'credited'").selectExpr(
-            "*", "'deposit' AS entry_type", "'Top-up through ' || payment_method AS description"
-        )
         return {
             **book(shop, deposits, ["callback_id"]),
             "settled_payments": Append(settled),
-            "quarantined_callbacks": Append(
-                settled.where("outcome IN ('unknown_user', 'bad_amount')").unionByName(nameless)
-            ),
+            "quarantined_callbacks": Append(refused.unionByName(nameless)),
         }
 
 

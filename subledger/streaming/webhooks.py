@@ -11,7 +11,7 @@ from subledger.functions.columns import first_label, is_true, named
 from subledger.functions.numbers import GIB, floor_div
 from subledger.functions.subscriptions import with_daily_flags
 from subledger.functions.times import SECOND, elapsed
-from subledger.operators.folds import fold_to_end, last_change
+from subledger.operators.folds import BLOCK_ROWS, fold_to_end, last_change
 from subledger.operators.joins import flagged_keys, lookup
 from subledger.operators.merging import stack
 from subledger.settings import Settings
@@ -61,10 +61,44 @@ def _carry(start: Column, entered: Column, left: Column, earlier: WindowSpec) ->
     return F.struct(*(last_change(start[name], entered[name], left[name], earlier).alias(name) for name in fields))
 
 
+def _condensed(events: DataFrame) -> DataFrame:
+    """The events without the history that no longer matters, each with its account's full ``new_events`` count.
+
+    Some events set the status whatever it was. Of the events before the last such one, only the values that
+    they set still count, and the event takes those over. So a busy account costs each of its subscriptions
+    only its latest events.
+    """
+    turn = F.struct("sent_at", "seq")
+    conclusive = F.expr("new_status = 'DISABLED' OR new_status = 'ACTIVE' AND new_end > sent_at")
+    accounts = events.groupBy("panel_uuid").agg(*named(
+        fresh_start=F.max(F.when(conclusive, turn)), new_events=F.count("*")
+    ))
+    last_set = [
+        F.max_by(name, F.when(F.col(name).isNotNull(), turn)).alias(name)
+        for name in ("event_name", "new_status", "new_end", "new_limit_gb", "new_used_gb")
+    ]
+    return (
+        lookup(events, accounts, "panel_uuid", spread="seq")
+        .groupBy("panel_uuid", "new_events", F.greatest(turn, "fresh_start").alias("turn"))
+        .agg(*last_set)
+        .select("*", "turn.*")
+        .drop("turn")
+    )
+
+
+def _paired(events: DataFrame, states: DataFrame) -> DataFrame:
+    """Each event with each state of its account. Whichever of the two an account has very many of is spread."""
+    busy = F.col("new_events") > BLOCK_ROWS
+    return stack([
+        lookup(states, events.where(~busy), "panel_uuid", spread="subscription_id", how="inner"),
+        lookup(events.where(busy), states, "panel_uuid", spread="seq", how="inner"),
+    ])
+
+
 def replay(events: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
     """The states that have any event, after all the events of their account in the order they were sent."""
     folded = fold_to_end(
-        lookup(events, states, "panel_uuid", spread="seq", how="inner"),
+        _paired(materialize(_condensed(events)), states),
         ["subscription_id"],
         ["sent_at", "seq"],
         start=F.struct(*STATE_FIELDS, "last_event_at"),
@@ -72,7 +106,7 @@ def replay(events: DataFrame, states: DataFrame, settings: Settings) -> DataFram
         carry=_carry,
     )
     return folded.selectExpr(
-        "subscription_id", "after.*", "event_count + row_count AS event_count", "panel_uuid", "billed_daily"
+        "subscription_id", "after.*", "event_count + new_events AS event_count", "panel_uuid", "billed_daily"
     )
 
 
@@ -84,16 +118,14 @@ class WebhookStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         name = F.col("event_name")
-        modified = name == "user.modified"
+        modified, used_gb = name == "user.modified", F.bround(F.col("used_bytes") / GIB, 2)
         return panel_records(stream.where(name.isin(*STATE_EVENTS))).select(
             "panel_uuid", "seq", "sent_at", name,
             *named(
                 new_status=F.when(modified, F.col("status")),
                 new_end=F.when(modified, F.col("expire_at")),
                 new_limit_gb=F.when(modified, floor_div("limit_bytes", GIB).try_cast("int")),
-                new_used_gb=F.when(modified, F.bround(F.col("used_bytes") / GIB, 2)).when(
-                    name == "user.traffic_reset", 0.0
-                ),
+                new_used_gb=F.when(modified, used_gb).when(name == "user.traffic_reset", 0.0),
             ),
         )
 

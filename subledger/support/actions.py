@@ -6,6 +6,7 @@ id as ``subscription_id``, its ``is_daily``, and ``other_tariffs``, the tariffs
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -42,18 +43,18 @@ def _tariff_terms(shop: Shop, tariff_id: int) -> dict[str, Column]:
 
 
 def _without_packs(shop: Shop, targets: DataFrame) -> DataFrame:
-    return lookup(
-        shop.table("traffic_packs"), targets.select("subscription_id"), "subscription_id", spread="id", how="anti"
-    )
+    changed = targets.select("subscription_id")
+    return lookup(shop.table("traffic_packs"), changed, "subscription_id", spread="id", how="anti")
 
 
-def _require_positive(**amounts: int) -> None:
-    for name, amount in amounts.items():
-        if amount <= 0:
-            raise ValueError(f"{name} must be positive, not {amount}")
+class Action(ABC):
+    """Subclasses are frozen dataclasses whose fields are the action's arguments."""
 
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if isinstance(value, int) and not name.endswith("_id") and value <= 0:
+                raise ValueError(f"{name} must be positive, not {value}")
 
-class Action(ABC):
     def refusal(self, shop: Shop) -> Column:
         """Why the action cannot be applied to a user; null if it can. Raises if it can be applied to no one."""
         return F.lit(None).cast("string")
@@ -64,10 +65,12 @@ class Action(ABC):
 
 
 class SubscriptionAction(Action):
-    """Changes the user's main subscription, and never so that they hold one tariff twice."""
+    """Changes the user's main subscription, but never switches it on beside another on the same tariff."""
+
+    switches_on: ClassVar[bool] = False
 
     def clashes(self, shop: Shop) -> Column:
-        return F.lit(False)
+        return F.lit(self.switches_on) & F.array_contains("other_tariffs", F.col("tariff_id"))
 
     def refusal(self, shop: Shop) -> Column:
         return first_label({"no_subscription": F.col("subscription_id").isNull(), "tariff_clash": self.clashes(shop)})
@@ -80,10 +83,10 @@ class SubscriptionAction(Action):
 
 @dataclass(frozen=True)
 class Extend(SubscriptionAction):
-    days: int
+    """Adds days, counted from now if it has ended, and switches it back on."""
 
-    def __post_init__(self) -> None:
-        _require_positive(days=self.days)
+    days: int
+    switches_on = True
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         return self._set(shop, targets, **extension(self.days, shop.settings))
@@ -104,8 +107,7 @@ class Cancel(SubscriptionAction):
 class Activate(SubscriptionAction):
     """Switches it on, with a fresh month if it has ended."""
 
-    def clashes(self, shop: Shop) -> Column:
-        return F.array_contains("other_tariffs", F.col("tariff_id"))
+    switches_on = True
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         end = F.col("end_date")
@@ -148,10 +150,9 @@ class ChangeTariff(SubscriptionAction):
 
 @dataclass(frozen=True)
 class SetDevices(SubscriptionAction):
-    device_limit: int
+    """Sets how many devices may connect."""
 
-    def __post_init__(self) -> None:
-        _require_positive(device_limit=self.device_limit)
+    device_limit: int
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         return self._set(shop, targets, device_limit=F.lit(self.device_limit))
@@ -162,12 +163,11 @@ class AddTraffic(SubscriptionAction):
     """Adds a pack, and switches the subscription back on if it has time left. Unlimited stays unlimited."""
 
     traffic_gb: int
-
-    def __post_init__(self) -> None:
-        _require_positive(traffic_gb=self.traffic_gb)
+    switches_on = True
 
     def refusal(self, shop: Shop) -> Column:
-        return F.coalesce(super().refusal(shop), F.when(or_else("traffic_limit_gb", 0) == 0, "unlimited"))
+        unlimited = F.col("subscription_id").isNotNull() & (or_else("traffic_limit_gb", 0) == 0)
+        return F.when(unlimited, "unlimited").otherwise(super().refusal(shop))
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         settings, status = shop.settings, F.col("status")
@@ -189,6 +189,8 @@ class AddTraffic(SubscriptionAction):
 
 @dataclass(frozen=True)
 class Delete(SubscriptionAction):
+    """Removes it with its traffic packs."""
+
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         return {
             "subscriptions": shop.subscriptions.join(targets.selectExpr("subscription_id AS id"), "id", "anti"),
@@ -203,9 +205,6 @@ class Grant(Action):
     tariff_id: int
     days: int
 
-    def __post_init__(self) -> None:
-        _require_positive(days=self.days)
-
     def refusal(self, shop: Shop) -> Column:
         tariff_id = _catalog_entry(shop, "tariff", self.tariff_id).tariff_id
         held = F.array_contains("other_tariffs", tariff_id) | holds_tariff() & (F.col("tariff_id") == tariff_id)
@@ -219,12 +218,11 @@ class Grant(Action):
 
 @dataclass(frozen=True)
 class AddBalance(Action):
+    """Credits the wallet with a manual deposit."""
+
     amount_kopeks: int
     description: str = "Credited by an administrator"
 
-    def __post_init__(self) -> None:
-        _require_positive(amount_kopeks=self.amount_kopeks)
-
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         deposits = targets.select(
             "user_id",
@@ -264,6 +262,8 @@ class AssignGroup(Action):
 
 @dataclass(frozen=True)
 class DeleteUser(Action):
+    """Erases the user from the core tables."""
+
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
         return without_users(shop, targets.select("user_id"))
 

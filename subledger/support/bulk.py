@@ -31,7 +31,7 @@ class BulkAction(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         tariffs = shop.catalog("tariff")
-        chosen = BroadcastAudiences().decide(shop).where(F.col("segment") == self.segment).select("user_id")
+        chosen = BroadcastAudiences().members_of(shop, self.segment)
         held = (
             shop.subscriptions.where(holds_tariff())
             .join(broadcast_if_small(tariffs), "tariff_id", "semi")

@@ -124,7 +124,7 @@ def act(spark, shop_dir, out):
 
 
 @pytest.mark.parametrize(("action", "arguments", "second_user", "columns", "first_subscription"), [
-    ("extend", {"days": 5}, "applied", ["end_date"], ahead(days=25)),
+    ("extend", {"days": 5}, "tariff_clash", ["end_date"], ahead(days=25)),
     ("cancel", {}, "applied", ["status", "end_date", "is_daily_paused"], ("expired", NOW, True)),
     ("activate", {}, "tariff_clash", ["status", "end_date"], ("active", ahead(days=20))),
     ("set_devices", {"device_limit": 4}, "applied", ["device_limit"], 4),
@@ -169,3 +169,8 @@ def test_an_impossible_action_is_refused_before_anything_is_written(act, out, ac
     with pytest.raises(ValueError):
         act(action, **arguments)
     assert not Path(out).exists()
+
+
+def test_a_mistyped_segment_is_an_error_rather_than_an_empty_list(spark, shop_dir):
+    with pytest.raises(ValueError, match="Unknown segment"):
+        admin_bulk_actions(spark, shop_dir(), segment="expird")

@@ -183,6 +183,24 @@ class UsageWarnings(Step):
         return warnings.select("warning", "subject_id", "user_id", "observed", "threshold").distinct()
 
 
+@dataclass(frozen=True)
+class NewUsageWarnings(UsageWarnings):
+    """Leaves out the warnings that were sent in the last ``quiet_hours``, so that an hourly sweep does not nag."""
+
+    quiet_hours: int = 24
+
+    def decide(self, shop: Shop) -> DataFrame:
+        return super().decide(shop).join(self._recently_sent(shop), ["warning", "subject_id"], "anti")
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        sent = decisions.select("warning", "subject_id", F.lit(shop.settings.as_of).alias("sent_at"))
+        return {"sent_warnings": sent.unionByName(self._recently_sent(shop))}
+
+    def _recently_sent(self, shop: Shop) -> DataFrame:
+        sent = shop.table_or_empty("sent_warnings", "warning string, subject_id bigint, sent_at timestamp")
+        return sent.where(F.col("sent_at") > shop.settings.ago(hours=self.quiet_hours))
+
+
 def quota_and_balance_warnings(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the users who near their traffic quota or whose wallet is low before an autopay."""
     return UsageWarnings().decide(Shop.open(spark, data_dir, settings))

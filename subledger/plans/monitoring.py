@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subledger.billing.autopay import Autopay, CardTopups
 from subledger.functions.columns import named, or_else
 from subledger.lifecycle.expiry import ExpirySweep, OfferCleanup
-from subledger.lifecycle.notices import ExpiryReminders, UsageWarnings, Winback
+from subledger.lifecycle.notices import ExpiryReminders, NewUsageWarnings, Winback
 from subledger.operators.merging import added_up
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
@@ -33,7 +33,7 @@ STAGES = (
     Stage("expiry", ExpirySweep(), "outcome"),
     Stage("reminders", ExpiryReminders(), "notification_type"),
     Stage("winback", Winback(), "notification_type"),
-    Stage("warnings", UsageWarnings(), "warning"),
+    Stage("warnings", NewUsageWarnings(), "warning"),
 )
 
 

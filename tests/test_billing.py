@@ -7,7 +7,7 @@ import pytest
 
 from subledger.billing.autopay import Autopay, CardTopups, autopay_run
 from subledger.billing.daily import daily_billing_run
-from subledger.lifecycle.notices import Winback
+from subledger.lifecycle.notices import NewUsageWarnings, Winback
 from subledger.marketing.rewards import reward_grants
 from subledger.plans.monitoring import monitoring_cycle
 from subledger.pricing.classic import classic_quotes
@@ -121,6 +121,17 @@ def test_a_card_is_asked_once_a_day(spark, shop_dir, tmp_path):
     }
 
 
+def test_a_usage_warning_is_repeated_only_after_a_day(spark, shop_dir, tmp_path):
+    nearly_used_up = subscription(1, 1, traffic_limit_gb=10, traffic_used_gb=8.0)
+    shop = Shop.open(spark, shop_dir(app_users=[user(1, telegram_id=11)], subscriptions=[nearly_used_up]))
+    warned = []
+    for hours in (0, 23, 24):
+        later = replace(shop, settings=Settings(as_of=ahead(hours=hours)))
+        shop = NewUsageWarnings().commit(later, str(tmp_path / f"run{hours}"))
+        warned.append(shop.table("usage_warnings").count())
+    assert warned == [1, 0, 1]
+
+
 def test_the_hourly_sweep_renews_before_it_expires_and_resumes_after_a_failure(spark, shop_dir, out, monkeypatch):
     data_dir = shop_dir(
         app_users=[

@@ -69,7 +69,7 @@ class Autopay(Step):
         return pay_in_turn(charges, ["end_date", "subscription_id"]).select(
             "subscription_id", "user_id",
             *named(
-                outcome=first_label({"renewed": paid, "no_price": F.col("price_kopeks") <= 0}, "unfunded"),
+                outcome=first_label({"renewed": paid, "no_price": F.col("price_kopeks") <= 0}, otherwise="unfunded"),
                 price_kopeks="price_kopeks",
                 end_date=F.when(paid, plus_days(at_least("end_date", now), "period_days")).otherwise(F.col("end_date")),
                 balance_after="balance_after",

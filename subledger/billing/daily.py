@@ -64,9 +64,9 @@ class DailyBilling(Step):
         return pay_in_turn(charges, ["stage", "end_date", "subscription_id"]).select(
             "subscription_id", "user_id",
             *named(
-                outcome=first_label({"charged": charged, "suspended": suspended}, "error"),
+                outcome=first_label({"charged": charged, "suspended": suspended}, otherwise="error"),
                 price_kopeks="price_kopeks",
-                status=first_label({"active": charged, "disabled": suspended}, F.col("status")),
+                status=first_label({"active": charged, "disabled": suspended}, otherwise=F.col("status")),
                 end_date=F.when(charged, paid_until).otherwise(F.col("end_date")),
                 balance_after="balance_after",
                 last_daily_charge_at=F.when(charged, shop.settings.as_of).otherwise(F.col("last_daily_charge_at")),

@@ -17,6 +17,7 @@ from subledger.operators.merging import conform, stack, update
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.feeds import PAYMENT_KEY
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
 # The source's words, lower-cased, for a payment that went through.
@@ -87,7 +88,7 @@ class PaymentImport(Step):
         ledger = update(shop.ledger, updated.select("id", "user_id", "amount_kopeks", "is_completed", "completed_at"))
         described = inserted.withColumn("description", F.lit("Payment imported from the previous shop"))
         targets = stack(rows.selectExpr(*PAYMENT_KEY, "id AS target_id") for rows in (updated, inserted))
-        payments = _payments(shop)
+        payments = materialize(_payments(shop).select("source_pk", "user_id", *PAYMENT_KEY))
         mapped = lookup(payments.where("user_id IS NOT NULL"), targets, PAYMENT_KEY, spread="source_pk")
         return {
             "ledger_entries": ledger.union(conform(described, ledger.schema)),

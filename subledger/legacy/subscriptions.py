@@ -96,7 +96,7 @@ class SubscriptionImport(Step):
                     "skipped": F.col("user_id").isNull(),
                     "linked": F.expr("known_id IS NOT NULL OR first_pk != source_pk"),
                 },
-                "inserted",
+                otherwise="inserted",
             ),
         )
         holding = ["owner_id", "tariff_id"]
@@ -106,7 +106,7 @@ class SubscriptionImport(Step):
             .agg(F.min("turn").alias("held_since"))
         )
         status = first_label(
-            {"pending": F.col("panel_uuid").isNull(), "expired": F.expr("held_since < turn")}, "active"
+            {"pending": F.col("panel_uuid").isNull(), "expired": F.expr("held_since < turn")}, otherwise="active"
         )
         end = plus_days("start_date", "duration_days")
         return (

@@ -30,7 +30,9 @@ class ExpirySweep(Step):
     def decide(self, shop: Shop) -> DataFrame:
         settings, end = shop.settings, F.col("end_date")
         ending = shop.subscriptions.where((F.col("status") == "active") & (end <= settings.ahead(days=self.days_ahead)))
-        outcome = first_label({"expiring": end > settings.as_of, "held": just_changed_by_panel(settings)}, "expired")
+        outcome = first_label(
+            {"expiring": end > settings.as_of, "held": just_changed_by_panel(settings)}, otherwise="expired"
+        )
         return (
             with_daily_flags(owned_by(ending, shop.users.where("status = 'active'")), shop.catalog("tariff"))
             .where("NOT billed_daily")

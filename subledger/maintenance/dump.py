@@ -47,6 +47,16 @@ def _flattened(table: DataFrame) -> DataFrame:
     return table.select(*(portable(field.name, field.dataType) for field in table.schema))
 
 
+def _describe(name: str, records: DataFrame) -> DataFrame:
+    return records.agg(*named(
+        table_name=F.lit(name),
+        row_count=F.count("*"),
+        min_id=F.min("id"),
+        max_id=F.max("id"),
+        amount_total=total(DUMPED_TABLES[name] or 0),
+    ))
+
+
 def read_dump(spark: SparkSession, dump_dir: str, name: str) -> DataFrame:
     """A table from a finished dump, with its declared types again."""
     nested = {
@@ -68,19 +78,7 @@ def backup_export(spark: SparkSession, data_dir: str, *, output_dir: str | None
         writer.write_all({
             f"{name}_json": Export(_flattened(shop.table(name)), "json", JSON_OPTIONS) for name in DUMPED_TABLES
         })
-        writer.write(
-            "dump_manifest",
-            stack(
-                writer.read(f"{name}_json").agg(*named(
-                    table_name=F.lit(name),
-                    row_count=F.count("*"),
-                    min_id=F.min("id"),
-                    max_id=F.max("id"),
-                    amount_total=total(amount or 0),
-                ))
-                for name, amount in DUMPED_TABLES.items()
-            ),
-        )
+        writer.write("dump_manifest", stack(_describe(name, writer.read(f"{name}_json")) for name in DUMPED_TABLES))
         expected = stack(
             shop.table(name).agg(*named(table_name=F.lit(name), row_count=F.count("*"))) for name in DUMPED_TABLES
         )

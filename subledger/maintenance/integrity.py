@@ -59,7 +59,7 @@ class OrphanRepair(Step):
             ))
             for name, column, action in USER_LINKS
         ]
-        counts = added_up(links, "table_name", "column_name", "missing_user_id", "action")
+        counts = added_up(*links, by=["table_name", "column_name", "missing_user_id", "action"])
         return counts.join(shop.users, F.expr("missing_user_id = id"), "anti")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
@@ -84,19 +84,15 @@ class Erasure(Step):
         idle = shop.users.where((F.col("status") == "active") & (F.col("last_activity") < cutoff))
         erased = materialize(idle.select("id").join(subscribed, "id", "anti"))
         counts = added_up(
-            [
-                shop.subscriptions.selectExpr("user_id", "1 AS subscriptions_removed"),
-                shop.ledger.selectExpr("user_id", "1 AS ledger_removed"),
-                shop.callbacks.selectExpr("user_id", "1 AS callbacks_removed"),
-                shop.registrations.selectExpr("user_id", "1 AS registrations_removed"),
-                shop.earnings.selectExpr(
-                    "explode(array_distinct(array(user_id, referral_id))) AS user_id", "1 AS earnings_removed"
-                ),
-                shop.users.join(erased, "id", "anti").selectExpr(
-                    "referred_by_id AS user_id", "1 AS referrals_unlinked"
-                ),
-            ],
-            "user_id",
+            shop.subscriptions.selectExpr("user_id", "1 AS subscriptions_removed"),
+            shop.ledger.selectExpr("user_id", "1 AS ledger_removed"),
+            shop.callbacks.selectExpr("user_id", "1 AS callbacks_removed"),
+            shop.registrations.selectExpr("user_id", "1 AS registrations_removed"),
+            shop.earnings.selectExpr(
+                "explode(array_distinct(array(user_id, referral_id))) AS user_id", "1 AS earnings_removed"
+            ),
+            shop.users.join(erased, "id", "anti").selectExpr("referred_by_id AS user_id", "1 AS referrals_unlinked"),
+            by=["user_id"],
         )
         return erased.selectExpr("id AS user_id").join(counts, "user_id", "left").fillna(0)
 

@@ -19,7 +19,8 @@ from subledger.storage.snapshots import Changes
 
 # From least to most; a merged account keeps the best.
 PARTNER_STATUSES = ["none", "rejected", "pending", "approved"]
-MERGED_FIELDS = ["balance_kopeks", "has_had_paid_subscription", "partner_status", "email"]
+REPORTED_FIELDS = ["balance_kopeks", "has_had_paid_subscription", "partner_status", "email"]
+MERGED_FIELDS = [*REPORTED_FIELDS, "has_made_first_topup", "email_verified"]
 HISTORY_FIGURES = ["subscription_count", "ledger_count", "referral_count", "earned_kopeks"]
 
 
@@ -68,6 +69,50 @@ def _merged_accounts(members: DataFrame) -> DataFrame:
     )
 
 
+def _history(shop: Shop, groups: DataFrame) -> DataFrame:
+    """``member_id`` and ``HISTORY_FIGURES``, leaving out what passed between members of one group."""
+    invited = _with_keeper(shop.users.where("referred_by_id IS NOT NULL"), groups, "referred_by_id", "id")
+    outsiders = invited.where("NOT referred_by_id_keeper <=> id_keeper")
+    earnings = _with_keeper(shop.earnings, groups, "user_id", "referral_id")
+    from_outsiders = earnings.where("NOT user_id_keeper <=> referral_id_keeper")
+    return added_up(
+        shop.subscriptions.selectExpr("user_id AS member_id", "1 AS subscription_count"),
+        shop.ledger.selectExpr("user_id AS member_id", "1 AS ledger_count"),
+        outsiders.selectExpr("referred_by_id AS member_id", "1 AS referral_count"),
+        from_outsiders.selectExpr("user_id AS member_id", "amount_kopeks AS earned_kopeks"),
+        by=["member_id"],
+    )
+
+
+def _merge_users(users: DataFrame, members: DataFrame) -> DataFrame:
+    """Keepers take their group's values, placeholders are left deleted and empty, and invitations follow."""
+    inviter = F.expr("IF(referred_by_id_keeper = id_keeper, NULL, referred_by_id)")
+    relinked = _with_keeper(_rekeyed(users, members, "referred_by_id"), members, "id")
+    keepers = _merged_accounts(members).selectExpr("user_id AS id", *MERGED_FIELDS)
+    placeholders = members.where("member_id != keeper_id").selectExpr(
+        "member_id AS id", "'deleted' AS status", "0 AS balance_kopeks", "NULL AS email", "false AS email_verified"
+    )
+    return update(update(relinked.withColumn("referred_by_id", inviter), keepers, policy="supplied"), placeholders)
+
+
+def _merge_subscriptions(subscriptions: DataFrame, members: DataFrame) -> DataFrame:
+    """Of a group's running subscriptions to one tariff, all but the one that ends last expire."""
+    flagged = with_surplus_flag(_rekeyed(subscriptions, members, "user_id"), ["end_date", "id"])
+    return flagged.withColumn("status", F.expr("IF(is_surplus AND user_id_keeper IS NOT NULL, 'expired', status)"))
+
+
+def _merge_earnings(earnings: DataFrame, members: DataFrame) -> DataFrame:
+    rekeyed = _rekeyed(earnings, members, "user_id", "referral_id")
+    return rekeyed.where("(user_id_keeper = referral_id_keeper) IS NOT TRUE")
+
+
+def _merge_registrations(registrations: DataFrame, members: DataFrame) -> DataFrame:
+    """A group keeps its earliest registration with each campaign."""
+    rekeyed, in_group = _rekeyed(registrations, members, "user_id"), F.col("user_id_keeper").isNotNull()
+    earliest = first_per_key(rekeyed.where(in_group), ["campaign_id", "user_id"], [nulls_last("created_at"), "id"])
+    return rekeyed.where(~in_group).unionByName(earliest)
+
+
 @dataclass(frozen=True)
 class AccountMerge(Step):
     """Its decisions have a row per group member, with what that member brings along.
@@ -79,63 +124,21 @@ class AccountMerge(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         groups = materialize(merge_groups(shop.users))
-        invited = _with_keeper(shop.users.where("referred_by_id IS NOT NULL"), groups, "referred_by_id", "id")
-        earnings = _with_keeper(shop.earnings, groups, "user_id", "referral_id")
-        history = added_up(
-            [
-                shop.subscriptions.selectExpr("user_id", "1 AS subscription_count"),
-                shop.ledger.selectExpr("user_id", "1 AS ledger_count"),
-                invited.where("NOT referred_by_id_keeper <=> id_keeper").selectExpr(
-                    "referred_by_id AS user_id", "1 AS referral_count"
-                ),
-                earnings.where("NOT user_id_keeper <=> referral_id_keeper").selectExpr(
-                    "user_id", "amount_kopeks AS earned_kopeks"
-                ),
-            ],
-            "user_id",
-        )
-        profiles = shop.users.selectExpr("id AS member_id", "has_made_first_topup", "email_verified", *MERGED_FIELDS)
-        return groups.join(profiles, "member_id").join(
-            history.withColumnRenamed("user_id", "member_id"), "member_id", "left"
-        )
+        profiles = shop.users.selectExpr("id AS member_id", *MERGED_FIELDS)
+        return groups.join(profiles, "member_id").join(_history(shop, groups), "member_id", "left")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        groups = decisions.select("member_id", "keeper_id")
-        in_group = F.col("user_id_keeper").isNotNull()
-        subscriptions = with_surplus_flag(_rekeyed(shop.subscriptions, groups, "user_id"), ["end_date", "id"])
-        registrations = _rekeyed(shop.registrations, groups, "user_id")
         tables = {
-            "app_users": self._users(shop.users, decisions),
-            "subscriptions": subscriptions.withColumn(
-                "status", F.when(in_group & F.col("is_surplus"), "expired").otherwise(F.col("status"))
-            ),
-            "ledger_entries": _rekeyed(shop.ledger, groups, "user_id"),
-            "referral_earnings": _rekeyed(shop.earnings, groups, "user_id", "referral_id").where(
-                "(user_id_keeper = referral_id_keeper) IS NOT TRUE"
-            ),
-            "campaign_registrations": registrations.where(~in_group).unionByName(
-                first_per_key(
-                    registrations.where(in_group), ["campaign_id", "user_id"], [nulls_last("created_at"), "id"]
-                )
-            ),
+            "app_users": _merge_users(shop.users, decisions),
+            "subscriptions": _merge_subscriptions(shop.subscriptions, decisions),
+            "ledger_entries": _rekeyed(shop.ledger, decisions, "user_id"),
+            "referral_earnings": _merge_earnings(shop.earnings, decisions),
+            "campaign_registrations": _merge_registrations(shop.registrations, decisions),
         }
         return {name: rows.select(shop.table(name).columns) for name, rows in tables.items()}
 
-    @staticmethod
-    def _users(users: DataFrame, members: DataFrame) -> DataFrame:
-        keepers = _merged_accounts(members).selectExpr(
-            "user_id AS id", "has_made_first_topup", "email_verified", *MERGED_FIELDS
-        )
-        tombstones = members.where("member_id != keeper_id").selectExpr(
-            "member_id AS id", "'deleted' AS status", "0 AS balance_kopeks", "NULL AS email", "false AS email_verified"
-        )
-        relinked = _with_keeper(_rekeyed(users, members, "referred_by_id"), members, "id").withColumn(
-            "referred_by_id", F.expr("IF(referred_by_id_keeper = id_keeper, NULL, referred_by_id)")
-        )
-        return update(update(relinked, keepers, policy="supplied"), tombstones)
-
 
 def account_merge(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Merge placeholder accounts into the real account with the same handle, moving money and history."""
     accounts = _merged_accounts(AccountMerge().run(spark, data_dir, **options))
-    return accounts.select("user_id", "merged_accounts", *MERGED_FIELDS, *HISTORY_FIGURES)
+    return accounts.select("user_id", "merged_accounts", *REPORTED_FIELDS, *HISTORY_FIGURES)

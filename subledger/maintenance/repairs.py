@@ -10,7 +10,7 @@ from subledger.functions.columns import first_label, is_true, labels, named
 from subledger.functions.ledger import is_deposit, magnitude
 from subledger.functions.subscriptions import holds_tariff, just_changed_by_panel, with_daily_flags
 from subledger.functions.text import mentions, starts_with_any
-from subledger.operators.joins import lookup
+from subledger.operators.joins import lookup, measured
 from subledger.operators.ordering import Order, last_per_key
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
@@ -39,12 +39,11 @@ def normalised(ledger: DataFrame) -> DataFrame:
 
 def _reclassified(ledger: DataFrame) -> DataFrame:
     """Deposits without a method become referral rewards if worded so, else manual unless the system made them."""
-    reward = is_true(
-        F.expr("entry_type = 'deposit' AND payment_method IS NULL") & mentions("description", REFERRAL_WORDS)
-    )
+    unexplained = F.expr("entry_type = 'deposit' AND payment_method IS NULL")
+    reward = is_true(unexplained & mentions("description", REFERRAL_WORDS))
     manual = is_deposit() & ~reward & ~is_true(starts_with_any("description", SYSTEM_DEPOSIT_PREFIXES))
     return ledger.withColumns({
-        "entry_type": first_label({"referral_reward": reward}, F.col("entry_type")),
+        "entry_type": first_label({"referral_reward": reward}, otherwise=F.col("entry_type")),
         "payment_method": F.coalesce("payment_method", F.when(manual, "manual")),
     })
 
@@ -60,7 +59,7 @@ def _with_unique_external_ids(ledger: DataFrame) -> DataFrame:
         .drop("bookings")
     )
     return (
-        lookup(keyed, repeated, "payment", spread="id")
+        lookup(keyed, measured(repeated), "payment", spread="id")
         .withColumn("external_id", F.expr("IF(id != first_id, external_id || '_dup_' || id, external_id)"))
         .drop("payment", "first_id")
     )
@@ -73,10 +72,14 @@ class LedgerCleanup(Step):
     decisions_table = "cleaned_ledger"
 
     def decide(self, shop: Shop) -> DataFrame:
-        cleaned = _with_unique_external_ids(
-            normalised(_reclassified(shop.ledger.withColumn("was", F.struct(CLEANED_COLUMNS))))
+        return (
+            shop.ledger.withColumn("was", F.struct(CLEANED_COLUMNS))
+            .transform(_reclassified)
+            .transform(normalised)
+            .transform(_with_unique_external_ids)
+            .withColumn("changed", F.struct(CLEANED_COLUMNS) != F.col("was"))
+            .drop("was")
         )
-        return cleaned.withColumn("changed", F.struct(CLEANED_COLUMNS) != F.col("was")).drop("was")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         return {"ledger_entries": decisions}
@@ -97,7 +100,7 @@ def with_surplus_flag(subscriptions: DataFrame, merit: Order) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    flagged = lookup(subscriptions, contested, key, spread="id")
+    flagged = lookup(subscriptions, measured(contested), key, spread="id")
     return flagged.select(*subscriptions.columns, is_true(holds_tariff() & F.expr("id != kept_id")).alias("is_surplus"))
 
 
@@ -121,7 +124,7 @@ class SubscriptionRepair(Step):
         )
         timely = with_daily_flags(shop.subscriptions, shop.catalog("tariff")).withColumns({
             "is_overdue": overdue,
-            "status": first_label({"expired": overdue}, status),
+            "status": first_label({"expired": overdue}, otherwise=status),
         })
         # Each issue with its test, the column that it spoils and the value that mends it.
         mends = {

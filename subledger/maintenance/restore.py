@@ -86,7 +86,8 @@ class Restore(Step):
         )
         everyone = shop.users.select("id").union(records.where(accepted).select("user_id"))
         action = first_label(
-            {"untouched": F.col("row_id").isNull(), "rejected": ~accepted, "updated": F.col("existed")}, "inserted"
+            {"untouched": F.col("row_id").isNull(), "rejected": ~accepted, "updated": F.col("existed")},
+            otherwise="inserted",
         )
         dangling = supplies("referred_by_id") & F.col("inviter_exists").isNull()
         inviters = flagged_keys(everyone, "inviter_exists", F.col("id").alias("referred_by_id"))

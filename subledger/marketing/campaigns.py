@@ -45,29 +45,25 @@ def rank_campaigns(shop: Shop) -> DataFrame:
     """
     revenue = _is_revenue(shop.settings)
     history = added_up(
-        [
-            shop.ledger.where(revenue | is_purchase()).select(
-                "user_id",
-                *named(revenue_kopeks=F.when(revenue, F.col("amount_kopeks")), payments=one_if(is_purchase())),
-            ),
-            shop.table("conversions").selectExpr("user_id", "1 AS payments"),
-            shop.subscriptions.where("is_trial").selectExpr("user_id", "1 AS trials"),
-            shop.users.where("has_had_paid_subscription").selectExpr("id AS user_id", "1 AS flagged_payers"),
-        ],
-        "user_id",
+        shop.ledger.where(revenue | is_purchase()).select(
+            "user_id",
+            *named(revenue_kopeks=F.when(revenue, F.col("amount_kopeks")), payments=one_if(is_purchase())),
+        ),
+        shop.table("conversions").selectExpr("user_id", "1 AS payments"),
+        shop.subscriptions.where("is_trial").selectExpr("user_id", "1 AS trials"),
+        shop.users.where("has_had_paid_subscription").selectExpr("id AS user_id", "1 AS flagged_payers"),
+        by=["user_id"],
     )
     members = registrants(shop.registrations)
     figures = added_up(
-        [
-            shop.registrations.selectExpr("campaign_id", "1 AS registrations", "balance_bonus_kopeks AS bonus_kopeks"),
-            members.join(history, "user_id").selectExpr(
-                "campaign_id", "revenue_kopeks", "flagged_payers",
-                "int(payments > 0) AS seen_payers",
-                "int(trials > 0) AS trial_users",
-            ),
-            _reach(members, shop.users).selectExpr("campaign_id", "1 AS network_users"),
-        ],
-        "campaign_id",
+        shop.registrations.selectExpr("campaign_id", "1 AS registrations", "balance_bonus_kopeks AS bonus_kopeks"),
+        members.join(history, "user_id").selectExpr(
+            "campaign_id", "revenue_kopeks", "flagged_payers",
+            "int(payments > 0) AS seen_payers",
+            "int(trials > 0) AS trial_users",
+        ),
+        _reach(members, shop.users).selectExpr("campaign_id", "1 AS network_users"),
+        by=["campaign_id"],
     )
     payers = F.greatest("seen_payers", "flagged_payers")
     place = F.row_number().over(Window.orderBy(F.desc("revenue_kopeks"), "campaign_id"))
@@ -111,13 +107,11 @@ class CampaignSeries(Step):
             ),
         )
         figures = added_up(
-            [
-                shop.registrations.where(charted).select("campaign_id", date, F.lit(1).alias("registrations")),
-                added_up([money], "user_id", "series_date")
-                .join(registrants(shop.registrations), "user_id")
-                .drop("user_id"),
-            ],
-            "campaign_id", "series_date",
+            shop.registrations.where(charted).select("campaign_id", date, F.lit(1).alias("registrations")),
+            added_up(money, by=["user_id", "series_date"])
+            .join(registrants(shop.registrations), "user_id")
+            .drop("user_id"),
+            by=["campaign_id", "series_date"],
         )
         campaigns = shop.catalog("campaign").select("campaign_id")
         return zero_filled(figures, ["campaign_id"], "series_date", chart_dates(self.days, shop.settings), campaigns)
@@ -129,7 +123,7 @@ class CampaignSeries(Step):
         depositors = (
             registrants(shop.registrations)
             .join(broadcast_if_small(shop.catalog("campaign")), "campaign_id", "semi")
-            .join(added_up([deposits], "user_id"), "user_id")
+            .join(added_up(deposits, by=["user_id"]), "user_id")
         )
         largest_first = [F.desc("revenue_kopeks"), "user_id"]
         return {"campaign_top_depositors": top_per_key(depositors, ["campaign_id"], largest_first, self.top_depositors)}
@@ -145,11 +139,9 @@ def campaign_revenue_series(
 def summarise_campaign_networks(shop: Shop, top_inviters: int) -> DataFrame:
     """Per campaign: its registrants, whom they invited, what they spent, and those who invited the most."""
     per_user = added_up(
-        [
-            shop.users.selectExpr("referred_by_id AS user_id", "1 AS invited"),
-            shop.ledger.where(is_purchase()).select("user_id", magnitude().alias("spend_kopeks")),
-        ],
-        "user_id",
+        shop.users.selectExpr("referred_by_id AS user_id", "1 AS invited"),
+        shop.ledger.where(is_purchase()).select("user_id", magnitude().alias("spend_kopeks")),
+        by=["user_id"],
     )
     members = materialize(registrants(shop.registrations).join(per_user, "user_id", "left"))
     figures = members.groupBy("campaign_id").agg(*named(

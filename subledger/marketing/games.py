@@ -102,7 +102,7 @@ def tally_polls(responses: DataFrame, polls: DataFrame) -> DataFrame:
         )
         .alias("offered")
     )
-    tallies = added_up([ballots], "poll_id", "option_id").alias("tallies")
+    tallies = added_up(ballots, by=["poll_id", "option_id"]).alias("tallies")
     same_option = F.expr("offered.poll_id = tallies.poll_id AND offered.option_id <=> tallies.option_id")
 
     def of_poll(figure: str) -> Column:

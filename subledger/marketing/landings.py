@@ -51,7 +51,7 @@ def summarise_landings(purchases: DataFrame, landings: DataFrame, days: int, set
         pages.selectExpr("landing_id", "'total' AS grain", "'all' AS bucket"),
         pages.select("landing_id", *named(grain=F.lit("day"), bucket=every_day)),
     ]
-    figures = added_up([cells, *always_shown], "landing_id", "grain", "bucket")
+    figures = added_up(cells, *always_shown, by=["landing_id", "grain", "bucket"])
     return figures.withColumn("mean_kopeks", floored_mean("revenue_kopeks", "successful"))
 
 

@@ -39,13 +39,11 @@ def summarise_partner_campaigns(shop: Shop) -> DataFrame:
     """One row per campaign that has a partner. Earnings outlive links, so the conversion can exceed 100%."""
     earnings = partner_earnings(shop).select("campaign_id", "referral_id", *earned_by_horizon(shop.settings))
     figures = added_up(
-        [
-            partner_signups(shop).selectExpr("campaign_id", "1 AS registrations", "int(is_referral) AS referrals"),
-            added_up([earnings], "campaign_id", "referral_id")
-            .drop("referral_id")
-            .withColumn("paid_referrals", F.lit(1)),
-        ],
-        "campaign_id",
+        partner_signups(shop).selectExpr("campaign_id", "1 AS registrations", "int(is_referral) AS referrals"),
+        added_up(earnings, by=["campaign_id", "referral_id"])
+        .drop("referral_id")
+        .withColumn("paid_referrals", F.lit(1)),
+        by=["campaign_id"],
     )
     return (
         partner_campaigns(shop)
@@ -73,7 +71,7 @@ def chart_partner_campaigns(shop: Shop, days: int) -> DataFrame:
     charted = activity.where(in_chart("created_at", days, shop.settings)).withColumn(
         "series_date", utc_date("created_at")
     )
-    figures = added_up([charted.drop("created_at")], "campaign_id", "series_date")
+    figures = added_up(charted.drop("created_at"), by=["campaign_id", "series_date"])
     return zero_filled(
         figures, ["campaign_id"], "series_date", chart_dates(days, shop.settings), partner_campaigns(shop)
     )

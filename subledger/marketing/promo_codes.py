@@ -163,7 +163,9 @@ class PromoRedemption(Step):
         credits = uses.where("bonus_kopeks != 0").withColumnRenamed("bonus_kopeks", "amount_kopeks")
         return {
             "promo_uses": uses,
-            "promo_use_counts": added_up([counted, shop.catalog("promocode").select("promocode_id")], "promocode_id"),
+            "promo_use_counts": added_up(
+                counted, shop.catalog("promocode").select("promocode_id"), by=["promocode_id"]
+            ),
             "promo_wallet_credits": wallet_totals(credits),
         }
 

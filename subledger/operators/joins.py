@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.storage.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 TINY_BYTES = 2**20
 MAX_HOT_KEYS = 100
@@ -35,6 +37,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Write down a table that is usually far smaller than its estimate, so that a join sees its true size."""
+    return table if estimated_bytes(table) <= _auto_broadcast_bytes(table) else materialize(table)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

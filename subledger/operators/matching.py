@@ -1,6 +1,6 @@
 """Matching the rows of two sides without ever listing all the pairs that could match."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.numbers import floor_div
@@ -9,12 +9,16 @@ from subledger.operators.merging import stack
 from subledger.operators.ordering import first_per_key, running_min
 from subledger.storage.scratch import materialize
 
+# The most requests that one task may serve one by one.
+SERVED_IN_ORDER = 2000
+
 
 def first_come_matching(requests: DataFrame, left: str, right: str, turn: str) -> DataFrame:
     """The requests that succeed if each, in the order of the unique ``turn``, pairs up two still unpaired ends.
 
     A request that is the earliest at both its ends is sure to succeed. Every pass grants all those at once
-    and drops the requests that they rule out, so only a chain of conflicts takes more than a pass or two.
+    and drops the requests that they rule out. What remains are chains of conflicts, which would take a pass
+    per link; once they are few enough, they are served in order instead.
     """
     waiting = materialize(requests.groupBy(left, right).agg(F.min(turn).alias(turn)))
     granted = []
@@ -22,11 +26,20 @@ def first_come_matching(requests: DataFrame, left: str, right: str, turn: str) -
         first_at_right = waiting.groupBy(right).agg(F.min(turn).alias(turn))
         sure = materialize(first_per_key(waiting, [left], [turn]).join(first_at_right, [right, turn], "semi"))
         granted.append(sure)
-        waiting = lookup(waiting, sure.select(left), left, spread=turn, how="anti")
-        waiting = lookup(waiting, sure.select(right), right, spread=turn, how="anti")
-        if waiting.isEmpty():
-            return stack(granted)
+        for end in (left, right):
+            waiting = lookup(waiting, sure.select(end), end, spread=turn, how="anti")
         waiting = materialize(waiting)
+        if waiting.count() <= SERVED_IN_ORDER:
+            return stack([*granted, _serve_in_order(waiting, left, right, turn)])
+
+
+def _serve_in_order(requests: DataFrame, left: str, right: str, turn: str) -> DataFrame:
+    def serve(granted: Column, request: Column) -> Column:
+        taken = F.array_contains(granted[left], request[left]) | F.array_contains(granted[right], request[right])
+        return F.when(taken, granted).otherwise(F.concat(granted, F.array(request)))
+
+    queue = requests.agg(F.sort_array(F.collect_list(F.struct(turn, left, right))).alias("queue"))
+    return queue.select(F.inline(F.aggregate("queue", F.slice("queue", 1, 0), serve)))
 
 
 def least_in_reach(probes: DataFrame, points: DataFrame, reach: int) -> DataFrame:
@@ -38,18 +51,11 @@ def least_in_reach(probes: DataFrame, points: DataFrame, reach: int) -> DataFram
     The axis is cut into buckets as wide as a probe's range, so that every range is the end of one bucket
     plus the start of the next. A running minimum from each side of a bucket then answers all its probes.
     """
-    width = max(2 * reach, 1)
-
-    def side(rows: DataFrame, direction: int, offset: int) -> DataFrame:
-        edge = F.col("at") + direction * offset
-        return rows.withColumns({
-            "direction": F.lit(direction),
-            "bucket": floor_div(edge, width),
-            "at": direction * edge,
-        })
-
-    both = stack(
-        side(rows, direction, offset) for rows, offset in ((points, 0), (probes, reach)) for direction in (1, -1)
+    edge = F.col("at") + F.col("direction") * F.col("offset")
+    both = (
+        stack([points.withColumn("offset", F.lit(0)), probes.withColumn("offset", F.lit(reach))])
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .withColumns({"bucket": floor_div(edge, max(2 * reach, 1)), "at": F.col("direction") * edge})
     )
     scanned = running_min(both, ["key", "bucket", "direction"], ["at", F.asc_nulls_first("probe_id")], "value")
     return scanned.where("probe_id IS NOT NULL").groupBy("probe_id").agg(F.min("value").alias("value"))

@@ -76,11 +76,11 @@ def with_new_ids(rows: DataFrame, taken: DataFrame, order: Order) -> DataFrame:
     return numbered(rows, [], order, "_number").withColumn("id", F.col("_number") + largest).drop("_number")
 
 
-def added_up(tables: Iterable[DataFrame], *keys: str) -> DataFrame:
-    """One row per key with the sum of every other column of the tables, 0 where a key has no figure.
+def added_up(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Group the tables' rows ``by`` some columns and sum all the others, with 0 where a group has no figure.
 
     This is a full outer join of per-key totals in one shuffle, with partial sums taken before it.
     """
     stacked = stack(tables)
-    sums = (F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in stacked.columns if name not in keys)
-    return stacked.groupBy(*keys).agg(*sums)
+    sums = (F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in stacked.columns if name not in by)
+    return stacked.groupBy(*by).agg(*sums)

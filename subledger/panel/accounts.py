@@ -84,7 +84,7 @@ def _updates(subscriptions: DataFrame, accounts: DataFrame, settings: Settings)
             "disabled": panel_status == "DISABLED",
             "expired": end <= settings.as_of,
         },
-        F.col("status"),
+        otherwise=F.col("status"),
     )
     matched = lookup(subscriptions, listed, "panel_uuid", spread="id", how="inner")
     return matched.select(
@@ -111,7 +111,9 @@ def _additions(accounts: DataFrame, users: DataFrame, settings: Settings) -> Dat
         *named(
             user_id=owner,
             action=F.when(owner.isNull(), "dropped").otherwise("created"),
-            status=first_label({"expired": end <= settings.as_of, "active": F.col("status") == "ACTIVE"}, "disabled"),
+            status=first_label(
+                {"expired": end <= settings.as_of, "active": F.col("status") == "ACTIVE"}, otherwise="disabled"
+            ),
             end_date=end,
             traffic_used_gb=or_else("used_bytes", 0) / GIB,
             traffic_limit_gb=floor_div(or_else("limit_bytes", 0), GIB).try_cast("int"),

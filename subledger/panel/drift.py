@@ -65,7 +65,7 @@ def find_drift(subscriptions: DataFrame, users: DataFrame, listing: DataFrame) -
         .withColumn("account", F.coalesce(*candidates.values()))
         .select(*named(
             subscription_id="id",
-            matched_by=first_label({key: found.isNotNull() for key, found in candidates.items()}, "none"),
+            matched_by=first_label({key: found.isNotNull() for key, found in candidates.items()}, otherwise="none"),
             seq="account.seq",
             findings=F.when(F.col("account").isNull(), missing).otherwise(_differences(F.col("account"))),
         ))

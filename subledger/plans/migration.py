@@ -39,15 +39,13 @@ class Migration(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         counts = added_up(
-            [
-                shop.table("legacy_rows").selectExpr("source_table", "1 AS source_rows"),
-                shop.table(Archive.decisions_table).selectExpr("source_table", "1 AS archived_rows"),
-                *(
-                    standing_map(shop, name).select(*named(source_table=F.lit(name), mapped_rows=1))
-                    for name in TARGET_TABLES
-                ),
-            ],
-            "source_table",
+            shop.table("legacy_rows").selectExpr("source_table", "1 AS source_rows"),
+            shop.table(Archive.decisions_table).selectExpr("source_table", "1 AS archived_rows"),
+            *(
+                standing_map(shop, name).select(*named(source_table=F.lit(name), mapped_rows=1))
+                for name in TARGET_TABLES
+            ),
+            by=["source_table"],
         )
         return counts.where("source_rows > 0").withColumn("skipped_rows", F.expr("source_rows - mapped_rows"))
 

@@ -48,13 +48,13 @@ class MonitoringCycle(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         outcomes = added_up(
-            (
+            *(
                 shop.table(stage.step.decisions_table).select(*named(
                     stage=F.lit(stage.name), outcome=stage.outcome, records=1, amount_kopeks=stage.amount or 0
                 ))
                 for stage in STAGES
             ),
-            "stage", "outcome",
+            by=["stage", "outcome"],
         )
         stages = shop.spark.tvf.posexplode(F.lit([stage.name for stage in STAGES])).toDF("position", "stage")
         return stages.join(outcomes, "stage", "left").select(*named(

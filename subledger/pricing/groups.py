@@ -102,15 +102,9 @@ def promo_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each promo group's distinct members, and the users whose primary group it is."""
     shop = Shop.open(spark, data_dir)
     sizes = added_up(
-        [
-            shop.table("group_members")
-            .select(MEMBERSHIP)
-            .dropna()
-            .distinct()
-            .selectExpr("promo_group_id", "1 AS members"),
-            shop.users.selectExpr("promo_group_id", "1 AS primary_users"),
-        ],
-        "promo_group_id",
+        shop.table("group_members").select(MEMBERSHIP).dropna().distinct().selectExpr("promo_group_id", "1 AS members"),
+        shop.users.selectExpr("promo_group_id", "1 AS primary_users"),
+        by=["promo_group_id"],
     )
     return shop.catalog("promo_group").select("promo_group_id", "title").join(sizes, "promo_group_id", "left").fillna(0)
 

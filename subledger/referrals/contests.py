@@ -75,7 +75,9 @@ class ContestScoring(Step):
         event = F.struct("referrer_id", "occurred_at", "amount_kopeks")
         before = shop.table_or_empty(self.decisions_table, EVENT_SCHEMA).select(*EVENT_KEY, event.alias("old"))
         old, new = F.col("old"), F.col("new")
-        change = first_label({"added": old.isNull(), "deleted": new.isNull(), "updated": old != new}, "unchanged")
+        change = first_label(
+            {"added": old.isNull(), "deleted": new.isNull(), "updated": old != new}, otherwise="unchanged"
+        )
         compared = decisions.select(*EVENT_KEY, event.alias("new")).join(before, EVENT_KEY, "full")
         return {"contest_event_changes": compared.groupBy("contest_id", change.alias("change")).count()}
 
@@ -108,7 +110,7 @@ class ContestStandings(Step):
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         entrants = decisions.drop("referrer_id", "place").withColumn("participants", F.expr("int(score > 0)"))
         contests = shop.catalog("contest").where(is_true("is_active")).select("contest_id")
-        return {"contest_totals": added_up([entrants, contests], "contest_id")}
+        return {"contest_totals": added_up(entrants, contests, by=["contest_id"])}
 
 
 def contest_leaderboard(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

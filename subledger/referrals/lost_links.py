@@ -58,10 +58,10 @@ class LinkRepair(Step):
         links = decisions.where("repairable").selectExpr("user_id AS id", "referrer_id AS referred_by_id")
         return {
             "app_users": update(shop.users, links),
-            "log_scan_counts": added_up([
+            "log_scan_counts": added_up(
                 of_kind(lines, "bot").selectExpr("1 AS lines_read"),
                 referral_clicks(lines).selectExpr("1 AS clicks_found"),
-            ]),
+            ),
         }
 
 

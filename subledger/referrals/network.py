@@ -46,7 +46,7 @@ def trace_ancestry(users: DataFrame, max_depth: int) -> DataFrame:
                     "on_loop": F.array_contains(path, user),
                     "below_loop": F.size(F.array_distinct(path)) < F.size(path),
                 },
-                "too_deep",
+                otherwise="too_deep",
             ),
         ),
     )
@@ -93,11 +93,9 @@ class NetworkGraph(Step):
             spend_per_user(shop.ledger).drop("purchases"), "user_id", "left"
         )
         as_inviter = added_up(
-            [
-                spenders.selectExpr("referrer_id AS user_id", "1 AS direct_referrals", "spend_kopeks AS direct_spend"),
-                shop.earnings.selectExpr("user_id", "amount_kopeks AS earned"),
-            ],
-            "user_id",
+            spenders.selectExpr("referrer_id AS user_id", "1 AS direct_referrals", "spend_kopeks AS direct_spend"),
+            shop.earnings.selectExpr("user_id", "amount_kopeks AS earned"),
+            by=["user_id"],
         )
         return (
             spenders.join(as_inviter, "user_id", "left")
@@ -193,7 +191,7 @@ def scoped_network(
             ),
         )
     )
-    return added_up([members, _scopes(Shop.open(spark, data_dir))], *SCOPE)
+    return added_up(members, _scopes(Shop.open(spark, data_dir)), by=SCOPE)
 
 
 def with_loop_flag(proposed: DataFrame, users: DataFrame, max_depth: int) -> DataFrame:

@@ -63,11 +63,9 @@ def rank_referrers(users: DataFrame, earnings: DataFrame, count: int, settings:
     recent = {f"{days}d": F.col("created_at") >= settings.ago(days=days) for days in (30, 7)}
     horizon = F.explode(labels({"all": F.lit(True), **recent})).alias("horizon")
     scores = added_up(
-        [
-            invitations(users).select(horizon, "referrer_id", F.lit(1).alias("invited")),
-            earnings.select(horizon, *named(referrer_id="user_id", earned_kopeks="amount_kopeks")),
-        ],
-        "horizon", "referrer_id",
+        invitations(users).select(horizon, "referrer_id", F.lit(1).alias("invited")),
+        earnings.select(horizon, *named(referrer_id="user_id", earned_kopeks="amount_kopeks")),
+        by=["horizon", "referrer_id"],
     )
     entries = of_existing_referrers(scores, users).selectExpr("*", """stack(2,
         'earnings',    earned_kopeks, invited,

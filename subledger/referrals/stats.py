@@ -55,7 +55,7 @@ def summarise_referrers(
     )
     earned = earnings.select(F.col("user_id").alias("referrer_id"), *earned_by_horizon(settings))
     change = F.col("earned_7d") - F.col("earned_previous_7d")
-    return of_existing_referrers(added_up([invited, earned], "referrer_id"), users).select(
+    return of_existing_referrers(added_up(invited, earned, by=["referrer_id"]), users).select(
         "referrer_id", "invited", "topped_up", "live", "invited_30d",
         percent("topped_up", "invited", 2).alias("conversion_percent"),
         "earned_kopeks", "earned_30d", "earned_7d", "earned_previous_7d",
@@ -84,7 +84,7 @@ def _charted(activity: DataFrame, days: int, settings: Settings) -> DataFrame:
 def daily_activity(users: DataFrame, earnings: DataFrame, days: int, settings: Settings) -> DataFrame:
     """Invitations and earnings of every inviter, past or present, on each of the ``days`` dates before today."""
     activity = _activity(users, earnings)
-    figures = added_up([_charted(activity, days, settings)], "referrer_id", "series_date")
+    figures = added_up(_charted(activity, days, settings), by=["referrer_id", "series_date"])
     inviters = of_existing_referrers(activity.select("referrer_id").distinct(), users)
     return zero_filled(figures, ["referrer_id"], "series_date", chart_dates(days, settings), inviters)
 
@@ -105,24 +105,20 @@ def summarise_program(users: DataFrame, earnings: DataFrame, settings: Settings)
         **{f"paid_{days}d": settings.ago(days=days) for days in (7, 30, 365)},
     }
     per_referrer = added_up(
-        [
-            invitations(users).select(
-                "referrer_id", *named(referrals=1, paying_referrals=one_if("has_made_first_topup"))
-            ),
-            earnings.select(*named(
-                referrer_id="user_id",
-                paid_total=amount,
-                **{name: F.when(F.col("created_at") >= since, amount) for name, since in horizons.items()},
-            )),
-        ],
-        "referrer_id",
+        invitations(users).select("referrer_id", *named(referrals=1, paying_referrals=one_if("has_made_first_topup"))),
+        earnings.select(*named(
+            referrer_id="user_id",
+            paid_total=amount,
+            **{name: F.when(F.col("created_at") >= since, amount) for name, since in horizons.items()},
+        )),
+        by=["referrer_id"],
     )
     per_user = (
         users.selectExpr("id AS referrer_id", "partner_status", "1 AS user_count")
         .join(per_referrer, "referrer_id", "left")
         .withColumn("referrers", one_if(F.col("referrals") > 0))
     )
-    return added_up([per_user.drop("referrer_id")], "partner_status").select(
+    return added_up(per_user.drop("referrer_id"), by=["partner_status"]).select(
         "partner_status", "user_count", "referrers", "referrals", "paying_referrals",
         percent("paying_referrals", "referrals", 2).alias("paying_percent"),
         "paid_total", *horizons,
@@ -138,7 +134,9 @@ def referral_program_stats(spark: SparkSession, data_dir: str, *, settings: Sett
 def program_by_day(users: DataFrame, earnings: DataFrame, days: int, settings: Settings) -> DataFrame:
     """All invitations and earnings on each of the ``days`` dates before today, whether or not the inviter exists."""
     calendar = users.sparkSession.tvf.explode(chart_dates(days, settings)).toDF("series_date")
-    return added_up([_charted(_activity(users, earnings), days, settings).drop("referrer_id"), calendar], "series_date")
+    return added_up(
+        _charted(_activity(users, earnings), days, settings).drop("referrer_id"), calendar, by=["series_date"]
+    )
 
 
 def referral_program_series(
@@ -152,7 +150,7 @@ def referral_program_series(
 def split_earnings(earnings: DataFrame, settings: Settings) -> DataFrame:
     """The number and signed sums of each earner's rewards per reason."""
     rewards = earnings.select(*named(referrer_id="user_id", reason="reason", rewards=1), *earned_by_horizon(settings))
-    return added_up([rewards], "referrer_id", "reason")
+    return added_up(rewards, by=["referrer_id", "reason"])
 
 
 def earnings_by_reason(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -110,9 +110,9 @@ def score_fraud_risk(users: DataFrame, ledger: DataFrame, earnings: DataFrame, s
         *named(earned="amount_kopeks", earnings_this_week=(F.col("created_at") >= settings.ago(days=7)).cast("int")),
     )
     score = F.least(sum(map(F.expr, RISK_POINTS.values())), F.lit(100)).cast("int")
-    level = first_label({name: F.col("risk_score") >= start for name, start in RISK_LEVELS.items()}, "low")
+    level = first_label({name: F.col("risk_score") >= start for name, start in RISK_LEVELS.items()}, otherwise="low")
     return (
-        added_up([evidence, earned], "user_id")
+        added_up(evidence, earned, by=["user_id"])
         .where("accounts > 0")
         .select("user_id", score.alias("risk_score"))
         .withColumn("risk_level", level)

@@ -38,7 +38,7 @@ def summarise_sales(shop: Shop, days: int) -> DataFrame:
         ))
     )
     active, trial = F.col("status") == "active", F.col("is_trial")
-    figures = added_up([
+    figures = added_up(
         per_user.drop("user_id"),
         shop.subscriptions.agg(*named(
             active_paid=F.count_if(active & ~trial),
@@ -47,7 +47,7 @@ def summarise_sales(shop: Shop, days: int) -> DataFrame:
         )),
         shop.users.where(recent & F.col("has_had_paid_subscription")).selectExpr("1 AS new_payers"),
         shop.table("conversions").where(in_period("converted_at", days, settings)).selectExpr("1 AS recorded"),
-    ])
+    )
     conversions = F.greatest("recorded", "new_payers")
     return figures.select(
         F.expr("income + manual_kopeks AS revenue_kopeks"),
@@ -64,7 +64,7 @@ def sales_summary(spark: SparkSession, data_dir: str, *, days: int = 30, setting
 def key_figures(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
     """Users, subscriptions and income as of now. Every user who is not active counts as blocked."""
     active, created, month_ago = F.col("status") == "active", F.col("created_at"), settings.ago(days=30)
-    figures = added_up([
+    figures = added_up(
         users.agg(*named(
             total_users=F.count("*"),
             active_users=F.count_if(active),
@@ -84,7 +84,7 @@ def key_figures(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, s
             income_month=total(magnitude(), created >= settings.midnight().replace(day=1)),
             income_total=total(magnitude()),
         )),
-    ])
+    )
     return figures.select(
         "total_users", "active_users",
         F.expr("total_users - active_users AS blocked_users"),
@@ -111,7 +111,7 @@ def summarise_subscriptions(shop: Shop) -> DataFrame:
     ended = F.col("end_date") <= settings.as_of
     never_paid = shop.users.where("NOT has_had_paid_subscription")
     horizons = {"purchases_today": 0, "purchases_7d": 7, "purchases_30d": 30}
-    return added_up([
+    return added_up(
         shop.subscriptions.agg(*named(
             total_subscriptions=F.count("*"),
             used_trials=F.count_if(trial),
@@ -127,7 +127,7 @@ def summarise_subscriptions(shop: Shop) -> DataFrame:
             mean_trial_days=F.avg("trial_duration_days"),
             mean_first_payment_kopeks=F.avg("first_payment_amount_kopeks"),
         )),
-    ])
+    )
 
 
 def subscription_stats(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

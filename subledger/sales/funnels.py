@@ -19,7 +19,7 @@ LOGIN_PROVIDERS = ("vk", "yandex", "google", "discord")
 
 def login_provider() -> Column:
     linked = {provider: F.col(f"{provider}_id").isNotNull() for provider in LOGIN_PROVIDERS}
-    return first_label({**linked, "email": F.col("auth_type") == "email"}, "telegram")
+    return first_label({**linked, "email": F.col("auth_type") == "email"}, otherwise="telegram")
 
 
 def funnel_by_day(users: DataFrame, subscriptions: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def funnel_by_day(users: DataFrame, subscriptions: DataFrame, conversions: DataF
             timed=one_if(F.col("trial_duration_days").isNotNull()),
         ),
     )
-    later_steps = added_up([trials, converted], "user_id", "funnel_date")
+    later_steps = added_up(trials, converted, by=["user_id", "funnel_date"])
     attributed = later_steps.join(users.selectExpr("id AS user_id", "provider"), "user_id").drop("user_id")
     return (
-        added_up([signups, attributed], "funnel_date", "provider")
+        added_up(signups, attributed, by=["funnel_date", "provider"])
         .where("funnel_date IS NOT NULL")
         .withColumn("mean_trial_days", ratio("trial_days", "timed"))
         .drop("trial_days", "timed")
@@ -59,7 +59,9 @@ def cohort_value(users: DataFrame, registrations: DataFrame, ledger: DataFrame,
     """Payers and income of each signup month and channel, for every month from signup through the current one."""
     cohort = ["cohort_month", "channel"]
     this_month = F.lit(settings.as_of.date().replace(day=1))
-    channel = first_label({"campaign": F.col("registered"), "referral": F.col("referred_by_id").isNotNull()}, "direct")
+    channel = first_label(
+        {"campaign": F.col("registered"), "referral": F.col("referred_by_id").isNotNull()}, otherwise="direct"
+    )
     members = (
         users.withColumnRenamed("id", "user_id")
         .join(flagged_keys(registrations, "registered", "user_id"), "user_id", "left")
@@ -80,7 +82,9 @@ def cohort_value(users: DataFrame, registrations: DataFrame, ledger: DataFrame,
         .where(F.col("month").between(F.col("cohort_month"), this_month))
         .select(*cohort, age(F.col("month")).alias("month_offset"), "payers", "income_kopeks")
     )
-    figures = added_up([members.select(*cohort, *named(month_offset=0, joined=1)), activity], *cohort, "month_offset")
+    figures = added_up(
+        members.select(*cohort, *named(month_offset=0, joined=1)), activity, by=[*cohort, "month_offset"]
+    )
     so_far = Window.partitionBy(*cohort).orderBy("month_offset")
     size = F.sum("joined").over(so_far)
     return zero_filled(figures, cohort, "month_offset", F.sequence(F.lit(0), age(this_month))).select(

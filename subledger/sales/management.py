@@ -43,7 +43,7 @@ class PeriodReport(Step):
             .drop("day", "days")
         )
         return (
-            added_up([contributions], "report_date", "report_kind")
+            added_up(contributions, by=["report_date", "report_kind"])
             .where("business > 0")
             .withColumns({
                 "new_paid": F.col("sold") + F.col("conversions"),
@@ -62,22 +62,20 @@ class PeriodReport(Step):
         trial = F.col("is_trial")
         topup = is_deposit() & via_income_gateway(shop.settings) & ~mentions("description", REFERRAL_WORDS)
         return added_up(
-            [
-                dated(shop.users, "created_at", business=1, new_users=1),
-                dated(shop.subscriptions, "created_at", business=1, new_trials=one_if(trial), sold=one_if(~trial)),
-                dated(
-                    shop.ledger,
-                    "created_at",
-                    business=1,
-                    purchases=one_if(is_purchase()),
-                    spend_kopeks=F.when(is_purchase(), magnitude()),
-                    deposits=one_if(topup),
-                    deposit_kopeks=F.when(topup, magnitude()),
-                ),
-                dated(shop.table("conversions"), "converted_at", conversions=1),
-                dated(shop.table("tickets"), "created_at", new_tickets=1),
-            ],
-            "day",
+            dated(shop.users, "created_at", business=1, new_users=1),
+            dated(shop.subscriptions, "created_at", business=1, new_trials=one_if(trial), sold=one_if(~trial)),
+            dated(
+                shop.ledger,
+                "created_at",
+                business=1,
+                purchases=one_if(is_purchase()),
+                spend_kopeks=F.when(is_purchase(), magnitude()),
+                deposits=one_if(topup),
+                deposit_kopeks=F.when(topup, magnitude()),
+            ),
+            dated(shop.table("conversions"), "converted_at", conversions=1),
+            dated(shop.table("tickets"), "created_at", new_tickets=1),
+            by=["day"],
         )
 
 

@@ -58,7 +58,7 @@ def summarise_tariffs(tariffs: DataFrame, subscriptions: DataFrame, ledger: Data
         ))
     )
     spend = spend_per_user(ledger).selectExpr("user_id", "spend_kopeks AS subscriber_spend_kopeks")
-    figures = added_up([subscribers.join(spend, "user_id", "left").drop("user_id")], "tariff_id")
+    figures = added_up(subscribers.join(spend, "user_id", "left").drop("user_id"), by=["tariff_id"])
     return tariffs.select("tariff_id").join(figures, "tariff_id", "left").fillna(0)
 
 

@@ -62,7 +62,8 @@ def payment_state() -> Column:
     """``paid``, ``cancelled`` or ``pending``, from a callback's flag and its gateway's own status word."""
     status = F.lower("status")
     return first_label(
-        {"paid": F.col("is_paid") | status.isin(*PAID_STATUSES), "cancelled": status.isin(*FAILED_STATUSES)}, "pending"
+        {"paid": F.col("is_paid") | status.isin(*PAID_STATUSES), "cancelled": status.isin(*FAILED_STATUSES)},
+        otherwise="pending",
     )
 
 

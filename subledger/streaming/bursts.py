@@ -35,7 +35,7 @@ class BurstStream(StreamJob):
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         new = materialize(batch.groupBy("telegram_id", "started_at").count())
         earlier = history_near(shop, "start_log", new, "telegram_id", "started_at", self.window_seconds * SECOND)
-        counts = added_up([new.withColumn("starts", F.col("count")), earlier], "telegram_id", "started_at")
+        counts = added_up(new.withColumn("starts", F.col("count")), earlier, by=["telegram_id", "started_at"])
         bursts = trailing_sum(counts, ["telegram_id"], "started_at", "count", self.window_seconds, "burst")
         seen = bursts.select(
             "telegram_id", "starts",

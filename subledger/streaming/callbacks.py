@@ -31,11 +31,14 @@ def _settle(callbacks: DataFrame, shop: Shop) -> DataFrame:
     seen = history.groupBy(PAYMENT_KEY).agg(*named(booked=F.bool_or("booked"), settled=F.bool_or("settled")))
     firsts = first_per_key(callbacks, PAYMENT_KEY, ["callback_id"])
     unsettled = materialize(lookup(firsts, seen, PAYMENT_KEY, spread="callback_id").where("settled IS NOT TRUE"))
-    outcome = first_label({
-        "already_booked": F.col("booked"),
-        "unknown_user": F.col("known").isNull(),
-        "credited": F.col("amount_kopeks") > 0,
-    }, "bad_amount")
+    outcome = first_label(
+        {
+            "already_booked": F.col("booked"),
+            "unknown_user": F.col("known").isNull(),
+            "credited": F.col("amount_kopeks") > 0,
+        },
+        otherwise="bad_amount",
+    )
     users = shop.users.selectExpr("id AS user_id", "true AS known")
     return lookup(unsettled, users, "user_id", spread="callback_id").select(
         *callbacks.columns, outcome.alias("outcome")

@@ -8,6 +8,7 @@ tables, of which a batch reads only the stretch of time that it touches.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, ClassVar, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,23 +110,7 @@ class StreamJob(ABC):
 
     def start(self, shop: Shop, output_dir: str, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start following ``stream``, which may come from any source, with the arguments of ``trigger``."""
-        def folder(batch_id: int) -> str:
-            return f"{output_dir}/batches/{batch_id:012d}"
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            spark = batch.sparkSession
-            if Snapshot.published_in(spark, folder(batch_id)):
-                # Spark's own state advances only if the repeated batch is consumed.
-                batch.write.format("noop").mode("append").save()
-                return
-            previous = Snapshot.published_in(spark, folder(batch_id - 1)) if batch_id else shop.snapshot
-            if previous is None:
-                raise FileNotFoundError(f"{folder(batch_id - 1)} is missing, so the stream cannot go on")
-            before = Shop(spark, previous, shop.settings)
-            publish_once(
-                before, folder(batch_id), repr(self), lambda out: out.write_all(self.absorb(before, batch, batch_id))
-            )
-
+        publish = partial(self._publish_batch, shop, output_dir)
         writers = {"batches": self.prepare(stream).writeStream.outputMode("update").foreachBatch(publish)}
         for name, events in self.event_folders(stream).items():
             writers[name] = events.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
@@ -134,6 +119,19 @@ class StreamJob(ABC):
             for name, writer in writers.items()
         ]
 
+    def _publish_batch(self, shop: Shop, output_dir: str, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        folder, previous_folder = (f"{output_dir}/batches/{number:012d}" for number in (batch_id, batch_id - 1))
+        if Snapshot.published_in(spark, folder):
+            # Spark's own state advances only if the repeated batch is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
+        previous = Snapshot.published_in(spark, previous_folder) if batch_id else shop.snapshot
+        if previous is None:
+            raise FileNotFoundError(f"{previous_folder} is missing, so the stream cannot go on")
+        before = Shop(spark, previous, shop.settings)
+        publish_once(before, folder, repr(self), lambda writer: writer.write_all(self.absorb(before, batch, batch_id)))
+
     def drain(
         self,
         spark: SparkSession,

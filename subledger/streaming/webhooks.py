@@ -47,7 +47,7 @@ def _after_event(state: Column, event: Column, echo_micros: int) -> Column:
                 "limited": (name == "user.limited") & status.isin("active", "trial"),
                 "active": (revived | (event["new_status"] == "ACTIVE")) & (end > event["sent_at"]),
             },
-            status,
+            otherwise=status,
         ),
         end_date=end,
         traffic_limit_gb=F.coalesce(event["new_limit_gb"], state["traffic_limit_gb"]),

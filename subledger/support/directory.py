@@ -50,16 +50,12 @@ def rank_by_activity(shop: Shop, by: str) -> DataFrame:
     if by not in ACTIVITY_FIGURES:
         raise ValueError(f"Cannot rank by {by!r}; choose one of {', '.join(ACTIVITY_FIGURES)}")
     activity = added_up(
-        [
-            shop.ledger.select(
-                "user_id",
-                *named(
-                    ledger_entries=1, purchases=one_if(is_purchase()), spend_kopeks=F.when(is_purchase(), magnitude())
-                ),
-            ),
-            shop.subscriptions.groupBy("user_id").agg(F.max("traffic_used_gb").alias("traffic_used_gb")),
-        ],
-        "user_id",
+        shop.ledger.select(
+            "user_id",
+            *named(ledger_entries=1, purchases=one_if(is_purchase()), spend_kopeks=F.when(is_purchase(), magnitude())),
+        ),
+        shop.subscriptions.groupBy("user_id").agg(F.max("traffic_used_gb").alias("traffic_used_gb")),
+        by=["user_id"],
     )
     users = (
         shop.users.withColumnRenamed("id", "user_id")

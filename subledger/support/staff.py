@@ -127,13 +127,11 @@ class Backlog(Step):
         return {
             "tickets": update(tickets, reminded),
             "support_counts": added_up(
-                [
-                    tickets.selectExpr("'ticket' AS queue", "status", "1 AS records"),
-                    shop.table("withdrawals").selectExpr(
-                        "'withdrawal' AS queue", "status", "1 AS records", "amount_kopeks"
-                    ),
-                ],
-                "queue", "status",
+                tickets.selectExpr("'ticket' AS queue", "status", "1 AS records"),
+                shop.table("withdrawals").selectExpr(
+                    "'withdrawal' AS queue", "status", "1 AS records", "amount_kopeks"
+                ),
+                by=["queue", "status"],
             ),
         }
 

@@ -65,7 +65,7 @@ class TrafficExport(Step):
             F.col("total_bytes") / GIB / self.days / self.total_gb_per_day,
             F.col("top_node_bytes") / GIB / self.days / self.node_gb_per_day,
         )
-        level = first_label({name: risk < below for name, below in RISK_LEVELS.items()}, "critical")
+        level = first_label({name: risk < below for name, below in RISK_LEVELS.items()}, otherwise="critical")
         return (
             owners.select("user_id")
             .distinct()

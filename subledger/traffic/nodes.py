@@ -38,7 +38,9 @@ def rank_nodes(usage: DataFrame, nodes: DataFrame, days: int, settings: Settings
         "node_id",
         *named(
             place=F.row_number().over(Window.orderBy(F.desc_nulls_last("bytes"), "node_id")),
-            state=first_label({"disabled": ~is_true("is_active"), "online": F.col("is_connected")}, "offline"),
+            state=first_label(
+                {"disabled": ~is_true("is_active"), "online": F.col("is_connected")}, otherwise="offline"
+            ),
             total_bytes=or_else("bytes", 0),
             daily_bytes=or_else("by_day", F.array_repeat(F.lit(0), days)),
             accounts=or_else("accounts", 0),

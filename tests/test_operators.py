@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.billing.wallet import pay_in_turn
 from subledger.functions.times import HOUR
-from subledger.operators import folds
+from subledger.operators import folds, matching
 from subledger.operators.chains import ancestor_paths
 from subledger.operators.joins import broadcast_if_small, lookup, per_key
 from subledger.operators.matching import first_come_matching, least_in_reach
@@ -109,7 +109,9 @@ def test_cooldown_over_many_blocks_counts_from_the_last_alert(spark, monkeypatch
     assert by_key(with_cooldown(spikes, "key", "ts", HOUR), "n", "alerted") == {n: n % 7 == 0 for n in range(35)}
 
 
-def test_first_come_matching_equals_serving_in_turn(as_if_large):
+@pytest.mark.parametrize("served_in_order", [0, 2000])
+def test_first_come_matching_equals_serving_in_turn(as_if_large, monkeypatch, served_in_order):
+    monkeypatch.setattr(matching, "SERVED_IN_ORDER", served_in_order)
     dice = random.Random(3)
     conflict_chain = [(100 + (n + 1) // 2, 100 + n // 2) for n in range(6)]
     requests = list(

@@ -66,6 +66,7 @@ def rank_campaigns(shop: Shop) -> DataFrame:
         by=["campaign_id"],
     )
     payers = F.greatest("seen_payers", "flagged_payers")
+    # One row per catalogue campaign reaches this window.
     place = F.row_number().over(Window.orderBy(F.desc("revenue_kopeks"), "campaign_id"))
     return (
         shop.catalog("campaign")

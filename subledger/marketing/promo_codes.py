@@ -28,6 +28,8 @@ from subledger.storage.snapshots import Changes
 
 # How many of a user's attempts at one code are replayed at a time; later ones follow if they could succeed.
 REPLAY_BATCH = 1000
+# How many uses a code's page shows.
+LATEST_USES = 10
 
 
 def settle_attempts(attempts: DataFrame, codes: DataFrame, users: DataFrame, daily_limit: int) -> DataFrame:
@@ -161,11 +163,13 @@ class PromoRedemption(Step):
             "promocode_id", *named(uses=1, uses_today=(F.col("attempted_at") >= shop.settings.midnight()).cast("int"))
         )
         credits = uses.where("bonus_kopeks != 0").withColumnRenamed("bonus_kopeks", "amount_kopeks")
+        newest_first = [F.desc("attempted_at"), F.desc("attempt_id")]
         return {
             "promo_uses": uses,
             "promo_use_counts": added_up(
                 counted, shop.catalog("promocode").select("promocode_id"), by=["promocode_id"]
             ),
+            "promo_latest_uses": top_per_key(uses, ["promocode_id"], newest_first, LATEST_USES),
             "promo_wallet_credits": wallet_totals(credits),
         }
 

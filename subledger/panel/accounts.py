@@ -1,171 +1,57 @@
-"""Loading the panel's account list, and merging it into the subscriptions."""
+"""Loading the panel's account list."""
 
 from dataclasses import dataclass
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, is_true, named, or_else
-from subledger.functions.numbers import GIB, floor_div
-from subledger.functions.subscriptions import new_subscriptions
-from subledger.functions.text import non_empty, stripped
-from subledger.functions.times import MINUTE, elapsed
-from subledger.operators.joins import lookup
-from subledger.operators.merging import conform, stack, update
-from subledger.operators.ordering import last_per_key
+from subledger.functions.columns import named, or_else
 from subledger.plans.steps import RunOptions, Step
-from subledger.settings import Settings
 from subledger.sources.feeds import panel_listing
 from subledger.sources.shop import Shop
-from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
 # An account whose end cannot be read is given this long, so that a format change cuts nobody off.
 ASSUMED_DAYS_LEFT = 30
-# Differences up to these are rounding, and do not count as changes.
-END_TOLERANCE = MINUTE
-USAGE_TOLERANCE_GB = 0.01
+ACCOUNT_COLUMNS = ["panel_uuid", "status", "expire_at", "limit_bytes", "used_bytes", "device_limit", "squads"]
 
-SYNCED_COLUMNS = ["status", "end_date", "traffic_used_gb", "device_limit"]
 
+def listed_accounts(shop: Shop) -> DataFrame:
+    """The records of the panel's list, each with an ``expire_at``; ``has_expiry`` says whether it sent any."""
+    assumed = or_else("expire_at", shop.settings.ahead(days=ASSUMED_DAYS_LEFT))
+    return panel_listing(shop.table("panel_feed")).withColumn("expire_at", assumed)
 
-def _assumed_expiry(settings: Settings) -> Column:
-    return or_else("expire_at", settings.ahead(days=ASSUMED_DAYS_LEFT))
+
+def one_per_chat(accounts: DataFrame) -> DataFrame:
+    """Each chat's account that ends last, then a running one, then the first listed; and its number of ``records``."""
+    merit = F.expr("struct(IF(has_expiry, expire_at, NULL), (upper(status) IN ('ACTIVE', 'TRIAL')) IS TRUE, -seq)")
+    return (
+        accounts.where("telegram_id IS NOT NULL")
+        .groupBy("telegram_id")
+        .agg(*named(account=F.max_by(F.struct(*ACCOUNT_COLUMNS, "has_expiry"), merit), records=F.count("*")))
+        .select("telegram_id", "account.*", "records")
+    )
 
 
 @dataclass(frozen=True)
 class ListingLoad(Step):
-    """Keeps one account per chat: the one that ends last, then a running one, then the first listed."""
+    """Writes one account per chat, and counts the records that had to be left out."""
 
     decisions_table = "panel_accounts"
 
     def decide(self, shop: Shop) -> DataFrame:
-        records = (
-            panel_listing(shop.table("panel_feed"))
-            .where("telegram_id IS NOT NULL")
-            .withColumn("expire_at", _assumed_expiry(shop.settings))
-        )
-        account = F.struct("panel_uuid", "status", "expire_at", "limit_bytes", "used_bytes", "device_limit", "squads")
-        merit = F.expr("struct(IF(has_expiry, expire_at, NULL), (upper(status) IN ('ACTIVE', 'TRIAL')) IS TRUE, -seq)")
-        best = records.groupBy("telegram_id").agg(*named(account=F.max_by(account, merit), records=F.count("*")))
-        return best.select("telegram_id", "account.*", "records")
+        return one_per_chat(listed_accounts(shop)).drop("has_expiry")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return {
-            "panel_listing_counts": panel_listing(shop.table("panel_feed")).selectExpr(
-                "count(*) AS records",
-                "count_if(NOT is_readable) AS unreadable",
-                "count_if(is_readable AND telegram_id IS NULL) AS without_chat_id",
-            )
-        }
+        counts = listed_accounts(shop).selectExpr(
+            "count(*) AS records",
+            "count_if(NOT is_readable) AS unreadable",
+            "count_if(is_readable AND telegram_id IS NULL) AS without_chat_id",
+        )
+        return {"panel_listing_counts": counts}
 
 
 def panel_snapshot_load(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Read the panel's JSON account list into a typed table with one account per chat id."""
     return ListingLoad().run(spark, data_dir, **options)
-
-
-def _updates(subscriptions: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
-    """The subscriptions that the panel lists, with its values. Only an active account moves the end date."""
-    listed = accounts.selectExpr(
-        "panel_uuid", "expire_at", "has_expiry", "used_bytes", "squads",
-        "status AS panel_status",
-        "device_limit AS panel_devices",
-    )
-    panel_status, own_end, panel_end = F.col("panel_status"), F.col("end_date"), _assumed_expiry(settings)
-    moved = (panel_status == "ACTIVE") & F.col("has_expiry") & (F.abs(elapsed(own_end, panel_end)) > END_TOLERANCE)
-    end = F.when(moved, panel_end).otherwise(own_end)
-    own_gb, panel_gb = or_else("traffic_used_gb", 0.0), or_else("used_bytes", 0) / GIB
-    status = first_label(
-        {
-            "active": (panel_status == "ACTIVE") & (end > settings.as_of),
-            "limited": panel_status == "LIMITED",
-            "disabled": panel_status == "DISABLED",
-            "expired": end <= settings.as_of,
-        },
-        otherwise=F.col("status"),
-    )
-    matched = lookup(subscriptions, listed, "panel_uuid", spread="id", how="inner")
-    return matched.select(
-        "id", "user_id", "panel_uuid", "squads",
-        *named(
-            action=F.lit("updated"),
-            status=status,
-            end_date=end,
-            traffic_used_gb=F.when(F.abs(panel_gb - own_gb) > USAGE_TOLERANCE_GB, panel_gb).otherwise(own_gb),
-            device_limit=F.greatest("device_limit", "panel_devices", F.lit(1)),
-        ),
-    )
-
-
-def _additions(accounts: DataFrame, users: DataFrame, settings: Settings) -> DataFrame:
-    """A subscription for each account whose owner is found by chat id or else by email; the rest are dropped."""
-    address = non_empty(F.lower(stripped("email"))).alias("address")
-    by_chat = users.groupBy("telegram_id").agg(F.min("id").alias("chat_owner"))
-    by_email = users.groupBy(address).agg(F.min("id").alias("email_owner"))
-    owned = lookup(accounts.select("*", address), by_chat, "telegram_id", spread="panel_uuid")
-    owner, end = F.coalesce("chat_owner", "email_owner"), _assumed_expiry(settings)
-    return lookup(owned, by_email, "address", spread="panel_uuid").select(
-        "panel_uuid", "squads",
-        *named(
-            user_id=owner,
-            action=F.when(owner.isNull(), "dropped").otherwise("created"),
-            status=first_label(
-                {"expired": end <= settings.as_of, "active": F.col("status") == "ACTIVE"}, otherwise="disabled"
-            ),
-            end_date=end,
-            traffic_used_gb=or_else("used_bytes", 0) / GIB,
-            traffic_limit_gb=floor_div(or_else("limit_bytes", 0), GIB).try_cast("int"),
-            device_limit=F.greatest("device_limit", F.lit(1)),
-        ),
-    )
-
-
-def _with_covering_tariff(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Add the first active ``tariff_id`` that allows all of a row's ``squads``; null if it has none or none does."""
-    on_sale = tariffs.where("is_active").agg(F.collect_list(F.struct("tariff_id", "allowed_squads"))).scalar()
-    covering = F.filter(
-        "on_sale", lambda tariff: is_true(F.size(F.array_except("squads", tariff["allowed_squads"])) == 0)
-    )
-    first = F.when(F.size("squads") > 0, F.array_min(covering["tariff_id"]))
-    return rows.withColumn("on_sale", on_sale).withColumn("tariff_id", first).drop("on_sale")
-
-
-@dataclass(frozen=True)
-class PanelSync(Step):
-    """Applies each account's last listing to its subscriptions, and creates one where the shop has none."""
-
-    decisions_table = "panel_sync_actions"
-
-    def decide(self, shop: Shop) -> DataFrame:
-        listing = panel_listing(shop.table("panel_feed")).where("panel_uuid IS NOT NULL")
-        accounts = materialize(last_per_key(listing, ["panel_uuid"], ["seq"]))
-        unknown = accounts.join(shop.subscriptions.select("panel_uuid").distinct(), "panel_uuid", "anti")
-        return stack([
-            _updates(shop.subscriptions, accounts, shop.settings),
-            _additions(unknown, shop.users, shop.settings),
-        ])
-
-    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        changes = decisions.where("action = 'updated'").selectExpr(
-            "id", *SYNCED_COLUMNS, "IF(size(squads) > 0, squads, NULL) AS connected_squads"
-        )
-        created = _with_covering_tariff(
-            shop.new_rows("subscriptions", decisions.where("action = 'created'"), ["panel_uuid"]),
-            shop.catalog("tariff"),
-        )
-        added = new_subscriptions(created.withColumnRenamed("squads", "connected_squads"), shop.settings)
-        updated = update(shop.subscriptions, changes, policy="supplied")
-        return {
-            "subscriptions": updated.union(conform(added, updated.schema)),
-            "panel_sync_counts": decisions.agg(*(
-                F.count_if(F.col("action") == action).alias(action) for action in ("created", "updated", "dropped")
-            )),
-        }
-
-
-def panel_sync(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
-    """Merge the panel's account list into the subscriptions; ``target`` is an id, or ``new:`` and the account."""
-    actions = PanelSync().run(spark, data_dir, **options).where("action != 'dropped'")
-    return actions.selectExpr("coalesce(string(id), 'new:' || panel_uuid) AS target", "user_id", *SYNCED_COLUMNS)

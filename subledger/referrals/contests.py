@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named, or_else
-from subledger.functions.ledger import is_deposit, is_purchase, magnitude
+from subledger.functions.ledger import is_deposit, is_purchase, magnitude, spend_per_user
 from subledger.functions.numbers import total
 from subledger.functions.times import DAY, micros
 from subledger.operators.merging import added_up
@@ -18,21 +18,27 @@ from subledger.referrals.stats import invitations
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes
 
-EVENT_KEY = ["contest_id", "referral_id"]
-EVENT_SCHEMA = "contest_id bigint, referral_id bigint, referrer_id bigint, occurred_at timestamp, amount_kopeks bigint"
+CONTEST_EVENT_KEY = ["contest_id", "referral_id"]
+CONTEST_EVENT_SCHEMA = (
+    "contest_id bigint, referral_id bigint, referrer_id bigint, occurred_at timestamp, amount_kopeks bigint"
+)
 
 
-def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per active contest and user invited during it, with what they paid and deposited during it.
-
-    Windows include both ends, and an end at midnight includes that whole day. ``scored_at`` is the signup or
-    the first purchase, by the contest's type, and null if the referral does not score.
-    """
+def contest_windows(contests: DataFrame) -> DataFrame:
+    """The active contests as ranges of microseconds. Both ends count, and an end at midnight includes that day."""
     end = micros("end_at")
-    windows = contests.where("is_active").select(
+    return contests.where("is_active").select(
         "contest_id", "contest_type",
         *named(range_start=micros("start_at"), range_end=F.when(end % DAY == 0, end + (DAY - 1)).otherwise(end)),
     )
+
+
+def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row per active contest and user invited during it, with what they paid and deposited during it.
+
+    ``scored_at`` is the signup or the first purchase, by the contest's type; null if the referral does not score.
+    """
+    windows = contest_windows(contests)
     deposit = is_deposit() & F.col("payment_method").isNotNull()
     payments = (
         join_ranges(ledger.where(is_purchase() | deposit), micros("created_at"), windows)
@@ -48,9 +54,9 @@ def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame)
     )
     return (
         join_ranges(invitations(users), micros("created_at"), windows)
-        .join(payments, EVENT_KEY, "left")
+        .join(payments, CONTEST_EVENT_KEY, "left")
         .select(
-            *EVENT_KEY, "referrer_id", "first_paid_at",
+            *CONTEST_EVENT_KEY, "referrer_id", "first_paid_at",
             *named(
                 scored_at=scored_at,
                 amount_kopeks=or_else("amount_kopeks", 0),
@@ -60,6 +66,11 @@ def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame)
     )
 
 
+def scoring_events(contests: DataFrame, users: DataFrame, ledger: DataFrame) -> DataFrame:
+    scoring = contest_referrals(contests, users, ledger).where("scored_at IS NOT NULL")
+    return scoring.selectExpr(*CONTEST_EVENT_KEY, "referrer_id", "scored_at AS occurred_at", "amount_kopeks")
+
+
 @dataclass(frozen=True)
 class ContestScoring(Step):
     """Replaces the contest event table, and counts per contest how the new events differ from the old."""
@@ -67,18 +78,18 @@ class ContestScoring(Step):
     decisions_table = "contest_events"
 
     def decide(self, shop: Shop) -> DataFrame:
-        referrals = contest_referrals(shop.catalog("contest"), shop.users, shop.ledger)
-        scoring = referrals.where("scored_at IS NOT NULL")
-        return scoring.selectExpr(*EVENT_KEY, "referrer_id", "scored_at AS occurred_at", "amount_kopeks")
+        return scoring_events(shop.catalog("contest"), shop.users, shop.ledger)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         event = F.struct("referrer_id", "occurred_at", "amount_kopeks")
-        before = shop.table_or_empty(self.decisions_table, EVENT_SCHEMA).select(*EVENT_KEY, event.alias("old"))
+        before = shop.table_or_empty(self.decisions_table, CONTEST_EVENT_SCHEMA).select(
+            *CONTEST_EVENT_KEY, event.alias("old")
+        )
         old, new = F.col("old"), F.col("new")
         change = first_label(
             {"added": old.isNull(), "deleted": new.isNull(), "updated": old != new}, otherwise="unchanged"
         )
-        compared = decisions.select(*EVENT_KEY, event.alias("new")).join(before, EVENT_KEY, "full")
+        compared = decisions.select(*CONTEST_EVENT_KEY, event.alias("new")).join(before, CONTEST_EVENT_KEY, "full")
         return {"contest_event_changes": compared.groupBy("contest_id", change.alias("change")).count()}
 
 
@@ -124,3 +135,24 @@ def contest_leaderboard(spark: SparkSession, data_dir: str, **options: Unpack[Ru
             "deposit_kopeks",
         )
     )
+
+
+def summarise_contests(contests: DataFrame, users: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per active contest, the users invited during it and what they spent inside its window and outside it."""
+    spend = spend_per_user(ledger).withColumnRenamed("user_id", "referral_id")
+    referrals = contest_referrals(contests, users, ledger).join(spend, "referral_id", "left")
+    figures = referrals.selectExpr(
+        "contest_id",
+        "int(first_paid_at IS NOT NULL) AS paid_referrals",
+        "int(first_paid_at IS NULL) AS unpaid_referrals",
+        "deposit_kopeks",
+        "amount_kopeks AS spend_inside_kopeks",
+        "spend_kopeks - amount_kopeks AS spend_outside_kopeks",
+    )
+    return added_up(figures, contest_windows(contests).select("contest_id"), by=["contest_id"])
+
+
+def contest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each contest's referrals paid, and whether they went on paying once it was over."""
+    shop = Shop.open(spark, data_dir)
+    return summarise_contests(shop.catalog("contest"), shop.users, shop.ledger)

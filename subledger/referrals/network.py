@@ -6,7 +6,7 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, named, one_if, or_else
+from subledger.functions.columns import first_label, named, or_else
 from subledger.functions.ledger import spend_per_user
 from subledger.functions.numbers import total
 from subledger.marketing.attribution import first_campaigns
@@ -18,6 +18,7 @@ from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes
 
 MAX_DEPTH = 50
+SCOPE = ["scope_kind", "scope_id"]
 
 
 def inviter_paths(users: DataFrame, max_depth: int) -> DataFrame:
@@ -62,7 +63,7 @@ def roll_up_branches(users: DataFrame, ledger: DataFrame, max_depth: int) -> Dat
 
     The pairs of user and ancestor exist only inside a task: they are summed before the shuffle.
     """
-    # A path repeats only after going round a loop, so dropping repeats leaves each position as it was.
+    # A path repeats only once it has closed a loop, so dropping repeats leaves each position as it was.
     branches = (
         inviter_paths(users, max_depth)
         .where("size(path) > 0")
@@ -129,12 +130,27 @@ def referral_network_graph(spark: SparkSession, data_dir: str, **options: Unpack
     return NetworkGraph().run(spark, data_dir, **options)
 
 
-SCOPE = ["scope_kind", "scope_id"]
+def _partners(users: DataFrame) -> DataFrame:
+    return users.where("partner_status = 'approved'").selectExpr("'partner' AS scope_kind", "id AS scope_id")
 
 
-def _scopes(shop: Shop) -> DataFrame:
-    campaigns = shop.catalog("campaign").selectExpr("'campaign' AS scope_kind", "campaign_id AS scope_id")
-    return campaigns.union(shop.users.where("partner_status = 'approved'").selectExpr("'partner'", "id"))
+def _campaign_scopes(campaigns: DataFrame) -> DataFrame:
+    return campaigns.selectExpr("'campaign' AS scope_kind", "campaign_id AS scope_id", "campaign_id")
+
+
+def _seeds(shop: Shop) -> DataFrame:
+    """The distinct ``seed_id`` values of each scope."""
+    partners, campaigns = _partners(shop.users), shop.catalog("campaign")
+    owners = campaigns.selectExpr("'partner' AS scope_kind", "partner_user_id AS scope_id", "campaign_id")
+    fed_scopes = _campaign_scopes(campaigns).unionByName(owners.join(partners, "scope_id", "semi"))
+    registered = shop.registrations.join(broadcast_if_small(fed_scopes), "campaign_id")
+    return (
+        stack([
+            registered.selectExpr(*SCOPE, "user_id AS seed_id"),
+            partners.selectExpr(*SCOPE, "scope_id AS seed_id"),
+        ])
+        .distinct()
+    )
 
 
 @dataclass(frozen=True)
@@ -153,51 +169,29 @@ class ScopeMembers(Step):
             "user_id", "posexplode(concat(array(user_id), array_distinct(path))) AS (steps, seed_id)"
         )
         return (
-            lookup(lineage, self._seeds(shop), "seed_id", spread="user_id", how="inner")
+            lookup(lineage, _seeds(shop), "seed_id", spread="user_id", how="inner")
             .groupBy(*SCOPE, "user_id")
             .agg(*named(depth=F.min("steps"), inviter_is_member=F.max("steps") > 0))
             .where(F.col("depth") <= self.max_depth)
             .join(spend_per_user(shop.ledger).drop("purchases"), "user_id", "left")
         )
 
-    @staticmethod
-    def _seeds(shop: Shop) -> DataFrame:
-        partners = shop.users.where("partner_status = 'approved'").selectExpr("id AS partner_user_id")
-        campaigns = shop.catalog("campaign")
-        owners = campaigns.selectExpr("campaign_id", "'campaign' AS scope_kind", "campaign_id AS scope_id").union(
-            campaigns.join(partners, "partner_user_id", "semi").selectExpr(
-                "campaign_id", "'partner'", "partner_user_id"
-            )
-        )
-        registrants = shop.registrations.join(broadcast_if_small(owners), "campaign_id")
-        themselves = partners.selectExpr("'partner'", "partner_user_id", "partner_user_id")
-        return registrants.selectExpr(*SCOPE, "user_id AS seed_id").union(themselves).distinct()
-
 
 def scoped_network(
     spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, **options: Unpack[RunOptions]
 ) -> DataFrame:
     """Write the members of each campaign's and partner's sub-network, and report its size and spend."""
-    members = (
-        ScopeMembers(max_depth)
-        .run(spark, data_dir, **options)
-        .select(
-            *SCOPE,
-            *named(
-                seeds=one_if(F.col("depth") == 0),
-                members=1,
-                edges=one_if("inviter_is_member"),
-                spend_kopeks="spend_kopeks",
-            ),
-        )
+    members = ScopeMembers(max_depth).run(spark, data_dir, **options)
+    figures = members.selectExpr(
+        *SCOPE, "int(depth = 0) AS seeds", "1 AS members", "int(inviter_is_member) AS edges", "spend_kopeks"
     )
-    return added_up(members, _scopes(Shop.open(spark, data_dir)), by=SCOPE)
+    shop = Shop.open(spark, data_dir)
+    return added_up(figures, _partners(shop.users), _campaign_scopes(shop.catalog("campaign")).select(SCOPE), by=SCOPE)
 
 
 def with_loop_flag(proposed: DataFrame, users: DataFrame, max_depth: int) -> DataFrame:
     """Add ``closes_loop`` to links from ``user_id`` to ``referrer_id``: the user is that inviter or above them."""
     above = inviter_paths(users, max_depth).selectExpr("user_id AS referrer_id", "path")
     closes_loop = F.expr("(user_id = referrer_id OR array_contains(path, user_id)) IS TRUE")
-    return lookup(proposed, above, "referrer_id", spread="user_id").select(
-        *proposed.columns, closes_loop.alias("closes_loop")
-    )
+    checked = lookup(proposed, above, "referrer_id", spread="user_id")
+    return checked.select(*proposed.columns, closes_loop.alias("closes_loop"))

@@ -1,4 +1,4 @@
-"""Announcing ledger rows, and keeping spend tiers current."""
+"""Announcing ledger rows, and keeping spend tiers and contest scores current."""
 
 from dataclasses import dataclass
 from typing import Unpack
@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import named
 from subledger.functions.ledger import is_purchase, magnitude
 from subledger.functions.numbers import total
+from subledger.operators.merging import stack
 from subledger.pricing.groups import with_spend_tier
+from subledger.referrals.contests import CONTEST_EVENT_KEY, CONTEST_EVENT_SCHEMA, scoring_events
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions
 
 SPEND_TIERS = KeyedTable("spend_tiers", ["user_id"], """
     user_id bigint, payment_events bigint, other_events bigint, event_kopeks bigint, spend_kopeks bigint,
     promo_group_id bigint""")
+CONTEST_EVENTS = KeyedTable("live_contest_events", CONTEST_EVENT_KEY, CONTEST_EVENT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -53,3 +57,33 @@ class LedgerStream(StreamJob):
 def ledger_event_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Publish an event per ledger row, and keep each user's spend tier current as rows stream in."""
     return SPEND_TIERS.read(LedgerStream().drain(spark, data_dir, **options))
+
+
+@dataclass(frozen=True)
+class ContestStream(StreamJob):
+    """Scores each batch's purchases on their own, then merges: the first time stays, and the amounts add up."""
+
+    source_table = "ledger_entries"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_purchase())
+
+    def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
+        contests = shop.catalog("contest").where("contest_type = 'referral_paid'")
+        new = materialize(scoring_events(contests, shop.users, batch))
+        stored = CONTEST_EVENTS.read(shop).join(new, CONTEST_EVENT_KEY, "semi").drop("referrer_id")
+        merged = (
+            stack([new, stored])
+            .groupBy(CONTEST_EVENT_KEY)
+            .agg(*named(
+                referrer_id=F.max("referrer_id"),
+                occurred_at=F.min("occurred_at"),
+                amount_kopeks=F.sum("amount_kopeks"),
+            ))
+        )
+        return CONTEST_EVENTS.upsert(shop, merged, batch_id)
+
+
+def contest_event_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
+    """Score the contests for paying referrals as purchases stream in."""
+    return CONTEST_EVENTS.read(ContestStream().drain(spark, data_dir, **options))

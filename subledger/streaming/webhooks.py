@@ -11,7 +11,7 @@ from subledger.functions.columns import first_label, is_true, named
 from subledger.functions.numbers import GIB, floor_div
 from subledger.functions.subscriptions import with_daily_flags
 from subledger.functions.times import SECOND, elapsed
-from subledger.operators.folds import BLOCK_ROWS, fold_to_end, last_change
+from subledger.operators.folds import fold_to_end, last_change
 from subledger.operators.joins import flagged_keys, lookup
 from subledger.operators.merging import stack
 from subledger.settings import Settings
@@ -23,6 +23,8 @@ from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions
 
 STATE_EVENTS = ("user.expired", "user.disabled", "user.limited", "user.enabled", "user.traffic_reset", "user.modified")
 STATE_FIELDS = ["status", "end_date", "traffic_limit_gb", "traffic_used_gb"]
+# An account with more events than this in one replay has them spread over tasks.
+BUSY_EVENTS = 1000
 
 SUBSCRIPTION_STATES = KeyedTable("subscription_states", ["subscription_id"], """
     subscription_id bigint, status string, end_date timestamp, traffic_limit_gb int, traffic_used_gb double,
@@ -88,7 +90,7 @@ def _condensed(events: DataFrame) -> DataFrame:
 
 def _paired(events: DataFrame, states: DataFrame) -> DataFrame:
     """Each event with each state of its account. Whichever of the two an account has very many of is spread."""
-    busy = F.col("new_events") > BLOCK_ROWS
+    busy = F.col("new_events") > BUSY_EVENTS
     return stack([
         lookup(states, events.where(~busy), "panel_uuid", spread="subscription_id", how="inner"),
         lookup(events.where(busy), states, "panel_uuid", spread="seq", how="inner"),

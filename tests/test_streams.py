@@ -15,11 +15,11 @@ from subledger.operators import folds
 from subledger.plans.steps import publish_once
 from subledger.sources.schemas import TABLES
 from subledger.sources.shop import Shop
-from subledger.streaming import runner
+from subledger.streaming import runner, webhooks
 from subledger.streaming.bursts import start_burst_stream
 from subledger.streaming.callbacks import payment_callback_stream
 from subledger.streaming.clicks import click_stats_stream
-from subledger.streaming.ledger import ledger_event_stream
+from subledger.streaming.ledger import contest_event_stream, ledger_event_stream
 from subledger.streaming.runner import latest_state
 from subledger.streaming.traffic import daily_traffic_stream, traffic_spike_stream
 from subledger.streaming.webhooks import STATE_EVENTS, panel_webhook_stream
@@ -88,6 +88,7 @@ def whole(job, data_dir):
     (daily_traffic_stream, "traffic_samples"),
     (start_burst_stream, "text_lines"),
     (click_stats_stream, "events"),
+    (contest_event_stream, "ledger_entries"),
 ])
 def test_arrival_order_batches_and_restarts_change_nothing(spark, sample_dir, tmp_path, out, monkeypatch, job, table):
     feed = Feed(sample_dir, table, tmp_path / "feed", shuffled=True)
@@ -116,30 +117,29 @@ def test_each_payment_is_credited_once(spark, sample_dir, tmp_path, out, monkeyp
     assert set(quarantine.values()) == {"no_payment_id", "unknown_user", "bad_amount"}
 
 
-@pytest.mark.parametrize("shuffled", [False, True])
-def test_a_busy_shared_account_is_replayed_across_blocks(spark, shop_dir, tmp_path, out, monkeypatch, shuffled):
+@pytest.mark.parametrize(("shuffled", "panel_statuses"), [(False, [None]), (True, [None, "ACTIVE", "DISABLED"])])
+def test_a_busy_shared_account(spark, shop_dir, tmp_path, out, monkeypatch, shuffled, panel_statuses):
     monkeypatch.setattr(folds, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(webhooks, "BUSY_EVENTS", 16)
     dice = random.Random(6)
+
+    def webhook(seq):
+        payload = as_json({
+            "uuid": f"a{dice.choice([0, dice.randrange(13)])}",
+            "status": dice.choice(panel_statuses),
+            "expireAt": dice.choice([None, "never", ago(minutes=20)]),
+            "usedTrafficBytes": dice.choice([None, dice.randrange(2**34)]),
+        })
+        sent_at = ago(seconds=40 * (75 - seq // 2))
+        return {"seq": seq, "event_name": dice.choice(STATE_EVENTS), "sent_at": sent_at, "payload": payload}
+
     data_dir = shop_dir(
         subscriptions=[
-            subscription(n, 1, panel_uuid=f"a{n % 12}", tariff_id=n % 5, status=status, end_date=ago(minutes=n))
+            subscription(n, 1, panel_uuid=f"a{n % 12}", tariff_id=n % 7, status=status, end_date=ago(minutes=n))
             for n, status in enumerate(["active", "trial", "limited", "disabled", None] * 8)
         ],
         shop_catalog=[catalog_entry("tariff", 1, is_daily=True)],
-        panel_feed=[
-            {
-                "seq": n,
-                "event_name": dice.choice(STATE_EVENTS),
-                "sent_at": ago(seconds=40 * (75 - n // 2)),
-                "payload": as_json({
-                    "uuid": f"a{dice.choice([0, dice.randrange(13)])}",
-                    "status": dice.choice(["ACTIVE", "DISABLED", None]),
-                    "expireAt": dice.choice([None, "never", ago(minutes=20)]),
-                    "usedTrafficBytes": dice.randrange(2**34),
-                }),
-            }
-            for n in range(150)
-        ],
+        panel_feed=[webhook(seq) for seq in range(150)],
     )
     feed = Feed(data_dir, "panel_feed", tmp_path / "feed", shuffled=shuffled)
     feed.deliver(0, 1, 2)

@@ -14,9 +14,10 @@ from subledger.maintenance.integrity import USER_LINKS, inactive_user_erasure, o
 from subledger.maintenance.repairs import ledger_cleanup, single_subscription_cleanup, subscription_repair
 from subledger.marketing.ad_feed import ad_conversion_feed
 from subledger.marketing.attribution import campaign_attribution
-from subledger.panel.accounts import panel_snapshot_load, panel_sync
+from subledger.panel.accounts import panel_snapshot_load
 from subledger.panel.drift import panel_orphans
 from subledger.panel.squads import server_catalog_sync, server_move, server_occupancy
+from subledger.panel.sync import SYNCED_COLUMNS, panel_sync, panel_sync_by_chat
 from subledger.payments.gateways import gateway_reconciliation
 from subledger.payments.guests import guest_purchase_recovery
 from subledger.payments.receipts import receipt_backfill, receipt_log_reconciliation
@@ -29,7 +30,7 @@ from subledger.sources.shop import Shop
 from subledger.support.extension import bulk_extension
 from subledger.support.staff import AuditFilter, audit_log_export, support_backlog
 from subledger.traffic.export import traffic_export
-from tests.tables import NOW, ago, bag, by_key, figure, record
+from tests.tables import NOW, ago, as_json, bag, by_key, catalog_entry, figure, record, subscription, user
 
 
 @pytest.fixture
@@ -113,6 +114,34 @@ def test_catalog_sync_strips_removed_squads_and_keeps_the_order_of_the_rest(spar
     assert set(bag(server_catalog_sync(spark, out, preview=True), "action")) == {("unchanged",), ("kept",)}
 
 
+def test_syncing_by_chat_gives_every_listed_chat_a_user_and_a_subscription(spark, before, ran, out):
+    report, after = ran(panel_sync_by_chat)
+    assert after.users.count() - before.users.count() == report.where("is_new_user").count() > 0
+    assert bag(report, "user_id", *SYNCED_COLUMNS) <= bag(after.subscriptions, "user_id", *SYNCED_COLUMNS)
+    assert panel_sync_by_chat(spark, out, preview=True).where("subscription_id IS NULL").isEmpty()
+
+
+def test_a_sync_takes_the_panels_squads_and_finds_a_tariff_that_covers_them(spark, shop_dir, out):
+    def listing(seq, uuid, squads):
+        payload = as_json({"uuid": uuid, "telegramId": 11, "activeInternalSquads": [{"uuid": name} for name in squads]})
+        return {"seq": seq, "event_name": "listing", "payload": payload}
+
+    data_dir = shop_dir(
+        app_users=[user(1, telegram_id=11)],
+        subscriptions=[subscription(n, 1, panel_uuid=f"p{n}", connected_squads=["old"]) for n in (1, 2)],
+        panel_feed=[listing(1, "p1", "a"), listing(2, "p2", ""), listing(3, "p3", "ab"), listing(4, "p4", "z")],
+        shop_catalog=[
+            catalog_entry("tariff", 1, allowed_squads=["a"]),
+            catalog_entry("tariff", 2, is_active=False, allowed_squads=["a", "b"]),
+            catalog_entry("tariff", 3, allowed_squads=["c", "b", "a"]),
+        ],
+    )
+    panel_sync(spark, data_dir, output_dir=out)
+    assert by_key(Shop.open(spark, out).subscriptions, "id", "connected_squads", "tariff_id") == {
+        1: (("a",), None), 2: (("old",), None), 3: (("a", "b"), 3), 4: (("z",), None),
+    }
+
+
 def test_occupancy_is_stored_in_the_catalogue(before, ran):
     report, after = ran(server_occupancy)
     assert by_key(after.catalog("squad"), "squad_id", "current_users") == by_key(report, "squad_id", "running")

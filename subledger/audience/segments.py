@@ -27,9 +27,10 @@ class Rules(NamedTuple):
 
 def _members(users: DataFrame, subscriptions: DataFrame, rules: Rules) -> DataFrame:
     """``segment`` and ``user_id`` for each segment whose test a user passes."""
-    per_user = subscriptions.groupBy(F.col("user_id").alias("id")).agg(*(
-        F.bool_or(test).alias(flag) for flag, test in rules.flags.items()
-    ))
+    per_user = (
+        subscriptions.groupBy(F.col("user_id").alias("id"))
+        .agg(*(F.bool_or(test).alias(flag) for flag, test in rules.flags.items()))
+    )
     flagged = users.join(per_user, "id", "left").fillna(False, list(rules.flags))
     return flagged.select(*named(segment=F.explode(labels(rules.segments)), user_id="id"))
 

@@ -32,8 +32,9 @@ def _priced_renewals(shop: Shop, ending_soon: Column, grace_hours: int) -> DataF
     """Paid autopay subscriptions that end soon or have just expired, priced for their tariff's shortest period."""
     status = F.col("status")
     just_expired = (status == "expired") & (F.col("end_date") >= shop.settings.ago(hours=grace_hours))
-    due = shop.subscriptions.where("autopay_enabled AND NOT is_trial").where(
-        (status == "active") & ending_soon | just_expired
+    due = (
+        shop.subscriptions.where("autopay_enabled AND NOT is_trial")
+        .where((status == "active") & ending_soon | just_expired)
     )
     periodic = with_tariff(with_buyer(due, shop), shop.catalog("tariff").where("is_daily IS NOT TRUE"))
     shortest = or_else(F.array_min(F.map_keys("tariff.period_prices")), DAYS_PER_MONTH)

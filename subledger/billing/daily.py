@@ -75,8 +75,9 @@ class DailyBilling(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         debits = wallet_debits(decisions.where("outcome = 'charged'"), "Daily charge")
-        changed = decisions.where("outcome != 'error'").select(
-            "subscription_id", "status", "end_date", "last_daily_charge_at"
+        changed = (
+            decisions.where("outcome != 'error'")
+            .select("subscription_id", "status", "end_date", "last_daily_charge_at")
         )
         return {
             **book(shop, debits, ["subscription_id"]),

@@ -74,6 +74,11 @@ def in_chart(instant: Value, days: int, settings: Settings) -> Column:
     return (as_column(instant) >= settings.ago(days=days)) & (as_column(instant) < settings.midnight())
 
 
+def on_last_dates(instant: Value, days: int, settings: Settings) -> Column:
+    """Whether a time falls on one of the last ``days`` UTC dates, today included."""
+    return (as_column(instant) >= settings.midnight(days - 1)) & (as_column(instant) < settings.midnight(days_ago=-1))
+
+
 def iso_time(text: Value) -> Column:
     """Read ISO 8601 text; null if it is anything else. No zone means UTC, and of two zones the first holds."""
     text = as_column(text)

@@ -44,8 +44,9 @@ class TariffImport(Step):
     def decide(self, shop: Shop) -> DataFrame:
         tariffs = source_rows(shop, "tariffs").join(standing_map(shop, "tariffs"), "source_pk", "left")
         added = shop.new_rows("shop_catalog", tariffs.where("target_id IS NULL"), ["source_pk"])
-        return stack([added, tariffs.where("target_id IS NOT NULL")]).withColumn(
-            "target_id", F.coalesce("target_id", "id")
+        return (
+            stack([added, tariffs.where("target_id IS NOT NULL")])
+            .withColumn("target_id", F.coalesce("target_id", "id"))
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
@@ -114,7 +115,8 @@ class SubscriptionImport(Step):
             .withColumns({
                 "status": status,
                 "end_date": (
-                    F.when(status == "expired", F.least(end, F.lit(shop.settings.ago(seconds=1)))).otherwise(end)
+                    F.when(status == "expired", F.least(end, F.lit(shop.settings.ago(seconds=1))))
+                    .otherwise(end)
                 ),
             })
             .withColumns({name: F.expr(f"IF(action = 'inserted', {name}, NULL)") for name in TERM_COLUMNS})

@@ -40,7 +40,8 @@ class TicketImport(Step):
         added = shop.new_rows("tickets", decisions, ["created_at", "source_pk"])
         return {
             "tickets": shop.extended("tickets", added),
-            map_name("tickets"): added.selectExpr("source_pk", "id AS target_id").unionByName(
-                standing_map(shop, "tickets")
+            map_name("tickets"): (
+                added.selectExpr("source_pk", "id AS target_id")
+                .unionByName(standing_map(shop, "tickets"))
             ),
         }

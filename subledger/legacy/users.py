@@ -47,18 +47,24 @@ def _clients_with_candidates(shop: Shop) -> DataFrame:
             last_activity=or_else(F.coalesce("updated_at", "created_at"), shop.settings.as_of),
         ),
     )
-    by_chat = first_per_key(shop.users, ["telegram_id"], ["id"], ["id", "email"]).selectExpr(
-        "telegram_id", "id AS chat_user", "email AS chat_user_email"
+    by_chat = (
+        first_per_key(shop.users, ["telegram_id"], ["id"], ["id", "email"])
+        .selectExpr("telegram_id", "id AS chat_user", "email AS chat_user_email")
     )
     by_email = shop.users.groupBy(F.lower("email").alias("email")).agg(F.min("id").alias("email_user"))
-    matched = lookup(lookup(clients, by_chat, "telegram_id", spread="source_pk"), by_email, "email", spread="source_pk")
-    return matched.join(
-        standing_map(shop, "clients").withColumnRenamed("target_id", "mapped_user"), "source_pk", "left"
+    mapped = standing_map(shop, "clients").withColumnRenamed("target_id", "mapped_user")
+    return (
+        clients.transform(lookup, by_chat, "telegram_id", spread="source_pk")
+        .transform(lookup, by_email, "email", spread="source_pk")
+        .join(mapped, "source_pk", "left")
     )
 
 
 def resolve_clients(shop: Shop) -> DataFrame:
-    """The clients with their ``target`` (a user's id, or ``new:`` and the founder's key) and ``matched_by``."""
+    """The clients with their ``target`` (a user's id, or ``new:`` and the founder's key) and ``matched_by``.
+
+    ``email`` is kept only on the client through whom a user takes that address.
+    """
     clients = materialize(_clients_with_candidates(shop))
     unmapped = clients.where("mapped_user IS NULL")
     wishes = unmapped.where("email IS NOT NULL AND email_user IS NULL AND chat_user_email IS NULL")
@@ -79,8 +85,9 @@ def resolve_clients(shop: Shop) -> DataFrame:
             string(mapped_user), string(chat_user), IF(founded <= turn, 'new:' || founded.source_pk, NULL),
             string(email_user))"""),
     })
-    takers = placed.join(taken.select("turn.source_pk"), "source_pk", "semi").selectExpr(
-        "email", "source_pk AS taker_pk", "target AS taker"
+    takers = (
+        placed.join(taken.select("turn.source_pk"), "source_pk", "semi")
+        .selectExpr("email", "source_pk AS taker_pk", "target AS taker")
     )
     return lookup(placed, takers, "email", spread="source_pk").withColumns({
         "target": F.coalesce("target", "taker"),
@@ -89,6 +96,7 @@ def resolve_clients(shop: Shop) -> DataFrame:
 
 
 def _first(column: str, where: str = "true") -> Column:
+    """Aggregate: the column's value on the earliest client who has one and satisfies ``where``."""
     return F.expr(f"min_by({column}, IF({column} IS NOT NULL AND {where}, turn, NULL))")
 
 
@@ -97,7 +105,7 @@ class UserImport(Step):
     """Creates the new users and fills the gaps of the existing ones.
 
     A user's balance becomes the largest of their clients', since those are copies of one wallet, and a block
-    on any of them holds for the user.
+    on any of them holds for the user. A rerun leaves both alone unless the user has gained a client.
     """
 
     decisions_table = "imported_clients"
@@ -129,6 +137,7 @@ class UserImport(Step):
             .groupBy(F.col("user_id").alias("id"), "balance_kopeks", "is_blocked")
             .agg(*named(
                 is_new=F.expr("bool_or(matched_by = 'new')"),
+                has_new_clients=F.expr("bool_or(matched_by != 'map')"),
                 telegram_id=_first("telegram_id", "matched_by = 'new'"),
                 email=_first("email"),
                 username=_first("username"),
@@ -139,7 +148,9 @@ class UserImport(Step):
         )
         known = profiles.where("NOT is_new")
         filled = update(shop.users, known.select("id", "email", "username", "referred_by_id"), policy="fill")
-        settled = known.selectExpr("id", "balance_kopeks", "IF(is_blocked, 'blocked', NULL) AS status")
+        settled = known.where("has_new_clients").selectExpr(
+            "id", "balance_kopeks", "IF(is_blocked, 'blocked', NULL) AS status"
+        )
         founded = profiles.where("is_new").withColumns({
             "status": F.expr("IF(is_blocked, 'blocked', 'active')"),
             "auth_type": F.expr("IF(telegram_id IS NULL, 'email', 'telegram')"),

@@ -1,16 +1,17 @@
 """Who should hear from the shop, and about what. The jobs choose and log messages; sending is up to the bot."""
 
 from dataclasses import dataclass
-from typing import Unpack
+from typing import NamedTuple, Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, named, or_else
 from subledger.functions.json_text import unpack_json
 from subledger.functions.numbers import at_least, clamp
 from subledger.functions.subscriptions import is_live, is_running, owned_by, with_daily_flags
-from subledger.operators.merging import conform, update
+from subledger.functions.times import whole_days
+from subledger.operators.merging import upsert
 from subledger.plans.steps import RunOptions, Step
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
@@ -25,12 +26,22 @@ PREFERENCES = {
     "balance_low_enabled": ("boolean", False),
     "balance_low_threshold": ("bigint", 100),
 }
+# The lowest and highest share of the quota at which a user may ask to be warned.
+QUOTA_WARNING_PERCENTS = (50, 99)
+
+
+class Wave(NamedTuple):
+    """A follow-up that is due from ``first_day`` days after a subscription's end until ``day_after``."""
+
+    first_day: int
+    day_after: int
+    discount_percent: int | None
+
 
-# Follow-ups of a lapsed subscription: from and before how many days after its end, and the percent offered.
 WINBACK_WAVES = {
-    "expired_1d": (1, 2, None),
-    "expired_discount_wave2": (2, 4, 10),
-    "expired_discount_wave3": (5, 6, 20),
+    "expired_1d": Wave(1, 2, None),
+    "expired_discount_wave2": Wave(2, 4, 10),
+    "expired_discount_wave3": Wave(5, 6, 20),
 }
 
 NOTICE_KEY = ["subscription_id", "notification_type"]
@@ -66,9 +77,8 @@ class ExpiryReminders(Step):
             "expiring": ~trial & ~F.col("is_daily") & wanted,
             f"trial_{self.trial_hours}h": trial & (F.col("user_status") == "active") & (end <= trial_horizon),
         })
-        known = with_daily_flags(
-            owned_by(ending, users, "user_status", "notification_settings"), shop.catalog("tariff")
-        )
+        owned = owned_by(ending, users, "user_status", "notification_settings")
+        known = with_daily_flags(owned, shop.catalog("tariff"))
         due = _with_preferences(known).select(*named(
             subscription_id="id", user_id="user_id", notification_type=kind, days_before=F.when(~trial, tightest)
         ))
@@ -91,6 +101,16 @@ def expiry_reminders(spark: SparkSession, data_dir: str, **options: Unpack[RunOp
     return ExpiryReminders().run(spark, data_dir, **options)
 
 
+def _due_wave(settings: Settings) -> Column:
+    """The ``notification_type`` and ``discount_percent`` that a subscription's end calls for; null if none."""
+    def if_due(name: str, wave: Wave) -> Column:
+        due = whole_days("end_date", settings.as_of).between(wave.first_day, wave.day_after - 1)
+        percent = F.lit(wave.discount_percent).cast("int")
+        return F.when(due, F.struct(*named(notification_type=F.lit(name), discount_percent=percent)))
+
+    return F.coalesce(*(if_due(name, wave) for name, wave in WINBACK_WAVES.items()))
+
+
 @dataclass(frozen=True)
 class Winback(Step):
     """Sends each of ``WINBACK_WAVES`` once. An unclaimed offer of the same wave is refreshed, not doubled."""
@@ -100,15 +120,8 @@ class Winback(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         settings, end = shop.settings, F.col("end_date")
-        last_day = max(until for _, until, _ in WINBACK_WAVES.values())
-        lapsed = shop.subscriptions.where(~F.col("is_trial") & end.between(settings.ago(days=last_day), settings.as_of))
-        wave = F.coalesce(*(
-            F.when(
-                (end <= settings.ago(days=since)) & (end > settings.ago(days=until)),
-                F.struct(*named(notification_type=F.lit(name), discount_percent=F.lit(percent).cast("int"))),
-            )
-            for name, (since, until, percent) in WINBACK_WAVES.items()
-        ))
+        oldest_end = settings.ago(days=max(wave.day_after for wave in WINBACK_WAVES.values()))
+        lapsed = shop.subscriptions.where(~F.col("is_trial") & end.between(oldest_end, settings.as_of))
         open_offers = (
             shop.table("discount_offers")
             .where("is_active AND claimed_at IS NULL")
@@ -119,7 +132,7 @@ class Winback(Step):
         return (
             with_daily_flags(owned_by(lapsed, shop.users), shop.catalog("tariff"))
             .where("NOT is_daily")
-            .withColumn("wave", wave)
+            .withColumn("wave", _due_wave(settings))
             .where("wave IS NOT NULL")
             .selectExpr("id AS subscription_id", "user_id", "wave.*")
             .join(shop.table("sent_notifications").select(NOTICE_KEY).distinct(), NOTICE_KEY, "anti")
@@ -135,14 +148,17 @@ class Winback(Step):
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        offers = shop.table("discount_offers")
-        made = decisions.withColumnRenamed("offer_expires_at", "expires_at").withColumn("is_active", F.lit(True))
-        refreshed = made.where("offer_action = 'refreshed'").selectExpr(
-            "offer_id AS id", "discount_percent", "expires_at"
+        offers = decisions.where("offer_action IS NOT NULL").selectExpr(
+            "offer_id AS id",
+            "user_id", *NOTICE_KEY, "discount_percent",
+            "offer_expires_at AS expires_at",
+            "true AS is_active",
         )
-        created = shop.new_rows("discount_offers", made.where("offer_action = 'created'"), ["subscription_id"])
+        created = shop.new_rows("discount_offers", offers.where("id IS NULL"), ["subscription_id"])
         return {
-            "discount_offers": update(offers, refreshed).union(conform(created, offers.schema)),
+            "discount_offers": upsert(
+                shop.table("discount_offers"), offers.where("id IS NOT NULL").unionByName(created)
+            ),
             "sent_notifications": shop.inserted("sent_notifications", decisions, ["subscription_id"]),
         }
 
@@ -163,7 +179,7 @@ class UsageWarnings(Step):
         reachable = shop.users.where("telegram_id IS NOT NULL")
         running = owned_by(shop.subscriptions.where(is_running()), reachable, "balance_kopeks", "notification_settings")
         used = F.expr("IF(traffic_limit_gb > 0, coalesce(traffic_used_gb, 0) / traffic_limit_gb * 100, NULL)")
-        used_limit = clamp("traffic_warning_percent", 50, 99)
+        used_limit = clamp("traffic_warning_percent", *QUOTA_WARNING_PERCENTS)
         balance, balance_limit = or_else("balance_kopeks", 0), at_least("balance_low_threshold", 0)
         renews_soon = F.col("autopay_enabled") & (F.col("end_date") <= shop.settings.ahead(days=self.autopay_days))
         quota = F.when(

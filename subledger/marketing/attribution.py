@@ -60,8 +60,9 @@ class Attribution(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         firsts = decisions.where("backfilled_earnings > 0").selectExpr("user_id AS referral_id", "first_campaign_id")
-        filled = lookup(shop.earnings, firsts, "referral_id", spread="id").withColumn(
-            "campaign_id", F.coalesce("campaign_id", "first_campaign_id")
+        filled = (
+            lookup(shop.earnings, firsts, "referral_id", spread="id")
+            .withColumn("campaign_id", F.coalesce("campaign_id", "first_campaign_id"))
         )
         return {"referral_earnings": filled.select(shop.earnings.columns)}
 

@@ -118,8 +118,9 @@ class CampaignSeries(Step):
         return zero_filled(figures, ["campaign_id"], "series_date", chart_dates(self.days, shop.settings), campaigns)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        deposits = shop.ledger.where(_is_revenue(shop.settings)).selectExpr(
-            "user_id", "amount_kopeks AS revenue_kopeks"
+        deposits = (
+            shop.ledger.where(_is_revenue(shop.settings))
+            .selectExpr("user_id", "amount_kopeks AS revenue_kopeks")
         )
         depositors = (
             registrants(shop.registrations)
@@ -180,8 +181,9 @@ def campaign_network(spark: SparkSession, data_dir: str, *, top_inviters: int =
 
 def describe_registrations(shop: Shop) -> DataFrame:
     """Each registration of an existing user with its bonus, the user's balance, and whether they paid and stayed."""
-    users = shop.users.selectExpr("id AS user_id", "balance_kopeks", "has_had_paid_subscription").join(
-        live_users(shop.subscriptions, shop.settings), "user_id", "left"
+    users = (
+        shop.users.selectExpr("id AS user_id", "balance_kopeks", "has_had_paid_subscription")
+        .join(live_users(shop.subscriptions, shop.settings), "user_id", "left")
     )
     return lookup(shop.registrations, users, "user_id", spread="id", how="inner").selectExpr(
         "id AS registration_id",

@@ -30,8 +30,9 @@ def partner_signups(shop: Shop) -> DataFrame:
     """The registrations with partners' campaigns; ``is_referral`` if the partner is the user's inviter."""
     signups = shop.registrations.join(broadcast_if_small(partner_campaigns(shop)), "campaign_id")
     inviters = shop.users.selectExpr("id AS user_id", "referred_by_id")
-    return lookup(signups, inviters, "user_id", spread="id").withColumn(
-        "is_referral", F.expr("referred_by_id <=> partner_user_id")
+    return (
+        lookup(signups, inviters, "user_id", spread="id")
+        .withColumn("is_referral", F.expr("referred_by_id <=> partner_user_id"))
     )
 
 
@@ -68,8 +69,9 @@ def chart_partner_campaigns(shop: Shop, days: int) -> DataFrame:
         partner_signups(shop).where("is_referral").selectExpr("campaign_id", "created_at", "1 AS referrals"),
         partner_earnings(shop).selectExpr("campaign_id", "created_at", "amount_kopeks AS earned_kopeks"),
     ])
-    charted = activity.where(in_chart("created_at", days, shop.settings)).withColumn(
-        "series_date", utc_date("created_at")
+    charted = (
+        activity.where(in_chart("created_at", days, shop.settings))
+        .withColumn("series_date", utc_date("created_at"))
     )
     figures = added_up(charted.drop("created_at"), by=["campaign_id", "series_date"])
     return zero_filled(

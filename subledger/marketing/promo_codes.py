@@ -33,7 +33,11 @@ LATEST_USES = 10
 
 
 def settle_attempts(attempts: DataFrame, codes: DataFrame, users: DataFrame, daily_limit: int) -> DataFrame:
-    """Every dated attempt with its ``outcome`` and ``bonus_kopeks``, starting from no uses at all."""
+    """Every dated attempt with its ``outcome`` and ``bonus_kopeks``, starting from no uses at all.
+
+    Only a user's first ``REPLAY_BATCH`` attempts at each code are replayed, which bounds what one task holds.
+    All attempts are then checked against the result, and any that would have succeeded join the next replay.
+    """
     screened = materialize(_screen(attempts, codes, users))
 
     def next_batch(candidates: DataFrame) -> DataFrame:
@@ -122,7 +126,10 @@ def _accepted(histories: DataFrame, daily_limit: int) -> DataFrame:
 
 
 def _explain(screened: DataFrame, accepted: DataFrame, daily_limit: int) -> DataFrame:
-    """The ``outcome`` that each attempt meets after the accepted ones before it. A user has one use per code."""
+    """The ``outcome`` that each attempt meets after the accepted ones before it.
+
+    Both the closed codes and each user's uses have at most one entry per catalogue code.
+    """
     closed = (
         accepted.groupBy("promocode_id", "max_uses")
         .agg(*named(uses=F.count("*"), last_turn=F.max("turn")))
@@ -204,6 +211,5 @@ def promo_guessing_flags(
     spark: SparkSession, data_dir: str, *, least_failures: int = 5, window_seconds: int = 300, daily_limit: int = 5
 ) -> DataFrame:
     """Flag users who seem to be guessing promo codes."""
-    return find_guessers(
-        PromoRedemption(daily_limit).decide(Shop.open(spark, data_dir)), least_failures, window_seconds
-    )
+    outcomes = PromoRedemption(daily_limit).decide(Shop.open(spark, data_dir))
+    return find_guessers(outcomes, least_failures, window_seconds)

@@ -56,8 +56,9 @@ class RewardGrants(Step):
             _campaign_claims(shop.registrations, shop.catalog("campaign")),
             _poll_claims(shop.table("poll_responses"), shop.catalog("poll")),
         ])
-        claimants = shop.users.selectExpr("id AS user_id", "true AS known").join(
-            flagged_keys(shop.subscriptions, "subscribed", "user_id"), "user_id", "left"
+        claimants = (
+            shop.users.selectExpr("id AS user_id", "true AS known")
+            .join(flagged_keys(shop.subscriptions, "subscribed", "user_id"), "user_id", "left")
         )
         granted = shop.table_or_empty("granted_rewards", "source string, source_id bigint")
         return (

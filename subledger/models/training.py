@@ -23,6 +23,27 @@ MAX_ITERATIONS = 20
 DIGITS = 8
 
 
+def _count_labels(rows: DataFrame) -> tuple[int, int]:
+    """How many rows are labelled true, and how many are labelled at all."""
+    return tuple(rows.agg(F.count_if("label"), F.count("label")).first())
+
+
+def _quality(scores: DataFrame, training_users: int, model_path: str | None) -> DataFrame:
+    """One row on the fit. The area under the ROC curve is null unless both labels occur among the held-out users."""
+    held_out = scores.where("held_out AND label IS NOT NULL")
+    positives, held_out_users = _count_labels(held_out)
+    area = None
+    if 0 < positives < held_out_users:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+        area = evaluator.evaluate(held_out.selectExpr("double(label) AS label", "probability"))
+    return held_out.agg(*named(
+        training_users=F.lit(training_users).cast("bigint"),
+        held_out_users=F.count("*"),
+        held_out_auc=F.lit(area).cast("double"),
+        model_path=F.lit(model_path).cast("string"),
+    ))
+
+
 def fit_and_score(
     shop: Shop, name: str, examples: DataFrame, featurizers: Sequence[Transformer], output_dir: str | None
 ) -> DataFrame:
@@ -34,44 +55,20 @@ def fit_and_score(
     gets the smoothed share of positives.
     """
     def write(writer: SnapshotWriter) -> None:
-        rows = materialize(
-            examples.withColumns({
-                "held_out": F.col("user_id") % HOLD_OUT_EVERY == 0,
-                "target": F.col("label").cast("double"),
-            })
-        )
-        sizes = rows.selectExpr(*(
-            f"count_if({split} held_out AND {label} label)" for split in ("NOT", "") for label in ("", "NOT")
-        ))
-        positives, negatives, held_out_positives, held_out_negatives = sizes.first()
-        model_path = None
-        if positives and negatives:
+        rows = materialize(examples.withColumn("held_out", F.col("user_id") % HOLD_OUT_EVERY == 0))
+        training = rows.where("NOT held_out AND label IS NOT NULL").withColumn("target", F.col("label").cast("double"))
+        positives, training_users = _count_labels(training)
+        if 0 < positives < training_users:
             learner = LogisticRegression(labelCol="target", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
-            model = Pipeline(stages=[*featurizers, learner]).fit(rows.where("NOT held_out AND label IS NOT NULL"))
+            model = Pipeline(stages=[*featurizers, learner]).fit(training)
             model_path = writer.path_for(f"{name}_model")
             model.save(model_path)
             scored = model.transform(rows).withColumn("probability", F.round(vector_to_array("probability")[1], DIGITS))
         else:
-            scored = rows.withColumn("probability", F.lit((positives + 1) / (positives + negatives + 2)))
+            model_path = None
+            scored = rows.withColumn("probability", F.lit((positives + 1) / (training_users + 2)))
         writer.write(f"{name}_scores", scored.select("user_id", "label", "held_out", "probability"))
-
-        area = None
-        if held_out_positives and held_out_negatives:
-            held_out = (
-                writer.read(f"{name}_scores")
-                .where("held_out")
-                .selectExpr("double(label) AS label", "probability")
-            )
-            area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out.dropna())
-        writer.write(
-            f"{name}_quality",
-            shop.spark.range(1, numPartitions=1).select(*named(
-                training_users=F.lit(positives + negatives).cast("bigint"),
-                held_out_users=F.lit(held_out_positives + held_out_negatives).cast("bigint"),
-                held_out_auc=F.lit(area).cast("double"),
-                model_path=F.lit(model_path).cast("string"),
-            )),
-        )
+        writer.write(f"{name}_quality", _quality(writer.read(f"{name}_scores"), training_users, model_path))
 
     return publish_once(shop, output_dir or new_run_folder(shop.spark, name), name, write).table(f"{name}_scores")
 

@@ -93,8 +93,9 @@ class OrphanedSubscriptions(Step):
         chats = shop.users.where(F.col("telegram_id").isNotNull() & F.lit(not listed.isEmpty()))
         unlisted = lookup(chats, listed, "telegram_id", spread="id", how="anti")
         expected = shop.subscriptions.where(~is_true(F.col("status").isin(*SWITCHED_OFF)))
-        return owned_by(expected, unlisted, "telegram_id").selectExpr(
-            "id AS subscription_id", "user_id", "telegram_id", "status AS previous_status"
+        return (
+            owned_by(expected, unlisted, "telegram_id")
+            .selectExpr("id AS subscription_id", "user_id", "telegram_id", "status AS previous_status")
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:

@@ -83,7 +83,8 @@ class CatalogSync(Step):
         return {
             "shop_catalog": conform(kept, catalog.schema).union(conform(added, catalog.schema)),
             "subscriptions": (
-                subscriptions.withColumn("connected_squads", without_removed("connected_squads")).drop("_removed")
+                subscriptions.withColumn("connected_squads", without_removed("connected_squads"))
+                .drop("_removed")
             ),
         }
 

@@ -97,8 +97,9 @@ class Sync(Step):
     """Writes the subscriptions that its decisions update and create, and counts them."""
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        changes = decisions.where("action = 'updated'").selectExpr(
-            "id", *SYNCED_COLUMNS, "IF(size(squads) > 0, squads, NULL) AS connected_squads"
+        changes = (
+            decisions.where("action = 'updated'")
+            .selectExpr("id", *SYNCED_COLUMNS, "IF(size(squads) > 0, squads, NULL) AS connected_squads")
         )
         updated = update(shop.subscriptions, changes, policy="supplied")
         created = (

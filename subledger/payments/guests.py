@@ -33,8 +33,9 @@ class GuestRecovery(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         key = ["payment_method", "token"]
-        paid = with_purpose(shop.callbacks.where(payment_state() == "paid")).selectExpr(
-            "payment_method", "purchase_token AS token", "callback_id", "amount_kopeks AS paid_kopeks"
+        paid = (
+            with_purpose(shop.callbacks.where(payment_state() == "paid"))
+            .selectExpr("payment_method", "purchase_token AS token", "callback_id", "amount_kopeks AS paid_kopeks")
         )
         candidates = (
             shop.table("guest_purchases")

@@ -83,8 +83,9 @@ def traffic_reset_quotes(
     spark: SparkSession, data_dir: str, *, base_kopeks: int = PERIOD_KOPEKS[30], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Price zeroing the used traffic of each live paid subscription: a month of its quota, but at least the base."""
-    metered = Shop.open(spark, data_dir).subscriptions.where(is_live(settings)).where(
-        "NOT is_trial AND traffic_limit_gb > 0"
+    metered = (
+        Shop.open(spark, data_dir).subscriptions.where(is_live(settings))
+        .where("NOT is_trial AND traffic_limit_gb > 0")
     )
     return metered.select(*named(
         subscription_id="id",

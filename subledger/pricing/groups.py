@@ -6,7 +6,7 @@ from typing import Unpack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import named, or_else
+from subledger.functions.columns import is_true, named, or_else
 from subledger.functions.ledger import spend_per_user
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.merging import added_up, conform, stack, update
@@ -17,6 +17,7 @@ from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes
 
 MEMBERSHIP = ["user_id", "promo_group_id"]
+AUTOMATIC_ASSIGNERS = ("auto", "promocode")
 
 
 def with_spend_tier(spenders: DataFrame, groups: DataFrame) -> DataFrame:
@@ -30,12 +31,17 @@ def with_spend_tier(spenders: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _standing() -> Column:
+    """A group as a value that sorts by precedence."""
     return F.expr("struct(coalesce(priority, 0) AS priority, promo_group_id)")
 
 
-def _is_superseded() -> Column:
+def _is_automatic() -> Column:
+    return is_true(F.col("assigned_by").isin(*AUTOMATIC_ASSIGNERS))
+
+
+def _is_superseded(group_id: Column, automatic: Column) -> Column:
     """Reaching a tier ends the other memberships that were granted automatically; those set by hand stay."""
-    return F.expr("(promo_group_id != tier_group_id AND assigned_by IN ('auto', 'promocode')) IS TRUE")
+    return is_true(automatic & (group_id != F.col("tier_group_id")))
 
 
 @dataclass(frozen=True)
@@ -47,50 +53,53 @@ class GroupAssignment(Step):
     def decide(self, shop: Shop) -> DataFrame:
         groups = shop.catalog("promo_group")
         standings = broadcast_if_small(groups.select("promo_group_id", _standing().alias("standing")))
-        automatic = F.expr("(assigned_by IN ('auto', 'promocode')) IS TRUE")
         # At most two entries per catalogue group, however many records a user has.
         held = (
             shop.table("group_members")
             .join(standings, "promo_group_id")
-            .groupBy("user_id", "standing", automatic.alias("automatic"))
+            .groupBy("user_id", "standing", _is_automatic().alias("automatic"))
             .count()
             .groupBy("user_id")
             .agg(F.collect_list(F.struct("standing", "automatic", "count")).alias("held"))
         )
-        superseded = "(entry.automatic AND entry.standing != tier) IS TRUE"
+
+        def is_lost(entry: Column) -> Column:
+            return _is_superseded(entry["standing"]["promo_group_id"], entry["automatic"])
+
+        lost, kept = F.filter("held", is_lost), F.filter("held", lambda entry: ~is_lost(entry))
+        lost_records = F.aggregate(lost["count"], F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+        best = F.greatest("tier", F.array_max(kept["standing"]))
         return (
             shop.users.selectExpr("id AS user_id", "promo_group_id AS own_group_id")
             .join(with_spend_tier(spend_per_user(shop.ledger), groups), "user_id", "left")
             .join(held, "user_id", "left")
-            .select("user_id", *named(
-                spend_kopeks=or_else("spend_kopeks", 0),
-                tier_group_id="tier.promo_group_id",
-                memberships_removed=or_else(
-                    F.expr(f"aggregate(held, 0L, (sum, entry) -> sum + IF({superseded}, entry.count, 0))"), 0
+            .withColumn("tier_group_id", F.col("tier.promo_group_id"))
+            .select(
+                "user_id",
+                *named(
+                    spend_kopeks=or_else("spend_kopeks", 0),
+                    tier_group_id="tier_group_id",
+                    memberships_removed=or_else(lost_records, 0),
+                    primary_group_id=F.coalesce(best["promo_group_id"], "own_group_id"),
                 ),
-                primary_group_id=F.expr(f"""coalesce(
-                    greatest(tier, array_max(filter(held, entry -> NOT {superseded}).standing)).promo_group_id,
-                    own_group_id)"""),
-            ))
+            )
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         records = shop.table("group_members").dropna(subset=MEMBERSHIP)
         tiers = decisions.where("tier_group_id IS NOT NULL").select("user_id", "tier_group_id")
-        remaining = lookup(records, tiers, "user_id", spread="id").where(~_is_superseded())
-        earned = tiers.selectExpr("user_id", "tier_group_id AS promo_group_id", "'auto' AS assigned_by").join(
-            records.select(MEMBERSHIP).distinct(), MEMBERSHIP, "anti"
+        superseded = _is_superseded(F.col("promo_group_id"), _is_automatic())
+        remaining = lookup(records, tiers, "user_id", spread="id").where(~superseded)
+        earned = (
+            tiers.selectExpr("user_id", "tier_group_id AS promo_group_id", "'auto' AS assigned_by")
+            .join(records.select(MEMBERSHIP).distinct(), MEMBERSHIP, "anti")
         )
         memberships = stack([
             first_per_key(remaining, MEMBERSHIP, ["id"]),
             shop.new_rows("group_members", earned, ["user_id"]),
         ])
-        return {
-            "group_members": conform(memberships, records.schema),
-            "app_users": update(
-                shop.users, decisions.selectExpr("user_id AS id", "primary_group_id AS promo_group_id")
-            ),
-        }
+        primary = decisions.selectExpr("user_id AS id", "primary_group_id AS promo_group_id")
+        return {"group_members": conform(memberships, records.schema), "app_users": update(shop.users, primary)}
 
 
 def promo_group_assignment(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

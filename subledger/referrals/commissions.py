@@ -108,8 +108,9 @@ class BonusRepair(Step):
         settings = shop.settings
         deposits = shop.ledger.where("entry_type = 'deposit'")
         firsts = first_per_key(deposits, ["user_id"], [nulls_last("created_at"), "id"], ["amount_kopeks"])
-        paid = shop.earnings.where(F.col("reason") == FIRST_TOPUP).selectExpr(
-            "referral_id AS user_id", "user_id AS referrer_id"
+        paid = (
+            shop.earnings.where(F.col("reason") == FIRST_TOPUP)
+            .selectExpr("referral_id AS user_id", "user_id AS referrer_id")
         )
         return (
             commission_terms(shop.users, settings)

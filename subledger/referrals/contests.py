@@ -82,8 +82,9 @@ class ContestScoring(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         event = F.struct("referrer_id", "occurred_at", "amount_kopeks")
-        before = shop.table_or_empty(self.decisions_table, CONTEST_EVENT_SCHEMA).select(
-            *CONTEST_EVENT_KEY, event.alias("old")
+        before = (
+            shop.table_or_empty(self.decisions_table, CONTEST_EVENT_SCHEMA)
+            .select(*CONTEST_EVENT_KEY, event.alias("old"))
         )
         old, new = F.col("old"), F.col("new")
         change = first_label(

@@ -90,8 +90,9 @@ class NetworkGraph(Step):
     decisions_table = "network_nodes"
 
     def decide(self, shop: Shop) -> DataFrame:
-        spenders = shop.users.selectExpr("id AS user_id", "referred_by_id AS referrer_id").join(
-            spend_per_user(shop.ledger).drop("purchases"), "user_id", "left"
+        spenders = (
+            shop.users.selectExpr("id AS user_id", "referred_by_id AS referrer_id")
+            .join(spend_per_user(shop.ledger).drop("purchases"), "user_id", "left")
         )
         as_inviter = added_up(
             spenders.selectExpr("referrer_id AS user_id", "1 AS direct_referrals", "spend_kopeks AS direct_spend"),
@@ -165,8 +166,9 @@ class ScopeMembers(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         # One step more than a member may lie below a seed tells whether their inviter is a member too.
-        lineage = inviter_paths(shop.users, self.max_depth + 1).selectExpr(
-            "user_id", "posexplode(concat(array(user_id), array_distinct(path))) AS (steps, seed_id)"
+        lineage = (
+            inviter_paths(shop.users, self.max_depth + 1)
+            .selectExpr("user_id", "posexplode(concat(array(user_id), array_distinct(path))) AS (steps, seed_id)")
         )
         return (
             lookup(lineage, _seeds(shop), "seed_id", spread="user_id", how="inner")

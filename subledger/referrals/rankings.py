@@ -19,8 +19,9 @@ ACTIVE_WITHIN_DAYS = 30
 
 def describe_referrals(shop: Shop) -> DataFrame:
     """Every invited user with what they earned their inviter, what they deposited and whether they are still around."""
-    earned = shop.earnings.groupBy(F.col("user_id").alias("referrer_id"), "referral_id").agg(
-        F.sum("amount_kopeks").alias("earned_kopeks")
+    earned = (
+        shop.earnings.groupBy(F.col("user_id").alias("referrer_id"), "referral_id")
+        .agg(F.sum("amount_kopeks").alias("earned_kopeks"))
     )
     deposits = (
         shop.ledger.where(is_deposit())
@@ -72,8 +73,9 @@ def rank_referrers(users: DataFrame, earnings: DataFrame, count: int, settings:
         'invitations', invited,       earned_kopeks
     ) AS (ranked_by, score, tie_break)""")
     best_first = [F.desc("score"), F.desc("tie_break"), "referrer_id"]
-    return top_per_key(entries, ["horizon", "ranked_by"], best_first, count).select(
-        "horizon", "ranked_by", "place", "referrer_id", "invited", "earned_kopeks"
+    return (
+        top_per_key(entries, ["horizon", "ranked_by"], best_first, count)
+        .select("horizon", "ranked_by", "place", "referrer_id", "invited", "earned_kopeks")
     )
 
 

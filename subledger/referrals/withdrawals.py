@@ -36,9 +36,10 @@ def withdrawable(shop: Shop, minimum_kopeks: int, cooldown_days: int) -> DataFra
     They may ask for it if it reaches the minimum and their last request is settled and old enough.
     """
     status = F.col("status")
-    earners = shop.earnings.groupBy("user_id").agg(*named(
-        earned_kopeks=F.sum("amount_kopeks"), since=F.min("created_at")
-    ))
+    earners = (
+        shop.earnings.groupBy("user_id")
+        .agg(*named(earned_kopeks=F.sum("amount_kopeks"), since=F.min("created_at")))
+    )
     blocks_next = is_true(status == "pending") | (F.col("created_at") > shop.settings.ago(days=cooldown_days))
     requests = (
         shop.table("withdrawals")

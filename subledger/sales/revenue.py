@@ -136,8 +136,9 @@ def addons_by_day(ledger: DataFrame, packs: DataFrame) -> DataFrame:
     """Daily money for ``traffic`` and ``devices``, told by the description, and daily gigabytes per pack size."""
     addons = labels({addon: mentions("description", [word]) for addon, word in ADDON_WORDS.items()})
     paid = ledger.where(is_purchase()).select("created_at", *named(addon=F.explode(addons), kopeks=magnitude()))
-    sized = packs.where("traffic_gb IS NOT NULL").selectExpr(
-        "created_at", "'pack_' || traffic_gb AS addon", "traffic_gb"
+    sized = (
+        packs.where("traffic_gb IS NOT NULL")
+        .selectExpr("created_at", "'pack_' || traffic_gb AS addon", "traffic_gb")
     )
     return (
         stack([paid, sized])

@@ -59,8 +59,9 @@ def referral_clicks(lines: DataFrame) -> DataFrame:
         telegram_id=part(1, 2).try_cast("bigint"),
         referral_code=F.regexp_replace(part(2, 1), "^ref_ref", "ref"),
     )
-    return clicks.where("telegram_id IS NOT NULL").selectExpr(
-        "line_no", "telegram_id", "logged_at AS clicked_at", "referral_code"
+    return (
+        clicks.where("telegram_id IS NOT NULL")
+        .selectExpr("line_no", "telegram_id", "logged_at AS clicked_at", "referral_code")
     )
 
 

@@ -40,8 +40,9 @@ def _settle(callbacks: DataFrame, shop: Shop) -> DataFrame:
         otherwise="bad_amount",
     )
     users = shop.users.selectExpr("id AS user_id", "true AS known")
-    return lookup(unsettled, users, "user_id", spread="callback_id").select(
-        *callbacks.columns, outcome.alias("outcome")
+    return (
+        lookup(unsettled, users, "user_id", spread="callback_id")
+        .select(*callbacks.columns, outcome.alias("outcome"))
     )
 
 
@@ -57,8 +58,9 @@ class CallbackStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         settled = materialize(_settle(batch.where("external_id != ''"), shop))
-        deposits = settled.where("outcome = 'credited'").selectExpr(
-            "*", "'deposit' AS entry_type", "'Top-up through ' || payment_method AS description"
+        deposits = (
+            settled.where("outcome = 'credited'")
+            .selectExpr("*", "'deposit' AS entry_type", "'Top-up through ' || payment_method AS description")
         )
         refused = settled.where("outcome IN ('unknown_user', 'bad_amount')")
         nameless = (

@@ -41,9 +41,10 @@ class ClickStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         clicks = materialize(resolve_clickers(batch, shop.users))
-        counts = clicks.groupBy("button_id", F.unix_seconds("ts").alias("second")).agg(*named(
-            clicks=F.count("*"), last_click_at=F.max("ts")
-        ))
+        counts = (
+            clicks.groupBy("button_id", F.unix_seconds("ts").alias("second"))
+            .agg(*named(clicks=F.count("*"), last_click_at=F.max("ts")))
+        )
         clickers = clicks.select("button_id", "user_id").dropna().distinct()
         return {
             "click_log": Append(clicks),

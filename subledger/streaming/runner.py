@@ -46,7 +46,8 @@ def read_stream(shop: Shop, name: str, files_per_batch: int | None = None) -> Da
         # The file source takes no single file, but it takes a pattern that matches one.
         folder, file_name = path.rsplit("/", 1)
         path = f"{folder}/{{{file_name}}}"
-    reader = shop.spark.readStream.schema(table_schema(name))
+    # By default Spark ignores a file that is a week older than the newest one that it has seen.
+    reader = shop.spark.readStream.schema(table_schema(name)).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 

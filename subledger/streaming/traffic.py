@@ -131,7 +131,8 @@ class DailyTrafficStream(StreamJob):
         ])
         days = per_key(reports, "panel_uuid", _daily_totals)
         violations = (
-            days.where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB))).drop("is_new")
+            days.where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB)))
+            .drop("is_new")
         )
         return {"usage_log": Append(batch), **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any, Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.audience.segments import BroadcastAudiences
@@ -32,25 +32,21 @@ class BulkAction(Step):
     def decide(self, shop: Shop) -> DataFrame:
         tariffs = shop.catalog("tariff")
         chosen = BroadcastAudiences().members_of(shop, self.segment)
+        # At most one entry per catalogue tariff, however many subscriptions a user has.
         held = (
             shop.subscriptions.where(holds_tariff())
             .join(broadcast_if_small(tariffs), "tariff_id", "semi")
             .groupBy("user_id", "tariff_id")
-            .count()
+            .agg(F.array(F.min("id"), F.max("id")).alias("holder_ids"))
             .groupBy("user_id")
-            .agg(F.collect_list(F.struct("tariff_id", "count")).alias("held"))
+            .agg(F.collect_list(F.struct("tariff_id", "holder_ids")).alias("held"))
         )
-
-        def held_by_another(entry: Column) -> Column:
-            return (
-                entry["count"] > or_else(holds_tariff() & (entry["tariff_id"] == F.col("tariff_id")), False).cast("int")
-            )
-
+        others = F.expr("filter(held, tariff -> exists(tariff.holder_ids, id -> id != subscription_id)).tariff_id")
         main = with_daily_flags(current_subscriptions(shop.subscriptions, *SEEN_COLUMNS), tariffs)
         return (
             chosen.join(main.withColumnRenamed("id", "subscription_id"), "user_id", "left")
             .join(held, "user_id", "left")
-            .withColumn("other_tariffs", F.filter("held", held_by_another)["tariff_id"])
+            .withColumn("other_tariffs", others)
             .withColumn("outcome", or_else(self.action.refusal(shop), "applied"))
             .drop("held", "other_tariffs", "billed_daily")
         )

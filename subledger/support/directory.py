@@ -35,7 +35,8 @@ def list_users(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, se
         ),
     )
     return (
-        ranked.select("user_id", "spend_rank", "purchases", "spend_kopeks", "idle_days").join(states, "user_id", "left")
+        ranked.select("user_id", "spend_rank", "purchases", "spend_kopeks", "idle_days")
+        .join(states, "user_id", "left")
     )
 
 

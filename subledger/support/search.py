@@ -78,8 +78,9 @@ def user_search(
 ) -> DataFrame:
     """Run a batch of searches by name, handle, email or chat id, and say who is part of the referral network."""
     shop = Shop.open(spark, data_dir, settings)
-    hits = search_users(only.apply(shop), texts).join(
-        network_members(shop.users, shop.registrations), "user_id", "left"
+    hits = (
+        search_users(only.apply(shop), texts)
+        .join(network_members(shop.users, shop.registrations), "user_id", "left")
     )
     return hits.select("search_text", "user_id", is_true("in_network").alias("in_network"))
 

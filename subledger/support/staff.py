@@ -23,8 +23,9 @@ USER_AGENT_LENGTH = 200
 
 def effective_access(assignments: DataFrame, roles: DataFrame, settings: Settings) -> DataFrame:
     """Per user, the sorted titles and permissions, and the top level, of the active roles that they hold now."""
-    in_force = assignments.where("is_active AND user_id IS NOT NULL").where(
-        or_else(F.col("expires_at") > settings.as_of, True)
+    in_force = (
+        assignments.where("is_active AND user_id IS NOT NULL")
+        .where(or_else(F.col("expires_at") > settings.as_of, True))
     )
     return (
         in_force.selectExpr("user_id", "role_id AS admin_role_id")
@@ -121,9 +122,10 @@ class Backlog(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         tickets = shop.table("tickets")
-        reminded = decisions.where("queue = 'ticket'").select(*named(
-            id="record_id", last_sla_reminder_at=shop.settings.as_of
-        ))
+        reminded = (
+            decisions.where("queue = 'ticket'")
+            .select(*named(id="record_id", last_sla_reminder_at=shop.settings.as_of))
+        )
         return {
             "tickets": update(tickets, reminded),
             "support_counts": added_up(

@@ -11,6 +11,7 @@ from subledger.functions.ledger import spend_per_user
 from subledger.functions.numbers import GIB, total
 from subledger.functions.subscriptions import current_subscriptions, owned_by
 from subledger.functions.text import non_empty
+from subledger.functions.times import on_last_dates
 from subledger.operators.joins import broadcast_if_small, flagged_keys
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.feeds import bytes_per_account, usage_reports
@@ -26,8 +27,9 @@ REPORT_COLUMNS = ["user_id", "total_bytes", "node_count", "top_node_bytes", "spe
 
 def account_owners(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """``panel_uuid`` and ``user_id``: an account belongs to the first user who has it or subscribes with it."""
-    claims = users.selectExpr("panel_uuid", "id AS user_id").union(
-        owned_by(subscriptions, users).select("panel_uuid", "user_id")
+    claims = (
+        users.selectExpr("panel_uuid", "id AS user_id")
+        .union(owned_by(subscriptions, users).select("panel_uuid", "user_id"))
     )
     return claims.where("panel_uuid IS NOT NULL").groupBy("panel_uuid").agg(F.min("user_id").alias("user_id"))
 
@@ -43,7 +45,7 @@ class TrafficExport(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         owners = materialize(account_owners(shop.users, shop.subscriptions))
-        in_period = (F.col("ts") >= shop.settings.midnight(self.days - 1)) & (F.col("ts") < shop.settings.midnight(-1))
+        in_period = on_last_dates("ts", self.days, shop.settings)
         catalogued = flagged_keys(shop.catalog("node"), "catalogued", F.col("uuid").alias("node_uuid"))
         usage = usage_reports(shop.table("traffic_samples")).where(in_period & F.col("node_uuid").isNotNull())
         traffic = (
@@ -84,20 +86,13 @@ class TrafficExport(Step):
             .join(current_subscriptions(shop.subscriptions, "tariff_id", "status"), "user_id", "left")
             .join(broadcast_if_small(shop.catalog("tariff").select("tariff_id", "title")), "tariff_id", "left")
         )
-        return {
-            "traffic_report": csv_export(
-                described.select(
-                    "user_id", "name",
-                    *named(tariff=defused(F.col("title")), subscription_status="status"),
-                    *REPORT_COLUMNS[1:],
-                    *(
-                        or_else(F.col("by_node")[uuid], 0).alias(f"node {number} {title or uuid}")
-                        for number, title, uuid in sorted(nodes)
-                    ),
-                    "other_nodes_bytes",
-                )
-            )
-        }
+        details = named(tariff=defused(F.col("title")), subscription_status="status")
+        per_node = [
+            or_else(F.col("by_node")[uuid], 0).alias(f"node {number} {title or uuid}")
+            for number, title, uuid in sorted(nodes)
+        ]
+        report = described.select("user_id", "name", *details, *REPORT_COLUMNS[1:], *per_node, "other_nodes_bytes")
+        return {"traffic_report": csv_export(report)}
 
 
 def traffic_export(

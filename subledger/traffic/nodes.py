@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named, or_else
 from subledger.functions.numbers import total
-from subledger.functions.times import utc_date, whole_days
+from subledger.functions.times import on_last_dates, utc_date, whole_days
 from subledger.operators.joins import broadcast_if_small
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.feeds import bytes_per_account, usage_reports
@@ -20,10 +20,9 @@ PERCENTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
 
 def rank_nodes(usage: DataFrame, nodes: DataFrame, days: int, settings: Settings) -> DataFrame:
     """Every catalogued node by its traffic on the last ``days`` UTC dates, today included; oldest day first."""
-    since = settings.midnight(days - 1)
-    day = whole_days(since, "ts")
+    day = whole_days(settings.midnight(days - 1), "ts")
     load = (
-        usage.where((F.col("ts") >= since) & (F.col("ts") < settings.midnight(days_ago=-1)))
+        usage.where(on_last_dates("ts", days, settings))
         .withColumnRenamed("node_uuid", "uuid")
         .join(broadcast_if_small(nodes.select("uuid")), "uuid", "semi")
         .distinct()

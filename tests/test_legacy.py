@@ -11,6 +11,7 @@ from subledger.legacy.rows import TARGET_TABLES, id_map
 from subledger.legacy.users import legacy_user_import
 from subledger.plans.migration import legacy_migration_run
 from subledger.sources.shop import Shop
+from subledger.support.bulk import admin_bulk_actions
 from tests.tables import ago, bag, by_key, figure, legacy_row, user
 
 
@@ -86,6 +87,16 @@ def test_tangled_identities_resolve_as_if_one_by_one(as_if_large, shop_dir, out,
     assert figure(users, "count(referred_by_id) > 0 AND count_if(referred_by_id = id) = 0")
 
 
+def test_a_rerun_does_not_undo_what_happened_to_a_wallet_since(spark, shop_dir, tmp_path):
+    first, credited, second = (str(tmp_path / name) for name in ("first", "credited", "second"))
+    data_dir = shop_dir(legacy_rows=[legacy_row("clients", "c", telegram_id="5", balance=10.0)])
+    legacy_user_import(spark, data_dir, output_dir=first)
+    gift = {"amount_kopeks": 7}
+    admin_bulk_actions(spark, first, action="add_balance", arguments=gift, segment="all", output_dir=credited)
+    legacy_user_import(spark, credited, output_dir=second)
+    assert by_key(Shop.open(spark, second).users, "id", "telegram_id", "balance_kopeks") == {1: (5, 1_007)}
+
+
 def test_a_migration_keeps_every_row_and_a_second_one_changes_nothing(spark, sample_dir, out, tmp_path):
     again = str(tmp_path / "again")
     audit = legacy_migration_run(spark, sample_dir, output_dir=out)

@@ -64,7 +64,7 @@ def test_the_blocklist_matches_by_id_before_handle_and_counts_bad_lines(spark, s
 
 def test_disguised_names(spark, shop_dir):
     reasons = {
-        "see ＠me": "mention", "T​.ME/x": "link", "т · ме/x": "disguised_link", "S-u-р-р-о-r-т": "keyword",
+        "see ＠me": "mention", "T\u200b.ME/x": "link", "т · ме/x": "disguised_link", "S-u-р-р-о-r-т": "keyword",
         "Аdьмiн": "keyword", "Artmen": None, "time": None, "": None,
     }
     names = list(reasons)

@@ -50,7 +50,7 @@ def _roughened(name: str, row: dict) -> dict:
 
 @pytest.fixture(scope="module")
 def awkward_dir(sample_dir, tmp_path_factory) -> str:
-    """The sample tables, damaged on purpose: nulls wherever allowed, JSON cut off, and a third of rows on one key."""
+    """The sample tables with damage made up for the test: nulls, cut-off JSON, and a third of rows on one key."""
     folder = tmp_path_factory.mktemp("awkward")
     for name in NEVER_NULL:
         table = pq.read_table(f"{sample_dir}/{name}.parquet")

@@ -142,6 +142,14 @@ def test_a_sync_takes_the_panels_squads_and_finds_a_tariff_that_covers_them(spar
     }
 
 
+def test_memberships_are_unique_and_include_every_earned_tier(ran):
+    report, after = ran(promo_group_assignment)
+    memberships = bag(after.table("group_members"), "user_id", "promo_group_id")
+    assert max(memberships.values()) == 1
+    assert bag(report.where("tier_group_id IS NOT NULL"), "user_id", "tier_group_id") <= memberships
+    assert by_key(after.users, "id", "promo_group_id") == by_key(report, "user_id", "primary_group_id")
+
+
 def test_occupancy_is_stored_in_the_catalogue(before, ran):
     report, after = ran(server_occupancy)
     assert by_key(after.catalog("squad"), "squad_id", "current_users") == by_key(report, "squad_id", "running")

@@ -16,6 +16,7 @@ from subledger.operators.merging import update
 from subledger.payments.books import book
 from subledger.plans.steps import RunOptions, Step
 from subledger.pricing.terms import DAYS_PER_MONTH, with_buyer, with_period_price, with_tariff
+from subledger.settings import Settings
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Append, Changes
 
@@ -28,14 +29,13 @@ def _lead_days(at_most: int) -> Column:
     return F.least(or_else(F.nullifzero("autopay_days_before"), DEFAULT_LEAD_DAYS), F.lit(at_most))
 
 
-def _priced_renewals(shop: Shop, ending_soon: Column, grace_hours: int) -> DataFrame:
-    """Paid autopay subscriptions that end soon or have just expired, priced for their tariff's shortest period."""
-    status = F.col("status")
-    just_expired = (status == "expired") & (F.col("end_date") >= shop.settings.ago(hours=grace_hours))
-    due = (
-        shop.subscriptions.where("autopay_enabled AND NOT is_trial")
-        .where((status == "active") & ending_soon | just_expired)
-    )
+def _just_expired(settings: Settings, grace_hours: int) -> Column:
+    return (F.col("status") == "expired") & (F.col("end_date") >= settings.ago(hours=grace_hours))
+
+
+def _priced_renewals(shop: Shop, is_due: Column) -> DataFrame:
+    """The paid autopay subscriptions that are due, priced for their tariff's shortest period."""
+    due = shop.subscriptions.where("autopay_enabled AND NOT is_trial").where(is_due)
     periodic = with_tariff(with_buyer(due, shop), shop.catalog("tariff").where("is_daily IS NOT TRUE"))
     shortest = or_else(F.array_min(F.map_keys("tariff.period_prices")), DAYS_PER_MONTH)
     return with_period_price(periodic.withColumn("period_days", shortest), shop.settings)
@@ -56,15 +56,12 @@ class Autopay(Step):
     def decide(self, shop: Shop) -> DataFrame:
         now = shop.settings.as_of
         ending_soon = whole_days(now, "end_date") <= _lead_days(self.max_lead_days)
-        charges = (
-            _priced_renewals(shop, ending_soon, self.grace_hours)
-            .where(~just_changed_by_panel(shop.settings))
-            .selectExpr(
-                "id AS subscription_id",
-                "user_id", "end_date", "period_days", "balance_kopeks", "offer_percent",
-                "final_kopeks AS first_kopeks",
-                "final_kopeks + offer_discount_kopeks AS later_kopeks",
-            )
+        renewable = (F.col("status") == "active") | _just_expired(shop.settings, self.grace_hours)
+        charges = _priced_renewals(shop, renewable & ending_soon & ~just_changed_by_panel(shop.settings)).selectExpr(
+            "id AS subscription_id",
+            "user_id", "end_date", "period_days", "balance_kopeks", "offer_percent",
+            "final_kopeks AS first_kopeks",
+            "final_kopeks + offer_discount_kopeks AS later_kopeks",
         )
         paid = F.col("is_paid")
         return pay_in_turn(charges, ["end_date", "subscription_id"]).select(
@@ -114,8 +111,9 @@ class CardTopups(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         ending_soon = F.col("end_date") <= plus_days(shop.settings.as_of, _lead_days(self.max_lead_days))
+        is_due = (F.col("status") == "active") & ending_soon | _just_expired(shop.settings, self.grace_hours)
         short = (
-            _priced_renewals(shop, ending_soon, self.grace_hours)
+            _priced_renewals(shop, is_due)
             .where("final_kopeks > greatest(balance_kopeks, 0)")
             .selectExpr("id AS subscription_id", "user_id", "final_kopeks - balance_kopeks AS shortfall_kopeks")
         )

@@ -29,9 +29,11 @@ def unpack_json(rows: DataFrame, column: str, fields: Mapping[str, str], readabl
     as_text = ", ".join(f"`{name}` string" for name in [*fields, "_broken"])
     record = F.from_json(column, as_text, {**_STRICT, "columnNameOfCorruptRecord": "_broken"})
     parsed = computed_once(rows, _record=record)
-    values = {name: _typed(F.col(f"_record.`{name}`"), data_type) for name, data_type in fields.items()}
+    # Of a text that breaks off inside a value, Spark keeps the fields before that value.
+    whole = F.expr("IF(_record._broken IS NULL, _record, NULL)")
+    values = {name: _typed(whole[name], data_type) for name, data_type in fields.items()}
     if readable_as:
-        values[readable_as] = F.expr("_record IS NOT NULL AND _record._broken IS NULL")
+        values[readable_as] = whole.isNotNull()
     return parsed.withColumns(values).drop("_record", column)
 
 

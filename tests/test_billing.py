@@ -76,6 +76,12 @@ def test_a_failed_renewal_leaves_the_money_and_the_offer_to_a_cheaper_one(spark,
     }
 
 
+def test_a_subscription_marked_expired_long_before_its_end_is_not_renewed(spark, shop_dir):
+    marked_early = {**due(1, 1, 2, hours_left=24 * 60), "status": "expired"}
+    data_dir = shop_dir(app_users=[user(1, balance_kopeks=9_000)], subscriptions=[marked_early], shop_catalog=[CHEAP])
+    assert autopay_run(spark, data_dir, preview=True).isEmpty()
+
+
 def test_daily_billing_resumes_before_it_charges(spark, shop_dir, out):
     data_dir = shop_dir(
         app_users=[user(1, balance_kopeks=1_000)],

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from subledger.functions.json_text import number_map, unpack_json
+from subledger.functions.json_text import number_map, text_map, unpack_json
 from subledger.functions.numbers import discounted, floor_div, percent
 from subledger.functions.text import mentions
 from subledger.functions.times import iso_time, local_date, plus_days, utc_date, whole_days
@@ -83,6 +83,14 @@ def test_number_map_keeps_only_whole_number_keys(spark, text, entries):
     assert evaluate(spark, number_map(F.lit(text))) == entries
 
 
+def test_json_cut_off_at_any_point_gives_no_field_at_all(spark):
+    whole = '{"n": 7, "name": "a b", "list": [{"id": "x"}, {"id": "y"}], "inner": {"k": 1.5}, "ok": true, "last": "z"}'
+    prefixes = spark.createDataFrame([(whole[:length],) for length in range(len(whole))], "text string")
+    fields = {"n": "int", "name": "string", "list": "array<struct<id string>>", "inner": "string", "last": "string"}
+    assert set(bag(unpack_json(prefixes, "text", fields))) == {(None,) * len(fields)}
+    assert set(bag(prefixes.select(text_map("text")))) == {(None,)}
+
+
 def test_words_are_sought_literally_in_any_case(spark):
     assert evaluate(spark, mentions(F.lit("Пакет ТРАФИКА"), ["трафик"]))
     assert not evaluate(spark, mentions(F.lit("time"), ["t.me"]))

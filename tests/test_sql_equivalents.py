@@ -1,62 +1,20 @@
 """Every job that SQL can state returns what its SQL returns, on ordinary tables and on awkward ones."""
 
-import random
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from subledger.jobs import all_jobs, equivalent_sql
+from tests.awkward import write_awkward_copy
 from tests.tables import bag, plan_of, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
-NEVER_NULL = {
-    "app_users": {
-        "id", "auth_type", "email_verified", "partner_status", "has_made_first_topup", "has_had_paid_subscription",
-        "promo_offer_discount_percent",
-    },
-    "subscriptions": {"id", "user_id", "end_date", "is_daily_paused"},
-    "ledger_entries": {"id", "user_id", "entry_type", "amount_kopeks"},
-    "referral_earnings": {"id", "user_id", "referral_id", "amount_kopeks", "reason"},
-    "campaign_registrations": {"id", "campaign_id", "user_id", "bonus_type"},
-    "payment_callbacks": {"callback_id", "payment_method"},
-    "panel_feed": {"seq"},
-    "traffic_samples": {"metric", "ts"},
-    "text_lines": {"line_no", "file_kind", "file_name", "line_text"},
-    "legacy_rows": {"source_pk", "source_table", "row_data"},
-    "backup_rows": {"row_id", "table_name", "row_json"},
-    "events": {"event_id"},
-    "shop_catalog": {"id", "kind"},
-}
-HOT_VALUES = {"user_id": 2, "referred_by_id": 2, "campaign_id": 1, "external_id": "hot", "username": "Same_Handle"}
-JSON_COLUMNS = {"row_json", "row_data", "payload", "metadata_json", "notification_settings", "props"}
-
-
-def _roughened(name: str, row: dict) -> dict:
-    # Seeded by the row, so that copies of a row stay copies.
-    dice = random.Random(repr(row))
-    for column, value in row.items():
-        if column in HOT_VALUES and dice.random() < 1 / 3:
-            row[column] = HOT_VALUES[column]
-        elif column in JSON_COLUMNS and value and dice.random() < 0.05:
-            row[column] = value[:dice.randrange(len(value))]
-        elif column not in NEVER_NULL[name] and dice.random() < 0.08:
-            row[column] = None
-    return row
-
 
 @pytest.fixture(scope="module")
 def awkward_dir(sample_dir, tmp_path_factory) -> str:
-    """The sample tables with damage made up for the test: nulls, cut-off JSON, and a third of rows on one key."""
-    folder = tmp_path_factory.mktemp("awkward")
-    for name in NEVER_NULL:
-        table = pq.read_table(f"{sample_dir}/{name}.parquet")
-        rough = [_roughened(name, row) for row in table.to_pylist()]
-        pq.write_table(pa.Table.from_pylist(rough, table.schema), folder / f"{name}.parquet")
-    return str(folder)
+    return write_awkward_copy(sample_dir, tmp_path_factory.mktemp("awkward"), seed=1)
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,7 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), buyers AS (
     SELECT id, sum(kopeks) AS squad_kopeks
     FROM (SELECT id, unnest(connected_squads) AS uuid FROM subscriptions) JOIN squad_prices USING (uuid) GROUP BY id
 ), plans AS (
-    SELECT *, coalesce(squad_kopeks, 0) AS squads, 5000 * greatest(device_limit - 1, 0) AS devices,
+    SELECT *, coalesce(squad_kopeks, 0) AS squads, 5000::BIGINT * greatest(device_limit - 1, 0) AS devices,
         if(coalesce(traffic_limit_gb, 0) = 0, 20000,
             (SELECT coalesce(min(kopeks), 20000) FROM tiers
                 WHERE gb >= traffic_limit_gb - coalesce(purchased_traffic_gb, 0))

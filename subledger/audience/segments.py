@@ -10,6 +10,7 @@ from typing import NamedTuple, Unpack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.billing.autopay import failure_notices
 from subledger.functions.columns import labels, named, or_else
 from subledger.functions.subscriptions import is_live, is_running, with_daily_flags
 from subledger.plans.steps import RunOptions, Step
@@ -164,7 +165,7 @@ def offer_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOpt
 
 @dataclass(frozen=True)
 class ActivityAudiences(Audiences):
-    """Active users who are new, were just here, have gone quiet, or have a live subscription that they never used."""
+    """Active users who are new, were just here, have gone quiet, never connected, or just missed an autopay."""
 
     decisions_table = "activity_recipients"
 
@@ -180,7 +181,15 @@ class ActivityAudiences(Audiences):
             "inactive_7d": seen < settings.ago(days=7),
             **{name: F.col(name) for name in flags},
         }
-        return _members(shop.users.where("status = 'active'"), shop.subscriptions, Rules(flags, segments))
+        users = shop.users.where("status = 'active'")
+        autopay_failed = (
+            failure_notices(shop)
+            .where(F.col("sent_at") >= settings.ago(days=7))
+            .selectExpr("'autopay_failed' AS segment", "user_id")
+            .distinct()
+            .join(users.selectExpr("id AS user_id"), "user_id", "semi")
+        )
+        return _members(users, shop.subscriptions, Rules(flags, segments)).unionByName(autopay_failed)
 
 
 def activity_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

@@ -21,6 +21,7 @@ from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Append, Changes
 
 DEFAULT_LEAD_DAYS = 3
+FAILURE_QUIET_HOURS = 6
 REQUEST_KEY = ["subscription_id", "card_id", "charge_date"]
 
 
@@ -41,16 +42,28 @@ def _priced_renewals(shop: Shop, is_due: Column) -> DataFrame:
     return with_period_price(periodic.withColumn("period_days", shortest), shop.settings)
 
 
+def failure_notices(shop: Shop) -> DataFrame:
+    """The notices of unfunded renewals that earlier runs queued."""
+    return shop.table_or_empty("autopay_failure_notices", "subscription_id bigint, user_id bigint, sent_at timestamp")
+
+
+def _new_failure_notices(shop: Shop, charges: DataFrame) -> DataFrame:
+    just_told = failure_notices(shop).where(F.col("sent_at") > shop.settings.ago(hours=FAILURE_QUIET_HOURS))
+    untold = charges.where("outcome = 'unfunded'").join(just_told, "subscription_id", "anti")
+    return untold.select("subscription_id", "user_id", F.lit(shop.settings.as_of).alias("sent_at"))
+
+
 @dataclass(frozen=True)
 class Autopay(Step):
     """Renews each user's due subscriptions, those ending first before the others, for as long as the wallet lasts.
 
-    With ``reset_notices`` a renewed subscription's sent reminders are forgotten, so its next end gets new ones.
+    ``with_notices`` also queues a notice of each unfunded renewal, and forgets a renewed subscription's sent
+    reminders, so that its next end gets new ones.
     """
 
     max_lead_days: int = 3
     grace_hours: int = 2
-    reset_notices: bool = False
+    with_notices: bool = False
     decisions_table = "autopay_charges"
 
     def decide(self, shop: Shop) -> DataFrame:
@@ -85,9 +98,10 @@ class Autopay(Step):
         changes["subscriptions"] = updated_subscriptions(
             shop.subscriptions, renewed.selectExpr("subscription_id", "end_date", "'active' AS status"), shop.settings
         )
-        if self.reset_notices:
+        if self.with_notices:
             sent, renewed_ids = shop.table("sent_notifications"), renewed.select("subscription_id")
             changes["sent_notifications"] = lookup(sent, renewed_ids, "subscription_id", spread="id", how="anti")
+            changes["autopay_failure_notices"] = Append(_new_failure_notices(shop, decisions))
         return changes
 
 

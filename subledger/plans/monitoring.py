@@ -28,7 +28,7 @@ class Stage(NamedTuple):
 # The order matters: an expired offer must not discount a renewal, and autopay must come before expiry.
 STAGES = (
     Stage("offer_cleanup", OfferCleanup(), "action"),
-    Stage("autopay", Autopay(reset_notices=True), "outcome", "price_kopeks"),
+    Stage("autopay", Autopay(with_notices=True), "outcome", "price_kopeks"),
     Stage("card_topups", CardTopups(), "outcome", "topup_kopeks"),
     Stage("expiry", ExpirySweep(), "outcome"),
     Stage("reminders", ExpiryReminders(), "notification_type"),

@@ -66,9 +66,9 @@ def _carry(start: Column, entered: Column, left: Column, earlier: WindowSpec) ->
 def _condensed(events: DataFrame) -> DataFrame:
     """The events without the history that no longer matters, each with its account's full ``new_events`` count.
 
-    Some events set the status whatever it was. Of the events before the last such one, only the values that
-    they set still count, and the event takes those over. So a busy account costs each of its subscriptions
-    only its latest events.
+    A conclusive event sets the status whatever it was before. So an account's events up to its last conclusive
+    one are merged into that one, which keeps the latest value that any of them set. A busy account then costs
+    each of its subscriptions only the events since.
     """
     turn = F.struct("sent_at", "seq")
     conclusive = F.expr("new_status = 'DISABLED' OR new_status = 'ACTIVE' AND new_end > sent_at")

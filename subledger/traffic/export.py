@@ -1,4 +1,4 @@
-"""The per-user traffic report that support uses to find key sharing and resale."""
+"""The per-user traffic reports that support uses to find key sharing and resale."""
 
 from dataclasses import dataclass
 from typing import Unpack
@@ -11,9 +11,10 @@ from subledger.functions.ledger import spend_per_user
 from subledger.functions.numbers import GIB, total
 from subledger.functions.subscriptions import current_subscriptions, owned_by
 from subledger.functions.text import non_empty
-from subledger.functions.times import on_last_dates
+from subledger.functions.times import on_last_dates, whole_days
 from subledger.operators.joins import broadcast_if_small, flagged_keys
 from subledger.plans.steps import RunOptions, Step
+from subledger.settings import DEFAULTS, Settings
 from subledger.sources.feeds import bytes_per_account, usage_reports
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
@@ -107,3 +108,25 @@ def traffic_export(
     """Export every user's traffic per node as CSV, with their spend and an abuse risk level."""
     export = TrafficExport(days, total_gb_per_day, node_gb_per_day)
     return export.run(spark, data_dir, **options).select(REPORT_COLUMNS)
+
+
+def chart_user_traffic(shop: Shop, days: int) -> DataFrame:
+    """Per user and node with any traffic on the last ``days`` UTC dates: the total, and each day's, oldest first."""
+    recent = usage_reports(shop.table("traffic_samples")).where(on_last_dates("ts", days, shop.settings)).dropna()
+    cell = F.struct("node_uuid", whole_days(shop.settings.midnight(days - 1), "ts").alias("day"))
+    return (
+        bytes_per_account(recent, cell.alias("cell"))
+        .join(account_owners(shop.users, shop.subscriptions), "panel_uuid")
+        .groupBy("user_id", "cell.node_uuid")
+        .agg(*named(
+            total_bytes=F.sum("bytes"),
+            daily_bytes=F.array(*(total("bytes", F.col("cell.day") == day) for day in range(days))),
+        ))
+    )
+
+
+def user_traffic_series(
+    spark: SparkSession, data_dir: str, *, days: int = 7, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Chart each user's recent daily traffic on every node that they used."""
+    return chart_user_traffic(Shop.open(spark, data_dir, settings), days)

@@ -5,7 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from subledger.billing.autopay import Autopay, CardTopups, autopay_run
+from subledger.audience.segments import ActivityAudiences
+from subledger.billing.autopay import Autopay, CardTopups, autopay_run, failure_notices
 from subledger.billing.daily import daily_billing_run
 from subledger.lifecycle.notices import NewUsageWarnings, Winback
 from subledger.marketing.rewards import reward_grants
@@ -138,6 +139,17 @@ def test_a_usage_warning_is_repeated_only_after_a_day(spark, shop_dir, tmp_path)
     assert warned == [1, 0, 1]
 
 
+def test_a_failed_renewal_is_reported_every_six_hours_and_joins_a_segment(spark, shop_dir, tmp_path):
+    shop = Shop.open(
+        spark, shop_dir(app_users=[user(1)], subscriptions=[due(1, 1, 2, hours_left=9)], shop_catalog=[CHEAP])
+    )
+    for hours in (0, 5, 6):
+        later = replace(shop, settings=Settings(as_of=ahead(hours=hours)))
+        shop = Autopay(with_notices=True).commit(later, str(tmp_path / f"run{hours}"))
+    assert by_key(failure_notices(shop), "sent_at", "user_id") == {NOW: 1, ahead(hours=6): 1}
+    assert bag(ActivityAudiences().decide(shop))["autopay_failed", 1] == 1
+
+
 def test_the_hourly_sweep_renews_before_it_expires_and_resumes_after_a_failure(spark, shop_dir, out, monkeypatch):
     data_dir = shop_dir(
         app_users=[

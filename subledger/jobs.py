@@ -8,20 +8,24 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-import subledger
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "audience", "billing", "legacy", "lifecycle", "maintenance", "marketing", "models", "panel", "payments", "plans",
+    "pricing", "referrals", "sales", "streaming", "support", "traffic",
+)
+
 
 @cache
 def all_jobs() -> dict[str, Job]:
     """Every job by its name, grouped by module."""
     jobs = {}
-    for found in pkgutil.walk_packages(subledger.__path__, "subledger."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_folder and function.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = function
+    for package in (import_module(f"subledger.{name}") for name in JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+                if takes_folder and function.__module__ == found.name and not name.startswith("_"):
+                    jobs[name] = function
     return jobs
 
 

@@ -1,7 +1,9 @@
 """Joins and groupings that check sizes before they broadcast, and spread hot keys when they shuffle."""
 
+import math
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from subledger.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
-TINY_BYTES = 2**20
-MAX_HOT_KEYS = 100
-# More salts than partitions, because salts are hashed to partitions unevenly.
-SALTS_PER_PARTITION = 4
-LEAST_SALTS = 256
+# Salts for each partition's worth of a hot key's rows: more than one, because salts are hashed unevenly.
+SALTS_PER_PARTITION = 16
+# With this many counters for each partition, the sketch errs by less than a fifth of a partition's rows.
+COUNTERS_PER_PARTITION = 20
+# The largest arguments that approx_top_k accepts. They are enough for 50,000 shuffle partitions.
+SKETCH_MOST_KEYS, SKETCH_MOST_COUNTERS = 100_000, 1_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,13 +30,8 @@ def _auto_broadcast_bytes(rows: DataFrame) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the table is so small that spreading it over several tasks would only cost time."""
-    return estimated_bytes(rows) <= min(TINY_BYTES, _auto_broadcast_bytes(rows))
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a catalogue table for broadcast if it is small; a larger one is shuffled like any other."""
+    """Mark a table for broadcast if it is small; a larger one is shuffled like any other."""
     return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
 
 
@@ -42,19 +40,36 @@ def measured(table: DataFrame) -> DataFrame:
     return table if estimated_bytes(table) <= _auto_broadcast_bytes(table) else materialize(table)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The ``xxhash64`` of each key that fills half a shuffle partition or more, with the partitions it would fill.
 
-
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition, from one pass with a fixed-size sketch."""
+    There cannot be more such keys than twice the partitions, and the sketch that finds them is sized to match.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(2 * partitions, SKETCH_MOST_KEYS)
+    counters = min(COUNTERS_PER_PARTITION * partitions, SKETCH_MOST_COUNTERS)
     frequent, count = (
         rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"), F.count("*"))
+        .agg(F.expr(f"approx_top_k(key_hash, {most}, {counters})"), F.count("*"))
         .first()
     )
-    half_partition = count / _shuffle_partitions(rows) / 2
-    return [key_hash for key_hash, uses in frequent if uses >= half_partition]
+    return {key_hash: filled for key_hash, uses in frequent if (filled := uses * partitions / count) >= 0.5}
+
+
+def _is_among(key_hashes: Iterable[int]) -> Column:
+    return F.expr(f"_key_hash IN ({', '.join(f'{key_hash}L' for key_hash in key_hashes)})")
+
+
+def _salt_count(hot: dict[int, float]) -> Column:
+    by_salts = defaultdict(list)
+    for key_hash, filled in hot.items():
+        by_salts[2 ** math.ceil(math.log2(SALTS_PER_PARTITION * filled))].append(key_hash)
+    return F.coalesce(*(F.when(_is_among(key_hashes), salts) for salts, key_hashes in by_salts.items()), F.lit(1))
+
+
+def _splits_skewed_joins(rows: DataFrame) -> bool:
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in settings)
 
 
 def lookup(
@@ -62,11 +77,13 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``table`` that has only a few rows for each key.
 
-    A table under the session's broadcast threshold needs no shuffle, and of a large one that meets only a few
-    rows, just their keys are kept at the scan. Otherwise the rows of hot keys are salted by a hash of
-    ``spread``, a column that varies within a key, and the table's rows for those keys are repeated once per
-    salt. Adaptive execution cannot do this alone: it splits a skewed join only if both sides come straight
-    from a shuffle, and ``table`` is usually an aggregate.
+    A table under the session's broadcast threshold needs no shuffle. Otherwise adaptive execution splits the
+    partitions of hot keys by their measured size. Left alone it often may not: both sides have to come straight
+    from a shuffle, while ``table`` is usually an aggregate, and no later step may rely on the partitioning.
+    Joining on a hash of the keys as well, which nothing else is partitioned by, guarantees both.
+
+    In a session that does not split skewed joins, a sketch finds the hot keys, their rows are salted by a hash of
+    ``spread``, a column that varies within a key, and the table's rows for them are repeated once per salt.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; the result is always that of the plain join.
     """
@@ -75,18 +92,16 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if estimated_bytes(table) <= _auto_broadcast_bytes(table):
         return rows.join(table, keys, how)
-    if is_tiny(rows):
-        return rows.join(table.join(F.broadcast(rows.select(keys)), keys, "semi"), keys, how)
-    hot = _hot_hashes(rows, keys)
-    if not hot:
-        return rows.join(table, keys, how)
 
-    salts = max(SALTS_PER_PARTITION * _shuffle_partitions(rows), LEAST_SALTS)
-    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
-    one_salt = F.when(is_hot, F.pmod(F.hash(spread), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", one_salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+    if _splits_skewed_joins(rows):
+        return rows.join(table, [*keys, "_key_hash"], how).drop("_key_hash")
+
+    salts = _salt_count(hot_keys(rows, keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_key_hash", "_salt"], how).drop("_key_hash", "_salt")
 
 
 def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -95,10 +110,11 @@ def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFram
     The rows of hot keys are not brought together like that. They take the usual way, shuffled by each
     aggregation's full grouping and reduced before the next.
     """
-    if is_tiny(rows) or not (hot := _hot_hashes(rows, [key])):
+    if not (hot := hot_keys(rows, [key])):
         return aggregate(rows.repartition(key))
-    is_hot = F.xxhash64(key).isin(hot)
-    return aggregate(rows.where(~is_hot).repartition(key)).unionByName(aggregate(rows.where(is_hot)))
+    hashed, is_hot = rows.withColumn("_key_hash", F.xxhash64(key)), _is_among(hot)
+    usual, crowded = (hashed.where(side).drop("_key_hash") for side in (~is_hot, is_hot))
+    return aggregate(usual.repartition(key)).unionByName(aggregate(crowded))
 
 
 def flagged_keys(rows: DataFrame, flag: str, *keys: str | Column) -> DataFrame:

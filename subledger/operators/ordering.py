@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from subledger.operators.joins import is_tiny
 from subledger.storage.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -68,8 +67,6 @@ def _earlier_slices() -> WindowSpec:
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each key's rows (all rows, without keys) from 1 in the bigint column ``name``."""
-    if is_tiny(rows):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     sliced = _sorted_slices(rows, keys, order)
     runs = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("length"), F.min("_position").alias("start"))
     rows_before = F.coalesce(F.sum("length").over(_earlier_slices()), F.lit(0))

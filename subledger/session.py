@@ -8,6 +8,8 @@ STARTUP_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run of several steps generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond 2,000 partitions Spark records only average block sizes, which would hide hot keys from skew splitting.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
 # Used only where neither the caller nor the cluster has set a value.

@@ -1,32 +1,27 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from subledger.storage import files
 
 _scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("scratch_scope")
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="subledger-")
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else the session's warehouse, if all executors reach that."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = files.absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_folder()
+    return warehouse
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -54,12 +49,28 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def _written(rows: DataFrame, folder: str, **options: str | None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a written copy.
 
     Unlike a checkpoint, the Parquet copy can be read column by column and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_scratch_folder(rows.sparkSession), partitionBy=partition_by, compression=compression)
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, and how many of the rows meet a SQL condition, counted while they are written."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
+    return written, seen.get["rows"]
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and remove the scratch tables that it needed on the way."""
+    folder = new_scratch_folder(spark)
+    with scratch_scope():
+        return _written(compute(), folder)

@@ -10,7 +10,8 @@ from subledger.billing.wallet import pay_in_turn
 from subledger.functions.times import HOUR
 from subledger.operators import folds, matching
 from subledger.operators.chains import ancestor_paths
-from subledger.operators.joins import broadcast_if_small, lookup, per_key
+from subledger.operators.components import connected_components
+from subledger.operators.joins import broadcast_if_small, hot_keys, lookup, per_key
 from subledger.operators.matching import first_come_matching, least_in_reach
 from subledger.operators.merging import upsert
 from subledger.operators.ordering import first_per_key, nulls_last, numbered, top_per_key
@@ -41,6 +42,37 @@ def test_lookup_spreads_a_hot_key_over_the_partitions(as_if_large):
     assert len(sizes) == 3 and max(sizes.values()) < 2000
 
 
+def test_adaptive_execution_splits_a_lookup_between_two_aggregations(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    facts = session.range(40_000, numPartitions=8).selectExpr("id", "IF(id % 10 = 0, id, 7) AS key")
+    totals = lookup(facts, facts.groupBy("key").count(), "key", spread="id").groupBy("key").agg(F.max_by("count", "id"))
+    assert dict(totals.collect())[7] == 36_000
+    assert "skew=true" in plan_of(totals)
+
+
+def test_hundreds_of_hot_keys_are_found_among_thousands_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8000")
+    facts = session.range(1_000_000).selectExpr("IF(id < 300000, id % 300, id) AS key")
+    hot = hot_keys(facts, ["key"])
+    assert hot.keys() == {row[0] for row in session.range(300).select(F.xxhash64("id")).collect()}
+    assert all(7.5 < filled < 8.5 for filled in hot.values())
+
+
+def test_components_of_a_shuffled_chain_a_star_and_odd_edges(spark):
+    chain = random.Random(6).sample(range(300), 300)
+    star = [(leaf, 1500) for leaf in range(1000, 1400)]
+    odd = [(2000, 2000), (2001, None), (2003, 2002), (2002, 2003), (2003, 2002)]
+    edges = spark.createDataFrame([*zip(chain, chain[1:]), *star, *odd], "a bigint, b bigint")
+    assert by_key(connected_components(edges), "node", "root") == {
+        **dict.fromkeys(range(1, 300), 0), **dict.fromkeys([*range(1001, 1400), 1500], 1000), 2003: 2002,
+    }
+    assert connected_components(edges.limit(0)).isEmpty()
+
+
 def test_only_small_tables_are_marked_for_broadcast(as_if_large):
     facts = as_if_large.range(100)
     assert "Broadcast" in plan_of(facts.join(broadcast_if_small(as_if_large.range(10)), "id"))

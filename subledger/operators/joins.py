@@ -104,6 +104,13 @@ def lookup(
     return salted.join(repeated, [*keys, "_key_hash", "_salt"], how).drop("_key_hash", "_salt")
 
 
+def among(table: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``rows``. If those are few, the table is filtered at the scan."""
+    keys = [on] if isinstance(on, str) else list(on)
+    wanted = broadcast_if_small(rows.select(keys).distinct())
+    return lookup(table, wanted, keys, spread=F.struct(*table.columns), how="semi").select(table.columns)
+
+
 def per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a chain of aggregations that all group by ``key`` and more, with one shuffle instead of one each.
 

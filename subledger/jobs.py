@@ -4,7 +4,8 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,5 @@ def summary(job: Job) -> str:
 
 def equivalent_sql(job: Job) -> str | None:
     """A DuckDB query that gives what the job returns with its default arguments, if SQL can state that."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name("sql") / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -116,11 +116,11 @@ def figure(table: DataFrame, aggregate: str) -> Any:
     return table.selectExpr(aggregate).first()[0]
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], Counter]:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> tuple[list[str], Counter]:
     """The column names and rows of a DuckDB query over a folder of tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)
         return result.columns, Counter(map(_plain, result.fetchall()))

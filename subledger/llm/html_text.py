@@ -57,6 +57,8 @@ MARKUP = re.compile(
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+("[^"]*+|'[^']*+|\S++)""", re.IGNORECASE)
 # The words of a name like "mainNav" or "side-bar". A name like "has-sidebar" describes a layout and is skipped.
 NAME_WORDS = re.compile(r"\b(?:has|with|no)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# Python refuses to read numbers of thousands of digits. Eight are enough to be beyond Unicode.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDDEN = re.compile(
     r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|.*?display\s*:\s*none""", re.DOTALL | re.IGNORECASE
 )
@@ -85,6 +87,10 @@ class _Element:
 _Run = tuple[int, _Element, str]
 
 
+def _decoded(text: str) -> str:
+    return unescape(OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, parent.block, parent.in_link or tag == "a", parent.article)
     element.is_furniture = parent.is_furniture or tag in FURNITURE or bool(attributes and HIDDEN.match(attributes))
@@ -111,7 +117,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
 
     for markup in MARKUP.finditer(html):
         if position < markup.start():
-            runs.append((block_number, top, unescape(html[position : markup.start()])))
+            runs.append((block_number, top, _decoded(html[position : markup.start()])))
         position = markup.end()
         _, is_end, tag, attributes = markup.groups()
         if not tag or (tag := tag.lower()) in ("html", "head", "body"):
@@ -131,7 +137,7 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
             elements.append(_new_element(tag, attributes, top))
             if tag not in VOID and not (tag in FURNITURE and attributes.endswith("/")):
                 same.append(top := elements[-1])
-    runs.append((block_number, top, unescape(html[position:])))
+    runs.append((block_number, top, _decoded(html[position:])))
     return elements, runs
 
 

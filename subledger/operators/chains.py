@@ -1,11 +1,11 @@
-"""Following parent links in a table where every node has at most one parent."""
+"""Following links in a table where every node has at most one, by doubling the stride in each pass."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.operators.joins import lookup
+from subledger.operators.joins import among, lookup
 from subledger.operators.merging import stack
-from subledger.storage.scratch import materialize
+from subledger.storage.scratch import materialize, materialize_counting
 
 
 def ancestor_paths(links: DataFrame, max_steps: int) -> DataFrame:
@@ -15,25 +15,65 @@ def ancestor_paths(links: DataFrame, max_steps: int) -> DataFrame:
     A link to a missing node is no step. ``reaches_root`` says that the walk ended at a node without a parent.
 
     Each pass appends the path of a path's last node, doubling its length, so 50 steps take 6 joins. Finished
-    paths drop out, and most do so early. Whole subtrees share their last node, hence the salted joins.
+    paths drop out, and most do so early. Only the paths that another one ends in are shuffled.
     """
     nodes = links.selectExpr("id AS parent_id", "true AS found")
-    walking = materialize(
-        lookup(links, nodes, "parent_id", spread="id").selectExpr(
-            "id", "IF(found, array(parent_id), array()) AS path", "found IS NULL AS reaches_root"
-        )
+    first_steps = lookup(links, nodes, "parent_id", spread="id").selectExpr(
+        "id", "IF(found, array(parent_id), array()) AS path", "found IS NULL AS reaches_root"
     )
+    walking, still_open = materialize_counting(first_steps, "NOT reaches_root")
     finished = []
-    for _ in range(max_steps.bit_length()):
-        unfinished = walking.where("NOT reaches_root").selectExpr("id", "path", "element_at(path, -1) AS tip")
-        if unfinished.isEmpty():
-            break
+    while still_open and len(finished) < max_steps.bit_length():
+        unfinished = walking.where("NOT reaches_root").selectExpr("id", "path", "try_element_at(path, -1) AS tip")
         onward = stack([*finished, walking]).selectExpr("id AS tip", "path AS rest", "reaches_root")
         finished.append(walking.where("reaches_root"))
-        extended = lookup(unfinished, onward, "tip", spread="id", how="inner")
-        walking = materialize(extended.selectExpr("id", "concat(path, rest) AS path", "reaches_root"))
+        extended = lookup(unfinished, among(onward, unfinished, "tip"), "tip", spread="id", how="inner")
+        walking, still_open = materialize_counting(
+            extended.selectExpr("id", "concat(path, rest) AS path", "reaches_root"), "NOT reaches_root"
+        )
     return stack([*finished, walking]).select(
         "id",
         F.slice("path", 1, max_steps).alias("path"),
         (F.col("reaches_root") & (F.size("path") <= max_steps)).alias("reaches_root"),
     )
+
+
+def chain_ends(links: DataFrame) -> DataFrame:
+    """Turn ``(id, parent_id)`` into ``(id, end_id)``: the node without a parent where the walk ends, however long.
+
+    A walk that runs into a loop or to a missing node has no row. As long as any walk is still to end, one ends in
+    every pass, so the first pass in which none does leaves only loops.
+    """
+    walking = links.selectExpr("id", "coalesce(parent_id, id) AS end_id", "parent_id IS NULL AS ended")
+    ended = []
+    while True:
+        walking, newly_ended = materialize_counting(walking, "ended")
+        onward = stack([*ended, walking]).selectExpr("id AS tip", "end_id", "ended")
+        ended.append(walking.where("ended"))
+        if not newly_ended:
+            return stack(ended).drop("ended")
+        unfinished = walking.where("NOT ended").selectExpr("id", "end_id AS tip")
+        walking = lookup(unfinished, onward, "tip", spread="id", how="inner").drop("tip")
+
+
+def chain_members(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``id`` of every node on the walks from ``starts`` along ``(id, next_id)``. They must not loop or meet."""
+    reached, jumps = [materialize(starts)], materialize(links.where("next_id IS NOT NULL"))
+    while True:
+        further, found = materialize_counting(stack(reached).join(jumps, "id").selectExpr("next_id AS id"))
+        if not found:
+            return stack(reached)
+        reached.append(further)
+        halfway = jumps.selectExpr("id", "next_id AS via")
+        onward = jumps.selectExpr("id AS via", "next_id")
+        jumps = materialize(lookup(halfway, onward, "via", spread="id", how="inner").drop("via"))
+
+
+def reachable_pairs(edges: DataFrame) -> DataFrame:
+    """Every ``(source, target)`` that a path along the edges ``(source, target)`` connects. Nodes may branch."""
+    pairs, count = materialize_counting(edges.distinct())
+    while True:
+        longer = pairs.toDF("source", "via").join(pairs.toDF("via", "target"), "via").drop("via")
+        pairs, count, before = *materialize_counting(pairs.unionByName(longer).distinct()), count
+        if count == before:
+            return pairs

@@ -1,45 +1,55 @@
 """Matching the rows of two sides without ever listing all the pairs that could match."""
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.numbers import floor_div
+from subledger.operators.components import connected_components
 from subledger.operators.joins import lookup
 from subledger.operators.merging import stack
-from subledger.operators.ordering import first_per_key, running_min
-from subledger.storage.scratch import materialize
+from subledger.operators.ordering import first_per_key, running_min, top_per_key
+from subledger.storage.scratch import materialize, materialize_counting
 
-# The most requests that one task may serve one by one.
-SERVED_IN_ORDER = 2000
+# How many requests of each tangle of conflicts are served one by one in a pass.
+SERVED_IN_ORDER = 1000
 
 
 def first_come_matching(requests: DataFrame, left: str, right: str, turn: str) -> DataFrame:
     """The requests that succeed if each, in the order of the unique ``turn``, pairs up two still unpaired ends.
 
-    A request that is the earliest at both its ends is sure to succeed. Every pass grants all those at once
-    and drops the requests that they rule out. What remains are chains of conflicts, which would take a pass
-    per link; once they are few enough, they are served in order instead.
+    Two steps alternate until nothing waits, each dropping the requests that its grants rule out. The first grants
+    every request that is the earliest at both its ends, which clears a popular end at once. But a chain of
+    conflicts would lose only a link each time, so the second serves the start of every connected tangle in order.
     """
     waiting = materialize(requests.groupBy(left, right).agg(F.min(turn).alias(turn)))
     granted = []
-    while True:
-        first_at_right = waiting.groupBy(right).agg(F.min(turn).alias(turn))
-        sure = materialize(first_per_key(waiting, [left], [turn]).join(first_at_right, [right, turn], "semi"))
-        granted.append(sure)
+    for grant in cycle([_earliest_at_both_ends, _served_by_tangle]):
+        granted.append(materialize(grant(waiting, left, right, turn)))
         for end in (left, right):
-            waiting = lookup(waiting, sure.select(end), end, spread=turn, how="anti")
-        waiting = materialize(waiting)
-        if waiting.count() <= SERVED_IN_ORDER:
-            return stack([*granted, _serve_in_order(waiting, left, right, turn)])
+            waiting = lookup(waiting, granted[-1].select(end), end, spread=turn, how="anti")
+        waiting, count = materialize_counting(waiting)
+        if not count:
+            return stack(granted)
+
+
+def _earliest_at_both_ends(requests: DataFrame, left: str, right: str, turn: str) -> DataFrame:
+    first_at_right = requests.groupBy(right).agg(F.min(turn).alias(turn))
+    return first_per_key(requests, [left], [turn]).join(first_at_right, [right, turn], "semi")
 
 
-def _serve_in_order(requests: DataFrame, left: str, right: str, turn: str) -> DataFrame:
+def _served_by_tangle(requests: DataFrame, left: str, right: str, turn: str) -> DataFrame:
     def serve(granted: Column, request: Column) -> Column:
         taken = F.array_contains(granted[left], request[left]) | F.array_contains(granted[right], request[right])
         return F.when(taken, granted).otherwise(F.concat(granted, F.array(request)))
 
-    queue = requests.agg(F.sort_array(F.collect_list(F.struct(turn, left, right))).alias("queue"))
-    return queue.select(F.inline(F.aggregate("queue", F.slice("queue", 1, 0), serve)))
+    # Should two ends share a hash, their tangles are served as one, with the same result.
+    edges = requests.withColumns({"node": F.xxhash64(F.lit(0), left), "other": F.xxhash64(F.lit(1), right)})
+    rooted = lookup(edges, connected_components(edges.select("node", "other")), "node", spread=turn)
+    starts = top_per_key(rooted.withColumn("root", F.coalesce("root", "node")), ["root"], [turn], SERVED_IN_ORDER)
+    queues = starts.groupBy("root").agg(F.sort_array(F.collect_list(F.struct(turn, left, right))).alias("queue"))
+    return queues.select(F.inline(F.aggregate("queue", F.slice("queue", 1, 0), serve)))
 
 
 def least_in_reach(probes: DataFrame, points: DataFrame, reach: int) -> DataFrame:

@@ -22,18 +22,29 @@ def as_steps(entries: DataFrame, start: Column, tie_break: Order) -> DataFrame:
     )
 
 
-def join_ranges(rows: DataFrame, at: Column, ranges: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each row to the ``ranges`` whose integers ``range_start`` to ``range_end``, inclusive, hold ``at``.
+class RangeIndex:
+    """Ranges of the integers from ``range_start`` to ``range_end``, inclusive, listed under the buckets they touch.
 
-    The ranges are listed under the buckets that they touch, which turns a comparison of every row with
-    every range into a hash join.
+    That turns a comparison of every row with every range into a hash join. All ranges lie from ``low`` to ``high``.
     """
-    ranges = ranges.where("range_start <= range_end")
-    low, high = ranges.agg(or_else(F.min("range_start"), 0), or_else(F.max("range_start"), 0)).first()
 
-    def bucket(value: Column | str) -> Column:
-        return floor_div(clamp(value, low, high) - low, (high - low) // BUCKETS + 1)
+    def __init__(self, ranges: DataFrame) -> None:
+        ranges = ranges.where("range_start <= range_end")
+        bounds = (F.min("range_start"), F.max("range_start"), F.max("range_end"))
+        self.low, self._last_start, self.high = ranges.agg(*(or_else(bound, 0) for bound in bounds)).first()
+        buckets = F.sequence(self._bucket("range_start"), self._bucket("range_end"))
+        self._listed = broadcast_if_small(ranges.withColumn("_bucket", F.explode(buckets)))
+
+    def _bucket(self, value: Column | str) -> Column:
+        width = (self._last_start - self.low) // BUCKETS + 1
+        return floor_div(clamp(value, self.low, self._last_start) - self.low, width)
+
+    def join(self, rows: DataFrame, at: Column, how: str = "inner") -> DataFrame:
+        """Join each row to the ranges that hold ``at``."""
+        inside = (self._bucket(at) == F.col("_bucket")) & at.between(F.col("range_start"), F.col("range_end"))
+        return rows.join(self._listed, inside, how).drop("_bucket", "range_start", "range_end")
 
-    listed = ranges.withColumn("_bucket", F.explode(F.sequence(bucket("range_start"), bucket("range_end"))))
-    inside = (bucket(at) == F.col("_bucket")) & at.between(F.col("range_start"), F.col("range_end"))
-    return rows.join(broadcast_if_small(listed), inside, how).drop("_bucket", "range_start", "range_end")
+
+def join_ranges(rows: DataFrame, at: Column, ranges: DataFrame, how: str = "inner") -> DataFrame:
+    """Join through a ``RangeIndex`` that is needed only once."""
+    return RangeIndex(ranges).join(rows, at, how)

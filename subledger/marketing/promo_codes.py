@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named, or_else
+from subledger.functions.ledger import wallet_totals
 from subledger.functions.times import DAY, micros
-from subledger.operators.joins import broadcast_if_small, lookup
+from subledger.operators.joins import broadcast_if_small, lookup, measured
 from subledger.operators.merging import added_up
 from subledger.operators.ordering import numbered, top_per_key
 from subledger.operators.series import trailing_sum
-from subledger.payments.books import wallet_totals
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
@@ -149,7 +149,7 @@ def _explain(screened: DataFrame, accepted: DataFrame, daily_limit: int) -> Data
     )
     return (
         lookup(screened, by_user, "user_id", spread="turn")
-        .join(F.broadcast(closed), "promocode_id", "left")
+        .join(broadcast_if_small(measured(closed)), "promocode_id", "left")
         .withColumns({"outcome": outcome, "was_accepted": is_true(F.array_contains("uses.turn", turn))})
     )
 
@@ -188,10 +188,14 @@ def promo_code_redemption(
     return PromoRedemption(daily_limit).run(spark, data_dir, **options).drop("attempted_at")
 
 
-def find_guessers(outcomes: DataFrame, least_failures: int, window_seconds: int) -> DataFrame:
-    """The users who had ``least_failures`` attempts refused within ``window_seconds``, with their worst run."""
+def find_guessers(attempts: DataFrame, codes: DataFrame, least_failures: int, window_seconds: int) -> DataFrame:
+    """The users who tried ``least_failures`` codes that do not exist within ``window_seconds``, with their worst run.
+
+    A real code that is refused, because it is used or has expired, was not guessed.
+    """
     failures = (
-        outcomes.where("outcome != 'accepted' AND user_id IS NOT NULL")
+        attempts.dropna(subset=["user_id", "attempted_at"])
+        .join(broadcast_if_small(codes.select("promocode_id")), "promocode_id", "anti")
         .groupBy("user_id", F.timestamp_seconds(F.unix_seconds("attempted_at")).alias("failed_at"))
         .count()
     )
@@ -208,8 +212,8 @@ def find_guessers(outcomes: DataFrame, least_failures: int, window_seconds: int)
 
 
 def promo_guessing_flags(
-    spark: SparkSession, data_dir: str, *, least_failures: int = 5, window_seconds: int = 300, daily_limit: int = 5
+    spark: SparkSession, data_dir: str, *, least_failures: int = 5, window_seconds: int = 300
 ) -> DataFrame:
     """Flag users who seem to be guessing promo codes."""
-    outcomes = PromoRedemption(daily_limit).decide(Shop.open(spark, data_dir))
-    return find_guessers(outcomes, least_failures, window_seconds)
+    shop = Shop.open(spark, data_dir)
+    return find_guessers(shop.table("promo_attempts"), shop.catalog("promocode"), least_failures, window_seconds)

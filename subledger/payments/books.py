@@ -3,32 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.functions.ledger import adjusted_wallets
 from subledger.operators.ordering import Order
 from subledger.sources.shop import Shop
-from subledger.storage.snapshots import Changes
+from subledger.storage.snapshots import Append, Changes
 
 
-def wallet_totals(movements: DataFrame) -> DataFrame:
-    """``user_id`` and the signed sum of their ``amount_kopeks``."""
-    return movements.groupBy("user_id").agg(F.sum("amount_kopeks").alias("amount_kopeks"))
-
-
-def adjusted_wallets(users: DataFrame, movements: DataFrame) -> DataFrame:
-    """The users with the movements added to their balances. A null balance that moves starts from 0."""
-    moved = wallet_totals(movements).selectExpr("user_id AS id", "amount_kopeks AS _moved")
-    balance = F.expr("coalesce(coalesce(balance_kopeks, 0) + _moved, balance_kopeks)")
-    return users.join(moved, "id", "left").withColumn("balance_kopeks", balance).drop("_moved")
-
-
-def book(shop: Shop, movements: DataFrame, order: Order) -> Changes:
-    """The changes that add a completed ledger row for each movement and adjust the wallets to match.
+def ledger_rows(shop: Shop, movements: DataFrame, order: Order) -> Append:
+    """The change that adds a completed ledger row for each movement.
 
     Movements have ``user_id``, ``entry_type``, a signed ``amount_kopeks`` and any other ledger columns.
     ``order`` tells them apart and decides their ids.
     """
     now = F.lit(shop.settings.as_of)
     entries = movements.withColumns({"is_completed": F.lit(True), "created_at": now, "completed_at": now})
-    return {
-        "ledger_entries": shop.inserted("ledger_entries", entries, order),
-        "app_users": adjusted_wallets(shop.users, movements),
-    }
+    return shop.inserted("ledger_entries", entries, order)
+
+
+def book(shop: Shop, movements: DataFrame, order: Order) -> Changes:
+    """The changes that add the ``ledger_rows`` and adjust the wallets to match."""
+    return {"ledger_entries": ledger_rows(shop, movements, order), "app_users": adjusted_wallets(shop.users, movements)}

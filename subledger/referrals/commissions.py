@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named
-from subledger.functions.ledger import is_deposit
+from subledger.functions.ledger import is_deposit, wallet_totals
 from subledger.functions.numbers import at_least, percent_of
 from subledger.marketing.attribution import first_campaigns
 from subledger.operators.joins import lookup
 from subledger.operators.merging import update
-from subledger.operators.ordering import first_per_key, nulls_last
-from subledger.payments.books import book, wallet_totals
+from subledger.operators.ordering import first_per_key, nulls_last, top_per_key
+from subledger.payments.books import book
 from subledger.plans.steps import RunOptions, Step
 from subledger.settings import Settings
 from subledger.sources.shop import Shop
@@ -39,9 +39,10 @@ class Commissions(Step):
 
     Each gateway top-up pays the inviter a percent. A user's first one that reaches the minimum also pays
     both a fixed bonus. Part of this has been paid already, so the result goes to tables of its own and no
-    wallet changes.
+    wallet changes. With ``max_commissions``, an inviter earns on only that many of a user's other top-ups.
     """
 
+    max_commissions: int | None = None
     decisions_table = "commissions"
 
     def decide(self, shop: Shop) -> DataFrame:
@@ -60,7 +61,7 @@ class Commissions(Step):
         )
         is_first = F.col("ledger_id") == F.col("first_id")
         fixed_part = F.when(is_first, settings.inviter_bonus_kopeks).otherwise(0)
-        return (
+        owed = (
             lookup(topups, terms, "user_id", spread="ledger_id", how="inner")
             .select(
                 "ledger_id", "user_id", "referrer_id",
@@ -73,6 +74,11 @@ class Commissions(Step):
             )
             .where("referrer_kopeks > 0")
         )
+        if self.max_commissions is None:
+            return owed
+        others, oldest_first = owed.where(F.col("reason") == LATER_TOPUP), [nulls_last("created_at"), "ledger_id"]
+        earliest = top_per_key(others, ["user_id"], oldest_first, self.max_commissions).drop("place")
+        return owed.where(F.col("reason") == FIRST_TOPUP).unionByName(earliest)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         credits = decisions.selectExpr(
@@ -90,9 +96,11 @@ class Commissions(Step):
         }
 
 
-def referral_commissions(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+def referral_commissions(
+    spark: SparkSession, data_dir: str, *, max_commissions: int | None = None, **options: Unpack[RunOptions]
+) -> DataFrame:
     """Compute the commission and first-top-up bonuses owed on every top-up by an invited user."""
-    return Commissions().run(spark, data_dir, **options).drop("created_at")
+    return Commissions(max_commissions).run(spark, data_dir, **options).drop("created_at")
 
 
 @dataclass(frozen=True)

@@ -37,6 +37,10 @@ TABLES = {
     "text_lines": "line_no bigint, file_kind string, file_name string, line_text string",
     "legacy_rows": "source_pk string, source_table string, row_data string",
     "backup_rows": "row_id bigint, table_name string, user_id bigint, subscription_id bigint, row_json string",
+    "promo_code_terms": """
+        id bigint, code string, code_type string, bonus_days int, tariff_id bigint, promo_group_id bigint,
+        discount_percent int, discount_hours int""",
+    "promo_activations": "id bigint, user_id bigint, code_id bigint, activated_at timestamp",
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string",
     "shop_catalog": """
         id bigint, kind string, title string, is_active boolean, partner_user_id bigint,

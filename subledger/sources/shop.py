@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subledger.functions.json_text import number_map, unpack_json
-from subledger.operators.merging import conform, with_new_ids
+from subledger.functions.ledger import adjusted_wallets
+from subledger.operators.merging import conform, stack, with_new_ids
 from subledger.operators.ordering import Order
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.schemas import CATALOG_NUMBER_MAPS, RECORD_TABLES, TABLES, table_schema
 from subledger.storage import files
-from subledger.storage.snapshots import Append, Snapshot, StoredTable
+from subledger.storage.snapshots import PENDING, Append, Changes, Snapshot, StoredTable
+from subledger.storage.spreadsheets import ISO_TIMESTAMPS
+
+# Amounts by ``user_id`` that count towards the balances, but are not in the files of ``app_users`` yet.
+WALLET_CHANGES = f"app_users{PENDING}"
 
 
 def typed_records(backup_rows: DataFrame, name: str) -> DataFrame:
@@ -23,6 +28,12 @@ def typed_records(backup_rows: DataFrame, name: str) -> DataFrame:
     return unpack_json(owned, "row_json", RECORD_TABLES[name])
 
 
+def _as_records(table: DataFrame, name: str) -> DataFrame:
+    row_json = F.to_json(F.struct(*RECORD_TABLES[name]), ISO_TIMESTAMPS)
+    records = table.select("id", F.lit(name), "user_id", "subscription_id", row_json)
+    return records.toDF(*table_schema("backup_rows").names)
+
+
 @dataclass(frozen=True)
 class Shop:
     """The tables of a snapshot as DataFrames, together with the settings under which jobs read them."""
@@ -62,13 +73,33 @@ class Shop:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def stored(self, name: str) -> DataFrame:
+        """A table's own files, without any changes that are pending."""
+        return self.snapshot.tables[name].read(self.spark, table_schema(name) if name in TABLES else None)
+
     def _read(self, name: str) -> DataFrame:
+        if name == "app_users" and self.has(WALLET_CHANGES):
+            return adjusted_wallets(self.stored(name), self.stored(WALLET_CHANGES))
         if self.has(name):
-            return self.snapshot.tables[name].read(self.spark, table_schema(name) if name in TABLES else None)
+            return self.stored(name)
         if name not in RECORD_TABLES:
             raise KeyError(f"{self.snapshot.folder} has no table {name}")
         return typed_records(self.table("backup_rows"), name)
 
+    def records(self) -> DataFrame:
+        """The current rows of all the smaller tables, changed by a job or not, in the form of ``backup_rows``."""
+        changed = [name for name in RECORD_TABLES if self.has(name)]
+        return stack([
+            self.table("backup_rows").where(~F.col("table_name").isin(changed)),
+            *(_as_records(self.table(name), name) for name in changed),
+        ])
+
+    def replaced_records(self, records: DataFrame) -> Changes:
+        """The changes after which ``records`` are the rows of all the smaller tables."""
+        backup_rows = conform(records, table_schema("backup_rows"))
+        changed = {name: typed_records(backup_rows, name) for name in RECORD_TABLES if self.has(name)}
+        return {"backup_rows": backup_rows, **changed}
+
     def table_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table that a job keeps from run to run, and which is empty before its first."""
         if self.has(name):

@@ -6,7 +6,7 @@ are not copied: the manifest points to where they already are. Nothing is ever o
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
@@ -20,13 +20,16 @@ from subledger.storage import files
 
 MANIFEST = "_manifest.json"
 MAX_APPENDED_PARTS = 64
+# A table named <name>_pending holds changes that are read together with <name>, until that is next rewritten.
+PENDING = "_pending"
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table without rewriting it."""
+    """Rows to add to a table without rewriting it. ``revise`` corrects the rows that were added before."""
 
     rows: DataFrame
+    revise: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass(frozen=True)
@@ -88,9 +91,10 @@ class SnapshotWriter:
 
     def write(self, name: str, change: DataFrame | Append | Export) -> None:
         if isinstance(change, Append):
-            self._tables[name] = self._append(name, change.rows)
+            self._tables[name] = self._append(name, change)
         else:
             self._tables[name] = self._store(name, change if isinstance(change, Export) else Export(change))
+            self._tables.pop(name + PENDING, None)
 
     def write_all(self, changes: Changes) -> None:
         """Write the tables side by side, so that the tail of one write does not leave the cluster idle."""
@@ -105,6 +109,7 @@ class SnapshotWriter:
     def share(self, name: str, same_as: str) -> None:
         """Let the files of an already written table serve as table ``name`` too."""
         self._tables[name] = self._tables[same_as]
+        self._tables.pop(name + PENDING, None)
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read(self._spark)
@@ -123,12 +128,13 @@ class SnapshotWriter:
         export.rows.write.save(path, export.format, partitionBy=list(export.partition_by) or None, **export.options)
         return StoredTable([path], export.rows.schema.jsonValue(), export.format, export.options)
 
-    def _append(self, name: str, rows: DataFrame) -> StoredTable:
-        old = self._tables.get(name)
+    def _append(self, name: str, change: Append) -> StoredTable:
+        old, rows = self._tables.get(name), change.rows
         kept = list(old.paths) if old else []
-        if len(kept) > MAX_APPENDED_PARTS:
+        if len(kept) > (1 if change.revise else MAX_APPENDED_PARTS):
             # Gather the many small additions into one part; the first part is the bulk and stays as it is.
-            rows = replace(old, paths=kept[1:]).read(self._spark).unionByName(rows)
+            earlier = replace(old, paths=kept[1:]).read(self._spark)
+            rows = rows.unionByName(change.revise(earlier) if change.revise else earlier)
             kept = kept[:1]
         added = self._store(name, Export(rows))
         return replace(added, paths=[*kept, *added.paths])

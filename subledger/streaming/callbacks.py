@@ -1,54 +1,68 @@
 """Crediting gateway payments as their callbacks arrive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, named
-from subledger.operators.joins import lookup
-from subledger.operators.merging import stack
+from subledger.functions.columns import first_label
+from subledger.functions.ledger import wallet_totals
+from subledger.operators.joins import among, flagged_keys, lookup
 from subledger.operators.ordering import first_per_key
-from subledger.payments.books import book
+from subledger.payments.books import ledger_rows
 from subledger.sources.feeds import PAYMENT_KEY, payment_state, with_purpose
-from subledger.sources.shop import Shop
-from subledger.storage.scratch import materialize
+from subledger.sources.shop import WALLET_CHANGES, Shop
+from subledger.storage.scratch import materialize, materialize_counting
 from subledger.storage.snapshots import Append, Changes
-from subledger.streaming.runner import StreamJob, StreamOptions
+from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions
 
 OUTCOME_SCHEMA = """
     payment_method string, external_id string, callback_id bigint, user_id bigint, amount_kopeks bigint,
     outcome string"""
+SETTLED_PAYMENTS = KeyedTable("settled_payments", PAYMENT_KEY, OUTCOME_SCHEMA)
+
+_CREDIT = "IF(outcome = 'credited', struct(user_id, amount_kopeks), NULL)"
+_IS_CORRECTION = "old_credit IS NOT NULL AND NOT old_credit <=> credit"
 
 
 def _settle(callbacks: DataFrame, shop: Shop) -> DataFrame:
-    """The first callback of each payment that no earlier batch has settled, with its ``outcome``."""
-    history = stack([
-        shop.ledger.selectExpr(*PAYMENT_KEY, "true AS booked"),
-        shop.table_or_empty("settled_payments", OUTCOME_SCHEMA).selectExpr(*PAYMENT_KEY, "true AS settled"),
-    ])
-    seen = history.groupBy(PAYMENT_KEY).agg(*named(booked=F.bool_or("booked"), settled=F.bool_or("settled")))
-    firsts = first_per_key(callbacks, PAYMENT_KEY, ["callback_id"])
-    unsettled = materialize(lookup(firsts, seen, PAYMENT_KEY, spread="callback_id").where("settled IS NOT TRUE"))
+    """Each payment's lowest callback, unless an earlier batch had one as low, with its ``outcome``.
+
+    ``credit`` is the user and amount that it pays, and ``old_credit`` what the callback that it displaces paid.
+    """
+    earlier = SETTLED_PAYMENTS.read(shop, lambda rows: among(rows, callbacks, PAYMENT_KEY)).selectExpr(
+        *PAYMENT_KEY, "callback_id AS old_id", "outcome = 'already_booked' AS was_booked", f"{_CREDIT} AS old_credit"
+    )
+    unsettled = (
+        first_per_key(callbacks, PAYMENT_KEY, ["callback_id"])
+        .join(earlier, PAYMENT_KEY, "left")
+        .where("old_id IS NULL OR callback_id < old_id")
+        .join(flagged_keys(among(shop.ledger, callbacks, PAYMENT_KEY), "in_ledger", *PAYMENT_KEY), PAYMENT_KEY, "left")
+    )
     outcome = first_label(
         {
-            "already_booked": F.col("booked"),
+            # A payment that was settled before may be in the ledger only through this stream's own deposit.
+            "already_booked": F.coalesce("was_booked", "in_ledger"),
             "unknown_user": F.col("known").isNull(),
             "credited": F.col("amount_kopeks") > 0,
         },
         otherwise="bad_amount",
     )
-    users = shop.users.selectExpr("id AS user_id", "true AS known")
+    users = among(shop.stored("app_users").selectExpr("id AS user_id", "true AS known"), callbacks, "user_id")
     return (
         lookup(unsettled, users, "user_id", spread="callback_id")
-        .select(*callbacks.columns, outcome.alias("outcome"))
+        .select(*callbacks.columns, outcome.alias("outcome"), "old_credit")
+        .withColumn("credit", F.expr(_CREDIT))
     )
 
 
 @dataclass(frozen=True)
 class CallbackStream(StreamJob):
-    """Settles each top-up by its first paid callback. Any later one, however late, finds it settled."""
+    """Settles each top-up by its lowest paid callback. If a lower one comes after all, it replaces the deposit.
+
+    The users are never copied: each batch sees them as they are in the source, and appends its wallet changes.
+    """
 
     source_table = "payment_callbacks"
 
@@ -57,25 +71,35 @@ class CallbackStream(StreamJob):
         return topups.select(*PAYMENT_KEY, "callback_id", "user_id", "amount_kopeks")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        settled = materialize(_settle(batch.where("external_id != ''"), shop))
-        deposits = (
-            settled.where("outcome = 'credited'")
-            .selectExpr("*", "'deposit' AS entry_type", "'Top-up through ' || payment_method AS description")
+        batch = materialize(batch)
+        settled, corrections = materialize_counting(_settle(batch.where("external_id != ''"), shop), _IS_CORRECTION)
+        outcomes, withdrawn = settled.drop("credit", "old_credit"), settled.where(_IS_CORRECTION)
+        credited = settled.where("credit IS NOT NULL AND NOT credit <=> old_credit")
+        deposits = credited.selectExpr(
+            "*", "'deposit' AS entry_type", "'Top-up through ' || payment_method AS description"
+        )
+        ledger = ledger_rows(shop, deposits, ["callback_id"])
+        if corrections:
+            ledger = replace(ledger, revise=lambda appended: appended.join(withdrawn, PAYMENT_KEY, "anti"))
+        movements = credited.select("credit.*").union(
+            withdrawn.selectExpr("old_credit.user_id", "-old_credit.amount_kopeks")
         )
-        refused = settled.where("outcome IN ('unknown_user', 'bad_amount')")
+        quarantined = among(shop.table_or_empty("quarantined_callbacks", OUTCOME_SCHEMA), batch, "callback_id")
         nameless = (
             batch.where("coalesce(external_id, '') = ''")
             .distinct()
             .withColumn("outcome", F.lit("no_payment_id"))
-            .join(shop.table_or_empty("quarantined_callbacks", OUTCOME_SCHEMA), "callback_id", "anti")
+            .join(quarantined, "callback_id", "anti")
         )
+        refused = outcomes.where("outcome IN ('unknown_user', 'bad_amount')")
         return {
-            **book(shop, deposits, ["callback_id"]),
-            "settled_payments": Append(settled),
+            "ledger_entries": ledger,
+            WALLET_CHANGES: Append(wallet_totals(movements)),
+            **SETTLED_PAYMENTS.upsert(shop, outcomes, batch_id),
             "quarantined_callbacks": Append(refused.unionByName(nameless)),
         }
 
 
 def payment_callback_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:
     """Turn repeated and late gateway callbacks into ledger deposits, crediting each payment once."""
-    return CallbackStream().drain(spark, data_dir, **options).table_or_empty("settled_payments", OUTCOME_SCHEMA)
+    return SETTLED_PAYMENTS.read(CallbackStream().drain(spark, data_dir, **options))

@@ -6,7 +6,7 @@ tables, of which a batch reads only the stretch of time that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, ClassVar, TypedDict
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subledger.functions.times import micros
 from subledger.operators.joins import lookup
+from subledger.operators.merging import stack
 from subledger.operators.ordering import last_per_key
 from subledger.plans.steps import publish_once
 from subledger.settings import DEFAULTS, Settings
@@ -38,17 +39,18 @@ class StreamOptions(TypedDict, total=False):
 
 
 def read_stream(shop: Shop, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, those present and those still to come."""
-    path, *later_parts = shop.snapshot.tables[name].paths
-    if later_parts:
-        raise ValueError(f"{name} lies in several folders; a stream needs the one folder that new files arrive in")
-    if not files.is_folder(shop.spark, path):
-        # The file source takes no single file, but it takes a pattern that matches one.
-        folder, file_name = path.rsplit("/", 1)
-        path = f"{folder}/{{{file_name}}}"
+    """A table as a stream of its files, present and to come. A batch takes files from each of its folders."""
     # By default Spark ignores a file that is a week older than the newest one that it has seen.
     reader = shop.spark.readStream.schema(table_schema(name)).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def follow(path: str) -> DataFrame:
+        folder, last_name = path.rsplit("/", 1)
+        # The file source takes no single file, but it takes a pattern that matches one.
+        return reader.parquet(path if files.is_folder(shop.spark, path) else f"{folder}/{{{last_name}}}")
+
+    return stack(map(follow, shop.snapshot.tables[name].paths))
 
 
 def latest_state(shop: Shop, output_dir: str) -> Shop:
@@ -77,9 +79,9 @@ class KeyedTable:
     keys: Sequence[str]
     schema: str
 
-    def read(self, shop: Shop) -> DataFrame:
-        """The current rows."""
-        versions = shop.table_or_empty(self.name, f"{self.schema}, batch_id bigint")
+    def read(self, shop: Shop, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` picks some by their keys, before their versions are compared."""
+        versions = narrow(shop.table_or_empty(self.name, f"{self.schema}, batch_id bigint"))
         if shop.has(self.name) and len(shop.snapshot.tables[self.name].paths) > 1:
             versions = last_per_key(versions, self.keys, ["batch_id"])
         return versions.drop("batch_id")

@@ -34,6 +34,8 @@ NEVER_NULL = {
     "backup_rows": {"row_id", "table_name", "row_json"},
     "events": {"event_id"},
     "shop_catalog": {"id", "kind"},
+    "promo_code_terms": {"id", "code"},
+    "promo_activations": {"id"},
 }
 HOT_VALUES = {"user_id": 2, "referred_by_id": 2, "campaign_id": 1, "external_id": "hot", "username": "Same_Handle"}
 JSON_COLUMNS = {"row_json", "row_data", "payload", "metadata_json", "notification_settings", "props"}

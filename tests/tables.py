@@ -55,6 +55,15 @@ def ledger_row(row_id: int, user_id: int, entry_type: str, amount_kopeks: int, *
     }
 
 
+def earning(row_id: int, user_id: int, referral_id: int, amount_kopeks: int, **columns: Any) -> dict:
+    paid = {"id": row_id, "user_id": user_id, "referral_id": referral_id, "amount_kopeks": amount_kopeks}
+    return {**paid, "reason": "referral_commission_topup", "created_at": ago(days=1), **columns}
+
+
+def registration(row_id: int, campaign_id: int, user_id: int, **columns: Any) -> dict:
+    return {"id": row_id, "campaign_id": campaign_id, "user_id": user_id, "bonus_type": "none", **columns}
+
+
 def catalog_entry(kind: str, entry_id: int, *, is_active: bool | None = True, **fields: Any) -> dict:
     details = {name: json.dumps(value) if isinstance(value, dict) else value for name, value in fields.items()}
     return {"id": entry_id, "kind": kind, "title": f"{kind} {entry_id}", "is_active": is_active, kind: details}

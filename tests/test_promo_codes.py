@@ -74,10 +74,16 @@ def test_tightly_coupled_limits_with_one_busy_user(as_if_large, shop_dir, monkey
     assert by_key(report, "attempt_id", "outcome") == expected
 
 
-def test_guessing_is_five_refusals_in_under_five_minutes(spark, shop_dir):
+def test_guessing_is_five_unknown_codes_in_under_five_minutes(spark, shop_dir):
     seconds = {1: [0, 0, 100, 200, 299, 5_000], 2: [0, 1, 100, 200, 300]}
     data_dir = shop_dir(app_users=[user(1), user(2)], backup_rows=[
         record(10 * user_id + n, "promo_attempts", user_id, promocode_id=404, attempted_at=ahead(seconds=second))
         for user_id, times in seconds.items() for n, second in enumerate(times)
     ])
     assert list(bag(promo_guessing_flags(spark, data_dir))) == [(1, ahead(seconds=299), 5, 6)]
+
+
+def test_tapping_a_real_code_again_is_no_guessing(spark, shop_dir):
+    taps = [record(n, "promo_attempts", 1, promocode_id=1, attempted_at=ahead(seconds=n)) for n in range(7)]
+    data_dir = shop_dir(app_users=[user(1)], shop_catalog=[catalog_entry("promocode", 1)], backup_rows=taps)
+    assert promo_guessing_flags(spark, data_dir).isEmpty()

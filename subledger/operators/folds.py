@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subledger.operators.joins import lookup
 from subledger.operators.merging import stack
-from subledger.operators.ordering import last_per_key, numbered
+from subledger.operators.ordering import numbered
 from subledger.storage.scratch import materialize
 
 BLOCK_ROWS = 1024
@@ -53,15 +53,6 @@ def fold_in_order(
     return aligned.select(F.inline(F.arrays_zip("row", "before", "after"))).select("row.*", "before", "after")
 
 
-def fold_to_end(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], start: Column, step: Transition, carry: Carry
-) -> DataFrame:
-    """Like ``fold_in_order``, but only each key's last row, with the state ``after`` it."""
-    short, *long = _blocks(rows, keys, order, start, step, carry)
-    last_blocks = stack([short, *(last_per_key(blocks, keys, ["_block"]) for blocks in long)])
-    return last_blocks.select(F.inline(F.slice("_rows", -1, 1)), _state_after_block(step).alias("after"))
-
-
 def _state_after_block(step: Transition) -> Column:
     return F.aggregate("_rows", "_entered", lambda state, row: step(state, row))
 
@@ -79,14 +70,18 @@ def _blocks(
             .agg(F.sort_array(F.collect_list(row)).alias("_rows"), F.first("_start").alias("_entered"))
         )
 
-    started = materialize(rows.withColumn("_start", start))
-    long_keys = started.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS).select(*keys)
+    short, *long = split_by_length(materialize(rows.withColumn("_start", start)), keys, order)
+    cut = (packed(numbered(part, keys, order, "_number"), f"(_number - 1) div {BLOCK_ROWS}") for part in long)
+    return [packed(short, "0L"), *(_settled(materialize(blocks), keys, step, carry) for blocks in cut)]
+
+
+def split_by_length(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[DataFrame]:
+    """The rows of the keys that fit in one block, and then, if there are any, those of the longer keys."""
+    long_keys = rows.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS).select(*keys)
     if long_keys.isEmpty():
-        return [packed(started, "0L")]
+        return [rows]
     long_keys = materialize(long_keys)
-    short, long = (lookup(started, long_keys, keys, spread=F.struct(*order), how=how) for how in ("anti", "semi"))
-    cut = materialize(packed(numbered(long, keys, order, "_number"), f"(_number - 1) div {BLOCK_ROWS}"))
-    return [packed(short, "0L"), _settled(cut, keys, step, carry)]
+    return [lookup(rows, long_keys, keys, spread=F.struct(*order), how=how) for how in ("anti", "semi")]
 
 
 def _settled(blocks: DataFrame, keys: Sequence[str], step: Transition, carry: Carry) -> DataFrame:

@@ -1,114 +1,132 @@
-"""Following the panel's webhooks, which arrive out of order."""
+"""Following the panel's webhooks, which arrive out of order.
+
+An account may have very many events and very many subscriptions, so the two are never paired. What the events do
+to a subscription depends only on its lane, which is its status and whether it is billed daily, and on the moment
+at which its own end date passes. One pass forward through an account's events traces all lanes as if that date
+never came, and one pass backward as if it were long past. A subscription then looks up the one event at which it
+changes from the first trace to the second.
+"""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, is_true, named
+from subledger.functions.columns import first_label, is_true, named, or_else
 from subledger.functions.numbers import GIB, floor_div
 from subledger.functions.subscriptions import with_daily_flags
-from subledger.functions.times import SECOND, elapsed
-from subledger.operators.folds import fold_to_end, last_change
-from subledger.operators.joins import flagged_keys, lookup
+from subledger.functions.times import SECOND, elapsed, micros
+from subledger.operators.folds import fold_in_order, last_change
+from subledger.operators.joins import among, flagged_keys, lookup
 from subledger.operators.merging import stack
+from subledger.operators.ordering import running_min
 from subledger.settings import Settings
 from subledger.sources.feeds import panel_records
 from subledger.sources.shop import Shop
-from subledger.storage.scratch import materialize
+from subledger.storage.scratch import materialize, materialize_counting
 from subledger.storage.snapshots import Append, Changes
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions
 
 STATE_EVENTS = ("user.expired", "user.disabled", "user.limited", "user.enabled", "user.traffic_reset", "user.modified")
 STATE_FIELDS = ["status", "end_date", "traffic_limit_gb", "traffic_used_gb"]
-# An account with more events than this in one replay has them spread over tasks.
-BUSY_EVENTS = 1000
+# The statuses that webhooks tell apart. The first stands for any other, which is kept until a webhook sets one.
+STATUSES = ["other", "active", "trial", "limited", "disabled", "expired"]
+LANES = list(range(2 * len(STATUSES)))
 
 SUBSCRIPTION_STATES = KeyedTable("subscription_states", ["subscription_id"], """
     subscription_id bigint, status string, end_date timestamp, traffic_limit_gb int, traffic_used_gb double,
     event_count bigint, panel_uuid string, billed_daily boolean, last_event_at timestamp""")
 
 
-def _after_event(state: Column, event: Column, echo_micros: int) -> Column:
-    """The state after one webhook.
+def _lane(status: Column, billed_daily: Column) -> Column:
+    number = F.greatest(F.array_position(F.lit(STATUSES), status) - 1, F.lit(0))
+    return (2 * number + billed_daily.cast("int")).cast("int")
+
+
+def _status_in(lane: Column) -> Column:
+    return F.get(F.lit(STATUSES), F.shiftright(lane, 1))
+
+
+def _lane_after(lane: Column, event: Column, *, unexpired: Column, follows_closely: Column) -> Column:
+    """The lane after one webhook.
 
     Daily billing, not the panel, decides when a daily subscription stops. And the panel echoes a change with a
     brief ``user.disabled``, which is why one that closely follows another event leaves an active row alone.
     """
-    name, status, stoppable = event["event_name"], state["status"], ~event["billed_daily"]
-    end = F.coalesce(event["new_end"], state["end_date"])
-    echo = is_true((status == "active") & (elapsed(state["last_event_at"], event["sent_at"]) < echo_micros))
+    name, status, stoppable = event["event_name"], _status_in(lane), lane % 2 == 0
+    echo = is_true((status == "active") & follows_closely)
     revived = name.isin("user.enabled", "user.traffic_reset") & status.isin("disabled", "limited")
-    return F.struct(*named(
-        status=first_label(
-            {
-                "expired": (name == "user.expired") & stoppable,
-                "disabled": (name == "user.disabled") & stoppable & ~echo | (event["new_status"] == "DISABLED"),
-                "limited": (name == "user.limited") & status.isin("active", "trial"),
-                "active": (revived | (event["new_status"] == "ACTIVE")) & (end > event["sent_at"]),
-            },
-            otherwise=status,
-        ),
-        end_date=end,
-        traffic_limit_gb=F.coalesce(event["new_limit_gb"], state["traffic_limit_gb"]),
-        traffic_used_gb=F.coalesce(event["new_used_gb"], state["traffic_used_gb"]),
-        last_event_at=event["sent_at"],
-    ))
-
-
-def _carry(start: Column, entered: Column, left: Column, earlier: WindowSpec) -> Column:
-    fields = [*STATE_FIELDS, "last_event_at"]
-    return F.struct(*(last_change(start[name], entered[name], left[name], earlier).alias(name) for name in fields))
+    new_status = first_label(
+        {
+            "expired": (name == "user.expired") & stoppable,
+            "disabled": (name == "user.disabled") & stoppable & ~echo | (event["new_status"] == "DISABLED"),
+            "limited": (name == "user.limited") & status.isin("active", "trial"),
+            "active": (revived | (event["new_status"] == "ACTIVE")) & unexpired,
+        },
+        otherwise=status,
+    )
+    return _lane(new_status, ~stoppable)
+
+
+def _traced(events: DataFrame, echo_micros: int) -> DataFrame:
+    """Add where each first lane leads: ``so_far`` while the own end is ahead, and ``if_ended`` if it passes here."""
+    def moved(lane: Column, state: Column, event: Column, own_end_is_ahead: bool) -> Column:
+        unexpired = or_else(F.coalesce(event["new_end"], state["end"]) > event["sent_at"], own_end_is_ahead)
+        follows_closely = elapsed(state["last_event_at"], event["sent_at"]) < echo_micros
+        return _lane_after(lane, event, unexpired=unexpired, follows_closely=follows_closely)
+
+    def forward(state: Column, event: Column) -> Column:
+        return F.struct(*named(
+            lanes=F.transform(state["lanes"], lambda lane: moved(lane, state, event, True)),
+            end=F.coalesce(event["new_end"], state["end"]),
+            last_event_at=event["sent_at"],
+        ))
+
+    def carry(start: Column, entered: Column, left: Column, earlier: WindowSpec) -> Column:
+        fields = ("lanes", "end", "last_event_at")
+        return F.struct(*(last_change(start[name], entered[name], left[name], earlier).alias(name) for name in fields))
+
+    def backward(onward: Column, event: Column) -> Column:
+        return F.transform(F.lit(LANES), lambda lane: F.get(onward, moved(lane, event["state"], event, False)))
+
+    start = F.struct(*named(lanes=F.lit(LANES), end=F.lit(None).cast("timestamp"), last_event_at="resumes_after"))
+    ahead = fold_in_order(events, ["panel_uuid"], ["sent_at", "seq"], start, forward, carry).select(
+        *events.columns,
+        *named(state="before", so_far="after.lanes", countdown=F.array(-micros("sent_at"), F.bitwise_not("seq"))),
+    )
+    return fold_in_order(ahead, ["panel_uuid"], ["countdown"], F.lit(LANES), backward).select(
+        *events.columns, "so_far", F.transform("state.lanes", lambda lane: F.get("after", lane)).alias("if_ended")
+    )
 
 
-def _condensed(events: DataFrame) -> DataFrame:
-    """The events without the history that no longer matters, each with its account's full ``new_events`` count.
+def replay(events: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
+    """The states that have any event, after all the events of their account in the order they were sent.
 
-    A conclusive event sets the status whatever it was before. So an account's events up to its last conclusive
-    one are merged into that one, which keeps the latest value that any of them set. A busy account then costs
-    each of its subscriptions only the events since.
+    An event's ``resumes_after`` is the time of the account's last event that the states already reflect.
     """
+    traced = materialize(_traced(events, settings.webhook_guard_seconds * SECOND))
     turn = F.struct("sent_at", "seq")
-    conclusive = F.expr("new_status = 'DISABLED' OR new_status = 'ACTIVE' AND new_end > sent_at")
-    accounts = events.groupBy("panel_uuid").agg(*named(
-        fresh_start=F.max(F.when(conclusive, turn)), new_events=F.count("*")
-    ))
-    last_set = [
+    last_set = (
         F.max_by(name, F.when(F.col(name).isNotNull(), turn)).alias(name)
-        for name in ("event_name", "new_status", "new_end", "new_limit_gb", "new_used_gb")
-    ]
-    return (
-        lookup(events, accounts, "panel_uuid", spread="seq")
-        .groupBy("panel_uuid", "new_events", F.greatest(turn, "fresh_start").alias("turn"))
-        .agg(*last_set)
-        .select("*", "turn.*")
-        .drop("turn")
+        for name in ("so_far", "new_end", "new_limit_gb", "new_used_gb", "sent_at")
     )
-
-
-def _paired(events: DataFrame, states: DataFrame) -> DataFrame:
-    """Each event with each state of its account. Whichever of the two an account has very many of is spread."""
-    busy = F.col("new_events") > BUSY_EVENTS
-    return stack([
-        lookup(states, events.where(~busy), "panel_uuid", spread="subscription_id", how="inner"),
-        lookup(events.where(busy), states, "panel_uuid", spread="seq", how="inner"),
-    ])
-
-
-def replay(events: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
-    """The states that have any event, after all the events of their account in the order they were sent."""
-    folded = fold_to_end(
-        _paired(materialize(_condensed(events)), states),
-        ["subscription_id"],
-        ["sent_at", "seq"],
-        start=F.struct(*STATE_FIELDS, "last_event_at"),
-        step=partial(_after_event, echo_micros=settings.webhook_guard_seconds * SECOND),
-        carry=_carry,
-    )
-    return folded.selectExpr(
-        "subscription_id", "after.*", "event_count + new_events AS event_count", "panel_uuid", "billed_daily"
+    accounts = traced.groupBy("panel_uuid").agg(F.count("*").alias("new_events"), *last_set)
+    moments = traced.select("panel_uuid", *named(end_date="sent_at", ended_at=F.struct("sent_at", "seq", "if_ended")))
+    timeline = stack([moments, states])
+    latest_first = [F.desc_nulls_last("end_date"), F.asc_nulls_first("subscription_id")]
+    placed = running_min(timeline, ["panel_uuid"], latest_first, "ended_at").where("subscription_id IS NOT NULL")
+    lane = F.get(F.coalesce("ended_at.if_ended", "so_far"), _lane(F.col("status"), F.col("billed_daily")))
+    return lookup(placed, accounts, "panel_uuid", spread="subscription_id", how="inner").select(
+        "subscription_id",
+        *named(
+            status=F.coalesce(F.nullif(_status_in(lane), F.lit(STATUSES[0])), "status"),
+            end_date=F.coalesce("new_end", "end_date"),
+            traffic_limit_gb=F.coalesce("new_limit_gb", "traffic_limit_gb"),
+            traffic_used_gb=F.coalesce("new_used_gb", "traffic_used_gb"),
+            event_count=F.expr("event_count + new_events"),
+        ),
+        "panel_uuid", "billed_daily", F.col("sent_at").alias("last_event_at"),
     )
 
 
@@ -132,41 +150,51 @@ class WebhookStream(StreamJob):
         )
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
+        batch = materialize(batch)
+        subscriptions = with_daily_flags(among(shop.subscriptions, batch, "panel_uuid"), shop.catalog("tariff"))
+        initial = materialize(subscriptions.selectExpr(
+            "id AS subscription_id", *STATE_FIELDS, "0L AS event_count", "panel_uuid", "billed_daily"
+        ))
         problem = first_label({
             "unreadable": F.expr("panel_uuid IS NULL OR sent_at IS NULL"),
             "unknown_account": F.col("known").isNull(),
         })
-        checked = lookup(batch, flagged_keys(shop.subscriptions, "known", "panel_uuid"), "panel_uuid", spread="seq")
-        sorted_out = materialize(checked.withColumn("problem", problem).drop("known"))
+        checked = lookup(batch, flagged_keys(initial, "known", "panel_uuid"), "panel_uuid", spread="seq")
+        sorted_out = checked.withColumn("problem", problem).drop("known")
         events = sorted_out.where("problem IS NULL").drop("problem")
         return {
-            **SUBSCRIPTION_STATES.upsert(shop, self._advanced(shop, events), batch_id),
+            **SUBSCRIPTION_STATES.upsert(shop, _advanced(shop, events, initial), batch_id),
             "webhook_log": Append(events),
             "rejected_webhooks": Append(sorted_out.where("problem IS NOT NULL").select("seq", "panel_uuid", "problem")),
         }
 
-    @staticmethod
-    def _advanced(shop: Shop, events: DataFrame) -> DataFrame:
-        initial = with_daily_flags(shop.subscriptions, shop.catalog("tariff")).selectExpr(
-            "id AS subscription_id",
-            *STATE_FIELDS,
-            "0L AS event_count",
-            "panel_uuid", "billed_daily",
-            "timestamp(NULL) AS last_event_at",
-        )
-        if not shop.has("webhook_log"):
-            return replay(events, initial, shop.settings)
-        arrivals = events.groupBy("panel_uuid").agg(F.min("sent_at").alias("earliest"))
-        stored = materialize(
-            lookup(SUBSCRIPTION_STATES.read(shop), arrivals, "panel_uuid", spread="subscription_id", how="inner")
-        )
-        resumed = stored.where("last_event_at < earliest").drop("earliest")
-        overtaken = stored.where("last_event_at >= earliest").select("panel_uuid").distinct()
-        return replay(
-            stack([events, lookup(shop.table("webhook_log"), overtaken, "panel_uuid", spread="seq", how="semi")]),
-            stack([resumed, initial.join(resumed, "subscription_id", "anti")]),
-            shop.settings,
-        )
+
+def _advanced(shop: Shop, events: DataFrame, initial: DataFrame) -> DataFrame:
+    """The states after the events. The log is read only if an account has a late event or a new subscription."""
+    if not shop.has("webhook_log"):
+        return replay(events.withColumn("resumes_after", F.lit(None).cast("timestamp")), initial, shop.settings)
+    stored = SUBSCRIPTION_STATES.read(shop, lambda rows: among(rows, initial, "subscription_id"))
+    stored = materialize(stored.join(initial, ["subscription_id", "panel_uuid"], "semi"))
+    facts = stack([
+        events.select("panel_uuid", "sent_at"),
+        initial.selectExpr("panel_uuid", "1 AS without_state"),
+        stored.selectExpr("panel_uuid", "-1 AS without_state", "last_event_at"),
+    ])
+    accounts, restarting = materialize_counting(
+        facts.groupBy("panel_uuid").agg(*named(
+            resumes_after=F.max("last_event_at"),
+            restarts=F.expr("min(sent_at) <= max(last_event_at) OR sum(without_state) > 0"),
+        )).where("resumes_after IS NOT NULL"),
+        "restarts",
+    )
+    resuming = accounts.where("NOT restarts").drop("restarts")
+    resumed = among(stored, resuming, "panel_uuid").drop("last_event_at")
+    logged = [among(shop.table("webhook_log"), accounts.where("restarts"), "panel_uuid")] if restarting else []
+    return replay(
+        stack([lookup(events, resuming, "panel_uuid", spread="seq"), *logged]),
+        stack([resumed, initial.join(resumed, "subscription_id", "anti")]),
+        shop.settings,
+    )
 
 
 def panel_webhook_stream(spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]) -> DataFrame:

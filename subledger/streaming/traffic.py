@@ -3,22 +3,26 @@
 from dataclasses import dataclass
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import named
+from subledger.functions.columns import first_label, named
 from subledger.functions.numbers import GIB
-from subledger.functions.times import DAY, MINUTE, elapsed, shifted, utc_date
-from subledger.operators.folds import fold_in_order
-from subledger.operators.joins import per_key
+from subledger.functions.times import DAY, MINUTE, micros, shifted, utc_date
+from subledger.operators.cooldowns import with_cooldown
+from subledger.operators.joins import among, broadcast_if_small, flagged_keys, lookup, per_key
 from subledger.operators.merging import stack
 from subledger.sources.feeds import usage_reports
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions, history_near
 
-SPIKE_SCHEMA = "panel_uuid string, ts timestamp, delta_bytes bigint, alerted boolean"
-
+VIOLATION_KEY = ["panel_uuid", "check_kind", "ts"]
+# A violation that a late reading undid stays, with a null outcome, so that it is not sent again if it comes back.
+VIOLATIONS = KeyedTable("traffic_violations", VIOLATION_KEY, """
+    panel_uuid string, check_kind string, ts timestamp, byte_count bigint, node_uuid string, outcome string,
+    was_sent boolean""")
 DAILY_VIOLATIONS = KeyedTable(
     "daily_violations",
     ["panel_uuid", "usage_date"],
@@ -26,72 +30,22 @@ DAILY_VIOLATIONS = KeyedTable(
 )
 
 
-def with_cooldown(alerts: DataFrame, key: str, instant: str, gap_micros: int) -> DataFrame:
-    """Add ``alerted``: true for a key's first row and each one more than the gap after the last alerted one.
-
-    A suppressed row does not prolong the silence, so neither ``lag`` nor a session window gives this.
-    """
-    def last_alert(previous: Column, row: Column) -> Column:
-        return F.when(elapsed(previous, row[instant]) <= gap_micros, previous).otherwise(row[instant])
-
-    folded = fold_in_order(alerts, [key], [instant], F.lit(None).cast("timestamp"), last_alert)
-    return folded.select(*alerts.columns, F.expr("NOT before <=> after").alias("alerted"))
-
-
-@dataclass(frozen=True)
-class SpikeStream(StreamJob):
-    """Compares each account's counter with its reading exactly one poll earlier; a missed poll gives no difference.
-
-    A late reading can add a spike or undo one, and so shift later alerts. The two tables that this job keeps,
-    ``traffic_spikes`` and ``traffic_alerts``, are therefore restated rather than appended to.
-    """
-
-    threshold_gb: float
-    poll_minutes: int
-    cooldown_minutes: int
-    source_table = "traffic_samples"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("metric = 'counter'").select("panel_uuid", "ts", "byte_count").dropna()
-
-    def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        poll = self.poll_minutes * MINUTE
-        readings = stack([
-            batch.withColumn("is_new", F.lit(True)),
-            history_near(shop, "counter_log", batch, "panel_uuid", "ts", poll),
-        ])
-        # A reading is the end of one interval and the start of the next. Only intervals with a new end change.
-        ends = readings.withColumn("next_ts", shifted("ts", poll)).selectExpr(
-            "panel_uuid", "is_new",
-            "stack(2, ts, byte_count, NULL, next_ts, NULL, byte_count) AS (ts, reading, previous)",
-        )
-        known = shop.table_or_empty("traffic_spikes", SPIKE_SCHEMA).drop("alerted")
-        spikes = (
-            stack([ends, known])
-            .groupBy("panel_uuid", "ts")
-            .agg(F.expr("IF(bool_or(is_new), max(reading) - max(previous), max(delta_bytes)) AS delta_bytes"))
-            .where(F.col("delta_bytes") >= round(self.threshold_gb * GIB))
-        )
-        judged = with_cooldown(spikes, "panel_uuid", "ts", self.cooldown_minutes * MINUTE)
-        return {
-            "counter_log": Append(batch),
-            "traffic_spikes": judged,
-            "traffic_alerts": judged.where("alerted").drop("alerted"),
-        }
+def _with_history(shop: Shop, log: str, rows: DataFrame, reach: int) -> DataFrame:
+    return stack([rows.withColumn("is_new", F.lit(True)), history_near(shop, log, rows, "panel_uuid", "ts", reach)])
 
 
-def traffic_spike_stream(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    threshold_gb: float = 5,
-    poll_minutes: int = 10,
-    cooldown_minutes: int = 60,
-    **options: Unpack[StreamOptions],
-) -> DataFrame:
-    """Detect traffic spikes between counter polls, and alert on them with a cooldown."""
-    after = SpikeStream(threshold_gb, poll_minutes, cooldown_minutes).drain(spark, data_dir, **options)
-    return after.table_or_empty("traffic_spikes", SPIKE_SCHEMA)
+def _changed_intervals(shop: Shop, readings: DataFrame, poll: int) -> DataFrame:
+    """What each counter rose by in exactly one poll, wherever the batch has a reading at either end of one."""
+    ends = _with_history(shop, "counter_log", readings, poll).withColumn("next_ts", shifted("ts", poll)).selectExpr(
+        "panel_uuid", "is_new",
+        "stack(2, ts, byte_count, node_uuid, NULL, next_ts, NULL, NULL, byte_count) AS (ts, reading, node, previous)",
+    )
+    intervals = ends.groupBy("panel_uuid", "ts").agg(*named(
+        is_new=F.bool_or("is_new"),
+        byte_count=F.max("reading") - F.max("previous"),
+        node_uuid=F.max(F.struct("reading", "node"))["node"],
+    ))
+    return intervals.where("is_new").drop("is_new")
 
 
 def _daily_totals(reports: DataFrame) -> DataFrame:
@@ -114,9 +68,15 @@ def _daily_totals(reports: DataFrame) -> DataFrame:
     )
 
 
+def _heavy_days(shop: Shop, reports: DataFrame, threshold_gb: float) -> DataFrame:
+    """Recount each account's day that the batch touches from all its distinct reports. Totals only ever grow."""
+    days = per_key(_with_history(shop, "usage_log", reports, DAY), "panel_uuid", _daily_totals)
+    return days.where(F.col("is_new") & (F.col("total_bytes") >= round(threshold_gb * GIB))).drop("is_new")
+
+
 @dataclass(frozen=True)
 class DailyTrafficStream(StreamJob):
-    """Recounts each account's day that a batch touches from all its distinct reports. Totals only ever grow."""
+    """Keeps one row for each account and day on which it moved too much."""
 
     threshold_gb: float
     source_table = "traffic_samples"
@@ -125,15 +85,7 @@ class DailyTrafficStream(StreamJob):
         return usage_reports(stream).where("panel_uuid IS NOT NULL")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        reports = stack([
-            batch.withColumn("is_new", F.lit(True)),
-            history_near(shop, "usage_log", batch, "panel_uuid", "ts", DAY),
-        ])
-        days = per_key(reports, "panel_uuid", _daily_totals)
-        violations = (
-            days.where(F.col("is_new") & (F.col("total_bytes") >= round(self.threshold_gb * GIB)))
-            .drop("is_new")
-        )
+        violations = _heavy_days(shop, batch, self.threshold_gb)
         return {"usage_log": Append(batch), **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
 
 
@@ -142,3 +94,146 @@ def daily_traffic_stream(
 ) -> DataFrame:
     """Flag the accounts that move ``threshold_gb`` or more in a UTC day."""
     return DAILY_VIOLATIONS.read(DailyTrafficStream(threshold_gb).drain(spark, data_dir, **options))
+
+
+@dataclass(frozen=True)
+class AlertStream(StreamJob):
+    """Decides which spikes, and heavy days if ``daily_gb`` is given, are worth an alert.
+
+    A late reading can add a violation or undo one, and so shift the account's later alerts. A batch therefore
+    judges each account that it touches again from the earliest change on, and leaves all other rows alone.
+    ``traffic_alerts`` is an outbox: it gets a violation once, when that is first judged worth an alert.
+    """
+
+    spike_gb: float
+    poll_minutes: int
+    cooldown_minutes: int
+    daily_gb: float | None = None
+    exempt_accounts: tuple[str, ...] | None = ()
+    allowed_nodes: tuple[str, ...] = ()
+    denied_nodes: tuple[str, ...] | None = ()
+    source_table = "traffic_samples"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        metrics = ["counter"] if self.daily_gb is None else ["counter", "usage"]
+        return stream.where(F.col("metric").isin(metrics)).dropna(subset=["panel_uuid", "ts", "byte_count"])
+
+    def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
+        readings, reports = batch.where("metric = 'counter'").drop("metric"), usage_reports(batch)
+        logs = {"counter_log": Append(readings)}
+        changed = _changed_intervals(shop, readings, self.poll_minutes * MINUTE).withColumns({
+            "check_kind": F.lit("spike"), "holds": F.col("byte_count") >= round(self.spike_gb * GIB),
+        })
+        if self.daily_gb is not None:
+            logs["usage_log"] = Append(reports)
+            changed = changed.unionByName(_heavy_days(shop, reports, self.daily_gb).selectExpr(
+                "panel_uuid", "'daily' AS check_kind", f"timestamp_micros((unix_date(usage_date) + 1) * {DAY}) AS ts",
+                "total_bytes AS byte_count", "last_node_uuid AS node_uuid", "true AS holds",
+            ))
+
+        reopened = materialize(self._screened(shop, self._reopened(shop, changed)))
+        is_candidate = F.expr("holds IS TRUE AND excuse IS NULL")
+        candidates = reopened.where(is_candidate).withColumn("is_daily", F.col("check_kind") == "daily")
+        judged = stack([
+            with_cooldown(candidates, "panel_uuid", ["ts", "is_daily"], self.cooldown_minutes * MINUTE),
+            reopened.where(~is_candidate),
+        ])
+        violations = judged.selectExpr(
+            *VIOLATION_KEY, "byte_count", "node_uuid",
+            "IF(holds, coalesce(excuse, IF(alerted, 'alerted', 'cooldown')), NULL) AS outcome",
+            "(was_sent OR alerted) IS TRUE AS was_sent",
+        )
+        unsent = judged.where("alerted AND was_sent IS NOT TRUE").select(*VIOLATION_KEY, "byte_count", "node_uuid")
+        return {
+            **logs,
+            **VIOLATIONS.upsert(shop, violations, batch_id),
+            "traffic_alerts": Append(_with_names(unsent, shop, reopened)),
+        }
+
+    def _reopened(self, shop: Shop, changed: DataFrame) -> DataFrame:
+        """Each account's violations from its first changed one on, and the alert whose cooldown may still run then."""
+        if not shop.has(VIOLATIONS.name):
+            return changed.where("holds").withColumn("was_sent", F.lit(False))
+        changed, cooldown = materialize(changed), self.cooldown_minutes * MINUTE
+        horizon = F.timestamp_micros(F.lit(changed.agg(F.min(micros("ts")) - cooldown).first()[0]).cast("bigint"))
+        stored = VIOLATIONS.read(shop, lambda rows: among(rows.where(F.col("ts") >= horizon), changed, "panel_uuid"))
+        old = stored.selectExpr(
+            *VIOLATION_KEY, "outcome", "was_sent", "struct(byte_count, node_uuid, outcome IS NOT NULL AS holds) AS old"
+        )
+        new = changed.selectExpr(*VIOLATION_KEY, "struct(byte_count, node_uuid, holds) AS new")
+        both = materialize(new.join(old, VIOLATION_KEY, "full").where("new.holds OR old.holds"))
+        first_changes = both.where("new != old OR old IS NULL").groupBy("panel_uuid").agg(F.min("ts").alias("since"))
+        still_cooling = (F.col("outcome") == "alerted") & (shifted("ts", cooldown) >= F.col("since"))
+        return (
+            lookup(both, first_changes, "panel_uuid", spread="ts", how="inner")
+            .where((F.col("ts") >= F.col("since")) | still_cooling)
+            .select(*VIOLATION_KEY, "was_sent", F.inline(F.array(F.coalesce("new", "old"))))
+        )
+
+    def _screened(self, shop: Shop, violations: DataFrame) -> DataFrame:
+        """Add the ``excuse`` that the three lists give a violation, if any."""
+        account, node = F.lower("panel_uuid"), F.col("node_uuid")
+        listed = violations.withColumn("account", account)
+        if self.exempt_accounts is None:
+            partners = flagged_keys(shop.users.where("partner_status = 'approved'"), "exempt", account.alias("account"))
+            listed = lookup(listed, partners, "account", spread="ts")
+        else:
+            listed = listed.withColumn("exempt", account.isin([uuid.lower() for uuid in self.exempt_accounts]))
+        if self.allowed_nodes:
+            ignored = ~node.isin(*self.allowed_nodes)
+        elif self.denied_nodes is None:
+            inactive = shop.catalog("node").where("is_active IS NOT TRUE").agg(F.collect_set("uuid")).scalar()
+            ignored = F.array_contains(inactive, node)
+        else:
+            ignored = node.isin(list(self.denied_nodes))
+        excuse = first_label({"exempt": F.col("exempt"), "node_ignored": ignored})
+        return listed.select(*violations.columns, excuse.alias("excuse"))
+
+
+def _with_names(alerts: DataFrame, shop: Shop, accounts: DataFrame) -> DataFrame:
+    """Add the lowest ``user_id`` that has the account, as their own or on a subscription, and the ``node_name``."""
+    holders = shop.subscriptions.select("panel_uuid", "user_id").union(shop.users.select("panel_uuid", "id"))
+    owners = among(holders, accounts, "panel_uuid").groupBy("panel_uuid").agg(F.min("user_id").alias("user_id"))
+    nodes = shop.catalog("node").groupBy(F.col("uuid").alias("node_uuid")).agg(
+        F.min_by("title", "node_id").alias("node_name")
+    )
+    described = lookup(alerts, owners, "panel_uuid", spread="ts").join(broadcast_if_small(nodes), "node_uuid", "left")
+    return described.select(*alerts.columns, "user_id", "node_name")
+
+
+def traffic_spike_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold_gb: float = 5,
+    poll_minutes: int = 10,
+    cooldown_minutes: int = 60,
+    **options: Unpack[StreamOptions],
+) -> DataFrame:
+    """Detect traffic spikes between counter polls, and alert on them with a cooldown."""
+    after = AlertStream(threshold_gb, poll_minutes, cooldown_minutes).drain(spark, data_dir, **options)
+    spikes = VIOLATIONS.read(after).where("outcome IS NOT NULL")
+    return spikes.selectExpr("panel_uuid", "ts", "byte_count AS delta_bytes", "outcome = 'alerted' AS alerted")
+
+
+def traffic_alert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spike_gb: float = 5,
+    daily_gb: float = 50,
+    poll_minutes: int = 10,
+    cooldown_minutes: int = 60,
+    exempt_accounts: tuple[str, ...] | None = None,
+    allowed_nodes: tuple[str, ...] = (),
+    denied_nodes: tuple[str, ...] | None = None,
+    **options: Unpack[StreamOptions],
+) -> DataFrame:
+    """Decide which spikes and heavy days reach the administrators, with one cooldown for both.
+
+    A heavy day counts at the midnight that ends it. By default the accounts of approved partners are exempt and
+    the catalogue's inactive nodes are denied. Any ``allowed_nodes`` replace the deny list. A violation without a
+    node passes both.
+    """
+    job = AlertStream(spike_gb, poll_minutes, cooldown_minutes, daily_gb, exempt_accounts, allowed_nodes, denied_nodes)
+    return VIOLATIONS.read(job.drain(spark, data_dir, **options)).where("outcome IS NOT NULL").drop("was_sent")

@@ -9,19 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from subledger.billing.autopay import autopay_run
 from subledger.functions.numbers import GIB
 from subledger.jobs import equivalent_sql
 from subledger.operators import folds
 from subledger.plans.steps import publish_once
 from subledger.sources.schemas import TABLES
 from subledger.sources.shop import Shop
-from subledger.streaming import runner, webhooks
+from subledger.streaming import runner
 from subledger.streaming.bursts import start_burst_stream
 from subledger.streaming.callbacks import payment_callback_stream
 from subledger.streaming.clicks import click_stats_stream
 from subledger.streaming.ledger import contest_event_stream, ledger_event_stream
 from subledger.streaming.runner import latest_state
-from subledger.streaming.traffic import daily_traffic_stream, traffic_spike_stream
+from subledger.streaming.traffic import daily_traffic_stream, traffic_alert_stream, traffic_spike_stream
 from subledger.streaming.webhooks import STATE_EVENTS, panel_webhook_stream
 from tests.tables import (
     NOW,
@@ -33,8 +34,10 @@ from tests.tables import (
     by_key,
     catalog_entry,
     figure,
+    ledger_row,
     run_sql,
     subscription,
+    user,
 )
 
 
@@ -85,6 +88,7 @@ def whole(job, data_dir):
 @pytest.mark.parametrize(("job", "table"), [
     (panel_webhook_stream, "panel_feed"),
     (traffic_spike_stream, "traffic_samples"),
+    (traffic_alert_stream, "traffic_samples"),
     (daily_traffic_stream, "traffic_samples"),
     (start_burst_stream, "text_lines"),
     (click_stats_stream, "events"),
@@ -104,7 +108,7 @@ def test_each_ledger_row_is_announced_and_counted_once(spark, sample_dir, tmp_pa
 
 
 def test_each_payment_is_credited_once(spark, sample_dir, tmp_path, out, monkeypatch):
-    feed = Feed(sample_dir, "payment_callbacks", tmp_path / "feed", shuffled=False)
+    feed = Feed(sample_dir, "payment_callbacks", tmp_path / "feed", shuffled=True)
     settled = in_pieces(spark, payment_callback_stream, feed, out, monkeypatch)
     assert bag(settled) == whole(payment_callback_stream, sample_dir)
     before = Shop.open(spark, feed.data_dir)
@@ -120,7 +124,6 @@ def test_each_payment_is_credited_once(spark, sample_dir, tmp_path, out, monkeyp
 @pytest.mark.parametrize(("shuffled", "panel_statuses"), [(False, [None]), (True, [None, "ACTIVE", "DISABLED"])])
 def test_a_busy_shared_account(spark, shop_dir, tmp_path, out, monkeypatch, shuffled, panel_statuses):
     monkeypatch.setattr(folds, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(webhooks, "BUSY_EVENTS", 16)
     dice = random.Random(6)
 
     def webhook(seq):
@@ -147,17 +150,134 @@ def test_a_busy_shared_account(spark, shop_dir, tmp_path, out, monkeypatch, shuf
     assert bag(states) == whole(panel_webhook_stream, data_dir)
 
 
-def test_a_late_reading_undoes_a_spike_and_frees_the_next_alert(spark, tmp_path, out):
-    arrivals = tmp_path / "traffic_samples.parquet"
-    arrivals.mkdir()
+class Arrivals:
+    """A folder of empty tables that rows are added to, a file at a time."""
 
-    def after_readings(*readings):
-        samples = [
-            {"panel_uuid": "a", "metric": "counter", "ts": ahead(minutes=m), "byte_count": gb * GIB}
-            for m, gb in readings
-        ]
-        pq.write_table(arrow_table("traffic_samples", samples), arrivals / f"{len(readings)}.parquet")
-        return by_key(traffic_spike_stream(spark, str(tmp_path), output_dir=out), "ts", "alerted")
+    def __init__(self, folder: Path) -> None:
+        self.data_dir, self._files = str(folder), 0
+        for name in TABLES:
+            (folder / f"{name}.parquet").mkdir(parents=True)
 
-    assert after_readings((0, 0), (10, 6), (20, 12)) == {ahead(minutes=10): True, ahead(minutes=20): False}
-    assert after_readings((0, 3)) == {ahead(minutes=20): True}
+    def add(self, **tables: list[dict]) -> str:
+        for name, rows in tables.items():
+            self._files += 1
+            pq.write_table(arrow_table(name, rows), f"{self.data_dir}/{name}.parquet/{self._files}.parquet")
+        return self.data_dir
+
+
+@pytest.fixture
+def arrivals(tmp_path) -> Arrivals:
+    return Arrivals(tmp_path / "arrivals")
+
+
+def counters(account, *readings, node=None):
+    shared = {"panel_uuid": account, "metric": "counter", "node_uuid": node}
+    return [{**shared, "ts": ahead(minutes=minute), "byte_count": gb * GIB} for minute, gb in readings]
+
+
+def paid(callback_id, payment, user_id, amount_kopeks):
+    named = {"callback_id": callback_id, "external_id": payment, "user_id": user_id, "amount_kopeks": amount_kopeks}
+    return {**named, "payment_method": "wata", "is_paid": True}
+
+
+def test_a_late_reading_undoes_a_spike_and_frees_the_next_alert(spark, arrivals, out):
+    def after(samples):
+        spikes = traffic_spike_stream(spark, arrivals.add(traffic_samples=samples), output_dir=out)
+        return by_key(spikes.where("panel_uuid = 'a'"), "ts", "alerted")
+
+    first = counters("a", (0, 0), (10, 6), (20, 12)) + counters("untouched", (0, 0), (10, 9))
+    assert after(first) == {ahead(minutes=10): True, ahead(minutes=20): False}
+    assert after(counters("a", (0, 3))) == {ahead(minutes=20): True}
+    state = latest_state(Shop.open(spark, arrivals.data_dir), out)
+    assert bag(state.table("traffic_violations").where("batch_id = 1"), "panel_uuid") == {("a",): 2}
+    assert after(counters("a", (10, 8))) == {ahead(minutes=10): True}
+    assert sorted(bag(latest_state(state, out).table("traffic_alerts"), "panel_uuid", "ts").elements()) == [
+        ("a", ahead(minutes=10)), ("a", ahead(minutes=20)), ("untouched", ahead(minutes=10)),
+    ]
+
+
+@pytest.mark.parametrize(("lists", "outcomes"), [
+    ({}, ["exempt", "node_ignored", "alerted"]),
+    ({"exempt_accounts": ("OFF",), "denied_nodes": ("n1",)}, ["node_ignored", "exempt", "alerted"]),
+    ({"exempt_accounts": (), "allowed_nodes": ("n2",)}, ["node_ignored", "alerted", "alerted"]),
+])
+def test_lists_silence_accounts_and_nodes_and_both_checks_share_a_cooldown(spark, shop_dir, out, lists, outcomes):
+    heavy_day = {"panel_uuid": "nodeless", "metric": "usage", "ts": ago(hours=5), "byte_count": 50 * GIB}
+    nodes = {"partner": "n1", "off": "n2", "nodeless": None}
+    spikes = [row for name, node in nodes.items() for row in counters(name, (-20, 0), (-10, 5), node=node)]
+    data_dir = shop_dir(
+        app_users=[user(1, panel_uuid="PARTNER", partner_status="approved"), user(2, panel_uuid="nodeless")],
+        shop_catalog=[catalog_entry("node", 1, uuid="n1"), catalog_entry("node", 2, uuid="n2", is_active=None)],
+        traffic_samples=[heavy_day, *spikes],
+    )
+    found = traffic_alert_stream(spark, data_dir, output_dir=out, **lists)
+    assert by_key(found, "panel_uuid || ' ' || check_kind", "outcome") == {
+        **{f"{name} spike": outcome for name, outcome in zip(nodes, outcomes)}, "nodeless daily": "cooldown",
+    }
+    outbox = latest_state(Shop.open(spark, data_dir), out).table("traffic_alerts")
+    sent = by_key(outbox, "panel_uuid", "user_id", "node_name")
+    assert sent == {"nodeless": (2, None), **({"off": (None, "node 2")} if outcomes[1] == "alerted" else {})}
+
+
+def test_later_users_are_credited_and_a_lower_callback_corrects_the_books(spark, arrivals, out, tmp_path):
+    def drain(**tables):
+        settled = payment_callback_stream(spark, arrivals.add(**tables), output_dir=out)
+        return by_key(settled, "external_id", "callback_id", "outcome")
+
+    first = [paid(12, "raised", 1, 0), paid(14, "moved", 1, 400), paid(16, "same", 1, 60), paid(18, "voided", 1, 8)]
+    assert drain(app_users=[user(1)], payment_callbacks=first)["raised"] == (12, "bad_amount")
+    second = [paid(11, "raised", 1, 1000), paid(13, "moved", 2, 300), paid(15, "same", 1, 60), paid(17, "voided", 1, 0)]
+    assert drain(app_users=[user(2, balance_kopeks=1)], payment_callbacks=[*second, paid(20, "new", 2, 20)]) == {
+        "raised": (11, "credited"), "moved": (13, "credited"), "same": (15, "credited"), "voided": (17, "bad_amount"),
+        "new": (20, "credited"),
+    }
+    after = latest_state(Shop.open(spark, arrivals.data_dir), out)
+    assert by_key(after.ledger, "external_id", "user_id", "amount_kopeks") == {
+        "raised": (1, 1000), "moved": (2, 300), "same": (1, 60), "new": (2, 20),
+    }
+    assert after.snapshot.tables["app_users"] == Shop.open(spark, arrivals.data_dir).snapshot.tables["app_users"]
+    autopay_run(spark, after.snapshot.folder, output_dir=str(tmp_path / "next"))
+    for shop in (after, Shop.open(spark, str(tmp_path / "next"))):
+        assert by_key(shop.users, "id", "balance_kopeks") == {1: 1060, 2: 321}
+
+
+def test_the_ledger_streams_follow_the_bookings_of_a_billing_run(spark, shop_dir, out):
+    autopay_run(spark, output_dir=out, data_dir=shop_dir(
+        app_users=[user(1, balance_kopeks=500, referred_by_id=9, created_at=ago(days=2))],
+        subscriptions=[subscription(1, 1, tariff_id=1, autopay_enabled=True, end_date=ahead(days=1))],
+        ledger_entries=[ledger_row(1, 1, "subscription_payment", -40)],
+        shop_catalog=[
+            catalog_entry("tariff", 1, period_prices={30: 300}),
+            catalog_entry("contest", 1, contest_type="referral_paid", start_at=ago(days=5), end_at=ahead(days=5)),
+        ],
+    ))
+    assert by_key(ledger_event_stream(spark, out), "user_id", "spend_kopeks") == {1: 340}
+    assert by_key(contest_event_stream(spark, out), "referral_id", "amount_kopeks") == {1: 340}
+
+
+def test_webhooks_that_cannot_apply_are_set_aside_and_a_new_subscription_gets_the_history(spark, arrivals, out):
+    def webhook(seq, event_name, payload):
+        return {"seq": seq, "event_name": event_name, "sent_at": ago(hours=9 - seq), "payload": payload}
+
+    def drain(**tables):
+        states = panel_webhook_stream(spark, arrivals.add(**tables), output_dir=out)
+        return by_key(states, "subscription_id", "status", "event_count")
+
+    known = as_json({"uuid": "a"})
+    feed = [webhook(seq, "user.limited", text) for seq, text in enumerate([known, known[:-2], '{"uuid": "b"}'], 1)]
+    assert drain(subscriptions=[subscription(1, 1, panel_uuid="a")], panel_feed=feed) == {1: ("limited", 1)}
+    later = drain(subscriptions=[subscription(2, 1, panel_uuid="a")], panel_feed=[webhook(4, "user.modified", known)])
+    assert later == {1: ("limited", 2), 2: ("limited", 2)}
+    rejected = latest_state(Shop.open(spark, arrivals.data_dir), out).table("rejected_webhooks")
+    assert by_key(rejected, "seq", "problem") == {2: "unreadable", 3: "unknown_account"}
+
+
+def test_every_click_is_logged_under_its_resolved_user(spark, shop_dir, out):
+    click = {"event_type": "click", "ts": ago(hours=1), "props": as_json({"k": 7})}
+    data_dir = shop_dir(
+        app_users=[user(1, telegram_id=500)],
+        events=[{**click, "event_id": n, "user_id": sender} for n, sender in enumerate([500, 1, 404])],
+    )
+    click_stats_stream(spark, data_dir, output_dir=out)
+    logged = latest_state(Shop.open(spark, data_dir), out).table("click_log")
+    assert by_key(logged, "event_id", "user_id", "button_id") == {0: (1, "7"), 1: (1, "7"), 2: (None, "7")}

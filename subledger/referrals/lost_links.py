@@ -11,9 +11,10 @@ from subledger.operators.joins import lookup
 from subledger.operators.merging import added_up, update
 from subledger.operators.ordering import first_per_key, last_per_key
 from subledger.plans.steps import RunOptions, Step
-from subledger.referrals.network import MAX_DEPTH, with_loop_flag
+from subledger.referrals.network import with_loop_flag
 from subledger.sources.logs import of_kind, referral_clicks
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
 
@@ -70,10 +71,10 @@ def referral_log_diagnostics(spark: SparkSession, data_dir: str, **options: Unpa
     return LinkRepair().run(spark, data_dir, **options)
 
 
-def referral_link_check(spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """List the invitations that earnings attest but users no longer show, and whether restoring one closes a loop."""
+def referral_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the invitations that earnings attest but users no longer show, and flag those that could close a loop."""
     shop = Shop.open(spark, data_dir)
     attested = shop.earnings.selectExpr("referral_id AS user_id", "user_id AS referrer_id").distinct()
     current = shop.users.selectExpr("id AS user_id", "referred_by_id AS current_referrer_id")
     compared = lookup(attested, current, "user_id", spread="referrer_id", how="inner")
-    return with_loop_flag(compared.where("NOT referrer_id <=> current_referrer_id"), shop.users, max_depth)
+    return with_loop_flag(materialize(compared.where("NOT referrer_id <=> current_referrer_id")), shop.users)

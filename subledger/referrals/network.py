@@ -1,4 +1,4 @@
-"""The graph of invitations. Links may dangle, loop or run very deep, so every walk has a step limit."""
+"""The graph of invitations. Links may dangle, loop or run very deep; the reports look up to ``max_depth`` steps."""
 
 from dataclasses import dataclass
 from typing import Unpack
@@ -6,15 +6,18 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, named, or_else
+from subledger.functions.columns import first_label, is_true, named, or_else
 from subledger.functions.ledger import spend_per_user
 from subledger.functions.numbers import total
 from subledger.marketing.attribution import first_campaigns
-from subledger.operators.chains import ancestor_paths
+from subledger.operators.chains import ancestor_paths, chain_ends, reachable_pairs
 from subledger.operators.joins import broadcast_if_small, flagged_keys, lookup
 from subledger.operators.merging import added_up, stack
+from subledger.operators.ordering import first_per_key, last_per_key
 from subledger.plans.steps import RunOptions, Step
+from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
 MAX_DEPTH = 50
@@ -191,9 +194,71 @@ def scoped_network(
     return added_up(figures, _partners(shop.users), _campaign_scopes(shop.catalog("campaign")).select(SCOPE), by=SCOPE)
 
 
-def with_loop_flag(proposed: DataFrame, users: DataFrame, max_depth: int) -> DataFrame:
-    """Add ``closes_loop`` to links from ``user_id`` to ``referrer_id``: the user is that inviter or above them."""
-    above = inviter_paths(users, max_depth).selectExpr("user_id AS referrer_id", "path")
-    closes_loop = F.expr("(user_id = referrer_id OR array_contains(path, user_id)) IS TRUE")
-    checked = lookup(proposed, above, "referrer_id", spread="user_id")
-    return checked.select(*proposed.columns, closes_loop.alias("closes_loop"))
+def _latest_subscriptions(subscriptions: DataFrame, settings: Settings) -> DataFrame:
+    stopped = (F.col("end_date") <= settings.as_of) | F.col("status").isin("disabled", "pending", "expired", "limited")
+    kind = first_label({"trial_": F.col("is_trial"), "paid_": ~F.col("is_trial")})
+    latest = last_per_key(subscriptions, ["user_id"], ["end_date", "id"], ["id", "end_date", "status", "is_trial"])
+    return latest.select(*named(
+        member_id="user_id",
+        subscription_id="id",
+        subscription_state=F.concat(kind, F.when(stopped, "expired").otherwise("active")),
+    ))
+
+
+def user_network(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    centres: tuple[int, ...] = (),
+    max_depth: int = MAX_DEPTH,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """List the inviters above and the referrals below users, each with the state of their latest subscription.
+
+    Without ``centres``, every user is the centre of a network. On a loop, a member counts as an ancestor.
+    ``referrer_id`` is given only if that inviter is in the same network, so that every edge can be drawn.
+    """
+    shop = Shop.open(spark, data_dir)
+    lineage = inviter_paths(shop.users, max_depth).selectExpr(
+        "user_id", "posexplode(array_distinct(concat(array(user_id), path))) AS (distance, above_id)"
+    )
+    seen_from_both = lineage.selectExpr(
+        "distance",
+        "stack(2, user_id, above_id, 'ancestor', above_id, user_id, 'descendant') AS (centre_id, member_id, side)",
+    )
+    members = materialize(
+        first_per_key(
+            seen_from_both.where(F.col("centre_id").isin(*centres) if centres else F.lit(True)),
+            ["centre_id", "member_id"],
+            ["side", "distance"],
+        )
+    )
+    profiles = (
+        shop.users.selectExpr("id AS member_id", "referred_by_id")
+        .join(_latest_subscriptions(shop.subscriptions, settings), "member_id", "left")
+    )
+    inviters = members.selectExpr("centre_id", "member_id AS referred_by_id", "member_id AS referrer_id")
+    described = lookup(members, profiles, "member_id", spread="centre_id")
+    return lookup(described, inviters, ["centre_id", "referred_by_id"], spread="member_id").selectExpr(
+        "centre_id", "member_id", "IF(distance = 0, 'self', side) AS relation", "distance",
+        "referrer_id", "subscription_id", "subscription_state",
+    )
+
+
+def with_loop_flag(proposed: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``closes_loop`` to links from ``user_id`` to ``referrer_id``: a way leads from the inviter back to the user.
+
+    The way may have any length, and may mix existing links with proposed ones. So any choice of the unflagged
+    links is safe to make. Only users with a proposed link can branch, so the chains between them are skipped first.
+    """
+    forks = flagged_keys(proposed, "forks", F.col("user_id").alias("id"))
+    marked = users.select("id", "referred_by_id").join(forks, "id", "left")
+    next_fork = chain_ends(marked.selectExpr("id", "IF(forks, NULL, referred_by_id) AS parent_id"))
+    existing = marked.where("forks").selectExpr("id AS user_id", "referred_by_id AS referrer_id", "true AS existing")
+    links = materialize(
+        lookup(stack([proposed, existing]), next_fork.toDF("referrer_id", "source"), "referrer_id", spread="user_id")
+    )
+    ways = reachable_pairs(links.selectExpr("user_id AS source", "source AS target").dropna())
+    ways_back = ways.selectExpr("source", "target AS user_id", "true AS closes_loop")
+    checked = lookup(links.where("existing IS NULL"), ways_back, ["source", "user_id"], spread="referrer_id")
+    return checked.select(*proposed.columns, is_true("closes_loop").alias("closes_loop"))

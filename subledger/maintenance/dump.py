@@ -94,7 +94,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.open(spark, data_dir)
     tables = [
         *(shop.table(name).select(*named(origin=F.lit("shop"), table_name=F.lit(name))) for name in DUMPED_TABLES),
-        shop.table("backup_rows").selectExpr("'backup' AS origin", "table_name"),
+        shop.records().selectExpr("'backup' AS origin", "table_name"),
         shop.table("legacy_rows").selectExpr("'legacy' AS origin", "source_table AS table_name"),
     ]
     return stack(tables).groupBy("origin", "table_name").agg(F.count("*").alias("row_count"))

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named
-from subledger.operators.joins import lookup
-from subledger.operators.merging import added_up
+from subledger.operators.joins import among, broadcast_if_small, lookup
+from subledger.operators.merging import added_up, stack, update
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
+IDLE_DAYS = 90
 # Every column that names a user, and what happens to its row when that user is gone.
 USER_LINKS = (
     ("app_users", "referred_by_id", "set_null"),
@@ -71,18 +72,63 @@ def orphan_repair(spark: SparkSession, data_dir: str, **options: Unpack[RunOptio
     return OrphanRepair().run(spark, data_dir, **options)
 
 
+def idle_users(shop: Shop, idle_days: int) -> DataFrame:
+    """The ``id`` of each active-status user who has neither been seen nor had a subscription for so many days."""
+    cutoff = shop.settings.ago(days=idle_days)
+    subscribed = shop.subscriptions.where(F.col("end_date") >= cutoff).selectExpr("user_id AS id").distinct()
+    idle = shop.users.where((F.col("status") == "active") & (F.col("last_activity") < cutoff))
+    return materialize(idle.select("id").join(subscribed, "id", "anti"))
+
+
+def _record_erasures(shop: Shop, gone: DataFrame) -> DataFrame:
+    """What becomes of each smaller record and campaign of the users in ``gone``, or of their subscriptions.
+
+    Campaigns, guest purchases and offers made to other users matter to someone else, so they are only unlinked.
+    """
+    users = broadcast_if_small(gone.selectExpr("user_id", "true AS user_is_gone"))
+    theirs = among(shop.subscriptions, gone, "user_id").selectExpr("id AS subscription_id", "user_id AS owner_id")
+    owned = stack([
+        shop.records().selectExpr("table_name", "row_id AS record_id", "user_id", "subscription_id"),
+        shop.catalog("campaign").selectExpr(
+            "'campaign' AS table_name", "campaign_id AS record_id", "partner_user_id AS user_id"
+        ),
+    ])
+    stays = F.expr(
+        "table_name IN ('campaign', 'guest_purchases') OR table_name = 'discount_offers' AND user_is_gone IS NULL"
+    )
+    return (
+        lookup(lookup(owned, users, "user_id", spread="record_id"), theirs, "subscription_id", spread="record_id")
+        .where("user_is_gone OR owner_id IS NOT NULL")
+        .select("table_name", "record_id", *named(
+            erased_user_id=F.expr("IF(user_is_gone, user_id, owner_id)"),
+            action=F.when(stays, "unlinked").otherwise("deleted"),
+            user_id=F.expr("IF(user_is_gone, NULL, user_id)"),
+            subscription_id=F.expr("IF(owner_id IS NULL, subscription_id, NULL)"),
+        ))
+    )
+
+
+def _erased_tables(shop: Shop, gone: DataFrame, erasures: DataFrame) -> Changes:
+    key, by_row = ["table_name", "row_id"], erasures.withColumnRenamed("record_id", "row_id")
+    remaining = shop.records().join(by_row.where("action = 'deleted'"), key, "anti")
+    unlinked = by_row.where("action = 'unlinked'").select(*key, "user_id", "subscription_id")
+    campaigns = unlinked.selectExpr("table_name AS kind", "row_id AS id", "user_id AS partner_user_id")
+    return {
+        **without_users(shop, gone),
+        **shop.replaced_records(update(remaining, unlinked, key)),
+        "shop_catalog": update(shop.table("shop_catalog"), campaigns, ["kind", "id"]),
+    }
+
+
 @dataclass(frozen=True)
 class Erasure(Step):
-    """Erases active-status users who have neither been seen nor had a subscription for ``idle_days`` days."""
+    """Erases the ``idle_users`` from all tables. Its decisions count each one's rows in the core tables."""
 
-    idle_days: int
+    idle_days: int = IDLE_DAYS
     decisions_table = "erased_users"
 
     def decide(self, shop: Shop) -> DataFrame:
-        cutoff = shop.settings.ago(days=self.idle_days)
-        subscribed = shop.subscriptions.where(F.col("end_date") >= cutoff).selectExpr("user_id AS id").distinct()
-        idle = shop.users.where((F.col("status") == "active") & (F.col("last_activity") < cutoff))
-        erased = materialize(idle.select("id").join(subscribed, "id", "anti"))
+        erased = idle_users(shop, self.idle_days)
         counts = added_up(
             shop.subscriptions.selectExpr("user_id", "1 AS subscriptions_removed"),
             shop.ledger.selectExpr("user_id", "1 AS ledger_removed"),
@@ -97,11 +143,33 @@ class Erasure(Step):
         return erased.selectExpr("id AS user_id").join(counts, "user_id", "left").fillna(0)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return without_users(shop, decisions.select("user_id"))
+        gone = decisions.select("user_id")
+        return _erased_tables(shop, gone, materialize(_record_erasures(shop, gone)))
+
+
+@dataclass(frozen=True)
+class ErasureCascade(Step):
+    """The same erasure, with a decision for each smaller record and campaign instead of each user."""
+
+    idle_days: int
+    decisions_table = "erased_records"
+
+    def decide(self, shop: Shop) -> DataFrame:
+        return _record_erasures(shop, idle_users(shop, self.idle_days).toDF("user_id"))
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        return _erased_tables(shop, idle_users(shop, self.idle_days).toDF("user_id"), decisions)
 
 
 def inactive_user_erasure(
-    spark: SparkSession, data_dir: str, *, idle_days: int = 90, **options: Unpack[RunOptions]
+    spark: SparkSession, data_dir: str, *, idle_days: int = IDLE_DAYS, **options: Unpack[RunOptions]
 ) -> DataFrame:
-    """Erase long-inactive users from the core tables and report what was removed for each."""
+    """Erase long-inactive users from all tables and report what was removed from the core ones for each."""
     return Erasure(idle_days).run(spark, data_dir, **options)
+
+
+def erasure_cascade(
+    spark: SparkSession, data_dir: str, *, idle_days: int = IDLE_DAYS, **options: Unpack[RunOptions]
+) -> DataFrame:
+    """Erase long-inactive users, with a proof of each smaller record and campaign that was deleted or unlinked."""
+    return ErasureCascade(idle_days).run(spark, data_dir, **options).drop("user_id", "subscription_id")

@@ -3,14 +3,15 @@
 from dataclasses import dataclass
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import named
+from subledger.functions.columns import first_label, named
+from subledger.functions.json_text import unpack_json
 from subledger.functions.numbers import at_least, total
 from subledger.maintenance.repairs import with_surplus_flag
-from subledger.operators.joins import lookup
-from subledger.operators.merging import added_up, update
+from subledger.operators.joins import broadcast_if_small, lookup
+from subledger.operators.merging import added_up, stack, update
 from subledger.operators.ordering import first_per_key, nulls_last
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
@@ -20,7 +21,13 @@ from subledger.storage.snapshots import Changes
 # From least to most; a merged account keeps the best.
 PARTNER_STATUSES = ["none", "rejected", "pending", "approved"]
 REPORTED_FIELDS = ["balance_kopeks", "has_had_paid_subscription", "partner_status", "email"]
-MERGED_FIELDS = [*REPORTED_FIELDS, "has_made_first_topup", "email_verified"]
+OUTSIDE_LOGINS = ["google_id", "yandex_id", "discord_id", "vk_id"]
+# What a keeper who lacks it takes from the first placeholder that has it.
+INHERITED_FIELDS = [*OUTSIDE_LOGINS, "referral_commission_percent", "referred_by_id"]
+MERGED_FIELDS = [*REPORTED_FIELDS, "has_made_first_topup", "email_verified", *INHERITED_FIELDS]
+# The smaller tables in which a user may have only one record for each value of this field.
+ONCE_PER_USER = {"group_members": "promo_group_id", "poll_responses": "poll_id", "round_attempts": "round_id"}
+KEEPER_FIRST = "struct(member_id != keeper_id, member_id)"
 HISTORY_FIGURES = ["subscription_count", "ledger_count", "referral_count", "earned_kopeks"]
 
 
@@ -41,7 +48,7 @@ def _with_keeper(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame
     """Add ``<column>_keeper`` for each column of user ids; null where that user is in no group."""
     for column in columns:
         keepers = groups.selectExpr(f"member_id AS {column}", f"keeper_id AS {column}_keeper")
-        rows = lookup(rows, keepers, column, spread="id")
+        rows = lookup(rows, broadcast_if_small(keepers), column, spread=F.struct("*"))
     return rows
 
 
@@ -53,7 +60,10 @@ def _rekeyed(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
 def _merged_accounts(members: DataFrame) -> DataFrame:
     """One row per keeper. Balances add up, debts too; the keeper's email stays, or the first placeholder's fills in."""
     standing = at_least(F.array_position(F.lit(PARTNER_STATUSES), F.col("partner_status")), 1).cast("int")
-    keeper_first = F.expr("IF(email IS NULL, NULL, struct(member_id != keeper_id, member_id))")
+
+    def precedence(field: str) -> Column:
+        return F.when(F.col(field).isNotNull(), F.expr(KEEPER_FIRST))
+
     return (
         members.groupBy(F.col("keeper_id").alias("user_id"))
         .agg(*named(
@@ -62,7 +72,8 @@ def _merged_accounts(members: DataFrame) -> DataFrame:
             has_had_paid_subscription=F.bool_or("has_had_paid_subscription"),
             has_made_first_topup=F.bool_or("has_made_first_topup"),
             partner_status=F.element_at(F.lit(PARTNER_STATUSES), F.max(standing)),
-            contact=F.min_by(F.struct("email", "email_verified"), keeper_first),
+            contact=F.min_by(F.struct("email", "email_verified"), precedence("email")),
+            **{field: F.min_by(field, precedence(field)) for field in INHERITED_FIELDS},
             **{figure: total(figure) for figure in HISTORY_FIGURES},
         ))
         .select("*", "contact.*")
@@ -90,7 +101,8 @@ def _merge_users(users: DataFrame, members: DataFrame) -> DataFrame:
     relinked = _with_keeper(_rekeyed(users, members, "referred_by_id"), members, "id")
     keepers = _merged_accounts(members).selectExpr("user_id AS id", *MERGED_FIELDS)
     placeholders = members.where("member_id != keeper_id").selectExpr(
-        "member_id AS id", "'deleted' AS status", "0 AS balance_kopeks", "NULL AS email", "false AS email_verified"
+        "member_id AS id", "'deleted' AS status", "0 AS balance_kopeks", "NULL AS email", "false AS email_verified",
+        *(f"NULL AS {login}" for login in OUTSIDE_LOGINS),
     )
     return update(update(relinked.withColumn("referred_by_id", inviter), keepers, policy="supplied"), placeholders)
 
@@ -113,32 +125,102 @@ def _merge_registrations(registrations: DataFrame, members: DataFrame) -> DataFr
     return rekeyed.where(~in_group).unionByName(earliest)
 
 
+def _record_moves(shop: Shop, groups: DataFrame) -> DataFrame:
+    """What becomes of each smaller record, callback and campaign that a placeholder owns.
+
+    Admin roles are never inherited, and a record is a duplicate if a member with precedence has its like.
+    """
+    members = broadcast_if_small(groups.select("member_id", "keeper_id"))
+    owned = stack([
+        shop.records().where("table_name != 'users'").selectExpr(
+            "table_name", "row_id AS record_id", "user_id AS member_id", "row_json"
+        ),
+        shop.callbacks.selectExpr(
+            "'payment_callbacks' AS table_name", "callback_id AS record_id", "user_id AS member_id"
+        ),
+        shop.catalog("campaign").selectExpr(
+            "'campaign' AS table_name", "campaign_id AS record_id", "partner_user_id AS member_id"
+        ),
+    ])
+    in_groups = lookup(owned, members, "member_id", spread="record_id", how="inner").distinct()
+    subject = F.coalesce(*(F.when(F.col("table_name") == name, F.col(field)) for name, field in ONCE_PER_USER.items()))
+    parsed = unpack_json(in_groups, "row_json", dict.fromkeys(ONCE_PER_USER.values(), "bigint"))
+    records = materialize(parsed.withColumn("subject", subject))
+    same_thing = ["keeper_id", "table_name", "subject"]
+    holders = records.groupBy(same_thing).agg(F.min_by("member_id", F.expr(KEEPER_FIRST)).alias("holder_id"))
+    action = first_label(
+        {"revoked": F.expr("table_name = 'user_roles'"), "duplicate": F.expr("member_id != holder_id")},
+        otherwise="moved",
+    )
+    return lookup(records.where("member_id != keeper_id"), holders, same_thing, spread="record_id").select(
+        "table_name", "record_id", *named(placeholder_id="member_id", keeper_id="keeper_id", action=action)
+    )
+
+
+def _merged_tables(shop: Shop, members: DataFrame, moves: DataFrame) -> Changes:
+    tables = {
+        "app_users": _merge_users(shop.users, members),
+        "subscriptions": _merge_subscriptions(shop.subscriptions, members),
+        "ledger_entries": _rekeyed(shop.ledger, members, "user_id"),
+        "referral_earnings": _merge_earnings(shop.earnings, members),
+        "campaign_registrations": _merge_registrations(shop.registrations, members),
+        "payment_callbacks": _rekeyed(shop.callbacks, members, "user_id"),
+        "shop_catalog": _rekeyed(shop.table("shop_catalog"), members, "partner_user_id"),
+    }
+    records = (
+        shop.records()
+        .join(moves.withColumnRenamed("record_id", "row_id"), ["table_name", "row_id"], "left")
+        .where("action IS NULL OR action = 'moved'")
+        .withColumn("user_id", F.coalesce("keeper_id", "user_id"))
+    )
+    core = {name: rows.select(shop.table(name).columns) for name, rows in tables.items()}
+    return core | shop.replaced_records(records)
+
+
 @dataclass(frozen=True)
 class AccountMerge(Step):
     """Its decisions have a row per group member, with what that member brings along.
 
-    Invitations and earnings within a group would become a user's own, so they are dropped.
+    Invitations and earnings within a group would become a user's own, so they are dropped. Everything else
+    follows the keeper, withdrawals with the earnings that they paid out.
     """
 
     decisions_table = "merged_members"
 
     def decide(self, shop: Shop) -> DataFrame:
         groups = materialize(merge_groups(shop.users))
-        profiles = shop.users.selectExpr("id AS member_id", *MERGED_FIELDS)
-        return groups.join(profiles, "member_id").join(_history(shop, groups), "member_id", "left")
+        members = groups.join(shop.users.selectExpr("id AS member_id", *MERGED_FIELDS), "member_id")
+        outside_inviter = F.nullif(F.col("referred_by_id"), F.col("keeper_id"))
+        return (
+            _rekeyed(members, groups, "referred_by_id")
+            .withColumn("referred_by_id", outside_inviter)
+            .select(members.columns)
+            .join(_history(shop, groups), "member_id", "left")
+        )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        tables = {
-            "app_users": _merge_users(shop.users, decisions),
-            "subscriptions": _merge_subscriptions(shop.subscriptions, decisions),
-            "ledger_entries": _rekeyed(shop.ledger, decisions, "user_id"),
-            "referral_earnings": _merge_earnings(shop.earnings, decisions),
-            "campaign_registrations": _merge_registrations(shop.registrations, decisions),
-        }
-        return {name: rows.select(shop.table(name).columns) for name, rows in tables.items()}
+        return _merged_tables(shop, decisions, materialize(_record_moves(shop, decisions)))
+
+
+@dataclass(frozen=True)
+class MergeCascade(Step):
+    """The same merge, with a decision for each record instead of each member."""
+
+    decisions_table = "merged_records"
+
+    def decide(self, shop: Shop) -> DataFrame:
+        return _record_moves(shop, materialize(merge_groups(shop.users)))
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        return _merged_tables(shop, materialize(AccountMerge().decide(shop)), decisions)
 
 
 def account_merge(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Merge placeholder accounts into the real account with the same handle, moving money and history."""
     accounts = _merged_accounts(AccountMerge().run(spark, data_dir, **options))
     return accounts.select("user_id", "merged_accounts", *REPORTED_FIELDS, *HISTORY_FIGURES)
+
+
+def merge_cascade(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Merge placeholder accounts, and list what became of each of their records, callbacks and campaigns."""
+    return MergeCascade().run(spark, data_dir, **options)

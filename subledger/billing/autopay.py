@@ -1,5 +1,6 @@
 """Automatic renewal: from the wallet first, and by topping the wallet up from a saved card if that fails."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Unpack
 
@@ -12,9 +13,10 @@ from subledger.functions.numbers import at_least
 from subledger.functions.subscriptions import just_changed_by_panel, updated_subscriptions
 from subledger.functions.times import plus_days, whole_days
 from subledger.operators.joins import lookup
-from subledger.operators.merging import update
-from subledger.payments.books import book
+from subledger.operators.merging import stack
+from subledger.payments.books import ledger_rows
 from subledger.plans.steps import RunOptions, Step
+from subledger.pricing.classic import with_classic_price
 from subledger.pricing.terms import DAYS_PER_MONTH, with_buyer, with_period_price, with_tariff
 from subledger.settings import Settings
 from subledger.sources.shop import Shop
@@ -34,12 +36,28 @@ def _just_expired(settings: Settings, grace_hours: int) -> Column:
     return (F.col("status") == "expired") & (F.col("end_date") >= settings.ago(hours=grace_hours))
 
 
-def _priced_renewals(shop: Shop, is_due: Column) -> DataFrame:
-    """The paid autopay subscriptions that are due, priced for their tariff's shortest period."""
+def _priced_renewals(shop: Shop, is_due: Column, with_classic: bool) -> DataFrame:
+    """The paid autopay subscriptions that are due, priced for their tariff's shortest period, or else a month."""
     due = shop.subscriptions.where("autopay_enabled AND NOT is_trial").where(is_due)
-    periodic = with_tariff(with_buyer(due, shop), shop.catalog("tariff").where("is_daily IS NOT TRUE"))
+    periodic = with_buyer(with_tariff(due, shop.catalog("tariff").where("is_daily IS NOT TRUE")), shop)
     shortest = or_else(F.array_min(F.map_keys("tariff.period_prices")), DAYS_PER_MONTH)
-    return with_period_price(periodic.withColumn("period_days", shortest), shop.settings)
+    priced = [with_period_price(periodic.withColumn("period_days", shortest), shop.settings)]
+    if with_classic:
+        priced.append(with_classic_price(with_buyer(due.where("tariff_id IS NULL"), shop), shop, [DAYS_PER_MONTH]))
+    return stack(priced).withColumn("is_classic", F.col("tariff_id").isNull())
+
+
+def _after_paying(users: DataFrame, renewed: DataFrame) -> DataFrame:
+    """The users with what their renewals left in the wallet, and without the offer that those used."""
+    payers = renewed.groupBy(F.col("user_id").alias("id")).agg(*named(
+        left_kopeks=F.min("balance_after"), used_offer=F.bool_or("had_offer")
+    ))
+    paid = users.join(payers, "id", "left").withColumns({
+        "balance_kopeks": F.coalesce("left_kopeks", "balance_kopeks"),
+        "promo_offer_discount_percent": F.expr("IF(used_offer, 0, promo_offer_discount_percent)"),
+        "promo_offer_discount_expires_at": F.expr("IF(used_offer, NULL, promo_offer_discount_expires_at)"),
+    })
+    return paid.select(users.columns)
 
 
 def failure_notices(shop: Shop) -> DataFrame:
@@ -58,21 +76,23 @@ class Autopay(Step):
     """Renews each user's due subscriptions, those ending first before the others, for as long as the wallet lasts.
 
     ``with_notices`` also queues a notice of each unfunded renewal, and forgets a renewed subscription's sent
-    reminders, so that its next end gets new ones.
+    reminders, so that its next end gets new ones. ``with_classic`` renews classic plans too, in the same queue.
     """
 
     max_lead_days: int = 3
     grace_hours: int = 2
     with_notices: bool = False
+    with_classic: bool = False
     decisions_table = "autopay_charges"
 
     def decide(self, shop: Shop) -> DataFrame:
         now = shop.settings.as_of
         ending_soon = whole_days(now, "end_date") <= _lead_days(self.max_lead_days)
         renewable = (F.col("status") == "active") | _just_expired(shop.settings, self.grace_hours)
-        charges = _priced_renewals(shop, renewable & ending_soon & ~just_changed_by_panel(shop.settings)).selectExpr(
+        is_due = renewable & ending_soon & ~just_changed_by_panel(shop.settings)
+        charges = _priced_renewals(shop, is_due, self.with_classic).selectExpr(
             "id AS subscription_id",
-            "user_id", "end_date", "period_days", "balance_kopeks", "offer_percent",
+            "user_id", "end_date", "period_days", "balance_kopeks", "offer_percent", "is_classic",
             "final_kopeks AS first_kopeks",
             "final_kopeks + offer_discount_kopeks AS later_kopeks",
         )
@@ -85,19 +105,18 @@ class Autopay(Step):
                 end_date=F.when(paid, plus_days(at_least("end_date", now), "period_days")).otherwise(F.col("end_date")),
                 balance_after="balance_after",
                 had_offer=F.col("offer_percent") > 0,
+                is_classic="is_classic",
             ),
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         renewed = decisions.where("outcome = 'renewed'")
-        changes = book(shop, wallet_debits(renewed, "Automatic renewal"), ["subscription_id"])
-        used_offers = renewed.where("had_offer").selectExpr(
-            "user_id AS id", "0 AS promo_offer_discount_percent", "NULL AS promo_offer_discount_expires_at"
-        )
-        changes["app_users"] = update(changes["app_users"], used_offers.distinct())
-        changes["subscriptions"] = updated_subscriptions(
-            shop.subscriptions, renewed.selectExpr("subscription_id", "end_date", "'active' AS status"), shop.settings
-        )
+        extended = renewed.selectExpr("subscription_id", "end_date", "'active' AS status")
+        changes = {
+            "ledger_entries": ledger_rows(shop, wallet_debits(renewed, "Automatic renewal"), ["subscription_id"]),
+            "app_users": _after_paying(shop.users, renewed),
+            "subscriptions": updated_subscriptions(shop.subscriptions, extended, shop.settings),
+        }
         if self.with_notices:
             sent, renewed_ids = shop.table("sent_notifications"), renewed.select("subscription_id")
             changes["sent_notifications"] = lookup(sent, renewed_ids, "subscription_id", spread="id", how="anti")
@@ -107,7 +126,7 @@ class Autopay(Step):
 
 def autopay_run(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Renew due subscriptions from each user's wallet, with group discounts and a one-time offer."""
-    return Autopay().run(spark, data_dir, **options).drop("had_offer")
+    return Autopay().run(spark, data_dir, **options).drop("had_offer", "is_classic")
 
 
 @dataclass(frozen=True)
@@ -121,15 +140,16 @@ class CardTopups(Step):
     max_lead_days: int = 4
     grace_hours: int = 48
     least_topup_kopeks: int = 5_000
+    with_classic: bool = False
     decisions_table = "card_topups"
 
     def decide(self, shop: Shop) -> DataFrame:
         ending_soon = F.col("end_date") <= plus_days(shop.settings.as_of, _lead_days(self.max_lead_days))
         is_due = (F.col("status") == "active") & ending_soon | _just_expired(shop.settings, self.grace_hours)
         short = (
-            _priced_renewals(shop, is_due)
+            _priced_renewals(shop, is_due, self.with_classic)
             .where("final_kopeks > greatest(balance_kopeks, 0)")
-            .selectExpr("id AS subscription_id", "user_id", "final_kopeks - balance_kopeks AS shortfall_kopeks")
+            .selectExpr("*", "id AS subscription_id", "final_kopeks - balance_kopeks AS shortfall_kopeks")
         )
         cards = shop.table("saved_cards").where("is_active").groupBy("user_id").agg(F.max("id").alias("card_id"))
         has_card = F.col("card_id").isNotNull()
@@ -139,8 +159,10 @@ class CardTopups(Step):
                 outcome=F.when(has_card, "charge").otherwise("no_card"),
                 shortfall_kopeks="shortfall_kopeks",
                 topup_kopeks=F.when(has_card, at_least("shortfall_kopeks", self.least_topup_kopeks)),
-                card_id="card_id",
+                price_kopeks="final_kopeks",
+                balance_after="balance_kopeks",
             ),
+            "card_id", "is_classic", "end_date",
         )
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
@@ -152,4 +174,28 @@ class CardTopups(Step):
 
 def card_topup_plan(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
     """Plan saved-card top-ups for autopay subscriptions whose wallet cannot cover the renewal."""
-    return CardTopups().run(spark, data_dir, **options).drop("card_id")
+    topups = CardTopups().run(spark, data_dir, **options)
+    return topups.select("subscription_id", "user_id", "outcome", "shortfall_kopeks", "topup_kopeks")
+
+
+@dataclass(frozen=True)
+class AllPlansRenewal(Step):
+    """Renews plans of both kinds, plans the top-ups on what that leaves, and reports the two stages together."""
+
+    decisions_table = "renewal_stages"
+    stages = {"autopay": Autopay(with_classic=True), "topup": CardTopups(with_classic=True)}
+
+    def earlier_steps(self) -> Sequence[Step]:
+        return list(self.stages.values())
+
+    def decide(self, shop: Shop) -> DataFrame:
+        both = (shop.table(step.decisions_table).withColumn("stage", F.lit(name)) for name, step in self.stages.items())
+        return stack(both).select(
+            "stage", "subscription_id", "user_id", "is_classic", "outcome", "price_kopeks", "end_date",
+            "balance_after", "topup_kopeks",
+        )
+
+
+def classic_autopay_run(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+    """Renew classic and tariff plans from one wallet and one offer, then plan card top-ups for what is unfunded."""
+    return AllPlansRenewal().run(spark, data_dir, **options)

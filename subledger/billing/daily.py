@@ -39,13 +39,13 @@ class DailyBilling(Step):
     decisions_table = "daily_charges"
 
     def decide(self, shop: Shop) -> DataFrame:
-        unpaused = with_buyer(shop.subscriptions.where("NOT is_trial AND NOT is_daily_paused"), shop)
+        unpaused = shop.subscriptions.where("NOT is_trial AND NOT is_daily_paused")
+        daily = with_tariff(unpaused, shop.catalog("tariff").where("is_active AND is_daily"))
         day_price = or_else("tariff.daily_price_kopeks", 0)
         price = discounted(day_price, period_discount(1))
         charges = (
-            with_tariff(
-                unpaused.where("user_status = 'active'"), shop.catalog("tariff").where("is_active AND is_daily")
-            )
+            with_buyer(daily, shop)
+            .where("user_status = 'active'")
             .select(
                 "user_id", "status", "end_date", "last_daily_charge_at", "balance_kopeks",
                 *named(

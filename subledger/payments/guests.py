@@ -27,8 +27,8 @@ class GuestRecovery(Step):
     A gift without a recipient and an activation without a user wait for a person, so they are not retried.
     """
 
-    max_age_hours: int
-    max_retries: int
+    max_age_hours: int = 24
+    max_retries: int = 20
     decisions_table = "guest_recoveries"
 
     def decide(self, shop: Shop) -> DataFrame:

@@ -4,14 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.billing.autopay import Autopay, CardTopups
 from subledger.functions.columns import named, or_else
+from subledger.lifecycle.channels import ChannelCompliance
 from subledger.lifecycle.expiry import ExpirySweep, OfferCleanup
 from subledger.lifecycle.notices import ExpiryReminders, NewUsageWarnings, Winback
+from subledger.maintenance.integrity import Erasure
 from subledger.operators.merging import added_up
+from subledger.panel.sync import SyncByAccount
+from subledger.payments.guests import GuestRecovery
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
 
@@ -21,30 +25,45 @@ class Stage(NamedTuple):
 
     name: str
     step: Step
-    outcome: str
+    outcome: str | Column
     amount: str | None = None
 
 
-# The order matters: an expired offer must not discount a renewal, and autopay must come before expiry.
-STAGES = (
-    Stage("offer_cleanup", OfferCleanup(), "action"),
-    Stage("autopay", Autopay(with_notices=True), "outcome", "price_kopeks"),
-    Stage("card_topups", CardTopups(), "outcome", "topup_kopeks"),
-    Stage("expiry", ExpirySweep(), "outcome"),
-    Stage("reminders", ExpiryReminders(), "notification_type"),
-    Stage("winback", Winback(), "notification_type"),
-    Stage("warnings", NewUsageWarnings(), "warning"),
-)
+EXTRA_STAGES = ("channels", "guest_purchases", "erasure", "panel_sync")
 
 
 @dataclass(frozen=True)
 class MonitoringCycle(Step):
     """Runs the stages and logs each one's outcomes; a stage that found nothing logs ``nothing_due``."""
 
+    with_classic: bool = False
+    extra_stages: tuple[str, ...] = ()
     decisions_table = "monitoring_log"
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.extra_stages) - set(EXTRA_STAGES):
+            raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {', '.join(EXTRA_STAGES)}")
+
+    @property
+    def stages(self) -> list[Stage]:
+        """The order matters: an expired offer must not discount a renewal, and autopay must come before expiry."""
+        every = (
+            Stage("offer_cleanup", OfferCleanup(), "action"),
+            Stage("autopay", Autopay(with_notices=True, with_classic=self.with_classic), "outcome", "price_kopeks"),
+            Stage("card_topups", CardTopups(with_classic=self.with_classic), "outcome", "topup_kopeks"),
+            Stage("expiry", ExpirySweep(), "outcome"),
+            Stage("reminders", ExpiryReminders(), "notification_type"),
+            Stage("channels", ChannelCompliance(), "action"),
+            Stage("winback", Winback(), "notification_type"),
+            Stage("warnings", NewUsageWarnings(), "warning"),
+            Stage("guest_purchases", GuestRecovery(), "action"),
+            Stage("erasure", Erasure(), F.lit("erased")),
+            Stage("panel_sync", SyncByAccount(), "action"),
+        )
+        return [stage for stage in every if stage.name not in EXTRA_STAGES or stage.name in self.extra_stages]
+
     def earlier_steps(self) -> Sequence[Step]:
-        return [stage.step for stage in STAGES]
+        return [stage.step for stage in self.stages]
 
     def decide(self, shop: Shop) -> DataFrame:
         outcomes = added_up(
@@ -52,11 +71,11 @@ class MonitoringCycle(Step):
                 shop.table(stage.step.decisions_table).select(*named(
                     stage=F.lit(stage.name), outcome=stage.outcome, records=1, amount_kopeks=stage.amount or 0
                 ))
-                for stage in STAGES
+                for stage in self.stages
             ),
             by=["stage", "outcome"],
         )
-        stages = shop.spark.tvf.posexplode(F.lit([stage.name for stage in STAGES])).toDF("position", "stage")
+        stages = shop.spark.tvf.posexplode(F.lit([stage.name for stage in self.stages])).toDF("position", "stage")
         return stages.join(outcomes, "stage", "left").select(*named(
             stage_number=F.col("position") + 1,
             stage="stage",
@@ -67,6 +86,17 @@ class MonitoringCycle(Step):
         ))
 
 
-def monitoring_cycle(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
-    """Run offer clean-up, autopay, card top-ups, expiry, reminders, win-back and warnings, and return the run log."""
-    return MonitoringCycle().run(spark, data_dir, **options)
+def monitoring_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    with_classic: bool = False,
+    extra_stages: tuple[str, ...] = (),
+    **options: Unpack[RunOptions],
+) -> DataFrame:
+    """Run offer clean-up, autopay, card top-ups, expiry, reminders, win-back and warnings, and return the run log.
+
+    ``with_classic`` renews classic plans too. ``extra_stages`` may add channels, guest_purchases, erasure and
+    panel_sync, each of which runs in its fixed place.
+    """
+    return MonitoringCycle(with_classic, tuple(extra_stages)).run(spark, data_dir, **options)

@@ -1,10 +1,12 @@
 """Quotes for classic plans, which have no tariff but are put together from squads, traffic and devices."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named, or_else
-from subledger.functions.numbers import at_least, discounted
+from subledger.functions.numbers import at_least, discounted, percent_of
 from subledger.functions.subscriptions import is_live
 from subledger.operators.ordering import first_per_key
 from subledger.pricing.terms import billed_months, period_discount, with_buyer
@@ -32,18 +34,18 @@ def monthly_traffic_price() -> Column:
     return F.when(limit == 0, UNLIMITED_TRAFFIC_KOPEKS).otherwise(_tier_price(limit - bought) + _tier_price(bought))
 
 
-def quote_classic_plans(shop: Shop) -> DataFrame:
-    """A price for every period: the period's own, plus squads, traffic and devices for each month.
+def with_classic_price(plans: DataFrame, shop: Shop, periods: Iterable[int]) -> DataFrame:
+    """One row per plan, given with its buyer, and ``period_days``, with its list and final price and the offer's part.
 
-    The promo group discounts each part before it is multiplied by the months; the personal offer then
-    discounts the sum. A squad that is not in the catalogue is free, and one listed twice is charged twice.
+    The list price is the period's own, plus squads, traffic and devices for each month. The promo group discounts
+    each part before it is multiplied by the months; the personal offer then discounts the sum. A squad that is not
+    in the catalogue is free, and one listed twice is charged twice.
     """
     squads = first_per_key(shop.catalog("squad").where("uuid IS NOT NULL"), ["uuid"], ["squad_id"], ["price_kopeks"])
     squad_prices = squads.agg(F.map_from_entries(F.collect_list(F.struct("uuid", "price_kopeks")))).scalar()
-    periods = F.create_map(*(F.lit(number) for entry in PERIOD_KOPEKS.items() for number in entry))
-    plans = (
-        with_buyer(shop.subscriptions.where("tariff_id IS NULL"), shop)
-        .withColumn("squad_prices", squad_prices)
+    period_prices = F.create_map(*(F.lit(number) for days in periods for number in (days, PERIOD_KOPEKS[days])))
+    parts = (
+        plans.withColumn("squad_prices", squad_prices)
         .withColumns({
             "squads": F.expr(
                 "coalesce(aggregate(connected_squads, 0L, (sum, uuid) -> sum + coalesce(squad_prices[uuid], 0)), 0)"
@@ -54,7 +56,7 @@ def quote_classic_plans(shop: Shop) -> DataFrame:
                 * shop.settings.default_device_kopeks
             ),
         })
-        .select("*", F.explode(periods).alias("period_days", "period_kopeks"))
+        .select("*", F.explode(period_prices).alias("period_days", "period_kopeks"))
     )
     months = billed_months("period_days")
     after_group = (
@@ -66,17 +68,18 @@ def quote_classic_plans(shop: Shop) -> DataFrame:
             + discounted("devices", "device_percent")
         )
     )
-    return plans.withColumn("after_group", after_group).select(*named(
-        subscription_id="id",
-        period_days="period_days",
+    return parts.withColumn("after_group", after_group).select(*plans.columns, "period_days", *named(
         list_kopeks=F.col("period_kopeks") + months * F.expr("squads + traffic + devices"),
+        offer_discount_kopeks=percent_of("after_group", "offer_percent"),
         final_kopeks=discounted("after_group", "offer_percent"),
     ))
 
 
 def classic_quotes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Price the renewal of every classic plan for each period on the price list."""
-    return quote_classic_plans(Shop.open(spark, data_dir, settings))
+    shop = Shop.open(spark, data_dir, settings)
+    priced = with_classic_price(with_buyer(shop.subscriptions.where("tariff_id IS NULL"), shop), shop, PERIOD_KOPEKS)
+    return priced.selectExpr("id AS subscription_id", "period_days", "list_kopeks", "final_kopeks")
 
 
 def traffic_reset_quotes(

@@ -35,6 +35,13 @@ def _standing() -> Column:
     return F.expr("struct(coalesce(priority, 0) AS priority, promo_group_id)")
 
 
+def primary_groups(memberships: DataFrame, groups: DataFrame) -> DataFrame:
+    """``user_id`` and the ``promo_group_id`` of highest precedence among their memberships of known groups."""
+    standings = broadcast_if_small(groups.select("promo_group_id", _standing().alias("standing")))
+    best = F.max("standing")["promo_group_id"].alias("promo_group_id")
+    return memberships.join(standings, "promo_group_id").groupBy("user_id").agg(best)
+
+
 def _is_automatic() -> Column:
     return is_true(F.col("assigned_by").isin(*AUTOMATIC_ASSIGNERS))
 

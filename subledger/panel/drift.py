@@ -81,7 +81,7 @@ def panel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class OrphanedSubscriptions(Step):
-    """Disables the subscriptions of users whose chat id has no account in the panel.
+    """Disables a subscription if the panel lists neither its own account nor any with its user's chat id.
 
     A listing without any chat id is taken for a failed download, and disables nothing.
     """
@@ -89,10 +89,12 @@ class OrphanedSubscriptions(Step):
     decisions_table = "orphaned_subscriptions"
 
     def decide(self, shop: Shop) -> DataFrame:
-        listed = materialize(panel_listing(shop.table("panel_feed")).select("telegram_id").dropna().distinct())
-        chats = shop.users.where(F.col("telegram_id").isNotNull() & F.lit(not listed.isEmpty()))
-        unlisted = lookup(chats, listed, "telegram_id", spread="id", how="anti")
-        expected = shop.subscriptions.where(~is_true(F.col("status").isin(*SWITCHED_OFF)))
+        listing = materialize(panel_listing(shop.table("panel_feed")).select("telegram_id", "panel_uuid"))
+        listed_chats, listed_accounts = (listing.select(name).dropna().distinct() for name in listing.columns)
+        chats = shop.users.where(F.col("telegram_id").isNotNull() & F.lit(not listed_chats.isEmpty()))
+        unlisted = lookup(chats, listed_chats, "telegram_id", spread="id", how="anti")
+        switched_on = shop.subscriptions.where(~is_true(F.col("status").isin(*SWITCHED_OFF)))
+        expected = lookup(switched_on, listed_accounts, "panel_uuid", spread="id", how="anti")
         return (
             owned_by(expected, unlisted, "telegram_id")
             .selectExpr("id AS subscription_id", "user_id", "telegram_id", "status AS previous_status")

@@ -19,7 +19,8 @@ WITH clock AS (SELECT TIMESTAMPTZ '2024-01-30 23:59:59+00' AS now), panel AS (
 ), unmatched AS (
     SELECT *, coalesce(
         (SELECT min(id) FROM app_users WHERE telegram_id = chat),
-        (SELECT min(id) FROM app_users u WHERE lower(trim(u.email)) = nullif(lower(trim(r.email)), ''))) AS owner
+        (SELECT min(id) FROM app_users u
+            WHERE email_verified AND lower(u.email) = nullif(lower(trim(r.email)), ''))) AS owner
     FROM records r WHERE NOT EXISTS (FROM subscriptions WHERE panel_uuid = r.uuid)
 )
 SELECT id::VARCHAR AS target, user_id,

@@ -76,10 +76,11 @@ def _created(accounts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _with_owner(accounts: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``user_id``: the first user with the account's chat id, else with its email, trimmed and in any case."""
+    """Add ``user_id``: the first user with the account's chat id, else who verified its trimmed email, in any case."""
     address = non_empty(F.lower(stripped("email"))).alias("address")
     by_chat = users.groupBy("telegram_id").agg(F.min("id").alias("chat_owner"))
-    by_email = users.groupBy(address).agg(F.min("id").alias("email_owner"))
+    verified = users.where("email_verified")
+    by_email = verified.groupBy(F.lower("email").alias("address")).agg(F.min("id").alias("email_owner"))
     owned = lookup(accounts.select("*", address), by_chat, "telegram_id", spread="panel_uuid")
     owned = lookup(owned, by_email, "address", spread="panel_uuid")
     return owned.withColumn("user_id", F.coalesce("chat_owner", "email_owner"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Unpack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import is_true, labels, named, or_else
+from subledger.functions.columns import equal_to, is_true, labels, named, or_else, within
 from subledger.functions.numbers import percent, total
 from subledger.functions.text import mentions
 from subledger.operators.joins import flagged_keys, lookup
@@ -115,27 +116,46 @@ def gateway_reconciliation(spark: SparkSession, data_dir: str, **options: Unpack
 
 
 def _search_test(text: str) -> Column:
-    """Read a search text by its look: ``@handle``, a chat id, part of an email, or part of an invoice id."""
+    """Read a search text by its look: ``@handle``, part of an email, or part of an invoice id or a whole chat id."""
     text = text.strip()
     if text.startswith("@"):
         return mentions("username", [text.lstrip("@")])
-    if text.isdecimal():
-        return F.col("telegram_id") == F.lit(text).try_cast("bigint")
-    return mentions("email" if "@" in text else "external_id", [text])
+    if "@" in text:
+        return mentions("email", [text])
+    return mentions("external_id", [text]) | (F.col("telegram_id") == F.lit(text).try_cast("bigint"))
 
 
-def search_payments(callbacks: DataFrame, users: DataFrame, texts: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class PaymentFilter:
+    """Narrows a search by a payment's latest callback. ``state`` is paid, cancelled or pending; times are inclusive."""
+
+    state: str | None = None
+    payment_method: str | None = None
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def condition(self) -> Column:
+        in_period = within("event_at", self.since, self.until)
+        return equal_to(state=self.state, payment_method=self.payment_method) & in_period
+
+
+def search_payments(callbacks: DataFrame, users: DataFrame, texts: Sequence[str], only: PaymentFilter) -> DataFrame:
     """One row per search text and payment that it finds, in the payment's current state."""
+    payments = _latest_callbacks(callbacks).withColumn("state", payment_state()).where(only.condition())
     payers = users.selectExpr("id AS user_id", "username", "telegram_id", "email")
-    return lookup(_latest_callbacks(callbacks), payers, "user_id", spread="external_id").select(
+    return lookup(payments, payers, "user_id", spread="external_id").select(
         F.explode(labels({text: _search_test(text) for text in texts})).alias("search_text"),
-        *PAYMENT_KEY, "user_id", "amount_kopeks",
-        payment_state().alias("state"),
-        "event_at",
+        *PAYMENT_KEY, "user_id", "amount_kopeks", "state", "event_at",
     )
 
 
-def payment_search(spark: SparkSession, data_dir: str, *, texts: tuple[str, ...] = EXAMPLE_SEARCHES) -> DataFrame:
+def payment_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    texts: tuple[str, ...] = EXAMPLE_SEARCHES,
+    only: PaymentFilter = PaymentFilter(),
+) -> DataFrame:
     """Run a batch of searches over all gateways' payments by the payer's handle, chat id or email, or by invoice."""
     shop = Shop.open(spark, data_dir)
-    return search_payments(shop.callbacks, shop.users, texts)
+    return search_payments(shop.callbacks, shop.users, texts, only)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, is_true
+from subledger.functions.columns import first_label, is_true, named
 from subledger.functions.json_text import unpack_json
 from subledger.functions.text import non_blank
 from subledger.functions.times import iso_time
@@ -51,9 +51,9 @@ def usage_reports(samples: DataFrame) -> DataFrame:
 
 
 def bytes_per_account(usage: DataFrame, by: str | Column) -> DataFrame:
-    """``panel_uuid``, ``by`` and the ``bytes`` of the distinct usage reports that have an account."""
+    """``panel_uuid``, ``by``, and the ``bytes`` and ``last_ts`` of the distinct usage reports that have an account."""
     def add_up(reports: DataFrame) -> DataFrame:
-        return reports.distinct().groupBy("panel_uuid", by).agg(F.sum("byte_count").alias("bytes"))
+        return reports.distinct().groupBy("panel_uuid", by).agg(*named(bytes=F.sum("byte_count"), last_ts=F.max("ts")))
 
     return per_key(usage.where("panel_uuid IS NOT NULL"), "panel_uuid", add_up)
 

@@ -25,6 +25,7 @@ class UserFilter:
     """Narrows a list of users. A field that is None lets everyone through; bounds are inclusive."""
 
     status: str | None = None
+    partner_status: str | None = None
     promo_group_id: int | None = None
     campaign_id: int | None = None
     tariff_id: int | None = None
@@ -36,7 +37,7 @@ class UserFilter:
 
     def apply(self, shop: Shop) -> DataFrame:
         users = shop.users.where(
-            equal_to(status=self.status, promo_group_id=self.promo_group_id)
+            equal_to(status=self.status, partner_status=self.partner_status, promo_group_id=self.promo_group_id)
             & within("balance_kopeks", self.min_balance_kopeks, self.max_balance_kopeks)
             & within("created_at", self.created_from, self.created_until)
             & within(whole_days("last_activity", shop.settings.as_of), self.min_idle_days, None)

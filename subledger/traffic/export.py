@@ -37,29 +37,35 @@ def account_owners(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrafficExport(Step):
-    """Sums each account owner's traffic over the last ``days`` UTC dates and rates it against two daily limits."""
+    """Sums each account owner's traffic over the last ``days`` UTC dates and rates it against two daily limits.
+
+    If ``nodes`` are given, only the traffic on those counts.
+    """
 
     days: int
     total_gb_per_day: float
     node_gb_per_day: float
+    nodes: tuple[str, ...] = ()
     decisions_table = "user_traffic"
 
     def decide(self, shop: Shop) -> DataFrame:
         owners = materialize(account_owners(shop.users, shop.subscriptions))
         in_period = on_last_dates("ts", self.days, shop.settings)
         catalogued = flagged_keys(shop.catalog("node"), "catalogued", F.col("uuid").alias("node_uuid"))
-        usage = usage_reports(shop.table("traffic_samples")).where(in_period & F.col("node_uuid").isNotNull())
+        on_nodes = F.col("node_uuid").isin(*self.nodes) if self.nodes else F.col("node_uuid").isNotNull()
+        usage = usage_reports(shop.table("traffic_samples")).where(in_period & on_nodes)
         traffic = (
             bytes_per_account(usage, "node_uuid")
             .join(owners, "panel_uuid")
             .groupBy("user_id", "node_uuid")
-            .agg(F.sum("bytes").alias("bytes"))
+            .agg(*named(bytes=F.sum("bytes"), last_ts=F.max("last_ts")))
             .join(broadcast_if_small(catalogued), "node_uuid", "left")
             .groupBy("user_id")
             .agg(*named(
                 total_bytes=F.sum("bytes"),
                 node_count=F.count("*"),
                 top_node_bytes=F.max("bytes"),
+                last_node_uuid=F.max(F.struct("last_ts", "node_uuid"))["node_uuid"],
                 by_node=F.expr("map_from_entries(collect_list(IF(catalogued, struct(node_uuid, bytes), NULL)))"),
                 other_nodes_bytes=total("bytes", F.col("catalogued").isNull()),
             ))
@@ -87,7 +93,7 @@ class TrafficExport(Step):
             .join(current_subscriptions(shop.subscriptions, "tariff_id", "status"), "user_id", "left")
             .join(broadcast_if_small(shop.catalog("tariff").select("tariff_id", "title")), "tariff_id", "left")
         )
-        details = named(tariff=defused(F.col("title")), subscription_status="status")
+        details = named(tariff=defused(F.col("title")), subscription_status="status", last_node="last_node_uuid")
         per_node = [
             or_else(F.col("by_node")[uuid], 0).alias(f"node {number} {title or uuid}")
             for number, title, uuid in sorted(nodes)
@@ -103,10 +109,11 @@ def traffic_export(
     days: int = 30,
     total_gb_per_day: float = 10,
     node_gb_per_day: float = 6,
+    nodes: tuple[str, ...] = (),
     **options: Unpack[RunOptions],
 ) -> DataFrame:
     """Export every user's traffic per node as CSV, with their spend and an abuse risk level."""
-    export = TrafficExport(days, total_gb_per_day, node_gb_per_day)
+    export = TrafficExport(days, total_gb_per_day, node_gb_per_day, nodes)
     return export.run(spark, data_dir, **options).select(REPORT_COLUMNS)
 
 

@@ -20,27 +20,32 @@ from subledger.storage.snapshots import Changes, Export
 
 
 class Rules(NamedTuple):
-    """A user has each of the ``flags`` that any of their subscriptions passes; ``segments`` test users and flags."""
+    """A user has each of the ``flags`` that any of their subscriptions passes; ``segments`` test users and flags.
+
+    They are also in each segment that ``named_segment`` gives for a subscription, such as that of its tariff.
+    """
 
     flags: dict[str, Column]
     segments: dict[str, Column]
+    named_segment: Column | None = None
 
 
 def _members(users: DataFrame, subscriptions: DataFrame, rules: Rules) -> DataFrame:
     """``segment`` and ``user_id`` for each segment whose test a user passes."""
-    per_user = (
-        subscriptions.groupBy(F.col("user_id").alias("id"))
-        .agg(*(F.bool_or(test).alias(flag) for flag, test in rules.flags.items()))
+    per_user = subscriptions.groupBy(F.col("user_id").alias("id")).agg(
+        F.collect_set(F.lit(rules.named_segment).cast("string")).alias("named_segments"),
+        *(F.bool_or(test).alias(flag) for flag, test in rules.flags.items()),
     )
     flagged = users.join(per_user, "id", "left").fillna(False, list(rules.flags))
-    return flagged.select(*named(segment=F.explode(labels(rules.segments)), user_id="id"))
+    segments = F.concat(labels(rules.segments), or_else("named_segments", F.array()))
+    return flagged.select(*named(segment=F.explode(segments), user_id="id"))
 
 
 class Audiences(Step):
     """Writes a folder of recipients per segment, and the segments' sizes as counted from those lists."""
 
     def layout(self, decisions: DataFrame) -> Export:
-        return Export(decisions, partition_by=["segment"])
+        return Export(decisions.hint("rebalance", "segment"), partition_by=["segment"])
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         return {f"{self.decisions_table}_sizes": decisions.groupBy("segment").agg(F.count("*").alias("recipients"))}
@@ -54,15 +59,16 @@ class BroadcastAudiences(Audiences):
     decisions_table = "broadcast_recipients"
 
     def decide(self, shop: Shop) -> DataFrame:
-        return self._by_rules(shop, self._rules(shop.settings)).unionByName(self._by_tariff(shop))
+        return self._by_rules(shop, self._rules(shop.settings))
 
     def members_of(self, shop: Shop, segment: str) -> DataFrame:
         """The ``user_id`` values of one segment, computed without the others."""
-        flags, segments = self._rules(shop.settings)
+        flags, segments, by_tariff = self._rules(shop.settings)
         if segment in segments:
             return self._by_rules(shop, Rules(flags, {segment: segments[segment]})).select("user_id")
         if re.fullmatch(r"tariff_-?\d+", segment):
-            return self._by_tariff(shop).where(F.col("segment") == segment).select("user_id")
+            on_tariff = Rules({"on_tariff": by_tariff == segment}, {segment: F.col("on_tariff")})
+            return self._by_rules(shop, on_tariff).select("user_id")
         raise ValueError(f"Unknown segment {segment!r}; choose tariff_<id> or one of {', '.join(segments)}")
 
     @staticmethod
@@ -70,15 +76,6 @@ class BroadcastAudiences(Audiences):
         subscriptions = with_daily_flags(shop.subscriptions, shop.catalog("tariff"))
         return _members(shop.users.where("status = 'active'"), subscriptions, rules)
 
-    @staticmethod
-    def _by_tariff(shop: Shop) -> DataFrame:
-        return (
-            shop.subscriptions.where(is_live(shop.settings) & F.col("tariff_id").isNotNull())
-            .selectExpr("'tariff_' || tariff_id AS segment", "user_id")
-            .distinct()
-            .join(shop.users.where("status = 'active'").selectExpr("id AS user_id"), "user_id", "semi")
-        )
-
     def _rules(self, settings: Settings) -> Rules:
         status, end = F.col("status"), F.col("end_date")
         live, trial, ended = is_live(settings), F.col("is_trial"), end <= settings.as_of
@@ -108,7 +105,7 @@ class BroadcastAudiences(Audiences):
             "referred": F.col("referred_by_id").isNotNull(),
             "direct": F.col("referred_by_id").isNull(),
         }
-        return Rules(flags, segments)
+        return Rules(flags, segments, F.when(live, F.expr("'tariff_' || tariff_id")))
 
 
 def broadcast_audiences(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import named
 from subledger.functions.numbers import percent, trend
 from subledger.functions.times import utc_date, utc_hour, whole_days
+from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.ordering import top_per_key
 from subledger.operators.series import zero_filled
 from subledger.settings import DEFAULTS, Settings
@@ -48,9 +49,10 @@ def rank_clickers(clicks: DataFrame, count: int, sequence_length: int) -> DataFr
         .limit(count)
         .withColumn("standing", F.row_number().over(Window.orderBy(*busiest_first)))
     )
+    their_clicks = lookup(clicks, broadcast_if_small(leaders), "user_id", spread="event_id", how="inner")
     newest_first = [F.desc("ts"), F.desc("event_id"), "button_id"]
     return (
-        top_per_key(clicks.join(F.broadcast(leaders), "user_id"), ["user_id"], newest_first, sequence_length)
+        top_per_key(their_clicks, ["user_id"], newest_first, sequence_length)
         .groupBy("standing", "user_id", "click_count", "last_click_at")
         .agg(F.expr("sort_array(collect_list(struct(place, button_id))).button_id AS recent_buttons"))
         .withColumnRenamed("standing", "place")

@@ -34,7 +34,7 @@ def _quality(scores: DataFrame, training_users: int, model_path: str | None) ->
     positives, held_out_users = _count_labels(held_out)
     area = None
     if 0 < positives < held_out_users:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
         area = evaluator.evaluate(held_out.selectExpr("double(label) AS label", "probability"))
     return held_out.agg(*named(
         training_users=F.lit(training_users).cast("bigint"),

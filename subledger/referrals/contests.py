@@ -10,9 +10,10 @@ from subledger.functions.columns import first_label, is_true, named, or_else
 from subledger.functions.ledger import is_deposit, is_purchase, magnitude, spend_per_user
 from subledger.functions.numbers import total
 from subledger.functions.times import DAY, micros
+from subledger.operators.joins import among
 from subledger.operators.merging import added_up
 from subledger.operators.ordering import numbered
-from subledger.operators.ranges import join_ranges
+from subledger.operators.ranges import RangeIndex
 from subledger.plans.steps import RunOptions, Step
 from subledger.referrals.stats import invitations
 from subledger.sources.shop import Shop
@@ -38,10 +39,13 @@ def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame)
 
     ``scored_at`` is the signup or the first purchase, by the contest's type; null if the referral does not score.
     """
-    windows = contest_windows(contests)
+    windows = RangeIndex(contest_windows(contests))
+    in_any = F.col("created_at").between(*(F.timestamp_micros(F.lit(bound)) for bound in (windows.low, windows.high)))
+    invited = invitations(users).where(in_any)
     deposit = is_deposit() & F.col("payment_method").isNotNull()
+    paid = ledger.where((is_purchase() | deposit) & in_any)
     payments = (
-        join_ranges(ledger.where(is_purchase() | deposit), micros("created_at"), windows)
+        windows.join(among(paid, invited.selectExpr("referral_id AS user_id"), "user_id"), micros("created_at"))
         .groupBy("contest_id", F.col("user_id").alias("referral_id"))
         .agg(*named(
             first_paid_at=F.min(F.when(is_purchase(), F.col("created_at"))),
@@ -53,7 +57,7 @@ def contest_referrals(contests: DataFrame, users: DataFrame, ledger: DataFrame)
         "CASE contest_type WHEN 'referral_registered' THEN created_at WHEN 'referral_paid' THEN first_paid_at END"
     )
     return (
-        join_ranges(invitations(users), micros("created_at"), windows)
+        windows.join(invited, micros("created_at"))
         .join(payments, CONTEST_EVENT_KEY, "left")
         .select(
             *CONTEST_EVENT_KEY, "referrer_id", "first_paid_at",

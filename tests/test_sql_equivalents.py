@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from subledger.jobs import all_jobs, equivalent_sql
 from tests.awkward import write_awkward_copy
@@ -22,8 +23,27 @@ def inputs(spark, as_if_large, sample_dir, awkward_dir) -> dict:
     return {"ordinary": (spark, sample_dir), "awkward": (as_if_large, awkward_dir)}
 
 
+def assert_scales(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert [slow for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if slow in plan] == []
+
+
+@pytest.fixture(scope="module")
+def checked_writes() -> Iterator[None]:
+    """A job that writes returns a bare scan, so the plans that do its work are checked as they are written."""
+    create = DataFrameWriter.__init__
+
+    def check_then_create(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scales(rows)
+        create(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_then_create)
+        yield
+
+
 @pytest.fixture(scope="module")
-def results(request, inputs) -> Iterator[dict[tuple[str, str], Future]]:
+def results(request, inputs, checked_writes) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected jobs, started a few at a time: on small tables one alone leaves most cores idle."""
     def compute(tables: str, name: str):
         result = JOBS[name](*inputs[tables])
@@ -43,5 +63,4 @@ def test_job_matches_its_sql(results, inputs, tables, name):
     assert result.columns == columns
     assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
     assert found or tables == "awkward"
-    plan = plan_of(result)
-    assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
+    assert_scales(result)

@@ -19,6 +19,7 @@ SYLLABLES = {
 ODD_TEXTS = [
     None, "", " ", " \t\n\r\f\v", "a", "  two  spaces ", "line\r\nbreaks\n\n", "nul\x00byte", "no break space",
     "İSTANBUL ΣΟΦΟΣ é", "漢字かな 😀👩‍👩‍👧", "12,345.60 it's <s> <|endoftext|>", "x" * 5000, "ha " * 3000,
+    ".a ~ b.c,,d 1.e é. f.\u0301 g's, h'.s <|endoftext|>.",
 ]
 
 

@@ -35,7 +35,9 @@ def test_turns_are_sorted_merged_escaped_and_masked(spark):
     assert not runs_python(chats)
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|bos|>", "<|role|>", "<|text|>", "<|+|>", "<|$|>")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("<|bos|>", "<|role|>", "<|text|>", "<|+|>", "<|$|>")]
+)
 def test_texts_and_roles_made_of_control_strings_survive_a_round_trip(spark, template):
     dice = random.Random(1)
     parts = [*vars(template).values(), "<", "[", "\\", "/s>", "s>", "INST]", "|bos|>", "$1", "\n", "é", ""]

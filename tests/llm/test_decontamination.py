@@ -46,7 +46,9 @@ def test_it_equals_searching_for_every_window_even_with_a_saturated_filter(as_if
     dice = random.Random(1)
 
     def babble(words):
-        return "".join(dice.choice(["a", "A", "b", "é", "É"]) + dice.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        return "".join(
+            dice.choice(["a", "A", "b", "é", "É"]) + dice.choice([" ", ", ", "\n", "_"]) for _ in range(words)
+        )
 
     benchmark = [(n % 25, babble(dice.randint(2, 12))) for n in range(30)] + [(None, "ha"), (40, None), (41, "?!")]
     texts = [*ODD_TEXTS, *(babble(dice.randrange(60)) for _ in range(150))]
@@ -75,5 +77,7 @@ def test_the_filter_keeps_clean_rows_as_they_are(spark):
 
 
 def test_empty_tables(spark):
-    assert bag(find_contamination(documents(spark, [(1, PASSAGE)]), items(spark, [])), "n_words", "n_hit") == {(15, 0): 1}
+    assert bag(
+        find_contamination(documents(spark, [(1, PASSAGE)]), items(spark, [])), "n_words", "n_hit"
+    ) == {(15, 0): 1}
     assert find_contamination(documents(spark, []), items(spark, [(5, PASSAGE)])).isEmpty()

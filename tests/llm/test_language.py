@@ -25,7 +25,9 @@ def model(spark):
 def bits_byte_by_byte(training, text):
     def steps(spoken):
         data = b" " * ORDER + spoken.encode()
-        return [([data[at - length : at] for length in range(ORDER, -1, -1)], data[at]) for at in range(ORDER, len(data))]
+        return [
+            ([data[at - length : at] for length in range(ORDER, -1, -1)], data[at]) for at in range(ORDER, len(data))
+        ]
 
     seen, bits = defaultdict(Counter), 0.0
     for contexts, byte in (step for spoken in training for step in steps(spoken)):

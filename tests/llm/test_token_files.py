@@ -63,7 +63,9 @@ def test_the_sample_reads_back_as_the_library_encodes_it(spark, sample_dir):
     }
 
 
-@pytest.mark.parametrize(("file", "by_word", "end_id"), [(WORD_TOKENIZER, True, 2), ("byte_bpe_50k.json", False, 70_000)])
+@pytest.mark.parametrize(
+    ("file", "by_word", "end_id"), [(WORD_TOKENIZER, True, 2), ("byte_bpe_50k.json", False, 70_000)]
+)
 def test_odd_rows_are_written_in_order_across_parts_and_blocks(as_if_large, out, file, by_word, end_id):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(ODD_TEXTS), (2**62, prose(20_000))]
     docs = documents(as_if_large, rows[::-1]).withColumns({"ids": F.lit("old"), "row": F.lit("old")})

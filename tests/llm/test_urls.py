@@ -73,5 +73,7 @@ def test_repeated_rows_long_urls_clashing_columns_and_empty_tables(spark, listed
     no_rules = mine_url_rules(labelled(spark, []))
     pages = urls(spark, [f"http://{'a.' * 20_000}net/es/{'b' * 50_000}"] * 2)
     pages = pages.withColumns({name: F.lit(7) for name in ("verdict", "host", "tokens", "row")})
-    assert bag(judge_urls(pages, listed, no_rules), "rule", "verdict", "tokens", "row") == {("net/es/", "block", 7, 7): 2}
+    assert bag(
+        judge_urls(pages, listed, no_rules), "rule", "verdict", "tokens", "row"
+    ) == {("net/es/", "block", 7, 7): 2}
     assert judge_urls(pages.limit(0), listed.limit(0), no_rules).isEmpty()

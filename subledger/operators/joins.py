@@ -93,7 +93,7 @@ def lookup(
     if estimated_bytes(table) <= _auto_broadcast_bytes(table):
         return rows.join(table, keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys))
     rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     if _splits_skewed_joins(rows):
         return rows.join(table, [*keys, "_key_hash"], how).drop("_key_hash")

@@ -2,22 +2,23 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from subledger.billing.wallet import pay_in_turn
 from subledger.functions.times import HOUR
-from subledger.operators import folds, matching
-from subledger.operators.chains import ancestor_paths
+from subledger.operators import chains, folds, matching
+from subledger.operators.chains import ancestor_paths, chain_ends
 from subledger.operators.components import connected_components
+from subledger.operators.cooldowns import with_cooldown
 from subledger.operators.joins import broadcast_if_small, hot_keys, lookup, per_key
 from subledger.operators.matching import first_come_matching, least_in_reach
 from subledger.operators.merging import upsert
 from subledger.operators.ordering import first_per_key, nulls_last, numbered, top_per_key
 from subledger.operators.ranges import as_steps, join_ranges
 from subledger.operators.series import trailing_sum
-from subledger.streaming.traffic import with_cooldown
 from tests.tables import ahead, bag, by_key, plan_of
 
 
@@ -35,6 +36,12 @@ def test_lookup_equals_the_plain_join(as_if_large, how):
     assert bag(salted) == bag(facts.join(table, "key", how))
 
 
+def test_lookup_joins_on_a_struct_whose_fields_may_be_null_on_one_side_only(as_if_large):
+    facts = as_if_large.range(3).select(F.struct("id").alias("key"))
+    table = as_if_large.createDataFrame([((1,),), ((None,),)], "key struct<id: bigint>")
+    assert bag(lookup(facts, table, "key", spread="key", how="semi")) == {((1,),): 1}
+
+
 def test_lookup_spreads_a_hot_key_over_the_partitions(as_if_large):
     facts = as_if_large.range(3000).withColumn("key", F.lit(7))
     joined = lookup(facts, as_if_large.range(10).toDF("key"), "key", spread="id")
@@ -138,10 +145,19 @@ def test_cooldown_over_many_blocks_counts_from_the_last_alert(spark, monkeypatch
     spikes = spark.createDataFrame(
         [("a", ahead(minutes=10 * n), n) for n in range(35)], "key string, ts timestamp, n int"
     )
-    assert by_key(with_cooldown(spikes, "key", "ts", HOUR), "n", "alerted") == {n: n % 7 == 0 for n in range(35)}
+    assert by_key(with_cooldown(spikes, "key", ["ts"], HOUR), "n", "alerted") == {n: n % 7 == 0 for n in range(35)}
 
 
-@pytest.mark.parametrize("served_in_order", [0, 2000])
+def test_fifty_blocks_of_steady_spikes_take_a_logarithmic_number_of_passes(spark, monkeypatch):
+    passes = Mock(wraps=chains.materialize_counting)
+    monkeypatch.setattr(chains, "materialize_counting", passes)
+    monkeypatch.setattr(folds, "BLOCK_ROWS", 10)
+    spikes = spark.range(500).selectExpr("'a' AS key", "timestamp_seconds(600 * id) AS ts", "id")
+    assert by_key(with_cooldown(spikes, "key", ["ts"], HOUR), "id", "alerted") == {n: n % 7 == 0 for n in range(500)}
+    assert passes.call_count <= 8
+
+
+@pytest.mark.parametrize("served_in_order", [2, 1000])
 def test_first_come_matching_equals_serving_in_turn(as_if_large, monkeypatch, served_in_order):
     monkeypatch.setattr(matching, "SERVED_IN_ORDER", served_in_order)
     dice = random.Random(3)
@@ -186,6 +202,12 @@ def test_ancestor_paths_stop_at_roots_missing_parents_and_the_limit(spark):
     }
 
 
+def test_chain_ends_are_found_at_any_depth_but_not_beyond_a_loop(spark):
+    parents = {0: None, **{n: n - 1 for n in range(1, 70)}, 100: 101, 101: 100, 102: 100, 103: 999}
+    ends = chain_ends(spark.createDataFrame(parents.items(), "id bigint, parent_id bigint"))
+    assert by_key(ends, "id", "end_id") == dict.fromkeys(range(70), 0)
+
+
 def test_steps_hold_from_their_start_and_the_last_of_a_tie_wins(spark):
     entries = spark.createDataFrame([(10, 1), (20, 2), (20, 3), (10**15, 4), (None, 5)], "start bigint, entry int")
     facts = spark.createDataFrame([(9,), (10,), (19,), (20,), (10**16,), (None,)], "at bigint")

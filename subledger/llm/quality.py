@@ -70,6 +70,7 @@ MEASURES: Mapping[str, Callable[[Column, Column], Column]] = {
     "word_chars": lambda text, words: F.length(F.array_join(words, "")),
     "n_symbols": lambda text, words: F.regexp_count(text, F.lit("[#*$%&|<>]")),
     "n_letterless_words": lambda text, words: F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
+    "n_echo_words": lambda text, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     "n_lines": lambda text, words: F.size(_lines(text)),
     "n_dup_lines": lambda text, words: _surplus(_lines(text)),
     "n_bullet_lines": lambda text, words: F.size(_lines(text, r"^\s*[-*•‣◦]\s")),
@@ -90,6 +91,7 @@ DEFAULT_RULES: Mapping[str, Rule] = {
     "odd_word_length": lambda count: ~count("word_chars").between(3 * count("n_words"), 12 * count("n_words")),
     "many_symbols": lambda count: 100 * count("n_symbols") > 10 * count("n_words"),
     "few_letters": lambda count: 100 * count("n_letterless_words") > 35 * count("n_words"),
+    "stutter": lambda count: 100 * count("n_echo_words") > 30 * count("n_words"),
     "repeated_lines": lambda count: 100 * count("n_dup_lines") > 50 * count("n_lines"),
     "bullet_list": lambda count: 100 * count("n_bullet_lines") > 90 * count("n_lines"),
     "truncated_lines": lambda count: 100 * count("n_ellipsis_lines") > 30 * count("n_lines"),

@@ -44,6 +44,7 @@ def test_each_rule_rejects_just_beyond_its_limit(spark):
         "odd_word_length": (words(30, "w{:011}"), words(30, "w{:012}")),
         "many_symbols": (words(30) + "###", words(30) + "####"),
         "few_letters": (words(65) + words(35, "{:04}"), words(64) + words(36, "{:04}")),
+        "stutter": (words(40) + words(30, "so{0} so{0}"), words(39) + words(30, "so{0} so{0}")),
         "repeated_lines": (lines(9) + "again\n" * 11, lines(9) + "again\n" * 12),
         "bullet_list": (lines(1) + lines(9, "- {}"), lines(10, "- {}")),
         "truncated_lines": (lines(7) + lines(3, "{}..."), lines(6) + lines(4, "{}…")),

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    warehouse = files.absolute(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return warehouse

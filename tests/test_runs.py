@@ -90,8 +90,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert not copy.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_a_cluster_must_name_its_shared_folder_unless_its_warehouse_is_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://main/warehouse"}, sparkContext=context)
+    assert shared_folder(cluster) == "hdfs://main/warehouse"
+    cluster.conf["spark.sql.warehouse.dir"] = "file:/home/analyst/spark-warehouse"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 

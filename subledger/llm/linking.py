@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named
-from subledger.llm.tasks import ship_library, slices
+from subledger.llm.tasks import prepare_workers, slices
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.storage.scratch import materialize, materialize_counting
 
@@ -94,7 +94,7 @@ def _linked_by_tile(rows: DataFrame, similar: Similar) -> DataFrame:
                 edges = []
         yield pa.RecordBatch.from_pylist(edges, _EDGES)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return (
         rows.select("group", "tile", "node", "payload", "is_pivot", "visits", "hosts")
         .repartition("group", "tile")

@@ -40,7 +40,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
             .withColumn("node", F.monotonically_increasing_id())
         )
         worded = sketches.where("n_shingles > 0")
-        copies = broadcast_if_small(_copies(worded))
+        copies = _copies(worded)
         candidates = _candidates(worded.join(copies, "node", "anti"))
         in_buckets = candidates.select(
             "node", "centrality", *named(group=F.explode("buckets"), payload=F.col("signature"), weight=1)
@@ -81,11 +81,11 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     memberships = sketches.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(memberships.groupBy("bucket").count().where("count > 1"))
     by_node = materialize(
-        lookup(memberships, broadcast_if_small(shared), "bucket", spread="node", how="inner")
+        lookup(memberships, shared, "bucket", spread="node", how="inner")
         .groupBy("node")
         .agg(*named(buckets=F.collect_list("bucket"), centrality=F.sum("count")))
     )
-    return materialize(sketches.select("node", "document", "signature").join(broadcast_if_small(by_node), "node"))
+    return materialize(sketches.select("node", "document", "signature").join(by_node, "node"))
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) -> DataFrame:
@@ -104,7 +104,7 @@ def _grouped(sketches: DataFrame, copies: DataFrame, components: DataFrame) -> D
         "document", "n_shingles", "coalesce(original, node) AS node"
     )
     members = materialize(
-        lookup(originals, broadcast_if_small(components), "node", spread="document").selectExpr(
+        lookup(originals, components, "node", spread="document").selectExpr(
             "document", "n_shingles", "coalesce(root, node) AS root"
         )
     )

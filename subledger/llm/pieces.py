@@ -9,8 +9,10 @@ leave as they are. Allowing just such neighbours makes the same search give the
 """
 
 import struct
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cached_property
 from os.path import commonprefix
 
 import numpy as np
@@ -22,16 +24,16 @@ from sentencepiece import SentencePieceProcessor
 
 from subledger.llm.columns import with_fields
 from subledger.llm.tasks import (
-    SLICE_BYTES,
+    BATCH_BYTES,
     binary_array,
     flat_bytes,
     offsets_of,
-    ship_library,
+    prepare_workers,
     sliced_udf,
     stretches,
     struct_array,
 )
-from subledger.llm.word_cache import TOKENIZER_SLICE_BYTES, WordCache, read_tokenizer
+from subledger.llm.word_cache import WordCache, read_tokenizer
 
 MARK = "▁"
 # The kinds of models and of pieces, as they are numbered in a SentencePiece model file.
@@ -40,6 +42,7 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # What SentencePiece charges for an unknown character, beyond the worst piece, and what it decodes one to.
 UNKNOWN_PENALTY, UNKNOWN_TEXT = 10.0, " ⁇ "
 UNREACHABLE = float("-inf")
+DECODED_AT_ONCE, REMEMBERED_PAIRS = 2**17, 2**19
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -67,6 +70,8 @@ class PieceModel:
         self._ids = {piece: index for index, (piece, kind) in enumerate(self._pieces) if kind == NORMAL}
         self._scores = {piece: struct.unpack("<f", entries[at].get(2, bytes(4)))[0] for piece, at in self._ids.items()}
         self._byte_ids = {int(piece[1:-1], 16): at for at, (piece, kind) in enumerate(self._pieces) if kind == BYTE}
+        self._neighbours: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._verdicts = 0
         kinds = [kind for _, kind in self._pieces]
         self._unknown_id, self._unknown_score = kinds.index(UNKNOWN), min(self._scores.values()) - UNKNOWN_PENALTY
         if self._kind not in (UNIGRAM, BPE) or set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
@@ -88,9 +93,16 @@ class PieceModel:
         endings = (piece[start:] for piece in self._scores for start in range(1, len(piece) - 1))
         return dict.fromkeys(endings, UNREACHABLE) | self._scores
 
-    @cached_property
-    def _may_follow(self) -> Callable[[str, str], bool]:
-        return lru_cache(2**17)(self._survive_merging) if self._kind == BPE else lambda left, right: True
+    def _may_follow(self, left: str, right: str) -> bool:
+        if self._kind == UNIGRAM:
+            return True
+        known = self._neighbours[right]
+        if (verdict := known.get(left)) is None:
+            verdict = known[sys.intern(left)] = self._survive_merging(left, right)
+            self._verdicts += 1
+            if self._verdicts % REMEMBERED_PAIRS == 0:
+                self._neighbours.clear()
+        return verdict
 
     def _survive_merging(self, left: str, right: str) -> bool:
         symbols = list(left + right)
@@ -140,12 +152,25 @@ class PieceModel:
                 ids.append(self._unknown_id)
         return ids[::-1]
 
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        """Which pairs of bytes, the second starting a character, occur in no piece.
+
+        Without byte pieces there are none, because any unknown characters are joined into one unknown piece.
+        """
+        apart = np.full((256, 256), bool(self._byte_ids))
+        apart[:, 0x80:0xC0] = False
+        spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in self._ids), np.uint8)
+        apart[spelled[:-1], spelled[1:]] = False
+        return apart
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """A word starts with each text, and with each run of the marks that stand for spaces."""
+        """A word starts with each text, with each run of the marks that stand for spaces, and where no piece spans."""
         data, offsets = flat_bytes(pa.array([self._normalizer.normalize(text) for text in texts.to_pylist()]))
         first, second, third = MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         starts_word = np.zeros(len(data) + 1, bool)
+        starts_word[1:-1] = self._never_joined[data[:-1], data[1:]]
         starts_word[marks], starts_word[marks + 3], starts_word[offsets] = True, False, True
         bounds = np.flatnonzero(starts_word)
         return self._cache.ids_of_texts(binary_array(data, bounds), np.searchsorted(bounds, offsets))
@@ -163,6 +188,10 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The UTF-8 bytes of each list of ids."""
+        parts = stretches(ids.value_lengths().fill_null(0), DECODED_AT_ONCE)
+        return pa.concat_arrays([self._decode_some(ids[start:end]) for start, end in parts])
+
+    def _decode_some(self, ids: pa.ListArray) -> pa.BinaryArray:
         count = len(self._pieces)
         flat = ids.flatten().fill_null(self._unknown_id).to_numpy()
         flat = np.where((flat >= 0) & (flat < count), flat, self._unknown_id)
@@ -189,7 +218,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         return struct_array(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trip=round_trip)
 
     returns = "ids array<int>, n_tokens bigint, round_trip boolean"
-    return with_fields(docs, sliced_udf(docs.sparkSession, encode, returns, TOKENIZER_SLICE_BYTES)("text"))
+    return with_fields(docs, sliced_udf(docs.sparkSession, encode, returns, BATCH_BYTES)("text"))
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
@@ -200,11 +229,8 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """
     model = rows.sparkSession.sparkContext.broadcast(PieceModel(read_tokenizer(model_file)))
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            for start, end in stretches(ids.value_lengths().fill_null(0), SLICE_BYTES):
-                decoded = model.value.decode(ids[start:end]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in decoded], pa.string())
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.array([text.decode(errors="replace") for text in model.value.decode(ids).to_pylist()], pa.string())
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return with_fields(rows, F.struct(F.arrow_udf(decode, "string")("ids").alias("text")))

@@ -16,13 +16,17 @@ from subledger.storage import files
 from subledger.storage.scratch import shared_folder
 
 SLICE_BYTES = 2**20
+# Spark's default is 64 MiB, of which the executor and its worker together hold several copies for each task.
+BATCH_BYTES, BATCH_SETTING = 6 * 2**20, "spark.sql.execution.arrow.maxBytesPerBatch"
 LIBRARY_ARCHIVE = "subledger-library.zip"
 
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this package whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this package, installed there or not, and keep batches small unless told otherwise."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         if any(name.endswith(LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
             return
@@ -78,6 +82,8 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     """Cut a batch into parts with about ``limit`` bytes in ``column``. A value is never cut."""
     for start, end in stretches(np.diff(flat_bytes(batch[column])[1]), limit):
         yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would otherwise keep the most memory that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -92,7 +98,7 @@ def map_slices(
         for batch in batches:
             yield from map(function, slices(batch, column, slice_bytes))
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -105,7 +111,7 @@ def sliced_udf(
             for part in slices(pa.record_batch({"text": as_bytes(column)}), "text", slice_bytes):
                 yield function(part["text"])
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(run, returns)
 
 

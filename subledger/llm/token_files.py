@@ -7,10 +7,10 @@ A token folder holds ``blocks/``, Parquet files with one independent block of wh
 import json
 from collections.abc import Iterator
 from functools import cached_property
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from subledger.llm.huffman import HuffmanCode, code_lengths
-from subledger.llm.tasks import binary_array, flat_bytes, map_slices, offsets_of, sliced_udf, slices, stretches
-from subledger.llm.word_cache import ID_LISTS, TOKENIZER_SLICE_BYTES, WordCache, read_tokenizer
+from subledger.llm.tasks import (
+    BATCH_BYTES,
+    binary_array,
+    flat_bytes,
+    map_slices,
+    offsets_of,
+    sliced_udf,
+    slices,
+    stretches,
+)
+from subledger.llm.word_cache import ID_LISTS, WordCache, read_tokenizer
 from subledger.storage import files
 from subledger.storage.scratch import materialize, scratch_scope
 
@@ -35,6 +44,18 @@ BLOCKS = pa.schema({
 })
 # Spark reads Parquet thousands of rows at a time, but never past the end of a row group.
 ROW_GROUP_BYTES = 16 * 2**20
+DIVIDER, WORDS_PER_CALL = "~", 32
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Cut before white space, and between a letter and a full stop or comma. Also gives each text's first word."""
+    data, offsets = flat_bytes(texts)
+    starts_word = np.append((data == ord(" ")) | (data == ord("\n")), True)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    starts_word[stops[np.isin(data[stops - 1], list(ascii_letters.encode()))]] = True
+    starts_word[offsets] = True
+    bounds = np.flatnonzero(starts_word)
+    return binary_array(np.where(data == ord("\n"), ord(" "), data), bounds), np.searchsorted(bounds, offsets)
 
 
 class _Encoder:
@@ -54,18 +75,29 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._ids)
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        # One call per text: the batch methods start a thread for every core of the machine.
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return WordCache(self._ids_of_words)
+
+    def _ids(self, text: str) -> list[int]:
+        # A batch of one skips the tracking of offsets, and keeps the work on this task's core.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _ids_of_words(self, words: list[str]) -> list[list[int]]:
+        """Calls cost more than words do, so many words go into one, with a divider between them."""
+        divider, found = self._ids(DIVIDER), []
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = words[start : start + WORDS_PER_CALL]
+            ids, end = self._ids("".join([f"{word} {DIVIDER} " for word in some])), -1
+            if len(divider) == 1 and ids.count(divider[0]) == len(some):
+                found += [ids[end + 1 : (end := ids.index(divider[0], end + 1))] for _ in some]
+            else:
+                found += map(self._ids, some)
+        return found
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self._by_word:
-            words = pc.ascii_split_whitespace(texts.view(pa.large_string()))
-            ids = self._cache.ids_of_texts(words.values.view(pa.large_binary()), words.offsets.to_numpy())
+            ids = self._cache.ids_of_texts(*_split_words(texts))
         else:
-            ids = pa.array(self._ids([text.decode(errors="replace") for text in texts.to_pylist()]), ID_LISTS)
+            ids = pa.array([self._ids(text.decode(errors="replace")) for text in texts.to_pylist()], ID_LISTS)
         offsets = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy().astype(self.id_type), offsets[1:], self._end_id)
         return binary_array(ended, offsets + np.arange(len(offsets)))
@@ -87,8 +119,8 @@ def write_token_files(
     The code is the best one of at most ``max_code_bits`` bits for the id counts of the whole corpus. A block has
     about ``block_ids`` ids, or one longer document, and a checkpoint every ``run_ids`` ids.
 
-    Set ``by_word`` for a tokenizer that splits at white space and drops it. The ids are the same, but each distinct
-    word is tokenized only once per worker.
+    Set ``by_word`` for a tokenizer that drops white space and never joins a word with the punctuation after it. The
+    ids are the same, but each distinct word is tokenized only once per worker.
 
     A null text is empty. Every row is a document, even a repeated one; null ids come first, and equal ids are
     ordered by a hash of their tokens. Other columns are ignored. An empty table gives a folder without blocks.
@@ -96,7 +128,7 @@ def write_token_files(
     spark = docs.sparkSession
     encoder = _Encoder(read_tokenizer(tokenizer_file), end_id, by_word)
     shared = spark.sparkContext.broadcast(encoder)
-    tokenize = sliced_udf(spark, lambda texts: shared.value.encode(texts), "binary", TOKENIZER_SLICE_BYTES)
+    tokenize = sliced_udf(spark, lambda texts: shared.value.encode(texts), "binary", BATCH_BYTES)
     with scratch_scope():
         tokenized = docs.select("doc_id", tokenize("text").alias("ids"), F.monotonically_increasing_id().alias("row"))
         tokenized = materialize(tokenized, compression="zstd")

@@ -8,9 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHE_BYTES = 56 * 2**20
-# The more text is tokenized at once, the smaller the share of its words that are distinct.
-TOKENIZER_SLICE_BYTES = 6 * 2**20
+CACHE_BYTES = 40 * 2**20
 ID_LISTS = pa.list_(pa.int32())
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from subledger.storage.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+# Estimates are of compressed files, which may take ten times as much as a hash table.
+BROADCAST_LIMIT_BYTES = 10 * 2**20
 # Salts for each partition's worth of a hot key's rows: more than one, because salts are hashed unevenly.
 SALTS_PER_PARTITION = 16
 # With this many counters for each partition, the sketch errs by less than a fifth of a partition's rows.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from subledger.llm.huffman import HuffmanCode, code_lengths
 from subledger.llm.tasks import (
@@ -73,6 +74,10 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     @cached_property
     def _cache(self) -> WordCache:
         return WordCache(self._ids_of_words)
@@ -81,7 +86,18 @@ class _Encoder:
         # A batch of one skips the tracking of offsets, and keeps the work on this task's core.
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _ids_of_letters(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word.lower())]
+
     def _ids_of_words(self, words: list[str]) -> list[list[int]]:
+        """Where the tokenizer only lower-cases ASCII letters, a word of those goes straight to its model."""
+        words = [word.lstrip(" ") for word in words]
+        only_lowers = self._ids(ascii_letters) == self._ids_of_letters(ascii_letters)
+        is_plain = [only_lowers and word.isascii() and word.isalpha() for word in words]
+        others = iter(self._ids_between_dividers([word for word, plain in zip(words, is_plain) if not plain]))
+        return [self._ids_of_letters(word) if plain else next(others) for word, plain in zip(words, is_plain)]
+
+    def _ids_between_dividers(self, words: list[str]) -> list[list[int]]:
         """Calls cost more than words do, so many words go into one, with a divider between them."""
         divider, found = self._ids(DIVIDER), []
         for start in range(0, len(words), WORDS_PER_CALL):

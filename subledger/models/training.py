@@ -60,9 +60,10 @@ def fit_and_score(
         positives, training_users = _count_labels(training)
         if 0 < positives < training_users:
             learner = LogisticRegression(labelCol="target", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
-            model = Pipeline(stages=[*featurizers, learner]).fit(training)
             model_path = writer.path_for(f"{name}_model")
-            model.save(model_path)
+            Pipeline(stages=[*featurizers, learner]).fit(training).save(model_path)
+            # A freshly fitted model holds its session, which cannot be sent to tasks once it has observed a query.
+            model = PipelineModel.load(model_path)
             scored = model.transform(rows).withColumn("probability", F.round(vector_to_array("probability")[1], DIGITS))
         else:
             model_path = None

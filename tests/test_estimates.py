@@ -10,6 +10,7 @@ from subledger.models.churn import churn_examples, renewal_churn_model
 from subledger.models.conversion import signup_conversion_model
 from subledger.models.training import load_model
 from subledger.sources.shop import Shop
+from subledger.storage.scratch import materialize_counting
 from subledger.traffic.nodes import approx_node_users, approx_traffic_percentiles
 from tests.tables import NOW, ago, bag, by_key, figure, ledger_row, run_sql, user
 
@@ -68,6 +69,12 @@ def test_models_rank_held_out_users_and_are_saved(spark, large_dir, out, job, na
     assert load_model(spark, out, name).stages
 
 
+def test_a_model_scores_in_a_session_that_has_counted_rows_while_writing(spark, sample_dir, out):
+    materialize_counting(spark.range(3))
+    assert not renewal_churn_model(spark, sample_dir, output_dir=out).isEmpty()
+    assert load_model(spark, out, "churn")
+
+
 def test_churn_features_do_not_see_past_the_cutoff(spark, sample_dir):
     ledger, cutoff = Shop.open(spark, sample_dir).ledger, ago(days=45)
     blind = churn_examples(ledger.where(ledger.created_at < cutoff), cutoff)

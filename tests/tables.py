@@ -1,10 +1,8 @@
 """Building small input tables, and reading results in a form that is easy to compare."""
 
-import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -136,6 +134,5 @@ def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLES) -> tuple[li
 
 
 def plan_of(table: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` would print. Capturing that would mix up the plans of jobs that run in several threads."""
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")

@@ -1,4 +1,5 @@
 import heapq
+import random
 import zlib
 from itertools import accumulate, product
 
@@ -63,6 +64,15 @@ def test_the_sample_reads_back_as_the_library_encodes_it(spark, sample_dir):
     }
 
 
+def test_tokenizing_word_by_word_changes_no_id(spark, out):
+    dice = random.Random(1)
+    parts = [*"   \n\t\u00a0aabZéİΣ\u0301..,'~1-", "'s", "The", "<|endoftext|>"]
+    texts = ["".join(dice.choices(parts, k=dice.randint(0, 40))) for _ in range(3000)]
+    write_token_files(documents(spark, enumerate(texts)), out, WORD_TOKENIZER, 2, by_word=True)
+    read_back = [row.ids for row in read_token_files(spark, out).orderBy("doc_id").collect()]
+    assert read_back == packed_ids(WORD_TOKENIZER, texts, 2)
+
+
 @pytest.mark.parametrize(
     ("file", "by_word", "end_id"), [(WORD_TOKENIZER, True, 2), ("byte_bpe_50k.json", False, 70_000)]
 )

@@ -53,12 +53,13 @@ def format_chats(
     loss_roles: Sequence[str] = ("assistant",),
     part_turns: int = 1024,
 ) -> DataFrame:
-    """Turn ``(conv_id, turn, role, text)`` into ``(conv_id, part, formatted, loss_spans)``.
+    """Turn ``(conv_id, turn, role, text)`` into ``(conv_id, part, is_cut, formatted, loss_spans)``.
 
     ``loss_spans`` lists the ``start`` (in code points, from 0) and ``length`` of each text of the ``loss_roles``
     within ``formatted``. Control strings in texts and roles are escaped, so that nobody can forge a turn.
 
-    No row grows without bound: after ``part_turns`` turns a conversation goes on in its next ``part``.
+    No row grows without bound: after ``part_turns`` turns a conversation goes on in its next ``part``, and
+    ``is_cut`` is true in all its parts.
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls first, then by role and text; a repeated row
     is a turn of its own. The rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -66,14 +67,14 @@ def format_chats(
     rows = turns.select(
         F.struct("conv_id").alias("conversation"), "turn", *named(role=or_else("role", ""), text=or_else("text", ""))
     )
-    collected = _with_parts(rows, part_turns).groupBy("conversation", "part").agg(
+    collected = _with_parts(rows, part_turns).groupBy("conversation", "part", "is_cut").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
     rendered = let(
         _segments(_messages(F.col("turns")), template, loss_roles),
         lambda segments: F.struct(*named(formatted=F.array_join(segments["text"], ""), loss_spans=_spans(segments))),
     )
-    return collected.select("conversation.conv_id", "part", F.inline(F.array(rendered)))
+    return collected.select("conversation.conv_id", "part", "is_cut", F.inline(F.array(rendered)))
 
 
 def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
@@ -81,8 +82,8 @@ def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     crowded = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))
     short, long = (lookup(rows, crowded, "conversation", spread="turn", how=how) for how in ("anti", "semi"))
     counted = numbered(long, ["conversation"], ["turn", "role", "text"], "part")
-    return short.withColumn("part", F.lit(0)).unionByName(
-        counted.withColumn("part", F.expr(f"(part - 1) div {part_turns}"))
+    return short.withColumns({"part": F.lit(0), "is_cut": F.lit(False)}).unionByName(
+        counted.withColumns({"part": F.expr(f"(part - 1) div {part_turns}"), "is_cut": F.lit(True)})
     )
 
 
@@ -151,7 +152,8 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Read formatted chats back into one row of counts and SHA-256 digests per conversation, to audit an export.
 
     ``turns_sha256`` covers role, newline, text, newline of each turn, and ``loss_sha256`` the text under the mask.
-    A digest is sequential, so here, unlike in ``format_chats``, a conversation has to fit in one row.
+    A digest is sequential, so here, unlike in ``format_chats``, a conversation has to fit in one row. Only the
+    conversations that were cut are shuffled for that.
     """
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
@@ -161,11 +163,14 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         turns=F.transform(parse_turns(formatted, template), spelled),
         loss=F.array_join(loss_texts(formatted, F.col("loss_spans"), template), ""),
     ))
-    whole = chats.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"), F.sum(F.length(formatted)).alias("formatted_chars")
+    uncut = chats.where("NOT is_cut").select(
+        "conv_id", *named(parts=F.array(read_back), formatted_chars=F.length(formatted))
+    )
+    rejoined = chats.where("is_cut").groupBy("conv_id").agg(
+        *named(parts=F.sort_array(F.collect_list(read_back)), formatted_chars=F.sum(F.length(formatted)))
     )
     turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
-    return whole.select("conv_id", *named(
+    return uncut.unionByName(rejoined).select("conv_id", *named(
         n_turns=F.size(turns).cast("bigint"),
         turns_sha256=F.sha2(F.array_join(turns, ""), 256),
         loss_chars=F.length(loss).cast("bigint"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subledger.llm.chat import ChatTemplate, chat_digests, format_chats, loss_texts, parse_turns
 from subledger.llm.tables import SCHEMAS
 from tests.llm.corpus import prose, runs_python
-from tests.tables import by_key
+from tests.tables import bag, by_key, plan_of
 
 
 def turns_table(spark, rows):
@@ -76,7 +76,15 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_nothing(as_if_large):
     rows = [(7, n, *said) for n, said in enumerate(turns)] + [(8, 0, "user", "short")]
     chats = format_chats(turns_table(as_if_large, rows[::-1]), part_turns=10)
     assert sorted((row.conv_id, row.part) for row in chats.collect()) == [(7, 0), (7, 1), (7, 2), (8, 0)]
-    assert digests(chats)[7] == digest_of(turns)
+    assert bag(chats, "conv_id", "is_cut") == {(7, True): 3, (8, False): 1}
+    assert digests(chats) == {7: digest_of(turns), 8: digest_of([("user", "short")])}
+
+
+def test_conversations_in_one_part_are_digested_without_a_shuffle(spark, out):
+    format_chats(turns_table(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", "yo")])).write.parquet(out)
+    uncut = spark.read.parquet(out).withColumn("is_cut", F.lit(False))
+    assert "Exchange" not in plan_of(chat_digests(uncut))
+    assert digests(uncut) == {1: digest_of([("user", "hi"), ("assistant", "yo")])}
 
 
 def test_no_turns_give_no_chats(spark):

@@ -48,6 +48,8 @@ def _how_to_read(kind: Any) -> dict[str, Any]:
         return {"action": "store_true"}
     if kind in (int, float, str):
         return {"type": kind}
+    if kind is datetime:
+        return {"type": _instant, "metavar": "TIME"}
     if get_origin(kind) is tuple:
         return {"type": get_args(kind)[0], "nargs": "+"}
     if is_dataclass(kind):

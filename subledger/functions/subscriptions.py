@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import is_true
+from subledger.functions.columns import first_label, is_true
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.merging import update, with_defaults
 from subledger.operators.ordering import last_per_key
@@ -50,10 +50,29 @@ def live_users(subscriptions: DataFrame, settings: Settings) -> DataFrame:
     return subscriptions.where(is_live(settings)).select("user_id").distinct().withColumn("is_live", F.lit(True))
 
 
-def current_subscriptions(subscriptions: DataFrame, *columns: str) -> DataFrame:
-    """``user_id`` and the given columns of each user's main subscription: active, else trial, ending last."""
+def subscription_state(settings: Settings) -> Column:
+    """``trial_`` or ``paid_``, followed by ``active`` or ``expired``. Null if it is not known to be either kind."""
+    stopped = (F.col("end_date") <= settings.as_of) | F.col("status").isin("disabled", "pending", "expired", "limited")
+    kind = first_label({"trial_": F.col("is_trial"), "paid_": ~F.col("is_trial")})
+    return F.concat(kind, F.when(stopped, "expired").otherwise("active"))
+
+
+def current_subscriptions(subscriptions: DataFrame, *columns: str, policy: str = "main") -> DataFrame:
+    """``user_id`` and the given columns of one subscription of each user; the highest id wins ties.
+
+    - ``main``: an active one, else a trial, else any; of those, the one that ends last, then the newest.
+    - ``latest``: the one that ends last, whatever its status.
+    - ``newest``: the newest that is switched on, else the newest.
+    """
     standing = F.expr("CASE status WHEN 'active' THEN 2 WHEN 'trial' THEN 1 ELSE 0 END")
-    return last_per_key(subscriptions, ["user_id"], [standing, "end_date", "created_at", "id"], columns)
+    orders = {
+        "main": [standing, "end_date", "created_at"],
+        "latest": ["end_date"],
+        "newest": [is_true(is_running()), "created_at"],
+    }
+    if policy not in orders:
+        raise ValueError(f"Unknown policy {policy!r}; choose one of {', '.join(orders)}")
+    return last_per_key(subscriptions, ["user_id"], [*orders[policy], "id"], columns)
 
 
 def new_subscriptions(rows: DataFrame, settings: Settings) -> DataFrame:

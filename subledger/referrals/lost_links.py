@@ -1,12 +1,13 @@
 """Referrals that the bot's log or past earnings show but the user table lost."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import first_label, is_true, named
+from subledger.functions.columns import first_label, is_true, named, within
 from subledger.operators.joins import lookup
 from subledger.operators.merging import added_up, update
 from subledger.operators.ordering import first_per_key, last_per_key
@@ -49,10 +50,12 @@ def lost_referrals(clicks: DataFrame, users: DataFrame) -> DataFrame:
 class LinkRepair(Step):
     """Sets the inviter of each lost referral for whom both users are known."""
 
+    since: datetime | None = None
+    before: datetime | None = None
     decisions_table = "lost_referrals"
 
     def decide(self, shop: Shop) -> DataFrame:
-        return lost_referrals(referral_clicks(shop.table("text_lines")), shop.users)
+        return lost_referrals(self._clicks(shop), shop.users)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         lines = shop.table("text_lines")
@@ -61,14 +64,28 @@ class LinkRepair(Step):
             "app_users": update(shop.users, links),
             "log_scan_counts": added_up(
                 of_kind(lines, "bot").selectExpr("1 AS lines_read"),
-                referral_clicks(lines).selectExpr("1 AS clicks_found"),
+                self._clicks(shop).selectExpr("1 AS clicks_found"),
             ),
         }
 
+    def _clicks(self, shop: Shop) -> DataFrame:
+        clicks = referral_clicks(shop.table("text_lines")).where(within("clicked_at", self.since, None))
+        return clicks if self.before is None else clicks.where(F.col("clicked_at") < self.before)
 
-def referral_log_diagnostics(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
-    """Search the bot's logs for clicks on referral links, find the referrals that were lost, and restore them."""
-    return LinkRepair().run(spark, data_dir, **options)
+
+def referral_log_diagnostics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: datetime | None = None,
+    before: datetime | None = None,
+    **options: Unpack[RunOptions],
+) -> DataFrame:
+    """Search the bot's logs for clicks on referral links, find the referrals that were lost, and restore them.
+
+    To look at one period, give the instant ``since`` which clicks count, the one ``before`` which they do, or both.
+    """
+    return LinkRepair(since, before).run(spark, data_dir, **options)
 
 
 def referral_link_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import first_label, is_true, named, or_else
 from subledger.functions.ledger import spend_per_user
 from subledger.functions.numbers import total
+from subledger.functions.subscriptions import current_subscriptions, subscription_state
 from subledger.marketing.attribution import first_campaigns
 from subledger.operators.chains import ancestor_paths, chain_ends, reachable_pairs
 from subledger.operators.joins import broadcast_if_small, flagged_keys, lookup
@@ -86,10 +87,19 @@ def referral_branch_rollup(spark: SparkSession, data_dir: str, *, max_depth: int
     return roll_up_branches(shop.users, shop.ledger, max_depth)
 
 
+def _latest_subscriptions(subscriptions: DataFrame, settings: Settings) -> DataFrame:
+    latest = current_subscriptions(subscriptions, "id", "end_date", "status", "is_trial", policy="latest")
+    return latest.select("user_id", *named(subscription_id="id", subscription_state=subscription_state(settings)))
+
+
 @dataclass(frozen=True)
 class NetworkGraph(Step):
-    """Writes a node for every network member, and edges for invitations, first campaigns and campaign owners."""
+    """Writes a node for every network member, and edges for invitations, first campaigns and campaign owners.
+
+    ``with_subscriptions`` adds to each node the id and state of the member's subscription that ends last.
+    """
 
+    with_subscriptions: bool = False
     decisions_table = "network_nodes"
 
     def decide(self, shop: Shop) -> DataFrame:
@@ -102,7 +112,7 @@ class NetworkGraph(Step):
             shop.earnings.selectExpr("user_id", "amount_kopeks AS earned"),
             by=["user_id"],
         )
-        return (
+        nodes = (
             spenders.join(as_inviter, "user_id", "left")
             .join(first_campaigns(shop.registrations), "user_id", "left")
             .where("referrer_id IS NOT NULL OR direct_referrals > 0 OR campaign_id IS NOT NULL")
@@ -117,6 +127,9 @@ class NetworkGraph(Step):
                 ),
             )
         )
+        if not self.with_subscriptions:
+            return nodes
+        return nodes.join(_latest_subscriptions(shop.subscriptions, shop.settings), "user_id", "left")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         edges = stack([
@@ -129,9 +142,11 @@ class NetworkGraph(Step):
         return {"network_edges": edges.where("source_id IS NOT NULL")}
 
 
-def referral_network_graph(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
+def referral_network_graph(
+    spark: SparkSession, data_dir: str, *, with_subscriptions: bool = False, **options: Unpack[RunOptions]
+) -> DataFrame:
     """Write the nodes and edges of the whole referral and campaign network, and return the nodes."""
-    return NetworkGraph().run(spark, data_dir, **options)
+    return NetworkGraph(with_subscriptions).run(spark, data_dir, **options)
 
 
 def _partners(users: DataFrame) -> DataFrame:
@@ -194,17 +209,6 @@ def scoped_network(
     return added_up(figures, _partners(shop.users), _campaign_scopes(shop.catalog("campaign")).select(SCOPE), by=SCOPE)
 
 
-def _latest_subscriptions(subscriptions: DataFrame, settings: Settings) -> DataFrame:
-    stopped = (F.col("end_date") <= settings.as_of) | F.col("status").isin("disabled", "pending", "expired", "limited")
-    kind = first_label({"trial_": F.col("is_trial"), "paid_": ~F.col("is_trial")})
-    latest = last_per_key(subscriptions, ["user_id"], ["end_date", "id"], ["id", "end_date", "status", "is_trial"])
-    return latest.select(*named(
-        member_id="user_id",
-        subscription_id="id",
-        subscription_state=F.concat(kind, F.when(stopped, "expired").otherwise("active")),
-    ))
-
-
 def user_network(
     spark: SparkSession,
     data_dir: str,
@@ -234,8 +238,9 @@ def user_network(
         )
     )
     profiles = (
-        shop.users.selectExpr("id AS member_id", "referred_by_id")
-        .join(_latest_subscriptions(shop.subscriptions, settings), "member_id", "left")
+        shop.users.selectExpr("id AS user_id", "referred_by_id")
+        .join(_latest_subscriptions(shop.subscriptions, settings), "user_id", "left")
+        .withColumnRenamed("user_id", "member_id")
     )
     inviters = members.selectExpr("centre_id", "member_id AS referred_by_id", "member_id AS referrer_id")
     described = lookup(members, profiles, "member_id", spread="centre_id")

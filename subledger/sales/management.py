@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import Value, named, one_if
 from subledger.functions.ledger import is_deposit, is_purchase, magnitude, via_income_gateway
 from subledger.functions.numbers import percent
+from subledger.functions.subscriptions import is_live
 from subledger.functions.text import mentions
 from subledger.functions.times import local_date
 from subledger.operators.merging import added_up
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
-from subledger.storage.snapshots import Export
+from subledger.storage.snapshots import Changes, Export
 
 REPORT_DAYS = {"daily": 1, "weekly": 7, "monthly": 30}
 REPORT_COLUMNS = [
@@ -28,7 +29,10 @@ REFERRAL_WORDS = ("реферал", "referral")
 
 @dataclass(frozen=True)
 class PeriodReport(Step):
-    """For each local date with any business, the totals of the 1, 7 and 30 dates that end with it."""
+    """For each local date with any business, the totals of the 1, 7 and 30 dates that end with it.
+
+    ``usage_counts`` says how many users now have a live paid subscription, and how many have one without a squad.
+    """
 
     zone: str
     decisions_table = "period_reports"
@@ -55,6 +59,13 @@ class PeriodReport(Step):
     def layout(self, decisions: DataFrame) -> Export:
         return Export(decisions.sortWithinPartitions("report_kind", "report_date"), partition_by=["report_kind"])
 
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        per_user = shop.subscriptions.groupBy("user_id").agg(*named(
+            paying_users=F.max(one_if(is_live(shop.settings) & ~F.col("is_trial"))),
+            never_connected_users=F.max(one_if(F.expr("coalesce(array_size(connected_squads), 0) = 0"))),
+        ))
+        return {"usage_counts": added_up(per_user.drop("user_id"))}
+
     def _daily_figures(self, shop: Shop) -> DataFrame:
         def dated(rows: DataFrame, instant: str, **figures: Value) -> DataFrame:
             return rows.where(F.col(instant).isNotNull()).select(*named(day=local_date(instant, self.zone), **figures))

@@ -15,8 +15,10 @@ from subledger.sources.shop import Shop
 ACTIVITY_FIGURES = ("traffic_used_gb", "spend_kopeks", "purchases", "ledger_entries", "balance_kopeks", "last_activity")
 
 
-def list_users(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, settings: Settings) -> DataFrame:
-    """All users ranked by spend, newer first among equals, each with the state of their main subscription."""
+def list_users(
+    users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, settings: Settings, policy: str = "main"
+) -> DataFrame:
+    """All users ranked by spend, newer first among equals, each with the subscription that ``policy`` picks."""
     now = settings.as_of
     spenders = (
         users.select("created_at", *named(user_id="id", idle_days=whole_days("last_activity", now)))
@@ -24,8 +26,8 @@ def list_users(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, se
         .fillna(0, ["purchases", "spend_kopeks"])
     )
     ranked = numbered(spenders, [], [F.desc("spend_kopeks"), F.desc_nulls_last("created_at"), "user_id"], "spend_rank")
-    main = current_subscriptions(subscriptions, "id", "status", "end_date", "traffic_used_gb", "traffic_limit_gb")
-    states = main.select(
+    shown = ("id", "status", "end_date", "traffic_used_gb", "traffic_limit_gb")
+    states = current_subscriptions(subscriptions, *shown, policy=policy).select(
         "user_id",
         *named(
             subscription_id="id",
@@ -40,10 +42,15 @@ def list_users(users: DataFrame, subscriptions: DataFrame, ledger: DataFrame, se
     )
 
 
-def user_directory(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the ranked user list with each user's spend and current subscription."""
+def user_directory(
+    spark: SparkSession, data_dir: str, *, policy: str = "main", settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the ranked user list with each user's spend and current subscription.
+
+    ``policy`` says which of several subscriptions that is: the ``main`` one, the ``latest`` to end or the ``newest``.
+    """
     shop = Shop.open(spark, data_dir)
-    return list_users(shop.users, shop.subscriptions, shop.ledger, settings)
+    return list_users(shop.users, shop.subscriptions, shop.ledger, settings, policy)
 
 
 def rank_by_activity(shop: Shop, by: str) -> DataFrame:

@@ -29,6 +29,21 @@ def tariff_quotes(spark: SparkSession, data_dir: str, *, settings: Settings = DE
     return quote_renewals(Shop.open(spark, data_dir, settings))
 
 
+def star_quotes(
+    spark: SparkSession, data_dir: str, *, star_rate: float = 1.3, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Price every tariff renewal in chat stars, which are worth ``star_rate`` roubles each.
+
+    Stars are whole: the price is rounded half to even, and even a free renewal is invoiced at one star.
+    """
+    if star_rate <= 0:
+        raise ValueError("A star must be worth more than nothing")
+    stars = at_least(F.rint(F.col("final_kopeks") / 100 / star_rate).cast("bigint"), 1)
+    return quote_renewals(Shop.open(spark, data_dir, settings)).select(
+        "subscription_id", "period_days", "final_kopeks", F.when(F.isnotnull("final_kopeks"), stars).alias("stars")
+    )
+
+
 def _paid_and_live(shop: Shop, tariffs: DataFrame) -> DataFrame:
     running = shop.subscriptions.where(is_live(shop.settings) & ~F.col("is_trial"))
     days_left = whole_days(shop.settings.as_of, "end_date")

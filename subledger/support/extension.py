@@ -1,4 +1,4 @@
-"""Extra days for everyone, as after an outage."""
+"""Extra days for everyone, as after an outage or when tariffs change."""
 
 from dataclasses import dataclass
 from typing import Unpack
@@ -6,9 +6,13 @@ from typing import Unpack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.functions.columns import is_true, named, or_else
 from subledger.functions.numbers import at_least
-from subledger.functions.subscriptions import is_running, owned_by, updated_subscriptions
+from subledger.functions.subscriptions import holds_tariff, is_running, owned_by, updated_subscriptions
 from subledger.functions.times import plus_days
+from subledger.operators.joins import broadcast_if_small, lookup
+from subledger.operators.merging import stack
+from subledger.operators.ordering import last_per_key
 from subledger.plans.steps import RunOptions, Step
 from subledger.settings import Settings
 from subledger.sources.shop import Shop
@@ -54,3 +58,95 @@ class BulkExtension(Step):
 def bulk_extension(spark: SparkSession, data_dir: str, *, days: int = 7, **options: Unpack[RunOptions]) -> DataFrame:
     """Give all paid subscriptions extra days, reviving lapsed ones."""
     return BulkExtension(days).run(spark, data_dir, **options)
+
+
+@dataclass(frozen=True)
+class TariffRenewal(Step):
+    """Extends paid subscriptions, free of charge, and gives them their tariff's current quota, devices and squads.
+
+    Those on the tariff ``retired_id``, trials included, move to ``successor_id`` and become paid. The time left on
+    a paid one carries over; that of a trial does not. Traffic packs survive only where the tariff stays and the
+    subscription has not lapsed, and an unlimited quota stays unlimited. The reminders sent so far are forgotten,
+    and the user's running trials end.
+
+    A user may hold a tariff only once. Of several subscriptions that would share one, only one is renewed: that
+    which holds it already, else a paid one, ending last. Pending ones and those of unknown tariffs are left alone.
+    """
+
+    days: int
+    retired_id: int | None = None
+    successor_id: int | None = None
+    decisions_table = "tariff_renewals"
+
+    def __post_init__(self) -> None:
+        if self.days <= 0:
+            raise ValueError("A renewal must add at least one day")
+        if (self.retired_id is None) != (self.successor_id is None):
+            raise ValueError("A retired tariff and its successor must be given together")
+
+    def decide(self, shop: Shop) -> DataFrame:
+        now, moves, tariff = shop.settings.as_of, F.col("moves"), F.col("tariff")
+        extended = extension(self.days, shop.settings)
+        lapsed = is_true(F.col("status").isin("expired", "disabled", "limited")) | (F.col("end_date") <= now)
+        keeps_packs = ~moves & ~lapsed
+        bought = F.when(keeps_packs, or_else("purchased_traffic_gb", 0)).otherwise(0)
+        quota, squads = tariff["traffic_limit_gb"], tariff["allowed_squads"]
+        return self._chosen(shop).select(F.col("id").alias("subscription_id"), "user_id", "moves", *named(
+            keeps_packs=keeps_packs,
+            tariff_id="target_id",
+            status=extended["status"],
+            is_trial=False,
+            start_date=F.when(moves, now).otherwise(F.col("start_date")),
+            end_date=F.when(F.col("is_trial"), plus_days(F.lit(now), self.days)).otherwise(extended["end_date"]),
+            traffic_limit_gb=F.when(quota > 0, quota + bought).otherwise(0),
+            traffic_used_gb=0.0,
+            purchased_traffic_gb=bought,
+            device_limit=F.coalesce(tariff["device_limit"], "device_limit"),
+            connected_squads=F.when(F.array_size(squads) > 0, squads).otherwise(F.col("connected_squads")),
+            is_daily_paused=~moves & F.col("is_daily_paused"),
+            last_daily_charge_at=F.when(~moves, F.col("last_daily_charge_at")),
+        ))
+
+    def _chosen(self, shop: Shop) -> DataFrame:
+        """The subscriptions to renew, with their ``target_id``, that ``tariff``, and whether each ``moves`` to it."""
+        target = F.when(F.col("tariff_id") == self.retired_id, self.successor_id).otherwise(F.col("tariff_id"))
+        terms = F.struct("traffic_limit_gb", "device_limit", "allowed_squads")
+        tariffs = broadcast_if_small(shop.catalog("tariff").select(*named(target_id="tariff_id", tariff=terms)))
+        eligible = (
+            shop.subscriptions.withColumns({"target_id": target, "moves": target != F.col("tariff_id")})
+            .where("status IS DISTINCT FROM 'pending' AND target_id IS NOT NULL AND (moves OR NOT is_trial)")
+        )
+        claim = [is_true(holds_tariff() & ~F.col("moves")), ~F.col("is_trial"), "end_date", "id"]
+        return last_per_key(eligible, ["user_id", "target_id"], claim).join(tariffs, "target_id")
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        def without(name: str, renewed: DataFrame) -> DataFrame:
+            rows, ids = shop.table(name), renewed.select("subscription_id")
+            return lookup(rows, ids, "subscription_id", spread="id", how="anti").select(rows.columns)
+
+        changes = decisions.drop("user_id", "moves", "keeps_packs")
+        trials = shop.subscriptions.where(F.col("is_trial") & is_running())
+        ended = (
+            owned_by(trials, decisions.selectExpr("user_id AS id").distinct())
+            .withColumns({"subscription_id": F.col("id"), "status": F.lit("disabled")})
+            .join(changes, "subscription_id", "anti")
+            .select(changes.columns)
+        )
+        return {
+            "subscriptions": updated_subscriptions(shop.subscriptions, stack([changes, ended]), shop.settings),
+            "traffic_packs": without("traffic_packs", decisions.where("NOT keeps_packs")),
+            "sent_notifications": without("sent_notifications", decisions),
+        }
+
+
+def tariff_renewal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 30,
+    retired_id: int | None = None,
+    successor_id: int | None = None,
+    **options: Unpack[RunOptions],
+) -> DataFrame:
+    """Renew paid subscriptions on their tariffs' current terms, moving those of a retired tariff to its successor."""
+    return TariffRenewal(days, retired_id, successor_id).run(spark, data_dir, **options)

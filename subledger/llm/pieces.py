@@ -24,7 +24,6 @@ from sentencepiece import SentencePieceProcessor
 
 from subledger.llm.columns import with_fields
 from subledger.llm.tasks import (
-    BATCH_BYTES,
     binary_array,
     flat_bytes,
     offsets_of,
@@ -43,6 +42,8 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNKNOWN_PENALTY, UNKNOWN_TEXT = 10.0, " ⁇ "
 UNREACHABLE = float("-inf")
 DECODED_AT_ONCE, REMEMBERED_PAIRS = 2**17, 2**19
+# A slice takes some fifteen times its size in memory, but each one costs a pass over the remembered words.
+ENCODING_SLICE_BYTES = 2 * 2**20
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -218,7 +219,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         return struct_array(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), round_trip=round_trip)
 
     returns = "ids array<int>, n_tokens bigint, round_trip boolean"
-    return with_fields(docs, sliced_udf(docs.sparkSession, encode, returns, BATCH_BYTES)("text"))
+    return with_fields(docs, sliced_udf(docs.sparkSession, encode, returns, ENCODING_SLICE_BYTES)("text"))
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:

@@ -112,12 +112,15 @@ class TariffRenewal(Step):
         target = F.when(F.col("tariff_id") == self.retired_id, self.successor_id).otherwise(F.col("tariff_id"))
         terms = F.struct("traffic_limit_gb", "device_limit", "allowed_squads")
         tariffs = broadcast_if_small(shop.catalog("tariff").select(*named(target_id="tariff_id", tariff=terms)))
-        eligible = (
-            shop.subscriptions.withColumns({"target_id": target, "moves": target != F.col("tariff_id")})
-            .where("status IS DISTINCT FROM 'pending' AND target_id IS NOT NULL AND (moves OR NOT is_trial)")
-        )
-        claim = [is_true(holds_tariff() & ~F.col("moves")), ~F.col("is_trial"), "end_date", "id"]
-        return last_per_key(eligible, ["user_id", "target_id"], claim).join(tariffs, "target_id")
+        targeted = shop.subscriptions.where("tariff_id IS NOT NULL").withColumns({
+            "target_id": target, "moves": target != F.col("tariff_id"),
+        })
+        renewable = F.expr("status IS DISTINCT FROM 'pending' AND (moves OR NOT is_trial)")
+        # A holder stands in the others' way even if it cannot be renewed itself, unless it is a trial that will end.
+        stays_holder = is_true(holds_tariff() & ~F.col("moves")) & ~is_true(F.col("is_trial") & is_running())
+        claim = [stays_holder, ~F.col("is_trial"), "end_date", "id"]
+        strongest = last_per_key(targeted.where(renewable | stays_holder), ["user_id", "target_id"], claim)
+        return strongest.where(renewable).join(tariffs, "target_id")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         def without(name: str, renewed: DataFrame) -> DataFrame:

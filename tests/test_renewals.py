@@ -2,9 +2,11 @@
 
 import pytest
 
+from subledger.functions.subscriptions import holds_tariff
 from subledger.pricing.quotes import star_quotes
 from subledger.sources.shop import Shop
 from subledger.support.extension import tariff_renewal
+from tests.awkward import write_awkward_copy
 from tests.tables import NOW, ago, ahead, bag, by_key, catalog_entry, record, subscription, user
 
 TARIFFS = [
@@ -57,6 +59,10 @@ def test_nobody_holds_a_tariff_twice_and_other_trials_end(as_if_large, shop_dir,
         subscription(2, 1, tariff_id=2),
         subscription(3, 1, tariff_id=3, is_trial=True),
         subscription(4, 2, tariff_id=3, is_trial=True),
+        subscription(5, 3, tariff_id=1, is_trial=None),
+        subscription(6, 3, tariff_id=2),
+        subscription(7, 4, tariff_id=1, is_trial=True, status="limited"),
+        subscription(8, 4, tariff_id=1, status="expired"),
     ])
     tariff_renewal(as_if_large, folder, retired_id=2, successor_id=1, output_dir=out)
     assert by_key(Shop.open(as_if_large, out).subscriptions, "id", "tariff_id", "status", "end_date") == {
@@ -64,9 +70,24 @@ def test_nobody_holds_a_tariff_twice_and_other_trials_end(as_if_large, shop_dir,
         2: (2, "active", ahead(days=20)),
         3: (3, "disabled", ahead(days=20)),
         4: (3, "active", ahead(days=20)),
+        5: (1, "active", ahead(days=20)),
+        6: (2, "active", ahead(days=20)),
+        7: (1, "limited", ahead(days=20)),
+        8: (1, "expired", ahead(days=20)),
     }
 
 
+def test_a_renewal_of_awkward_tables_keeps_every_row_and_adds_no_clash(spark, sample_dir, tmp_path_factory, out):
+    def clashes(subscriptions):
+        return bag(subscriptions.where(holds_tariff()).groupBy("user_id", "tariff_id").count().where("count > 1"))
+
+    folder = write_awkward_copy(sample_dir, tmp_path_factory.mktemp("awkward"), seed=1)
+    assert not tariff_renewal(spark, folder, retired_id=2, successor_id=1, output_dir=out).isEmpty()
+    before, after = (Shop.open(spark, tables).subscriptions for tables in (folder, out))
+    assert bag(after, "id") == bag(before, "id")
+    assert {row[:2] for row in clashes(after)} <= {row[:2] for row in clashes(before)}
+
+
 @pytest.mark.parametrize("arguments", [{"days": 0}, {"retired_id": 2}, {"successor_id": 1}])
 def test_a_senseless_renewal_is_refused(spark, shop_dir, arguments):
     with pytest.raises(ValueError):

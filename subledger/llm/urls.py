@@ -1,6 +1,8 @@
 """Filtering pages by their address: by a list of hosts and paths first, then by rules mined from labelled URLs."""
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ from subledger.storage.scratch import materialize, materialize_counting, materia
 ALLOW, BLOCK = "allow", "block"
 HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 MINED_RULES = "antecedent array<string>, support bigint, confidence double"
+# FP-growth lists every subset of a much repeated basket, so baskets of more tokens are searched level by level.
+SHORT_BASKET_TOKENS = 10
 
 
 def url_host(url: Column) -> Column:
@@ -49,20 +53,17 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mine_url_rules(
-    labelled: DataFrame,
-    min_support: float = 0.0005,
-    min_count: int = 10,
-    min_confidence: float = 0.7,
-    max_rule_tokens: int = 3,
-    max_url_tokens: int = 10,
+    labelled: DataFrame, min_support: float = 0.0005, min_count: int = 10, min_confidence: float = 0.7
 ) -> DataFrame:
-    """Mine rules ``(antecedent, support, confidence)`` for blocking from ``(url, is_bad)``.
+    """Mine all rules ``(antecedent, support, confidence)`` for blocking from ``(url, is_bad)``.
 
-    FP-growth finds the combinations of up to ``max_rule_tokens`` tokens that are frequent among the bad URLs: at
-    least ``min_count`` of them and the share ``min_support`` of all labelled ones. It sees only the
-    ``max_url_tokens`` most telling tokens of a URL, since it lists every subset of a long, much repeated one.
-    Support and confidence are then counted over all tokens of all labelled URLs. A rule goes if its confidence is
-    too low, or no higher than that of a part of it.
+    A rule is a combination of any number of tokens that is frequent among the bad URLs: at least ``min_count`` of
+    them and the share ``min_support`` of all labelled ones. It goes if its confidence is too low, or no higher than
+    that of a part of it.
+
+    A URL's basket is all its frequent tokens. A frequent combination is either in a long bad basket, where a search
+    by levels finds it, or frequent in the short ones alone, where FP-growth does. Either way its support and
+    confidence are counted over all labelled URLs.
 
     Rows with a null label are ignored, and repeated rows count each time. Without enough bad URLs there is no rule.
     """
@@ -72,18 +73,16 @@ def mine_url_rules(
             known.select(*named(row=F.monotonically_increasing_id(), tokens=url_tokens(F.col("url"))), "is_bad")
         )
         least = max(min_count, math.ceil(min_support * total))
-        baskets, basket_count = materialize_counting(_baskets(examples, least, max_url_tokens))
-        if basket_count < least:
-            return labelled.sparkSession.createDataFrame([], MINED_RULES)
-        frequent = FPGrowth(minSupport=(least - 0.5) / basket_count).fit(baskets).freqItemsets
-        short = frequent.where(F.size("items") <= max_rule_tokens).select(F.sort_array("items").alias("antecedent"))
-        token_sets = examples.groupBy("tokens").agg(*named(bad=F.count_if("is_bad"), urls=F.count("*")))
-        confident = materialize(
-            _matches(materialize(token_sets), materialize(short))
-            .groupBy("antecedent")
-            .agg(*named(support=F.sum("bad"), confidence=F.sum("bad") / F.sum("urls")))
-            .where(F.col("confidence") >= min_confidence)
+        baskets, long_count = materialize_counting(_baskets(examples, least), "is_long_and_bad")
+        token_sets = materialize(
+            baskets.groupBy("tokens", "is_long_and_bad")
+            .agg(*named(row=F.min("row"), bad=F.count_if("is_bad"), urls=F.count("*")))
         )
+        found = [_rules_of_short_baskets(baskets, token_sets, least)]
+        if long_count:
+            found.extend(_rules_of_long_baskets(token_sets, least, min_confidence))
+        scored = reduce(DataFrame.unionByName, found)
+        confident = materialize(scored.where(F.col("confidence") >= min_confidence).distinct())
         parts = _matches(confident.selectExpr("antecedent AS tokens", "confidence AS own"), confident)
         needless = parts.where("tokens != antecedent AND confidence >= own").selectExpr("tokens AS antecedent")
         return confident.join(needless, "antecedent", "anti")
@@ -91,17 +90,75 @@ def mine_url_rules(
     return materialize_result(labelled.sparkSession, mine)
 
 
-def _baskets(examples: DataFrame, least: int, max_tokens: int) -> DataFrame:
-    """For each bad URL, its frequent tokens with the highest share of bad URLs."""
+def _baskets(examples: DataFrame, least: int) -> DataFrame:
+    """For each URL, all its ``tokens`` that are frequent among the bad URLs."""
     uses = examples.select("row", "is_bad", F.explode("tokens").alias("token"))
-    frequent = materialize(
-        uses.groupBy("token")
-        .agg(*named(bad=F.count_if("is_bad"), good_share=F.avg((~F.col("is_bad")).cast("int"))))
-        .where(F.col("bad") >= least)
+    frequent = materialize(uses.where("is_bad").groupBy("token").count().where(F.col("count") >= least))
+    return (
+        lookup(uses, frequent, "token", spread="row", how="semi")
+        .groupBy("row", "is_bad")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .withColumn("is_long_and_bad", F.col("is_bad") & (F.size("tokens") > SHORT_BASKET_TOKENS))
     )
-    ranked = F.sort_array(F.collect_list(F.struct("good_share", "token")))["token"]
-    in_bad_urls = lookup(uses.where("is_bad"), frequent, "token", spread="row", how="inner")
-    return in_bad_urls.groupBy("row").agg(F.slice(ranked, 1, max_tokens).alias("items"))
+
+
+def _scores() -> list[Column]:
+    return named(support=F.sum("bad"), confidence=F.sum("bad") / F.sum("urls"))
+
+
+def _rules_of_short_baskets(baskets: DataFrame, token_sets: DataFrame, least: int) -> DataFrame:
+    """Score the combinations that are frequent in the short bad baskets alone."""
+    short, count = materialize_counting(baskets.where("is_bad AND NOT is_long_and_bad").selectExpr("tokens AS items"))
+    if count < least:
+        return baskets.sparkSession.createDataFrame([], MINED_RULES)
+    frequent = FPGrowth(minSupport=(least - 0.5) / count).fit(short).freqItemsets
+    candidates = materialize(frequent.select(F.sort_array("items").alias("antecedent")))
+    return _matches(token_sets, candidates).groupBy("antecedent").agg(*_scores())
+
+
+def _rules_of_long_baskets(token_sets: DataFrame, least: int, min_confidence: float) -> Iterator[DataFrame]:
+    """Score the frequent combinations that occur in a long bad basket: those of one token, then of two, and so on.
+
+    Two bounds end the search without losing a rule. A token that excludes no good URL from a combination excludes
+    none from a larger one either, which is thus at least as confident without it. And nothing that grows from a
+    combination is more confident than its ``ceiling``, the top share of bad URLs in any one token set that has it.
+    """
+    basket = ["row", "bad", "urls", "is_long_and_bad"]
+    bounds = named(good=F.sum("urls") - F.sum("bad"), ceiling=F.max(F.col("bad") / F.col("urls")))
+    may_improve = (F.col("ceiling") > F.col("confidence")) & (F.col("ceiling") >= min_confidence)
+    branches = token_sets.select(*basket, *named(stem=F.array().cast("array<string>"), endings=F.col("tokens")))
+    growing = None
+    while True:
+        held = branches.select(*basket, "stem", F.explode("endings").alias("ending"))
+        held = held.withColumn("antecedent", F.concat("stem", F.array("ending")))
+        level = (
+            held.groupBy("antecedent")
+            .agg(*_scores(), *bounds, F.bool_or("is_long_and_bad").alias("is_wanted"))
+            .where(F.col("is_wanted") & (F.col("support") >= least))
+        )
+        level = materialize(level if growing is None else _narrower_than_all_parts(level, growing))
+        yield level.select("antecedent", "support", "confidence")
+
+        growing = level.where(may_improve)
+        siblings, count = materialize_counting(
+            lookup(held, growing.select("antecedent"), "antecedent", spread="row", how="semi")
+            .groupBy(*basket, "stem")
+            .agg(F.sort_array(F.collect_list("ending")).alias("endings"))
+            .where(F.size("endings") > 1)
+        )
+        if not count:
+            return
+        branches = siblings.select("*", F.posexplode("endings").alias("place", "ending")).select(*basket, *named(
+            stem=F.concat("stem", F.array("ending")), endings=F.slice("endings", F.col("place") + 2, F.size("endings"))
+        ))
+
+
+def _narrower_than_all_parts(level: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations whose every part of one token less is ``growing`` and fits more good URLs."""
+    parts = level.withColumn("part", F.explode(F.expr("transform(antecedent, one -> array_remove(antecedent, one))")))
+    known = growing.selectExpr("antecedent AS part", "good AS part_good")
+    narrower = lookup(parts, known, "part", spread="antecedent", how="inner").where("good < part_good")
+    return narrower.groupBy(level.columns).count().where(F.col("count") == F.size("antecedent")).drop("count")
 
 
 def _entries_by_host(hosts: DataFrame, listed: DataFrame) -> DataFrame:

@@ -1,5 +1,11 @@
 """URL filters. All the addresses here are made up for the tests."""
 
+import random
+import re
+from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,7 +61,40 @@ def test_only_supported_confident_and_minimal_rules_are_mined(spark):
 
 def test_a_much_repeated_long_url_does_not_blow_up_the_mining(spark):
     rows = [(f"http://spam.org/{prose(300).replace(' ', '/')}", True), ("http://fine.org/", False)] * 20
-    assert bag(mine_url_rules(labelled(spark, rows)), "size(antecedent)", "confidence") == {(1, 1.0): 10}
+    tokens = {"host:spam", *(f"path:{word}" for word in re.findall(r"[^\W\d_]+", prose(300).lower()))}
+    assert bag(mine_url_rules(labelled(spark, rows)), "array_join(antecedent, ' ')", "support", "confidence") == {
+        (token, 20, 1.0): 1 for token in tokens
+    }
+
+
+def test_a_long_url_with_both_labels_is_blocked_by_tokens_that_are_harmless_alone(spark, listed):
+    shared = "/".join(ascii_lowercase)
+    bad = f"http://free.org/{shared}/wins"
+    good = [f"http://free.org/{shared}", f"http://news.org/{shared}/wins", "http://free.org/", "http://news.org/wins"]
+    mined = mine_url_rules(labelled(spark, [(bad, True)] * 16 + [(url, False) for url in [bad, *good * 5]] * 4))
+    assert by_key(mined, "antecedent", "support", "confidence") == {("host:free", "path:wins"): (16, 0.8)}
+    assert bag(judge_urls(urls(spark, [bad, *good]), listed, mined).where("verdict = 'block'"), "url") == {(bad,): 1}
+
+
+def test_long_and_short_urls_give_the_rules_of_trying_every_combination(spark):
+    draw = random.Random(1)
+    paths = [sorted(draw.sample(ascii_lowercase[:13], draw.choice([4, 7, 10, 11, 12]))) for _ in range(120)]
+    rows = [(path, draw.random() < (0.9 if set("abcd") <= set(path) else 0.2)) for path in paths + paths[:30]]
+
+    def subsets(tokens):
+        return [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
+
+    seen = Counter((subset, is_bad) for path, is_bad in rows for subset in subsets([f"path:{word}" for word in path]))
+    frequent = {subset: count for (subset, is_bad), count in seen.items() if is_bad and count >= 10}
+    shares = {subset: count / (count + seen[subset, False]) for subset, count in frequent.items()}
+    expected = sorted(
+        (list(subset), frequent[subset], share)
+        for subset, share in shares.items()
+        if share >= 0.7 and all(shares[part] < share for part in subsets(subset)[:-1])
+    )
+    mined = mine_url_rules(labelled(spark, [(f"http://192.0.2.1/{'/'.join(path)}", is_bad) for path, is_bad in rows]))
+    assert max(len(tokens) for tokens, _, _ in expected) > 3
+    assert sorted(map(tuple, mined.collect())) == expected
 
 
 def test_mined_rules_decide_only_where_the_list_is_silent(spark, tmp_path):

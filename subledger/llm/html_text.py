@@ -183,13 +183,8 @@ def _measure(elements: list[_Element], runs: list[_Run]) -> None:
                 parent.densest = element.densest
 
 
-def _content_roots(elements: list[_Element]) -> set[_Element]:
-    """The block with the top density sum, and the top block of every branch that is as dense as the way to it.
-
-    On a page with landmarks, the best of them takes the place of the body. An article is never taken in part.
-    """
-    scopes = [element for element in elements if element.is_landmark and element.densest] or elements[:1]
-    scope = max(scopes, key=lambda element: element.densest.density_sum if element.densest else 0)
+def _dense_roots(elements: list[_Element], scope: _Element) -> set[_Element]:
+    """In ``scope``, the block with the top density sum, and the top block of every branch as dense as the way to it."""
     if not (element := scope.densest):
         return set()
     threshold = scope.density
@@ -199,7 +194,19 @@ def _content_roots(elements: list[_Element]) -> set[_Element]:
     for element in elements:
         if element.parent in dense and element.densest and element.density >= threshold:
             dense.add(element)
-    return {element.densest.article or element.densest for element in dense}
+    return {element.densest for element in dense}
+
+
+def _content_roots(elements: list[_Element]) -> set[_Element]:
+    """What density selects from the whole body, which landmarks can only widen.
+
+    The best landmark adds its own selection, since a headline and lead may be too short to count as dense on the
+    page. An article is never taken in part.
+    """
+    roots = _dense_roots(elements, elements[0])
+    if landmarks := [element for element in elements if element.is_landmark and element.densest]:
+        roots |= _dense_roots(elements, max(landmarks, key=lambda element: element.densest.density_sum))
+    return {root.article or root for root in roots}
 
 
 def _is_link_list(element: _Element) -> bool:

@@ -44,6 +44,13 @@ def test_a_second_branch_as_dense_as_the_body_is_content_too():
     assert main_text(page) == "\n\n".join([ONE, TWO, THREE, ONE, "End."])
 
 
+@pytest.mark.parametrize("landmark", ["article", "main"])
+def test_a_dense_branch_beside_the_landmark_is_content(landmark):
+    page = f"""<div><div>My site</div>{MENU}</div><{landmark}><h1>Title</h1><p>Lead.</{landmark}>
+        <div><p>{ONE}<p>{TWO}<p>{THREE}</div><div>(c) <a href=/>Home</a> <i>2024</i></div>"""
+    assert main_text(page) == "\n\n".join(["Title", "Lead.", ONE, TWO, THREE])
+
+
 def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
     page = f"""<body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice"><p>{ONE}</div>
         <form><div class="content-sidebar-wrap"><article><header><h1>Title</h1></header><p>First.</p>
@@ -51,7 +58,7 @@ def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
           <h2 id="related-work">Related work</h2><form><p>{TWO}<input></form><footer>Share</footer>
           <section class="comments"><article><p>{TWO}<p>{THREE}</article></section>
         </article><aside><p>{THREE}</aside></div></form><div>{ONE}</div>"""
-    assert main_text(page) == "Title\n\nFirst.\n\na # b\n\nRelated work"
+    assert main_text(page) == f"Title\n\nFirst.\n\na # b\n\nRelated work\n\n{ONE}"
 
 
 @pytest.mark.parametrize(("markup", "text"), [

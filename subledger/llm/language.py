@@ -154,8 +154,10 @@ def fit_languages(
 
 def _sample(labelled: DataFrame, texts: int) -> DataFrame:
     """Thin each language at the scan to about twice the sample, so that only that much is shuffled and sorted."""
-    sizes = materialize(labelled.groupBy("lang").count())
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
+    text_hash = F.xxhash64("text")
+    # Copies share one draw, so the rate has to come from the distinct texts that can be drawn.
+    sizes = materialize(labelled.where(_has_letter()).groupBy("lang").agg(F.count_distinct(text_hash).alias("count")))
+    draw = F.shiftrightunsigned(text_hash, 11) / 2**53
     drawn = lookup(labelled, sizes, "lang", spread="text").where((draw * F.col("count") < 2 * texts) & _has_letter())
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
     return drawn.distinct().withColumn("place", place).where(F.col("place") <= texts).select("lang", "text")

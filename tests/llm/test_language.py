@@ -53,6 +53,17 @@ def test_code_lengths_are_those_of_coding_byte_by_byte(model):
         assert found.tolist() == pytest.approx([bits_byte_by_byte(training, text) for text in texts])
 
 
+@pytest.mark.parametrize("padding", ["'copied text'", "string(id)"], ids=["copies", "letterless"])
+def test_copies_and_letterless_rows_do_not_shrink_the_sample(spark, padding):
+    texts = ["copied text", *(prose(20, seed) for seed in range(200))]
+    plain = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").coalesce(2)
+    padded = plain.union(spark.range(50_000, numPartitions=2).selectExpr("'en'", padding))
+    expected = fit_languages(plain.orderBy(F.shiftrightunsigned(F.xxhash64("text"), 11)).limit(50), ORDER)
+    found = fit_languages(padded, ORDER, sample_texts=50)
+    assert list(found.trees) == ["en"]
+    assert found.code_lengths(pa.array(texts)) == pytest.approx(expected.code_lengths(pa.array(texts)))
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     found = by_key(language_predictions(spark, sample_dir), "doc_id", "held_out", "lang_pred", "score")
     held_out = [row for row in stored_rows(sample_dir, "documents") if zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import is_true, named, or_else
+from subledger.llm.alignment import align_tokenizers, score_links
 from subledger.llm.decontamination import find_contamination
 from subledger.llm.html_text import extract_main_text
 from subledger.llm.language import fit_languages, identify_languages
@@ -11,6 +12,8 @@ from subledger.llm.minhash import MinHash
 from subledger.llm.near_duplicates import find_near_duplicates
 from subledger.llm.pieces import encode_pieces
 from subledger.llm.quality import BASE_RULES, judge_quality, plan_cascade
+from subledger.llm.repair import repair_conversations, repair_report
+from subledger.llm.secret_scan import KNOWN_FORMS, find_secrets
 from subledger.llm.sharding import assign_shards, with_slots
 from subledger.llm.tables import read_table
 from subledger.llm.token_files import read_token_files, write_token_files
@@ -20,6 +23,8 @@ from subledger.storage.scratch import materialize, new_run_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 # The hosts and paths that are allowed or blocked whatever the mined rules say.
 URL_LIST = (
@@ -107,3 +112,36 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates by shingles of four words, and whether it is the one to keep."""
     groups = find_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4))
     return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that mend its structure, and a digest of what they leave."""
+    turns = read_table(spark, data_dir, "conversations")
+    return repair_report(repair_conversations(turns), turns)
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), BYTE_TOKENIZER, PIECE_MODEL)
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends", "n_links": "link_pairs"}
+    summarised = aligned.withColumns({
+        **{name: F.size(column).cast("bigint") for name, column in counted.items()},
+        "groups_sha256": F.expr("IF(groups = '', '', sha2(groups, 256))"),
+    })
+    scored = score_links(summarised, ["doc_id", *counted, "groups_sha256"])
+    return scored.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those in known forms, and all spans as ``kind:start:end``."""
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_secrets(read_table(spark, data_dir, "documents"), BYTE_RANKS).select("doc_id", *named(
+        **{f"n_{kind}": F.size(of_kind(kind)).cast("bigint") for kind in KNOWN_FORMS},
+        base_sha256=F.sha2(listed(of_kind(*KNOWN_FORMS)), 256),
+        spans=listed(F.col("secrets")),
+    ))

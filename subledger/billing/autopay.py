@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subledger.billing.wallet import pay_in_turn, wallet_debits
 from subledger.functions.columns import first_label, named, or_else
 from subledger.functions.numbers import at_least
-from subledger.functions.subscriptions import just_changed_by_panel, updated_subscriptions
+from subledger.functions.subscriptions import just_changed_by_panel
 from subledger.functions.times import plus_days, whole_days
 from subledger.operators.joins import lookup
 from subledger.operators.merging import stack
@@ -112,10 +112,11 @@ class Autopay(Step):
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         renewed = decisions.where("outcome = 'renewed'")
         extended = renewed.selectExpr("subscription_id", "end_date", "'active' AS status")
+        payers = renewed.selectExpr("user_id AS id")
         changes = {
             "ledger_entries": ledger_rows(shop, wallet_debits(renewed, "Automatic renewal"), ["subscription_id"]),
-            "app_users": _after_paying(shop.users, renewed),
-            "subscriptions": updated_subscriptions(shop.subscriptions, extended, shop.settings),
+            "app_users": shop.patched("app_users", payers, lambda users: _after_paying(users, renewed)),
+            "subscriptions": shop.updated_subscriptions(extended),
         }
         if self.with_notices:
             sent, renewed_ids = shop.table("sent_notifications"), renewed.select("subscription_id")

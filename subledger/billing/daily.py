@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from subledger.billing.wallet import pay_in_turn, wallet_debits
 from subledger.functions.columns import first_label, named, or_else
 from subledger.functions.numbers import at_least, discounted
-from subledger.functions.subscriptions import updated_subscriptions
 from subledger.payments.books import book
 from subledger.plans.steps import RunOptions, Step
 from subledger.pricing.terms import period_discount, with_buyer, with_tariff
@@ -81,7 +80,7 @@ class DailyBilling(Step):
         )
         return {
             **book(shop, debits, ["subscription_id"]),
-            "subscriptions": updated_subscriptions(shop.subscriptions, changed, shop.settings),
+            "subscriptions": shop.updated_subscriptions(changed),
         }
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.functions.columns import named
 from subledger.settings import Settings
 
 
@@ -48,8 +49,16 @@ def wallet_totals(movements: DataFrame) -> DataFrame:
     return movements.groupBy("user_id").agg(F.sum("amount_kopeks").alias("amount_kopeks"))
 
 
+def wallet_changes(movements: DataFrame) -> DataFrame:
+    """``wallet_totals``, and whether any of the user's movements is marked by an optional ``is_first_topup``."""
+    is_first = F.bool_or("is_first_topup") if "is_first_topup" in movements.columns else F.lit(False)
+    return movements.groupBy("user_id").agg(*named(amount_kopeks=F.sum("amount_kopeks"), is_first_topup=is_first))
+
+
 def adjusted_wallets(users: DataFrame, movements: DataFrame) -> DataFrame:
-    """The users with the movements added to their balances. A null balance that moves starts from 0."""
-    moved = wallet_totals(movements).selectExpr("user_id AS id", "amount_kopeks AS _moved")
-    balance = F.expr("coalesce(coalesce(balance_kopeks, 0) + _moved, balance_kopeks)")
-    return users.join(moved, "id", "left").withColumn("balance_kopeks", balance).drop("_moved")
+    """The users after the ``wallet_changes`` of the movements. A null balance that moves starts from 0."""
+    changed = users.join(wallet_changes(movements).toDF("id", "_moved", "_is_first"), "id", "left").withColumns({
+        "balance_kopeks": F.expr("coalesce(coalesce(balance_kopeks, 0) + _moved, balance_kopeks)"),
+        "has_made_first_topup": F.expr("has_made_first_topup OR _is_first IS TRUE"),
+    })
+    return changed.select(users.columns)

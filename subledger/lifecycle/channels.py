@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named, or_else
-from subledger.functions.subscriptions import just_changed_by_panel, owned_by, updated_subscriptions
+from subledger.functions.subscriptions import just_changed_by_panel, owned_by
 from subledger.functions.times import SECOND, elapsed
 from subledger.operators.joins import broadcast_if_small
 from subledger.operators.ordering import last_per_key
@@ -76,7 +76,7 @@ class ChannelCompliance(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         statuses = decisions.selectExpr("subscription_id", "IF(action = 'disable', 'disabled', 'active') AS status")
-        return {"subscriptions": updated_subscriptions(shop.subscriptions, statuses, shop.settings)}
+        return {"subscriptions": shop.updated_subscriptions(statuses)}
 
 
 def channel_compliance(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

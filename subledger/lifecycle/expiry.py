@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named
 from subledger.functions.numbers import at_least, total
-from subledger.functions.subscriptions import just_changed_by_panel, owned_by, updated_subscriptions, with_daily_flags
+from subledger.functions.subscriptions import just_changed_by_panel, owned_by, with_daily_flags
 from subledger.functions.times import whole_days
 from subledger.operators.joins import broadcast_if_small
 from subledger.operators.merging import stack, update
@@ -49,7 +49,7 @@ class ExpirySweep(Step):
         expired = decisions.where("outcome = 'expired'")
         statuses = expired.select("subscription_id", "status")
         return {
-            "subscriptions": updated_subscriptions(shop.subscriptions, statuses, shop.settings),
+            "subscriptions": shop.updated_subscriptions(statuses),
             "expiry_notices": Append(
                 expired.select("subscription_id", "user_id", *named(expired_at=shop.settings.as_of))
             ),
@@ -106,7 +106,7 @@ class PackExpiry(Step):
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         quotas = decisions.select("subscription_id", "purchased_traffic_gb", "traffic_limit_gb")
         return {
-            "subscriptions": updated_subscriptions(shop.subscriptions, quotas, shop.settings),
+            "subscriptions": shop.updated_subscriptions(quotas),
             "traffic_packs": shop.table("traffic_packs").where(~is_true(F.col("expires_at") <= shop.settings.as_of)),
         }
 
@@ -142,7 +142,7 @@ class OfferCleanup(Step):
         )
         return {
             "discount_offers": update(shop.table("discount_offers"), ended),
-            "app_users": update(shop.users, cleared),
+            "app_users": shop.updated("app_users", cleared),
         }
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     ))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return conform(spark.range(0), schema).where(F.lit(False))
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
     """The rows with a constant in each of the given columns that they lack."""
     return rows.withColumns({name: F.lit(value) for name, value in defaults.items() if name not in rows.columns})

@@ -89,3 +89,14 @@ def running_min(rows: DataFrame, keys: Sequence[str], order: Order, column: str)
         .withColumn(column, F.least(F.min(column).over(so_far), "_carried"))
         .select(*rows.columns)
     )
+
+
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **columns: str) -> DataFrame:
+    """Add, under each keyword, the sum of a never-null column over the key's rows up to and including this one."""
+    sliced = _sorted_slices(rows, keys, order)
+    totals = sliced.groupBy("_group", "_slice").agg(*(F.sum(column).alias(name) for name, column in columns.items()))
+    before = (F.coalesce(F.sum(name).over(_earlier_slices()), F.lit(0)).alias(name) for name in columns)
+    carried = totals.select("_group", "_slice", F.struct(*before).alias("_carried"))
+    so_far = Window.partitionBy("_group", "_slice").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    sums = ((F.sum(column).over(so_far) + F.col("_carried")[name]).alias(name) for name, column in columns.items())
+    return sliced.join(carried, ["_group", "_slice"]).select(*rows.columns, *sums)

@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import or_else
+from subledger.functions.columns import named, or_else
 from subledger.functions.numbers import floor_div
+from subledger.functions.times import shifted
+from subledger.operators.merging import added_up
+from subledger.operators.ordering import running_sums
+from subledger.storage.scratch import materialize
 
 # One task sees at most this many windows' worth of one key's seconds.
 WINDOWS_PER_STRETCH = 16
@@ -45,3 +49,26 @@ def trailing_sum(rows: DataFrame, keys: Sequence[str], instant: str, value: str,
         .where(F.col("_stretch") == own)
         .drop("_stretch")
     )
+
+
+def crowded_instants(events: DataFrame, key: str, instant: str, span_micros: int, least: int) -> DataFrame:
+    """Each key's distinct instants at which the span that ends with them holds ``least`` events or more.
+
+    ``in_window`` counts those events; one that is a whole span older is outside. ``lapses_at`` is when the count
+    would fall below ``least``. An event adds 1 when it happens and takes it back a span later, so a running sum gives
+    every count, and no task sees more than a slice of a key's events however dense they are.
+    """
+    steps = added_up(
+        events.select(key, instant, *named(arrivals=1, change=1)),
+        events.select(key, *named(**{instant: shifted(instant, span_micros)}, change=-1)),
+        by=[key, instant],
+    )
+    summed = running_sums(steps, [key], [instant], in_window="change", so_far="arrivals")
+    instants = materialize(summed.where("arrivals > 0"))
+    # The event that has to leave is fewer than ``least`` places before the last one of its own instant.
+    leavers = instants.select(key, *named(
+        place=F.expr(f"explode(sequence(so_far - least(arrivals, {least}) + 1, so_far))"),
+        lapses_at=shifted(instant, span_micros),
+    ))
+    crowded = instants.where(F.col("in_window") >= least).withColumn("place", F.col("so_far") - least + 1)
+    return crowded.join(leavers, [key, "place"]).select(key, instant, "in_window", "lapses_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, labels, named, or_else
 from subledger.functions.numbers import GIB
-from subledger.functions.subscriptions import is_running, owned_by, updated_subscriptions
+from subledger.functions.subscriptions import is_running, owned_by
 from subledger.functions.times import HOUR, MINUTE, elapsed
 from subledger.operators.joins import lookup
 from subledger.operators.ordering import first_per_key
@@ -102,7 +102,7 @@ class OrphanedSubscriptions(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         disabled = decisions.selectExpr("subscription_id", "'disabled' AS status")
-        return {"subscriptions": updated_subscriptions(shop.subscriptions, disabled, shop.settings)}
+        return {"subscriptions": shop.updated_subscriptions(disabled)}
 
 
 def panel_orphans(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

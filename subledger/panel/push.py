@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named, or_else
 from subledger.functions.numbers import GIB, at_least
-from subledger.functions.subscriptions import is_running, owned_by, updated_subscriptions
+from subledger.functions.subscriptions import is_running, owned_by
 from subledger.functions.text import non_empty
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.plans.steps import RunOptions, Step
@@ -107,7 +107,7 @@ class SquadRollout(Step):
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         lists = decisions.selectExpr("subscription_id", "squads AS connected_squads")
         return {
-            "subscriptions": updated_subscriptions(shop.subscriptions, lists, shop.settings),
+            "subscriptions": shop.updated_subscriptions(lists),
             "squad_requests": _requests(decisions.where("queued").select("subscription_id", "panel_uuid", "squads")),
         }
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import named, or_else
 from subledger.functions.numbers import percent
-from subledger.functions.subscriptions import is_running, updated_subscriptions
+from subledger.functions.subscriptions import is_running
 from subledger.operators.merging import added_up, conform, update
 from subledger.operators.ordering import first_per_key
 from subledger.plans.steps import RunOptions, Step
@@ -125,7 +125,7 @@ class SquadMove(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         return {
-            "subscriptions": updated_subscriptions(shop.subscriptions, decisions.drop("target_added"), shop.settings)
+            "subscriptions": shop.updated_subscriptions(decisions.drop("target_added"))
         }
 
 

@@ -1,25 +1,38 @@
 """Booking money: every movement is a ledger row and the same change to a wallet."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.ledger import adjusted_wallets
+from subledger.functions.ledger import adjusted_wallets, wallet_changes
 from subledger.operators.ordering import Order
-from subledger.sources.shop import Shop
+from subledger.sources.shop import WALLET_CHANGES, Shop
 from subledger.storage.snapshots import Append, Changes
 
 
-def ledger_rows(shop: Shop, movements: DataFrame, order: Order) -> Append:
-    """The change that adds a completed ledger row for each movement.
+def ledger_rows(shop: Shop, movements: DataFrame, order: Order, created_at: Column | None = None) -> Append:
+    """The change that adds a completed ledger row for each movement, dated now unless ``created_at`` is given.
 
     Movements have ``user_id``, ``entry_type``, a signed ``amount_kopeks`` and any other ledger columns.
     ``order`` tells them apart and decides their ids.
     """
     now = F.lit(shop.settings.as_of)
-    entries = movements.withColumns({"is_completed": F.lit(True), "created_at": now, "completed_at": now})
-    return shop.inserted("ledger_entries", entries, order)
+    times = {"created_at": now if created_at is None else created_at, "completed_at": now}
+    return shop.inserted("ledger_entries", movements.withColumns({"is_completed": F.lit(True), **times}), order)
+
+
+def moved_wallets(shop: Shop, movements: DataFrame) -> Changes:
+    """The change that adds the movements to their users' balances."""
+    owners = movements.selectExpr("user_id AS id")
+    return {"app_users": shop.patched("app_users", owners, lambda users: adjusted_wallets(users, movements))}
+
+
+def streamed_wallets(shop: Shop, movements: DataFrame) -> Changes:
+    """Like ``moved_wallets``, but users who are not in buckets are never rewritten: their changes are left pending."""
+    if shop.layout("app_users"):
+        return moved_wallets(shop, movements)
+    return {WALLET_CHANGES: Append(wallet_changes(movements))}
 
 
 def book(shop: Shop, movements: DataFrame, order: Order) -> Changes:
     """The changes that add the ``ledger_rows`` and adjust the wallets to match."""
-    return {"ledger_entries": ledger_rows(shop, movements, order), "app_users": adjusted_wallets(shop.users, movements)}
+    return {"ledger_entries": ledger_rows(shop, movements, order), **moved_wallets(shop, movements)}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import is_true, named, or_else
 from subledger.functions.ledger import spend_per_user
 from subledger.operators.joins import broadcast_if_small, lookup
-from subledger.operators.merging import added_up, conform, stack, update
+from subledger.operators.merging import added_up, conform, stack
 from subledger.operators.ordering import first_per_key
 from subledger.operators.ranges import as_steps, join_ranges
 from subledger.plans.steps import RunOptions, Step
@@ -106,7 +106,7 @@ class GroupAssignment(Step):
             shop.new_rows("group_members", earned, ["user_id"]),
         ])
         primary = decisions.selectExpr("user_id AS id", "primary_group_id AS promo_group_id")
-        return {"group_members": conform(memberships, records.schema), "app_users": update(shop.users, primary)}
+        return {"group_members": conform(memberships, records.schema), "app_users": shop.updated("app_users", primary)}
 
 
 def promo_group_assignment(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:

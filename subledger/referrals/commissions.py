@@ -11,7 +11,6 @@ from subledger.functions.ledger import is_deposit, wallet_totals
 from subledger.functions.numbers import at_least, percent_of
 from subledger.marketing.attribution import first_campaigns
 from subledger.operators.joins import lookup
-from subledger.operators.merging import update
 from subledger.operators.ordering import first_per_key, nulls_last, top_per_key
 from subledger.payments.books import book
 from subledger.plans.steps import RunOptions, Step
@@ -23,14 +22,18 @@ FIRST_TOPUP = "referral_first_topup"
 LATER_TOPUP = "referral_commission_topup"
 
 
-def commission_terms(users: DataFrame, settings: Settings) -> DataFrame:
-    """``user_id``, ``referrer_id`` and the referrer's ``percent`` for each user whose inviter exists."""
+def commission_rates(users: DataFrame, settings: Settings) -> DataFrame:
+    """Each user as ``referrer_id``, with the ``percent`` that they earn."""
     own = F.col("referral_commission_percent")
-    rates = users.select(*named(
+    return users.select(*named(
         referrer_id="id", percent=F.when(own.between(0, 100), own).otherwise(settings.default_commission_percent)
     ))
+
+
+def commission_terms(users: DataFrame, settings: Settings) -> DataFrame:
+    """``user_id``, ``referrer_id`` and the referrer's ``percent`` for each user whose inviter exists."""
     invited = users.where("referred_by_id IS NOT NULL").selectExpr("id AS user_id", "referred_by_id AS referrer_id")
-    return lookup(invited, rates, "referrer_id", spread="user_id", how="inner")
+    return lookup(invited, commission_rates(users, settings), "referrer_id", spread="user_id", how="inner")
 
 
 @dataclass(frozen=True)
@@ -150,12 +153,9 @@ class BonusRepair(Step):
                 referrer_id, referrer_bonus_kopeks, 'Restored referral bonus for inviting user ' || referral_id
             ) AS (user_id, amount_kopeks, description)""",
         )
-        booked = book(shop, rewards, ["referral_id", "description"])
+        marked = rewards.withColumn("is_first_topup", F.expr("user_id = referral_id"))
         return {
-            **booked,
-            "app_users": update(
-                booked["app_users"], decisions.selectExpr("user_id AS id", "true AS has_made_first_topup")
-            ),
+            **book(shop, marked, ["referral_id", "description"]),
             "referral_earnings": shop.inserted("referral_earnings", earnings, ["referral_id"]),
         }
 

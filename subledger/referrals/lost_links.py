@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, is_true, named, within
 from subledger.operators.joins import lookup
-from subledger.operators.merging import added_up, update
+from subledger.operators.merging import added_up
 from subledger.operators.ordering import first_per_key, last_per_key
 from subledger.plans.steps import RunOptions, Step
 from subledger.referrals.network import with_loop_flag
@@ -61,7 +61,7 @@ class LinkRepair(Step):
         lines = shop.table("text_lines")
         links = decisions.where("repairable").selectExpr("user_id AS id", "referrer_id AS referred_by_id")
         return {
-            "app_users": update(shop.users, links),
+            "app_users": shop.updated("app_users", links),
             "log_scan_counts": added_up(
                 of_kind(lines, "bot").selectExpr("1 AS lines_read"),
                 self._clicks(shop).selectExpr("1 AS clicks_found"),

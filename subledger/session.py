@@ -12,14 +12,18 @@ STARTUP_CONF = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 # Used only where neither the caller nor the cluster has set a value.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip whole row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Per-user streaming state outgrows the heap; RocksDB keeps it on disk.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    **ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

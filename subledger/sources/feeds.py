@@ -73,6 +73,11 @@ def with_purpose(callbacks: DataFrame) -> DataFrame:
     return unpacked.withColumn("is_guest_purchase", is_true(F.col("type") == "guest_purchase")).drop("type")
 
 
+def paid_topups(callbacks: DataFrame) -> DataFrame:
+    """The callbacks that say that money was paid into a wallet."""
+    return with_purpose(callbacks.where(payment_state() == "paid")).where("NOT is_guest_purchase")
+
+
 def button_clicks(events: DataFrame) -> DataFrame:
     """``event_id``, ``ts``, ``user_id`` and ``button_id`` of the click events that name a button."""
     clicks = unpack_json(events.where("event_type = 'click'"), "props", {"k": "string"})

@@ -1,5 +1,6 @@
 """One consistent view of all the shop's tables."""
 
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -9,15 +10,17 @@ from pyspark.sql.types import StructType
 
 from subledger.functions.json_text import number_map, unpack_json
 from subledger.functions.ledger import adjusted_wallets
-from subledger.operators.merging import conform, stack, with_new_ids
+from subledger.operators.joins import among
+from subledger.operators.merging import Policy, conform, empty_table, stack, update, upsert, with_new_ids
 from subledger.operators.ordering import Order
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.schemas import CATALOG_NUMBER_MAPS, RECORD_TABLES, TABLES, table_schema
 from subledger.storage import files
-from subledger.storage.snapshots import PENDING, Append, Changes, Snapshot, StoredTable
+from subledger.storage.layouts import Layout
+from subledger.storage.snapshots import PENDING, Append, Change, Changes, Patch, Snapshot, StoredTable
 from subledger.storage.spreadsheets import ISO_TIMESTAMPS
 
-# Amounts by ``user_id`` that count towards the balances, but are not in the files of ``app_users`` yet.
+# The ``wallet_changes`` that count already, but are not in the files of ``app_users`` yet.
 WALLET_CHANGES = f"app_users{PENDING}"
 
 
@@ -59,6 +62,10 @@ class Shop:
     def at(self, snapshot: Snapshot) -> Self:
         return replace(self, snapshot=snapshot)
 
+    def before(self) -> Self:
+        """The shop as the run that published this snapshot found it."""
+        return self.open(self.spark, self.snapshot.run["input"], self.settings)
+
     def has(self, name: str) -> bool:
         """Whether the table has files of its own in this snapshot."""
         return name in self.snapshot.tables
@@ -73,15 +80,29 @@ class Shop:
             self._opened[name] = self._read(name)
         return self._opened[name]
 
-    def stored(self, name: str) -> DataFrame:
-        """A table's own files, without any changes that are pending."""
-        return self.snapshot.tables[name].read(self.spark, table_schema(name) if name in TABLES else None)
+    def layout(self, name: str) -> Layout | None:
+        return self.snapshot.tables[name].layout if self.has(name) else None
+
+    def matching(self, name: str, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+        """The rows of a stored table whose key occurs in ``rows``. Buckets that hold none of them are not read."""
+        return among(self._part(name, self.snapshot.tables[name].holding(rows.select(on))), rows, on)
+
+    def on_days(self, name: str, days: Container[int]) -> DataFrame:
+        """The rows of a table in daily folders that fall on these days since 1970."""
+        return self._part(name, self.snapshot.tables[name].in_folders(days))
+
+    def _part(self, name: str, part: StoredTable) -> DataFrame:
+        return self._current(name, part.read(self.spark, table_schema(name) if name in TABLES else None))
+
+    def _current(self, name: str, stored: DataFrame) -> DataFrame:
+        """Rows from a table's files, with just its declared columns and after the changes that are pending."""
+        if name in TABLES and stored.columns != table_schema(name).names:
+            stored = conform(stored, table_schema(name))
+        return adjusted_wallets(stored, self.table(WALLET_CHANGES)) if self.has(name + PENDING) else stored
 
     def _read(self, name: str) -> DataFrame:
-        if name == "app_users" and self.has(WALLET_CHANGES):
-            return adjusted_wallets(self.stored(name), self.stored(WALLET_CHANGES))
         if self.has(name):
-            return self.stored(name)
+            return self._part(name, self.snapshot.tables[name])
         if name not in RECORD_TABLES:
             raise KeyError(f"{self.snapshot.folder} has no table {name}")
         return typed_records(self.table("backup_rows"), name)
@@ -104,7 +125,7 @@ class Shop:
         """A table that a job keeps from run to run, and which is empty before its first."""
         if self.has(name):
             return self.table(name)
-        return conform(self.spark.range(0), StructType.fromDDL(schema)).where(F.lit(False))
+        return empty_table(self.spark, StructType.fromDDL(schema))
 
     def catalog(self, kind: str) -> DataFrame:
         """The catalogue entries of one kind: ``<kind>_id``, ``title``, ``is_active`` and the kind's own fields."""
@@ -115,7 +136,8 @@ class Shop:
 
     def new_rows(self, name: str, rows: DataFrame, order: Order) -> DataFrame:
         """The rows with an ``id`` that the table does not use yet. ``order`` must tell them all apart."""
-        taken = self.table(name).select("id")
+        last_id = self.snapshot.tables[name].last_id if self.has(name) else None
+        taken = self.table(name).select("id") if last_id is None else self.spark.range(last_id, last_id + 1, 1, 1)
         if name in RECORD_TABLES:
             in_backup = self.table("backup_rows").selectExpr("row_id AS id")
             taken = in_backup.union(taken) if self.has(name) else in_backup
@@ -123,14 +145,34 @@ class Shop:
 
     def extended(self, name: str, rows: DataFrame) -> DataFrame | Append:
         """The change that adds rows to a table. Columns that they lack are null, and extra ones are dropped."""
-        table = self.table(name)
-        added = conform(rows, table.schema)
-        return Append(added) if self.has(name) else table.unionByName(added)
+        added = conform(rows, table_schema(name) if name in TABLES else self.table(name).schema)
+        return Append(added) if self.has(name) else self.table(name).unionByName(added)
 
     def inserted(self, name: str, rows: DataFrame, order: Order) -> DataFrame | Append:
         """The change that adds rows to a table under new ids."""
         return self.extended(name, self.new_rows(name, rows, order))
 
+    def patched(self, name: str, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Change:
+        """The change that applies ``edit`` to as little of a table as it can. ``edit`` may touch only these keys."""
+        if not self.has(name):
+            return edit(self.table(name))
+        if self.has(name + PENDING):
+            keys = keys.unionByName(self.table(WALLET_CHANGES).selectExpr("user_id AS id"))
+        return Patch(keys, lambda rows: edit(self._current(name, rows)))
+
+    def updated(self, name: str, changes: DataFrame, policy: Policy = "overwrite") -> Change:
+        """The change that sets the columns of ``changes`` on the rows with their ``id``."""
+        return self.patched(name, changes.select("id"), lambda rows: update(rows, changes, policy=policy))
+
+    def upserted(self, name: str, rows: DataFrame, policy: Policy = "overwrite") -> Change:
+        """Like ``updated``, but rows with a new ``id`` are inserted."""
+        return self.patched(name, rows.select("id"), lambda stored: upsert(stored, rows, policy=policy))
+
+    def updated_subscriptions(self, changes: DataFrame) -> Change:
+        """The change that sets the columns of ``changes``, and the time of the change, on each ``subscription_id``."""
+        stamped = changes.withColumn("updated_at", F.lit(self.settings.as_of))
+        return self.updated("subscriptions", stamped.withColumnRenamed("subscription_id", "id"))
+
     @property
     def users(self) -> DataFrame:
         return self.table("app_users")

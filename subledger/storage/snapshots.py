@@ -1,12 +1,12 @@
 """All-or-nothing writes of several tables on plain files.
 
 A run writes its tables into a folder of its own and publishes a manifest last. Without the manifest the run
-did not happen; with it, the output folder can be the input of the next job. Tables that the run left alone
-are not copied: the manifest points to where they already are. Nothing is ever overwritten or deleted.
+did not happen; with it, the output folder can be the input of the next job. Tables and buckets that the run left
+alone are not copied: the manifest points to where they already are. Nothing is ever overwritten or deleted.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
@@ -14,22 +14,44 @@ from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from subledger.operators.joins import estimated_bytes
+from subledger.operators.merging import empty_table
 from subledger.storage import files
+from subledger.storage.layouts import FOLDER_COLUMN, Layout
 
 MANIFEST = "_manifest.json"
 MAX_APPENDED_PARTS = 64
+# A table is dealt anew once it would fill this many times its buckets.
+OUTGROWN_FACTOR = 4
 # A table named <name>_pending holds changes that are read together with <name>, until that is next rewritten.
 PENDING = "_pending"
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table without rewriting it. ``revise`` corrects the rows that were added before."""
+    """Rows to add to a table without rewriting it. ``layout`` is the one that a new table gets.
+
+    ``revise`` corrects the rows that were added before, in a table without a layout.
+    """
 
     rows: DataFrame
     revise: Callable[[DataFrame], DataFrame] | None = None
+    layout: Layout | None = None
+
+
+@dataclass(frozen=True)
+class Patch:
+    """An ``edit`` of a table that changes, adds or drops only rows with the given ``keys``.
+
+    Of a table in buckets by those columns, only the keys' buckets are read, edited and written. Any other table is
+    rewritten, and if it is large it comes out in such buckets, ready for the next patch.
+    """
+
+    keys: DataFrame
+    edit: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -40,24 +62,60 @@ class Export:
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    layout: Layout | None = None
 
 
-# What a job does to each table that it names. A bare DataFrame is the table's new content.
-Changes = dict[str, DataFrame | Append | Export]
+# What a job does to each table that it names. A bare DataFrame is the table's new content, in its old layout.
+Change = DataFrame | Append | Patch | Export
+Changes = dict[str, Change]
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are and how to read them."""
+    """Where a table's files are and how to read them. A table in buckets also records its largest id."""
 
     paths: Sequence[str]
     schema: Mapping[str, Any]
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
+    partition_by: Sequence[str] = field(default_factory=list)
+    layout: Layout | None = None
+    last_id: int | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.layout, Mapping):
+            object.__setattr__(self, "layout", Layout(**self.layout))
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        reader = spark.read.format(self.format).schema(schema or StructType.fromJson(self.schema))
-        return reader.options(**self.options).load(list(self.paths))
+        schema = schema or StructType.fromJson(self.schema)
+        if not self.paths:
+            return empty_table(spark, schema)
+        return spark.read.format(self.format).schema(schema).options(**self.options).load(list(self.paths))
+
+    def folders(self) -> dict[int | None, list[str]]:
+        """The paths, oldest first, by their folder in the layout. Without a layout they are all under None."""
+        grouped: dict[int | None, list[str]] = {}
+        for path in self.paths:
+            grouped.setdefault(self.layout and int(path.rpartition("=")[2]), []).append(path)
+        return grouped
+
+    def in_folders(self, wanted: Container[int]) -> Self:
+        chosen = (paths for number, paths in self.folders().items() if number is None or number in wanted)
+        return replace(self, paths=[path for paths in chosen for path in paths])
+
+    def holding(self, keys: DataFrame) -> Self:
+        """The part of the table outside which no row has one of these keys."""
+        if not self.layout or not set(self.layout.keys) <= set(keys.columns):
+            return self
+        return self.in_folders(self.layout.folders_of(keys, StructType.fromJson(self.schema)))
+
+    def replaced_by(self, rows: DataFrame) -> Export:
+        """The change that stores other rows the way that these are stored."""
+        return Export(rows, self.format, self.options, self.partition_by, self.layout)
 
 
 @dataclass(frozen=True)
@@ -89,12 +147,19 @@ class SnapshotWriter:
         self._attempt = f"{self._folder}/attempt-{uuid4().hex[:12]}"
         self._tables = dict(base.tables)
 
-    def write(self, name: str, change: DataFrame | Append | Export) -> None:
-        if isinstance(change, Append):
-            self._tables[name] = self._append(name, change)
-        else:
-            self._tables[name] = self._store(name, change if isinstance(change, Export) else Export(change))
-            self._tables.pop(name + PENDING, None)
+    def write(self, name: str, change: Change) -> None:
+        old = self._tables.get(name)
+        match change:
+            case Append():
+                self._tables[name] = self._append(name, old or StoredTable([], {}, layout=change.layout), change)
+                return
+            case Patch():
+                self._tables[name] = self._patch(name, old, change)
+            case Export():
+                self._tables[name] = self._store(name, change)
+            case _:
+                self._tables[name] = self._store(name, Export(change, layout=old and old.layout))
+        self._tables.pop(name + PENDING, None)
 
     def write_all(self, changes: Changes) -> None:
         """Write the tables side by side, so that the tail of one write does not leave the cluster idle."""
@@ -107,9 +172,12 @@ class SnapshotWriter:
             write.result()
 
     def share(self, name: str, same_as: str) -> None:
-        """Let the files of an already written table serve as table ``name`` too."""
-        self._tables[name] = self._tables[same_as]
-        self._tables.pop(name + PENDING, None)
+        """Let the files of an already written table serve as table ``name`` too, unless that has a layout to keep."""
+        if name in self._tables and self._tables[name].layout:
+            self.write(name, self.read(same_as).select(self._tables[name].columns))
+        else:
+            self._tables[name] = self._tables[same_as]
+            self._tables.pop(name + PENDING, None)
 
     def read(self, name: str) -> DataFrame:
         return self._tables[name].read(self._spark)
@@ -123,18 +191,45 @@ class SnapshotWriter:
         files.publish_text(self._spark, f"{self._folder}/{MANIFEST}", json.dumps(manifest, ensure_ascii=False))
         return Snapshot(self._folder, self._tables, run)
 
-    def _store(self, name: str, export: Export) -> StoredTable:
-        path = self.path_for(name)
-        export.rows.write.save(path, export.format, partitionBy=list(export.partition_by) or None, **export.options)
-        return StoredTable([path], export.rows.schema.jsonValue(), export.format, export.options)
-
-    def _append(self, name: str, change: Append) -> StoredTable:
-        old, rows = self._tables.get(name), change.rows
-        kept = list(old.paths) if old else []
-        if len(kept) > (1 if change.revise else MAX_APPENDED_PARTS):
-            # Gather the many small additions into one part; the first part is the bulk and stays as it is.
-            earlier = replace(old, paths=kept[1:]).read(self._spark)
+    def _store(self, name: str, export: Export, kept: Sequence[str] = ()) -> StoredTable:
+        """Write the rows. The table then consists of the ``kept`` paths and the new ones."""
+        path, schema, layout = self.path_for(name), export.rows.schema.jsonValue(), export.layout
+        if not layout:
+            partition_by = list(export.partition_by)
+            export.rows.write.save(path, export.format, partitionBy=partition_by or None, **export.options)
+            return StoredTable([*kept, path], schema, export.format, export.options, partition_by)
+        layout.arrange(export.rows).write.parquet(path, partitionBy=FOLDER_COLUMN)
+        folders = [f"{path}/{child}" for child in files.children(self._spark, path) if child.startswith(FOLDER_COLUMN)]
+        written, last_id = StoredTable(folders, schema, layout=layout), None
+        if layout.buckets and "id" in written.columns:
+            earlier = F.lit(self._tables[name].last_id if kept else 0)
+            last_id = written.read(self._spark).agg(F.greatest(F.max("id"), earlier)).first()[0]
+        return replace(written, paths=[*kept, *folders], last_id=last_id)
+
+    def _append(self, name: str, old: StoredTable, change: Append) -> StoredTable:
+        # Gather a folder's many small additions into one part; its first part is the bulk and stays as it is.
+        most = 1 if change.revise else MAX_APPENDED_PARTS
+        rows, small = change.rows, [path for paths in old.folders().values() if len(paths) > most for path in paths[1:]]
+        if small:
+            earlier = replace(old, paths=small).read(self._spark, rows.schema)
             rows = rows.unionByName(change.revise(earlier) if change.revise else earlier)
-            kept = kept[:1]
-        added = self._store(name, Export(rows))
-        return replace(added, paths=[*kept, *added.paths])
+        return self._store(name, Export(rows, layout=old.layout), _except(old.paths, small))
+
+    def _patch(self, name: str, old: StoredTable, patch: Patch) -> StoredTable:
+        def fitting(part: StoredTable) -> Layout:
+            keys = old.layout.keys if old.layout else patch.keys.columns
+            return Layout.fitting(keys, estimated_bytes(part.read(self._spark)))
+
+        def is_outgrown(part: StoredTable, buckets: int) -> bool:
+            return fitting(part).buckets >= OUTGROWN_FACTOR * max(buckets, 1)
+
+        touched, layout = old.holding(patch.keys), old.layout
+        if is_outgrown(touched, len(touched.folders())) and is_outgrown(old, layout.buckets if layout else 1):
+            touched, layout = old, fitting(old)
+        edited = Export(patch.edit(touched.read(self._spark)), layout=layout)
+        return self._store(name, edited, _except(old.paths, touched.paths))
+
+
+def _except(paths: Sequence[str], dropped: Sequence[str]) -> list[str]:
+    gone = set(dropped)
+    return [path for path in paths if path not in gone]

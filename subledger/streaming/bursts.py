@@ -12,6 +12,7 @@ from subledger.operators.merging import added_up, stack
 from subledger.operators.series import trailing_sum
 from subledger.sources.logs import start_commands
 from subledger.sources.shop import Shop
+from subledger.storage.layouts import Layout
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions, history_near
@@ -43,7 +44,7 @@ class BurstStream(StreamJob):
                 peak_burst="burst", first_flagged_at=F.when(F.col("burst") >= self.least_burst, F.col("started_at"))
             ),
         )
-        stored = CHAT_STARTS.read(shop).join(new.select("telegram_id").distinct(), "telegram_id", "semi")
+        stored = CHAT_STARTS.matching(shop, new)
         chats = (
             stack([seen, stored])
             .groupBy("telegram_id")
@@ -51,7 +52,8 @@ class BurstStream(StreamJob):
                 first_flagged_at=F.min("first_flagged_at"), peak_burst=F.max("peak_burst"), starts=F.sum("starts")
             ))
         )
-        return {"start_log": Append(new), **CHAT_STARTS.upsert(shop, chats, batch_id)}
+        logged = Append(new, layout=Layout.by_day("started_at"))
+        return {"start_log": logged, **CHAT_STARTS.upsert(shop, chats, batch_id)}
 
 
 def start_burst_stream(

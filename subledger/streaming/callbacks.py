@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label
-from subledger.functions.ledger import wallet_totals
-from subledger.operators.joins import among, flagged_keys, lookup
+from subledger.operators.joins import flagged_keys, lookup
 from subledger.operators.ordering import first_per_key
-from subledger.payments.books import ledger_rows
-from subledger.sources.feeds import PAYMENT_KEY, payment_state, with_purpose
-from subledger.sources.shop import WALLET_CHANGES, Shop
+from subledger.payments.books import ledger_rows, streamed_wallets
+from subledger.sources.feeds import PAYMENT_KEY, paid_topups
+from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize, materialize_counting
-from subledger.storage.snapshots import Append, Changes
+from subledger.storage.snapshots import Append, Change, Changes
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions
 
 OUTCOME_SCHEMA = """
     payment_method string, external_id string, callback_id bigint, user_id bigint, amount_kopeks bigint,
     outcome string"""
 SETTLED_PAYMENTS = KeyedTable("settled_payments", PAYMENT_KEY, OUTCOME_SCHEMA)
+QUARANTINE = KeyedTable("quarantined_callbacks", ["callback_id"], OUTCOME_SCHEMA)
 
 _CREDIT = "IF(outcome = 'credited', struct(user_id, amount_kopeks), NULL)"
 _IS_CORRECTION = "old_credit IS NOT NULL AND NOT old_credit <=> credit"
@@ -31,14 +31,15 @@ def _settle(callbacks: DataFrame, shop: Shop) -> DataFrame:
 
     ``credit`` is the user and amount that it pays, and ``old_credit`` what the callback that it displaces paid.
     """
-    earlier = SETTLED_PAYMENTS.read(shop, lambda rows: among(rows, callbacks, PAYMENT_KEY)).selectExpr(
+    earlier = SETTLED_PAYMENTS.matching(shop, callbacks).selectExpr(
         *PAYMENT_KEY, "callback_id AS old_id", "outcome = 'already_booked' AS was_booked", f"{_CREDIT} AS old_credit"
     )
+    booked = flagged_keys(shop.matching("ledger_entries", callbacks, PAYMENT_KEY), "in_ledger", *PAYMENT_KEY)
     unsettled = (
         first_per_key(callbacks, PAYMENT_KEY, ["callback_id"])
         .join(earlier, PAYMENT_KEY, "left")
         .where("old_id IS NULL OR callback_id < old_id")
-        .join(flagged_keys(among(shop.ledger, callbacks, PAYMENT_KEY), "in_ledger", *PAYMENT_KEY), PAYMENT_KEY, "left")
+        .join(booked, PAYMENT_KEY, "left")
     )
     outcome = first_label(
         {
@@ -49,26 +50,45 @@ def _settle(callbacks: DataFrame, shop: Shop) -> DataFrame:
         },
         otherwise="bad_amount",
     )
-    users = among(shop.stored("app_users").selectExpr("id AS user_id", "true AS known"), callbacks, "user_id")
+    users = shop.matching("app_users", callbacks.selectExpr("user_id AS id"), "id")
     return (
-        lookup(unsettled, users, "user_id", spread="callback_id")
+        lookup(unsettled, users.selectExpr("id AS user_id", "true AS known"), "user_id", spread="callback_id")
         .select(*callbacks.columns, outcome.alias("outcome"), "old_credit")
         .withColumn("credit", F.expr(_CREDIT))
     )
 
 
+def quarantine(shop: Shop, batch: DataFrame, outcomes: DataFrame, batch_id: int) -> Changes:
+    """The change that sets aside, once each, the callbacks without a payment id, a known user or a valid amount."""
+    columns = [*PAYMENT_KEY, "callback_id", "user_id", "amount_kopeks", "outcome"]
+    nameless = batch.where("coalesce(external_id, '') = ''").withColumn("outcome", F.lit("no_payment_id"))
+    unseen = nameless.select(columns).distinct().join(QUARANTINE.matching(shop, nameless), "callback_id", "anti")
+    refused = outcomes.where("outcome IN ('unknown_user', 'bad_amount')").select(columns)
+    return QUARANTINE.upsert(shop, refused.unionByName(unseen), batch_id)
+
+
+def _corrected(shop: Shop, deposits: Append, withdrawn: DataFrame, touched: DataFrame) -> Change:
+    """The change that adds the deposits and takes back this stream's earlier ones for the ``withdrawn`` payments."""
+    def without_withdrawn(rows: DataFrame) -> DataFrame:
+        return rows.join(withdrawn, PAYMENT_KEY, "anti").select(rows.columns)
+
+    if not shop.layout("ledger_entries"):
+        return replace(deposits, revise=without_withdrawn)
+    return shop.patched("ledger_entries", touched, lambda rows: without_withdrawn(rows).unionByName(deposits.rows))
+
+
 @dataclass(frozen=True)
 class CallbackStream(StreamJob):
     """Settles each top-up by its lowest paid callback. If a lower one comes after all, it replaces the deposit.
 
-    The users are never copied: each batch sees them as they are in the source, and appends its wallet changes.
+    Of tables in buckets, a batch reads and rewrites only those of its payments and users. Users who are not in
+    buckets are never copied: each batch sees them as they are in the source, and appends its wallet changes.
     """
 
     source_table = "payment_callbacks"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        topups = with_purpose(stream.where(payment_state() == "paid")).where("NOT is_guest_purchase")
-        return topups.select(*PAYMENT_KEY, "callback_id", "user_id", "amount_kopeks")
+        return paid_topups(stream).select(*PAYMENT_KEY, "callback_id", "user_id", "amount_kopeks")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         batch = materialize(batch)
@@ -80,23 +100,15 @@ class CallbackStream(StreamJob):
         )
         ledger = ledger_rows(shop, deposits, ["callback_id"])
         if corrections:
-            ledger = replace(ledger, revise=lambda appended: appended.join(withdrawn, PAYMENT_KEY, "anti"))
+            ledger = _corrected(shop, ledger, withdrawn, settled.select(PAYMENT_KEY))
         movements = credited.select("credit.*").union(
             withdrawn.selectExpr("old_credit.user_id", "-old_credit.amount_kopeks")
         )
-        quarantined = among(shop.table_or_empty("quarantined_callbacks", OUTCOME_SCHEMA), batch, "callback_id")
-        nameless = (
-            batch.where("coalesce(external_id, '') = ''")
-            .distinct()
-            .withColumn("outcome", F.lit("no_payment_id"))
-            .join(quarantined, "callback_id", "anti")
-        )
-        refused = outcomes.where("outcome IN ('unknown_user', 'bad_amount')")
         return {
             "ledger_entries": ledger,
-            WALLET_CHANGES: Append(wallet_totals(movements)),
+            **streamed_wallets(shop, movements),
             **SETTLED_PAYMENTS.upsert(shop, outcomes, batch_id),
-            "quarantined_callbacks": Append(refused.unionByName(nameless)),
+            **quarantine(shop, batch, outcomes, batch_id),
         }
 
 

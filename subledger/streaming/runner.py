@@ -1,21 +1,24 @@
 """The shape of every streaming job: each micro-batch publishes a snapshot that follows the one before.
 
 A batch that Spark repeats after a failure finds its snapshot and is skipped, so all of a batch's tables change
-exactly once and together. A watermark would drop late rows, so history that late rows may need is kept in
-tables, of which a batch reads only the stretch of time that it touches.
+exactly once and together. Spark's watermarks drop late rows, so history that late rows may need is kept in tables
+as well, of which a batch reads only the days or buckets that it touches.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
+from threading import Lock
 from typing import Any, ClassVar, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from subledger.functions.times import micros
+from subledger.functions.times import micros, shifted, utc_date
 from subledger.operators.joins import lookup
 from subledger.operators.merging import stack
 from subledger.operators.ordering import last_per_key
@@ -24,11 +27,13 @@ from subledger.settings import DEFAULTS, Settings
 from subledger.sources.schemas import table_schema
 from subledger.sources.shop import Shop
 from subledger.storage import files
-from subledger.storage.scratch import new_run_folder
-from subledger.storage.snapshots import Append, Changes, Snapshot
+from subledger.storage.scratch import materialize, new_run_folder
+from subledger.storage.snapshots import Append, Changes, Patch, Snapshot
 
 COMPACT_EVERY_BATCHES = 32
 
+_starting = Lock()
+
 
 class StreamOptions(TypedDict, total=False):
     """The keyword arguments that every streaming job takes; see ``StreamJob.drain``."""
@@ -50,7 +55,26 @@ def read_stream(shop: Shop, name: str, files_per_batch: int | None = None) -> Da
         # The file source takes no single file, but it takes a pattern that matches one.
         return reader.parquet(path if files.is_folder(shop.spark, path) else f"{folder}/{{{last_name}}}")
 
-    return stack(map(follow, shop.snapshot.tables[name].paths))
+    paths = shop.snapshot.tables[name].paths
+    if not paths:
+        raise FileNotFoundError(f"{shop.snapshot.folder} has no folder of {name} to follow")
+    if not shop.layout(name):
+        return stack(map(follow, paths))
+    siblings = defaultdict(list)
+    for parent, bucket in (path.rsplit("/", 1) for path in paths):
+        siblings[parent].append(bucket)
+    return stack(reader.parquet(f"{parent}/{{{','.join(buckets)}}}") for parent, buckets in siblings.items())
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that a batch of events and what Spark's state made of it are published together."""
+    return stack(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+
+
+def sides(batch: DataFrame) -> list[DataFrame]:
+    """The parts of a batch of ``side_by_side``. It is computed only once, as a batch that changes state must be."""
+    written = materialize(batch)
+    return [written.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns]
 
 
 def latest_state(shop: Shop, output_dir: str) -> Shop:
@@ -62,46 +86,84 @@ def latest_state(shop: Shop, output_dir: str) -> Shop:
 
 
 def history_near(shop: Shop, name: str, batch: DataFrame, key: str, instant: str, reach: int) -> DataFrame:
-    """The rows of an appended table that share a key with the batch and lie within ``reach`` of its span of time."""
+    """At least the rows of a log in daily folders that lie within ``reach`` of a row of the batch with their key.
+
+    Only the days that the batch touches are read, and each only for the keys and the stretch of time that touch it.
+    So a late row costs its own key's day, and widens nothing for the others.
+    """
     if not shop.has(name):
         return batch.where(F.lit(False))
-    first, last = batch.agg(F.min(micros(instant)) - reach, F.max(micros(instant)) + reach).first()
-    low, high = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
-    nearby = shop.table(name).where(F.col(instant).between(low, high))
-    return lookup(nearby, batch.select(key).distinct(), key, spread=instant, how="semi")
+    first_day, last_day = (F.unix_date(utc_date(shifted(instant, by))) for by in (-reach, reach))
+    touched = batch.withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+    spans = touched.groupBy("_day").agg(F.min(micros(instant)) - reach, F.max(micros(instant)) + reach).collect()
+    in_span = [f"{instant} BETWEEN timestamp_micros({low}) AND timestamp_micros({high})" for _, low, high in spans]
+    nearby = shop.on_days(name, {day for day, _, _ in spans}).where(" OR ".join(in_span) or "false")
+    dated, wanted = nearby.withColumn("_day", F.unix_date(utc_date(instant))), touched.select(key, "_day").distinct()
+    return lookup(dated, wanted, [key, "_day"], spread=instant, how="semi").drop("_day")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of one row per key that a batch upserts by appending only the rows that it changed."""
+    """A table of one row per key that a batch upserts by appending only the rows that it changed.
+
+    Once it is large it lies in buckets of its keys, or of the columns ``found_by``, which a key must determine.
+    """
 
     name: str
     keys: Sequence[str]
     schema: str
+    found_by: Sequence[str] = ()
 
     def read(self, shop: Shop, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks some by their keys, before their versions are compared."""
-        versions = narrow(shop.table_or_empty(self.name, f"{self.schema}, batch_id bigint"))
-        if shop.has(self.name) and len(shop.snapshot.tables[self.name].paths) > 1:
-            versions = last_per_key(versions, self.keys, ["batch_id"])
-        return versions.drop("batch_id")
+        return self._latest(narrow(shop.table_or_empty(self.name, f"{self.schema}, batch_id bigint"))).drop("batch_id")
+
+    def matching(self, shop: Shop, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the columns of the buckets, from just their buckets."""
+        if not shop.has(self.name):
+            return self.read(shop)
+        return self._latest(shop.matching(self.name, rows, self.found_by or self.keys)).drop("batch_id")
 
     def upsert(self, shop: Shop, rows: DataFrame, batch_id: int) -> Changes:
-        """The change that sets these rows. Now and then it also clears out the versions that they superseded."""
+        """The change that sets these rows. Now and then it also clears their buckets of superseded versions."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if shop.has(self.name) and batch_id % COMPACT_EVERY_BATCHES == 0:
-            return {self.name: last_per_key(shop.table(self.name).unionByName(stamped), self.keys, ["batch_id"])}
-        return {self.name: Append(stamped)}
+        if not shop.has(self.name) or batch_id % COMPACT_EVERY_BATCHES:
+            return {self.name: Append(stamped)}
+        stamped = materialize(stamped)
+        touched = stamped.select(self.found_by or self.keys)
+        return {self.name: Patch(touched, lambda versions: self._latest(versions.unionByName(stamped)))}
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self.keys, ["batch_id"]).select(versions.columns)
+
+
+@contextmanager
+def _configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for as long as it takes to start a query, which keeps its own copy of them."""
+    with _starting:
+        before = {key: spark.conf.get(key) for key in conf}
+        try:
+            for key, value in conf.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
     """A job that follows one table. Subclasses are frozen dataclasses whose fields are the job's parameters."""
 
     source_table: ClassVar[str]
+    output_mode: ClassVar[str] = "update"
+    # Settings without which the query would fail or be wrong.
+    required_conf: ClassVar[Mapping[str, str]] = {}
+    # Tables that have to agree with Spark's state, so that a new stream starts without any that its input has.
+    own_tables: ClassVar[Sequence[str]] = ()
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The stream that ``absorb`` gets in batches. Of an aggregate it gets the rows that changed."""
+        """The stream that ``absorb`` gets in batches. Of an aggregate it gets what ``output_mode`` says."""
 
     @abstractmethod
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
@@ -114,13 +176,14 @@ class StreamJob(ABC):
     def start(self, shop: Shop, output_dir: str, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start following ``stream``, which may come from any source, with the arguments of ``trigger``."""
         publish = partial(self._publish_batch, shop, output_dir)
-        writers = {"batches": self.prepare(stream).writeStream.outputMode("update").foreachBatch(publish)}
+        writers = {"batches": self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(publish)}
         for name, events in self.event_folders(stream).items():
             writers[name] = events.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-        return [
-            writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(**trigger).start()
-            for name, writer in writers.items()
-        ]
+        with _configured(stream.sparkSession, self.required_conf):
+            return [
+                writer.option("checkpointLocation", f"{output_dir}/progress/{name}").trigger(**trigger).start()
+                for name, writer in writers.items()
+            ]
 
     def _publish_batch(self, shop: Shop, output_dir: str, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -129,7 +192,8 @@ class StreamJob(ABC):
             # Spark's own state advances only if the repeated batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        previous = Snapshot.published_in(spark, previous_folder) if batch_id else shop.snapshot
+        given = {name: table for name, table in shop.snapshot.tables.items() if name not in self.own_tables}
+        previous = Snapshot.published_in(spark, previous_folder) if batch_id else replace(shop.snapshot, tables=given)
         if previous is None:
             raise FileNotFoundError(f"{previous_folder} is missing, so the stream cannot go on")
         before = Shop(spark, previous, shop.settings)

@@ -8,35 +8,37 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, named
 from subledger.functions.numbers import GIB
-from subledger.functions.times import DAY, MINUTE, micros, shifted, utc_date
+from subledger.functions.times import DAY, MINUTE, micros, shifted
 from subledger.operators.cooldowns import with_cooldown
-from subledger.operators.joins import among, broadcast_if_small, flagged_keys, lookup, per_key
+from subledger.operators.joins import among, broadcast_if_small, flagged_keys, lookup
 from subledger.operators.merging import stack
 from subledger.sources.feeds import usage_reports
 from subledger.sources.shop import Shop
+from subledger.storage.layouts import Layout
 from subledger.storage.scratch import materialize
-from subledger.storage.snapshots import Append, Changes
+from subledger.storage.snapshots import Append, Changes, Export
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions, history_near
+from subledger.streaming.usage import ACCOUNT_DAY, node_totals, summed_totals, unseen_reports
 
 VIOLATION_KEY = ["panel_uuid", "check_kind", "ts"]
 # A violation that a late reading undid stays, with a null outcome, so that it is not sent again if it comes back.
 VIOLATIONS = KeyedTable("traffic_violations", VIOLATION_KEY, """
     panel_uuid string, check_kind string, ts timestamp, byte_count bigint, node_uuid string, outcome string,
-    was_sent boolean""")
+    was_sent boolean""", found_by=["panel_uuid"])
 DAILY_VIOLATIONS = KeyedTable(
     "daily_violations",
-    ["panel_uuid", "usage_date"],
+    ACCOUNT_DAY,
     "panel_uuid string, usage_date date, total_bytes bigint, node_count bigint, last_node_uuid string",
 )
-
-
-def _with_history(shop: Shop, log: str, rows: DataFrame, reach: int) -> DataFrame:
-    return stack([rows.withColumn("is_new", F.lit(True)), history_near(shop, log, rows, "panel_uuid", "ts", reach)])
+USAGE_TABLES = ("usage_log", "usage_totals")
+HOLDERS = "account_holders"
 
 
 def _changed_intervals(shop: Shop, readings: DataFrame, poll: int) -> DataFrame:
     """What each counter rose by in exactly one poll, wherever the batch has a reading at either end of one."""
-    ends = _with_history(shop, "counter_log", readings, poll).withColumn("next_ts", shifted("ts", poll)).selectExpr(
+    earlier = history_near(shop, "counter_log", readings, "panel_uuid", "ts", poll)
+    known = stack([readings.withColumn("is_new", F.lit(True)), earlier])
+    ends = known.withColumn("next_ts", shifted("ts", poll)).selectExpr(
         "panel_uuid", "is_new",
         "stack(2, ts, byte_count, node_uuid, NULL, next_ts, NULL, NULL, byte_count) AS (ts, reading, node, previous)",
     )
@@ -48,30 +50,22 @@ def _changed_intervals(shop: Shop, readings: DataFrame, poll: int) -> DataFrame:
     return intervals.where("is_new").drop("is_new")
 
 
-def _daily_totals(reports: DataFrame) -> DataFrame:
-    """Each account's days from its distinct reports; a day ``is_new`` if any of its reports is."""
-    is_new = F.bool_or("is_new").alias("is_new")
-    return (
-        reports.groupBy("panel_uuid", "ts", "node_uuid", "byte_count")
-        .agg(is_new)
-        .groupBy("panel_uuid", utc_date("ts").alias("usage_date"), "node_uuid")
-        .agg(is_new, *named(bytes=F.sum("byte_count"), last_ts=F.max("ts")))
-        .groupBy("panel_uuid", "usage_date")
-        .agg(
-            is_new,
-            *named(
-                total_bytes=F.sum("bytes"),
-                node_count=F.count("node_uuid"),
-                last_node_uuid=F.expr("max_by(node_uuid, struct(node_uuid IS NOT NULL, last_ts, node_uuid))"),
-            ),
-        )
-    )
-
+def _heavy_days(shop: Shop, reports: DataFrame, threshold_gb: float) -> tuple[DataFrame, Changes]:
+    """The account days that the batch touches and that reach the threshold, and the changes that record its reports.
 
-def _heavy_days(shop: Shop, reports: DataFrame, threshold_gb: float) -> DataFrame:
-    """Recount each account's day that the batch touches from all its distinct reports. Totals only ever grow."""
-    days = per_key(_with_history(shop, "usage_log", reports, DAY), "panel_uuid", _daily_totals)
-    return days.where(F.col("is_new") & (F.col("total_bytes") >= round(threshold_gb * GIB))).drop("is_new")
+    Totals are kept per account, day and node, so the logged reports are read only to recognise copies.
+    """
+    added = materialize(node_totals(unseen_reports(shop, "usage_log", reports)))
+    totals = [added, shop.matching("usage_totals", added, ACCOUNT_DAY)] if shop.has("usage_totals") else [added]
+    days = summed_totals(totals).groupBy(ACCOUNT_DAY).agg(*named(
+        total_bytes=F.sum("total_bytes"),
+        node_count=F.count("node_uuid"),
+        last_node_uuid=F.expr("max_by(node_uuid, struct(node_uuid IS NOT NULL, last_report_at, node_uuid))"),
+    ))
+    return days.where(F.col("total_bytes") >= round(threshold_gb * GIB)), {
+        "usage_log": Append(reports, layout=Layout.by_day("ts")),
+        "usage_totals": Append(added, layout=Layout.by_day("usage_date")),
+    }
 
 
 @dataclass(frozen=True)
@@ -80,13 +74,14 @@ class DailyTrafficStream(StreamJob):
 
     threshold_gb: float
     source_table = "traffic_samples"
+    own_tables = USAGE_TABLES
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usage_reports(stream).where("panel_uuid IS NOT NULL")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        violations = _heavy_days(shop, batch, self.threshold_gb)
-        return {"usage_log": Append(batch), **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
+        violations, logs = _heavy_days(shop, batch, self.threshold_gb)
+        return {**logs, **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
 
 
 def daily_traffic_stream(
@@ -113,6 +108,7 @@ class AlertStream(StreamJob):
     allowed_nodes: tuple[str, ...] = ()
     denied_nodes: tuple[str, ...] | None = ()
     source_table = "traffic_samples"
+    own_tables = (*USAGE_TABLES, HOLDERS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         metrics = ["counter"] if self.daily_gb is None else ["counter", "usage"]
@@ -120,18 +116,21 @@ class AlertStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         readings, reports = batch.where("metric = 'counter'").drop("metric"), usage_reports(batch)
-        logs = {"counter_log": Append(readings)}
+        logs = {"counter_log": Append(readings, layout=Layout.by_day("ts"))}
         changed = _changed_intervals(shop, readings, self.poll_minutes * MINUTE).withColumns({
             "check_kind": F.lit("spike"), "holds": F.col("byte_count") >= round(self.spike_gb * GIB),
         })
         if self.daily_gb is not None:
-            logs["usage_log"] = Append(reports)
-            changed = changed.unionByName(_heavy_days(shop, reports, self.daily_gb).selectExpr(
+            heavy_days, usage_logs = _heavy_days(shop, reports, self.daily_gb)
+            logs |= usage_logs
+            changed = changed.unionByName(heavy_days.selectExpr(
                 "panel_uuid", "'daily' AS check_kind", f"timestamp_micros((unix_date(usage_date) + 1) * {DAY}) AS ts",
                 "total_bytes AS byte_count", "last_node_uuid AS node_uuid", "true AS holds",
             ))
 
-        reopened = materialize(self._screened(shop, self._reopened(shop, changed)))
+        touched = materialize(self._reopened(shop, changed))
+        holders, directory = _holders(shop, touched, batch_id)
+        reopened = self._screened(shop, touched, holders)
         is_candidate = F.expr("holds IS TRUE AND excuse IS NULL")
         candidates = reopened.where(is_candidate).withColumn("is_daily", F.col("check_kind") == "daily")
         judged = stack([
@@ -146,8 +145,9 @@ class AlertStream(StreamJob):
         unsent = judged.where("alerted AND was_sent IS NOT TRUE").select(*VIOLATION_KEY, "byte_count", "node_uuid")
         return {
             **logs,
+            **directory,
             **VIOLATIONS.upsert(shop, violations, batch_id),
-            "traffic_alerts": Append(_with_names(unsent, shop, reopened)),
+            "traffic_alerts": Append(_with_names(unsent, shop, holders)),
         }
 
     def _reopened(self, shop: Shop, changed: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ class AlertStream(StreamJob):
             return changed.where("holds").withColumn("was_sent", F.lit(False))
         changed, cooldown = materialize(changed), self.cooldown_minutes * MINUTE
         horizon = F.timestamp_micros(F.lit(changed.agg(F.min(micros("ts")) - cooldown).first()[0]).cast("bigint"))
-        stored = VIOLATIONS.read(shop, lambda rows: among(rows.where(F.col("ts") >= horizon), changed, "panel_uuid"))
+        stored = VIOLATIONS.matching(shop, changed).where(F.col("ts") >= horizon)
         old = stored.selectExpr(
             *VIOLATION_KEY, "outcome", "was_sent", "struct(byte_count, node_uuid, outcome IS NOT NULL AS holds) AS old"
         )
@@ -170,12 +170,12 @@ class AlertStream(StreamJob):
             .select(*VIOLATION_KEY, "was_sent", F.inline(F.array(F.coalesce("new", "old"))))
         )
 
-    def _screened(self, shop: Shop, violations: DataFrame) -> DataFrame:
+    def _screened(self, shop: Shop, violations: DataFrame, holders: DataFrame) -> DataFrame:
         """Add the ``excuse`` that the three lists give a violation, if any."""
         account, node = F.lower("panel_uuid"), F.col("node_uuid")
         listed = violations.withColumn("account", account)
         if self.exempt_accounts is None:
-            partners = flagged_keys(shop.users.where("partner_status = 'approved'"), "exempt", account.alias("account"))
+            partners = flagged_keys(holders.where("is_partner"), "exempt", "account")
             listed = lookup(listed, partners, "account", spread="ts")
         else:
             listed = listed.withColumn("exempt", account.isin([uuid.lower() for uuid in self.exempt_accounts]))
@@ -190,10 +190,26 @@ class AlertStream(StreamJob):
         return listed.select(*violations.columns, excuse.alias("excuse"))
 
 
-def _with_names(alerts: DataFrame, shop: Shop, accounts: DataFrame) -> DataFrame:
+def _holders(shop: Shop, violations: DataFrame, batch_id: int) -> tuple[DataFrame, Changes]:
+    """Who has the violations' accounts in any spelling, as their own or on a subscription, and any new directory.
+
+    Users and subscriptions in buckets cannot change under the stream. The first batch then files all holders by
+    account, and the later ones read only their accounts' buckets. Plain folders may grow, and are scanned each time.
+    """
+    accounts = violations.select(F.lower("panel_uuid").alias("account"))
+    if batch_id and shop.has(HOLDERS):
+        return shop.matching(HOLDERS, accounts, "account"), {}
+    own = shop.users.selectExpr("panel_uuid", "id AS user_id", "partner_status = 'approved' AS is_partner")
+    holders = stack([own, shop.subscriptions.select("panel_uuid", "user_id")]).where("panel_uuid IS NOT NULL")
+    holders, users = holders.withColumn("account", F.lower("panel_uuid")), shop.layout("app_users")
+    is_fixed = users and shop.layout("subscriptions")
+    directory = {HOLDERS: Export(holders, layout=Layout(["account"], users.buckets))} if is_fixed else {}
+    return among(holders, accounts, "account"), directory
+
+
+def _with_names(alerts: DataFrame, shop: Shop, holders: DataFrame) -> DataFrame:
     """Add the lowest ``user_id`` that has the account, as their own or on a subscription, and the ``node_name``."""
-    holders = shop.subscriptions.select("panel_uuid", "user_id").union(shop.users.select("panel_uuid", "id"))
-    owners = among(holders, accounts, "panel_uuid").groupBy("panel_uuid").agg(F.min("user_id").alias("user_id"))
+    owners = holders.groupBy("panel_uuid").agg(F.min("user_id").alias("user_id"))
     nodes = shop.catalog("node").groupBy(F.col("uuid").alias("node_uuid")).agg(
         F.min_by("title", "node_id").alias("node_name")
     )

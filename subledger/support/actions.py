@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, named, or_else
-from subledger.functions.subscriptions import holds_tariff, new_subscriptions, updated_subscriptions
+from subledger.functions.subscriptions import holds_tariff, new_subscriptions
 from subledger.maintenance.integrity import without_users
 from subledger.operators.joins import lookup
-from subledger.operators.merging import conform, update
+from subledger.operators.merging import conform
 from subledger.payments.books import book
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Changes
@@ -78,7 +78,7 @@ class SubscriptionAction(Action):
     @staticmethod
     def _set(shop: Shop, targets: DataFrame, **values: Column) -> Changes:
         changes = targets.select("subscription_id", *named(**values))
-        return {"subscriptions": updated_subscriptions(shop.subscriptions, changes, shop.settings)}
+        return {"subscriptions": shop.updated_subscriptions(changes)}
 
 
 @dataclass(frozen=True)
@@ -256,7 +256,7 @@ class AssignGroup(Action):
         others = lookup(members, targets.select("user_id"), "user_id", spread="id", how="anti")
         return {
             "group_members": conform(joined, members.schema).unionByName(others),
-            "app_users": update(shop.users, assigned.withColumnRenamed("user_id", "id")),
+            "app_users": shop.updated("app_users", assigned.withColumnRenamed("user_id", "id")),
         }
 
 

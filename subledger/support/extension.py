@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import is_true, named, or_else
 from subledger.functions.numbers import at_least
-from subledger.functions.subscriptions import holds_tariff, is_running, owned_by, updated_subscriptions
+from subledger.functions.subscriptions import holds_tariff, is_running, owned_by
 from subledger.functions.times import plus_days
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.merging import stack
@@ -52,7 +52,7 @@ class BulkExtension(Step):
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
         changes = decisions.select("subscription_id", "status", "end_date")
-        return {"subscriptions": updated_subscriptions(shop.subscriptions, changes, shop.settings)}
+        return {"subscriptions": shop.updated_subscriptions(changes)}
 
 
 def bulk_extension(spark: SparkSession, data_dir: str, *, days: int = 7, **options: Unpack[RunOptions]) -> DataFrame:
@@ -136,7 +136,7 @@ class TariffRenewal(Step):
             .select(changes.columns)
         )
         return {
-            "subscriptions": updated_subscriptions(shop.subscriptions, stack([changes, ended]), shop.settings),
+            "subscriptions": shop.updated_subscriptions(stack([changes, ended])),
             "traffic_packs": without("traffic_packs", decisions.where("NOT keeps_packs")),
             "sent_notifications": without("sent_notifications", decisions),
         }

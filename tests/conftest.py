@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from subledger.session import build_session
+from tests.feeds import Arrivals
 from tests.tables import write_tables
 
 
@@ -37,6 +38,14 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow(spark: SparkSession) -> SparkSession:
+    """A session with two shuffle partitions, for streams: each partition has a state store to commit."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
@@ -58,3 +67,8 @@ def out(tmp_path: Path) -> str:
 def shop_dir(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
     """Writes the given rows as a folder of tables; the tables not given are empty."""
     return lambda **tables: write_tables(tmp_path / "in", tables)
+
+
+@pytest.fixture
+def arrivals(spark: SparkSession, tmp_path: Path) -> Arrivals:
+    return Arrivals(tmp_path / "arrivals")

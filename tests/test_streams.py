@@ -1,22 +1,14 @@
 """Streams give the same result however their input is cut up, delayed or interrupted."""
 
-import os
 import random
-import shutil
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from subledger.billing.autopay import autopay_run
 from subledger.functions.numbers import GIB
-from subledger.jobs import equivalent_sql
 from subledger.operators import folds
-from subledger.plans.steps import publish_once
-from subledger.sources.schemas import TABLES
 from subledger.sources.shop import Shop
-from subledger.streaming import runner
 from subledger.streaming.bursts import start_burst_stream
 from subledger.streaming.callbacks import payment_callback_stream
 from subledger.streaming.clicks import click_stats_stream
@@ -24,65 +16,8 @@ from subledger.streaming.ledger import contest_event_stream, ledger_event_stream
 from subledger.streaming.runner import latest_state
 from subledger.streaming.traffic import daily_traffic_stream, traffic_alert_stream, traffic_spike_stream
 from subledger.streaming.webhooks import STATE_EVENTS, panel_webhook_stream
-from tests.tables import (
-    NOW,
-    ago,
-    ahead,
-    arrow_table,
-    as_json,
-    bag,
-    by_key,
-    catalog_entry,
-    figure,
-    ledger_row,
-    run_sql,
-    subscription,
-    user,
-)
-
-
-class Feed:
-    """A copy of a folder of tables in which one table arrives in three files."""
-
-    def __init__(self, data_dir: str, name: str, folder: Path, *, shuffled: bool) -> None:
-        self.data_dir = str(folder)
-        self._arrivals = folder / f"{name}.parquet"
-        self._arrivals.mkdir(parents=True)
-        for other in TABLES.keys() - {name}:
-            shutil.copyfile(f"{data_dir}/{other}.parquet", folder / f"{other}.parquet")
-        table = pq.read_table(f"{data_dir}/{name}.parquet")
-        order = range(table.num_rows)
-        table = (
-            table.take(random.Random(1).sample(order, len(order))) if shuffled else table.sort_by(table.column_names[0])
-        )
-        third = table.num_rows // 3 + 1
-        self._parts = [table.slice(start, third) for start in order[::third]]
-
-    def deliver(self, *numbers: int) -> None:
-        for number in numbers:
-            path = self._arrivals / f"part-{number}.parquet"
-            pq.write_table(self._parts[number], path)
-            os.utime(path, (NOW.timestamp() + number,) * 2)
-
-
-def in_pieces(spark, job, feed, out, monkeypatch):
-    """Drain one file; then two more, failing just after the second batch is published; then drain again."""
-    def publish_then_fail(*arguments):
-        publish_once(*arguments)
-        raise ConnectionError("lost before Spark recorded the batch")
-
-    monkeypatch.setattr(runner, "COMPACT_EVERY_BATCHES", 2)
-    feed.deliver(0)
-    job(spark, feed.data_dir, output_dir=out)
-    feed.deliver(1, 2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-        patch.setattr(runner, "publish_once", publish_then_fail)
-        job(spark, feed.data_dir, output_dir=out, files_per_batch=1)
-    return job(spark, feed.data_dir, output_dir=out, files_per_batch=1)
-
-
-def whole(job, data_dir):
-    return run_sql(equivalent_sql(job), data_dir)[1]
+from tests.feeds import Feed, counters, in_pieces, paid, whole
+from tests.tables import ago, ahead, as_json, bag, by_key, catalog_entry, figure, ledger_row, subscription, user
 
 
 @pytest.mark.parametrize(("job", "table"), [
@@ -150,36 +85,6 @@ def test_a_busy_shared_account(spark, shop_dir, tmp_path, out, monkeypatch, shuf
     assert bag(states) == whole(panel_webhook_stream, data_dir)
 
 
-class Arrivals:
-    """A folder of empty tables that rows are added to, a file at a time."""
-
-    def __init__(self, folder: Path) -> None:
-        self.data_dir, self._files = str(folder), 0
-        for name in TABLES:
-            (folder / f"{name}.parquet").mkdir(parents=True)
-
-    def add(self, **tables: list[dict]) -> str:
-        for name, rows in tables.items():
-            self._files += 1
-            pq.write_table(arrow_table(name, rows), f"{self.data_dir}/{name}.parquet/{self._files}.parquet")
-        return self.data_dir
-
-
-@pytest.fixture
-def arrivals(tmp_path) -> Arrivals:
-    return Arrivals(tmp_path / "arrivals")
-
-
-def counters(account, *readings, node=None):
-    shared = {"panel_uuid": account, "metric": "counter", "node_uuid": node}
-    return [{**shared, "ts": ahead(minutes=minute), "byte_count": gb * GIB} for minute, gb in readings]
-
-
-def paid(callback_id, payment, user_id, amount_kopeks):
-    named = {"callback_id": callback_id, "external_id": payment, "user_id": user_id, "amount_kopeks": amount_kopeks}
-    return {**named, "payment_method": "wata", "is_paid": True}
-
-
 def test_a_late_reading_undoes_a_spike_and_frees_the_next_alert(spark, arrivals, out):
     def after(samples):
         spikes = traffic_spike_stream(spark, arrivals.add(traffic_samples=samples), output_dir=out)

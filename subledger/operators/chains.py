@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.operators.joins import among, lookup
+from subledger.operators.joins import among, broadcast_if_small, lookup
 from subledger.operators.merging import stack
 from subledger.storage.scratch import materialize, materialize_counting
 
@@ -69,11 +69,27 @@ def chain_members(starts: DataFrame, links: DataFrame) -> DataFrame:
         jumps = materialize(lookup(halfway, onward, "via", spread="id", how="inner").drop("via"))
 
 
-def reachable_pairs(edges: DataFrame) -> DataFrame:
-    """Every ``(source, target)`` that a path along the edges ``(source, target)`` connects. Nodes may branch."""
-    pairs, count = materialize_counting(edges.distinct())
+def walks_from(starts: DataFrame, links: DataFrame, max_steps: int) -> DataFrame:
+    """The nodes up to ``max_steps`` above and below each ``id`` in ``starts``, along ``(id, parent_id)``.
+
+    Gives ``start_id``, ``id``, ``distance`` and ``is_above``, which is null for the start itself. On a loop a node is
+    both above and below. Only the frontier of the walks is ever joined, so the rows that are shuffled or written are
+    in proportion to the answer, and a walk ends as soon as it finds nothing new.
+    """
+    frontier = among(links, starts, "id").selectExpr(
+        "id AS start_id", "id", "parent_id", "0 AS distance", "boolean(NULL) AS is_above", "array(id) AS climbed"
+    )
+    reached = []
     while True:
-        longer = pairs.toDF("source", "via").join(pairs.toDF("via", "target"), "via").drop("via")
-        pairs, count, before = *materialize_counting(pairs.unionByName(longer).distinct()), count
-        if count == before:
-            return pairs
+        frontier, found = materialize_counting(frontier)
+        reached.append(frontier)
+        if not found or len(reached) > max_steps:
+            return stack(reached).select("start_id", "id", "distance", "is_above")
+        climbing = frontier.where("is_above IS NOT false AND NOT array_contains(climbed, parent_id)").selectExpr(
+            "start_id", "parent_id AS id", "true AS is_above", "array_append(climbed, parent_id) AS climbed"
+        )
+        descending = frontier.where("is_above IS NOT true").selectExpr("start_id", "id AS parent_id", "false is_above")
+        above = lookup(climbing, among(links, climbing, "id"), "id", spread="start_id", how="inner")
+        # A node has one parent, so a walk downward can enter a loop only where it began.
+        below = lookup(links, broadcast_if_small(descending), "parent_id", spread="id", how="inner")
+        frontier = stack([above, below.where("id != start_id")]).withColumn("distance", F.lit(len(reached)))

@@ -11,10 +11,11 @@ from subledger.functions.ledger import spend_per_user
 from subledger.functions.numbers import total
 from subledger.functions.subscriptions import current_subscriptions, subscription_state
 from subledger.marketing.attribution import first_campaigns
-from subledger.operators.chains import ancestor_paths, chain_ends, reachable_pairs
+from subledger.operators.chains import ancestor_paths, chain_ends, walks_from
+from subledger.operators.cycles import strong_components
 from subledger.operators.joins import broadcast_if_small, flagged_keys, lookup
 from subledger.operators.merging import added_up, stack
-from subledger.operators.ordering import first_per_key, last_per_key
+from subledger.operators.ordering import first_per_key
 from subledger.plans.steps import RunOptions, Step
 from subledger.settings import DEFAULTS, Settings
 from subledger.sources.shop import Shop
@@ -209,37 +210,29 @@ def scoped_network(
     return added_up(figures, _partners(shop.users), _campaign_scopes(shop.catalog("campaign")).select(SCOPE), by=SCOPE)
 
 
-def user_network(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    centres: tuple[int, ...] = (),
-    max_depth: int = MAX_DEPTH,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """List the inviters above and the referrals below users, each with the state of their latest subscription.
-
-    Without ``centres``, every user is the centre of a network. On a loop, a member counts as an ancestor.
-    ``referrer_id`` is given only if that inviter is in the same network, so that every edge can be drawn.
-    """
-    shop = Shop.open(spark, data_dir)
-    lineage = inviter_paths(shop.users, max_depth).selectExpr(
+def _around_everyone(users: DataFrame, max_depth: int) -> DataFrame:
+    lineage = inviter_paths(users, max_depth).selectExpr(
         "user_id", "posexplode(array_distinct(concat(array(user_id), path))) AS (distance, above_id)"
     )
-    seen_from_both = lineage.selectExpr(
+    return lineage.selectExpr(
         "distance",
         "stack(2, user_id, above_id, 'ancestor', above_id, user_id, 'descendant') AS (centre_id, member_id, side)",
     )
-    members = materialize(
-        first_per_key(
-            seen_from_both.where(F.col("centre_id").isin(*centres) if centres else F.lit(True)),
-            ["centre_id", "member_id"],
-            ["side", "distance"],
-        )
+
+
+def _around(centres: DataFrame, users: DataFrame, max_depth: int) -> DataFrame:
+    return walks_from(centres, users.selectExpr("id", "referred_by_id AS parent_id"), max_depth).selectExpr(
+        "distance", "start_id AS centre_id", "id AS member_id", "IF(is_above, 'ancestor', 'descendant') AS side"
     )
+
+
+def _described_networks(shop: Shop, found: DataFrame) -> DataFrame:
+    members = materialize(first_per_key(found, ["centre_id", "member_id"], ["side", "distance"]))
+    ids = members.selectExpr("member_id AS id", "member_id AS user_id")
     profiles = (
-        shop.users.selectExpr("id AS user_id", "referred_by_id")
-        .join(_latest_subscriptions(shop.subscriptions, settings), "user_id", "left")
+        shop.matching("app_users", ids, "id")
+        .selectExpr("id AS user_id", "referred_by_id")
+        .join(_latest_subscriptions(shop.matching("subscriptions", ids, "user_id"), shop.settings), "user_id", "left")
         .withColumnRenamed("user_id", "member_id")
     )
     inviters = members.selectExpr("centre_id", "member_id AS referred_by_id", "member_id AS referrer_id")
@@ -250,20 +243,53 @@ def user_network(
     )
 
 
+def user_network(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    centres: tuple[int, ...] = (),
+    max_depth: int = MAX_DEPTH,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """List the inviters above and the referrals below users, each with the state of their latest subscription.
+
+    Without ``centres``, every user is the centre of a network; with them, the search spreads from just those
+    users. On a loop, a member counts as an ancestor.
+    ``referrer_id`` is given only if that inviter is in the same network, so that every edge can be drawn.
+    """
+    shop = Shop.open(spark, data_dir)
+    if not centres:
+        return _described_networks(shop, _around_everyone(shop.users, max_depth))
+    chosen = spark.tvf.explode(F.lit(list(centres)).cast("array<bigint>")).toDF("id")
+    return _described_networks(shop, _around(chosen, shop.users, max_depth))
+
+
+def partner_networks(
+    spark: SparkSession, data_dir: str, *, max_depth: int = MAX_DEPTH, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the inviters above and the referrals below each approved partner, as ``user_network`` does."""
+    shop = Shop.open(spark, data_dir, settings)
+    partners = materialize(_partners(shop.users).selectExpr("scope_id AS id"))
+    return _described_networks(shop, _around(partners, shop.users, max_depth))
+
+
 def with_loop_flag(proposed: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``closes_loop`` to links from ``user_id`` to ``referrer_id``: a way leads from the inviter back to the user.
 
     The way may have any length, and may mix existing links with proposed ones. So any choice of the unflagged
     links is safe to make. Only users with a proposed link can branch, so the chains between them are skipped first.
+    Of what is left, a link closes a loop if both its ends are in one strongly connected component.
     """
     forks = flagged_keys(proposed, "forks", F.col("user_id").alias("id"))
     marked = users.select("id", "referred_by_id").join(forks, "id", "left")
     next_fork = chain_ends(marked.selectExpr("id", "IF(forks, NULL, referred_by_id) AS parent_id"))
     existing = marked.where("forks").selectExpr("id AS user_id", "referred_by_id AS referrer_id", "true AS existing")
     links = materialize(
-        lookup(stack([proposed, existing]), next_fork.toDF("referrer_id", "source"), "referrer_id", spread="user_id")
+        lookup(stack([proposed, existing]), next_fork.toDF("referrer_id", "fork_id"), "referrer_id", spread="user_id")
     )
-    ways = reachable_pairs(links.selectExpr("user_id AS source", "source AS target").dropna())
-    ways_back = ways.selectExpr("source", "target AS user_id", "true AS closes_loop")
-    checked = lookup(links.where("existing IS NULL"), ways_back, ["source", "user_id"], spread="referrer_id")
-    return checked.select(*proposed.columns, is_true("closes_loop").alias("closes_loop"))
+    components, checked = strong_components(links.select("user_id", "fork_id")), links.where("existing IS NULL")
+    for end in ("user", "fork"):
+        roots = components.toDF(f"{end}_id", f"{end}_root")
+        checked = lookup(checked, roots, f"{end}_id", spread=F.struct("user_id", "referrer_id"))
+    closes_loop = is_true(F.expr("user_id = fork_id OR user_root = fork_root"))
+    return checked.select(*proposed.columns, closes_loop.alias("closes_loop"))

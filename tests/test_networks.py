@@ -1,9 +1,15 @@
-"""Walks through the graph of invitations, on chains and loops drawn by hand."""
+"""Walks through the graph of invitations, on chains and loops drawn by hand and at random."""
+
+import random
+from collections import defaultdict
 
 import pytest
 
+from subledger.operators import chains
+from subledger.operators.cycles import strong_components
 from subledger.referrals.lost_links import referral_link_check
 from subledger.referrals.network import referral_ancestry, referral_branch_rollup, scoped_network, user_network
+from subledger.storage.scratch import materialize_counting
 from tests.tables import NOW, bag, by_key, catalog_entry, earning, ledger_row, registration, subscription, user
 
 INVITERS = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 7: 8, 8: 7, 9: 7}
@@ -69,3 +75,65 @@ def test_links_that_close_a_loop_are_flagged_at_any_depth_and_in_any_combination
         ],
     )
     assert by_key(referral_link_check(spark, data_dir), "(user_id, referrer_id)", "closes_loop") == closes_loop
+
+
+def test_a_hundred_thousand_chained_lost_links(spark, shop_dir):
+    """The lower half of the chain is closed into a ring, and the upper half hangs below it."""
+    order = random.Random(1).sample(range(100_000), 100_000)
+    inviters = dict(zip(order, [order[49_999], *order]))
+    data_dir = shop_dir(
+        app_users=map(user, order), referral_earnings=(earning(n, inviter, n, 1) for n, inviter in inviters.items())
+    )
+    flags = by_key(referral_link_check(spark, data_dir), "user_id", "closes_loop")
+    assert flags == {n: place < 50_000 for place, n in enumerate(order)}
+
+
+def components_by_tarjan(edges):
+    successors, index, low, waiting, roots = defaultdict(list), {}, {}, [], {}
+    for source, target in edges:
+        successors[source].append(target)
+
+    def visit(node):
+        index[node] = low[node] = len(index)
+        start = len(waiting)
+        waiting.append(node)
+        for other in successors[node]:
+            if other not in index:
+                visit(other)
+            if other in waiting:
+                low[node] = min(low[node], low[other])
+        if low[node] == index[node]:
+            members, waiting[start:] = waiting[start:], []
+            roots.update({member: min(members) for member in members if len(members) > 1})
+
+    for node in list(successors):
+        if node not in index:
+            visit(node)
+    return roots
+
+
+def test_strong_components_equal_tarjans_on_random_graphs(spark):
+    dice, edges = random.Random(1), []
+    for graph in range(60):
+        nodes = range(100 * graph - 3000, 100 * graph - 3000 + dice.randint(2, 50))
+        edges += [(dice.choice(nodes), dice.choice(nodes)) for _ in range(int(len(nodes) * dice.uniform(0.8, 2.5)))]
+    rings_in_a_row = [(n, n + step) for n in range(5000, 5060) for step in ([1, -2] if n % 3 == 1 else [1])]
+    edges += rings_in_a_row
+    found = strong_components(spark.createDataFrame([*edges, (None, 1), (1, None)], "a int, b bigint").coalesce(2))
+    assert by_key(found, "node", "root") == components_by_tarjan(edges)
+
+
+def test_a_search_from_chosen_users_writes_only_their_networks(spark, shop_dir, monkeypatch):
+    def counting(rows):
+        written, count = materialize_counting(rows)
+        frontiers.append(count)
+        return written, count
+
+    dice, frontiers, centres = random.Random(2), [], (3, 40, 41, 77, 404)
+    inviters = {n: dice.choice([None, 404, *range(n - n % 20, n - n % 20 + 20)]) for n in range(400)}
+    data_dir = shop_dir(app_users=[user(n, referred_by_id=inviter) for n, inviter in inviters.items()])
+    everyones = user_network(spark, data_dir, max_depth=6)
+    monkeypatch.setattr(chains, "materialize_counting", counting)
+    chosen = bag(user_network(spark, data_dir, centres=centres, max_depth=6))
+    assert chosen == bag(everyones.where(everyones.centre_id.isin(*centres)))
+    assert chosen.total() <= sum(frontiers) <= 2 * chosen.total()

@@ -57,14 +57,18 @@ def _describe(name: str, records: DataFrame) -> DataFrame:
     ))
 
 
-def read_dump(spark: SparkSession, dump_dir: str, name: str) -> DataFrame:
-    """A table from a finished dump, with its declared types again."""
-    nested = {
+def nested_fields(name: str) -> dict[str, Column]:
+    """The columns that a table's dump holds as JSON text, each with the expression that parses it."""
+    return {
         field.name: F.from_json(field.name, field.dataType, JSON_OPTIONS)
         for field in table_schema(name)
         if isinstance(field.dataType, _NESTED)
     }
-    return Shop.open(spark, dump_dir).table(f"{name}_json").withColumns(nested)
+
+
+def read_dump(spark: SparkSession, dump_dir: str, name: str) -> DataFrame:
+    """A table from a finished dump, with its declared types again."""
+    return Shop.open(spark, dump_dir).table(f"{name}_json").withColumns(nested_fields(name))
 
 
 def backup_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

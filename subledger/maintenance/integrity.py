@@ -1,5 +1,6 @@
 """Removing users from all tables: those who are gone already, and those who should go."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Unpack
 
@@ -7,38 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.columns import named
+from subledger.maintenance.references import linked_tables, replacing, user_links, without_users
 from subledger.operators.joins import among, broadcast_if_small, lookup
-from subledger.operators.merging import added_up, stack, update
+from subledger.operators.merging import added_up, stack
 from subledger.plans.steps import RunOptions, Step
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
 
 IDLE_DAYS = 90
-# Every column that names a user, and what happens to its row when that user is gone.
-USER_LINKS = (
-    ("app_users", "referred_by_id", "set_null"),
-    ("subscriptions", "user_id", "drop_row"),
-    ("ledger_entries", "user_id", "drop_row"),
-    ("referral_earnings", "user_id", "drop_row"),
-    ("referral_earnings", "referral_id", "drop_row"),
-    ("campaign_registrations", "user_id", "drop_row"),
-    ("payment_callbacks", "user_id", "drop_row"),
+REPAIRED_TABLES = (
+    "app_users", "subscriptions", "ledger_entries", "referral_earnings", "campaign_registrations", "payment_callbacks",
 )
 
 
-def without_users(shop: Shop, gone: DataFrame) -> Changes:
-    """The tables of ``USER_LINKS`` with no trace of the distinct ``user_id`` values in ``gone``."""
-    tables = {"app_users": shop.users.join(gone.selectExpr("user_id AS id"), "id", "anti")}
-    for name, column, action in USER_LINKS:
-        rows = tables[name] if name in tables else shop.table(name)
-        marked = lookup(rows, gone.select(*named(**{column: "user_id"}, _gone=True)), column, spread=rows.columns[0])
-        if action == "set_null":
-            cleared = marked.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column)))
-        else:
-            cleared = marked.where("_gone IS NULL")
-        tables[name] = cleared.select(rows.columns)
-    return tables
+def _erased_tables(shop: Shop, gone: DataFrame, names: Iterable[str] | None = None) -> Changes:
+    """The named tables, by default all that refer to users, without the users in the one column of ``gone``."""
+    return replacing(shop, without_users(linked_tables(shop, names), gone.toDF("id")))
 
 
 @dataclass(frozen=True)
@@ -49,22 +35,21 @@ class OrphanRepair(Step):
 
     def decide(self, shop: Shop) -> DataFrame:
         links = [
-            shop.table(name)
-            .where(F.col(column).isNotNull())
-            .select(*named(
+            rows.where(link.named_id.isNotNull()).select(*named(
                 table_name=F.lit(name),
-                column_name=F.lit(column),
-                missing_user_id=column,
-                action=F.lit(action),
+                column_name=F.lit(link.column),
+                missing_user_id=link.column,
+                action=F.lit(link.on_delete),
                 row_count=1,
             ))
-            for name, column, action in USER_LINKS
+            for name, rows in linked_tables(shop, REPAIRED_TABLES).items()
+            for link in user_links(name, rows.columns)
         ]
         counts = added_up(*links, by=["table_name", "column_name", "missing_user_id", "action"])
         return counts.join(shop.users, F.expr("missing_user_id = id"), "anti")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return without_users(shop, decisions.selectExpr("missing_user_id AS user_id").distinct())
+        return _erased_tables(shop, decisions.select("missing_user_id").distinct(), REPAIRED_TABLES)
 
 
 def orphan_repair(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
@@ -108,18 +93,6 @@ def _record_erasures(shop: Shop, gone: DataFrame) -> DataFrame:
     )
 
 
-def _erased_tables(shop: Shop, gone: DataFrame, erasures: DataFrame) -> Changes:
-    key, by_row = ["table_name", "row_id"], erasures.withColumnRenamed("record_id", "row_id")
-    remaining = shop.records().join(by_row.where("action = 'deleted'"), key, "anti")
-    unlinked = by_row.where("action = 'unlinked'").select(*key, "user_id", "subscription_id")
-    campaigns = unlinked.selectExpr("table_name AS kind", "row_id AS id", "user_id AS partner_user_id")
-    return {
-        **without_users(shop, gone),
-        **shop.replaced_records(update(remaining, unlinked, key)),
-        "shop_catalog": update(shop.table("shop_catalog"), campaigns, ["kind", "id"]),
-    }
-
-
 @dataclass(frozen=True)
 class Erasure(Step):
     """Erases the ``idle_users`` from all tables. Its decisions count each one's rows in the core tables."""
@@ -143,8 +116,7 @@ class Erasure(Step):
         return erased.selectExpr("id AS user_id").join(counts, "user_id", "left").fillna(0)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        gone = decisions.select("user_id")
-        return _erased_tables(shop, gone, materialize(_record_erasures(shop, gone)))
+        return _erased_tables(shop, decisions.select("user_id"))
 
 
 @dataclass(frozen=True)
@@ -158,7 +130,7 @@ class ErasureCascade(Step):
         return _record_erasures(shop, idle_users(shop, self.idle_days).toDF("user_id"))
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return _erased_tables(shop, idle_users(shop, self.idle_days).toDF("user_id"), decisions)
+        return _erased_tables(shop, idle_users(shop, self.idle_days))
 
 
 def inactive_user_erasure(

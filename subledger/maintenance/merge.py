@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import first_label, named
 from subledger.functions.json_text import unpack_json
 from subledger.functions.numbers import at_least, total
+from subledger.maintenance.references import STANDING_TABLES, linked_tables, replacing, user_links, with_parent
 from subledger.maintenance.repairs import with_surplus_flag
 from subledger.operators.joins import broadcast_if_small, lookup
 from subledger.operators.merging import added_up, stack, update
 from subledger.operators.ordering import first_per_key, nulls_last
 from subledger.plans.steps import RunOptions, Step
+from subledger.sources.schemas import TABLES
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Changes
@@ -157,24 +159,46 @@ def _record_moves(shop: Shop, groups: DataFrame) -> DataFrame:
     )
 
 
-def _merged_tables(shop: Shop, members: DataFrame, moves: DataFrame) -> Changes:
-    tables = {
-        "app_users": _merge_users(shop.users, members),
-        "subscriptions": _merge_subscriptions(shop.subscriptions, members),
-        "ledger_entries": _rekeyed(shop.ledger, members, "user_id"),
-        "referral_earnings": _merge_earnings(shop.earnings, members),
-        "campaign_registrations": _merge_registrations(shop.registrations, members),
-        "payment_callbacks": _rekeyed(shop.callbacks, members, "user_id"),
-        "shop_catalog": _rekeyed(shop.table("shop_catalog"), members, "partner_user_id"),
-    }
-    records = (
-        shop.records()
-        .join(moves.withColumnRenamed("record_id", "row_id"), ["table_name", "row_id"], "left")
+def _merge_promo_uses(uses: DataFrame, members: DataFrame) -> DataFrame:
+    """Of the members who used a code, only the one with precedence keeps their rows."""
+    rekeyed = _rekeyed(uses.withColumn("member_id", F.col("user_id")), members, "user_id")
+    in_groups = rekeyed.withColumnRenamed("user_id_keeper", "keeper_id").where("keeper_id IS NOT NULL")
+    holders = in_groups.groupBy("user_id", "code_id").agg(F.expr(f"min_by(member_id, {KEEPER_FIRST}) AS holder_id"))
+    judged = lookup(rekeyed, holders, ["user_id", "code_id"], spread=uses.columns[0])
+    return judged.where("holder_id IS NULL OR holder_id = member_id")
+
+
+def _moved_records(records: DataFrame, moves: DataFrame) -> DataFrame:
+    return (
+        records.join(moves.withColumnRenamed("record_id", "row_id"), ["table_name", "row_id"], "left")
         .where("action IS NULL OR action = 'moved'")
         .withColumn("user_id", F.coalesce("keeper_id", "user_id"))
     )
-    core = {name: rows.select(shop.table(name).columns) for name, rows in tables.items()}
-    return core | shop.replaced_records(records)
+
+
+def _merged_tables(shop: Shop, members: DataFrame, moves: DataFrame) -> Changes:
+    """Every link to a user follows the keeper. Some tables also have a rule for the rows that then clash."""
+    rules = {
+        "app_users": _merge_users,
+        "subscriptions": _merge_subscriptions,
+        "referral_earnings": _merge_earnings,
+        "campaign_registrations": _merge_registrations,
+        "promo_activations": _merge_promo_uses,
+        "promo_code_uses": _merge_promo_uses,
+        "backup_rows": lambda records, _: _moved_records(records, moves),
+    }
+    keepers = broadcast_if_small(members.selectExpr("member_id AS id", "keeper_id AS _keeper"))
+
+    def merged(name: str, rows: DataFrame) -> DataFrame:
+        if name in rules:
+            return rules[name](rows, members).select(rows.columns)
+        for link in user_links(name, rows.columns):
+            found = with_parent(rows, link, keepers)
+            rows = found.withColumn(link.column, F.coalesce("_keeper", link.column)).drop("_keeper")
+        return rows
+
+    tables = linked_tables(shop, [*TABLES, *STANDING_TABLES])
+    return replacing(shop, {name: merged(name, rows) for name, rows in tables.items()})
 
 
 @dataclass(frozen=True)

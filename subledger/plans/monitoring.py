@@ -66,15 +66,14 @@ class MonitoringCycle(Step):
         return [stage.step for stage in self.stages]
 
     def decide(self, shop: Shop) -> DataFrame:
-        outcomes = added_up(
-            *(
-                shop.table(stage.step.decisions_table).select(*named(
-                    stage=F.lit(stage.name), outcome=stage.outcome, records=1, amount_kopeks=stage.amount or 0
-                ))
-                for stage in self.stages
-            ),
-            by=["stage", "outcome"],
-        )
+        # An erasure reaches the decisions of the stages before it, so each is read from its own snapshot.
+        logged = []
+        for stage in reversed(self.stages):
+            logged.append(shop.table(stage.step.decisions_table).select(*named(
+                stage=F.lit(stage.name), outcome=stage.outcome, records=1, amount_kopeks=stage.amount or 0
+            )))
+            shop = shop.before()
+        outcomes = added_up(*logged, by=["stage", "outcome"])
         stages = shop.spark.tvf.posexplode(F.lit([stage.name for stage in self.stages])).toDF("position", "stage")
         return stages.join(outcomes, "stage", "left").select(*named(
             stage_number=F.col("position") + 1,

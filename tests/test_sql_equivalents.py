@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from subledger.jobs import all_jobs, equivalent_sql
+from subledger.storage.snapshots import SnapshotWriter
 from tests.awkward import write_awkward_copy
+from tests.id_columns import undeclared_ids
 from tests.tables import bag, plan_of, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
@@ -30,8 +32,16 @@ def assert_scales(rows: DataFrame) -> None:
 
 @pytest.fixture(scope="module")
 def checked_writes() -> Iterator[None]:
-    """A job that writes returns a bare scan, so the plans that do its work are checked as they are written."""
-    create = DataFrameWriter.__init__
+    """A job that writes returns a bare scan, so the plans that do its work are checked as they are written.
+
+    So is every table that it publishes, for a column of ids that merges and erasures do not know.
+    """
+    create, publish = DataFrameWriter.__init__, SnapshotWriter.publish
+
+    def publish_then_check(writer: SnapshotWriter, run: dict):
+        snapshot = publish(writer, run)
+        assert [found for name, table in snapshot.tables.items() for found in undeclared_ids(name, table.columns)] == []
+        return snapshot
 
     def check_then_create(writer: DataFrameWriter, rows: DataFrame) -> None:
         assert_scales(rows)
@@ -39,6 +49,7 @@ def checked_writes() -> Iterator[None]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "__init__", check_then_create)
+        patch.setattr(SnapshotWriter, "publish", publish_then_check)
         yield
 
 

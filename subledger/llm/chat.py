@@ -7,11 +7,10 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.columns import named, or_else
+from subledger.functions.columns import computed_once, named
 from subledger.llm.columns import let
-from subledger.operators.joins import lookup
-from subledger.operators.ordering import numbered
-from subledger.storage.scratch import materialize
+from subledger.llm.conversations import PART_TURNS, conversation_parts
+from subledger.operators.merging import stack
 
 
 @dataclass(frozen=True)
@@ -51,40 +50,26 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
-    part_turns: int = 1024,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Turn ``(conv_id, turn, role, text)`` into ``(conv_id, part, is_cut, formatted, loss_spans)``.
 
     ``loss_spans`` lists the ``start`` (in code points, from 0) and ``length`` of each text of the ``loss_roles``
     within ``formatted``. Control strings in texts and roles are escaped, so that nobody can forge a turn.
 
-    No row grows without bound: after ``part_turns`` turns a conversation goes on in its next ``part``, and
-    ``is_cut`` is true in all its parts.
+    No row grows without bound: a sequence of over ``part_turns`` turns ``is_cut`` and stored in several rows. That is
+    only storage. Joined in the order of ``part``, they are exactly the uncut sequence, so join them before training.
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls first, then by role and text; a repeated row
-    is a turn of its own. The rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    is a turn of its own. The rows without a ``conv_id`` form one conversation. Texts of any length stay whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"), "turn", *named(role=or_else("role", ""), text=or_else("text", ""))
-    )
-    collected = _with_parts(rows, part_turns).groupBy("conversation", "part", "is_cut").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    )
     rendered = let(
         _segments(_messages(F.col("turns")), template, loss_roles),
         lambda segments: F.struct(*named(formatted=F.array_join(segments["text"], ""), loss_spans=_spans(segments))),
     )
-    return collected.select("conversation.conv_id", "part", "is_cut", F.inline(F.array(rendered)))
-
-
-def _with_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Only the turns of long conversations need numbers, and they get them without meeting in one task."""
-    crowded = materialize(rows.groupBy("conversation").count().where(F.col("count") > part_turns).drop("count"))
-    short, long = (lookup(rows, crowded, "conversation", spread="turn", how=how) for how in ("anti", "semi"))
-    counted = numbered(long, ["conversation"], ["turn", "role", "text"], "part")
-    return short.withColumns({"part": F.lit(0), "is_cut": F.lit(False)}).unionByName(
-        counted.withColumns({"part": F.expr(f"(part - 1) div {part_turns}"), "is_cut": F.lit(True)})
-    )
+    parts = stack(conversation_parts(turns, part_turns))
+    return parts.select("conversation.conv_id", "part", "is_cut", F.inline(F.array(rendered)))
 
 
 def _messages(turns: Column) -> Column:
@@ -101,19 +86,23 @@ def _messages(turns: Column) -> Column:
 
 
 def _segments(messages: Column, template: ChatTemplate, loss_roles: Sequence[str]) -> Column:
-    """The sequence as consecutive ``(text, has_loss)``."""
+    """A part as consecutive ``(text, has_loss)``. What follows a turn depends on the next, so it is written with it."""
     def segment(text: Column | str, has_loss: Column | bool = False) -> Column:
         return F.struct(*named(text=F.lit(text), has_loss=F.lit(has_loss)))
 
-    def render(message: Column) -> Column:
+    def render(message: Column, number: Column) -> Column:
+        header = F.concat(F.lit(template.role_open), template.escape(message["role"]), F.lit(template.role_close))
+        opening = F.when((number == 0) & F.col("previous").isNull(), template.start).otherwise(template.end)
+        is_continued = (number == 0) & (message["role"] == F.col("previous.role"))
+
         def turn(text: Column, index: Column) -> Column:
-            closing = F.when(index == F.size(message["texts"]) - 1, template.end).otherwise(template.turn_break)
-            return F.array(segment(template.escape(text), message["role"].isin(*loss_roles)), segment(closing))
+            lead = F.when((index > 0) | is_continued, template.turn_break).otherwise(F.concat(opening, header))
+            return F.array(segment(lead), segment(template.escape(text), message["role"].isin(*loss_roles)))
 
-        header = F.concat(F.lit(template.role_open), template.escape(message["role"]), F.lit(template.role_close))
-        return F.array_prepend(F.flatten(F.transform(message["texts"], turn)), segment(header))
+        return F.flatten(F.transform(message["texts"], turn))
 
-    return F.array_prepend(F.flatten(F.transform(messages, render)), segment(template.start))
+    closing = F.when(F.col("is_last"), template.end).otherwise("")
+    return F.array_append(F.flatten(F.transform(messages, render)), segment(closing))
 
 
 def _spans(segments: Column) -> Column:
@@ -158,21 +147,18 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    def joined(column: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", column)))[column], "").alias(column)
+
     formatted = F.col("formatted")
-    read_back = F.struct("part", *named(
-        turns=F.transform(parse_turns(formatted, template), spelled),
-        loss=F.array_join(loss_texts(formatted, F.col("loss_spans"), template), ""),
+    masked = chats.withColumn("loss", F.array_join(loss_texts(formatted, F.col("loss_spans"), template), ""))
+    rejoined = masked.where("is_cut").groupBy("conv_id").agg(joined("formatted"), joined("loss"))
+    whole = masked.where("NOT is_cut").select(rejoined.columns).unionByName(rejoined)
+    read_back = computed_once(whole, turns=F.transform(parse_turns(formatted, template), spelled))
+    return read_back.select("conv_id", *named(
+        n_turns=F.size("turns").cast("bigint"),
+        turns_sha256=F.sha2(F.array_join("turns", ""), 256),
+        loss_chars=F.length("loss").cast("bigint"),
+        loss_sha256=F.sha2("loss", 256),
+        formatted_chars=F.length(formatted).cast("bigint"),
     ))
-    uncut = chats.where("NOT is_cut").select(
-        "conv_id", *named(parts=F.array(read_back), formatted_chars=F.length(formatted))
-    )
-    rejoined = chats.where("is_cut").groupBy("conv_id").agg(
-        *named(parts=F.sort_array(F.collect_list(read_back)), formatted_chars=F.sum(F.length(formatted)))
-    )
-    turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
-    return uncut.unionByName(rejoined).select("conv_id", *named(
-        n_turns=F.size(turns).cast("bigint"),
-        turns_sha256=F.sha2(F.array_join(turns, ""), 256),
-        loss_chars=F.length(loss).cast("bigint"),
-        loss_sha256=F.sha2(loss, 256),
-    ), "formatted_chars")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import is_true, named, or_else
 from subledger.llm.alignment import align_tokenizers, score_links
+from subledger.llm.chat import chat_digests, format_chats
 from subledger.llm.decontamination import find_contamination
 from subledger.llm.html_text import extract_main_text
 from subledger.llm.language import fit_languages, identify_languages
@@ -17,7 +18,7 @@ from subledger.llm.secret_scan import KNOWN_FORMS, find_secrets
 from subledger.llm.sharding import assign_shards, with_slots
 from subledger.llm.tables import read_table
 from subledger.llm.token_files import read_token_files, write_token_files
-from subledger.llm.urls import ALLOW, BLOCK, judge_urls, mine_url_rules, url_path
+from subledger.llm.urls import ALLOW, BLOCK, judge_urls, mine_url_rules
 from subledger.operators.joins import lookup
 from subledger.storage.scratch import materialize, new_run_folder
 
@@ -36,6 +37,11 @@ URL_LIST = (
 )
 
 
+def chat_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and read its counts and digests back from the output."""
+    return chat_digests(format_chats(read_table(spark, data_dir, "conversations")))
+
+
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot, in shards of near-equal bytes that are cut by language and length."""
     sharded = assign_shards(read_table(spark, data_dir, "documents"), shards=shards)
@@ -78,18 +84,21 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page, by ``URL_LIST`` and else by rules mined from the labels.
+    """Whether to allow each page, by ``URL_LIST`` and else by rules mined from the pages that have a verdict.
 
-    A page has the labels of the document whose id is the last number in its path. Low quality or toxic is bad.
+    Where the list decides, what it blocks is bad, so the rules carry its pattern over to pages that it does not name.
+    Any other page has the labels of the document whose id is the last number in its path: low quality or toxic is bad.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
         F.expr("any(greatest(quality = 0, toxic = 1))").alias("is_bad")
     )
-    numbers = F.regexp_extract_all(url_path(F.col("url")), F.lit(r"\d+"), 0)
-    published = pages.withColumn("doc_id", F.try_element_at(numbers, F.lit(-1)).try_cast("bigint"))
-    mined = mine_url_rules(lookup(published, labels, "doc_id", spread="page_id", how="inner"))
-    judged = judge_urls(pages, spark.createDataFrame(URL_LIST, "host string, path string, verdict string"), mined)
+    listed = spark.createDataFrame(URL_LIST, "host string, path string, verdict string").coalesce(1)
+    numbers = F.regexp_extract_all("path", F.lit(r"\d+"), 0)
+    published = judge_urls(pages, listed).withColumn("doc_id", F.try_element_at(numbers, F.lit(-1)).try_cast("bigint"))
+    labelled = lookup(published, labels, "doc_id", spread="page_id")
+    mined = mine_url_rules(labelled.selectExpr("url", "IF(rule IS NULL, is_bad, verdict = 'block') AS is_bad"))
+    judged = judge_urls(pages, listed, mined)
     mined_rule = F.array_join("mined_rule", " ").alias("mined_rule")
     return judged.select("page_id", "host", "path", "rule", "verdict", mined_rule)
 

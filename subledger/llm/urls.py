@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -11,14 +10,15 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import computed_once, named, or_else
 from subledger.llm.columns import ascii_lower
 from subledger.operators.joins import lookup
+from subledger.operators.merging import stack
 from subledger.operators.ordering import first_per_key
 from subledger.storage.scratch import materialize, materialize_counting, materialize_result
 
 ALLOW, BLOCK = "allow", "block"
 HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 MINED_RULES = "antecedent array<string>, support bigint, confidence double"
-# FP-growth lists every subset of a much repeated basket, so baskets of more tokens are searched level by level.
-SHORT_BASKET_TOKENS = 10
+# FP-growth lists every subset of a basket that is frequent by itself. Beyond this many tokens that cannot end in time.
+LISTABLE_TOKENS = 16
 
 
 def url_host(url: Column) -> Column:
@@ -61,69 +61,94 @@ def mine_url_rules(
     them and the share ``min_support`` of all labelled ones. It goes if its confidence is too low, or no higher than
     that of a part of it.
 
-    A URL's basket is all its frequent tokens. A frequent combination is either in a long bad basket, where a search
-    by levels finds it, or frequent in the short ones alone, where FP-growth does. Either way its support and
-    confidence are counted over all labelled URLs.
+    FP-growth gets the baskets of the bad URLs, whatever their length, and only what it finds is counted in the good
+    ones. Baskets leave out the tokens that are a certain rule alone or that every URL has, since no combination with
+    those is kept, and tokens that always occur together count as one. One kind of basket has too many frequent subsets
+    to list: a long one that by itself repeats often enough. Its rules come from a search that stops at certain ones.
 
-    Rows with a null label are ignored, and repeated rows count each time. Without enough bad URLs there is no rule.
+    Rows with a null label are ignored, a null URL has no tokens, and repeated rows count each time. Other columns are
+    ignored, whatever their names. Without enough bad URLs there is no rule.
     """
     def mine() -> DataFrame:
-        known = labelled.where("is_bad IS NOT NULL")
-        examples, total = materialize_counting(
-            known.select(*named(row=F.monotonically_increasing_id(), tokens=url_tokens(F.col("url"))), "is_bad")
-        )
+        known = labelled.where("is_bad IS NOT NULL").select("is_bad", url_tokens(F.col("url")).alias("tokens"))
+        counted = known.groupBy("tokens").agg(*named(bad=F.count_if("is_bad"), urls=F.count("*")))
+        examples = materialize(counted.withColumn("row", F.monotonically_increasing_id()))
+        total = examples.agg(F.sum("urls")).first()[0] or 0
         least = max(min_count, math.ceil(min_support * total))
-        baskets, long_count = materialize_counting(_baskets(examples, least), "is_long_and_bad")
-        token_sets = materialize(
-            baskets.groupBy("tokens", "is_long_and_bad")
-            .agg(*named(row=F.min("row"), bad=F.count_if("is_bad"), urls=F.count("*")))
-        )
-        found = [_rules_of_short_baskets(baskets, token_sets, least)]
-        if long_count:
-            found.extend(_rules_of_long_baskets(token_sets, least, min_confidence))
-        scored = reduce(DataFrame.unionByName, found)
-        confident = materialize(scored.where(F.col("confidence") >= min_confidence).distinct())
+        uses = examples.select("row", "bad", "urls", F.explode("tokens").alias("token"))
+        frequent = materialize(_token_figures(uses).where(F.col("support") >= least))
+        twins = materialize(_twins(frequent.where((F.col("confidence") < 1) & (F.col("seen_in") < total))))
+        baskets, unlistable = materialize_counting(_baskets(uses, twins, least), "is_unlistable")
+        found = [_grown_rules(baskets, least), *(_searched_rules(baskets, least, min_confidence) if unlistable else ())]
+
+        confident = materialize(stack(found).where(F.col("confidence") >= min_confidence).distinct())
         parts = _matches(confident.selectExpr("antecedent AS tokens", "confidence AS own"), confident)
         needless = parts.where("tokens != antecedent AND confidence >= own").selectExpr("tokens AS antecedent")
-        return confident.join(needless, "antecedent", "anti")
+        combined = materialize(confident.where("size(antecedent) > 1").join(needless, "antecedent", "anti"))
+        single = frequent.where(F.col("confidence") >= min_confidence).withColumn("antecedent", F.array("token"))
+        return stack([single, _spelled_out(combined, twins)]).select("antecedent", "support", "confidence")
 
     return materialize_result(labelled.sparkSession, mine)
 
 
-def _baskets(examples: DataFrame, least: int) -> DataFrame:
-    """For each URL, all its ``tokens`` that are frequent among the bad URLs."""
-    uses = examples.select("row", "is_bad", F.explode("tokens").alias("token"))
-    frequent = materialize(uses.where("is_bad").groupBy("token").count().where(F.col("count") >= least))
+def _scores() -> list[Column]:
+    return named(support=F.sum("bad"), confidence=F.sum("bad") / F.sum("urls"))
+
+
+def _token_figures(uses: DataFrame) -> DataFrame:
+    """Each token's scores, the number of URLs it is ``seen_in``, and its ``company``: a 128-bit hash of just which."""
+    company = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in range(2)))
+    return uses.groupBy("token").agg(*_scores(), *named(seen_in=F.sum("urls"), company=company))
+
+
+def _twins(tokens: DataFrame) -> DataFrame:
+    """Each ``token`` with its ``head``: the least of those that occur in exactly the same URLs."""
+    heads = tokens.groupBy("company").agg(F.min("token").alias("head"))
+    return lookup(tokens, heads, "company", spread="token").select("head", "token")
+
+
+def _spelled_out(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Rules over heads as rules over tokens: one for each choice of a twin for every head."""
+    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 0
+    rules = rules.withColumn("chosen", F.array().cast("array<string>"))
+    for place in range(longest):
+        choices = lookup(rules.withColumn("head", F.get("antecedent", place)), twins, "head", spread="antecedent")
+        rules = choices.withColumn("chosen", F.array_append("chosen", F.col("token"))).drop("token")
+    return rules.withColumn("antecedent", F.sort_array(F.array_compact("chosen")))
+
+
+def _baskets(uses: DataFrame, twins: DataFrame, least: int) -> DataFrame:
+    """The distinct sets of heads that URLs have, as ``tokens``, with their numbers of ``bad`` and of all ``urls``."""
     return (
-        lookup(uses, frequent, "token", spread="row", how="semi")
-        .groupBy("row", "is_bad")
+        lookup(uses, twins.where("token = head"), "token", spread="row", how="semi")
+        .groupBy("row", "bad", "urls")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .withColumn("is_long_and_bad", F.col("is_bad") & (F.size("tokens") > SHORT_BASKET_TOKENS))
+        .groupBy("tokens")
+        .agg(*named(row=F.min("row"), bad=F.sum("bad"), urls=F.sum("urls")))
+        .withColumn("is_unlistable", (F.col("bad") >= least) & (F.size("tokens") > LISTABLE_TOKENS))
     )
 
 
-def _scores() -> list[Column]:
-    return named(support=F.sum("bad"), confidence=F.sum("bad") / F.sum("urls"))
-
-
-def _rules_of_short_baskets(baskets: DataFrame, token_sets: DataFrame, least: int) -> DataFrame:
-    """Score the combinations that are frequent in the short bad baskets alone."""
-    short, count = materialize_counting(baskets.where("is_bad AND NOT is_long_and_bad").selectExpr("tokens AS items"))
+def _grown_rules(baskets: DataFrame, least: int) -> DataFrame:
+    """Score what is frequent in the listable baskets alone. More copies of one than make it frequent add nothing."""
+    copies = F.explode(F.array_repeat("tokens", F.least("bad", F.lit(least)).cast("int")))
+    bad, count = materialize_counting(baskets.where("NOT is_unlistable").select(copies.alias("items")))
     if count < least:
         return baskets.sparkSession.createDataFrame([], MINED_RULES)
-    frequent = FPGrowth(minSupport=(least - 0.5) / count).fit(short).freqItemsets
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=tasks).fit(bad).freqItemsets
     candidates = materialize(frequent.select(F.sort_array("items").alias("antecedent")))
-    return _matches(token_sets, candidates).groupBy("antecedent").agg(*_scores())
+    return _matches(baskets.repartition(tasks, "row"), candidates).groupBy("antecedent").agg(*_scores())
 
 
-def _rules_of_long_baskets(token_sets: DataFrame, least: int, min_confidence: float) -> Iterator[DataFrame]:
-    """Score the frequent combinations that occur in a long bad basket: those of one token, then of two, and so on.
+def _searched_rules(token_sets: DataFrame, least: int, min_confidence: float) -> Iterator[DataFrame]:
+    """Score the frequent combinations that occur in an unlistable basket: those of one token, then of two, and so on.
 
     Two bounds end the search without losing a rule. A token that excludes no good URL from a combination excludes
     none from a larger one either, which is thus at least as confident without it. And nothing that grows from a
     combination is more confident than its ``ceiling``, the top share of bad URLs in any one token set that has it.
     """
-    basket = ["row", "bad", "urls", "is_long_and_bad"]
+    basket = ["row", "bad", "urls", "is_unlistable"]
     bounds = named(good=F.sum("urls") - F.sum("bad"), ceiling=F.max(F.col("bad") / F.col("urls")))
     may_improve = (F.col("ceiling") > F.col("confidence")) & (F.col("ceiling") >= min_confidence)
     branches = token_sets.select(*basket, *named(stem=F.array().cast("array<string>"), endings=F.col("tokens")))
@@ -133,7 +158,7 @@ def _rules_of_long_baskets(token_sets: DataFrame, least: int, min_confidence: fl
         held = held.withColumn("antecedent", F.concat("stem", F.array("ending")))
         level = (
             held.groupBy("antecedent")
-            .agg(*_scores(), *bounds, F.bool_or("is_long_and_bad").alias("is_wanted"))
+            .agg(*_scores(), *bounds, F.bool_or("is_unlistable").alias("is_wanted"))
             .where(F.col("is_wanted") & (F.col("support") >= least))
         )
         level = materialize(level if growing is None else _narrower_than_all_parts(level, growing))
@@ -178,12 +203,13 @@ def _entries_by_host(hosts: DataFrame, listed: DataFrame) -> DataFrame:
     return materialize(fitting.groupBy("host").agg(F.collect_set("entry").alias("entries")))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``mined_rule`` and ``verdict`` for ``url``, replacing columns of those names.
 
     An entry ``(host, path, verdict)`` of the list fits its host and all subdomains, if the URL's path starts with
     the entry's. ``rule`` is the longest that fits; a tie goes to the longer host, then to blocking. Where none
-    fits, a URL is blocked if it has all the tokens of a ``mined`` rule; ``mined_rule`` is the most confident one.
+    fits, a URL is blocked if it has all the tokens of a ``mined`` rule; ``mined_rule`` is the most confident one,
+    then the best supported, then the last in the alphabet.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Every row is judged, repeated or
     not. The rules are matched once per distinct host and token set, so both kinds may be of any size.
@@ -194,9 +220,13 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     )
     kinds = materialize(parsed.select("host", "tokens").distinct())
     by_host = _entries_by_host(kinds.select("host").distinct(), listed)
-    strongest = F.max(F.struct("confidence", "support", "antecedent"))["antecedent"].alias("mined_rule")
-    by_tokens = materialize(_matches(kinds.select("tokens"), mined).groupBy("tokens").agg(strongest))
-    joined = lookup(lookup(parsed, by_host, "host", spread=url), by_tokens, "tokens", spread=url)
+    joined = lookup(parsed, by_host, "host", spread=url)
+    if mined is None:
+        joined = joined.withColumn("mined_rule", F.lit(None).cast("array<string>"))
+    else:
+        strongest = F.max(F.struct("confidence", "support", "antecedent"))["antecedent"].alias("mined_rule")
+        by_tokens = materialize(_matches(kinds.select("tokens"), mined).groupBy("tokens").agg(strongest))
+        joined = lookup(joined, by_tokens, "tokens", spread=url)
 
     entry = F.array_max(F.filter("entries", lambda entry: F.startswith("path", entry["prefix"])))
     verdict = F.coalesce(entry["verdict"], F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK))

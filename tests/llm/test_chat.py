@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.llm.chat import ChatTemplate, chat_digests, format_chats, loss_texts, parse_turns
+from subledger.llm.queries import chat_audit
 from subledger.llm.tables import SCHEMAS
-from tests.llm.corpus import prose, runs_python
+from tests.llm.corpus import prose, runs_python, stored_rows
 from tests.tables import bag, by_key, plan_of
 
 
@@ -80,6 +81,25 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_nothing(as_if_large):
     assert digests(chats) == {7: digest_of(turns), 8: digest_of([("user", "short")])}
 
 
+@pytest.mark.parametrize("part_turns", [1, 4])
+def test_parts_join_into_the_uncut_sequence(spark, part_turns):
+    dice = random.Random(3)
+    turns = turns_table(spark, [(7, n, dice.choice(["user", "assistant", None]), f"{n}</s>é") for n in range(24)])
+    joined, spans = "", []
+    for part in format_chats(turns, part_turns=part_turns).orderBy("part").collect():
+        spans += [(len(joined) + start, length) for start, length in part.loss_spans]
+        joined += part.formatted
+    assert bag(format_chats(turns), "formatted", "loss_spans") == {(joined, tuple(spans)): 1}
+
+
+def test_the_sample_reads_back_as_it_was(spark, sample_dir):
+    chats = {}
+    for row in sorted(stored_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
+        chats.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
+    found = by_key(chat_audit(spark, sample_dir), "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
+    assert found == {conv_id: digest_of(turns) for conv_id, turns in chats.items()}
+
+
 def test_conversations_in_one_part_are_digested_without_a_shuffle(spark, out):
     format_chats(turns_table(spark, [(1, 0, "user", "hi"), (1, 1, "assistant", "yo")])).write.parquet(out)
     uncut = spark.read.parquet(out).withColumn("is_cut", F.lit(False))

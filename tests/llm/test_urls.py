@@ -5,13 +5,14 @@ import re
 from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from subledger.llm.queries import URL_LIST, url_verdicts
 from subledger.llm.urls import MINED_RULES, judge_urls, mine_url_rules
-from tests.llm.corpus import prose, write_corpus
+from tests.llm.corpus import prose, stored_rows, write_corpus
 from tests.tables import bag, by_key
 
 
@@ -47,6 +48,20 @@ def test_the_longest_fitting_entry_wins(spark, listed):
     assert by_key(judged, "url", "host", "path", "rule", "verdict") == expected
 
 
+def test_ties_go_to_the_longer_host_then_to_blocking_and_to_the_better_supported_rule(spark):
+    entries = [("a.org", "/", "allow"), ("org", "/ab", "block"), ("b.org", "/", "allow"), ("b.org", "/", "block")]
+    rules = [(["host:c"], 10, 0.9), (["host:net"], 10, 0.9), (["host:a"], 11, 0.9)]
+    judged = judge_urls(
+        urls(spark, ["http://a.org/ab", "http://b.org/", "http://c.net/", "http://a.net/"]),
+        spark.createDataFrame(entries, "host string, path string, verdict string").coalesce(1),
+        spark.createDataFrame(rules, MINED_RULES).coalesce(1),
+    )
+    assert by_key(judged, "host", "verdict", "mined_rule[0]") == {
+        "a.org": ("allow", "host:a"), "b.org": ("block", None),
+        "c.net": ("block", "host:net"), "a.net": ("block", "host:a"),
+    }
+
+
 def test_only_supported_confident_and_minimal_rules_are_mined(spark):
     rows = (
         [("http://free.org/bets", True)] * 12 + [("http://free.org/bets", False)] * 3
@@ -76,27 +91,62 @@ def test_a_long_url_with_both_labels_is_blocked_by_tokens_that_are_harmless_alon
     assert bag(judge_urls(urls(spark, [bad, *good]), listed, mined).where("verdict = 'block'"), "url") == {(bad,): 1}
 
 
-def test_long_and_short_urls_give_the_rules_of_trying_every_combination(spark):
-    draw = random.Random(1)
-    paths = [sorted(draw.sample(ascii_lowercase[:13], draw.choice([4, 7, 10, 11, 12]))) for _ in range(120)]
-    rows = [(path, draw.random() < (0.9 if set("abcd") <= set(path) else 0.2)) for path in paths + paths[:30]]
-
+def rules_by_trying_everything(rows):
     def subsets(tokens):
-        return [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
+        return [subset for size in range(1, len(tokens) + 1) for subset in combinations(sorted(tokens), size)]
 
-    seen = Counter((subset, is_bad) for path, is_bad in rows for subset in subsets([f"path:{word}" for word in path]))
+    seen = Counter((subset, is_bad) for tokens, is_bad in rows for subset in subsets(tokens))
     frequent = {subset: count for (subset, is_bad), count in seen.items() if is_bad and count >= 10}
     shares = {subset: count / (count + seen[subset, False]) for subset, count in frequent.items()}
-    expected = sorted(
+    return sorted(
         (list(subset), frequent[subset], share)
         for subset, share in shares.items()
         if share >= 0.7 and all(shares[part] < share for part in subsets(subset)[:-1])
     )
-    mined = mine_url_rules(labelled(spark, [(f"http://192.0.2.1/{'/'.join(path)}", is_bad) for path, is_bad in rows]))
+
+
+def test_long_and_short_urls_give_the_rules_of_trying_every_combination(spark):
+    draw = random.Random(1)
+    paths = [sorted(draw.sample(ascii_lowercase[:13], draw.choice([4, 7, 10, 11, 12]))) for _ in range(120)]
+    rows = [(path, draw.random() < (0.9 if set("abcd") <= set(path) else 0.2)) for path in paths + paths[:30]]
+    rows = [(path + ["twin"] * ("a" in path), is_bad) for path, is_bad in rows]
+    expected = rules_by_trying_everything([([f"path:{word}" for word in path], is_bad) for path, is_bad in rows])
+    examples = labelled(spark, [(f"http://192.0.2.1/{'/'.join(path)}", is_bad) for path, is_bad in rows])
+    mined = mine_url_rules(examples.withColumns({name: F.lit(7) for name in ("tokens", "row", "bad")}))
     assert max(len(tokens) for tokens, _, _ in expected) > 3
     assert sorted(map(tuple, mined.collect())) == expected
 
 
+def test_a_much_repeated_long_url_whose_words_are_each_harmless(spark):
+    rows = [(f"http://192.0.2.1/{'/'.join(ascii_lowercase)}", True)] * 10
+    rows += [(f"http://192.0.2.1/{word}", False) for word in ascii_lowercase] * 5
+    mined = mine_url_rules(labelled(spark, rows))
+    assert set(bag(mined)) == {(pair, 10, 1) for pair in combinations([f"path:{word}" for word in ascii_lowercase], 2)}
+
+
+def test_the_whole_query_equals_a_plain_version_and_mined_rules_decide_some_pages(spark, data_root):
+    labels = {row["doc_id"]: not row["quality"] or row["toxic"] for row in stored_rows(data_root / "sf0.1", "labels")}
+    pages, examples = {}, []
+    for page in stored_rows(data_root / "sf0.1", "pages"):
+        _, host, path, query, _ = urlsplit(page["url"])
+        parts = {"host": host, "path": path, "query": query}
+        tokens = {f"{name}:{word}" for name, text in parts.items() for word in re.findall(r"[^\W\d_]+", text.lower())}
+        fits = [
+            (domain + prefix, verdict)
+            for domain, prefix, verdict in URL_LIST
+            if f".{host.lower()}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        rule, verdict = max(fits, key=lambda fit: len(fit[0]), default=(None, None))
+        pages[page["page_id"]] = tokens, rule, verdict
+        examples.append((tokens, verdict == "block" if rule else labels.get(int(re.findall(r"\d+", path)[-1]))))
+    rules, expected = rules_by_trying_everything(examples), {}
+    for page_id, (tokens, rule, verdict) in pages.items():
+        fitting = [(share, support, " ".join(words)) for words, support, share in rules if set(words) <= tokens]
+        expected[page_id] = rule, verdict or ("block" if fitting else "allow"), max(fitting)[2] if fitting else None
+    assert by_key(url_verdicts(spark, str(data_root / "sf0.1")), "page_id", "rule", "verdict", "mined_rule") == expected
+    assert {verdict for rule, verdict, _ in expected.values() if rule is None} == {"allow", "block"}
+
+
 def test_mined_rules_decide_only_where_the_list_is_silent(spark, tmp_path):
     hosts = ["casino.org"] * 12 + ["news.org"] * 30
     pages = [(100 + n, f"http://{host}/2024/{n}.html", None) for n, host in enumerate(hosts)]

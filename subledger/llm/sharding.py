@@ -2,7 +2,7 @@
 
 Every shard is a box in metadata space, so a reader who wants one language or a range of lengths can skip most
 shards. Only the tree, whose size follows the number of shards, is held outside Spark. Texts are never shuffled to
-find it, and each document finds its shard from its own columns.
+find it. Each document finds its shard from its own columns and the ranks of its strings.
 
 Along each dimension a document has a key of three parts: its coordinate, a hash of its text and a hash of its id.
 The hashes let a cut pass through a value that very many documents share.
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from subledger.functions.columns import named, or_else
+from subledger.functions.columns import computed_once, named, or_else
 from subledger.llm.columns import let, with_fields
+from subledger.operators.joins import lookup
 from subledger.operators.ordering import numbered
 from subledger.storage.scratch import materialize, scratch_scope
 
@@ -91,35 +92,48 @@ def assign_shards(
     """Add ``size`` (UTF-8 bytes of the text plus 8) and ``shard`` (from 0), replacing columns of those names.
 
     Nodes are split at the weighted median of their widest dimension, widths being relative to the whole corpus,
-    until the leaves hold ``target_bytes``. Giving ``shards`` sets the target to that share of the total. No shard
-    differs from the mean by much more than the largest document, so with few documents some may be empty.
+    until the leaves hold ``target_bytes``. Giving ``shards`` sets the target to that share of the total.
 
-    Dimensions are numbers, timestamps or strings, of which the first six bytes count; null is the lowest value,
-    and a null text is empty. Copies of a text with the same metadata share a shard unless together they outweigh
-    the largest document. Rows that also agree in ``doc_id`` always do.
+    Copies of a text with the same metadata share a shard if together they fit in one; rows that also agree in
+    ``doc_id`` always do. No shard differs from the mean by much more than the largest document or group that is kept
+    whole, so with few documents some may be empty.
+
+    Dimensions are numbers, timestamps or strings, which count by the rank of their whole value. Null is the lowest
+    value, ties go by a hash of the text, and a null text is empty. An empty table stays empty.
     """
-    size = (F.octet_length(or_else("text", "")) + ROW_OVERHEAD_BYTES).cast("bigint")
-    tie = F.shiftleft(_hash_bits("text", TEXT_BITS), ID_BITS) + _hash_bits("doc_id", ID_BITS)
-    position = F.array(*(_as_number(docs, name) for name in dimensions))
+    row = F.col("row")
+    size = (F.octet_length(or_else(row["text"], "")) + ROW_OVERHEAD_BYTES).cast("bigint")
+    tie = F.shiftleft(_hash_bits(row["text"], TEXT_BITS), ID_BITS) + _hash_bits(row["doc_id"], ID_BITS)
+    placed = _with_position(docs, dimensions)
     with scratch_scope():
-        points = materialize(docs.select(*named(size=size, tie=tie, position=position)))
-        corpus = points.agg(*_extent("position", len(dimensions)), F.max("size").alias("largest")).first()
-        tree = _Tree({1: range(shards or math.ceil((corpus.weight or 1) / target_bytes))})
-        keys = _keys(F.col("position"), F.col("tie"), corpus)
-        _grow(tree, materialize(points.select("size", keys.alias("keys"))), len(dimensions), corpus.largest)
-    leaf = let(let(tie, lambda bits: _keys(position, bits, corpus)), tree.leaf_of)
+        points = materialize(placed.select("position", *named(size=size, tie=tie)))
+        corpus = points.agg(*_extent("position", len(dimensions))).first()
+        shards = shards or math.ceil((corpus.weight or 1) / target_bytes)
+        tree, keys = _Tree({1: range(shards)}), _keys(F.col("position"), F.col("tie"), corpus)
+        keyed = materialize(points.select("size", keys.alias("keys")))
+        _grow(tree, keyed, len(dimensions), (corpus.weight or 0) // shards)
+    leaf = let(let(tie, lambda bits: _keys(F.col("position"), bits, corpus)), tree.leaf_of)
     shard = _by_node({node: shards[0] for node, shards in tree.shards.items()}, leaf).cast("int")
-    return with_fields(docs, F.struct(*named(size=size, shard=shard)))
+    extended = row.withField("size", F.col("size")).withField("shard", F.col("shard"))
+    return computed_once(placed, size=size, shard=shard).select(extended.alias("row")).select("row.*")
 
 
-def _hash_bits(column: str, bits: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
+def _hash_bits(value: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
 
 
-def _as_number(docs: DataFrame, name: str) -> Column:
-    if isinstance(docs.schema[name].dataType, StringType):
-        return F.conv(F.rpad(F.hex(F.substring(name, 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _with_position(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each document as the struct ``row``, and its ``position``: a number for each dimension."""
+    rows = docs.select(F.struct("*").alias("row"))
+    for axis, name in enumerate(dimensions):
+        if isinstance(docs.schema[name].dataType, StringType):
+            values = materialize(docs.select(F.col(name).alias("value")).dropna().distinct())
+            ranks = materialize(numbered(values, [], ["value"], f"axis{axis}"))
+            rows = lookup(rows.withColumn("value", F.col("row")[name]), ranks, "value", spread="row.doc_id")
+        else:
+            rows = rows.withColumn(f"axis{axis}", F.col("row")[name])
+    position = F.array(*(F.col(f"axis{axis}").cast("double") for axis in range(len(dimensions))))
+    return rows.select("row", position.alias("position"))
 
 
 def _extent(array: str, axes: int) -> list[Column]:
@@ -139,7 +153,7 @@ def _keys(position: Column, tie: Column, corpus: Row) -> Column:
     return F.array(*(F.shiftleft(coordinate(axis), TEXT_BITS + ID_BITS) + tie for axis in range(len(corpus.lows))))
 
 
-def _grow(tree: _Tree, points: DataFrame, axes: int, largest: int) -> None:
+def _grow(tree: _Tree, points: DataFrame, axes: int, shard_bytes: int) -> None:
     """Split all the nodes of a level at once, narrowing down their medians by one histogram each per pass."""
     while nodes := tree.open_nodes():
         placed = with_fields(points, F.struct(tree.leaf_of(F.col("keys")).alias("node")))
@@ -148,7 +162,7 @@ def _grow(tree: _Tree, points: DataFrame, axes: int, largest: int) -> None:
         while unsettled := {
             node: search
             for node, search in searches.items()
-            if search.low < search.high and not (search.within_one_text and search.weight <= largest)
+            if search.low < search.high and not (search.within_one_text and search.weight <= shard_bytes)
         }:
             searches.update(_narrowed(placed, unsettled))
         for node, search in searches.items():
@@ -187,6 +201,9 @@ def with_slots(sharded: DataFrame, order: Sequence[str] = ("doc_id",)) -> DataFr
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files hold its rows in the order of ``doc_id``."""
+    """Write a new folder with a subfolder per shard, whose files hold its rows in the order of ``doc_id``.
+
+    Null ids come first, and rows that tie are all written. A shard without rows has no subfolder.
+    """
     in_order = sharded.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id")
     in_order.write.partitionBy("shard").parquet(path)

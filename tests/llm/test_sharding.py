@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,33 @@ def test_cuts_are_exact_weighted_medians_along_the_widest_dimension(spark):
     assert not runs_python(sharded)
 
 
+def test_random_points_equal_a_recursive_tree(spark):
+    dice = random.Random(1)
+    points = [(n, "t" * dice.randrange(200), dice.random(), dice.gauss(0, 1), dice.expovariate(1)) for n in range(300)]
+
+    def width(some, axis):
+        return max(point[axis] for point in some) - min(point[axis] for point in some)
+
+    def cut(some, shards):
+        if len(shards) == 1:
+            return {(point[0], shards[0]) for point in some}
+        axis = max((2, 3, 4), key=lambda axis: width(some, axis) / width(points, axis))
+        some, half = sorted(some, key=lambda point: point[axis]), len(shards) // 2
+        sums = list(accumulate((len(point[1]) + 8 for point in some), initial=0))
+        place = min(range(len(sums)), key=lambda at: (abs(sums[at] - sums[-1] * half // len(shards)), -at))
+        return cut(some[:place], shards[:half]) | cut(some[place:], shards[half:])
+
+    docs = spark.createDataFrame(points, "doc_id bigint, text string, x double, y double, z double").coalesce(2)
+    assert set(bag(assign_shards(docs, ["x", "y", "z"], shards=7), "doc_id", "shard")) == cut(points, range(7))
+
+
+def test_strings_count_in_full_and_copies_that_fit_in_a_shard_stay_together(spark):
+    rows = [(n, f"{n:04}" if n % 100 < 60 else "copy", "en", f"crawl-202{n // 100}", 4) for n in range(400)]
+    sharded = assign_shards(spark.createDataFrame(rows, SCHEMAS["documents"]).coalesce(2), ["source"], shards=8)
+    assert bag(sharded, "source", "shard div 2") == {(f"crawl-202{n}", n): 100 for n in range(4)}
+    assert list(bag(sharded.where("text = 'copy'"), "shard").values()) == [40] * 4
+
+
 def test_a_huge_group_of_copies_is_split_and_small_groups_are_not(spark):
     dice = random.Random(1)
     texts = ["the same"] * 3000 + [f"{n} " * dice.randint(1, 9) for n in range(300)] * 3 + ["long" * 40]

@@ -17,14 +17,15 @@ from subledger.functions.columns import is_true, named
 from subledger.llm.columns import with_fields
 from subledger.llm.tasks import as_bytes, map_slices, offsets_of, sliced_udf, struct_array, sums_between
 from subledger.operators.joins import lookup
-from subledger.operators.ordering import top_per_key
-from subledger.storage.scratch import materialize, scratch_scope
+from subledger.storage.scratch import materialize, materialize_counting, scratch_scope
 
 UNDETERMINED = "und"
 # A context and its byte have to fit in a signed 64-bit number.
 LONGEST_CONTEXT = 6
 # The more text is scored at once, the smaller the share of its grams that are distinct.
 SCORING_SLICE_BYTES = 2 * 2**20
+# Every worker holds the model, which takes about 50 bytes for each gram.
+MOST_MODEL_GRAMS = 10_000_000
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +108,12 @@ class LanguageModel:
         ])
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        bits, sizes = self.code_lengths(texts), pc.binary_length(texts).to_numpy()
+        bits, sizes = self.code_lengths(texts), pc.binary_length(texts).to_numpy().astype(np.int64)
         least, is_empty = bits.min(axis=0), sizes == 0
+        rival = np.minimum(np.sort(bits, axis=0)[1:].min(axis=0, initial=np.inf), 8 * sizes)
         return struct_array(
             lang_pred=pa.array([*self.trees, UNDETERMINED]).take(np.where(is_empty, len(bits), bits.argmin(axis=0))),
-            score=np.where(is_empty, 0, 1 / np.exp2(least - bits).sum(axis=0)),
+            score=1 - np.exp2(np.minimum(least - rival, 0) / np.maximum(sizes, 1)),
             bits_per_byte=pa.array(least / np.maximum(sizes, 1), mask=is_empty),
         )
 
@@ -120,14 +122,12 @@ def _has_letter() -> Column:
     return is_true(F.col("text").rlike(r"\p{L}"))
 
 
-def fit_languages(
-    labelled: DataFrame, order: int = 4, sample_texts: int = 2000, max_grams: int = 200_000
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, order: int = 4, sample_texts: int = 2000) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from ``(lang, text)``.
 
-    Each language learns from a sample of at most ``sample_texts`` distinct whole texts, chosen by their hash, and
-    keeps its ``max_grams`` most frequent grams. That bounds the model, which every executor holds. Rows without a
-    language or a letter teach nothing, and copies of a text count once.
+    Each language learns every gram of a sample of at most ``sample_texts`` distinct whole texts, chosen by their
+    hash. A model of over ``MOST_MODEL_GRAMS`` is refused before it is collected. Rows without a language or a letter
+    teach nothing, and copies of a text count once.
     """
     if not 0 <= order <= LONGEST_CONTEXT:
         raise ValueError(f"The order must be between 0 and {LONGEST_CONTEXT}")
@@ -143,11 +143,13 @@ def fit_languages(
     with scratch_scope():
         sample = _sample(labelled.select("lang", "text").where("lang IS NOT NULL"), sample_texts)
         counts = map_slices(sample, "text", count_grams, "lang string, gram long, uses long")
-        counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
-        kept = top_per_key(counts, ["lang"], [F.desc("uses"), "gram"], max_grams).toArrow()
+        counts, grams = materialize_counting(counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
+        if grams > MOST_MODEL_GRAMS:
+            raise ValueError(f"A model of {grams:,} grams is too large; lower the order, the sample or the languages")
+        learned = counts.toArrow()
     trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
+    for lang in sorted(learned["lang"].unique().to_pylist()):
+        own = learned.filter(pc.equal(learned["lang"], lang))
         trees[lang] = ContextTree(own["gram"].to_numpy(), own["uses"].to_numpy(), order)
     return LanguageModel(order, trees)
 
@@ -175,9 +177,10 @@ def _identified(docs: DataFrame, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from the whole ``text``, replacing columns of those names.
 
-    ``score`` is the probability of that language if all the learned ones are equally likely beforehand; ties go to
-    the first in the alphabet. Many ``bits_per_byte`` mean that the text is like none of them. A text that is null
-    or has no letter is ``und`` with a score of 0 and null bits, and so is every text if nothing was learned.
+    ``score`` is ``1 - 2 ** -lead``, where the lead is the bits per byte that the language saves over the next best,
+    or over plain bytes. So it is low for a mixed text and for a language that was not learned. Ties go to the first
+    in the alphabet, with a score of 0. A text that is null or has no letter is ``und`` with a score of 0 and null
+    bits, and so is every text if nothing was learned. Repeated rows are each judged, and an empty table stays empty.
     """
     return with_fields(docs, _identified(docs, model))
 
@@ -186,13 +189,14 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: Collection[str] | None = None,
-    min_score: float = 0.65,
+    min_score: float = 0.5,
     max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows, unchanged, that are confidently in one of the ``languages`` (default: any that was learned).
 
-    By default a text also goes if even its best language cannot compress it. A model that learned nothing has no
-    grounds to reject any text that has a letter.
+    By default that language has to lead by a bit per byte, which is too strict for close relatives. A text also
+    goes if even its best language cannot compress it. A model that learned nothing has no grounds to reject any
+    text that has a letter.
     """
     if not model.trees:
         return docs.where(_has_letter())

@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -6,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from subledger.llm.language import fit_languages, identify_languages, keep_languages
+from subledger.llm import language
+from subledger.llm.language import LanguageModel, fit_languages, identify_languages, keep_languages
 from subledger.llm.queries import language_predictions
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, stored_rows, write_corpus
 from tests.tables import bag, by_key
@@ -46,6 +48,11 @@ def bits_byte_by_byte(training, text):
     return bits
 
 
+def score_byte_by_byte(text):
+    best, rival, *_ = sorted(bits_byte_by_byte(training, text) / len(text.encode()) for training in TRAINING.values())
+    return max(1 - 2 ** (best - min(rival, 8)), 0)
+
+
 def test_code_lengths_are_those_of_coding_byte_by_byte(model):
     texts = [*(text or "" for text in ODD_TEXTS), *(prose(40, 99, lang) for lang in SYLLABLES)]
     assert list(model.trees) == list(TRAINING)
@@ -82,10 +89,34 @@ def test_whole_texts_decide_and_odd_rows_have_defined_results(spark, model):
     mostly_french = f"{prose(2000)} {prose(30_000, lang='fr')}"
     rows = [(1, None), (2, ""), (3, "12 + 3"), (4, mostly_french), *[(None, prose(30, 7, "de"))] * 2]
     found = identify_languages(documents(spark, rows).withColumn("score", F.lit("old")), model)
-    assert bag(found, "doc_id", "lang_pred", "score", "bits_per_byte IS NULL") == {
+    assert bag(found, "doc_id", "lang_pred", "round(score)", "bits_per_byte IS NULL") == {
         (1, "und", 0, True): 1, (2, "und", 0, True): 1, (3, "und", 0, True): 1,
         (4, "fr", 1, False): 1, (None, "de", 1, False): 2,
     }
+    assert by_key(found.distinct(), "doc_id", "score") == pytest.approx(
+        {1: 0, 2: 0, 3: 0, **{doc_id: score_byte_by_byte(text) for doc_id, text in rows[3:]}}
+    )
+
+
+def test_mixed_unlearned_and_tied_texts_score_low(spark):
+    rows = [(lang, prose(300, seed, lang)) for lang in ("en", "fr") for seed in range(5)]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string").coalesce(2), ORDER)
+    texts = [prose(80, 9), f"{prose(100, 9)} {prose(80, 9, 'fr')}", prose(80, 9, "de")]
+    assert set(bag(keep_languages(documents(spark, enumerate(texts)), model), "doc_id")) == {(0,)}
+    twins = LanguageModel(ORDER, {"aa": model.trees["en"], "bb": model.trees["en"]})
+    assert bag(identify_languages(documents(spark, [(1, texts[0])]), twins), "lang_pred", "score") == {("aa", 0): 1}
+
+
+def test_no_gram_of_a_large_script_is_dropped_and_too_large_a_model_is_refused(spark, monkeypatch):
+    dice = random.Random(1)
+    texts = ["".join(chr(dice.randrange(0x4E00, 0x9FFF)) for _ in range(1000)) for _ in range(101)]
+    labelled = spark.createDataFrame([("zh", text) for text in texts[1:]], "lang string, text string").coalesce(2)
+    sample = texts[0] + texts[1]
+    found = fit_languages(labelled, ORDER).code_lengths(pa.array([sample]))
+    assert found.item() == pytest.approx(bits_byte_by_byte(texts[1:], sample))
+    monkeypatch.setattr(language, "MOST_MODEL_GRAMS", 250_000)
+    with pytest.raises(ValueError, match="too large"):
+        fit_languages(labelled, ORDER)
 
 
 def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark, model):

@@ -2,12 +2,17 @@
 
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density". Content has many characters per tag and
 few of them in links, and it sits in the element whose children's densities add up to the most.
+
+Density is measured twice. The first time finds the article's core, with names like "sidebar" only lowering a block's
+score. Suspect blocks that do not hold that core then go, and the second time selects among what is left.
 """
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
+from enum import Enum
 from html import unescape
 from itertools import groupby
 from operator import itemgetter
@@ -36,15 +41,36 @@ ENDS = {
     "tr": {"tr", "td", "th"},
 }
 
-# What a page itself declares to be around the article, by tag or by a word in a class, id or role.
+# Elements that are never part of an article.
 FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
-FURNITURE_UNLESS_AROUND_ARTICLE = {"form", "header"}
-FURNITURE_WORDS = set("""
-    ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored
-    subscribe widget
+# Blocks that hold running text; those whose names say nothing about their place on the page; and wrappers of records.
+TEXT_BLOCKS = HEADINGS | set("blockquote dl figure ol p pre table ul".split())
+FREELY_NAMED = HEADINGS | set("caption tbody td tfoot th thead tr".split())
+RECORDS = {"article", "blockquote", "div", "li"}
+# Words in a class, id or role: those that suggest something around the article, and those that only describe a box.
+ADVERT_WORDS = set("ad ads adsbygoogle adsense advert advertisement advertising adverts sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set("""
+    banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond
+    responses share sidebar social subscribe widget
+""".split())
+BOX_WORDS = set("""
+    area articles bar block bottom box button buttons container inner item items left link links list main outer page
+    panel posts primary right secondary section site slot top unit wrap wrapper
 """.split())
+# An article of this many characters is complete, and a block of this many may be one whatever its name says.
+ARTICLE_CHARS = 300
+
+
+class Suspicion(Enum):
+    """How much a block's tag and names suggest furniture. Its density counts for this share in finding the article."""
+
+    NONE = 1.0
+    HEADER = 0.5
+    POSSIBLE = 0.3
+    LIKELY = 0.2
+    STRONG = 0.02
+
 
 # Possessive quantifiers and optional endings keep matching linear, however broken the markup is.
 MARKUP = re.compile(
@@ -55,8 +81,8 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+("[^"]*+|'[^']*+|\S++)""", re.IGNORECASE)
-# The words of a name like "mainNav" or "side-bar". A name like "has-sidebar" describes a layout and is skipped.
-NAME_WORDS = re.compile(r"\b(?:has|with|no)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+# The words of a name like "mainNav" or "side-bar". One like "has-sidebar" or "tag-social" is not about its element.
+NAME_WORDS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 # Python refuses to read numbers of thousands of digits. Eight are enough to be beyond Unicode.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDDEN = re.compile(
@@ -71,8 +97,9 @@ class _Element:
     block: "_Element | None" = None
     in_link: bool = False
     article: "_Element | None" = None
+    main: "_Element | None" = None
     is_furniture: bool = False
-    seems_furniture: bool = False
+    suspicion: Suspicion = Suspicion.NONE
     is_landmark: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -91,15 +118,34 @@ def _decoded(text: str) -> str:
     return unescape(OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _suspicion(tag: str, attributes: str) -> Suspicion:
+    """A name is about its last word: "post-comments" is likely furniture, but "related-work" only possibly."""
+    spelled = " ".join(NAMES.findall(attributes)).split() if attributes and tag not in FREELY_NAMED else ()
+    split = ([word for word in map(str.lower, NAME_WORDS.findall(name)) if word] for name in spelled)
+    names = [telling for words in split if (telling := [word for word in words if word not in BOX_WORDS])]
+    words, subjects = {word for name in names for word in name}, {name[-1] for name in names}
+    if tag not in BLOCKS:
+        return Suspicion.STRONG if subjects & ADVERT_WORDS else Suspicion.NONE
+    if words and words <= FURNITURE_WORDS:
+        return Suspicion.STRONG
+    if tag == "form" or subjects & FURNITURE_WORDS:
+        return Suspicion.LIKELY
+    if tag == "header" or "header" in subjects:
+        return Suspicion.HEADER
+    return Suspicion.POSSIBLE if words & FURNITURE_WORDS else Suspicion.NONE
+
+
 def _new_element(tag: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.block, parent.in_link or tag == "a", parent.article)
+    element = _Element(tag, parent, parent.block, parent.in_link or tag == "a", parent.article, parent.main)
     element.is_furniture = parent.is_furniture or tag in FURNITURE or bool(attributes and HIDDEN.match(attributes))
+    if not element.is_furniture and (attributes or tag in ("form", "header")):
+        element.suspicion = _suspicion(tag, attributes)
     if tag in BLOCKS:
         element.block = element
-        names = " ".join(NAMES.findall(attributes)) if attributes and tag not in HEADINGS else ""
-        is_named = any(word.lower() in FURNITURE_WORDS for word in NAME_WORDS.findall(names))
-        element.seems_furniture = is_named or tag in FURNITURE_UNLESS_AROUND_ARTICLE
         element.article = element if tag == "article" else parent.article
+        element.main = element if tag == "main" else parent.main
+        if not element.is_furniture and (tag == "main" or tag == "h1" and element.article):
+            (element if tag == "main" else element.article).is_landmark = True
     return element
 
 
@@ -141,23 +187,78 @@ def _parse(html: str) -> tuple[list[_Element], list[_Run]]:
     return elements, runs
 
 
-def _without_furniture(elements: list[_Element]) -> list[_Element]:
-    """Mark the landmarks, ``main`` and any ``article`` with a headline, and drop the furniture that holds neither."""
-    around_article = set()
+def _with_ancestors(elements: Iterable[_Element]) -> set[_Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _with_descendants(elements: list[_Element], tops: Iterable[_Element]) -> set[_Element]:
+    found = set(tops)
     for element in elements:
-        if not element.is_furniture and (element.tag == "main" or element.tag == "h1" and element.article):
-            (element if element.tag == "main" else element.article).is_landmark = True
-            while element and element not in around_article:
-                around_article.add(element)
-                element = element.parent
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _suspect_comments(elements: list[_Element]) -> None:
+    """After a complete article, like siblings in a box of their own are readers' comments, whatever their names."""
+    complete = (at for at, found in enumerate(elements) if found.tag == "article" and found.chars >= ARTICLE_CHARS)
+    if (start := next(complete, None)) is None:
+        return
+    inside, around = _with_descendants(elements, [elements[start]]), _with_ancestors([elements[start]])
+    after = [element for element in elements[start + len(inside) :] if element.parent not in around]
+    records = [element for element in after if element.tag in RECORDS and element.chars]
+    alike = Counter((record.parent, record.tag) for record in records)
+    for record in records:
+        if alike[record.parent, record.tag] > 1 and not record.is_landmark:
+            record.suspicion = record.parent.suspicion = Suspicion.STRONG
+
+
+def _core(elements: list[_Element], spared: set[_Element]) -> list[_Element]:
+    """The element with the top sum of its children's weighted densities, its best child, that one's best, and so on."""
+    shares, scores = {elements[0]: 1.0}, defaultdict(dict)
+    for element in elements[1:]:
+        is_ruled_out = element.suspicion is Suspicion.STRONG and (spared or element.chars < ARTICLE_CHARS)
+        own_share = 1 if element in spared else 0 if is_ruled_out else element.suspicion.value
+        shares[element] = shares[element.parent] * own_share
+        if (score := shares[element] * element.density) > 0:
+            scores[element.parent][element] = score
+    core = [max(scores, key=lambda parent: sum(scores[parent].values()), default=elements[0])]
+    while children := scores.get(core[-1]):
+        core.append(max(children, key=children.get))
+    return core
+
+
+def _without_suspects(elements: list[_Element]) -> list[_Element]:
+    """Drop the suspects that hold no landmark, first article or core. In an article, a mere doubt is not enough."""
+    _suspect_comments(elements)
+    boxed = _with_descendants(elements, (element for element in elements if element.suspicion is Suspicion.STRONG))
+    articles = [element for element in elements if element.tag == "article" and element.parent not in boxed]
+    spared = _with_ancestors([element for element in elements if element.is_landmark] + articles[:1])
+    core = _core(elements, spared)
+    spared |= _with_ancestors(core)
+    within = _with_descendants(elements, {core[0]} - {elements[0]})
     for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture or element.seems_furniture and element not in around_article
+        is_declared = element.article or element.main
+        is_excused = (
+            element.suspicion is Suspicion.NONE
+            or element.suspicion is Suspicion.HEADER and is_declared
+            or element.suspicion is Suspicion.POSSIBLE and (is_declared or element in within)
+        )
+        element.is_furniture = element.parent.is_furniture or not is_excused and element not in spared
     return [element for element in elements if not element.is_furniture]
 
 
 def _measure(elements: list[_Element], runs: list[_Run]) -> None:
     """Give every element its composite text density, the sum of its child blocks' and its block with the top sum."""
     body = elements[0]
+    for element in elements:
+        element.chars = element.link_chars = element.tags = element.links = element.density = element.density_sum = 0
+        element.densest = None
     for _, element, text in runs:
         element.chars += (chars := len(text.strip()))
         element.link_chars += chars * element.in_link
@@ -201,26 +302,33 @@ def _content_roots(elements: list[_Element]) -> set[_Element]:
     """What density selects from the whole body, which landmarks can only widen.
 
     The best landmark adds its own selection, since a headline and lead may be too short to count as dense on the
-    page. An article is never taken in part.
+    page. An article or main element is never taken in part, and any other block keeps the text that stands beside it.
     """
     roots = _dense_roots(elements, elements[0])
     if landmarks := [element for element in elements if element.is_landmark and element.densest]:
         roots |= _dense_roots(elements, max(landmarks, key=lambda element: element.densest.density_sum))
-    return {root.article or root for root in roots}
+    shared = {root.parent for root in roots if not (root.article or root.main)} | {root.main for root in roots}
+    beside = (element for element in elements[1:] if element.parent in shared and element.tag in TEXT_BLOCKS)
+    whole = {root.article or root.main or root for root in roots}
+    return whole | {element for element in beside if 2 * element.link_chars < element.chars}
 
 
-def _is_link_list(element: _Element) -> bool:
-    is_container = element.block is element and element.tag != "p"
-    return is_container and element.links >= 3 and element.link_chars > 0.8 * element.chars
+def _is_menu(element: _Element) -> bool:
+    """A box of little but links with short labels. In an article it takes more and shorter ones: sources stay."""
+    least_links, label_chars = (6, 12) if element.article or element.main else (3, 25)
+    is_links = element.block is element and element.tag != "p" and element.link_chars > 0.8 * element.chars
+    return is_links and element.links >= least_links and element.link_chars < label_chars * element.links
 
 
 def main_text(html: str) -> str:
-    elements, runs = _parse(html)
-    elements = _without_furniture(elements)
+    parsed, runs = _parse(html)
+    elements = [element for element in parsed if not element.is_furniture]
     _measure(elements, runs)
+    if len(trusted := _without_suspects(elements)) < len(elements):
+        _measure(elements := trusted, runs)
     content = _content_roots(elements)
     for element in elements:
-        if element.parent in content and not _is_link_list(element):
+        if element.parent in content and not _is_menu(element):
             content.add(element)
     by_block = groupby((run for run in runs if run[1] in content), itemgetter(0))
     blocks = (" ".join("".join(text for _, _, text in block).split()) for _, block in by_block)
@@ -234,6 +342,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     left out. Character references are decoded, white space within a block becomes one space, and the blocks are
     joined in page order by a blank line. A page that is null or has no content gives the empty text. Every row is
     extracted on its own, without a shuffle, and in time linear in its length however deeply it nests.
+    An empty table stays empty.
     """
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.decode(errors="replace")) for html in htmls.to_pylist()], pa.string())

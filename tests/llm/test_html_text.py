@@ -1,6 +1,8 @@
 """Main-text extraction. The pages here, broken ones included, are made up for the tests."""
 
 import html
+import math
+import random
 import re
 from collections import Counter
 
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from subledger.llm import html_text
 from subledger.llm.html_text import extract_main_text, main_text
 from subledger.llm.queries import page_texts
 from subledger.llm.tables import SCHEMAS
@@ -17,6 +20,9 @@ from tests.tables import bag, by_key
 
 ONE, TWO, THREE = (prose(60, seed) for seed in range(3))
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
+PARAGRAPHS, TEXTS = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>", [ONE, TWO, THREE]
+SOURCES = "".join(f'<li><a href="/{n}">Source {n}</a>' for n in range(3))
+REPLIES = "".join(f"<div><b>Reader {n}</b><p>{prose(80, 10 + n)}</p></div>" for n in range(9))
 
 
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
@@ -61,6 +67,74 @@ def test_declared_furniture_goes_even_if_it_is_longer_than_the_article():
     assert main_text(page) == f"Title\n\nFirst.\n\na # b\n\nRelated work\n\n{ONE}"
 
 
+@pytest.mark.parametrize(("markup", "blocks"), [
+    (f'<main><article class="post category-social"><h2>Title</h2>{PARAGRAPHS}</article></main>', ["Title", *TEXTS]),
+    (f'<main><article class="sponsored"><h2>Title</h2>{PARAGRAPHS}</article></main>', ["Title", *TEXTS]),
+    (f'<div class="content-sidebar-wrap"><div>{PARAGRAPHS}</div><div class="sidebar"><p>{ONE}</div></div>', TEXTS),
+    (f'<div class="sidebar-wrap">{PARAGRAPHS}</div>', TEXTS),
+    (f'<div class="post social">{ONE}</div>', [ONE]),
+    (f"<form><header>Site</header><div>{PARAGRAPHS}</div></form>", TEXTS),
+    (f'<article>{PARAGRAPHS}<section id="related-work"><p>Others.</section></article>', [*TEXTS, "Others."]),
+    (f'<div>{PARAGRAPHS}<section id="related-work"><p>Others.</section></div>', [*TEXTS, "Others."]),
+    (f'<article>{PARAGRAPHS}<table><tr class="header"><th>Age<tr><td>7</table></article>', [*TEXTS, "Age", "7"]),
+    (f'<article><header class="entry-header"><h2>Title</h2></header>{PARAGRAPHS}</article>', ["Title", *TEXTS]),
+    (f"<main><h1>Title</h1><p>Lead.<div>{PARAGRAPHS}</div><p>End.</main>", ["Title", "Lead.", *TEXTS, "End."]),
+    (f"<div><h1>Title</h1><p>Lead.<div>{PARAGRAPHS}</div><p>End.</div>", ["Title", "Lead.", *TEXTS, "End."]),
+    (f"<article>{PARAGRAPHS}<ul>{SOURCES}</ul></article>", [*TEXTS, "Source 0", "Source 1", "Source 2"]),
+    (f'<article>{PARAGRAPHS}</article><div class="responses"><p>{TWO}<p>{ONE}</div>', TEXTS),
+    (f"<main><article>{PARAGRAPHS}</article><div><h3>Nine thoughts</h3>{REPLIES}</div></main>", TEXTS),
+    (f'<div>{PARAGRAPHS}</div><div id="comments">{REPLIES}</div>', TEXTS),
+    (f'<div>{PARAGRAPHS}</div><div id="comments">{REPLIES.replace("div", "article")}</div>', TEXTS),
+    (f'<article><p>{ONE} <span class="advert">Buy now!</span></article>', [ONE]),
+    ('<div class="cookie-notice">We use cookies.</div>', []),
+], ids=lambda value: str(len(value)))
+def test_names_and_layouts_cost_an_article_nothing_and_add_nothing(markup, blocks):
+    assert main_text(f"<nav>{MENU}</nav>{markup}<footer>(c) 2024</footer>") == "\n\n".join(blocks)
+
+
+def test_densities_and_selection_equal_a_recursive_version_on_random_trees():
+    dice = random.Random(1)
+
+    def tree(depth):
+        if not depth or dice.random() < 0.3:
+            return dice.choice(["a", "div"]), dice.randint(1, 10**dice.randint(1, 4)), []
+        return "div", dice.choice([0, dice.randrange(50)]), [tree(depth - 1) for _ in range(dice.randint(2, 4))]
+
+    def markup(tag, chars, children):
+        return f"<{tag}>{'x' * chars}{''.join(markup(*child) for child in children)}</{tag}>"
+
+    def descent(node):
+        return [node, *(below for child in node[2] for below in descent(child))]
+
+    def chars(node, tags=("a", "div", "body")):
+        return sum(own for tag, own, _ in descent(node) if tag in tags)
+
+    def density(node):
+        below, text, linked = descent(node)[1:], chars(node), chars(node, "a")
+        tags, links = len(below) or 1, sum(tag == "a" for tag, _, _ in below) or 1
+        base = math.log(text / (text - linked or 1) * (linked or 1) + chars(body, "a") / chars(body) * text + math.e)
+        return text / tags * math.log(text / (linked or 1) * tags / links, base)
+
+    def blocks(nodes):
+        return [node for node in nodes if node[0] != "a"]
+
+    def densest(node):
+        return max(blocks(descent(node)), key=lambda block: sum(map(density, blocks(block[2]))))
+
+    def selected(node, threshold):
+        dense = (child for child in blocks(node[2]) if density(child) >= threshold)
+        return {id(densest(node))}.union(*(selected(child, threshold) for child in dense))
+
+    for _ in range(100):
+        body = ("body", 0, [tree(3) for _ in range(3)])
+        nodes, (elements, runs), best = descent(body), html_text._parse(markup(*body)), densest(body)
+        html_text._measure(elements, runs)
+        assert [element.density for element in elements] == pytest.approx(list(map(density, nodes)))
+        threshold = min(density(node) for node in nodes if any(below is best for below in descent(node)))
+        roots = html_text._dense_roots(elements, elements[0])
+        assert {id(node) for node, element in zip(nodes, elements) if element in roots} == selected(body, threshold)
+
+
 @pytest.mark.parametrize(("markup", "text"), [
     ("<p>a &amp;lt; &#233;&#x4e2d; &copy AT&T</p>", "a &lt; é中 © AT&T"),
     ("<P>un<B>bro</b>ken<br>\n line</P>", "unbroken line"),

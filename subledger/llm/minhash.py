@@ -2,12 +2,13 @@
 
 import math
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from subledger.llm.tasks import binary_array, offsets_of, struct_array, sums_between
+from subledger.llm.tasks import as_bytes, binary_array, struct_array
 from subledger.llm.words import GOLDEN_RATIO, Words, mix
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -16,6 +17,17 @@ SKETCH = "n_shingles bigint, fingerprint binary, buckets array<bigint>, signatur
 COMPARED_AT_ONCE = 16
 
 
+def _sets(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in rising order, and their offsets. ``shingles`` is sorted in place."""
+    for start, end in pairwise(offsets.tolist()):
+        shingles[start:end].sort()
+    is_new = np.ones(len(shingles) + 1, bool)
+    is_new[1:-1] = shingles[1:] != shingles[:-1]
+    is_new[offsets] = True
+    kept = np.flatnonzero(is_new)
+    return shingles[kept[:-1]], np.searchsorted(kept, offsets)
+
+
 @dataclass(frozen=True)
 class MinHash:
     """What counts as a near duplicate, and the sketches that find one.
@@ -43,23 +55,14 @@ class MinHash:
     def minima(self) -> int:
         return self.bands * self.rows
 
-    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingle hashes in rising order, and their offsets."""
-        shingles, offsets = Words.split(texts, WHITE_SPACE).shingles(self.shingle_words)
-        for start, end in pairwise(offsets.tolist()):
-            shingles[start:end].sort()
-        is_new = np.ones(len(shingles) + 1, bool)
-        is_new[1:-1] = shingles[1:] != shingles[:-1]
-        is_new[offsets] = True
-        kept = np.flatnonzero(is_new)
-        return shingles[kept[:-1]], np.searchsorted(kept, offsets)
-
-    def shingle_sets(self, texts: pa.Array) -> pa.BinaryArray:
-        return binary_array(*self._sets(texts))
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        hashes, offsets = _sets(*Words.split(texts, WHITE_SPACE).shingles(self.shingle_words))
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
-        """The fields of ``SKETCH``: each set's size, a 128-bit hash of it, its bands' hashes and its packed bits."""
-        shingles, offsets = self._sets(texts)
+        """The fields of ``SKETCH``: each set's size, the words' SHA-256, the bands' hashes and the packed bits."""
+        words = Words.split(texts, WHITE_SPACE)
+        shingles, offsets = words.shingles(self.shingle_words)
         sizes, each = np.diff(offsets), np.arange(len(texts) + 1)
         values, starts = shingles.astype(np.uint32), offsets[:-1][sizes > 0]
         seeds = mix(np.arange(1, self.minima + 1, dtype=np.uint64) * GOLDEN_RATIO)
@@ -74,10 +77,10 @@ class MinHash:
         low_bits = minima.astype(np.uint8)[:, :, None] >> np.arange(self.bits, dtype=np.uint8) & 1
         packed = np.packbits(low_bits.reshape(len(texts), -1), axis=1, bitorder="little")
         packed = np.pad(packed, [(0, 0), (0, -packed.shape[1] % 8)])
-        sums = np.column_stack([sums_between(shingles, offsets), sums_between(mix(shingles), offsets)])
+        spellings = (b" ".join(text.lower().split()) for text in as_bytes(texts).to_pylist())
         return struct_array(
-            n_shingles=sizes,
-            fingerprint=binary_array(sums, 2 * each),
+            n_shingles=np.diff(_sets(*words.exact_shingles(self.shingle_words))[1]),
+            fingerprint=pa.array([sha256(spelling).digest() for spelling in spellings], pa.binary()),
             buckets=pa.ListArray.from_arrays(self.bands * each, buckets),
             signature=binary_array(packed, packed.shape[1] * each),
         )
@@ -102,14 +105,15 @@ class MinHash:
         return self.estimates(left, right) >= threshold - self.sigmas * deviation
 
     def are_similar(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
-        """Which of the left full sets, none of them empty, are similar to which of the right."""
-        sizes = np.array([len(shingles) // 8 for shingles in left + right])
-        offsets = offsets_of(sizes)
-        distinct, numbers = np.unique(np.frombuffer(b"".join(left + right), np.uint64), return_inverse=True)
-        others, other_starts = numbers[offsets[len(left)] :], offsets[len(left) : -1] - offsets[len(left)]
+        """Which of the left texts, which all have words, are similar to which of the right. No hash is trusted."""
+        texts = pa.array(right if left == right else left + right, pa.binary())
+        shingles, offsets = _sets(*Words.split(texts, WHITE_SPACE).exact_shingles(self.shingle_words))
+        distinct, numbers = np.unique(shingles, return_inverse=True)
+        sizes, first_right = np.diff(offsets), len(texts) - len(right)
+        others, other_starts = numbers[offsets[first_right] :], offsets[first_right:-1] - offsets[first_right]
         shared = np.empty((len(left), len(right)), np.int64)
         for row, start, end in zip(shared, offsets, offsets[1:]):
             is_own = np.zeros(len(distinct), np.int32)
             is_own[numbers[start:end]] = 1
             row[:] = np.add.reduceat(is_own.take(others), other_starts, dtype=np.int32)
-        return 100 * shared >= self.min_percent * (sizes[: len(left), None] + sizes[len(left) :] - shared)
+        return 100 * shared >= self.min_percent * (sizes[: len(left), None] + sizes[first_right:] - shared)

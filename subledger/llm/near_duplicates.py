@@ -1,9 +1,9 @@
 """Grouping near-duplicate documents by b-bit MinHash.
 
-1. One scan sketches every text. Equal shingle sets become one node, however many copies there are.
-2. Nodes that share the hash of a band are candidates. Those whose packed signatures agree well enough are
-   connected into neighbourhoods.
-3. A second scan fetches the full sets of just those nodes, once each, and links are confirmed within the
+1. One scan sketches every text. Texts with the same words become one node, however many copies there are.
+2. Nodes that share the hash of a band are candidates. Crowded buckets, which templates cause, are first split by
+   ``prefixes``. Candidates whose packed signatures agree well enough are connected into neighbourhoods.
+3. Another scan fetches the texts of just those nodes, once each, and links are confirmed word for word within the
    neighbourhoods. The connected components of the confirmed links are the groups.
 
 Buckets and neighbourhoods may be of any size; ``linking`` explains how they are worked through.
@@ -16,13 +16,17 @@ from subledger.functions.columns import named
 from subledger.llm.columns import document_key, keyed
 from subledger.llm.linking import spanning_edges
 from subledger.llm.minhash import SKETCH, MinHash
+from subledger.llm.prefixes import split_by_prefixes
 from subledger.llm.tasks import sliced_udf
 from subledger.operators.components import connected_components
 from subledger.operators.joins import broadcast_if_small, lookup
-from subledger.storage.scratch import materialize, materialize_result
+from subledger.operators.merging import stack
+from subledger.storage.scratch import materialize, materialize_counting, materialize_result
 
-# A set of up to this many shingles weighs as much in a tile as a signature does.
-SHINGLES_PER_WEIGHT = 256
+# A text of up to this many bytes weighs as much in a tile as a signature does.
+BYTES_PER_WEIGHT = 2048
+# A bucket with more members than this is worth splitting. The result does not depend on it.
+CROWDED_MEMBERS = 256
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -31,7 +35,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     A group is everything that a chain of similar whole texts connects. ``component_id`` is its least ``doc_id``,
     ``keeper`` the key of a document with that id, and ``group_size`` its number of rows. A text that is null or has
     no words is linked with nothing. Rows with a null or repeated ``doc_id`` are each judged by their own text; a
-    group's id is null only if all its ids are. Other columns are ignored.
+    group's id is null only if all its ids are. Other columns are ignored, and an empty table gives no rows.
     """
     def find() -> DataFrame:
         sketch = sliced_udf(docs.sparkSession, minhash.sketches, SKETCH)("text")
@@ -42,12 +46,10 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         worded = sketches.where("n_shingles > 0")
         copies = _copies(worded)
         candidates = _candidates(worded.join(copies, "node", "anti"))
-        in_buckets = candidates.select(
-            "node", "centrality", *named(group=F.explode("buckets"), payload=F.col("signature"), weight=1)
-        )
-        neighbourhoods = connected_components(spanning_edges(in_buckets, minhash.may_be_similar))
-        full_sets = _full_sets(docs, candidates, neighbourhoods, minhash)
-        return _grouped(sketches, copies, connected_components(spanning_edges(full_sets, minhash.are_similar)))
+        meetings = _meetings(docs, candidates, minhash)
+        neighbourhoods = connected_components(spanning_edges(meetings, minhash.may_be_similar))
+        texts = _neighbours_texts(docs, candidates, neighbourhoods)
+        return _grouped(sketches, copies, connected_components(spanning_edges(texts, minhash.are_similar)))
 
     return materialize_result(docs.sparkSession, find)
 
@@ -66,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
-    """``(node, original)`` for each node whose set an earlier node has too."""
+    """``(node, original)`` for each node whose words an earlier node has too."""
     nodes = sketches.select("node", "fingerprint")
     firsts = nodes.groupBy("fingerprint").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
     paired = lookup(nodes, firsts.where("copies > 1"), "fingerprint", spread="node", how="inner")
@@ -74,7 +76,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(sketches: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with just the shared ``buckets`` and their total size as ``centrality``.
+    """The nodes that share a bucket, with their shared ``buckets``, the ``crowded`` ones apart, and their total size.
 
     Most buckets have one member, so they are counted by their hash alone before any signature is moved.
     """
@@ -83,20 +85,39 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     by_node = materialize(
         lookup(memberships, shared, "bucket", spread="node", how="inner")
         .groupBy("node")
-        .agg(*named(buckets=F.collect_list("bucket"), centrality=F.sum("count")))
+        .agg(*named(
+            buckets=F.collect_list(F.when(F.col("count") <= CROWDED_MEMBERS, F.col("bucket"))),
+            crowded=F.collect_list(F.when(F.col("count") > CROWDED_MEMBERS, F.col("bucket"))),
+            centrality=F.sum("count"),
+        ))
     )
     return materialize(sketches.select("node", "document", "signature").join(by_node, "node"))
 
 
-def _full_sets(docs: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members of the neighbourhoods, roots included, with their shingle sets as ``payload``."""
+def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    texts = docs.select(document_key().alias("document"), "text")
+    return lookup(texts, broadcast_if_small(nodes), "document", spread="document", how="inner").dropDuplicates(["node"])
+
+
+def _meetings(docs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The groups within which signatures are compared. Similar nodes that share a bucket share one of these."""
+    groups = [candidates.withColumn("group", F.explode("buckets"))]
+    crowd, any_crowd = materialize_counting(candidates.where("size(crowded) > 0").select("document", "node"))
+    if any_crowd:
+        hashes = sliced_udf(docs.sparkSession, minhash.shingle_hashes, "array<bigint>")
+        sets = _with_texts(docs, crowd).select("node", hashes("text").alias("shingles"))
+        by_prefix, unsplit = map(materialize, split_by_prefixes(sets, minhash.min_percent, CROWDED_MEMBERS))
+        groups.append(lookup(by_prefix, candidates, "node", spread="group"))
+        groups.append(candidates.join(unsplit, "node", "semi").withColumn("group", F.explode("crowded")))
+    return stack(groups).select("group", "node", "centrality", *named(payload="signature", weight=1))
+
+
+def _neighbours_texts(docs: DataFrame, candidates: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods, roots included, with their texts as ``payload``."""
     groups = neighbourhoods.selectExpr("explode(array(node, root)) AS node", "root AS group").distinct()
     wanted = materialize(candidates.join(groups, "node").select("document", "group", "node", "centrality"))
-    texts = docs.select(document_key().alias("document"), "text")
-    fetched = lookup(texts, broadcast_if_small(wanted), "document", spread="document", how="inner")
-    shingle_set = sliced_udf(docs.sparkSession, minhash.shingle_sets, "binary")
-    sets = fetched.dropDuplicates(["node"]).select("group", "node", "centrality", shingle_set("text").alias("payload"))
-    return materialize(sets.withColumn("weight", F.ceil(F.length("payload") / 8 / SHINGLES_PER_WEIGHT)))
+    weighed = named(payload=F.col("text").cast("binary"), weight=F.ceil(F.octet_length("text") / BYTES_PER_WEIGHT))
+    return materialize(_with_texts(docs, wanted).select("group", "node", "centrality", *weighed))
 
 
 def _grouped(sketches: DataFrame, copies: DataFrame, components: DataFrame) -> DataFrame:

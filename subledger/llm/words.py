@@ -1,11 +1,12 @@
-"""Words and word shingles of many texts at once, as 64-bit hashes."""
+"""Words and word shingles of many texts at once, as 64-bit hashes or as exact numbers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from subledger.llm.tasks import as_bytes, offsets_of
+from subledger.llm.tasks import as_bytes, binary_array, offsets_of
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # The constants of the SplitMix64 generator: its increment and the two multipliers of its finalizer.
@@ -35,6 +36,23 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def _renumbered(values: pa.Array) -> tuple[np.ndarray, int]:
+    """Numbers from 0 that are equal just where the values are, and how many there are."""
+    coded = values.dictionary_encode()
+    return coded.indices.to_numpy().astype(np.uint64), len(coded.dictionary)
+
+
+def rolling_numbers(numbers: np.ndarray, width: int) -> np.ndarray:
+    """A number for every ``width`` consecutive numbers, equal just where all those are. They serve as its digits."""
+    count, base = max(len(numbers) - width + 1, 0), int(numbers.max(initial=0)) + 1
+    combined, bound = numbers[:count], base
+    for shift in range(1, width):
+        if bound * base > 2**64:
+            combined, bound = _renumbered(pa.array(combined))
+        combined, bound = combined * base + numbers[shift : shift + count], bound * base
+    return combined
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` begins at word ``first[t]``."""
@@ -76,10 +94,21 @@ class Words:
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's runs of ``width`` words, and their offsets. Fewer words, but some, are one run."""
+        return self._runs(self.hashes(), width, rolling_hashes)
+
+    def exact_shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``shingles``, but as numbers that no two different runs of these texts share."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words = binary_array(np.frombuffer(self.data, np.uint8), bounds).take(2 * np.arange(len(self.starts)))
+        return self._runs(_renumbered(words)[0] + 1, width, rolling_numbers)
+
+    def _runs(
+        self, words: np.ndarray, width: int, roll: Callable[[np.ndarray, int], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
         counts = self.counts
         slots = np.maximum(counts, width)
         first_slot = offsets_of(slots)
         padded = np.zeros(first_slot[-1], np.uint64)
-        padded[ranges(first_slot[:-1], counts)] = self.hashes()
+        padded[ranges(first_slot[:-1], counts)] = words
         runs = np.where(counts > 0, slots - width + 1, 0)
-        return rolling_hashes(padded, width)[ranges(first_slot[:-1], runs)], offsets_of(runs)
+        return roll(padded, width)[ranges(first_slot[:-1], runs)], offsets_of(runs)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.jobs import equivalent_sql
-from subledger.llm import linking
+from subledger.llm import linking, near_duplicates
 from subledger.llm.linking import spanning_edges
 from subledger.llm.minhash import MinHash
 from subledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from subledger.llm.prefixes import split_by_prefixes
 from subledger.llm.queries import near_duplicate_groups
 from subledger.llm.tables import SCHEMAS
 from subledger.llm.words import Words
@@ -18,6 +20,9 @@ from subledger.operators.components import connected_components
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.tables import bag, by_key, run_sql
 
+# Two words made up to have the same 64-bit hash.
+COLLIDING_WORDS = [";\ucab0!\u0625", "&p\x601h^nb"]
+
 
 def numbered_words(start, end):
     return " ".join(f"w{n}" for n in range(start, end))
@@ -42,6 +47,7 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
 
 def test_groups_far_larger_than_a_tile_equal_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(linking, "TILE_WEIGHT", 16)
+    monkeypatch.setattr(near_duplicates, "CROWDED_MEMBERS", 8)
     dice = random.Random(1)
 
     def edited(text):
@@ -54,11 +60,37 @@ def test_groups_far_larger_than_a_tile_equal_comparing_all_pairs(spark, monkeypa
     chain = [numbered_words(9 * step, 9 * step + 100) for step in range(25)]
     boilerplate = [f"{prose(80, 1)} {prose(15, seed)}" for seed in range(2, 60)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two\twords", "two words", "two words more", *near_copies, *chain, *boilerplate]
+    texts += [f"{text} and more" for text in boilerplate[:9]]
+    texts += [*COLLIDING_WORDS, " a b c ".join(["", *COLLIDING_WORDS])]
     dice.shuffle(texts)
     found = find_near_duplicates(documents(spark, enumerate(texts)), MinHash(shingle_words=4))
     assert by_key(found, "doc_id", "n_shingles", "component_id") == grouped_slowly(texts, 4)
 
 
+def test_words_with_the_same_hash_are_told_apart():
+    words = Words.split(pa.array(COLLIDING_WORDS), b"")
+    assert (len(set(words.shingles(4)[0])), len(set(words.exact_shingles(4)[0]))) == (1, 2)
+    texts = [word.encode() for word in COLLIDING_WORDS]
+    assert MinHash().are_similar(texts, texts).tolist() == [[True, False], [False, True]]
+
+
+def test_sets_that_share_only_a_template_never_meet_and_similar_ones_always_do(spark):
+    dice = random.Random(1)
+    templated = [{*range(100), *range(1000 * n, 1000 * n + dice.randint(13, 50))} for n in range(1, 500)]
+    small = [set(dice.sample(range(-16, 0), dice.randint(1, 9))) for _ in range(400)]
+    sets = [*templated, templated[0] | {-99}, *small]
+    rows = spark.createDataFrame(list(enumerate(map(list, sets))), "node bigint, shingles array<bigint>").coalesce(2)
+    groups, left = split_by_prefixes(rows, 80, 30)
+    members = [row.nodes for row in groups.groupBy("group").agg(F.collect_list("node").alias("nodes")).collect()]
+    met = {pair for nodes in [*members, [node for (node,) in bag(left)]] for pair in combinations(sorted(nodes), 2)}
+    assert met >= {
+        (one, other)
+        for one, other in combinations(range(len(sets)), 2)
+        if 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other])
+    }
+    assert {pair for pair in met if pair[0] < len(templated)} == {(0, len(templated))}
+
+
 def test_stragglers_find_each_other_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(linking, "TILE_WEIGHT", 4)
 

@@ -3,6 +3,8 @@
 Each stage takes all that the stage before it kept. The filters return their input's columns unchanged, extra ones
 included, and accept an empty table. Null and empty texts go in the first stage; rows with a null ``doc_id``,
 ``lang`` or ``source`` are judged by their text like any other; of a repeated row, one survives deduplication.
+Texts of any length are processed whole. A text that ties between two languages goes, and of near duplicates the
+least ``doc_id`` stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,9 @@ from subledger.llm.pieces import encode_pieces
 from subledger.llm.quality import keep_quality, plan_cascade
 from subledger.llm.queries import PIECE_MODEL, is_held_out
 from subledger.llm.tables import read_table
+from subledger.storage import files
 from subledger.storage.scratch import new_run_folder, scratch_scope
+from subledger.storage.snapshots import Snapshot, SnapshotWriter
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,11 +56,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to ``<output_dir>/<stage>``."""
+    """Apply the stages to the folder's documents. Each result is published as Parquet in ``<output_dir>/<stage>``.
+
+    After a failure, call again with the same ``output_dir``: the stages that were published are skipped.
+    """
     folder = output_dir or new_run_folder(spark, "corpus_pipeline")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), Snapshot(files.absolute(spark, sf_dir), {})
     for name, stage in STAGES:
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        this_run = {"job": name, "input": previous.folder}
+        published = Snapshot.published_in(spark, f"{folder}/{name}")
+        if published is None:
+            writer = SnapshotWriter(spark, previous, f"{folder}/{name}")
+            with scratch_scope():
+                writer.write(name, stage(spark, docs, sf_dir))
+            published = writer.publish(this_run)
+        elif published.run != this_run:
+            raise FileExistsError(f"{folder} holds the output of another run: {published.run}")
+        docs, previous = published.tables[name].read(spark), published
     return docs

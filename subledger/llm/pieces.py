@@ -209,7 +209,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     The ids are those of the SentencePiece library, which is used only to normalize. ``round_trip`` is false where
     the model loses something, as every model does with a literal ``▁``. A null text is empty and has no ids. Rows
-    are encoded one by one, repeated or not, and columns with the names of the new ones are replaced.
+    are encoded one by one, repeated or not, and columns with the names of the new ones are replaced. An empty
+    table stays empty.
     """
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(read_tokenizer(model_file)))
 

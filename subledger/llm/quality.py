@@ -140,7 +140,8 @@ def plan_cascade(
     """The rules in the order that rejects most cheaply, judging by a random sample of about ``sample_rows`` rows.
 
     A rule's cost is the time that it takes on the sample, beyond that of splitting the words. The order decides
-    how fast documents are judged and which broken rule is named, but never whether a document is kept.
+    how fast documents are judged and which broken rule is named, but never whether a document is kept. Timings
+    vary, so to name the same rules in another run, store the result's keys and pass the rules in that order.
     """
     def breaks(name: str, rule: Rule) -> Column:
         return _verdict({name: rule})["rejected_by"]
@@ -166,7 +167,8 @@ def judge_quality(docs: DataFrame, cascade: Mapping[str, Rule], report: Sequence
     """Add ``rejected_by``, the first rule of the ``cascade`` that a text breaks, and the measures to ``report``.
 
     ``rejected_by`` is null for a good document. Rules after the first broken one are not evaluated. Every row is
-    judged by its whole text alone, null being empty. Columns with the names of the new ones are replaced.
+    judged by its whole text alone, null being empty. Columns with the names of the new ones are replaced, and an
+    empty table stays empty.
     """
     return with_fields(docs, _verdict(cascade, report))
 

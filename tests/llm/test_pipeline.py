@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,3 +44,19 @@ def test_a_run_over_an_empty_corpus_writes_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], benchmark=[]), f"{tmp_path}/out")
     assert result.isEmpty() and {"doc_id", "ids"} < set(result.columns)
     assert {folder.name for folder in (tmp_path / "out").iterdir()} == dict(corpus_pipeline.STAGES).keys()
+
+
+def test_an_interrupted_run_resumes_after_its_last_published_stage(spark, corpus_dir, tmp_path, out, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where(F.raise_error("disk full").isNull())
+
+    def unchanged(spark, docs, sf_dir):
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", unchanged), ("second", failing)])
+    with pytest.raises(PySparkException, match="disk full"):
+        corpus_pipeline.run(spark, corpus_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("second", unchanged)])
+    assert bag(corpus_pipeline.run(spark, corpus_dir, out)) == bag(read_table(spark, corpus_dir, "documents"))
+    with pytest.raises(FileExistsError, match="another run"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[]), out)

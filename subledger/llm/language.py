@@ -189,14 +189,15 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: Collection[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.05,
     max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows, unchanged, that are confidently in one of the ``languages`` (default: any that was learned).
 
-    By default that language has to lead by a bit per byte, which is too strict for close relatives. A text also
-    goes if even its best language cannot compress it. A model that learned nothing has no grounds to reject any
-    text that has a letter.
+    How far the right language leads depends on how much the languages share: by three bits a byte if little, by one or
+    less if they quote each other. So the default ``min_score`` rejects only near ties; raise it to reject more mixed
+    texts. A text also goes if even its best language cannot compress it. A model that learned nothing has no grounds
+    to reject any text that has a letter.
     """
     if not model.trees:
         return docs.where(_has_letter())

@@ -102,11 +102,20 @@ def test_mixed_unlearned_and_tied_texts_score_low(spark):
     rows = [(lang, prose(300, seed, lang)) for lang in ("en", "fr") for seed in range(5)]
     model = fit_languages(spark.createDataFrame(rows, "lang string, text string").coalesce(2), ORDER)
     texts = [prose(80, 9), f"{prose(100, 9)} {prose(80, 9, 'fr')}", prose(80, 9, "de")]
-    assert set(bag(keep_languages(documents(spark, enumerate(texts)), model), "doc_id")) == {(0,)}
+    assert set(bag(keep_languages(documents(spark, enumerate(texts)), model, min_score=0.5), "doc_id")) == {(0,)}
     twins = LanguageModel(ORDER, {"aa": model.trees["en"], "bb": model.trees["en"]})
     assert bag(identify_languages(documents(spark, [(1, texts[0])]), twins), "lang_pred", "score") == {("aa", 0): 1}
 
 
+def test_clean_texts_stay_by_default_even_where_the_languages_quote_each_other(spark):
+    quoting = {"en": "fr", "fr": "en"}.items()
+    rows = [(lang, f"{prose(500, n, lang)} {prose(200, -n, other)}") for lang, other in quoting for n in range(20)]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string").coalesce(2), order=1)
+    clean = documents(spark, [(n, prose(200, 100 + n, lang)) for lang in ("en", "fr") for n in range(20)])
+    assert keep_languages(clean, model, min_score=0.5).isEmpty()
+    assert bag(keep_languages(clean, model)) == bag(clean)
+
+
 def test_no_gram_of_a_large_script_is_dropped_and_too_large_a_model_is_refused(spark, monkeypatch):
     dice = random.Random(1)
     texts = ["".join(chr(dice.randrange(0x4E00, 0x9FFF)) for _ in range(1000)) for _ in range(101)]

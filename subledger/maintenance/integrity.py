@@ -22,7 +22,7 @@ REPAIRED_TABLES = (
 )
 
 
-def _erased_tables(shop: Shop, gone: DataFrame, names: Iterable[str] | None = None) -> Changes:
+def erased_tables(shop: Shop, gone: DataFrame, names: Iterable[str] | None = None) -> Changes:
     """The named tables, by default all that refer to users, without the users in the one column of ``gone``."""
     return replacing(shop, without_users(linked_tables(shop, names), gone.toDF("id")))
 
@@ -49,7 +49,7 @@ class OrphanRepair(Step):
         return counts.join(shop.users, F.expr("missing_user_id = id"), "anti")
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return _erased_tables(shop, decisions.select("missing_user_id").distinct(), REPAIRED_TABLES)
+        return erased_tables(shop, decisions.select("missing_user_id").distinct(), REPAIRED_TABLES)
 
 
 def orphan_repair(spark: SparkSession, data_dir: str, **options: Unpack[RunOptions]) -> DataFrame:
@@ -116,7 +116,7 @@ class Erasure(Step):
         return erased.selectExpr("id AS user_id").join(counts, "user_id", "left").fillna(0)
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return _erased_tables(shop, decisions.select("user_id"))
+        return erased_tables(shop, decisions.select("user_id"))
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ class ErasureCascade(Step):
         return _record_erasures(shop, idle_users(shop, self.idle_days).toDF("user_id"))
 
     def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
-        return _erased_tables(shop, idle_users(shop, self.idle_days))
+        return erased_tables(shop, idle_users(shop, self.idle_days))
 
 
 def inactive_user_erasure(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.columns import first_label, named, or_else
 from subledger.functions.subscriptions import holds_tariff, new_subscriptions
-from subledger.maintenance.integrity import without_users
+from subledger.maintenance.integrity import erased_tables
 from subledger.operators.joins import lookup
 from subledger.operators.merging import conform
 from subledger.payments.books import book
@@ -262,10 +262,10 @@ class AssignGroup(Action):
 
 @dataclass(frozen=True)
 class DeleteUser(Action):
-    """Erases the user from the core tables."""
+    """Erases the user from every table that refers to users."""
 
     def changes(self, shop: Shop, targets: DataFrame) -> Changes:
-        return without_users(shop, targets.select("user_id"))
+        return erased_tables(shop, targets.select("user_id"))
 
 
 ACTIONS = {

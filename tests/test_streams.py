@@ -2,7 +2,6 @@
 
 import random
 
-import pyarrow.parquet as pq
 import pytest
 
 from subledger.billing.autopay import autopay_run

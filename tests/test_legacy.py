@@ -7,12 +7,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from subledger.functions.numbers import GIB
 from subledger.legacy.rows import TARGET_TABLES, id_map
+from subledger.legacy.subscriptions import legacy_subscription_import
 from subledger.legacy.users import legacy_user_import
 from subledger.plans.migration import legacy_migration_run
 from subledger.sources.shop import Shop
 from subledger.support.bulk import admin_bulk_actions
-from tests.tables import ago, bag, by_key, figure, legacy_row, user
+from tests.tables import ago, ahead, bag, by_key, figure, legacy_row, subscription, user
 
 
 def resolve_one_by_one(data_dir: str) -> dict[str, tuple]:
@@ -97,6 +99,43 @@ def test_a_rerun_does_not_undo_what_happened_to_a_wallet_since(spark, shop_dir,
     assert by_key(Shop.open(spark, second).users, "id", "telegram_id", "balance_kopeks") == {1: (5, 1_007)}
 
 
+def test_subscriptions_are_linked_to_known_accounts_and_clashing_ones_expire(spark, shop_dir, out):
+    def owned(key, account, days_ago, tariff="quarter", owner="c"):
+        start = ago(days=days_ago)
+        return legacy_row("subscriptions", key, owner_id=owner, panel_uuid=account, tariff_id=tariff, created_at=start)
+
+    data_dir = shop_dir(
+        app_users=[user(1, telegram_id=5)],
+        subscriptions=[subscription(7, 1, panel_uuid="known")],
+        legacy_rows=[
+            legacy_row("clients", "c", telegram_id="5"),
+            legacy_row("tariffs", "quarter", duration_days=90, traffic_limit_bytes=10 * GIB + 1, device_limit=3),
+            owned("ownerless", "a", 60, owner="nobody"),
+            owned("in_the_shop", "known", 50),
+            owned("no_account", "", 40),
+            owned("first", "a", 30),
+            owned("same_account", "a", 20),
+            owned("clash", "b", 10),
+            owned("unknown_tariff", "d", 5, tariff="gone"),
+        ],
+    )
+    report, no_terms = legacy_subscription_import(spark, data_dir, output_dir=out), (None,) * 4
+    assert by_key(report, *report.columns) == {
+        "ownerless": ("skipped", *no_terms),
+        "in_the_shop": ("linked", *no_terms),
+        "no_account": ("inserted", "pending", ahead(days=50), 11, 3),
+        "first": ("inserted", "active", ahead(days=60), 11, 3),
+        "same_account": ("linked", *no_terms),
+        "clash": ("inserted", "expired", ago(seconds=1), 11, 3),
+        "unknown_tariff": ("inserted", "active", ahead(days=25), 0, 1),
+    }
+    after = Shop.open(spark, out)
+    assert by_key(id_map(after, "subscriptions"), "source_pk", "target_id") == {
+        "in_the_shop": 7, "no_account": 8, "first": 9, "same_account": 9, "clash": 10, "unknown_tariff": 11,
+    }
+    assert by_key(after.subscriptions, "id", "user_id") == dict.fromkeys(range(7, 12), 1)
+
+
 def test_a_migration_keeps_every_row_and_a_second_one_changes_nothing(spark, sample_dir, out, tmp_path):
     again = str(tmp_path / "again")
     audit = legacy_migration_run(spark, sample_dir, output_dir=out)

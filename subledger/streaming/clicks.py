@@ -14,10 +14,11 @@ from subledger.sources.feeds import button_clicks
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes
-from subledger.streaming.runner import StreamJob, StreamOptions
+from subledger.streaming.runner import KeyedLog, StreamJob, StreamOptions
 
 COUNT_SCHEMA = "button_id string, clicks bigint, last_click_at timestamp"
 CLICKER_SCHEMA = "button_id string, user_id bigint"
+BUTTON_USERS = KeyedLog("button_users", ["user_id"])
 
 
 def resolve_clickers(clicks: DataFrame, users: DataFrame) -> DataFrame:
@@ -46,12 +47,11 @@ class ClickStream(StreamJob):
             .agg(*named(clicks=F.count("*"), last_click_at=F.max("ts")))
         )
         clickers = clicks.select("button_id", "user_id").dropna().distinct()
+        newcomers = clickers.join(BUTTON_USERS.matching(shop, clickers), clickers.columns, "anti")
         return {
             "click_log": Append(clicks),
             "click_counts": Append(counts.drop("second")),
-            "button_users": Append(
-                clickers.join(shop.table_or_empty("button_users", CLICKER_SCHEMA), clickers.columns, "anti")
-            ),
+            **BUTTON_USERS.append(shop, newcomers, batch_id),
         }
 
 
@@ -65,7 +65,7 @@ def button_stats(shop: Shop) -> DataFrame:
     }
     rows = stack([
         shop.table_or_empty("click_counts", COUNT_SCHEMA),
-        shop.table_or_empty("button_users", CLICKER_SCHEMA),
+        shop.table_or_empty(BUTTON_USERS.name, CLICKER_SCHEMA),
     ])
     return rows.groupBy("button_id").agg(*named(
         clicks_total=total("clicks"),

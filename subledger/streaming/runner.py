@@ -137,6 +137,25 @@ class KeyedTable:
         return last_per_key(versions, self.keys, ["batch_id"]).select(versions.columns)
 
 
+@dataclass(frozen=True)
+class KeyedLog:
+    """A table that only grows, and whose rows are looked up by ``keys``. Once it is large it lies in their buckets."""
+
+    name: str
+    keys: Sequence[str]
+
+    def matching(self, shop: Shop, rows: DataFrame) -> DataFrame:
+        """All that was logged under the keys of ``rows``, from just their buckets."""
+        return shop.matching(self.name, rows, self.keys) if shop.has(self.name) else rows.where(F.lit(False))
+
+    def append(self, shop: Shop, rows: DataFrame, batch_id: int) -> Changes:
+        """The change that adds these rows. Now and then it gathers their buckets' files, or deals the log anew."""
+        if not shop.has(self.name) or batch_id % COMPACT_EVERY_BATCHES:
+            return {self.name: Append(rows)}
+        added = materialize(rows)
+        return {self.name: Patch(added.select(self.keys), lambda logged: logged.unionByName(added))}
+
+
 @contextmanager
 def _configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change settings for as long as it takes to start a query, which keeps its own copy of them."""

@@ -26,7 +26,7 @@ from subledger.sources.feeds import panel_records
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize, materialize_counting
 from subledger.storage.snapshots import Append, Changes
-from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions
+from subledger.streaming.runner import KeyedLog, KeyedTable, StreamJob, StreamOptions
 
 STATE_EVENTS = ("user.expired", "user.disabled", "user.limited", "user.enabled", "user.traffic_reset", "user.modified")
 STATE_FIELDS = ["status", "end_date", "traffic_limit_gb", "traffic_used_gb"]
@@ -37,6 +37,7 @@ LANES = list(range(2 * len(STATUSES)))
 SUBSCRIPTION_STATES = KeyedTable("subscription_states", ["subscription_id"], """
     subscription_id bigint, status string, end_date timestamp, traffic_limit_gb int, traffic_used_gb double,
     event_count bigint, panel_uuid string, billed_daily boolean, last_event_at timestamp""")
+WEBHOOK_LOG = KeyedLog("webhook_log", ["panel_uuid"])
 
 
 def _lane(status: Column, billed_daily: Column) -> Column:
@@ -164,16 +165,16 @@ class WebhookStream(StreamJob):
         events = sorted_out.where("problem IS NULL").drop("problem")
         return {
             **SUBSCRIPTION_STATES.upsert(shop, _advanced(shop, events, initial), batch_id),
-            "webhook_log": Append(events),
+            **WEBHOOK_LOG.append(shop, events, batch_id),
             "rejected_webhooks": Append(sorted_out.where("problem IS NOT NULL").select("seq", "panel_uuid", "problem")),
         }
 
 
 def _advanced(shop: Shop, events: DataFrame, initial: DataFrame) -> DataFrame:
-    """The states after the events. The log is read only if an account has a late event or a new subscription."""
-    if not shop.has("webhook_log"):
+    """The states after the events. The log is read only for accounts with a late event or a new subscription."""
+    if not shop.has(WEBHOOK_LOG.name):
         return replay(events.withColumn("resumes_after", F.lit(None).cast("timestamp")), initial, shop.settings)
-    stored = SUBSCRIPTION_STATES.read(shop, lambda rows: among(rows, initial, "subscription_id"))
+    stored = SUBSCRIPTION_STATES.matching(shop, initial)
     stored = materialize(stored.join(initial, ["subscription_id", "panel_uuid"], "semi"))
     facts = stack([
         events.select("panel_uuid", "sent_at"),
@@ -189,7 +190,7 @@ def _advanced(shop: Shop, events: DataFrame, initial: DataFrame) -> DataFrame:
     )
     resuming = accounts.where("NOT restarts").drop("restarts")
     resumed = among(stored, resuming, "panel_uuid").drop("last_event_at")
-    logged = [among(shop.table("webhook_log"), accounts.where("restarts"), "panel_uuid")] if restarting else []
+    logged = [WEBHOOK_LOG.matching(shop, accounts.where("restarts"))] if restarting else []
     return replay(
         stack([lookup(events, resuming, "panel_uuid", spread="seq"), *logged]),
         stack([resumed, initial.join(resumed, "subscription_id", "anti")]),

@@ -34,12 +34,14 @@ PENDING = "_pending"
 class Append:
     """Rows to add to a table without rewriting it. ``layout`` is the one that a new table gets.
 
-    ``revise`` corrects the rows that were added before, in a table without a layout.
+    ``revise`` corrects the rows that were added before, in a table without a layout. A table in daily folders loses
+    the days before ``first_day``, counted since 1970.
     """
 
     rows: DataFrame
     revise: Callable[[DataFrame], DataFrame] | None = None
     layout: Layout | None = None
+    first_day: int | None = None
 
 
 @dataclass(frozen=True)
@@ -207,6 +209,8 @@ class SnapshotWriter:
         return replace(written, paths=[*kept, *folders], last_id=last_id)
 
     def _append(self, name: str, old: StoredTable, change: Append) -> StoredTable:
+        if change.first_day is not None:
+            old = old.in_folders(range(change.first_day, 2**31))
         # Gather a folder's many small additions into one part; its first part is the bulk and stays as it is.
         most = 1 if change.revise else MAX_APPENDED_PARTS
         rows, small = change.rows, [path for paths in old.folders().values() if len(paths) > most for path in paths[1:]]

@@ -1,6 +1,7 @@
 """Chats that flood the bot with start commands."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from subledger.sources.shop import Shop
 from subledger.storage.layouts import Layout
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes
+from subledger.streaming.retention import within_retention
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions, history_near
 
 CHAT_STARTS = KeyedTable(
@@ -28,12 +30,19 @@ class BurstStream(StreamJob):
 
     least_burst: int
     window_seconds: int
+    keep_days: int | None = None
     source_table = "text_lines"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return start_commands(stream)
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
+        count, window = partial(self._count, shop, batch_id=batch_id), self.window_seconds * SECOND
+        return within_retention(
+            shop, batch, count, log="start_log", instant="started_at", keep_days=self.keep_days, reach=window
+        )
+
+    def _count(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         new = materialize(batch.groupBy("telegram_id", "started_at").count())
         earlier = history_near(shop, "start_log", new, "telegram_id", "started_at", self.window_seconds * SECOND)
         counts = added_up(new.withColumn("starts", F.col("count")), earlier, by=["telegram_id", "started_at"])
@@ -62,8 +71,12 @@ def start_burst_stream(
     *,
     least_burst: int = 3,
     window_seconds: int = 60,
+    keep_days: int | None = None,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Flag the chats that send ``least_burst`` start commands within ``window_seconds``, from the bot's log."""
-    after = BurstStream(least_burst, window_seconds).drain(spark, data_dir, **options)
+    """Flag the chats that send ``least_burst`` start commands within ``window_seconds``, from the bot's log.
+
+    With ``keep_days``, older commands are forgotten, and any that still come go to ``start_log_overdue``.
+    """
+    after = BurstStream(least_burst, window_seconds, keep_days).drain(spark, data_dir, **options)
     return CHAT_STARTS.read(after).where("first_flagged_at IS NOT NULL")

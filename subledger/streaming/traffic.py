@@ -1,6 +1,7 @@
 """Alerts on accounts that move too much traffic, between two polls or in a day."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from subledger.sources.shop import Shop
 from subledger.storage.layouts import Layout
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes, Export
+from subledger.streaming.retention import retention_tables, within_retention
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions, history_near
 from subledger.streaming.usage import ACCOUNT_DAY, node_totals, summed_totals, unseen_reports
 
@@ -73,22 +75,35 @@ class DailyTrafficStream(StreamJob):
     """Keeps one row for each account and day on which it moved too much."""
 
     threshold_gb: float
+    keep_days: int | None = None
     source_table = "traffic_samples"
-    own_tables = USAGE_TABLES
+    own_tables = (*USAGE_TABLES, *retention_tables("usage_log"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usage_reports(stream).where("panel_uuid IS NOT NULL")
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
+        count = partial(self._count, shop, batch_id=batch_id)
+        return within_retention(shop, batch, count, log="usage_log", instant="ts", keep_days=self.keep_days)
+
+    def _count(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         violations, logs = _heavy_days(shop, batch, self.threshold_gb)
         return {**logs, **DAILY_VIOLATIONS.upsert(shop, violations, batch_id)}
 
 
 def daily_traffic_stream(
-    spark: SparkSession, data_dir: str, *, threshold_gb: float = 50, **options: Unpack[StreamOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold_gb: float = 50,
+    keep_days: int | None = None,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Flag the accounts that move ``threshold_gb`` or more in a UTC day."""
-    return DAILY_VIOLATIONS.read(DailyTrafficStream(threshold_gb).drain(spark, data_dir, **options))
+    """Flag the accounts that move ``threshold_gb`` or more in a UTC day.
+
+    With ``keep_days``, older reports are forgotten, and any that still come go to ``usage_log_overdue``.
+    """
+    return DAILY_VIOLATIONS.read(DailyTrafficStream(threshold_gb, keep_days).drain(spark, data_dir, **options))
 
 
 @dataclass(frozen=True)
@@ -107,6 +122,7 @@ class AlertStream(StreamJob):
     exempt_accounts: tuple[str, ...] | None = ()
     allowed_nodes: tuple[str, ...] = ()
     denied_nodes: tuple[str, ...] | None = ()
+    keep_days: int | None = None
     source_table = "traffic_samples"
     own_tables = (*USAGE_TABLES, HOLDERS)
 
@@ -115,6 +131,12 @@ class AlertStream(StreamJob):
         return stream.where(F.col("metric").isin(metrics)).dropna(subset=["panel_uuid", "ts", "byte_count"])
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
+        judge, poll = partial(self._judge, shop, batch_id=batch_id), self.poll_minutes * MINUTE
+        return within_retention(
+            shop, batch, judge, log="counter_log", instant="ts", keep_days=self.keep_days, reach=poll
+        )
+
+    def _judge(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         readings, reports = batch.where("metric = 'counter'").drop("metric"), usage_reports(batch)
         logs = {"counter_log": Append(readings, layout=Layout.by_day("ts"))}
         changed = _changed_intervals(shop, readings, self.poll_minutes * MINUTE).withColumns({
@@ -224,11 +246,15 @@ def traffic_spike_stream(
     threshold_gb: float = 5,
     poll_minutes: int = 10,
     cooldown_minutes: int = 60,
+    keep_days: int | None = None,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Detect traffic spikes between counter polls, and alert on them with a cooldown."""
-    after = AlertStream(threshold_gb, poll_minutes, cooldown_minutes).drain(spark, data_dir, **options)
-    spikes = VIOLATIONS.read(after).where("outcome IS NOT NULL")
+    """Detect traffic spikes between counter polls, and alert on them with a cooldown.
+
+    With ``keep_days``, older readings are forgotten, and any that still come go to ``counter_log_overdue``.
+    """
+    job = AlertStream(threshold_gb, poll_minutes, cooldown_minutes, keep_days=keep_days)
+    spikes = VIOLATIONS.read(job.drain(spark, data_dir, **options)).where("outcome IS NOT NULL")
     return spikes.selectExpr("panel_uuid", "ts", "byte_count AS delta_bytes", "outcome = 'alerted' AS alerted")
 
 
@@ -243,13 +269,17 @@ def traffic_alert_stream(
     exempt_accounts: tuple[str, ...] | None = None,
     allowed_nodes: tuple[str, ...] = (),
     denied_nodes: tuple[str, ...] | None = None,
+    keep_days: int | None = None,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Decide which spikes and heavy days reach the administrators, with one cooldown for both.
 
     A heavy day counts at the midnight that ends it. By default the accounts of approved partners are exempt and
     the catalogue's inactive nodes are denied. Any ``allowed_nodes`` replace the deny list. A violation without a
-    node passes both.
+    node passes both. With ``keep_days``, older rows are forgotten, and any that still come go to
+    ``counter_log_overdue``.
     """
-    job = AlertStream(spike_gb, poll_minutes, cooldown_minutes, daily_gb, exempt_accounts, allowed_nodes, denied_nodes)
+    job = AlertStream(
+        spike_gb, poll_minutes, cooldown_minutes, daily_gb, exempt_accounts, allowed_nodes, denied_nodes, keep_days
+    )
     return VIOLATIONS.read(job.drain(spark, data_dir, **options)).where("outcome IS NOT NULL").drop("was_sent")

@@ -6,7 +6,7 @@ character by character. Digests and identifiers that look just as random but are
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -41,6 +41,17 @@ PUBLIC_FORMS = {
 }
 IS_PUBLIC = re.compile("|".join(PUBLIC_FORMS.values())).fullmatch
 
+# What stands directly before a public string that has no form of its own.
+PUBLIC_LEADS = {
+    "label of a digest": r"""\b(?i:md5|sha-?(?:1|224|256|384|512)|h1|etag|checksum)["']? ?[:=] ?["']?""",
+    "file inside a data URL": r";base64,",
+    "type of a public SSH key": r"\b(?:ssh-(?:rsa|dss|ed25519)|ecdsa-sha2-nistp[0-9]{3}) ",
+}
+ENDS_IN_PUBLIC_LEAD = re.compile(rf"(?:{'|'.join(PUBLIC_LEADS.values())})\Z").search
+LONGEST_LEAD = 24
+# The words around a key hide it from the test, so a run is tried again by its path steps, and those by their parts.
+FINER_PIECES = (re.compile("[^/]+"), re.compile("[^_-]+"))
+
 # How the byte-level vocabularies of 50,000 tokens split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes more than linear time, so a longer string is tokenized in stretches of this many characters.
@@ -55,6 +66,7 @@ class SecretScanner:
 
     def __init__(self, vocabulary: bytes, least_length: int, max_chars_per_token: float) -> None:
         self._vocabulary, self._max_chars_per_token = vocabulary, max_chars_per_token
+        self._least_length = least_length
         self._forms = {**KNOWN_FORMS, RANDOM: (rf"([A-Za-z0-9+/_-]{{{least_length},}}={{0,2}})", least_length)}
 
     @cached_property
@@ -66,10 +78,16 @@ class SecretScanner:
         stretches = (string[start : start + TOKENIZED_AT_ONCE] for start in range(0, len(string), TOKENIZED_AT_ONCE))
         return len(string) / sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
 
-    def is_random(self, string: str) -> bool:
-        if len(set(string)) < LEAST_DISTINCT_CHARACTERS or IS_PUBLIC(string):
-            return False
-        return self.chars_per_token(string) <= self._max_chars_per_token
+    def _random_spans(self, run: re.Match, finer: Sequence[re.Pattern] = FINER_PIECES) -> Iterator[tuple[int, int]]:
+        """The whole run if it is random, and otherwise those of its pieces that are."""
+        string = run[0].rstrip("=")
+        if len(string) < self._least_length or len(set(string)) < LEAST_DISTINCT_CHARACTERS or IS_PUBLIC(string):
+            return
+        if self.chars_per_token(string) <= self._max_chars_per_token:
+            yield run.span()
+        elif finer:
+            for piece in finer[0].finditer(run.string, *run.span()):
+                yield from self._random_spans(piece, finer[1:])
 
     def _matches(self, texts: pa.Array, kind: str) -> Iterator[tuple[int, list[re.Match]]]:
         """Arrow's automaton picks the few texts that match at all, and only those are decoded and searched."""
@@ -88,9 +106,11 @@ class SecretScanner:
             for _, start, end in spans[row]:
                 is_known[start:end] = True
             spans[row] += [
-                (RANDOM, *match.span())
-                for match in matches
-                if not is_known[match.start() : match.end()].all() and self.is_random(match[0].rstrip("="))
+                (RANDOM, start, end)
+                for run in matches
+                if not ENDS_IN_PUBLIC_LEAD(run.string, max(run.start() - LONGEST_LEAD, 0), run.start())
+                for start, end in self._random_spans(run)
+                if not is_known[start:end].all()
             ]
         return pa.array([sorted(own, key=lambda span: span[1]) for own in spans], SPANS)
 
@@ -104,7 +124,8 @@ def find_secrets(
     assigned to a name like ``password``, an access key id, and a long run of hex digits. A ``random`` span is a run
     of ``least_length`` or more base64 characters that is none of the ``PUBLIC_FORMS``, is not covered by those spans,
     and has at most ``max_chars_per_token``. Random base64 has about 1.3 under a vocabulary of 50,000, and words 3 or
-    more. Spans are ordered by start, and ties in the order of ``KINDS``.
+    more. A run that follows one of the ``PUBLIC_LEADS`` is left alone. One that is too wordy as a whole, like a path
+    with a key in it, is judged piece by piece. Spans are ordered by start, and ties in the order of ``KINDS``.
 
     A null or empty text has no spans. Rows are scanned one by one, repeated or not, without a shuffle and in time
     linear in their length. An empty table stays empty.

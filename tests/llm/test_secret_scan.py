@@ -80,6 +80,28 @@ def test_digests_identifiers_and_long_words_are_not_random(scan):
     assert [text for text, spans in zip(public, scan(*public)) if spans] == []
 
 
+@pytest.mark.parametrize("before, after", [
+    ("https://files.test/download/documents/attachments/", "/quarterly/report"),
+    ("é production_database_connection_", "_readonly"),
+    ("/srv/application/production-environment-database-connection-", ""),
+])
+def test_a_key_is_found_among_the_words_of_a_path_or_name(scan, before, after):
+    assert scan(before + KEY + after) == [[("random", len(before), len(before + KEY))]]
+    assert scan(f"{before}{uuid.UUID(int=7**45)}{after}") == [[]]
+
+
+def test_a_path_step_that_is_mostly_key_is_taken_whole(scan):
+    assert scan(f"/srv/application/configuration/staging-environment-service-{KEY}") == [[("random", 31, 83)]]
+
+
+def test_a_string_is_public_only_directly_after_a_public_lead(scan):
+    leads = ["SHA256:", "v1.2.0 h1:", "Content-MD5: ", '"checksum": "', "data:image/png;base64,", "ssh-ed25519 "]
+    assert scan(*(f"{lead}{KEY} {KEY}" for lead in leads)) == [
+        [("random", len(lead) + 25, len(lead) + 49)] for lead in leads
+    ]
+    assert scan(f"oauth1:{KEY}", f"md5: {'0a' * 16}") == [[("random", 7, 31)], [("hex", 5, 37)]]
+
+
 @pytest.mark.parametrize("unit", ["a", "aB", "Abc", "a_", "1-", "token ", "AKIA ", "AbcdefgH"])
 def test_repetitive_texts_take_linear_time(scan, unit):
     assert scan(f"{unit * 100_000}zQ9w8e7r {KEY}")[0][-1][0] == "random"

@@ -1,4 +1,4 @@
-"""Loading the shop's text files for the jobs that parse them."""
+"""Loading the shop's text files and the panel's JSON files for the jobs that parse them."""
 
 from dataclasses import dataclass
 from typing import Unpack
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.plans.steps import RunOptions, Step
+from subledger.sources.panel_files import read_panel_files
+from subledger.sources.schemas import table_schema
 from subledger.sources.shop import Shop
 from subledger.sources.text_files import FILE, read_text_files
 from subledger.storage.snapshots import Changes
@@ -41,3 +43,43 @@ def log_file_ingest(
     metrics, blocklist and domains. Use the output folder as the data folder of the jobs that parse them.
     """
     return LineIngest(files_dir or f"{data_dir}/files", escaped_names).run(spark, data_dir, **options)
+
+
+@dataclass(frozen=True)
+class PanelIngest(Step):
+    """Makes the sound records of a folder's files the shop's ``panel_feed``, and sets the others aside."""
+
+    files_dir: str
+    allow_partial: bool = False
+    decisions_table = "ingested_panel_records"
+
+    def decide(self, shop: Shop) -> DataFrame:
+        records = read_panel_files(shop.spark, self.files_dir, self.allow_partial)
+        listed_at = F.when(F.col("source") == "listing", F.lit(shop.settings.as_of))
+        return records.withColumn("sent_at", F.coalesce("sent_at", listed_at))
+
+    def apply(self, shop: Shop, decisions: DataFrame) -> Changes:
+        return {
+            "panel_feed": decisions.where("problem IS NULL").select(table_schema("panel_feed").names),
+            "quarantined_panel_records": decisions.where("problem IS NOT NULL"),
+        }
+
+
+def panel_file_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_dir: str | None = None,
+    allow_partial: bool = False,
+    **options: Unpack[RunOptions],
+) -> DataFrame:
+    """Load the panel's saved account pages and webhook bodies, plain or compressed JSON, as the panel feed.
+
+    ``files_dir``, by default ``<data_dir>/panel``, has a file per page of the account list under ``listing``, and
+    files with a webhook body per line under ``webhooks``. The list counts as taken at ``as_of``. The result has every
+    record with its file and place, and the ``problem`` for which it was kept out of the feed, if any.
+
+    Later jobs disable the subscriptions of those who are not listed. So a list with a missing or unreadable page is
+    refused and nothing is published, unless ``allow_partial``.
+    """
+    return PanelIngest(files_dir or f"{data_dir}/panel", allow_partial).run(spark, data_dir, **options)

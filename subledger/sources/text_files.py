@@ -22,9 +22,14 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _kind_and_name(folder: str, escaped_names: bool) -> dict[str, Column]:
+def relative_path(file_path: Column, folder: str) -> Column:
+    """The part of a file's URI below an absolute ``folder``, decoded and without an ending like ``.gz``."""
     depth = re.sub(SCHEME_AND_HOST, "", folder).rstrip("/").count("/")
-    path = _percent_decoded(F.regexp_replace("path", rf"{SCHEME_AND_HOST}(/[^/]*){{{depth}}}/|{COMPRESSED}", ""))
+    return _percent_decoded(F.regexp_replace(file_path, rf"{SCHEME_AND_HOST}(/[^/]*){{{depth}}}/|{COMPRESSED}", ""))
+
+
+def _kind_and_name(folder: str, escaped_names: bool) -> dict[str, Column]:
+    path = relative_path(F.col("path"), folder)
     parts = (F.regexp_extract(path, r"(?s)\A(?:([^/]*)/)?(.*)", group) for group in (1, 2))
     if escaped_names:
         parts = (_percent_decoded(F.translate(part, "/+", "")) for part in parts)

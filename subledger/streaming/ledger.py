@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from subledger.functions.columns import named
 from subledger.functions.ledger import is_purchase, magnitude
 from subledger.functions.numbers import total
-from subledger.operators.joins import among
 from subledger.operators.merging import stack
 from subledger.pricing.groups import with_spend_tier
 from subledger.referrals.contests import CONTEST_EVENT_KEY, CONTEST_EVENT_SCHEMA, scoring_events
@@ -72,7 +71,7 @@ class ContestStream(StreamJob):
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         contests = shop.catalog("contest").where("contest_type = 'referral_paid'")
         new = materialize(scoring_events(contests, shop.users, batch))
-        stored = CONTEST_EVENTS.read(shop, lambda rows: among(rows, new, CONTEST_EVENT_KEY)).drop("referrer_id")
+        stored = CONTEST_EVENTS.matching(shop, new).drop("referrer_id")
         merged = (
             stack([new, stored])
             .groupBy(CONTEST_EVENT_KEY)

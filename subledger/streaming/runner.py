@@ -114,9 +114,9 @@ class KeyedTable:
     schema: str
     found_by: Sequence[str] = ()
 
-    def read(self, shop: Shop, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` picks some by their keys, before their versions are compared."""
-        return self._latest(narrow(shop.table_or_empty(self.name, f"{self.schema}, batch_id bigint"))).drop("batch_id")
+    def read(self, shop: Shop) -> DataFrame:
+        """The current rows."""
+        return self._latest(shop.table_or_empty(self.name, f"{self.schema}, batch_id bigint")).drop("batch_id")
 
     def matching(self, shop: Shop, rows: DataFrame) -> DataFrame:
         """The current rows that agree with one of ``rows`` in the columns of the buckets, from just their buckets."""

@@ -14,6 +14,7 @@ from subledger.sources.feeds import button_clicks
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize
 from subledger.storage.snapshots import Append, Changes
+from subledger.streaming.directories import Directory
 from subledger.streaming.runner import KeyedLog, StreamJob, StreamOptions
 
 COUNT_SCHEMA = "button_id string, clicks bigint, last_click_at timestamp"
@@ -21,11 +22,20 @@ CLICKER_SCHEMA = "button_id string, user_id bigint"
 BUTTON_USERS = KeyedLog("button_users", ["user_id"])
 
 
-def resolve_clickers(clicks: DataFrame, users: DataFrame) -> DataFrame:
+def _aliases(shop: Shop) -> DataFrame:
+    """The two numbers that a click may name each user by."""
+    return shop.users.selectExpr("id AS user_id", "stack(2, telegram_id, true, id, false) AS (sender, is_chat)")
+
+
+USER_ALIASES = Directory("user_aliases", "sender", ["app_users"], _aliases)
+
+
+def resolve_clickers(clicks: DataFrame, shop: Shop) -> DataFrame:
     """Replace each click's ``user_id``, which may be a chat id or a user's id, by the user's id; null if unknown."""
-    aliases = users.selectExpr("stack(2, telegram_id, id, NULL, id, NULL, id) AS (user_id, by_chat, by_id)")
-    known = aliases.groupBy("user_id").agg(F.coalesce(F.min("by_chat"), F.min("by_id")).alias("resolved"))
-    return lookup(clicks, known, "user_id", spread="event_id").withColumn("user_id", F.col("resolved")).drop("resolved")
+    sent = clicks.withColumnRenamed("user_id", "sender")
+    chat_first = F.expr("coalesce(min(IF(is_chat, user_id, NULL)), min(user_id)) AS user_id")
+    known = USER_ALIASES.matching(shop, sent).groupBy("sender").agg(chat_first)
+    return lookup(sent, known, "sender", spread="event_id").select(clicks.columns)
 
 
 @dataclass(frozen=True)
@@ -36,12 +46,13 @@ class ClickStream(StreamJob):
     """
 
     source_table = "events"
+    own_tables = (USER_ALIASES.name,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return button_clicks(stream)
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
-        clicks = materialize(resolve_clickers(batch, shop.users))
+        clicks = materialize(resolve_clickers(materialize(batch), shop))
         counts = (
             clicks.groupBy("button_id", F.unix_seconds("ts").alias("second"))
             .agg(*named(clicks=F.count("*"), last_click_at=F.max("ts")))
@@ -51,6 +62,7 @@ class ClickStream(StreamJob):
         return {
             "click_log": Append(clicks),
             "click_counts": Append(counts.drop("second")),
+            **USER_ALIASES.filed(shop),
             **BUTTON_USERS.append(shop, newcomers, batch_id),
         }
 

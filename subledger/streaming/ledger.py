@@ -70,7 +70,8 @@ class ContestStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         contests = shop.catalog("contest").where("contest_type = 'referral_paid'")
-        new = materialize(scoring_events(contests, shop.users, batch))
+        payers = shop.matching("app_users", batch.selectExpr("user_id AS id"), "id")
+        new = materialize(scoring_events(contests, payers, batch))
         stored = CONTEST_EVENTS.matching(shop, new).drop("referrer_id")
         merged = (
             stack([new, stored])

@@ -11,13 +11,14 @@ from subledger.functions.columns import first_label, named
 from subledger.functions.numbers import GIB
 from subledger.functions.times import DAY, MINUTE, micros, shifted
 from subledger.operators.cooldowns import with_cooldown
-from subledger.operators.joins import among, broadcast_if_small, flagged_keys, lookup
+from subledger.operators.joins import broadcast_if_small, flagged_keys, lookup
 from subledger.operators.merging import stack
 from subledger.sources.feeds import usage_reports
 from subledger.sources.shop import Shop
 from subledger.storage.layouts import Layout
 from subledger.storage.scratch import materialize
-from subledger.storage.snapshots import Append, Changes, Export
+from subledger.storage.snapshots import Append, Changes
+from subledger.streaming.directories import Directory
 from subledger.streaming.retention import retention_tables, within_retention
 from subledger.streaming.runner import KeyedTable, StreamJob, StreamOptions, history_near
 from subledger.streaming.usage import ACCOUNT_DAY, node_totals, summed_totals, unseen_reports
@@ -33,7 +34,16 @@ DAILY_VIOLATIONS = KeyedTable(
     "panel_uuid string, usage_date date, total_bytes bigint, node_count bigint, last_node_uuid string",
 )
 USAGE_TABLES = ("usage_log", "usage_totals")
-HOLDERS = "account_holders"
+
+
+def _holders(shop: Shop) -> DataFrame:
+    """Who has each ``account`` in any spelling, as their own or on a subscription."""
+    own = shop.users.selectExpr("panel_uuid", "id AS user_id", "partner_status = 'approved' AS is_partner")
+    holders = stack([own, shop.subscriptions.select("panel_uuid", "user_id")]).where("panel_uuid IS NOT NULL")
+    return holders.withColumn("account", F.lower("panel_uuid"))
+
+
+HOLDERS = Directory("account_holders", "account", ["app_users", "subscriptions"], _holders)
 
 
 def _changed_intervals(shop: Shop, readings: DataFrame, poll: int) -> DataFrame:
@@ -124,7 +134,7 @@ class AlertStream(StreamJob):
     denied_nodes: tuple[str, ...] | None = ()
     keep_days: int | None = None
     source_table = "traffic_samples"
-    own_tables = (*USAGE_TABLES, HOLDERS)
+    own_tables = (*USAGE_TABLES, HOLDERS.name)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         metrics = ["counter"] if self.daily_gb is None else ["counter", "usage"]
@@ -151,7 +161,7 @@ class AlertStream(StreamJob):
             ))
 
         touched = materialize(self._reopened(shop, changed))
-        holders, directory = _holders(shop, touched, batch_id)
+        holders = HOLDERS.matching(shop, touched.select(F.lower("panel_uuid").alias("account")))
         reopened = self._screened(shop, touched, holders)
         is_candidate = F.expr("holds IS TRUE AND excuse IS NULL")
         candidates = reopened.where(is_candidate).withColumn("is_daily", F.col("check_kind") == "daily")
@@ -167,7 +177,7 @@ class AlertStream(StreamJob):
         unsent = judged.where("alerted AND was_sent IS NOT TRUE").select(*VIOLATION_KEY, "byte_count", "node_uuid")
         return {
             **logs,
-            **directory,
+            **HOLDERS.filed(shop),
             **VIOLATIONS.upsert(shop, violations, batch_id),
             "traffic_alerts": Append(_with_names(unsent, shop, holders)),
         }
@@ -212,23 +222,6 @@ class AlertStream(StreamJob):
         return listed.select(*violations.columns, excuse.alias("excuse"))
 
 
-def _holders(shop: Shop, violations: DataFrame, batch_id: int) -> tuple[DataFrame, Changes]:
-    """Who has the violations' accounts in any spelling, as their own or on a subscription, and any new directory.
-
-    Users and subscriptions in buckets cannot change under the stream. The first batch then files all holders by
-    account, and the later ones read only their accounts' buckets. Plain folders may grow, and are scanned each time.
-    """
-    accounts = violations.select(F.lower("panel_uuid").alias("account"))
-    if batch_id and shop.has(HOLDERS):
-        return shop.matching(HOLDERS, accounts, "account"), {}
-    own = shop.users.selectExpr("panel_uuid", "id AS user_id", "partner_status = 'approved' AS is_partner")
-    holders = stack([own, shop.subscriptions.select("panel_uuid", "user_id")]).where("panel_uuid IS NOT NULL")
-    holders, users = holders.withColumn("account", F.lower("panel_uuid")), shop.layout("app_users")
-    is_fixed = users and shop.layout("subscriptions")
-    directory = {HOLDERS: Export(holders, layout=Layout(["account"], users.buckets))} if is_fixed else {}
-    return among(holders, accounts, "account"), directory
-
-
 def _with_names(alerts: DataFrame, shop: Shop, holders: DataFrame) -> DataFrame:
     """Add the lowest ``user_id`` that has the account, as their own or on a subscription, and the ``node_name``."""
     owners = holders.groupBy("panel_uuid").agg(F.min("user_id").alias("user_id"))

@@ -26,6 +26,7 @@ from subledger.sources.feeds import panel_records
 from subledger.sources.shop import Shop
 from subledger.storage.scratch import materialize, materialize_counting
 from subledger.storage.snapshots import Append, Changes
+from subledger.streaming.directories import Directory
 from subledger.streaming.runner import KeyedLog, KeyedTable, StreamJob, StreamOptions
 
 STATE_EVENTS = ("user.expired", "user.disabled", "user.limited", "user.enabled", "user.traffic_reset", "user.modified")
@@ -40,6 +41,14 @@ SUBSCRIPTION_STATES = KeyedTable("subscription_states", ["subscription_id"], """
 WEBHOOK_LOG = KeyedLog("webhook_log", ["panel_uuid"])
 
 
+def _subscriptions(shop: Shop) -> DataFrame:
+    columns = ["panel_uuid", *STATE_FIELDS, "tariff_id", "is_daily_paused"]
+    return shop.subscriptions.selectExpr("id AS subscription_id", *columns)
+
+
+ACCOUNT_SUBSCRIPTIONS = Directory("account_subscriptions", "panel_uuid", ["subscriptions"], _subscriptions)
+
+
 def _lane(status: Column, billed_daily: Column) -> Column:
     number = F.greatest(F.array_position(F.lit(STATUSES), status) - 1, F.lit(0))
     return (2 * number + billed_daily.cast("int")).cast("int")
@@ -136,6 +145,7 @@ class WebhookStream(StreamJob):
     """Applies events on top of the stored state. An account that gets a late one is replayed from the start."""
 
     source_table = "panel_feed"
+    own_tables = (ACCOUNT_SUBSCRIPTIONS.name,)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         name = F.col("event_name")
@@ -152,9 +162,9 @@ class WebhookStream(StreamJob):
 
     def absorb(self, shop: Shop, batch: DataFrame, batch_id: int) -> Changes:
         batch = materialize(batch)
-        subscriptions = with_daily_flags(among(shop.subscriptions, batch, "panel_uuid"), shop.catalog("tariff"))
+        subscriptions = with_daily_flags(ACCOUNT_SUBSCRIPTIONS.matching(shop, batch), shop.catalog("tariff"))
         initial = materialize(subscriptions.selectExpr(
-            "id AS subscription_id", *STATE_FIELDS, "0L AS event_count", "panel_uuid", "billed_daily"
+            "subscription_id", *STATE_FIELDS, "0L AS event_count", "panel_uuid", "billed_daily"
         ))
         problem = first_label({
             "unreadable": F.expr("panel_uuid IS NULL OR sent_at IS NULL"),
@@ -164,6 +174,7 @@ class WebhookStream(StreamJob):
         sorted_out = checked.withColumn("problem", problem).drop("known")
         events = sorted_out.where("problem IS NULL").drop("problem")
         return {
+            **ACCOUNT_SUBSCRIPTIONS.filed(shop),
             **SUBSCRIPTION_STATES.upsert(shop, _advanced(shop, events, initial), batch_id),
             **WEBHOOK_LOG.append(shop, events, batch_id),
             "rejected_webhooks": Append(sorted_out.where("problem IS NOT NULL").select("seq", "panel_uuid", "problem")),

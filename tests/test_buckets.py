@@ -1,15 +1,10 @@
 """A change to a few rows of a table in buckets costs only their buckets."""
 
-from pathlib import Path
-
-import pytest
-
 from subledger.billing.autopay import autopay_run
 from subledger.maintenance.buckets import LOOKUP_KEYS, table_bucketing_run
 from subledger.plans.steps import publish_once
 from subledger.sources.shop import Shop
 from subledger.storage import layouts, snapshots
-from subledger.storage.snapshots import StoredTable
 from subledger.streaming.callbacks import payment_callback_stream
 from subledger.streaming.ledger import ledger_event_stream
 from subledger.streaming.runner import latest_state
@@ -18,19 +13,6 @@ from tests.feeds import Arrivals, paid
 from tests.tables import ago, bag, by_key, figure, ledger_row, user
 
 
-@pytest.fixture
-def opened(monkeypatch) -> set[Path]:
-    """Collects every file of a stored table that is opened for reading."""
-    def recording(table, *arguments):
-        for path in (Path(path.removeprefix("file:")) for path in table.paths):
-            files.update(path.glob("*.parquet") if path.is_dir() else [path])
-        return read(table, *arguments)
-
-    read, files = StoredTable.read, set()
-    monkeypatch.setattr(StoredTable, "read", recording)
-    return files
-
-
 def changed(shop, folder, **changes):
     return publish_once(shop, folder, "test", lambda writer: writer.write_all(changes))
 

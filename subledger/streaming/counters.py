@@ -13,7 +13,7 @@ from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValu
 
 from subledger.functions.columns import named
 from subledger.functions.numbers import GIB
-from subledger.functions.times import HOUR, MINUTE, micros
+from subledger.functions.times import HOUR, MINUTE, micros, shifted
 from subledger.session import ROCKSDB_STATE
 from subledger.sources.shop import Shop
 from subledger.storage.snapshots import Append, Changes
@@ -83,8 +83,10 @@ class LiveSpikeStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         readings = stream.where("metric = 'counter'").dropna(subset=["panel_uuid", "ts", "byte_count"])
+        # One reading from the future would move the watermark past all that are still to come.
+        plausible = readings.where(shifted("ts", -self.wait_minutes * MINUTE) <= F.current_timestamp())
         polls = (
-            readings.withWatermark("ts", f"{self.wait_minutes} minutes")
+            plausible.withWatermark("ts", f"{self.wait_minutes} minutes")
             .groupBy("panel_uuid", F.window("ts", f"{self.poll_minutes} minutes"))
             .agg(F.max(F.struct(*named(reading="byte_count", node="node_uuid"))).alias("highest"))
             .select("panel_uuid", "highest.*", *named(polled_at=micros("window.start"), due=F.window_time("window")))
@@ -120,7 +122,8 @@ def live_spike_stream(
     A poll is judged once, by its highest reading, when a reading has come that is ``wait_minutes`` past its end.
     A spike is a rise of ``threshold_gb`` since the poll just before, and is ``alerted`` unless the account's last
     alert was within the cooldown. A reading that comes after its poll was judged is too late for an alert and is
-    ignored; ``traffic_spike_stream`` keeps the history to count those too.
+    ignored, as is one dated more than ``wait_minutes`` after the time at which it is read. ``traffic_spike_stream``
+    keeps the history to count those too.
     """
     job = LiveSpikeStream(threshold_gb, poll_minutes, cooldown_minutes, wait_minutes, lapse_hours)
     after = job.drain(spark, data_dir, **options)

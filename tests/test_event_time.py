@@ -103,3 +103,13 @@ def test_a_cooldown_survives_restarts_and_a_silent_account_is_forgotten(narrow,
     too_late = counters("a", (20, 99))
     assert drain(counters("a", (80, 10), (100, 99)) + too_late + counters("b", (24 * 60, 0))) == [True, False, True]
     assert remembered() == {("a",)}
+
+
+def test_a_reading_from_the_future_does_not_silence_the_watch(narrow, arrivals, out):
+    def drain(samples):
+        spikes = live_spike_stream(narrow, arrivals.add(traffic_samples=samples), output_dir=out, wait_minutes=0)
+        return by_key(spikes, "panel_uuid", "delta_bytes")
+
+    misdated = [{**row, "ts": datetime.now(UTC) + timedelta(days=400)} for row in counters("b", (0, 0))]
+    assert drain(counters("a", (0, 0)) + misdated) == {}
+    assert drain(counters("a", (10, 7), (30, 7))) == {"a": 7 * GIB}

@@ -15,23 +15,25 @@ def ancestor_paths(links: DataFrame, max_steps: int) -> DataFrame:
     A link to a missing node is no step. ``reaches_root`` says that the walk ended at a node without a parent.
 
     Each pass appends the path of a path's last node, doubling its length, so 50 steps take 6 joins. Finished
-    paths drop out, and most do so early. Only the paths that another one ends in are shuffled.
+    paths drop out, and most do so early. An open path always ends where some path ended in the pass before, so only
+    the finished paths of those nodes are carried along, and no pass reads the tables of earlier ones.
     """
     nodes = links.selectExpr("id AS parent_id", "true AS found")
     first_steps = lookup(links, nodes, "parent_id", spread="id").selectExpr(
-        "id", "IF(found, array(parent_id), array()) AS path", "found IS NULL AS reaches_root"
+        "id", "IF(found, array(parent_id), array()) AS path", "found IS NULL AS reaches_root", "false AS is_carried"
     )
     walking, still_open = materialize_counting(first_steps, "NOT reaches_root")
     finished = []
     while still_open and len(finished) < max_steps.bit_length():
         unfinished = walking.where("NOT reaches_root").selectExpr("id", "path", "try_element_at(path, -1) AS tip")
-        onward = stack([*finished, walking]).selectExpr("id AS tip", "path AS rest", "reaches_root")
+        onward = among(walking.selectExpr("id AS tip", "path AS rest", "reaches_root"), unfinished, "tip")
         finished.append(walking.where("reaches_root"))
-        extended = lookup(unfinished, among(onward, unfinished, "tip"), "tip", spread="id", how="inner")
-        walking, still_open = materialize_counting(
-            extended.selectExpr("id", "concat(path, rest) AS path", "reaches_root"), "NOT reaches_root"
+        extended = lookup(unfinished, onward, "tip", spread="id", how="inner").selectExpr(
+            "id", "concat(path, rest) AS path", "reaches_root", "false AS is_carried"
         )
-    return stack([*finished, walking]).select(
+        carried = onward.where("reaches_root").withColumn("is_carried", F.lit(True))
+        walking, still_open = materialize_counting(extended.union(carried), "NOT reaches_root")
+    return stack([*finished, walking]).where("NOT is_carried").select(
         "id",
         F.slice("path", 1, max_steps).alias("path"),
         (F.col("reaches_root") & (F.size("path") <= max_steps)).alias("reaches_root"),

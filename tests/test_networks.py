@@ -9,8 +9,9 @@ from subledger.operators import chains
 from subledger.operators.cycles import strong_components
 from subledger.referrals.lost_links import referral_link_check
 from subledger.referrals.network import referral_ancestry, referral_branch_rollup, scoped_network, user_network
+from subledger.referrals.rings import referral_rings
 from subledger.storage.scratch import materialize_counting
-from tests.tables import NOW, bag, by_key, catalog_entry, earning, ledger_row, registration, subscription, user
+from tests.tables import NOW, bag, by_key, catalog_entry, earning, ledger_row, record, registration, subscription, user
 
 INVITERS = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 7: 8, 8: 7, 9: 7}
 
@@ -137,3 +138,41 @@ def test_a_search_from_chosen_users_writes_only_their_networks(spark, shop_dir,
     chosen = bag(user_network(spark, data_dir, centres=centres, max_depth=6))
     assert chosen == bag(everyones.where(everyones.centre_id.isin(*centres)))
     assert chosen.total() <= sum(frontiers) <= 2 * chosen.total()
+
+
+def test_rings_mix_links_with_past_rewards_and_leave_out_who_only_hangs_on(spark, shop_dir):
+    # 1, 2 and 3 close their ring by a past reward. 4 bridges it to the ring of 5 and the vanished 6. 7 invited itself.
+    inviters = {1: 2, 2: 3, 3: 4, 4: 5, 5: 6, 7: 7, 8: 1}
+    rewards = [(1, 3, 100), (1, 3, -1), (1, 8, 20), (2, 1, 5), (5, 6, 7), (5, 1, 1000), (7, 7, 9)]
+    data_dir = shop_dir(
+        app_users=[user(n, referred_by_id=inviter) for n, inviter in inviters.items()],
+        referral_earnings=[earning(n, *reward) for n, reward in enumerate(rewards)],
+        backup_rows=[
+            record(n, "withdrawals", user_id, amount_kopeks=50, status=status)
+            for n, (user_id, status) in enumerate([(1, "pending"), (1, "completed"), (4, "pending")])
+        ],
+    )
+    assert sorted(bag(referral_rings(spark, data_dir)).elements()) == [
+        (1, 1, 119, 99, 50, 3, 104), (1, 2, 5, 5, 0, 3, 104), (1, 3, 0, 0, 0, 3, 104),
+        (5, 5, 1007, 7, 0, 2, 7), (5, 6, 0, 0, 0, 2, 7),
+    ]
+
+
+def test_paths_equal_walking_step_by_step_and_short_ones_are_not_carried_along(spark, monkeypatch):
+    def counting(rows, condition):
+        written, still_open = materialize_counting(rows, condition)
+        sizes.append(written.count())
+        return written, still_open
+
+    def walk(node):
+        path = []
+        while parents[node] in parents and len(path) < 20:
+            path.append(node := parents[node])
+        return tuple(path), parents[node] not in parents
+
+    dice, sizes = random.Random(3), []
+    parents = {n: n - dice.choice([-2, *[1, 2, 3] * 9, 500]) for n in range(200)} | dict.fromkeys(range(1000, 3000))
+    monkeypatch.setattr(chains, "materialize_counting", counting)
+    paths = chains.ancestor_paths(spark.createDataFrame(parents.items(), "id bigint, parent_id bigint"), 20)
+    assert by_key(paths, "id", "path", "reaches_root") == {node: walk(node) for node in parents}
+    assert len(sizes) > 3 and max(sizes[1:]) <= 200

@@ -36,11 +36,16 @@ PUBLIC_FORMS = {
     "UUID": r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number, date or numbered code": r"[A-Z]{0,4}[0-9+/_-]++(?:T[0-9+_-]++Z?)?",
-    "word, snake case or path": r"[+/_-]*+(?:(?:[A-Z]?[a-z]++[0-9]*+|[A-Z]++[0-9]*+|[0-9]++)(?:[+/_-]++|\Z))++",
     "camel case": r"[A-Za-z][a-z]*+(?:[A-Z]{1,5}[a-z]{2,}+[0-9]*+)++",
 }
 IS_PUBLIC = re.compile("|".join(PUBLIC_FORMS.values())).fullmatch
 
+# A word, a name in snake case or a path. Short parts tokenize badly, so only a long word in it can be a key.
+IS_WORDS = re.compile(r"[+/_-]*+(?:(?:[A-Z]?[a-z]++[0-9]*+|[A-Z]++[0-9]*+|[0-9]++)(?:[+/_-]++|\Z))++").fullmatch
+WORD = re.compile("([A-Za-z]+)[0-9]*")
+# Long words of languages that the vocabulary hardly knows come close to the threshold, so a word must clear it by this.
+WORD_MARGIN = 0.1
+
 # What stands directly before a public string that has no form of its own.
 PUBLIC_LEADS = {
     "label of a digest": r"""\b(?i:md5|sha-?(?:1|224|256|384|512)|h1|etag|checksum)["']? ?[:=] ?["']?""",
@@ -78,12 +83,22 @@ class SecretScanner:
         stretches = (string[start : start + TOKENIZED_AT_ONCE] for start in range(0, len(string), TOKENIZED_AT_ONCE))
         return len(string) / sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
 
+    def _is_long_and_varied(self, string: str) -> bool:
+        return len(string) >= self._least_length and len(set(string)) >= LEAST_DISTINCT_CHARACTERS
+
+    def _is_random_word(self, word: str) -> bool:
+        """Judged in lower case, since capitals tokenize badly whatever they spell."""
+        threshold = self._max_chars_per_token - WORD_MARGIN
+        return self._is_long_and_varied(word) and self.chars_per_token(word.lower()) <= threshold
+
     def _random_spans(self, run: re.Match, finer: Sequence[re.Pattern] = FINER_PIECES) -> Iterator[tuple[int, int]]:
         """The whole run if it is random, and otherwise those of its pieces that are."""
         string = run[0].rstrip("=")
-        if len(string) < self._least_length or len(set(string)) < LEAST_DISTINCT_CHARACTERS or IS_PUBLIC(string):
+        if not self._is_long_and_varied(string) or IS_PUBLIC(string):
             return
-        if self.chars_per_token(string) <= self._max_chars_per_token:
+        if IS_WORDS(string):
+            yield from (word.span() for word in WORD.finditer(run.string, *run.span()) if self._is_random_word(word[1]))
+        elif self.chars_per_token(string) <= self._max_chars_per_token:
             yield run.span()
         elif finer:
             for piece in finer[0].finditer(run.string, *run.span()):
@@ -125,7 +140,8 @@ def find_secrets(
     of ``least_length`` or more base64 characters that is none of the ``PUBLIC_FORMS``, is not covered by those spans,
     and has at most ``max_chars_per_token``. Random base64 has about 1.3 under a vocabulary of 50,000, and words 3 or
     more. A run that follows one of the ``PUBLIC_LEADS`` is left alone. One that is too wordy as a whole, like a path
-    with a key in it, is judged piece by piece. Spans are ordered by start, and ties in the order of ``KINDS``.
+    with a key in it, is judged piece by piece, and letters in one case have to be lower by ``WORD_MARGIN``. Spans are
+    ordered by start, and ties in the order of ``KINDS``.
 
     A null or empty text has no spans. Rows are scanned one by one, repeated or not, without a shuffle and in time
     linear in their length. An empty table stays empty.

@@ -6,7 +6,7 @@ import random
 import re
 import uuid
 from collections import Counter
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import pytest
@@ -69,6 +69,24 @@ def test_nearly_all_random_keys_are_found_without_a_name(scan, length):
     assert scan(*(f"use {key} here" for key in keys)).count([("random", 4, 4 + length)]) >= 980
 
 
+@pytest.mark.parametrize("letters", [ascii_lowercase, ascii_uppercase])
+@pytest.mark.parametrize("length, least_found", [(20, 650), (32, 850), (64, 900)])
+def test_most_keys_in_one_case_are_found_behind_their_prefix(scan, letters, length, least_found):
+    dice = random.Random(length)
+    keys = ["".join(dice.choices(letters, k=length)) for _ in range(1000)]
+    assert scan(*(f"use my_live_{key}7 here" for key in keys)).count([("random", 12, 13 + length)]) >= least_found
+
+
+def test_long_words_of_other_languages_are_no_keys_in_any_case(scan):
+    words = [
+        "donaudampfschifffahrtsgesellschaft", "lentokonesuihkuturbiinimoottori", "dziewiecdziesieciodziewiecioletni",
+        "megszentsegtelenithetetlensegeskedeseitekert", "nejneobhospodarovavatelnejsimi", "mempertanggungjawabkan",
+        "llanfairpwllgwyngyllgogerychwyrndrobwllllantysiliogogogoch", "zhonghuarenmingongheguo", ascii_lowercase,
+    ]
+    spellings = [spell(word) for word in words for spell in (str.lower, str.upper, str.title)]
+    assert [text for text, spans in zip(spellings, scan(*spellings)) if spans] == []
+
+
 def test_digests_identifiers_and_long_words_are_not_random(scan):
     digest = hashlib.sha384(b"made up")
     public = [

@@ -1,6 +1,6 @@
 """Heuristic quality rules, evaluated as a short-circuit cascade in Spark expressions only."""
 
-import time
+import timeit
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
@@ -14,6 +14,10 @@ from subledger.storage.scratch import materialize, scratch_scope
 # In Java's patterns, white space is the space and the characters from tab to carriage return.
 WORD = r"\S+"
 REPEAT_WINDOW = 8
+# Only the first run of a job pays for planning it, and a busy machine can only add to the others.
+TIMED_RUNS = 3
+# A cost below this share of the time for splitting words is lost in the noise, so all such rules cost the same.
+LEAST_COST_SHARE = 0.25
 
 # (a function from the name of a measure to its value) -> whether the document is rejected
 Rule = Callable[[Callable[[str], Column]], Column]
@@ -139,30 +143,33 @@ def plan_cascade(
 ) -> dict[str, Rule]:
     """The rules in the order that rejects most cheaply, judging by a random sample of about ``sample_rows`` rows.
 
-    A rule's cost is the time that it takes on the sample, beyond that of splitting the words. The order decides
-    how fast documents are judged and which broken rule is named, but never whether a document is kept. Timings
-    vary, so to name the same rules in another run, store the result's keys and pass the rules in that order.
+    A rule's cost is its fastest of ``TIMED_RUNS`` on the sample, beyond that of splitting the words. The order decides
+    how fast documents are judged and which broken rule is named, but never whether a document is kept. Rules of nearly
+    equal merit can still swap, so to name the same ones in another run, store the keys for ``stored_cascade``.
     """
     def breaks(name: str, rule: Rule) -> Column:
         return _verdict({name: rule})["rejected_by"]
 
     def seconds(rule: Rule) -> float:
         job = sample.select(F.count(breaks("timed", rule)))
-        started = time.perf_counter()
-        job.collect()
-        return time.perf_counter() - started
+        return min(timeit.repeat(job.collect, repeat=TIMED_RUNS, number=1))
 
     with scratch_scope():
         fraction = sample_rows / max(docs.count(), sample_rows)
         sample = materialize(docs.select("text").sample(fraction, seed=0).repartition(1)).coalesce(1)
         broken = F.array_compact(F.array(*(breaks(name, rule) for name, rule in rules.items())))
         combinations = sample.groupBy(broken).count().collect()
-        splitting = min(seconds(lambda count: count("n_words") < 0) for _ in range(2))
-        costs = {name: max(seconds(rule) - splitting, splitting / 100) for name, rule in rules.items()}
+        splitting = seconds(lambda count: count("n_words") < 0)
+        costs = {name: max(seconds(rule) - splitting, LEAST_COST_SHARE * splitting) for name, rule in rules.items()}
     rejections = Counter({frozenset(names): documents for names, documents in combinations})
     return {name: rules[name] for name in cascade_order(costs, rejections)}
 
 
+def stored_cascade(order: Sequence[str], rules: Mapping[str, Rule] = DEFAULT_RULES) -> dict[str, Rule]:
+    """The rules in the ``order`` of an earlier plan, without sampling or timing. Rules added since then come last."""
+    return {name: rules[name] for name in [*order, *rules] if name in rules}
+
+
 def judge_quality(docs: DataFrame, cascade: Mapping[str, Rule], report: Sequence[str] = ()) -> DataFrame:
     """Add ``rejected_by``, the first rule of the ``cascade`` that a text breaks, and the measures to ``report``.
 

@@ -4,7 +4,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from subledger.llm.quality import DEFAULT_RULES, cascade_order, judge_quality, keep_quality, plan_cascade
+from subledger.llm.quality import (
+    DEFAULT_RULES,
+    cascade_order,
+    judge_quality,
+    keep_quality,
+    plan_cascade,
+    stored_cascade,
+)
 from subledger.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, stored_rows
 from tests.tables import bag, by_key
@@ -76,6 +83,13 @@ def test_the_sample_puts_the_rule_that_rejects_first(spark):
     assert next(iter(plan_cascade(docs, rules, sample_rows=20))) == "many_symbols"
 
 
+def test_a_stored_order_names_the_same_rule_and_loses_no_newer_one(spark):
+    cascade = stored_cascade(["many_symbols", "since_removed", "stutter"])
+    assert list(cascade)[:3] == ["many_symbols", "stutter", "too_short"] and cascade == DEFAULT_RULES
+    judged = judge_quality(documents(spark, [(1, "short ###"), (2, "short")]), cascade)
+    assert by_key(judged, "doc_id", "rejected_by") == {1: "many_symbols", 2: "too_short"}
+
+
 def test_rules_after_a_rejection_are_not_evaluated(spark):
     rules = {"too_short": DEFAULT_RULES["too_short"], "trap": lambda count: F.raise_error(count("n_lines")).isNull()}
     assert judge_quality(documents(spark, [(1, "short")]), rules).first().rejected_by == "too_short"

@@ -20,7 +20,7 @@ from subledger.llm.columns import with_fields
 from subledger.llm.tasks import sliced_udf
 from subledger.llm.word_cache import read_tokenizer
 
-# Each known form of secret: a pattern whose group is the secret, and the least length of that.
+# Each known form of secret: a pattern whose whole match is the span, and the least length of its group, the secret.
 KNOWN_FORMS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
@@ -115,7 +115,7 @@ class SecretScanner:
         spans: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
         for kind in KNOWN_FORMS:
             for row, matches in self._matches(texts, kind):
-                spans[row] += [(kind, *match.span(1)) for match in matches]
+                spans[row] += [(kind, *match.span()) for match in matches]
         for row, matches in self._matches(texts, RANDOM):
             is_known = np.zeros(matches[-1].end(), bool)
             for _, start, end in spans[row]:
@@ -135,13 +135,13 @@ def find_secrets(
 ) -> DataFrame:
     """Add or replace ``secrets``: the ``(kind, start, end)`` of each one in the whole ``text``, in code points from 0.
 
-    ``end`` is exclusive. The kinds of ``KNOWN_FORMS`` are each matched leftmost first and without overlap: the value
-    assigned to a name like ``password``, an access key id, and a long run of hex digits. A ``random`` span is a run
-    of ``least_length`` or more base64 characters that is none of the ``PUBLIC_FORMS``, is not covered by those spans,
-    and has at most ``max_chars_per_token``. Random base64 has about 1.3 under a vocabulary of 50,000, and words 3 or
-    more. A run that follows one of the ``PUBLIC_LEADS`` is left alone. One that is too wordy as a whole, like a path
-    with a key in it, is judged piece by piece, and letters in one case have to be lower by ``WORD_MARGIN``. Spans are
-    ordered by start, and ties in the order of ``KINDS``.
+    ``end`` is exclusive. The kinds of ``KNOWN_FORMS`` are each matched leftmost first and without overlap: an
+    assignment, from the start of a name like ``password`` to the end of its value, an access key id, and a long run of
+    hex digits. A ``random`` span is a run of ``least_length`` or more base64 characters that is none of the
+    ``PUBLIC_FORMS``, is not covered by those spans, and has at most ``max_chars_per_token``. Random base64 has about
+    1.3 under a vocabulary of 50,000, and words 3 or more. A run that follows one of the ``PUBLIC_LEADS`` is left alone.
+    One that is too wordy as a whole, like a path with a key in it, is judged piece by piece, and letters in one case
+    have to be lower by ``WORD_MARGIN``. Spans are ordered by start, and ties in the order of ``KINDS``.
 
     A null or empty text has no spans. Rows are scanned one by one, repeated or not, without a shuffle and in time
     linear in their length. An empty table stays empty.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from subledger.llm.queries import BYTE_RANKS, secret_spans
 from subledger.llm.secret_scan import SecretScanner, find_secrets
 from subledger.llm.word_cache import read_tokenizer
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, stored_rows
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, stored_rows, write_corpus
 from tests.tables import bag, by_key
 
 KEY = "q7Xv2LmZ9pR4tYw8KcB1nHs6"
@@ -31,7 +31,7 @@ def scan():
 
 def known_spans_slowly(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assign, text, re.A | re.I) if len(found[2]) >= 6]
+    spans = [("assign", *found.span()) for found in re.finditer(assign, text, re.A | re.I) if len(found[2]) >= 6]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -48,6 +48,22 @@ def test_the_sample_has_its_known_forms_and_its_prose_is_left_alone(spark, sampl
         assert found[row["doc_id"]] == (kinds["assign"], kinds["access"], kinds["hex"], digest, listed)
 
 
+def test_an_assignment_spans_its_name_too_but_only_its_value_counts_for_length(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=abcdef", (1, 0, 0), "assign:0:15"),
+        ("password = 'abcde'", (0, 0, 0), ""),
+        ('😀 {"API_Key" : "abc.def"}', (1, 0, 0), "assign:4:23"),
+        (f"secret: AKIA{'A1B2' * 4}", (1, 1, 0), "assign:0:28,access:8:28"),
+        (f"{'0' * 23}apikey={'0a' * 12}", (1, 0, 2), "hex:0:24,assign:23:54,hex:30:54"),
+        (None, (0, 0, 0), ""),
+    ]
+    folder = write_corpus(spark, tmp_path, documents=[(n, case[0], None, None, None) for n, case in enumerate(cases)])
+    assert by_key(secret_spans(spark, folder), "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans") == {
+        n: (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for n, (_, counts, listed) in enumerate(cases)
+    }
+
+
 def test_known_forms_in_random_fragments(scan):
     dice = random.Random(1)
     parts = ["token", "API_KEY", "apikey", "PassWd", "ſecret", "toKen", "AKIA", "A1B2C3D4", "0123456789ab", "😀"]
@@ -58,7 +74,10 @@ def test_known_forms_in_random_fragments(scan):
 
 def test_spans_count_code_points_and_ties_go_by_kind(scan):
     assert scan(f"😀 Token: '{'0a' * 12}' é {KEY}==", "token:token:abcdefgh", f"secret={KEY}") == [
-        [("assign", 10, 34), ("hex", 10, 34), ("random", 38, 64)], [], [("assign", 7, 31)],
+        [("assign", 2, 34), ("hex", 10, 34), ("random", 38, 64)], [], [("assign", 0, 31)],
+    ]
+    assert scan("0a" * 12 + KEY, "AKIA" + "A1B2" * 4 + KEY) == [
+        [("hex", 0, 24), ("random", 0, 48)], [("access", 0, 20), ("random", 0, 44)],
     ]
 
 
